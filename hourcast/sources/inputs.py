@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hourcast.operators.operations import OperationContext
 from hourcast.settings import CountingRule
+from hourcast.sources.workbooks import read_calendar
 
 SCHEMAS = {
     "operations": """event_id BIGINT, series_id STRING, ts TIMESTAMP_NTZ, parent_id BIGINT,
@@ -33,11 +34,15 @@ SCHEMAS = {
 
 @dataclass(frozen=True)
 class Inputs:
-    """A folder that holds each input table as `<name>.parquet`, a file or a folder of files."""
+    """A folder that holds each input table as `<name>.parquet`, a file or a folder of files.
+
+    `calendar_path` names a calendar kept elsewhere, in any form that `read_calendar` accepts.
+    """
 
     spark: SparkSession
     folder: str
     counting: CountingRule = CountingRule()
+    calendar_path: str | None = None
 
     def table(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
@@ -49,6 +54,8 @@ class Inputs:
         return self.table("source_config")
 
     def calendar(self) -> DataFrame:
+        if self.calendar_path:
+            return read_calendar(self.spark, self.calendar_path)
         return self.table("nonworking_days")
 
     def operation_context(self) -> OperationContext:
