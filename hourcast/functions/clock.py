@@ -27,11 +27,11 @@ def hour_number(ts: Column | str = "ts") -> Column:
 
 def hour_start(number: Column | str) -> Column:
     """The time at which a numbered hour starts."""
-    return add_hours(instant(EPOCH), number)
+    return add_hours(instant(EPOCH), F.col(number) if isinstance(number, str) else number)
 
 
-def add_hours(ts: Column, hours: Column | str) -> Column:
-    return ts + F.make_dt_interval(hours=hours)
+def add_hours(ts: Column, hours: Column | int) -> Column:
+    return ts + F.expr("INTERVAL 1 HOUR") * hours
 
 
 def add_seconds(ts: Column, seconds: Column) -> Column:

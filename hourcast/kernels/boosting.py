@@ -3,99 +3,118 @@
 Trees are symmetric: each level applies one test to all its nodes, which regularises well on the
 few hundred days that a process has. Each tree chooses among one random threshold per feature
 (Geurts et al., 2006) and ranks them on a one-dimensional sketch of the residuals (Iosipoi and
-Vakhrushev, 2022), so the search costs the same however many horizons there are. Leaf values use
-the full residuals, so no tree can raise the training loss.
+Vakhrushev, 2022), so the search costs the same however many horizons there are. On a short
+series a few successive trees search at once. Leaf values are always fitted tree by tree to the
+current, full residuals, so no tree can raise the training loss.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 
 MAX_DEPTH = 12
 LEAF_SHRINKAGE = np.float32(1.0)
-DRAWS_AT_ONCE = 50
 
+# Limits on the trees that search together, and on their number times the number of rows.
+SEARCH_TREES, SEARCH_CELLS = 10, 4_000
+PREDICTION_CELLS = 4_000
 
-class Tree(NamedTuple):
-    """Level `i` sets bit `i` of a row's leaf number if its feature exceeds the threshold."""
+# Dropping smaller leaf values makes sums of leaves exact, and so independent of their order.
+SMALLEST_LEAF = 2.0**-26
 
-    features: np.ndarray
-    thresholds: np.ndarray
-    leaves: np.ndarray
 
-    def predict(self, features: np.ndarray) -> np.ndarray:
-        passed = features.take(self.features, axis=1) > self.thresholds
-        return self.leaves.take(passed @ (1 << np.arange(len(self.features))), axis=0)
+class Model(NamedTuple):
+    """A prediction is `base` plus `scale` times the sum of one leaf from each tree.
+
+    Level `i` of a tree sets bit `i` of the leaf's number if its feature exceeds its threshold.
+    """
 
+    base: np.ndarray
+    scale: float
+    split_features: np.ndarray
+    split_thresholds: np.ndarray
+    leaves: np.ndarray
 
-def standardize(targets: np.ndarray) -> tuple[np.ndarray, float, np.ndarray]:
-    """Split targets into `base + scale * residuals`, with residuals that fit single precision."""
+    def leaf_sums(self, features: np.ndarray, first_tree: int = 0) -> np.ndarray:
+        n_trees, n_leaves, horizons = self.leaves.shape
+        bits = 1 << np.arange(self.split_features.shape[1], dtype=np.int16)[:, None]
+        columns, leaves = np.ascontiguousarray(features.T), self.leaves.reshape(-1, horizons)
+        total = np.zeros((len(features), horizons))
+        step = max(PREDICTION_CELLS // len(features), 1)
+        for start in range(first_tree, n_trees, step):
+            trees = np.arange(start, min(start + step, n_trees))
+            passed = columns[self.split_features[trees]] > self.split_thresholds[trees, :, None]
+            numbers = (passed * bits).sum(axis=1, dtype=np.int16) + trees[:, None] * n_leaves
+            total += leaves.take(numbers, axis=0).sum(axis=0, dtype=float)
+        return total
+
+
+def boost(
+    features: np.ndarray,
+    targets: np.ndarray,
+    depth: int,
+    stages: Iterable[int],
+    learning_rate: float,
+    seed: int,
+) -> Iterator[Model]:
+    """Yield the model as it stands after each of an ascending sequence of numbers of trees."""
     base = targets[0] + (targets - targets[0]).mean(axis=0)
     scale = float(np.abs(targets - base).max())
-    if not np.isfinite(scale):
-        raise ValueError("targets must be finite")
-    return base, scale, ((targets - base) / (scale or 1.0)).astype(np.float32)
-
-
-def grow_trees(
-    features: np.ndarray, residuals: np.ndarray, depth: int, learning_rate: float, seed: int
-) -> Iterator[Tree]:
-    """Yield trees without end, each fitted to what the earlier ones left unexplained."""
-    if not 1 <= depth <= MAX_DEPTH:
-        raise ValueError(f"tree depth must be between 1 and {MAX_DEPTH}")
-    columns = np.ascontiguousarray(features.T)
-    residuals = residuals.copy()
-    sides = np.empty((2, *columns.shape), np.float32)
-    for thresholds, probe in _random_draws(columns, residuals.shape[1], seed):
-        sides[1] = columns > thresholds[:, None]
-        np.subtract(1, sides[1], out=sides[0])
-        sketch = residuals @ ((residuals @ probe) @ residuals)
-        chosen, members = _choose_tests(sides, sketch, depth)
-        leaves = members @ residuals
-        leaves *= learning_rate / (members.sum(axis=1, keepdims=True) + LEAF_SHRINKAGE)
-        residuals -= members.T @ leaves
-        yield Tree(chosen, thresholds[chosen], leaves)
-
-
-def _random_draws(columns: np.ndarray, horizons: int, seed: int) -> Iterator[tuple]:
-    """Per tree: for each feature an observed value below its maximum, and a mix of horizons."""
+    if not (np.isfinite(scale) and 1 <= depth <= MAX_DEPTH):
+        raise ValueError(f"targets must be finite and the depth between 1 and {MAX_DEPTH}")
+    residuals = ((targets - base) / (scale or 1.0)).astype(np.float32)
+    batches = _grow(np.ascontiguousarray(features.T), residuals, depth, learning_rate, seed)
+    grown = [next(batches)]
+    for stage in stages:
+        while len(grown) * len(grown[0][0]) < stage:
+            grown.append(next(batches))
+        yield Model(base, scale, *(np.concatenate(part)[: max(stage, 0)] for part in zip(*grown)))
+
+
+def _grow(
+    columns: np.ndarray, residuals: np.ndarray, depth: int, learning_rate: float, seed: int
+) -> Iterator[tuple]:
+    """Yield features, thresholds and leaves of a few trees at a time, using up `residuals`."""
+    n_features, n_rows = columns.shape
+    n_trees = int(np.clip(SEARCH_CELLS // n_rows, 1, SEARCH_TREES))
     random = np.random.default_rng(seed)
     ordered = np.sort(columns, axis=1)
-    choices = np.maximum((ordered < ordered[:, -1:]).sum(axis=1), 1)
+    below_maximum = np.maximum((ordered < ordered[:, -1:]).sum(axis=1), 1)
     while True:
-        picks = random.integers(choices, size=(DRAWS_AT_ONCE, len(columns)))
-        probes = random.standard_normal((DRAWS_AT_ONCE, horizons), dtype=np.float32)
-        yield from zip(ordered[np.arange(len(columns)), picks], probes)
-
-
-def _choose_tests(sides: np.ndarray, sketch: np.ndarray, depth: int) -> tuple:
-    """Pick each level's test greedily. Returns the features and a leaf-by-row 0/1 matrix.
-
-    `sides[s, f]` marks the rows that feature `f` sends to side `s`. `nodes[0]` holds the sketch
-    of each node's rows and `nodes[1]` marks them, so one product sums and counts every child
-    that any test would create.
+        picks = (random.random((n_trees, n_features)) * below_maximum).astype(int)
+        thresholds = ordered[np.arange(n_features), picks]
+        probes = random.standard_normal((n_trees, residuals.shape[1]), dtype=np.float32)
+        sketches = probes @ residuals.T @ residuals @ residuals.T
+        chosen, members = _choose_tests(columns > thresholds[:, :, None], sketches, depth)
+
+        steps = learning_rate / (members.sum(axis=2, keepdims=True) + LEAF_SHRINKAGE)
+        leaves = np.empty((n_trees, 2**depth, residuals.shape[1]), np.float32)
+        for rows_of_leaf, step, values in zip(members, steps, leaves):
+            np.multiply(rows_of_leaf.dot(residuals), step, out=values)
+            residuals -= rows_of_leaf.T.dot(values)
+        leaves *= np.abs(leaves) >= SMALLEST_LEAF
+        yield chosen, thresholds[np.arange(n_trees)[:, None], chosen], leaves
+
+
+def _choose_tests(passed: np.ndarray, sketches: np.ndarray, depth: int) -> tuple:
+    """Pick each tree's tests greedily. Returns them, and a leaf-by-row 0/1 matrix per tree.
+
+    `nodes` holds, for each tree and node, the sketch of the node's rows and a mark on them, so
+    one product sums and counts every child that any of the tests would create.
     """
-    _, n_features, n_rows = sides.shape
-    both_sides = sides.reshape(-1, n_rows).T
-    nodes = np.ones((2, 1, n_rows), np.float32)
-    nodes[0] = sketch
-    chosen = np.empty(depth, np.int32)
+    n_trees, n_features, n_rows = passed.shape
+    trees = np.arange(n_trees)
+    sides = np.stack([~passed, passed], axis=1).astype(np.float32)
+    both_sides = sides.reshape(n_trees, -1, n_rows).mT
+    nodes = np.stack([sketches, np.ones_like(sketches)], axis=1)
+    chosen = np.empty((n_trees, depth), np.int32)
     for level in range(depth):
-        sums, counts = (nodes.reshape(-1, n_rows) @ both_sides).reshape(2, -1, n_features)
-        chosen[level] = best = (sums * sums / (counts + LEAF_SHRINKAGE)).sum(axis=0).argmax()
-        nodes = nodes.reshape(2, 1, -1, n_rows) * sides[:, best, None]
-    return chosen, nodes[1].reshape(-1, n_rows)
-
-
-def pack_leaves(leaves: np.ndarray) -> tuple[bytes, bytes]:
-    """Most leaves of a deep tree are empty: keep a bitmap of the others, and their values."""
-    used = leaves.any(axis=-1)
-    return np.packbits(used).tobytes(), leaves[used].astype("<f4").tobytes()
-
-
-def unpack_leaves(bitmap: bytes, values: bytes, shape: tuple[int, int, int]) -> np.ndarray:
-    used = np.unpackbits(np.frombuffer(bitmap, np.uint8), count=shape[0] * shape[1])
-    leaves = np.zeros(shape, np.float32)
-    leaves[used.reshape(shape[:2]) == 1] = np.frombuffer(values, "<f4").reshape(-1, shape[2])
-    return leaves
+        children = nodes.reshape(n_trees, -1, n_rows) @ both_sides
+        sums, counts = children.reshape(n_trees, 2, -1, n_features).swapaxes(0, 1)
+        chosen[:, level] = (sums * sums / (counts + LEAF_SHRINKAGE)).sum(axis=1).argmax(axis=1)
+        parents = nodes.reshape(n_trees, 2, 1, -1, n_rows)
+        # Leaves need only the marks.
+        parents = parents[:, 1:] if level == depth - 1 else parents
+        nodes = parents * sides[trees, :, chosen[:, level]][:, None, :, None]
+    return chosen, nodes.reshape(n_trees, -1, n_rows)

@@ -7,8 +7,7 @@ what Spark spreads. For one model over all series, see `pooled`.
 
 import logging
 import time
-from collections.abc import Sequence
-from itertools import islice
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
-from hourcast.kernels.boosting import Tree, grow_trees, pack_leaves, standardize, unpack_leaves
+from hourcast.kernels.boosting import Model, boost
 from hourcast.operators.features import feature_vector
 from hourcast.settings import BY_SERIES, Boosting, ForecastShape
 
 # A prediction is `base + scale * (sum of one leaf per tree)`. Splits are listed tree by tree;
-# `leaf_values` holds little-endian float32 vectors for the leaves that `leaf_bitmap` marks.
+# `leaf_values` holds little-endian float32 vectors for the leaves that `leaf_bitmap` marks,
+# since most leaves of a deep tree are empty.
 _MODEL = pa.schema(
     {
         "tree_depth": pa.int32(),
@@ -57,21 +57,9 @@ def fit_models(
     arrow_schema = to_arrow_schema(schema)
 
     def fit(group: pa.Table) -> pa.Table:
-        group = group.sort_by("origin")
-        (model,) = group.select([*keys, "tree_depth", "iterations"]).slice(0, 1).to_pylist()
-        base, scale, trees = _start_boosting(group, boosting)
-        grown = list(islice(trees, model["iterations"]))
-        bitmap, values = pack_leaves(np.array([tree.leaves for tree in grown]))
-        model.update(
-            n_origins=len(group),
-            base=base,
-            scale=scale,
-            split_features=[int(feature) for tree in grown for feature in tree.features],
-            split_thresholds=[threshold for tree in grown for threshold in tree.thresholds],
-            leaf_bitmap=bitmap,
-            leaf_values=values,
-        )
-        return pa.Table.from_pylist([model], arrow_schema)
+        (row,) = group.select([*keys, "iterations"]).slice(0, 1).to_pylist()
+        (model,) = _boost(group.sort_by("origin"), boosting, [row["iterations"]])
+        return pa.Table.from_pylist([{**row, "n_origins": len(group), **_to_row(model)}], arrow_schema)
 
     return _grouped(rows, keys).applyInArrow(_isolated(fit, keys, arrow_schema), schema)
 
@@ -87,12 +75,9 @@ def predict(
     def apply(group: pa.Table, stored: pa.Table) -> pa.Table:
         if not len(group) or not len(stored):
             return arrow_schema.empty_table()
-        (model,) = stored.to_pylist()
-        features = _as_matrix(group["features"])
-        total = np.zeros((len(group), len(model["base"])))
-        for tree in _stored_trees(model):
-            total += tree.predict(features)
-        predictions = _as_lists(model["base"] + model["scale"] * total)
+        (model,) = map(_from_row, stored.to_pylist())
+        sums = model.leaf_sums(_as_matrix(group["features"]))
+        predictions = _as_lists(model.base + model.scale * sums)
         return pa.table([*group.drop_columns("features").columns, predictions], schema=arrow_schema)
 
     stored_models = _grouped(models.select(*keys, *_MODEL.names), keys)
@@ -127,17 +112,15 @@ def fit_and_predict(
         training = group.filter(group["split"].to_numpy() == "train")
         if len(training) in (0, len(group)):
             return arrow_schema.empty_table()
-        base, scale, trees = _start_boosting(training, boosting)
-        features = _as_matrix(group["features"])
-        total = np.zeros((len(group), len(base)))
-        results, grown = [], 0
-        for stage in sorted(set(stages or [group["iterations"][0].as_py()])):
-            for tree in islice(trees, stage - grown):
-                total += tree.predict(features)
-            grown, seconds = stage, int(time.monotonic() - started)
-            counts = [np.full(len(group), count, np.int32) for count in (stage, seconds)]
-            columns = [*group.select([*keys, *keep]).columns, _as_lists(base + scale * total)]
-            results.append(pa.table([*columns, *counts], schema=arrow_schema))
+        features, kept = _as_matrix(group["features"]), group.select([*keys, *keep]).columns
+        lengths = sorted(set(stages or [group["iterations"][0].as_py()]))
+        results, sums, summed = [], 0.0, 0
+        for model in _boost(training, boosting, lengths):
+            sums, summed = sums + model.leaf_sums(features, first_tree=summed), len(model.leaves)
+            seconds = int(time.monotonic() - started)
+            counts = [np.full(len(group), count, np.int32) for count in (summed, seconds)]
+            predictions = _as_lists(model.base + model.scale * sums)
+            results.append(pa.table([*kept, predictions, *counts], schema=arrow_schema))
         return pa.concat_tables(results)
 
     return _grouped(rows, keys).applyInArrow(_isolated(evaluate, keys, arrow_schema), schema)
@@ -177,20 +160,39 @@ def _isolated(task, keys: Sequence[str], schema: pa.Schema):
     return run
 
 
-def _start_boosting(rows: pa.Table, boosting: Boosting) -> tuple:
-    base, scale, residuals = standardize(_as_matrix(rows["targets"]))
+def _boost(rows: pa.Table, boosting: Boosting, stages: Sequence[int]) -> Iterator[Model]:
+    features, targets = _as_matrix(rows["features"]), _as_matrix(rows["targets"])
     depth = rows["tree_depth"][0].as_py()
-    features = _as_matrix(rows["features"])
-    return base, scale, grow_trees(features, residuals, depth, boosting.learning_rate, boosting.seed)
+    return boost(features, targets, depth, stages, boosting.learning_rate, boosting.seed)
+
+
+def _to_row(model: Model) -> dict:
+    iterations, depth = model.split_features.shape
+    is_used = model.leaves.any(axis=2)
+    return {
+        "tree_depth": depth,
+        "iterations": iterations,
+        "base": model.base,
+        "scale": model.scale,
+        "split_features": model.split_features.ravel(),
+        "split_thresholds": model.split_thresholds.ravel(),
+        "leaf_bitmap": np.packbits(is_used).tobytes(),
+        "leaf_values": model.leaves[is_used].astype("<f4").tobytes(),
+    }
 
 
-def _stored_trees(model: dict) -> list[Tree]:
-    count, depth = model["iterations"], model["tree_depth"]
-    features = np.reshape(model["split_features"], (count, depth))
-    thresholds = np.reshape(model["split_thresholds"], (count, depth))
-    size = (count, 2**depth, len(model["base"]))
-    leaves = unpack_leaves(model["leaf_bitmap"], model["leaf_values"], size)
-    return list(map(Tree, features, thresholds, leaves))
+def _from_row(row: dict) -> Model:
+    iterations, depth, horizons = row["iterations"], row["tree_depth"], len(row["base"])
+    used = np.flatnonzero(np.unpackbits(np.frombuffer(row["leaf_bitmap"], np.uint8)))
+    leaves = np.zeros((iterations * 2**depth, horizons), np.float32)
+    leaves[used] = np.frombuffer(row["leaf_values"], "<f4").reshape(-1, horizons)
+    return Model(
+        np.array(row["base"]),
+        row["scale"],
+        np.reshape(row["split_features"], (iterations, depth)),
+        np.reshape(row["split_thresholds"], (iterations, depth)),
+        leaves.reshape(iterations, 2**depth, horizons),
+    )
 
 
 def _as_matrix(lists: pa.ChunkedArray) -> np.ndarray:

@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 
 from hourcast.functions.clock import from_epoch_seconds, whole_seconds
 from hourcast.operators.calendar import with_calendar
+from hourcast.operators.lookup import join_lookup
 from hourcast.operators.operations import (
     OperationContext,
     arrived_too_late,
+    local_hour,
     local_time,
     processes_in_mode,
     qualifying_operations,
@@ -29,7 +31,7 @@ def approximate_counts(operations: DataFrame, context: OperationContext) -> Data
         qualifying_operations(operations, context),
         F.count("*").alias("n_rows"),
         F.hll_sketch_estimate(sketch).alias("approx_fact"),
-        ts="local_ts",
+        hour=local_hour(),
     )
 
 
@@ -47,11 +49,10 @@ def sample_profile(samples: DataFrame, calendar: DataFrame, accuracy: int = 1_00
 
 def arrival_delays(operations: DataFrame, config: DataFrame, accuracy: int = 5_000) -> DataFrame:
     """Quantiles of each counted process's delay in seconds, and the rows the lookback misses."""
+    timed, processes = operations.where("ts IS NOT NULL"), processes_in_mode(config, "count")
     totals = (
-        operations.where("ts IS NOT NULL")
-        .join(processes_in_mode(config, "count"), "series_id")
-        .withColumn("local_ts", local_time())
-        .withColumn("delay", whole_seconds(F.expr("loaded_at - local_ts")))
+        join_lookup(timed, processes, "series_id", "inner", spread_by=["ts"])
+        .withColumn("delay", whole_seconds(F.col("loaded_at") - local_time()))
         .groupBy("series_id")
         .agg(
             F.count("*").alias("n"),

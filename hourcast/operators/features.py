@@ -144,7 +144,7 @@ def with_split(origins: DataFrame, split_at: Column, horizons: int = 24) -> Data
     """
     origin = F.col("origin")
     split = F.when(origin >= split_at, "test").when(
-        add_hours(origin, F.lit(horizons - 1)) < split_at, "train"
+        add_hours(origin, horizons - 1) < split_at, "train"
     )
     return origins.withColumn("split", split).where("split IS NOT NULL")
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourcast.functions.clock import HOUR, Period, hour_number, instant
+from hourcast.operators.lookup import join_lookup
 from hourcast.operators.metrics import scored_hours
 from hourcast.session import materialize
 from hourcast.settings import LOOKBACK_HOURS
@@ -24,12 +25,10 @@ def recent_incidents(
     lookback_hours: int = LOOKBACK_HOURS,
 ) -> DataFrame:
     """Ticket versions written during the lookback, once for each row that maps their service."""
-    return (
-        incidents.where(Period(started_from).covers("started_at"))
-        .where(Period(as_of - lookback_hours * HOUR).covers("updated_at"))
-        .join(dependencies, "service")
-        .select("ticket_id", "series_id", "service", "started_at", "ended_at")
-    )
+    is_recent = Period(as_of - lookback_hours * HOUR).covers("updated_at")
+    recent = incidents.where(Period(started_from).covers("started_at") & is_recent)
+    matched = join_lookup(recent, dependencies, "service", "inner", spread_by=["ticket_id"])
+    return matched.select("ticket_id", "series_id", "service", "started_at", "ended_at")
 
 
 def latest_versions(incidents: DataFrame) -> DataFrame:
@@ -41,7 +40,8 @@ def latest_versions(incidents: DataFrame) -> DataFrame:
 
 def with_dependent_processes(tickets: DataFrame, dependencies: DataFrame) -> DataFrame:
     """One row per ticket and distinct process that depends on its service."""
-    return tickets.join(dependencies.select("service", "series_id").dropna().distinct(), "service")
+    dependents = dependencies.select("service", "series_id").dropna().distinct()
+    return join_lookup(tickets, dependents, "service", "inner", spread_by=["ticket_id"])
 
 
 def volume_impact(

@@ -1,10 +1,4 @@
-"""Deciding which raw operations count, and accounting for the ones that do not.
-
-Configuration and parents both grow with the business, so neither carries a broadcast hint:
-Spark broadcasts them while their measured size allows it and shuffles them beyond that. Every
-join keeps operations on the left and feeds both sides straight from a shuffle, which is the
-shape in which adaptive execution splits the partitions of a hot process or account.
-"""
+"""Deciding which raw operations count, and accounting for the ones that do not."""
 
 from dataclasses import dataclass
 
@@ -12,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourcast.functions.clock import add_hours, hour_number, hour_start
+from hourcast.operators.lookup import join_lookup
 from hourcast.settings import LOOKBACK_HOURS, CountingRule
 
 OPERATION_KEY = ("series_id", "ts", "event_id")
@@ -26,8 +21,10 @@ class OperationContext:
     groups: DataFrame
     rule: CountingRule = CountingRule()
 
-    def counted_groups(self) -> DataFrame:
-        return self.groups.where(F.col("category") == self.rule.category).select("group_id")
+    def counted_parents(self) -> DataFrame:
+        """The parents that any row puts in a group of the counted category, perhaps repeatedly."""
+        groups = self.groups.where(F.col("category") == self.rule.category)
+        return self.parents.join(groups, "group_id", "left_semi").select("parent_id")
 
 
 def processes_in_mode(config: DataFrame, mode: str, *columns: str) -> DataFrame:
@@ -38,43 +35,41 @@ def processes_in_mode(config: DataFrame, mode: str, *columns: str) -> DataFrame:
 
 
 def local_time() -> Column:
-    return add_hours(F.col("ts"), "offset_hours")
+    return add_hours(F.col("ts"), F.col("offset_hours"))
+
+
+def local_hour() -> Column:
+    return hour_number() + F.col("offset_hours")
 
 
 def arrived_too_late(lookback_hours: int = LOOKBACK_HOURS) -> Column:
-    """True if the row was loaded after the lookback had moved past the hour of `local_ts`."""
-    return F.col("loaded_at") > hour_start(hour_number("local_ts") + lookback_hours)
+    """True if the row was loaded after the lookback had moved past its local hour."""
+    return F.col("loaded_at") > hour_start(local_hour() + lookback_hours)
 
 
 def qualifying_operations(operations: DataFrame, context: OperationContext) -> DataFrame:
-    """The rows of a table or stream that pass every rule, each once, with their `local_ts`."""
+    """The rows of a table or stream that pass every rule, each once, with `offset_hours`."""
     processes = processes_in_mode(context.config, "count", "excluded_kinds")
-    parents = context.parents.join(context.counted_groups(), "group_id", "left_semi")
-    return (
-        operations.where(F.col("ts").isNotNull() & _has_counted_code(context.rule))
-        .join(processes, "series_id")
-        .where(_has_counted_kind())
-        .select(*operations.columns, local_time().alias("local_ts"))
-        .join(parents, "parent_id", "left_semi")
-    )
+    rows = operations.where(F.col("ts").isNotNull() & _has_counted_code(context.rule))
+    rows = join_lookup(rows, context.counted_parents(), "parent_id", "left_semi", OPERATION_KEY)
+    rows = join_lookup(rows, processes, "series_id", "inner", OPERATION_KEY)
+    return rows.where(_has_counted_kind()).drop("excluded_kinds")
 
 
 def distinct_operations(operations: DataFrame, context: OperationContext) -> DataFrame:
-    """One row per qualifying (process, time, id). A null id is one id."""
-    return qualifying_operations(operations, context).select(*OPERATION_KEY, "local_ts").distinct()
+    """One row per qualifying (process, time, id), with `offset_hours`. A null id is one id."""
+    rows = qualifying_operations(operations, context)
+    return rows.select(*OPERATION_KEY, "offset_hours").distinct()
 
 
 def label_rejections(operations: DataFrame, context: OperationContext) -> DataFrame:
     """Every row with the first rule it breaks as its `outcome`, null if it qualifies."""
     processes = processes_in_mode(context.config, "count", "excluded_kinds", "true AS configured")
     parents = (
-        context.parents.join(
-            context.counted_groups().withColumn("counted", F.lit(True)), "group_id", "left"
-        )
+        context.parents.selectExpr("parent_id", "false AS counted")
+        .union(context.counted_parents().selectExpr("parent_id", "true AS counted"))
         .groupBy("parent_id")
-        .agg(F.bool_or(F.col("counted").isNotNull()).alias("in_category"))
-        # Without a fresh shuffle, the join would sit on the aggregate and could not be split.
-        .hint("rebalance")
+        .agg(F.bool_or("counted").alias("in_category"))
     )
     outcome = (
         F.when(F.col("configured").isNull(), "not_configured")
@@ -84,11 +79,9 @@ def label_rejections(operations: DataFrame, context: OperationContext) -> DataFr
         .when(F.col("in_category").isNull(), "no_parent")
         .when(~F.col("in_category"), "category")
     )
-    return (
-        operations.join(parents, "parent_id", "left")
-        .join(processes, "series_id", "left")
-        .select(*operations.columns, outcome.alias("outcome"))
-    )
+    rows = join_lookup(operations, parents, "parent_id", "left", OPERATION_KEY)
+    rows = join_lookup(rows, processes, "series_id", "left", OPERATION_KEY)
+    return rows.select(*operations.columns, outcome.alias("outcome"))
 
 
 def count_outcomes(labelled: DataFrame) -> DataFrame:

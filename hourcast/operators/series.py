@@ -47,7 +47,7 @@ def flatten_horizons(forecasts: DataFrame, keep: Sequence[str], **arrays: str) -
     return forecasts.select("*", F.posexplode(first_array).alias("horizon", "element")).select(
         *keep,
         "horizon",
-        add_hours(F.col("origin"), "horizon").alias("ts"),
+        add_hours(F.col("origin"), F.col("horizon")).alias("ts"),
         F.col("element").alias(first_name),
         *(F.get(array, "horizon").alias(name) for name, array in others),
     )

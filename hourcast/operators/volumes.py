@@ -4,24 +4,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourcast.functions.clock import ALL_TIME, HOUR, Period, hour_number, hour_start, instant
-from hourcast.operators.operations import OperationContext, distinct_operations, processes_in_mode
+from hourcast.operators.operations import (
+    OperationContext,
+    distinct_operations,
+    local_hour,
+    processes_in_mode,
+)
 from hourcast.session import materialize
 
 _GRID_STEP_HOURS = 1024
 
 
-def per_hour(records: DataFrame, *aggregates: Column, ts: str = "ts") -> DataFrame:
-    """Aggregate each process's records by hour. `ts` of the result is the hour's start."""
+def per_hour(records: DataFrame, *aggregates: Column, hour: Column | None = None) -> DataFrame:
+    """Aggregate each process's records by the hour of `ts`, or by another numbered `hour`.
+
+    Records without a time are left out. `ts` of the result is the hour's start.
+    """
     totals = (
-        records.where(F.col(ts).isNotNull())
-        .groupBy("series_id", hour_number(ts).alias("ts"))
+        records.where("ts IS NOT NULL")
+        .groupBy("series_id", (hour_number() if hour is None else hour).alias("ts"))
         .agg(*aggregates)
     )
     return totals.withColumn("ts", hour_start("ts"))
 
 
-def count_per_hour(records: DataFrame, ts: str = "ts") -> DataFrame:
-    return per_hour(records, F.count("*").alias("fact"), ts=ts)
+def count_per_hour(records: DataFrame, hour: Column | None = None) -> DataFrame:
+    return per_hour(records, F.count("*").alias("fact"), hour=hour)
 
 
 def sum_per_hour(records: DataFrame, value: str = "value") -> DataFrame:
@@ -40,7 +48,7 @@ def operation_counts(
 ) -> DataFrame:
     """Distinct qualifying operations per process and occupied local hour of `period`."""
     scanned = operations.where(_source_period(context.config, "count", period).covers())
-    counts = count_per_hour(distinct_operations(scanned, context), ts="local_ts")
+    counts = count_per_hour(distinct_operations(scanned, context), local_hour())
     return counts.where(period.covers())
 
 

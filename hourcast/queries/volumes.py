@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hourcast.functions.clock import Period
 from hourcast.operators import estimates
-from hourcast.operators.operations import distinct_operations
+from hourcast.operators.operations import distinct_operations, local_time
 from hourcast.operators.volumes import fill_empty_hours, metric_sums
 from hourcast.plans import facts
 from hourcast.plans.ingestion import template_facts
@@ -30,7 +30,8 @@ def refresh_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_operations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct operations that count for each process, in source time and local time."""
     inputs = Inputs(spark, data_dir)
-    return distinct_operations(inputs.table("operations"), inputs.operation_context())
+    operations = distinct_operations(inputs.table("operations"), inputs.operation_context())
+    return operations.withColumn("local_ts", local_time()).drop("offset_hours")
 
 
 def audit_operations(spark: SparkSession, data_dir: str) -> DataFrame:

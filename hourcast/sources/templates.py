@@ -43,7 +43,7 @@ class Template:
             rows = read_records(spark, source, bound)
         else:
             rows = _run_on_tables(spark, text, source, window)
-        local_time = add_hours(F.col("ts").cast("timestamp_ntz"), F.lit(self.offset_hours))
+        local_time = add_hours(F.col("ts").cast("timestamp_ntz"), self.offset_hours)
         return rows.select(F.lit(self.series_id).alias("series_id"), local_time.alias("ts"), "value")
 
 

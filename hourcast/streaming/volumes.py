@@ -1,6 +1,6 @@
 """Hourly counts and sums that are revised as records arrive."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -9,6 +9,7 @@ from hourcast.operators.operations import (
     OPERATION_KEY,
     OperationContext,
     arrived_too_late,
+    local_hour,
     qualifying_operations,
 )
 from hourcast.operators.volumes import metric_sums
@@ -38,14 +39,14 @@ def revised_counts(
     """
     delay = f"{lookback_hours + disorder_hours} hours"
 
-    def with_event_hour(rows: DataFrame, ts: str) -> DataFrame:
-        hour = F.timestamp_seconds(hour_number(ts).cast("long") * 3600)
-        return rows.select(*OPERATION_KEY, hour.alias("hour")).withWatermark("hour", delay)
+    def with_event_hour(rows: DataFrame, hour: Column) -> DataFrame:
+        event_time = F.timestamp_seconds(hour.cast("long") * 3600)
+        return rows.select(*OPERATION_KEY, event_time.alias("hour")).withWatermark("hour", delay)
 
     in_time = qualifying_operations(operations, context).where(~arrived_too_late(lookback_hours))
-    arrival_clock = with_event_hour(operations, "loaded_at").where("hour IS NULL")
+    arrival_clock = with_event_hour(operations, hour_number("loaded_at")).where("hour IS NULL")
     return (
-        with_event_hour(in_time, "local_ts")
+        with_event_hour(in_time, local_hour())
         .union(arrival_clock)
         .dropDuplicates()
         .groupBy("series_id", "hour")
