@@ -39,27 +39,34 @@ _MODEL = pa.schema(
 _PREDICTIONS = pa.schema({"predictions": pa.list_(pa.float64())})
 _STAGE = pa.schema([*_PREDICTIONS, ("iterations", pa.int32()), ("fit_seconds", pa.int32())])
 
-_TASKS_PER_CORE = 2
+# Fits differ in length, so each core gets several tasks to even that out.
+_FITTING_TASKS_PER_CORE = 3
 
 
 def fit_models(
-    matrix: DataFrame, shape: ForecastShape, boosting: Boosting, keys: Sequence[str] = BY_SERIES
+    matrix: DataFrame,
+    shape: ForecastShape,
+    boosting: Boosting,
+    keep: Sequence[str] = (),
+    keys: Sequence[str] = BY_SERIES,
 ) -> DataFrame:
     """Fit one model per series on all its rows of `matrix`, and return one row for each.
 
-    Columns `tree_depth` and `iterations`, where present, override `boosting` per series. A series
-    that cannot be fitted is logged and has no row.
+    `keep` names columns that are constant within a series and stay with its model. Columns
+    `tree_depth` and `iterations`, where present, override `boosting` per series. A series that
+    cannot be fitted is logged and has no row.
     """
     rows = _with_settings(matrix, shape, boosting).select(
-        *keys, "origin", "tree_depth", "iterations", "features", "targets"
+        *keys, *keep, "origin", "tree_depth", "iterations", "features", "targets"
     )
-    schema = _extended(rows.select(*keys), _MODEL)
+    schema = _extended(rows.select(*keys, *keep), _MODEL)
     arrow_schema = to_arrow_schema(schema)
 
     def fit(group: pa.Table) -> pa.Table:
-        (row,) = group.select([*keys, "iterations"]).slice(0, 1).to_pylist()
+        (row,) = group.select([*keys, *keep, "iterations"]).slice(0, 1).to_pylist()
         (model,) = _boost(group.sort_by("origin"), boosting, [row["iterations"]])
-        return pa.Table.from_pylist([{**row, "n_origins": len(group), **_to_row(model)}], arrow_schema)
+        row.update(_to_row(model), n_origins=len(group))
+        return pa.Table.from_pylist([row], arrow_schema)
 
     return _grouped(rows, keys).applyInArrow(_isolated(fit, keys, arrow_schema), schema)
 
@@ -80,8 +87,8 @@ def predict(
         predictions = _as_lists(model.base + model.scale * sums)
         return pa.table([*group.drop_columns("features").columns, predictions], schema=arrow_schema)
 
-    stored_models = _grouped(models.select(*keys, *_MODEL.names), keys)
-    return _grouped(rows, keys).cogroup(stored_models).applyInArrow(apply, schema)
+    stored_models = _grouped(models.select(*keys, *_MODEL.names), keys, tasks_per_core=1)
+    return _grouped(rows, keys, tasks_per_core=1).cogroup(stored_models).applyInArrow(apply, schema)
 
 
 def fit_and_predict(
@@ -92,11 +99,11 @@ def fit_and_predict(
     keys: Sequence[str] = BY_SERIES,
     stages: Sequence[int] | None = None,
 ) -> DataFrame:
-    """Fit on the rows whose `split` is `train` and predict all rows, without keeping the model.
+    """Fit on the rows whose `split` is not `test` and predict all rows, keeping no model.
 
     Returns `keys`, `keep`, `predictions`, `iterations` and `fit_seconds`. A shorter model is the
     beginning of a longer one, so `stages` yields several iteration counts for the price of the
-    greatest. Only series with both `train` and other rows appear.
+    greatest. A series with nothing but `train` rows, or nothing but `test` rows, is left out.
     """
     rows = _with_settings(matrix, shape, boosting).select(
         *dict.fromkeys([*keys, *keep, "origin", "split", "tree_depth", "iterations"]),
@@ -109,13 +116,13 @@ def fit_and_predict(
     def evaluate(group: pa.Table) -> pa.Table:
         started = time.monotonic()
         group = group.sort_by("origin")
-        training = group.filter(group["split"].to_numpy() == "train")
-        if len(training) in (0, len(group)):
+        splits = group["split"].to_numpy()
+        if set(splits) in ({"train"}, {"test"}):
             return arrow_schema.empty_table()
         features, kept = _as_matrix(group["features"]), group.select([*keys, *keep]).columns
         lengths = sorted(set(stages or [group["iterations"][0].as_py()]))
         results, sums, summed = [], 0.0, 0
-        for model in _boost(training, boosting, lengths):
+        for model in _boost(group.filter(splits != "test"), boosting, lengths):
             sums, summed = sums + model.leaf_sums(features, first_tree=summed), len(model.leaves)
             seconds = int(time.monotonic() - started)
             counts = [np.full(len(group), count, np.int32) for count in (summed, seconds)]
@@ -132,12 +139,14 @@ def _with_settings(matrix: DataFrame, shape: ForecastShape, boosting: Boosting)
     return matrix.withColumns({**missing, "features": feature_vector(shape)})
 
 
-def _grouped(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
+def _grouped(
+    rows: DataFrame, keys: Sequence[str], tasks_per_core: int = _FITTING_TASKS_PER_CORE
+) -> GroupedData:
     """Group over a fixed number of tasks. Sized by its bytes, this work would get far too few."""
     spark = rows.sparkSession
     tasks = max(
         int(spark.conf.get("spark.sql.shuffle.partitions")),
-        _TASKS_PER_CORE * spark.sparkContext.defaultParallelism,
+        tasks_per_core * spark.sparkContext.defaultParallelism,
     )
     return rows.repartition(tasks, *keys).groupBy(*keys)
 

@@ -105,6 +105,13 @@ def supervised_matrix(
     return with_features(origin_windows(facts, shape), calendar, shape)
 
 
+def as_scalar_columns(matrix: DataFrame, shape: ForecastShape = ForecastShape()) -> DataFrame:
+    """Spread the arrays into `lag_1`, ... and `fact_0`, ..., for tools that want flat tables."""
+    lags = [f"lags[{index}] AS lag_{index + 1}" for index in range(shape.lags)]
+    targets = [f"targets[{index}] AS fact_{index}" for index in range(shape.horizons)]
+    return matrix.selectExpr("*", *lags, *targets).drop("lags", "targets")
+
+
 def next_origin_features(
     facts: DataFrame, calendar: DataFrame | None, shape: ForecastShape = ForecastShape()
 ) -> DataFrame:

@@ -28,11 +28,6 @@ def of_processes(rows: DataFrame, processes: DataFrame) -> DataFrame:
     return rows.join(processes.select("series_id"), "series_id", "left_semi")
 
 
-def first_hours(facts: DataFrame) -> DataFrame:
-    """Each process's first hour, which is where its training period starts."""
-    return facts.groupBy("series_id").agg(F.min("ts").alias("date_start_train"))
-
-
 def value_frequencies(facts: DataFrame, keys: Sequence[str] = BY_SERIES) -> DataFrame:
     """Each distinct fact of a series with its `weight`, the number of hours that have it."""
     return facts.groupBy(*keys, "fact").agg(F.count("*").alias("weight"))

@@ -52,7 +52,7 @@ def augmented_dickey_fuller(facts: DataFrame, chunk_rows: int = CHUNK_ROWS) -> D
     meet for the fit. Constant, very short and perfectly regular series get null results.
     """
     margin = max_lag(_MOST_HOURS_POSSIBLE) + 1
-    rows, _ = in_time_order(facts, before=margin, chunk_rows=chunk_rows)
+    rows, _ = in_time_order(facts, before=margin, after=margin, chunk_rows=chunk_rows)
     return (
         rows.select("series_id", "chunk", "length", "position", "owned", "fact")
         .groupBy("series_id", "chunk")
@@ -83,10 +83,14 @@ def dickey_fuller_after_differencing(
         )
         for lag in lags
     ]
+    # Moments of huge levels that vary little are accurate only when taken from a nearby value.
+    floors = facts.groupBy("series_id").agg(F.min("fact").alias("least"))
     fits = (
         rows.withColumn("pairs", F.array(*pairs))
         .where("owned")
-        .select("series_id", F.inline("pairs"))
+        .join(floors, "series_id")
+        .select("series_id", "least", F.inline("pairs"))
+        .withColumn("level", F.expr("IF(lag_diff = 0, level - least, level)"))
         .groupBy("series_id", "lag_diff")
         .agg(
             F.count("change").alias("n_pairs"),
@@ -109,12 +113,13 @@ def _reduce_chunk(rows: pa.Table) -> pa.Table:
     (first,) = rows.slice(0, 1).to_pylist()
     lags = max(max_lag(first["length"]), 0)
     owned = np.flatnonzero(rows["owned"].to_numpy())
-    values = rows["fact"].to_numpy()[max(owned[0] - lags - 1, 0) : owned[-1] + 1]
+    values, start = rows["fact"].to_numpy(), max(owned[0] - lags - 1, 0)
+    equations = design(values[start : owned[-1] + 1], lags, values[start])
     reduced = {
         **first,
         "n": first["length"],
-        "head": values[: lags + 1],
-        "factor": triangular_factor(design(values, lags, values[0])).ravel(),
+        "head": values[start : start + lags + 1],
+        "factor": triangular_factor(equations).ravel(),
     }
     return pa.Table.from_pylist([reduced], _FACTORS)
 

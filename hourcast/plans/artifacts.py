@@ -1,10 +1,13 @@
-"""What a monthly version freezes for each process: profile, Box-Cox parameters and model."""
+"""What a monthly version freezes for each process: profile, Box-Cox parameters and model.
+
+A model means nothing under other Box-Cox parameters, so they are kept in its row of `models`,
+and no stop during a publication can separate the two.
+"""
 
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +15,10 @@ from pyspark.sql import functions as F
 from hourcast.functions.clock import Period
 from hourcast.functions.versions import version_literal
 from hourcast.models.per_series import fit_models, predict
+from hourcast.operators.boxcox import BOXCOX_PARAMETERS
 from hourcast.operators.outliers import clean_with_profile, seasonal_profile
 from hourcast.operators.series import recorded_facts
-from hourcast.plans.preparation import Prepared, model_matrix, prepare, with_volumes
+from hourcast.plans.preparation import model_matrix, prepare, with_volumes
 from hourcast.session import concurrently
 from hourcast.settings import OutlierRule, Recipe
 from hourcast.sources.store import Store
@@ -30,7 +34,6 @@ class Artifacts:
     version: date
     recipe: Recipe
     profile: DataFrame
-    parameters: DataFrame
     models: DataFrame
 
     @classmethod
@@ -42,7 +45,6 @@ class Artifacts:
             version,
             Recipe.from_json(stored.recipe) if stored else Recipe(),
             read_versions(store.profiles, [version]),
-            read_versions(store.boxcox_parameters, [version]),
             models,
         )
 
@@ -57,7 +59,7 @@ class Artifacts:
         else:
             cleaned = facts.withColumn("fact_clean", F.col("fact"))
         shape = recipe.shape if with_targets else replace(recipe.shape, horizons=0)
-        return model_matrix(cleaned, calendar, self.parameters, shape)
+        return model_matrix(cleaned, calendar, self.models, shape)
 
     def forecast(self, matrix: DataFrame) -> DataFrame:
         """Add `predictions`, as volumes, to the origins of each process that has a model."""
@@ -93,17 +95,10 @@ def publish_profile(
     write_version(store.profiles, version, seasonal_profile(history, calendar, rule.group_by))
 
 
-def publish_prepared(
-    prepared: Prepared, calendar: DataFrame, store: Store, version: date, recipe: Recipe
-) -> None:
-    """Fit on every origin of the prepared matrix and store all three artifacts."""
-    models = fit_models(prepared.matrix, recipe.shape, recipe.boosting)
-    concurrently(
-        store.spark,
-        partial(publish_profile, prepared.cleaned, calendar, store, version, recipe.outliers),
-        partial(write_version, store.boxcox_parameters, version, prepared.parameters),
-        partial(write_version, store.models, version, with_recipe(models, recipe)),
-    )
+def publish_fitted(matrix: DataFrame, store: Store, version: date, recipe: Recipe) -> None:
+    """Fit on every origin of a prepared matrix, and store the models with their parameters."""
+    models = fit_models(matrix, recipe.shape, recipe.boosting, keep=BOXCOX_PARAMETERS)
+    write_version(store.models, version, with_recipe(models, recipe))
 
 
 def publish_models(
@@ -111,7 +106,11 @@ def publish_models(
 ) -> None:
     """Publish a version with the recipe's own settings, trained on all history before it."""
     history = recorded_facts(series, Period.before(version))
-    publish_prepared(prepare(history, calendar, recipe), calendar, store, version, recipe)
+    concurrently(
+        store.spark,
+        lambda: publish_fitted(prepare(history, calendar, recipe), store, version, recipe),
+        lambda: publish_profile(history, calendar, store, version, recipe.outliers),
+    )
 
 
 def with_recipe(models: DataFrame, recipe: Recipe) -> DataFrame:

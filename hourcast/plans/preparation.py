@@ -5,7 +5,6 @@ inputs in the same form both times.
 """
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,14 +21,6 @@ from hourcast.settings import BY_SERIES, ForecastShape, Recipe
 _ROUND_TRIP_SLACK = 1e-6
 
 
-class Prepared(NamedTuple):
-    """`cleaned` facts, each series' Box-Cox `parameters`, and the `matrix` made from both."""
-
-    cleaned: DataFrame
-    parameters: DataFrame
-    matrix: DataFrame
-
-
 def prepare(
     facts: DataFrame,
     calendar: DataFrame,
@@ -37,8 +28,8 @@ def prepare(
     keys: Sequence[str] = BY_SERIES,
     fit_on: Column | None = None,
     rescale: bool = True,
-) -> Prepared:
-    """Fit the cleaning and the transform on `facts`, and apply them.
+) -> DataFrame:
+    """Fit the cleaning and the transform on `facts`, and return their `model_matrix`.
 
     With `fit_on`, both are fitted only on the rows that it selects, and applied frozen to the
     rest. `rescale=False` gives the textbook transform instead of the numerically safer one.
@@ -49,10 +40,10 @@ def prepare(
     else:
         cleaned = facts.withColumn("fact_clean", F.col("fact"))
     fitted = cleaned if fit_on is None else cleaned.where(fit_on)
-    parameters = materialize(fit_boxcox(fitted.selectExpr(*keys, "fact_clean AS fact"), keys))
+    parameters = fit_boxcox(fitted.selectExpr(*keys, "fact_clean AS fact"), keys)
     if not rescale:
         parameters = parameters.withColumn("unit", F.lit(1.0))
-    return Prepared(cleaned, parameters, model_matrix(cleaned, calendar, parameters, recipe.shape, keys))
+    return model_matrix(cleaned, calendar, parameters, recipe.shape, keys)
 
 
 def model_matrix(
@@ -68,12 +59,12 @@ def model_matrix(
     whole window as `recorded`, before cleaning.
     """
     const, exponent, unit = map(F.col, BOXCOX_PARAMETERS)
+    transformed = F.transform("fact_clean", lambda fact: boxcox(fact, const, exponent, unit))
     windows = (
         origin_windows(cleaned, shape, ["fact_clean", "fact"], keys)
         .join(parameters.select(*keys, *BOXCOX_PARAMETERS), list(keys))
         .withColumnRenamed("fact", "recorded")
-        .withColumn("actuals", horizon_values("fact_clean", shape))
-        .withColumn("fact_clean", F.transform("fact_clean", lambda x: boxcox(x, const, exponent, unit)))
+        .withColumns({"actuals": horizon_values("fact_clean", shape), "fact_clean": transformed})
     )
     return with_features(windows, calendar, shape, window="fact_clean")
 

@@ -59,12 +59,12 @@ FROM hourly_series WHERE fact IS NOT NULL GROUP BY 1, 2
 """
 
 FORECAST_SKILL_VS_NAIVE = """
-SELECT h.series_id, count(*) AS n, avg(abs(h.fact - h.predict)) AS mae_model,
-       avg(abs(h.fact - d.fact)) AS mae_yesterday, avg(abs(h.fact - w.fact)) AS mae_last_week,
+SELECT series_id, count(*) AS n, avg(abs(fact - predict)) AS mae_model,
+       avg(abs(fact - yesterday)) AS mae_yesterday, avg(abs(fact - last_week)) AS mae_last_week,
        CASE WHEN mae_yesterday <= mae_last_week AND mae_yesterday <= mae_model THEN 'yesterday'
             WHEN mae_last_week <= mae_model THEN 'last_week' ELSE 'model' END AS winner
-FROM hourly_series h
-JOIN hourly_series d ON d.series_id = h.series_id AND d.ts = h.ts - INTERVAL 24 HOUR
-JOIN hourly_series w ON w.series_id = h.series_id AND w.ts = h.ts - INTERVAL 168 HOUR
-WHERE h.fact + h.predict + d.fact + w.fact IS NOT NULL GROUP BY h.series_id
+FROM hourly_series
+NATURAL JOIN (SELECT series_id, ts + INTERVAL 24 HOUR AS ts, fact AS yesterday FROM hourly_series)
+NATURAL JOIN (SELECT series_id, ts + INTERVAL 168 HOUR AS ts, fact AS last_week FROM hourly_series)
+WHERE fact + predict + yesterday + last_week IS NOT NULL GROUP BY series_id
 """

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hourcast.operators.features import SPLITS
+from hourcast.operators.features import SPLITS, naive_forecast
+from hourcast.operators.merge import preview_merge
 from hourcast.operators.metrics import METRICS
 from hourcast.operators.trials import SETTINGS, best_trials, plan_versions
 from hourcast.plans import cycle, experiments, forecasting, training, tuning
@@ -23,12 +24,31 @@ from hourcast.settings import ForecastShape
 from hourcast.sources.inputs import Inputs
 
 _MODEL = ("model_name", "series_id", *SETTINGS)
+_SCORES = tuple(f"{metric}_{split}" for split in SPLITS for metric in METRICS)
+_SCORECARD = ("model_name", "series_id", "date_start_train", "n_train", "n_test", *_SCORES)
 
 
 def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a forecaster per process and score it, with last month held out."""
     inputs = Inputs(spark, data_dir)
-    return training.train_and_evaluate(inputs.series(), inputs.calendar(), VERSION).overall
+    scores = training.train_and_evaluate(inputs.series(), inputs.calendar(), VERSION)
+    return scores.overall.select(*_SCORECARD)
+
+
+def strict_holdout_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores per horizon with nothing fitted on the held-out month, against recorded facts.
+
+    This is the accuracy to expect in service, where outliers are not known in advance.
+    """
+    inputs = Inputs(spark, data_dir)
+    scores = training.train_and_evaluate(inputs.series(), inputs.calendar(), VERSION, strict=True)
+    return scores.by_horizon
+
+
+def full_fit_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each process's in-sample scores and plan period after training on all its history."""
+    inputs = Inputs(spark, data_dir)
+    return training.evaluate_full_fit(inputs.series(), inputs.calendar(), VERSION).overall
 
 
 def tune_hyperparameters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,8 +56,7 @@ def tune_hyperparameters(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, store = Inputs(spark, data_dir), new_store(spark)
     store.model_trials.overwrite(inputs.table("model_trials").distinct())
     trials = tuning.tune(inputs.series(), inputs.config(), inputs.calendar(), store, VERSION)
-    scores = (f"{metric}_{split}" for split in SPLITS for metric in METRICS)
-    return trials.select(*_MODEL, "status", *scores, "fit_seconds", "is_best")
+    return trials.select(*_MODEL, "status", *_SCORES, "fit_seconds", "is_best")
 
 
 def select_best_trials(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,6 +98,13 @@ def backcast_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasting.backcast(inputs.series(), inputs.calendar(), store, VERSION).hours
 
 
+def backcast_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well this month's version has done on each process so far."""
+    inputs, store = Inputs(spark, data_dir), new_store(spark)
+    publish_current_version(inputs, store)
+    return forecasting.backcast(inputs.series(), inputs.calendar(), store, VERSION).scores
+
+
 def run_monthly_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh, tune, release and forecast on one store, from raw records to today's forecasts."""
     inputs, store = Inputs(spark, data_dir), new_store(spark)
@@ -94,6 +120,12 @@ def upsert_naive_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.hourly_series.read()
 
 
+def dry_run_forecast_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored forecasts that the fallback would insert or overwrite. Nothing is written."""
+    naive = naive_forecast(read_facts(spark, data_dir))
+    return preview_merge(Inputs(spark, data_dir).series(), naive, ["series_id", "ts"])
+
+
 def monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain at every month start of all history, and score each version on its own month."""
     inputs = Inputs(spark, data_dir)

@@ -25,12 +25,22 @@ SELECT models.*, tree_depth, iterations
 FROM models LEFT JOIN ({SELECT_BEST_TRIALS}) best USING (model_name)
 """
 
-UPSERT_NAIVE_FORECASTS = f"""
-WITH {DAYS},
+_NAIVE = f"""{DAYS},
 latest AS (SELECT series_id, max(day) AS day FROM days GROUP BY series_id),
 naive AS (
     SELECT series_id, ts + INTERVAL 1 DAY AS ts, greatest(floor(fact), 0) AS predict
-    FROM hourly_series JOIN latest USING (series_id) WHERE hourly_series.ts::DATE = day)
+    FROM hourly_series JOIN latest USING (series_id) WHERE hourly_series.ts::DATE = day)"""
+
+UPSERT_NAIVE_FORECASTS = f"""
+WITH {_NAIVE}
 SELECT series_id, ts, fact, coalesce(naive.predict, h.predict) AS predict
 FROM hourly_series h FULL JOIN naive USING (series_id, ts)
 """
+
+DRY_RUN_FORECAST_CHANGES = f"""
+WITH {_NAIVE}
+SELECT series_id, ts, IF(h.series_id IS NULL, 'insert', 'update') AS action,
+       h.predict AS old_predict, naive.predict AS new_predict
+FROM naive LEFT JOIN hourly_series h USING (series_id, ts)
+WHERE h.predict IS DISTINCT FROM naive.predict
+"""

@@ -27,6 +27,13 @@ def refresh_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.refresh_facts(inputs, store_with_history(inputs), AS_OF)
 
 
+def refresh_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the hourly refresh reports for each process: ok, or why it got no facts."""
+    store = new_store(spark)
+    facts.refresh_facts(Inputs(spark, data_dir), store, AS_OF)
+    return store.job_status.read().selectExpr("subject AS series_id", "status", "detail")
+
+
 def extract_operations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct operations that count for each process, in source time and local time."""
     inputs = Inputs(spark, data_dir)

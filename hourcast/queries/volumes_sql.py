@@ -17,6 +17,18 @@ SELECT series_id, ts, coalesce(fresh.fact::DOUBLE, stored.fact) AS fact, predict
 FROM stored FULL JOIN fresh USING (series_id, ts)
 """
 
+REFRESH_STATUS = f"""
+WITH {_VOLUMES},
+judged AS (
+    SELECT series_id, CASE
+        WHEN series_id IN (SELECT series_id FROM volumes WHERE ts::DATE = '2024-03-07') THEN NULL
+        WHEN agg_mode = 'sum' AND item_id IS NULL THEN 'no item to sum'
+        WHEN agg_mode IN ('count', 'sum') THEN 'no records in the window'
+        ELSE 'unknown mode: ' || coalesce(agg_mode, 'none') END AS detail
+    FROM source_config)
+SELECT series_id, IF(detail IS NULL, 'ok', 'failed') AS status, detail FROM judged
+"""
+
 EXTRACT_OPERATIONS = f"""
 WITH {QUALIFYING} SELECT DISTINCT series_id, ts, event_id, local_ts FROM qualifying
 """

@@ -108,8 +108,14 @@ def merge_into(
     """
     types = {column.name: database.sql_type(column.dataType) for column in rows.schema}
     times = [name for name, kind in rows.dtypes if kind == "timestamp_ntz"]
-    as_text = rows.withColumns({name: F.col(name).cast("string") for name in times})
+    # Spark sends a null text as a large object, which some databases refuse for a VARCHAR.
+    no_text = uuid.uuid4().hex
+    as_text = rows.withColumns({name: F.col(name).cast("string") for name in times}).fillna(no_text)
     landing_types = {column.name: database.sql_type(column.dataType) for column in as_text.schema}
+    typed = ", ".join(
+        f"CAST(NULLIF({name}, '{no_text}') AS {types[name]})" if kind == "string" else name
+        for name, kind in as_text.dtypes
+    )
     is_new = not _exists(rows.sparkSession, database, table)
 
     with (
@@ -119,7 +125,6 @@ def merge_into(
     ):
         writer = as_text.write.format("jdbc").options(**database.options(landing))
         writer.option("numPartitions", database.connections).mode("append").save()
-        typed = ", ".join(f"CAST({name} AS {sql_type})" for name, sql_type in types.items())
         statement.execute(f"INSERT INTO {staged} SELECT DISTINCT {typed} FROM {landing}")
         if is_new:
             statement.execute(_create_table(table, types, key))

@@ -6,13 +6,13 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourcast.operators.boxcox import BOXCOX_PARAMETERS
 from hourcast.operators.metrics import METRICS
 from hourcast.operators.outliers import PROFILE_COLUMNS
 from hourcast.settings import CALENDAR_FIELDS
 from hourcast.sources.inputs import SCHEMAS
 from hourcast.sources.table import UNPARTITIONED, HourlyTable, Table
 
-_BY_VERSION = "CAST(version AS STRING)"
 # A blank trial holds only its key, so its version has to be read from the model's name.
 _BY_MODEL_VERSION = "coalesce(regexp_substr(model_name, '[0-9]{8}$'), 'unversioned')"
 _BY_TICKET = "CAST(pmod(xxhash64(ticket_id), 16) AS STRING)"
@@ -23,21 +23,19 @@ def _typed(names: Sequence[str], sql_type: str) -> str:
 
 
 _HOUR = "series_id STRING, ts TIMESTAMP_NTZ"
-_VERSIONED = "version DATE, series_id STRING"
 _MODEL = "model_name STRING, series_id STRING"
 _TICKET = "service STRING, started_at TIMESTAMP_NTZ, ended_at TIMESTAMP_NTZ, updated_at TIMESTAMP_NTZ"
 _CALENDAR = _typed(CALENDAR_FIELDS, "INT")
 _METRICS = _typed(METRICS, "DOUBLE")
 _PLAN = "date_start_plan TIMESTAMP_NTZ, date_end_plan TIMESTAMP_NTZ"
 
-_PROFILES = f"""{_VERSIONED}, {_CALENDAR}, fact_count BIGINT,
-    {_typed(PROFILE_COLUMNS[1:], "DOUBLE")}"""
-_BOXCOX = f"{_VERSIONED}, n BIGINT, const DOUBLE, best_lambda DOUBLE, unit DOUBLE"
-_MODELS = f"""{_VERSIONED}, recipe STRING, tree_depth INT, iterations INT, n_origins BIGINT,
+_PROFILES = f"{_CALENDAR}, fact_count BIGINT, {_typed(PROFILE_COLUMNS[1:], 'DOUBLE')}"
+_BOXCOX = _typed(BOXCOX_PARAMETERS, "DOUBLE")
+_TREES = """recipe STRING, tree_depth INT, iterations INT, n_origins BIGINT,
     base ARRAY<DOUBLE>, scale DOUBLE, split_features ARRAY<INT>, split_thresholds ARRAY<DOUBLE>,
     leaf_bitmap BINARY, leaf_values BINARY"""
-_TRAINING_SETS = f"""{_VERSIONED}, origin TIMESTAMP_NTZ, split STRING, {_CALENDAR},
-    rolling_mean DOUBLE, rolling_std DOUBLE, const DOUBLE, best_lambda DOUBLE, unit DOUBLE,
+_TRAINING_SETS = f"""origin TIMESTAMP_NTZ, split STRING, {_CALENDAR},
+    rolling_mean DOUBLE, rolling_std DOUBLE, {_BOXCOX},
     lags ARRAY<DOUBLE>, targets ARRAY<DOUBLE>, actuals ARRAY<DOUBLE>"""
 _HOLDOUT_SCORES = f"""{_MODEL},
     date_start_train TIMESTAMP_NTZ, date_end_train TIMESTAMP_NTZ,
@@ -81,11 +79,12 @@ class Store:
         )
         self.live_scores = self.table("live_scores", _LIVE_SCORES, score_key, _BY_MODEL_VERSION)
 
-        self.profiles = self.table("profiles", _PROFILES, partition=_BY_VERSION)
-        self.boxcox_parameters = self.table("boxcox_parameters", _BOXCOX, partition=_BY_VERSION)
-        self.models = self.table("models", _MODELS, partition=_BY_VERSION)
-        self.raw_models = self.table("raw_models", _MODELS, ("series_id",))
-        self.training_sets = self.table("training_sets", _TRAINING_SETS, partition=_BY_VERSION)
+        self.profiles = self._versioned("profiles", _PROFILES)
+        self.models = self._versioned("models", f"{_BOXCOX}, {_TREES}")
+        self.raw_models = self.table("raw_models", f"series_id STRING, {_TREES}", ("series_id",))
+        self.training_sets = self._versioned("training_sets", _TRAINING_SETS)
+        self.training_profiles = self._versioned("training_profiles", _PROFILES)
+        self.training_parameters = self._versioned("training_parameters", _BOXCOX)
 
         self.tickets = self.table("tickets", f"ticket_id STRING, {_TICKET}", ("ticket_id",), _BY_TICKET)
         self.process_incidents = self.table(
@@ -129,6 +128,10 @@ class Store:
     def has_finished(self, job: str, run: date) -> bool:
         return f"{job}-{_run_label(run)}" in self.job_status.partitions()
 
+    def _versioned(self, name: str, columns: str) -> Table:
+        schema = f"version DATE, series_id STRING, {columns}"
+        return self.table(name, schema, partition="CAST(version AS STRING)")
+
     def _hourly(self, name: str, schema: str) -> HourlyTable:
         return HourlyTable(self.spark, f"{self.root}/{name}", schema)
 

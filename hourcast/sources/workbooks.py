@@ -78,7 +78,8 @@ def read_calendar(spark: SparkSession, path: str) -> DataFrame:
         cells = _decode(_files(spark, path))
         # An unreadable calendar must not pass for one without holidays.
         failure = F.raise_error(F.concat(F.lit("cannot read the calendar: "), "problem"))
-        days = cells.select(F.when(F.col("problem").isNull(), _cell_time(_DATE_PATTERN)).otherwise(failure))
+        day = F.when(F.col("problem").isNull(), _cell_time(_DATE_PATTERN)).otherwise(failure)
+        days = cells.select(day.alias("off_day"))
     elif path.lower().endswith(".csv"):
         days = spark.read.csv(path, schema="off_day STRING", header=True)
     else:
