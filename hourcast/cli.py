@@ -198,7 +198,8 @@ def _catch_up(run: Run) -> DataFrame:
 def _preview_facts(run: Run) -> DataFrame:
     """Show which facts a recomputation would change, and write nothing."""
     period = run.period(Period(end=floor_hour(run.as_of)))
-    return facts.preview_fact_changes(run.inputs, run.store.hourly_series.read_period(period), period)
+    stored = run.store.hourly_series.read_period(period)
+    return facts.preview_fact_changes(run.inputs, stored, period)
 
 
 @job("update-sums", *PERIOD)

@@ -2,7 +2,7 @@
 
 `unit` rescales the shifted value before the power is taken. That changes the result only by a
 factor and an offset, which trees do not notice, but it matters in floating point: with volumes
-in the billions and a negative exponent, every unscaled value rounds to the same number.
+in the billions and a negative exponent, all unscaled values become the same number.
 """
 
 from pyspark.sql import Column

@@ -40,8 +40,8 @@ def array_mean(values: Column | str) -> Column:
 def array_squared_deviations(values: Column | str) -> Column:
     """The sum of squared distances from the array's mean, taken in two passes for accuracy."""
 
-    def around_mean(total: Column) -> Column:
-        mean = total / F.size(values)
-        return F.aggregate(values, F.lit(0.0), lambda acc, x: acc + (x - mean) * (x - mean))
+    def around(mean: Column) -> Column:
+        return F.aggregate(values, F.lit(0.0), lambda total, x: total + (x - mean) * (x - mean))
 
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value, around_mean)
+    # Passing the mean as a lambda's argument has it computed once instead of once per element.
+    return F.transform(F.array(array_mean(values)), around)[0]

@@ -1,39 +1,42 @@
-"""The one-dimensional search for a Box-Cox exponent."""
+"""The one-dimensional search for Box-Cox exponents, for a batch of series in step."""
 
 import numpy as np
 
-EXPONENT_RANGE = (-5.0, 5.0)
+EXPONENT_LIMIT = 5.0
 HALVINGS = 15
 
 
-def best_exponent(logs: np.ndarray, weights: np.ndarray) -> float:
-    """The maximum-likelihood exponent, to 3 decimals, for values with these weighted logarithms.
+def best_exponents(logs: np.ndarray, weights: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Maximum-likelihood exponents, to 3 decimals, from the weighted logarithms of values.
 
-    Once values are divided by their geometric mean, the likelihood is greatest where the
-    transformed values vary least. It is concave (Kouider and Chen, 1995), so bisection on the
-    sign of that variance's slope finds the maximum, even where the curve is nearly flat.
+    The series lie one after another, with `sizes` points each. Once values are divided by their
+    geometric mean, the likelihood is greatest where the transformed values vary least. It is
+    concave (Kouider and Chen, 1995), so bisection on the sign of that variance's slope finds the
+    maximum, even where the curve is nearly flat.
     """
-    weights = weights / weights.sum()
-    logs = logs - weights @ logs
-    low, high = EXPONENT_RANGE
+    starts = np.cumsum(sizes) - sizes
+    shares = weights / np.add.reduceat(weights, starts).repeat(sizes)
+
+    def centred(values: np.ndarray) -> np.ndarray:
+        return values - np.add.reduceat(shares * values, starts).repeat(sizes)
+
+    logs = centred(logs)
+    exponents, step = np.zeros(len(sizes)), EXPONENT_LIMIT
     for _ in range(HALVINGS):
-        middle = (low + high) / 2
-        if _variance_slope(logs, weights, middle) > 0:
-            high = middle
-        else:
-            low = middle
-    return round((low + high) / 2, 3) + 0.0
-
-
-def _variance_slope(logs: np.ndarray, weights: np.ndarray, exponent: float) -> float:
-    """The covariance of the transformed values with their derivative in the exponent."""
-    t = exponent * logs
-    is_small = np.abs(t) < 1e-3
-    with np.errstate(all="ignore"):
-        growth = np.expm1(t)
-        values = logs * np.where(t == 0, 1.0, growth / t)
-        series = 1 / 2 + t * (1 / 3 + t * (1 / 8 + t / 30))
-        slopes = logs**2 * np.where(is_small, series, (t * (growth + 1) - growth) / t**2)
-        covariance = weights @ ((values - weights @ values) * slopes)
-    # Overflow only happens far from zero, where the variance grows outwards.
-    return covariance if np.isfinite(covariance) else exponent
+        with np.errstate(all="ignore"):
+            values, derivatives = _transform(logs, exponents.repeat(sizes))
+            slopes = np.add.reduceat(shares * centred(values) * derivatives, starts)
+        # Overflow only happens far from zero, where the variance grows outwards.
+        is_rising = np.where(np.isfinite(slopes), slopes, exponents) > 0
+        step /= 2
+        exponents += np.where(is_rising, -step, step)
+    return exponents.round(3) + 0.0
+
+
+def _transform(logs: np.ndarray, exponents: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The transformed values and their derivatives in the exponent, accurate near zero too."""
+    t = exponents * logs
+    growth = np.expm1(t)
+    near_zero = 1 / 2 + t * (1 / 3 + t * (1 / 8 + t / 30))
+    curvature = np.where(np.abs(t) < 1e-3, near_zero, (t * (growth + 1) - growth) / (t * t))
+    return logs * np.where(t == 0, 1.0, growth / t), logs * logs * curvature

@@ -5,7 +5,7 @@ logarithm of its ratio to the typical volume of the hours before the origin. The
 feature, which lets a single-output learner predict a whole day.
 """
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +15,9 @@ from hourcast.operators.series import flatten_horizons
 from hourcast.session import materialize
 from hourcast.settings import Boosting
 
-POOLED_BOOSTING = Boosting(tree_depth=7, iterations=8, learning_rate=0.25)
+POOLED_BOOSTING = Boosting(tree_depth=8, iterations=5, learning_rate=0.3)
 
+_ORIGIN = ("series_id", "origin")
 _CALENDAR = ("weekend", "month", "weekday")
 
 # Stretches of the preceding day whose mean is a feature: the nearest lag and the number of lags.
@@ -29,8 +30,9 @@ def fit_pooled(matrix: DataFrame, boosting: Boosting = POOLED_BOOSTING) -> GBTRe
     """Train on every row of a matrix of 24 lags and 24 horizons."""
     tasks = matrix.sparkSession.sparkContext.defaultParallelism
     # Split candidates are drawn per partition, so a fixed arrangement makes the fit repeatable.
-    arranged = matrix.repartition(tasks, "series_id", "origin").sortWithinPartitions("series_id", "origin")
-    examples = _examples(materialize(_summarised(arranged)))
+    arranged = matrix.repartition(tasks, *_ORIGIN).sortWithinPartitions(*_ORIGIN)
+    label = "log1p(greatest(fact, 0)) - level AS label"
+    examples = materialize(_examples(arranged).selectExpr("features", label))
     learner = GBTRegressor(
         maxDepth=boosting.tree_depth,
         maxIter=boosting.iterations,
@@ -38,13 +40,13 @@ def fit_pooled(matrix: DataFrame, boosting: Boosting = POOLED_BOOSTING) -> GBTRe
         seed=boosting.seed,
         minInstancesPerNode=20,
     )
-    return learner.fit(examples.selectExpr("features", "log1p(greatest(fact, 0)) - level AS label"))
+    return learner.fit(_vectorized(examples))
 
 
 def predict_pooled(matrix: DataFrame, model: GBTRegressionModel) -> DataFrame:
     """One row per origin and hour, with its `fact` and a whole, non-negative `predict`."""
     volume = to_count(F.expr("expm1(prediction + level)"))
-    return model.transform(_examples(_summarised(matrix))).select(
+    return model.transform(_vectorized(_examples(matrix))).select(
         "series_id", "ts", "fact", volume.alias("predict")
     )
 
@@ -61,14 +63,16 @@ def _summarised(matrix: DataFrame) -> DataFrame:
     )
 
 
-def _examples(origins: DataFrame) -> DataFrame:
-    def day_before(offset: int) -> str:
-        return f"logs[pmod(23 - horizon + {offset}, 24)]"
-
+def _examples(matrix: DataFrame) -> DataFrame:
+    before, same, after = (f"logs[pmod({23 + offset} - horizon, 24)]" for offset in (1, 0, -1))
     # The median of three neighbouring hours is not misled by a single spike.
-    nearby = f"sort_array(array({day_before(-1)}, {day_before(0)}, {day_before(1)}))[1]"
+    nearby = f"greatest(least({before}, {after}), least(greatest({before}, {after}), {same}))"
     keep = ["series_id", *_CALENDAR, "logs", "level", *_STRETCHES]
-    hours = flatten_horizons(origins, keep, fact="targets").selectExpr(
-        "*", f"{day_before(0)} - level AS same_hour", f"{nearby} - level AS nearby_hours"
+    hours = flatten_horizons(_summarised(matrix), keep, fact="targets").selectExpr(
+        "*", f"{same} - level AS same_hour", f"{nearby} - level AS nearby_hours"
     )
-    return VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(hours)
+    return hours.select("series_id", "ts", "fact", "level", F.array(*_FEATURES).alias("features"))
+
+
+def _vectorized(examples: DataFrame) -> DataFrame:
+    return examples.withColumn("features", array_to_vector(F.col("features")))

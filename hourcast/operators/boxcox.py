@@ -7,14 +7,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourcast.kernels.likelihood import best_exponent
-from hourcast.operators.series import value_frequencies
+from hourcast.kernels.likelihood import best_exponents
+from hourcast.operators.lookup import measured
 from hourcast.settings import BY_SERIES
 
 # The columns that `boxcox` and `inverse_boxcox` take as shift, exponent and unit.
 BOXCOX_PARAMETERS = ("const", "best_lambda", "unit")
 
 _BINS = 4096
+_SERIES_PER_SEARCH = 64
 
 
 def fit_shift(facts: DataFrame, keys: Sequence[str] = BY_SERIES) -> DataFrame:
@@ -22,30 +23,27 @@ def fit_shift(facts: DataFrame, keys: Sequence[str] = BY_SERIES) -> DataFrame:
     return facts.groupBy(*keys).agg(F.expr("abs(min(fact)) + 1 AS const"))
 
 
-def fit_boxcox(facts: DataFrame, keys: Sequence[str] = BY_SERIES) -> DataFrame:
-    """Each series' shift and maximum-likelihood exponent in [-5, 5]. See `fit_weighted_boxcox`."""
-    return fit_weighted_boxcox(value_frequencies(facts, keys), keys)
+def fit_boxcox(facts: DataFrame, keys: Sequence[str] = BY_SERIES, weight: str = "1") -> DataFrame:
+    """Each series' shift `const` and maximum-likelihood exponent `best_lambda` in [-5, 5].
 
-
-def fit_weighted_boxcox(values: DataFrame, keys: Sequence[str] = BY_SERIES) -> DataFrame:
-    """Fit on value frequencies. A constant series is marked `is_constant` and gets exponent 1.
-
-    Also returns `n`, the `least` and `greatest` fact, and `unit`, the least shifted fact.
+    Also returns `n`, the `least` and `greatest` fact, and `unit`, the least shifted fact. A series
+    that `is_constant` gets exponent 1. `weight` is how many hours a row stands for.
 
     An iterative search over the rows would read them at every step. Here Spark reduces each
     series once, to at most 4,097 bins of its logarithms, and each bin enters the search as two
     points with the bin's exact weight, mean and variance. Every fact contributes, the exponent
     stays well within 0.01 of the exact one, and no task's input grows with a series' length.
     """
-    bounds = (
-        values.groupBy(*keys)
-        .agg(F.sum("weight").alias("n"), F.min("fact").alias("least"), F.max("fact").alias("greatest"))
-        .selectExpr("*", "abs(least) + 1 AS const")
+    facts = facts.selectExpr(*keys, "fact", f"{weight} AS weight")
+    bounds = measured(
+        facts.groupBy(*keys)
+        .agg(*map(F.expr, ["sum(weight) AS n", "min(fact) AS least", "max(fact) AS greatest"]))
+        .selectExpr("*", "abs(least) + 1 AS const", "least = greatest AS is_constant")
         .selectExpr("*", "greatest(least + const, 1) AS unit")
         .selectExpr("*", f"log1p((greatest - least) / unit) / {_BINS} AS width")
     )
     bins = (
-        values.join(bounds, list(keys))
+        facts.join(bounds, list(keys))
         .selectExpr("*", "coalesce(try_divide(log1p((fact - least) / unit), width), 0) AS place")
         .selectExpr("*", "floor(place) AS bin", "place - floor(place) AS inset")
         .groupBy(*bounds.columns, "bin")
@@ -63,7 +61,6 @@ def fit_weighted_boxcox(values: DataFrame, keys: Sequence[str] = BY_SERIES) -> D
     return (
         bins.groupBy(*bounds.columns)
         .agg(F.expr(summary).alias("summary"))
-        .withColumn("is_constant", F.expr("least = greatest"))
         .withColumn("best_lambda", F.when(F.col("is_constant"), 1.0).otherwise(search("summary")))
         .select(*keys, "n", "const", "is_constant", "best_lambda", "unit", "least", "greatest")
     )
@@ -71,8 +68,10 @@ def fit_weighted_boxcox(values: DataFrame, keys: Sequence[str] = BY_SERIES) -> D
 
 def _search_exponents(summaries: pa.Array) -> pa.Array:
     exponents = []
-    for summary in summaries:
-        centre, spread, weight = (field.to_numpy() for field in summary.values.flatten())
-        logs = np.concatenate([centre - spread, centre + spread])
-        exponents.append(best_exponent(logs, np.tile(weight, 2)))
+    for start in range(0, len(summaries), _SERIES_PER_SEARCH):
+        batch = summaries.slice(start, _SERIES_PER_SEARCH)
+        centre, spread, weight = (field.to_numpy() for field in batch.flatten().flatten())
+        logs = np.column_stack([centre - spread, centre + spread]).ravel()
+        sizes = 2 * batch.value_lengths().to_numpy()
+        exponents.extend(best_exponents(logs, weight.repeat(2), sizes))
     return pa.array(exponents, pa.float64())

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hourcast.operators.lookup import measured
 from hourcast.operators.ordering import CHUNK_ROWS, in_time_order
+from hourcast.session import materialize
 
 
 def decompose(facts: DataFrame, period: int = 24, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
@@ -19,7 +21,7 @@ def decompose(facts: DataFrame, period: int = 24, chunk_rows: int = CHUNK_ROWS)
     # An even period needs one fact more to be centred, so the two outer ones count half.
     excess = ends * (0.5 if period % 2 == 0 else 0.0)
     trend = (F.sum("fact").over(window.rowsBetween(-half, half)) - excess) / period
-    trended = (
+    trended = materialize(
         rows.withColumns({"trend": trend, "phase": F.col("position") % period})
         .where(f"owned AND length >= {2 * period}")
         .select(*facts.columns, "trend", "phase")
@@ -29,11 +31,7 @@ def decompose(facts: DataFrame, period: int = 24, chunk_rows: int = CHUNK_ROWS)
         trended.groupBy("series_id", "phase")
         .agg(F.expr("avg(fact - trend) AS level"))
         .withColumn("seasonal", level - F.avg(level).over(Window.partitionBy("series_id")))
-        .groupBy("series_id")
-        .agg(F.expr("sort_array(collect_list((phase, seasonal))).seasonal AS cycle"))
     )
-    return (
-        trended.join(cycle, "series_id")
-        .selectExpr(*facts.columns, "trend", "cycle[CAST(phase AS INT)] AS seasonal")
-        .withColumn("residual", F.expr("fact - trend - seasonal"))
+    return trended.join(measured(cycle), ["series_id", "phase"]).selectExpr(
+        *facts.columns, "trend", "seasonal", "fact - trend - seasonal AS residual"
     )

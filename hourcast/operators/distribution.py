@@ -5,7 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hourcast.operators.boxcox import fit_weighted_boxcox
+from hourcast.operators.boxcox import fit_boxcox
+from hourcast.operators.lookup import measured
 from hourcast.operators.series import value_frequencies
 from hourcast.session import materialize
 
@@ -38,12 +39,13 @@ def exact_quantiles(values: DataFrame, probabilities: Mapping[str, float]) -> Da
         .where(holds_a_rank)
     )
     in_band = Window.partitionBy("series_id", "band").orderBy("fact")
-    ranked = banded.join(bands, ["series_id", "band"]).withColumn(
+    ranked = banded.join(measured(bands), ["series_id", "band"]).withColumn(
         "through", F.col("below") + F.sum("weight").over(in_band)
     )
 
     def interpolated(rank: str) -> str:
-        lower, upper = (f"min(IF(through > {side}({rank}), fact, NULL))" for side in ("floor", "ceil"))
+        lower = f"min(IF(through > floor({rank}), fact, NULL))"
+        upper = f"min(IF(through > ceil({rank}), fact, NULL))"
         return f"{lower} + ({upper} - {lower}) * ({rank} - floor({rank}))"
 
     quantiles = [F.expr(interpolated(rank)).alias(name) for name, rank in ranks.items()]
@@ -66,7 +68,7 @@ def histogram(facts: DataFrame) -> DataFrame:
     )
     bin_number = "least(floor(try_divide((fact - lo) * n_bins, extent)), n_bins - 1) AS bin"
     return (
-        values.join(layout, "series_id")
+        values.join(measured(layout), "series_id")
         .groupBy(*layout.columns, F.expr(bin_number))
         .agg(F.sum("weight").alias("n_rows"))
         .selectExpr(
@@ -91,7 +93,7 @@ def density(facts: DataFrame, points: int = DENSITY_POINTS) -> DataFrame:
 def transformed_density(facts: DataFrame, points: int = DENSITY_POINTS) -> DataFrame:
     """The density after each process's own Box-Cox transform, rescaled to run from 0 to 1."""
     values = materialize(value_frequencies(facts))
-    parameters = materialize(fit_weighted_boxcox(values).where("NOT is_constant"))
+    parameters = measured(fit_boxcox(values, weight="weight").where("NOT is_constant"))
 
     def rise_from_least(value: str) -> str:
         log = f"log1p(({value} - least) / unit)"
@@ -110,28 +112,21 @@ def transformed_density(facts: DataFrame, points: int = DENSITY_POINTS) -> DataF
 def _weighted_density(values: DataFrame, points: int) -> DataFrame:
     """Spread each value over the grid points that its kernel reaches, and add up per point."""
     last = points - 1
-    grids = materialize(_density_grids(values))
-    reach = f"bandwidth * sqrt(2 * ln(n / {_NEGLIGIBLE_DENSITY!r}))"
+    grids = measured(_density_grids(values))
+    # The least value visits every point, so that one far from all values still gets its row.
+    reach = f"IF(fact = lo, extent, bandwidth * sqrt(2 * ln(n / {_NEGLIGIBLE_DENSITY!r})))"
     reached = f"""explode(sequence(
         CAST(greatest(floor((fact - lo - {reach}) * {last} / extent), 0) AS INT),
         CAST(least(ceil((fact - lo + {reach}) * {last} / extent), {last}) AS INT))) AS point_no"""
     x = f"lo + point_no * extent / {last}"
-    sums = (
+    return (
         values.join(grids, "series_id")
         .selectExpr("*", reached)
         .selectExpr("series_id", "point_no", "weight", f"({x} - fact) / bandwidth AS z")
         .groupBy("series_id", "point_no")
-        .agg(F.expr("sum(weight * exp(-z * z / 2)) AS total"))
-    )
-    return (
-        grids.selectExpr("*", f"explode(sequence(0, {last})) AS point_no")
-        .join(sums, ["series_id", "point_no"], "left")
-        .selectExpr(
-            "series_id",
-            "point_no",
-            f"{x} AS x",
-            "coalesce(total, 0) / (n * bandwidth * sqrt(2 * pi())) AS density",
-        )
+        .agg(F.expr("sum(weight * exp(-z * z / 2)) / sqrt(2 * pi()) AS total"))
+        .join(grids, "series_id")
+        .selectExpr("series_id", "point_no", f"{x} AS x", "total / (n * bandwidth) AS density")
     )
 
 
@@ -145,7 +140,7 @@ def _density_grids(values: DataFrame) -> DataFrame:
     )
     squares = "sum(weight * pow(fact - mean, 2)) - pow(sum(weight * (fact - mean)), 2) / n"
     return (
-        values.join(ranges.where("extent > 0"), "series_id")
+        values.join(measured(ranges.where("extent > 0")), "series_id")
         .groupBy("series_id", "n", "lo", "extent")
         .agg(F.expr(f"sqrt(({squares}) / (n - 1)) * pow(n, -0.2D) AS bandwidth"))
     )

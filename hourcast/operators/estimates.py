@@ -40,7 +40,8 @@ def sample_profile(samples: DataFrame, calendar: DataFrame, accuracy: int = 1_00
     timed = samples.where("sample_value IS NOT NULL").withColumn(
         "ts", from_epoch_seconds(F.col("epoch_s"))
     )
-    groups = with_calendar(timed, calendar, ["weekend", "hour"]).groupBy("item_id", "weekend", "hour")
+    fields = ["weekend", "hour"]
+    groups = with_calendar(timed, calendar, fields).groupBy("item_id", *fields)
     totals = groups.agg(
         F.count("*").alias("n"), _percentiles("sample_value", _SAMPLE_PERCENTILES, accuracy)
     )

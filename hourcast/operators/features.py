@@ -1,8 +1,4 @@
-"""One row per forecast origin: what is known before it and what happened after it.
-
-Offsets here count clock hours. A missing hour removes every origin that needs it, rather than
-shifting its neighbours into the wrong lag.
-"""
+"""One row per forecast origin: what is known before it and what happened after it."""
 
 from collections.abc import Sequence
 from dataclasses import replace
@@ -10,16 +6,17 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourcast.functions.clock import add_hours, hour_number, hour_start
+from hourcast.functions.clock import add_hours
 from hourcast.functions.numeric import array_mean, array_squared_deviations, round_score, to_count
+from hourcast.operators.blocks import HourBlocks
 from hourcast.operators.calendar import with_calendar
+from hourcast.operators.lookup import measured
 from hourcast.operators.series import flatten_horizons
+from hourcast.session import materialize
 from hourcast.settings import BY_SERIES, ForecastShape
 
 SPLITS = ("train", "test")
 
-_BLOCK_HOURS = 32 * 24
-
 # The values that each cyclic calendar field can take.
 _LEVELS = {
     "weekend": range(2),
@@ -37,38 +34,8 @@ def origin_windows(
     values: Sequence[str] = ("fact",),
     keys: Sequence[str] = BY_SERIES,
 ) -> DataFrame:
-    """The origins that have all the hours `shape` needs, with those hours' `values` as arrays.
-
-    Arrays run in time order from the first history hour to the last horizon. Hours are packed
-    into blocks of about a month before the shuffle, each with the margins that its own origins
-    need, so groups stay small and a long series spreads over many tasks.
-    """
-    before = shape.history_hours
-    width = before + shape.horizons
-    block_hours = max(_BLOCK_HOURS, 4 * width)
-    blocks = f"""explode(sequence(
-        floor((hour - {shape.horizons} + 1) / {block_hours}),
-        floor((hour + {before}) / {block_hours}))) AS block"""
-    packed = (
-        rows.select(*keys, hour_number().alias("hour"), *values)
-        .selectExpr("*", blocks)
-        .groupBy(*keys, "block")
-        .agg(F.sort_array(F.collect_list(F.struct("hour", *values))).alias("points"))
-        .select(*keys, "block", *(f"points.{name}" for name in ("hour", *values)))
-    )
-    origins = (
-        packed.select("*", F.posexplode("hour").alias("index", "first"))
-        .withColumn("origin", F.col("first") + before)
-        .where(f"get(hour, index + {width - 1}) = first + {width - 1}")
-        .where(f"floor(origin / {block_hours}) = block")
-    )
-    if shape.origin_hour is not None:
-        origins = origins.where(f"pmod(origin, 24) = {shape.origin_hour}")
-    return origins.select(
-        *keys,
-        hour_start("origin").alias("origin"),
-        *(F.expr(f"slice({name}, index + 1, {width}) AS {name}") for name in values),
-    )
+    """The complete origins of `shape`, with the `values` of the hours around each as arrays."""
+    return HourBlocks.pack(rows, shape, values, keys).windows()
 
 
 def horizon_values(window: Column | str, shape: ForecastShape) -> Column:
@@ -180,15 +147,9 @@ def encode_categories(origins: DataFrame, fields: Sequence[str]) -> DataFrame:
     Adds `<field>_levels`, the number of such values, and `<field>_code`, the value's rank among
     them. A value unseen in training gets the code after the last.
     """
-    seen = (
-        origins.groupBy("series_id")
-        .agg(
-            *(
-                F.expr(f"sort_array(collect_set(IF(split = 'train', {name}, NULL))) AS {name}_seen")
-                for name in fields
-            )
-        )
-    )
+    origins = materialize(origins)
+    sets = [f"sort_array(collect_set(IF(split = 'train', {n}, NULL))) AS {n}_seen" for n in fields]
+    seen = measured(origins.groupBy("series_id").agg(*map(F.expr, sets)))
     levels = [f"size({name}_seen) AS {name}_levels" for name in fields]
     codes = [
         f"CAST(array_position(array_append({name}_seen, {name}), {name}) - 1 AS INT) AS {name}_code"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourcast.functions.clock import HOUR, Period, hour_number, instant
-from hourcast.operators.lookup import join_lookup
+from hourcast.operators.lookup import join_lookup, measured
 from hourcast.operators.metrics import scored_hours
 from hourcast.session import materialize
 from hourcast.settings import LOOKBACK_HOURS
@@ -61,7 +61,7 @@ def volume_impact(
         .withColumn("last", hour_number(F.expr("ended_at - INTERVAL 1 MICROSECOND")))
     )
     blocks = materialize(_scored_blocks(series))
-    extents = blocks.groupBy("series_id").agg(F.min("block").alias("lo"), F.max("block").alias("hi"))
+    extents = blocks.groupBy("series_id").agg(F.expr("min(block) lo"), F.expr("max(block) hi"))
 
     def block_of(hour: str) -> str:
         # Keeping to the stored extent stops a mistyped year from fanning out.
@@ -69,7 +69,7 @@ def volume_impact(
 
     touched = (
         with_dependent_processes(tickets, dependencies)
-        .join(extents, "series_id", "left")
+        .join(measured(extents), "series_id", "left")
         .selectExpr("*", f"explode(sequence({block_of('first')}, {block_of('last')})) AS block")
         .join(blocks, ["series_id", "block"], "left")
     )

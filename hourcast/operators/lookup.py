@@ -1,19 +1,35 @@
-"""Joining raw records to a lookup table when one key may hold a third of the records."""
+"""Joins of many rows to few. A side is broadcast only after its size has been checked."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hourcast.session import materialize
+
+# About 50 MB for the narrow rows that summaries have.
+MAX_BROADCAST_ROWS = 500_000
+
 # The lookup is copied until its copies weigh about a quarter of the records, within these limits.
 _COPY_SHARE = 4
 _MIN_SALTS, _MAX_SALTS = 4, 64
 
 
+def measured(summary: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Compute a per-series summary once, and mark it for the join that suits its counted size.
+
+    Spark takes an aggregate to be about as large as its input. Left alone, it would shuffle all
+    the facts to meet a tiny summary, or broadcast the facts instead. Where there are too many
+    series to broadcast, none of them can be hot, since each has at most one fact an hour.
+    """
+    summary = materialize(summary)
+    return F.broadcast(summary) if summary.count() <= max_rows else summary.hint("merge")
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, key: str, how: str, spread_by: Sequence[str]
 ) -> DataFrame:
-    """An inner, left or semi join that never gathers the rows of one key into one task.
+    """An inner, left or semi join of raw records, a third of which may share one key.
 
     A lookup within the session's broadcast threshold is broadcast, and the rows stay where they
     are. A larger one is salted: each key's rows are dealt, by their `spread_by` columns, to

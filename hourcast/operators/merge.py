@@ -30,7 +30,8 @@ def preview_merge(
     """The rows that `merge_rows` would change: `action`, and `old_` and `new_` of each column."""
     carried = _carried_columns(stored, updates, key)
     typed = [F.col(name).cast(stored.schema[name].dataType).alias(name) for name in carried]
-    old = stored.select(*key, F.struct(*carried).alias("old"))
+    # Hourly rows compress so well that Spark would broadcast millions of them.
+    old = stored.select(*key, F.struct(*carried).alias("old")).hint("merge")
     new = updates.select(*key, F.struct(*typed).alias("new"))
     return (
         new.join(old, list(key), "left" if insert else "inner")

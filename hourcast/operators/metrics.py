@@ -149,7 +149,7 @@ def skill_against_naive(series: DataFrame, block_hours: int = _SKILL_BLOCK_HOURS
     A tie goes to the simpler forecast. Windows cover about a year plus the week before it.
     """
     reach = max(_NAIVE_LAGS.values())
-    blocks = f"explode(sequence(floor(hour / {block_hours}), floor((hour + {reach}) / {block_hours})))"
+    blocks = f"sequence(floor(hour / {block_hours}), floor((hour + {reach}) / {block_hours}))"
     window = Window.partitionBy("series_id", "block").orderBy("hour")
     naive = {
         name: F.max("fact").over(window.rangeBetween(-lag, -lag))
@@ -158,7 +158,7 @@ def skill_against_naive(series: DataFrame, block_hours: int = _SKILL_BLOCK_HOURS
     hours = (
         series.where("fact IS NOT NULL")
         .select("series_id", hour_number().alias("hour"), "fact", F.col("predict").alias("model"))
-        .withColumn("block", F.expr(blocks))
+        .withColumn("block", F.explode(F.expr(blocks)))
         .withColumns(naive)
         .where(f"floor(hour / {block_hours}) = block")
         .dropna(subset=["model", *naive])

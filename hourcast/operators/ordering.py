@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hourcast.functions.clock import hour_number
+from hourcast.operators.lookup import measured
 
 # Close to four years of hourly facts.
 CHUNK_ROWS = 32_768
@@ -37,28 +38,8 @@ def in_time_order(
 ) -> Ordered:
     """Prepare frames that reach up to `before` facts back and `after` facts ahead."""
     if facts.groupBy("series_id").count().where(F.col("count") > chunk_rows).isEmpty():
-        unknown = F.lit(None).cast("long")
-        placed = facts.withColumns({"chunk": F.lit(0), "first": unknown, "length": unknown})
-        chunk = Window.partitionBy("series_id")
-    else:
-        span_hours = math.ceil(chunk_rows / _SPANS_PER_CHUNK)
-        spanned = facts.withColumn("span", F.floor(hour_number() / span_hours))
-        layout = _long_series_layout(spanned, before, after, chunk_rows)
-        placed = spanned.join(layout, ["series_id", "span"], "left").withColumn(
-            "chunk", F.expr("explode(coalesce(chunks, array(0L)))")
-        )
-        chunk = Window.partitionBy("series_id", "chunk")
-
-    window = chunk.orderBy("ts")
-    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    position = F.coalesce(F.min("first").over(so_far), F.lit(0)) + F.row_number().over(window) - 1
-    rows = placed.select(
-        *facts.columns,
-        "chunk",
-        position.alias("position"),
-        F.coalesce("length", F.count("*").over(chunk)).alias("length"),
-    )
-    return Ordered(rows.withColumn("owned", F.expr(f"position div {chunk_rows} = chunk")), window)
+        return _as_whole_series(facts)
+    return _in_chunks(facts, before, after, chunk_rows)
 
 
 def trailing_sum(ordered: Ordered, length: int) -> DataFrame:
@@ -81,6 +62,43 @@ def trailing_sum(ordered: Ordered, length: int) -> DataFrame:
     )
 
 
+def _as_whole_series(facts: DataFrame) -> Ordered:
+    window = Window.partitionBy("series_id").orderBy("ts")
+    columns = {
+        "chunk": F.lit(0),
+        "position": F.row_number().over(window).cast("long") - 1,
+        "length": _row_count(window),
+        "owned": F.lit(True),
+    }
+    return Ordered(facts.withColumns(columns), window)
+
+
+def _in_chunks(facts: DataFrame, before: int, after: int, chunk_rows: int) -> Ordered:
+    """Short series have no rows in the layout, and stay whole in their chunk 0."""
+    span_hours = math.ceil(chunk_rows / _SPANS_PER_CHUNK)
+    spanned = facts.withColumn("span", F.floor(hour_number() / span_hours))
+    layout = measured(_long_series_layout(spanned, before, after, chunk_rows))
+    window = Window.partitionBy("series_id", "chunk").orderBy("ts")
+    chunk_start = F.coalesce(F.first("first").over(window), F.lit(0))
+    rows = (
+        spanned.join(layout, ["series_id", "span"], "left")
+        .withColumn("chunk", F.expr("explode(coalesce(chunks, array(0L)))"))
+        .select(
+            *facts.columns,
+            "chunk",
+            (chunk_start + F.row_number().over(window) - 1).alias("position"),
+            F.coalesce("length", _row_count(window)).alias("length"),
+        )
+        .withColumn("owned", F.expr(f"position div {chunk_rows} = chunk"))
+    )
+    return Ordered(rows, window)
+
+
+def _row_count(window: WindowSpec) -> Column:
+    whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return F.count("*").over(whole)
+
+
 def _long_series_layout(spanned: DataFrame, before: int, after: int, chunk_rows: int) -> DataFrame:
     """For each span of a long series: its `first` position and the `chunks` that need it."""
     series = Window.partitionBy("series_id")

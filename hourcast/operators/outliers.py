@@ -96,7 +96,8 @@ def outlier_report(
     for low, high in _REPORTED_QUANTILE_BANDS:
         bands[f"{low}_{high}"] = F.col(f"fact_{low}"), F.col(f"fact_{high}")
     labelled = with_calendar(facts, calendar, group_by)
-    outside = [F.count_if(~F.col("fact").between(*band)).alias(name) for name, band in bands.items()]
+    fact = F.col("fact")
+    outside = [F.count_if(~fact.between(*band)).alias(name) for name, band in bands.items()]
     return (
         _with_group_statistics(labelled, ["series_id", *group_by], set(PROFILE_QUANTILES))
         .groupBy("series_id")

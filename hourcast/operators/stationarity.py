@@ -16,6 +16,7 @@ from hourcast.kernels.unit_root import (
     p_value,
     triangular_factor,
 )
+from hourcast.operators.lookup import measured
 from hourcast.operators.ordering import CHUNK_ROWS, in_time_order
 
 SIGNIFICANCE = 0.05
@@ -84,7 +85,7 @@ def dickey_fuller_after_differencing(
         for lag in lags
     ]
     # Moments of huge levels that vary little are accurate only when taken from a nearby value.
-    floors = facts.groupBy("series_id").agg(F.min("fact").alias("least"))
+    floors = measured(facts.groupBy("series_id").agg(F.min("fact").alias("least")))
     fits = (
         rows.withColumn("pairs", F.array(*pairs))
         .where("owned")

@@ -67,9 +67,8 @@ def find_gaps(series: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
         {"first": hour_number(F.lag("ts").over(window)) + 1, "last": hour_number() - 1}
     ).where("owned AND first <= last")
     # Matching day by day keeps this range join to at most 24 candidates per row.
-    gap_days = gaps.selectExpr(
-        "series_id", "first", "last", "explode(sequence(floor(first / 24), floor(last / 24))) AS day"
-    )
+    days = "explode(sequence(floor(first / 24), floor(last / 24))) AS day"
+    gap_days = gaps.selectExpr("series_id", "first", "last", days)
     blank_days = (
         series.where("fact IS NULL")
         .groupBy("series_id", F.floor(hour_number() / 24).alias("day"))

@@ -18,7 +18,13 @@ from hourcast.models.per_series import fit_models, predict
 from hourcast.operators.boxcox import BOXCOX_PARAMETERS
 from hourcast.operators.outliers import clean_with_profile, seasonal_profile
 from hourcast.operators.series import recorded_facts
-from hourcast.plans.preparation import model_matrix, prepare, with_volumes
+from hourcast.plans.preparation import (
+    model_matrix,
+    pack_cleaned,
+    prepare,
+    training_history,
+    with_volumes,
+)
 from hourcast.session import concurrently
 from hourcast.settings import OutlierRule, Recipe
 from hourcast.sources.store import Store
@@ -55,11 +61,9 @@ class Artifacts:
         """
         recipe = self.recipe
         if recipe.clean:
-            cleaned = clean_with_profile(facts, calendar, self.profile, recipe.outliers)
-        else:
-            cleaned = facts.withColumn("fact_clean", F.col("fact"))
+            facts = clean_with_profile(facts, calendar, self.profile, recipe.outliers)
         shape = recipe.shape if with_targets else replace(recipe.shape, horizons=0)
-        return model_matrix(cleaned, calendar, self.models, shape)
+        return model_matrix(pack_cleaned(facts, shape), calendar, self.models)
 
     def forecast(self, matrix: DataFrame) -> DataFrame:
         """Add `predictions`, as volumes, to the origins of each process that has a model."""
@@ -105,11 +109,11 @@ def publish_models(
     series: DataFrame, calendar: DataFrame, store: Store, version: date, recipe: Recipe = Recipe()
 ) -> None:
     """Publish a version with the recipe's own settings, trained on all history before it."""
-    history = recorded_facts(series, Period.before(version))
+    history = training_history(series, Period.before(version), recipe)
     concurrently(
         store.spark,
         lambda: publish_fitted(prepare(history, calendar, recipe), store, version, recipe),
-        lambda: publish_profile(history, calendar, store, version, recipe.outliers),
+        lambda: publish_profile(series, calendar, store, version, recipe.outliers),
     )
 
 

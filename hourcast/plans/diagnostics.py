@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast.operators.decomposition import decompose
@@ -12,26 +12,26 @@ from hourcast.operators.windows import latest_facts, moving_average
 from hourcast.session import concurrently
 from hourcast.sources.table import Table
 
-_FACT = "series_id STRING, ts TIMESTAMP_NTZ, fact DOUBLE"
+_FACT = "ts TIMESTAMP_NTZ, fact DOUBLE"
+_BIN = "bin BIGINT, n_bins BIGINT, bin_start DOUBLE, bin_end DOUBLE, n_rows BIGINT"
+_TEST = "n BIGINT, used_lag INT, tau DOUBLE, p_value DOUBLE, stationary BOOLEAN"
 
-# Each table's name, the operator that computes it, and its schema.
+# Each table's name, the operator that computes it, and its columns after `series_id`.
 DIAGNOSTICS = {
     "last_week": (latest_facts, f"{_FACT}, recency INT"),
     "moving_average": (moving_average, f"{_FACT}, moving_avg DOUBLE"),
     "components": (decompose, f"{_FACT}, trend DOUBLE, seasonal DOUBLE, residual DOUBLE"),
-    "histogram": (
-        histogram,
-        "series_id STRING, bin BIGINT, n_bins BIGINT, bin_start DOUBLE, bin_end DOUBLE, n_rows BIGINT",
-    ),
-    "density": (density, "series_id STRING, point_no INT, x DOUBLE, density DOUBLE"),
-    "stationarity": (
-        augmented_dickey_fuller,
-        "series_id STRING, n BIGINT, used_lag INT, tau DOUBLE, p_value DOUBLE, stationary BOOLEAN",
-    ),
+    "histogram": (histogram, _BIN),
+    "density": (density, "point_no INT, x DOUBLE, density DOUBLE"),
+    "stationarity": (augmented_dickey_fuller, _TEST),
 }
 
 _SUMMARIES = {
-    "moving_average": ("min(ts) AS first_ts", "max(ts) AS last_ts", "max(moving_avg) AS peak_week_mean"),
+    "moving_average": (
+        "min(ts) AS first_ts",
+        "max(ts) AS last_ts",
+        "max(moving_avg) AS peak_week_mean",
+    ),
     "last_week": ("avg(fact) AS last_week_mean",),
     "components": (
         "max(seasonal) - min(seasonal) AS seasonal_range",
@@ -40,8 +40,9 @@ _SUMMARIES = {
 }
 
 
-def diagnostic_table(spark, folder: str, name: str) -> Table:
-    return Table(spark, f"{folder}/{name}", DIAGNOSTICS[name][1])
+def diagnostic_table(spark: SparkSession, folder: str, name: str) -> Table:
+    _, columns = DIAGNOSTICS[name]
+    return Table(spark, f"{folder}/{name}", f"series_id STRING, {columns}")
 
 
 def diagnose(facts: DataFrame, folder: str) -> DataFrame:
@@ -49,8 +50,9 @@ def diagnose(facts: DataFrame, folder: str) -> DataFrame:
     spark = facts.sparkSession
 
     def write(name: str) -> DataFrame:
+        operator, _ = DIAGNOSTICS[name]
         table = diagnostic_table(spark, folder, name)
-        table.overwrite(DIAGNOSTICS[name][0](facts))
+        table.overwrite(operator(facts))
         return table.read()
 
     written = dict(zip(DIAGNOSTICS, concurrently(spark, *(partial(write, n) for n in DIAGNOSTICS))))

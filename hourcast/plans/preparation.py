@@ -10,11 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourcast.functions.boxcox import boxcox, inverse_boxcox
+from hourcast.functions.clock import Period
 from hourcast.functions.numeric import to_count
+from hourcast.operators.blocks import HourBlocks
 from hourcast.operators.boxcox import BOXCOX_PARAMETERS, fit_boxcox
-from hourcast.operators.features import horizon_values, origin_windows, with_features
+from hourcast.operators.features import horizon_values, with_features
+from hourcast.operators.lookup import measured
 from hourcast.operators.outliers import clean_outliers
-from hourcast.session import materialize
+from hourcast.operators.series import recorded_facts
 from hourcast.settings import BY_SERIES, ForecastShape, Recipe
 
 # A whole number that comes back from the transform a hair too small must not lose 1 to flooring.
@@ -35,33 +38,46 @@ def prepare(
     rest. `rescale=False` gives the textbook transform instead of the numerically safer one.
     """
     if recipe.clean:
-        judged = clean_outliers(facts, calendar, recipe.outliers, keys, fit_on)
-        cleaned = materialize(judged.select(*keys, "ts", "fact", "fact_clean"))
-    else:
-        cleaned = facts.withColumn("fact_clean", F.col("fact"))
-    fitted = cleaned if fit_on is None else cleaned.where(fit_on)
+        facts = clean_outliers(facts, calendar, recipe.outliers, keys, fit_on)
+    blocks = pack_cleaned(facts, recipe.shape, keys).materialized()
+    fitted = blocks.hours() if fit_on is None else blocks.hours().where(fit_on)
     parameters = fit_boxcox(fitted.selectExpr(*keys, "fact_clean AS fact"), keys)
     if not rescale:
         parameters = parameters.withColumn("unit", F.lit(1.0))
-    return model_matrix(cleaned, calendar, parameters, recipe.shape, keys)
+    return model_matrix(blocks, calendar, measured(parameters))
 
 
-def model_matrix(
-    cleaned: DataFrame,
-    calendar: DataFrame,
-    parameters: DataFrame,
-    shape: ForecastShape,
-    keys: Sequence[str] = BY_SERIES,
-) -> DataFrame:
+def training_history(series: DataFrame, period: Period, recipe: Recipe) -> DataFrame:
+    """The facts of `period`, arranged so that the cleaning in `prepare` needs no other shuffle.
+
+    Keeping a process's months whole also lets the steps after it combine rows before theirs.
+    """
+    facts = recorded_facts(series, period)
+    if recipe.clean and "month" in recipe.outliers.group_by:
+        return facts.repartition("series_id", F.month("ts"))
+    return facts
+
+
+def pack_cleaned(
+    facts: DataFrame, shape: ForecastShape, keys: Sequence[str] = BY_SERIES
+) -> HourBlocks:
+    """Pack facts with their `fact_clean`, which is the fact itself if they were not cleaned."""
+    if "fact_clean" not in facts.columns:
+        facts = facts.withColumn("fact_clean", F.col("fact"))
+    return HourBlocks.pack(facts, shape, ["fact_clean", "fact"], keys)
+
+
+def model_matrix(blocks: HourBlocks, calendar: DataFrame, parameters: DataFrame) -> DataFrame:
     """Features and targets on the Box-Cox scale, for the series that have `parameters`.
 
     Each origin also keeps those parameters, its cleaned `actuals` in original units, and its
     whole window as `recorded`, before cleaning.
     """
+    shape, keys = blocks.shape, blocks.keys
     const, exponent, unit = map(F.col, BOXCOX_PARAMETERS)
     transformed = F.transform("fact_clean", lambda fact: boxcox(fact, const, exponent, unit))
     windows = (
-        origin_windows(cleaned, shape, ["fact_clean", "fact"], keys)
+        blocks.windows()
         .join(parameters.select(*keys, *BOXCOX_PARAMETERS), list(keys))
         .withColumnRenamed("fact", "recorded")
         .withColumns({"actuals": horizon_values("fact_clean", shape), "fact_clean": transformed})
@@ -73,5 +89,6 @@ def with_volumes(forecasts: DataFrame, rounding: str = "floor") -> DataFrame:
     """Turn `predictions` from the Box-Cox scale into whole, non-negative volumes."""
     const, exponent, unit = map(F.col, BOXCOX_PARAMETERS)
     slack = _ROUND_TRIP_SLACK if rounding == "floor" else 0.0
-    restored = F.transform("predictions", lambda y: inverse_boxcox(y, const, exponent, unit) + slack)
-    return forecasts.withColumn("predictions", F.transform(restored, lambda x: to_count(x, rounding)))
+    restored = F.transform("predictions", lambda y: inverse_boxcox(y, const, exponent, unit))
+    volumes = F.transform(restored, lambda value: to_count(value + slack, rounding))
+    return forecasts.withColumn("predictions", volumes)

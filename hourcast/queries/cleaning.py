@@ -12,6 +12,7 @@ from hourcast.functions.numeric import to_count
 from hourcast.operators import outliers
 from hourcast.operators.boxcox import fit_boxcox, fit_shift
 from hourcast.operators.calendar import weekend_calendar
+from hourcast.operators.lookup import measured
 from hourcast.operators.volumes import count_per_hour, fill_empty_hours
 from hourcast.plans.artifacts import publish_profile, read_versions
 from hourcast.queries.snapshot import (
@@ -113,7 +114,7 @@ def boxcox_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boxcox_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """All facts under three exponents, with the shift frozen at the start of this month."""
-    shifts = fit_shift(read_facts(spark, data_dir, Period.before(VERSION)))
+    shifts = measured(fit_shift(read_facts(spark, data_dir, Period.before(VERSION))))
     transforms = [
         boxcox(F.col("fact"), F.col("const"), exponent).alias(f"y_{name}")
         for name, exponent in EXPONENTS.items()

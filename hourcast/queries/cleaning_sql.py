@@ -7,7 +7,8 @@ _GROUP = "series_id, weekend, month, hour"
 
 def _judged(rows: str, group: str = _GROUP, width: float = 1.5, usual: str = "median") -> str:
     return f"""judged AS (
-        SELECT *, fact < q25 - {width} * (q75 - q25) OR fact > q75 + {width} * (q75 - q25) AS is_outlier
+        SELECT *, fact < q25 - {width} * (q75 - q25)
+               OR fact > q75 + {width} * (q75 - q25) AS is_outlier
         FROM (SELECT *, quantile_cont(fact, 0.25) OVER g AS q25,
                      quantile_cont(fact, 0.75) OVER g AS q75,
                      round_even({usual}(fact) OVER g, 0) AS usual

@@ -56,5 +56,5 @@ def adf_stationarity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stationarity_after_differencing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each process is stationary as it is, or after hourly, daily or weekly differencing."""
+    """Whether each process is stationary as it is, or differenced by an hour, day or week."""
     return stationarity.dickey_fuller_after_differencing(read_facts(spark, data_dir))

@@ -19,7 +19,8 @@ GROUP BY g.series_id, gap_start, gap_end
 """
 
 LAST_WEEK_POINTS = f"""
-WITH {_NUMBERED} SELECT series_id, ts, fact, (n - i)::INT AS recency FROM numbered WHERE n - i <= 168
+WITH {_NUMBERED}
+SELECT series_id, ts, fact, (n - i)::INT AS recency FROM numbered WHERE n - i <= 168
 """
 
 MOVING_AVERAGE = f"""
@@ -50,10 +51,12 @@ WITH spread AS (
     FROM hourly_series GROUP BY series_id),
 layout AS (
     SELECT *, IF(extent = 0, 1, greatest(
-        ceil(log2(n) + 1), IF(iqr = 0, 0, ceil(extent * pow(n, 1 / 3) / (2 * iqr)))))::BIGINT AS n_bins
+        ceil(log2(n) + 1),
+        IF(iqr = 0, 0, ceil(extent * pow(n, 1 / 3) / (2 * iqr)))))::BIGINT AS n_bins
     FROM spread WHERE n > 0),
 binned AS (
-    SELECT *, IF(fact - lo = extent, n_bins - 1, floor((fact - lo) * n_bins / extent))::BIGINT AS bin
+    SELECT *,
+           IF(fact - lo = extent, n_bins - 1, floor((fact - lo) * n_bins / extent))::BIGINT AS bin
     FROM hourly_series JOIN layout USING (series_id) WHERE fact IS NOT NULL)
 SELECT series_id, bin, n_bins, lo + bin * extent / n_bins AS bin_start,
        lo + (bin + 1) * extent / n_bins AS bin_end, count(*) AS n_rows
@@ -67,7 +70,8 @@ WITH spread AS (
     FROM hourly_series GROUP BY series_id HAVING lo < hi),
 grid AS (SELECT *, lo + point_no * (hi - lo) / 199 AS x FROM spread),
 weighted AS (
-    SELECT series_id, fact, count(*) AS weight FROM hourly_series WHERE fact IS NOT NULL GROUP BY ALL)
+    SELECT series_id, fact, count(*) AS weight
+    FROM hourly_series WHERE fact IS NOT NULL GROUP BY ALL)
 SELECT series_id, point_no, x,
        sum(weight * exp(-pow((x - fact) / h, 2) / 2)) / (n * h * sqrt(2 * pi())) AS density
 FROM grid JOIN weighted USING (series_id) GROUP BY series_id, point_no, x, n, h
@@ -87,7 +91,8 @@ fits AS (
            count(DISTINCT change) > 1 AND count(DISTINCT previous) > 1 AS varies
     FROM pairs GROUP BY series_id, lag_diff)
 SELECT series_id, lag_diff, n_pairs,
-       IF(n_pairs > 2 AND varies AND abs(r) < 1, r * sqrt((n_pairs - 2) / (1 - r * r)), NULL) AS tau,
+       IF(n_pairs > 2 AND varies AND abs(r) < 1,
+          r * sqrt((n_pairs - 2) / (1 - r * r)), NULL) AS tau,
        tau < -2.86 AS stationary
 FROM fits
 """

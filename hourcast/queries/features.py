@@ -66,11 +66,12 @@ def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_origin_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one feature row from which each process's next day is forecast."""
-    return features.next_origin_features(read_facts(spark, data_dir), read_calendar(spark, data_dir))
+    facts, calendar = read_facts(spark, data_dir), read_calendar(spark, data_dir)
+    return features.next_origin_features(facts, calendar)
 
 
 def encode_categorical_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Month, weekday and the non-working flag as codes learned from each process's training days."""
+    """Month, weekday and the non-working flag as codes learned from a process's training days."""
     origins = features.origin_windows(read_facts(spark, data_dir), ForecastShape(), values=())
     origins = features.with_split(origins, instant(SPLIT))
     labelled = with_calendar(origins, read_calendar(spark, data_dir), CATEGORIES, ts="origin")

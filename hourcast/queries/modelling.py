@@ -109,8 +109,9 @@ def run_monthly_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh, tune, release and forecast on one store, from raw records to today's forecasts."""
     inputs, store = Inputs(spark, data_dir), new_store(spark)
     cycle.initialize_store(inputs, store)
-    forecasts = cycle.run_cycle(inputs, store, AS_OF)
-    return forecasts.select("series_id", "ts", "model_name", "fact_day_before", *SETTINGS, "predict")
+    return cycle.run_cycle(inputs, store, AS_OF).select(
+        "series_id", "ts", "model_name", "fact_day_before", *SETTINGS, "predict"
+    )
 
 
 def upsert_naive_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,8 +12,8 @@ WITH starts AS (
     SELECT series_id, min(ts) AS date_start_train FROM hourly_series WHERE fact IS NOT NULL
     GROUP BY series_id),
 months AS (
-    SELECT *, unnest(generate_series(
-        date_trunc('month', date_start_train)::TIMESTAMP, TIMESTAMP '2024-03-01', INTERVAL 1 MONTH)) AS v
+    SELECT *, unnest(generate_series(date_trunc('month', date_start_train)::TIMESTAMP,
+                                     TIMESTAMP '2024-03-01', INTERVAL 1 MONTH)) AS v
     FROM starts),
 models AS (
     SELECT series_id, v::DATE AS version,

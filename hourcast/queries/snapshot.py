@@ -39,4 +39,5 @@ def store_with_history(inputs: Inputs) -> Store:
 
 
 def publish_current_version(inputs: Inputs, store: Store) -> None:
-    publish_models(of_processes(inputs.series(), inputs.config()), inputs.calendar(), store, VERSION)
+    series = of_processes(inputs.series(), inputs.config())
+    publish_models(series, inputs.calendar(), store, VERSION)

@@ -46,7 +46,8 @@ WITH judged AS (
         END AS rejection
     FROM operations o LEFT JOIN source_config c USING (series_id)),
 numbered AS (
-    SELECT *, row_number() OVER (PARTITION BY series_id, ts, event_id, rejection) AS nth FROM judged)
+    SELECT *, row_number() OVER (PARTITION BY series_id, ts, event_id, rejection) AS nth
+    FROM judged)
 SELECT series_id, coalesce(rejection, IF(nth = 1, 'counted', 'repeat')) AS outcome,
        count(*) AS n_rows
 FROM numbered GROUP BY ALL
@@ -63,7 +64,8 @@ WITH records AS (
     UNION ALL
     SELECT 'all_samples', epoch_ms(epoch_s * 1000), sample_value FROM metric_samples
     UNION ALL
-    SELECT 'all_tickets', started_at, 1 FROM (SELECT DISTINCT started_at, ticket_id FROM incidents)),
+    SELECT 'all_tickets', started_at, 1
+    FROM (SELECT DISTINCT started_at, ticket_id FROM incidents)),
 volumes AS (
     SELECT series_id, date_trunc('hour', moment) AS ts, sum(volume) AS fact
     FROM records WHERE moment >= '2024-01-01' AND moment < '2024-03-08' GROUP BY ALL)

@@ -137,9 +137,13 @@ def _merge_statement(
     match = " AND ".join(f"t.{name} = s.{name}" for name in key)
     changes = ", ".join(f"{name} = s.{name}" for name in columns if name not in key)
     values = ", ".join(f"s.{name}" for name in columns)
-    update = f"MERGE INTO {table} t USING {staged} s ON ({match}) WHEN MATCHED THEN UPDATE SET {changes}"
-    addition = f" WHEN NOT MATCHED THEN INSERT ({', '.join(columns)}) VALUES ({values})"
-    return update + addition if insert else update
+    clauses = [
+        f"MERGE INTO {table} t USING {staged} s ON ({match})",
+        f"WHEN MATCHED THEN UPDATE SET {changes}",
+    ]
+    if insert:
+        clauses.append(f"WHEN NOT MATCHED THEN INSERT ({', '.join(columns)}) VALUES ({values})")
+    return " ".join(clauses)
 
 
 def _create_table(table: str, types: Mapping[str, str], key: Sequence[str]) -> str:

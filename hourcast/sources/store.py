@@ -24,7 +24,8 @@ def _typed(names: Sequence[str], sql_type: str) -> str:
 
 _HOUR = "series_id STRING, ts TIMESTAMP_NTZ"
 _MODEL = "model_name STRING, series_id STRING"
-_TICKET = "service STRING, started_at TIMESTAMP_NTZ, ended_at TIMESTAMP_NTZ, updated_at TIMESTAMP_NTZ"
+_TICKET = """service STRING,
+    started_at TIMESTAMP_NTZ, ended_at TIMESTAMP_NTZ, updated_at TIMESTAMP_NTZ"""
 _CALENDAR = _typed(CALENDAR_FIELDS, "INT")
 _METRICS = _typed(METRICS, "DOUBLE")
 _PLAN = "date_start_plan TIMESTAMP_NTZ, date_end_plan TIMESTAMP_NTZ"
@@ -86,7 +87,9 @@ class Store:
         self.training_profiles = self._versioned("training_profiles", _PROFILES)
         self.training_parameters = self._versioned("training_parameters", _BOXCOX)
 
-        self.tickets = self.table("tickets", f"ticket_id STRING, {_TICKET}", ("ticket_id",), _BY_TICKET)
+        self.tickets = self.table(
+            "tickets", f"ticket_id STRING, {_TICKET}", ("ticket_id",), _BY_TICKET
+        )
         self.process_incidents = self.table(
             "process_incidents",
             f"ticket_id STRING, series_id STRING, {_TICKET}",

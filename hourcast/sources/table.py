@@ -93,7 +93,8 @@ class Table:
         """Remove the rows of each of `groups`, then add `rows`, which belong to those groups."""
         folders = self._current()[1]
         partitions = self.partitions_of(groups) if folders else None
-        replaced = merge.replace_groups(self._scan(folders, partitions), groups, self._conform(rows))
+        stored = self._scan(folders, partitions)
+        replaced = merge.replace_groups(stored, groups, self._conform(rows))
         self._write(replaced, folders, partitions, self._partitioning(folders))
 
     def superseded(self) -> list[str]:
@@ -148,7 +149,9 @@ class Table:
             raise ValueError(f"rows fall outside the partitions being replaced: {sorted(strays)}")
         self._commit(based_on, replaced, written)
 
-    def _commit(self, based_on: dict[str, str], replaced: set[str], written: dict[str, str]) -> None:
+    def _commit(
+        self, based_on: dict[str, str], replaced: set[str], written: dict[str, str]
+    ) -> None:
         """Write the next pointer file, on top of whatever others did to other partitions."""
         while True:
             number, latest = self._current()

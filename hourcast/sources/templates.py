@@ -44,7 +44,7 @@ class Template:
         else:
             rows = _run_on_tables(spark, text, source, window)
         local_time = add_hours(F.col("ts").cast("timestamp_ntz"), self.offset_hours)
-        return rows.select(F.lit(self.series_id).alias("series_id"), local_time.alias("ts"), "value")
+        return rows.withColumns({"series_id": F.lit(self.series_id), "ts": local_time})
 
 
 def read_templates(spark: SparkSession, folder: str) -> list[Template]:
@@ -60,7 +60,7 @@ def _bind(text: str, **bounds: str) -> str:
 def _run_on_tables(
     spark: SparkSession, text: str, tables: Mapping[str, DataFrame], window: Period
 ) -> DataFrame:
-    """Run the text as a subquery, so that it cannot be a command and needs no session-wide views."""
+    """Run the text as a subquery, so that it cannot be a command and needs no shared views."""
     query = _bind(text, start=":start", end=":end").replace("{", "{{").replace("}", "}}")
     names = [f"{name} AS (SELECT * FROM {{{name}}})" for name in tables]
     statement = f"WITH {', '.join([*names, 'template AS ('])}\n{query}\n) SELECT * FROM template"

@@ -1,4 +1,4 @@
-"""Hourly series and calendars kept in spreadsheets. Files are decoded in parallel by Spark tasks."""
+"""Hourly series and calendars kept in spreadsheets, decoded in parallel by Spark tasks."""
 
 from collections.abc import Iterator
 
@@ -54,7 +54,8 @@ def read_workbooks(spark: SparkSession, folder: str, catalog: DataFrame | None =
     stored_as = "stored_as" if "stored_as" in catalog.columns else "file_name AS stored_as"
     return (
         catalog.selectExpr("file_name", "series_id", "modified_at", stored_as)
-        .join(cells.withColumn("was_read", F.lit(True)), "stored_as", "left")
+        # Decoded rows are far larger than the files by which Spark would judge them broadcastable.
+        .join(cells.withColumn("was_read", F.lit(True)).hint("merge"), "stored_as", "left")
         .select(
             "file_name",
             "series_id",

@@ -10,14 +10,14 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from hourcast.functions.clock import hour_number, hour_start
 
-_BLOCK_HOURS = 32 * 24
+_BLOCK_HOURS = 128 * 24
 
 
 def complete_days(hours: DataFrame, values: Sequence[str]) -> DataFrame:
-    """Emit a process's day when its 24th hour arrives: `day`, a midnight, and `values` as arrays.
+    """Emit a day when its 24th hour arrives: its midnight as `origin`, and `values` as arrays.
 
     Each hour is expected once; one with a null value does not count. State is kept per process
-    and block of 32 days, and holds only the hours of unfinished days. It has no timeout, because
+    and block of 128 days, and holds only the hours of unfinished days. It has no timeout, because
     an hour may come any time later and must still complete its day.
     """
     columns = ["hour", *values]
@@ -35,7 +35,8 @@ def complete_days(hours: DataFrame, values: Sequence[str]) -> DataFrame:
         days = rows[is_complete].reshape(-1, 24, len(columns))
         if len(days):
             arrays = {name: list(days[:, :, index]) for index, name in enumerate(values, start=1)}
-            yield pd.DataFrame({"series_id": key[0], "day": days[:, 0, 0].astype("int32"), **arrays})
+            midnights = days[:, 0, 0].astype("int32")
+            yield pd.DataFrame({"series_id": key[0], "origin": midnights, **arrays})
 
     return (
         hours.dropna(subset=list(values))
@@ -44,10 +45,10 @@ def complete_days(hours: DataFrame, values: Sequence[str]) -> DataFrame:
         .groupBy("series_id", "block")
         .applyInPandasWithState(
             gather,
-            ", ".join(["series_id STRING", "day INT", *(f"{v} ARRAY<DOUBLE>" for v in values)]),
+            ", ".join(["series_id STRING", "origin INT", *(f"{v} ARRAY<DOUBLE>" for v in values)]),
             "waiting ARRAY<DOUBLE>",
             "append",
             GroupStateTimeout.NoTimeout,
         )
-        .withColumn("day", hour_start("day"))
+        .withColumn("origin", hour_start("origin"))
     )

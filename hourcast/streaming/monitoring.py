@@ -16,7 +16,8 @@ from hourcast.streaming.days import complete_days
 from hourcast.streaming.sinks import append_rows, apply_batches, read_appended
 
 _VERDICTS = "series_id STRING, ts TIMESTAMP_NTZ, fact DOUBLE, verdict STRING, fact_clean DOUBLE"
-_DAILY_SCORES = "series_id STRING, origin TIMESTAMP_NTZ, mae DOUBLE, mse DOUBLE, mape DOUBLE, r2 DOUBLE"
+_DAILY_SCORES = """series_id STRING, origin TIMESTAMP_NTZ,
+    mae DOUBLE, mse DOUBLE, mape DOUBLE, r2 DOUBLE"""
 
 
 def stream_verdicts(
@@ -38,10 +39,12 @@ def read_verdicts(store: Store) -> DataFrame:
     return read_appended(store, "verdicts", _VERDICTS)
 
 
-def stream_daily_scores(series: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+def stream_daily_scores(
+    series: DataFrame, store: Store, every: str | None = None
+) -> StreamingQuery:
     """Score each process's day as soon as all its hours have a fact and a forecast."""
     days = complete_days(series, ["fact", "predict"]).withColumnsRenamed(
-        {"day": "origin", "fact": "actuals", "predict": "predictions"}
+        {"fact": "actuals", "predict": "predictions"}
     )
     scores = with_origin_scores(days).drop("actuals", "predictions")
     return append_rows(scores, store, "daily_scores", every)
@@ -61,7 +64,7 @@ def stream_forecasts(
         raise ValueError("streaming needs a version that forecasts a day from the day before")
 
     def forecast(days: DataFrame, _: int) -> None:
-        facts = flatten_horizons(days.withColumnRenamed("day", "origin"), ["series_id"], fact="fact")
+        facts = flatten_horizons(days, ["series_id"], fact="fact")
         forecasts = artifacts.forecast(artifacts.matrix(facts, calendar, with_targets=False))
         hours = flatten_horizons(
             forecasts, ["series_id", "origin"], predict="predictions", fact_day_before="recorded"

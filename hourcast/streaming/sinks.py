@@ -28,7 +28,8 @@ def apply_batches(
         if not rows.isEmpty():
             apply(rows, batch_id)
 
-    return _writer(stream, store, name, every).outputMode(output_mode).foreachBatch(on_batch).start()
+    writer = _writer(stream, store, name, every)
+    return writer.outputMode(output_mode).foreachBatch(on_batch).start()
 
 
 def append_rows(stream: DataFrame, store: Store, name: str, every: str | None) -> StreamingQuery:

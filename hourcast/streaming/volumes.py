@@ -1,5 +1,7 @@
 """Hourly counts and sums that are revised as records arrive."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -96,7 +98,8 @@ def stream_sums(
         )
         table.merge(totals, partitions=partitions)
 
-    return apply_batches(samples, store, "sums", add, every, reduce=lambda b: metric_sums(b, config))
+    per_hour = partial(metric_sums, config=config)
+    return apply_batches(samples, store, "sums", add, every, reduce=per_hour)
 
 
 def _overwrite_hours(

@@ -14,6 +14,7 @@ def spark():
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "3",
             "spark.default.parallelism": "2",
+            "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true",
             "spark.ui.showConsoleProgress": "false",
         },
     )
