@@ -15,11 +15,13 @@ from hourcast.plans import artifacts, cycle, facts, forecasting, ingestion, trai
 from hourcast.plans.diagnostics import diagnose
 from hourcast.plans.release import release
 from hourcast.plans.scoring import update_live_scores
+from hourcast.queries.catalog import QUERIES, run_query
 from hourcast.session import build_session
 from hourcast.settings import LOOKBACK_HOURS, Recipe, SearchGrid
 from hourcast.sources.database import Database, merge_into, read_table
 from hourcast.sources.inputs import SCHEMAS, Inputs, read_stream
 from hourcast.sources.store import Store
+from hourcast.sources.table import Table
 from hourcast.sources.templates import read_templates
 from hourcast.sources.workbooks import read_workbooks
 from hourcast.streaming import monitoring, volumes
@@ -40,7 +42,17 @@ class Run:
         return self.store.hourly_series.read()
 
     def history(self) -> DataFrame:
-        return self.store.hourly_series.read_period(Period.before(self.version))
+        period = Period(self.options.history_from, midnight(self.version))
+        return self.store.hourly_series.read_period(period)
+
+    def grid(self) -> SearchGrid:
+        return SearchGrid(tuple(self.options.depths), tuple(self.options.iterations))
+
+    def table(self) -> Table:
+        tables = self.store.tables()
+        if self.options.table not in tables:
+            raise SystemExit(f"unknown table; choose from {', '.join(tables)}")
+        return tables[self.options.table]
 
     def period(self, default: Period) -> Period:
         return Period(self.options.start or default.start, self.options.end or default.end)
@@ -99,6 +111,7 @@ COMMON = (
     option("--output", "write the result to this new Parquet folder instead of showing it"),
 )
 RECIPE = option("--recipe", "JSON file of model settings", type=_recipe_file, default=Recipe())
+HISTORY = option("--history-from", "train only on facts from this time on", **_TIME)
 SPLIT = option("--split", "first day of the test period; default: a month back", **_DATE)
 HOLDOUT = option("--holdout-months", "length of the test period", type=int, default=1)
 STARTED_FROM = option("--started-from", "oldest outage to list; default: this year", **_TIME)
@@ -142,23 +155,30 @@ def _forecast(run: Run) -> DataFrame:
     return forecasting.forecast_next_day(inputs.config(), inputs.calendar(), run.store, run.as_of)
 
 
-@job("tune", RECIPE, HOLDOUT, *GRID)
+@job("tune", RECIPE, HISTORY, HOLDOUT, *GRID)
 def _tune(run: Run) -> DataFrame:
     """Monthly: try a grid of settings on every process and keep each one's best."""
-    options = run.options
     return tuning.tune(
-        *(run.history(), run.inputs.config(), run.inputs.calendar(), run.store, run.version),
-        SearchGrid(tuple(options.depths), tuple(options.iterations)),
-        options.recipe,
-        options.holdout_months,
+        run.history(),
+        run.inputs.config(),
+        run.inputs.calendar(),
+        run.store,
+        run.version,
+        run.grid(),
+        run.options.recipe,
+        run.options.holdout_months,
     )
 
 
-@job("release", RECIPE, HOLDOUT)
+@job("release", RECIPE, HISTORY, HOLDOUT)
 def _release(run: Run) -> DataFrame:
     """Monthly: score the best settings, refit on all history and publish."""
     return release(
-        *(run.history(), run.inputs.config(), run.inputs.calendar(), run.store, run.version),
+        run.history(),
+        run.inputs.config(),
+        run.inputs.calendar(),
+        run.store,
+        run.version,
         run.options.recipe,
         run.options.holdout_months,
     )
@@ -167,11 +187,10 @@ def _release(run: Run) -> DataFrame:
 @job("cycle", RECIPE, *GRID)
 def _cycle(run: Run) -> DataFrame:
     """Refresh, tune, release and forecast, skipping what has already finished."""
-    grid = SearchGrid(tuple(run.options.depths), tuple(run.options.iterations))
-    return cycle.run_cycle(run.inputs, run.store, run.as_of, grid, run.options.recipe)
+    return cycle.run_cycle(run.inputs, run.store, run.as_of, run.grid(), run.options.recipe)
 
 
-@job("publish", RECIPE)
+@job("publish", RECIPE, HISTORY)
 def _publish(run: Run) -> None:
     """Publish a version with the recipe's own settings, without a search."""
     history = of_processes(run.history(), run.inputs.config())
@@ -283,16 +302,16 @@ def _train_workbooks(run: Run) -> DataFrame:
 @job(
     "evaluate",
     RECIPE,
+    HISTORY,
     SPLIT,
     option("--strict", "fit nothing on the test period; score recorded facts", action="store_true"),
     option("--by-horizon", "score each horizon separately", action="store_true"),
 )
 def _evaluate(run: Run) -> DataFrame:
     """Train one forecaster per process and score it on a holdout."""
-    options = run.options
+    options, calendar = run.options, run.inputs.calendar()
     scores = training.train_and_evaluate(
-        *(run.history(), run.inputs.calendar(), run.version),
-        *(options.split, options.recipe, options.strict),
+        run.history(), calendar, run.version, options.split, options.recipe, options.strict
     )
     return scores.by_horizon if options.by_horizon else scores.overall
 
@@ -366,12 +385,13 @@ def _stream_incidents(run: Run) -> None:
     query.awaitTermination()
 
 
-@job("stream-verdicts", *STREAM, RECIPE)
+@job("stream-verdicts", *STREAM)
 def _stream_verdicts(run: Run) -> None:
     """Flag unusual facts as they arrive, against the month's profile."""
+    feed, calendar = run.feed("hourly_series"), run.inputs.calendar()
+    rule = artifacts.Artifacts.load(run.store, run.version).recipe.outliers
     query = monitoring.stream_verdicts(
-        *(run.feed("hourly_series"), run.inputs.calendar(), run.store, run.version),
-        *(run.options.recipe.outliers, run.options.every),
+        feed, calendar, run.store, run.version, rule, run.options.every
     )
     query.awaitTermination()
 
@@ -391,10 +411,16 @@ def _stream_forecasts(run: Run) -> None:
     query.awaitTermination()
 
 
+@job("query", option("name", "one of: %(choices)s", choices=sorted(QUERIES), metavar="NAME"))
+def _query(run: Run) -> DataFrame:
+    """Run a ready-made query on the inputs, leaving the store alone."""
+    return run_query(run.options.name, run.spark, run.options.inputs, run.as_of)
+
+
 @job("show", option("table", "a table of the store, such as job_status"))
 def _show(run: Run) -> DataFrame:
     """Show a table of the store, or copy it to --output."""
-    return run.store.tables()[run.options.table].read()
+    return run.table().read()
 
 
 @job(
@@ -405,7 +431,7 @@ def _show(run: Run) -> DataFrame:
 )
 def _export(run: Run) -> None:
     """Merge a table of the store into a database table."""
-    options, table = run.options, run.store.tables()[run.options.table]
+    options, table = run.options, run.table()
     insert = not options.update_only
     merge_into(table.read(), options.database, options.database_table, table.key, insert)
 
@@ -419,7 +445,7 @@ def _export(run: Run) -> None:
 )
 def _import(run: Run) -> DataFrame | None:
     """Merge a database table into a table of the store, matching columns by name."""
-    options, table = run.options, run.store.tables()[run.options.table]
+    options, table = run.options, run.table()
     rows = read_table(run.spark, options.database, options.database_table, options.split_on)
     return table.preview(rows) if options.dry_run else table.merge(rows)
 

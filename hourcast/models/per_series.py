@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from hourcast.kernels.boosting import Model, boost
 from hourcast.operators.features import feature_vector
+from hourcast.session import task_count
 from hourcast.settings import BY_SERIES, Boosting, ForecastShape
 
 # A prediction is `base + scale * (sum of one leaf per tree)`. Splits are listed tree by tree;
@@ -142,13 +143,7 @@ def _with_settings(matrix: DataFrame, shape: ForecastShape, boosting: Boosting)
 def _grouped(
     rows: DataFrame, keys: Sequence[str], tasks_per_core: int = _FITTING_TASKS_PER_CORE
 ) -> GroupedData:
-    """Group over a fixed number of tasks. Sized by its bytes, this work would get far too few."""
-    spark = rows.sparkSession
-    tasks = max(
-        int(spark.conf.get("spark.sql.shuffle.partitions")),
-        tasks_per_core * spark.sparkContext.defaultParallelism,
-    )
-    return rows.repartition(tasks, *keys).groupBy(*keys)
+    return rows.repartition(task_count(rows.sparkSession, tasks_per_core), *keys).groupBy(*keys)
 
 
 def _extended(rows: DataFrame, added: pa.Schema) -> StructType:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hourcast.functions.numeric import array_mean, to_count
 from hourcast.operators.series import flatten_horizons
-from hourcast.session import materialize
+from hourcast.session import materialize, task_count
 from hourcast.settings import Boosting
 
 POOLED_BOOSTING = Boosting(tree_depth=8, iterations=5, learning_rate=0.3)
@@ -28,7 +28,9 @@ _FEATURES = (*_CALENDAR, "horizon", "level", "same_hour", "nearby_hours", *_STRE
 
 def fit_pooled(matrix: DataFrame, boosting: Boosting = POOLED_BOOSTING) -> GBTRegressionModel:
     """Train on every row of a matrix of 24 lags and 24 horizons."""
-    tasks = matrix.sparkSession.sparkContext.defaultParallelism
+    if matrix.isEmpty():
+        raise ValueError("no process has a complete day to train on")
+    tasks = task_count(matrix.sparkSession)
     # Split candidates are drawn per partition, so a fixed arrangement makes the fit repeatable.
     arranged = matrix.repartition(tasks, *_ORIGIN).sortWithinPartitions(*_ORIGIN)
     label = "log1p(greatest(fact, 0)) - level AS label"

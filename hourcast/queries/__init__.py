@@ -1,6 +1,7 @@
 """Ready-made reports and job runs over a snapshot of the input tables.
 
-Each is a function of `(spark, data_dir)` that returns a DataFrame. Those that keep tables work on
-a new store in the shared folder and leave `data_dir` untouched. Where DuckDB can state the same
-result, the statement is in the `*_sql` module beside the query, and the tests compare the two.
+Each is a function of `(spark, data_dir)` that returns a DataFrame; those that depend on the date
+also take `as_of`. A query that keeps tables works on a new store in the shared folder and leaves
+`data_dir` untouched. Where DuckDB can state the result for the default `as_of`, the statement is in
+the `*_sql` module beside the query, and the tests compare the two.
 """

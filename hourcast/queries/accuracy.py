@@ -1,6 +1,6 @@
 """How good the stored forecasts were."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,39 +8,42 @@ from hourcast.functions.clock import Period, instant
 from hourcast.operators import metrics
 from hourcast.operators.features import with_split
 from hourcast.plans.scoring import update_live_scores
-from hourcast.queries.snapshot import SPLIT, VERSION, new_store
-from hourcast.sources.inputs import Inputs
+from hourcast.queries.snapshot import AS_OF, Snapshot
 
 
-def scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def scorecard(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """RMSE, MAE, MAPE and R2 of each process's complete days: last month beside all before it."""
-    scores = metrics.overall_scores(_forecast_days(spark, data_dir), ["series_id", "split"])
-    return metrics.side_by_side(scores)
+    days = _forecast_days(Snapshot(spark, data_dir, as_of))
+    return metrics.side_by_side(metrics.overall_scores(days, ["series_id", "split"]))
 
 
-def scorecard_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same days scored for each hour of the day, to see which hours are hard to predict."""
-    return metrics.horizon_scores(_forecast_days(spark, data_dir), ["series_id", "split"])
+def scorecard_by_horizon(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The scorecard for each hour of the day, to see which hours are hard to predict."""
+    days = _forecast_days(Snapshot(spark, data_dir, as_of))
+    return metrics.horizon_scores(days, ["series_id", "split"])
 
 
-def maintain_horizon_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def maintain_horizon_scores(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
     """The table of live scores after two runs: one in the middle of last month, and one now."""
-    series, store = Inputs(spark, data_dir).series(), new_store(spark)
-    update_live_scores(series, store, Period.before(SPLIT + timedelta(weeks=2)))
-    update_live_scores(series, store, Period.since(SPLIT))
+    data = Snapshot(spark, data_dir, as_of)
+    store = data.new_store()
+    update_live_scores(data.series(), store, Period.before(data.last_month + timedelta(weeks=2)))
+    update_live_scores(data.series(), store, Period.since(data.last_month))
     return store.live_scores.read()
 
 
 def monthly_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coverage, bias and error of each process's forecasts, month by month."""
-    return metrics.monthly_accuracy(Inputs(spark, data_dir).series())
+    return metrics.monthly_accuracy(Snapshot(spark, data_dir).series())
 
 
 def forecast_skill_vs_naive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each process's forecasts beat repeating yesterday or last week."""
-    return metrics.skill_against_naive(Inputs(spark, data_dir).series())
+    return metrics.skill_against_naive(Snapshot(spark, data_dir).series())
 
 
-def _forecast_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    series = Inputs(spark, data_dir).series().where(Period.before(VERSION).covers())
-    return with_split(metrics.stored_forecasts(series), instant(SPLIT))
+def _forecast_days(data: Snapshot) -> DataFrame:
+    series = data.series().where(Period.before(data.this_month).covers())
+    return with_split(metrics.stored_forecasts(series), instant(data.last_month))

@@ -1,6 +1,6 @@
 """Seasonal profiles, outlier replacement and the Box-Cox transform."""
 
-from datetime import timedelta
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,112 +15,110 @@ from hourcast.operators.calendar import weekend_calendar
 from hourcast.operators.lookup import measured
 from hourcast.operators.volumes import count_per_hour, fill_empty_hours
 from hourcast.plans.artifacts import publish_profile, read_versions
-from hourcast.queries.snapshot import (
-    AS_OF,
-    SPLIT,
-    VERSION,
-    YEAR_START,
-    new_store,
-    read_calendar,
-    read_facts,
-)
+from hourcast.queries.snapshot import AS_OF, Snapshot
 from hourcast.session import concurrently
 from hourcast.settings import OutlierRule
-from hourcast.sources.inputs import Inputs
 
 _CLEANED = ("series_id", "ts", "fact", "is_outlier", "fact_clean")
 
-NEW_YEAR_HOLIDAYS = (YEAR_START.date(), YEAR_START.date() + timedelta(days=1))
-
 # One exponent for each branch of the transform.
 EXPONENTS = {"negative": -0.5, "log": 0.0, "positive": 0.5}
 
 
 def seasonal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each process's usual volume by kind of day, month and hour, with exact quantiles."""
-    return outliers.seasonal_profile(read_facts(spark, data_dir), read_calendar(spark, data_dir))
+    data = Snapshot(spark, data_dir)
+    return outliers.seasonal_profile(data.facts(), data.calendar())
 
 
-def versioned_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def versioned_profiles(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Publish the last three months' profiles, then ask for the older two and for next month's.
 
     Next month's does not exist: it is reported, and no other version stands in for it.
     """
-    inputs, store = Inputs(spark, data_dir), new_store(spark)
-    publish = partial(publish_profile, inputs.series(), inputs.calendar(), store)
-    concurrently(spark, *(partial(publish, month_start(VERSION, n)) for n in (-2, -1, 0)))
-    loaded = read_versions(store.profiles, [month_start(VERSION, n) for n in (-2, -1, 1)])
+    data = Snapshot(spark, data_dir, as_of)
+    store = data.new_store()
+    publish = partial(publish_profile, data.series(), data.calendar(), store)
+    concurrently(spark, *(partial(publish, month_start(as_of, n)) for n in (-2, -1, 0)))
+    loaded = read_versions(store.profiles, [month_start(as_of, n) for n in (-2, -1, 1)])
     statistics = ("fact_count", "fact_q25", "fact_median", "fact_q75")
     return loaded.select("version", "series_id", *OutlierRule.group_by, *statistics)
 
 
 def profile_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much history stands behind each process's groups, and so behind its fences."""
-    return outliers.profile_support(read_facts(spark, data_dir), read_calendar(spark, data_dir))
+    data = Snapshot(spark, data_dir)
+    return outliers.profile_support(data.facts(), data.calendar())
 
 
 def outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each process's hours four candidate outlier rules would flag."""
-    return outliers.outlier_report(read_facts(spark, data_dir), read_calendar(spark, data_dir))
+    data = Snapshot(spark, data_dir)
+    return outliers.outlier_report(data.facts(), data.calendar())
 
 
 def clean_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """All history, with seasonal outliers replaced by the median of comparable hours."""
-    facts, calendar = read_facts(spark, data_dir), read_calendar(spark, data_dir)
-    return outliers.clean_outliers(facts, calendar).select(*_CLEANED)
+    data = Snapshot(spark, data_dir)
+    return outliers.clean_outliers(data.facts(), data.calendar()).select(*_CLEANED)
 
 
 def clean_outliers_custom(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same with a rule of one's own: other groups, narrower fences and the mean."""
+    """All history, cleaned by a rule of one's own: other groups, narrower fences and the mean."""
     rule = OutlierRule(group_by=("quarter", "weekday", "hour"), width=1.2, statistic="mean")
-    return outliers.clean_outliers(read_facts(spark, data_dir), None, rule).select(*_CLEANED)
+    return outliers.clean_outliers(Snapshot(spark, data_dir).facts(), None, rule).select(*_CLEANED)
 
 
-def clean_outliers_past_years(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_outliers_past_years(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
     """Outliers of earlier years replaced, and this year's flagged but left as recorded."""
-    facts, calendar = read_facts(spark, data_dir), read_calendar(spark, data_dir)
-    return outliers.clean_outliers(facts, calendar, spare_year=AS_OF.year).select(*_CLEANED)
+    data = Snapshot(spark, data_dir, as_of)
+    cleaned = outliers.clean_outliers(data.facts(), data.calendar(), spare_year=as_of.year)
+    return cleaned.select(*_CLEANED)
 
 
-def clean_outliers_frozen(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_outliers_frozen(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Facts since the start of last month, cleaned against the profile stored at that time."""
-    inputs, store = Inputs(spark, data_dir), new_store(spark)
-    publish_profile(inputs.series(), inputs.calendar(), store, SPLIT)
+    data = Snapshot(spark, data_dir, as_of)
+    store, version = data.new_store(), data.last_month
+    publish_profile(data.series(), data.calendar(), store, version)
     cleaned = outliers.clean_with_profile(
-        read_facts(spark, data_dir, Period.since(SPLIT)),
-        inputs.calendar(),
-        read_versions(store.profiles, [SPLIT]),
+        data.facts(Period.since(version)), data.calendar(), read_versions(store.profiles, [version])
     )
     return cleaned.selectExpr(
         "series_id", "ts", "fact", "verdict != 'unseen' AS has_profile", "fact_clean"
     )
 
 
-def events_to_clean_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A plain event log as gap-free, cleaned hourly counts, one series per event type."""
-    events = Inputs(spark, data_dir).table("events").where("event_type IS NOT NULL")
+def events_to_clean_hours(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """A plain event log as gap-free, cleaned hourly counts, one series per event type.
+
+    The log has no calendar, so its days off are the weekends and this year's first two days.
+    """
+    events = Snapshot(spark, data_dir).table("events").where("event_type IS NOT NULL")
     hours = fill_empty_hours(count_per_hour(events.withColumnRenamed("event_type", "series_id")))
-    cleaned = outliers.clean_outliers(hours, weekend_calendar(hours, NEW_YEAR_HOLIDAYS))
-    return cleaned.selectExpr(
+    calendar = weekend_calendar(hours, holidays=[date(as_of.year, 1, 1), date(as_of.year, 1, 2)])
+    return outliers.clean_outliers(hours, calendar).selectExpr(
         "series_id", "ts", "weekend", "fact", "CAST(fact_clean AS BIGINT) AS fact_clean"
     )
 
 
 def boxcox_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each process's shift and maximum-likelihood Box-Cox exponent."""
-    fitted = fit_boxcox(read_facts(spark, data_dir))
+    fitted = fit_boxcox(Snapshot(spark, data_dir).facts())
     return fitted.select("series_id", "n", "const", "is_constant", "best_lambda")
 
 
-def boxcox_apply(spark: SparkSession, data_dir: str) -> DataFrame:
+def boxcox_apply(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """All facts under three exponents, with the shift frozen at the start of this month."""
-    shifts = measured(fit_shift(read_facts(spark, data_dir, Period.before(VERSION))))
+    data = Snapshot(spark, data_dir, as_of)
+    shifts = measured(fit_shift(data.facts(Period.before(data.this_month))))
     transforms = [
         boxcox(F.col("fact"), F.col("const"), exponent).alias(f"y_{name}")
         for name, exponent in EXPONENTS.items()
     ]
-    facts = read_facts(spark, data_dir)
-    return facts.join(shifts, "series_id").select("series_id", "ts", "const", *transforms)
+    return data.facts().join(shifts, "series_id").select("series_id", "ts", "const", *transforms)
 
 
 def outputs_as_counts(outputs: DataFrame, const: float) -> DataFrame:

@@ -5,56 +5,55 @@ from pyspark.sql import DataFrame, SparkSession
 from hourcast.operators import distribution, stationarity, windows
 from hourcast.operators.decomposition import decompose
 from hourcast.plans.diagnostics import diagnose
-from hourcast.queries.snapshot import read_facts
+from hourcast.queries.snapshot import Snapshot
 from hourcast.session import scratch_folder
-from hourcast.sources.inputs import Inputs
 
 
 def diagnose_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all diagnostic tables, and sum each process up in one row."""
-    return diagnose(read_facts(spark, data_dir), scratch_folder(spark, "diagnostics"))
+    return diagnose(Snapshot(spark, data_dir).facts(), scratch_folder(spark, "diagnostics"))
 
 
 def find_series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of missing hours, each of which costs its process training days."""
-    return windows.find_gaps(Inputs(spark, data_dir).series())
+    return windows.find_gaps(Snapshot(spark, data_dir).series())
 
 
 def last_week_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every process's latest 168 facts."""
-    return windows.latest_facts(read_facts(spark, data_dir))
+    return windows.latest_facts(Snapshot(spark, data_dir).facts())
 
 
 def moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """All history smoothed by a trailing one-week mean."""
-    return windows.moving_average(read_facts(spark, data_dir))
+    return windows.moving_average(Snapshot(spark, data_dir).facts())
 
 
 def seasonal_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
     """All history split into trend, daily seasonality and residual."""
-    return decompose(read_facts(spark, data_dir))
+    return decompose(Snapshot(spark, data_dir).facts())
 
 
 def value_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each process's hourly volumes, counted in bins chosen from its own data."""
-    return distribution.histogram(read_facts(spark, data_dir))
+    return distribution.histogram(Snapshot(spark, data_dir).facts())
 
 
 def value_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """A smooth density of each process's hourly volumes."""
-    return distribution.density(read_facts(spark, data_dir))
+    return distribution.density(Snapshot(spark, data_dir).facts())
 
 
 def boxcox_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """The density after the fitted Box-Cox transform, to see how close to a bell it comes."""
-    return distribution.transformed_density(read_facts(spark, data_dir))
+    return distribution.transformed_density(Snapshot(spark, data_dir).facts())
 
 
 def adf_stationarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The augmented Dickey-Fuller test of every process."""
-    return stationarity.augmented_dickey_fuller(read_facts(spark, data_dir))
+    return stationarity.augmented_dickey_fuller(Snapshot(spark, data_dir).facts())
 
 
 def stationarity_after_differencing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each process is stationary as it is, or differenced by an hour, day or week."""
-    return stationarity.dickey_fuller_after_differencing(read_facts(spark, data_dir))
+    return stationarity.dickey_fuller_after_differencing(Snapshot(spark, data_dir).facts())

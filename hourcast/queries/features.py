@@ -9,82 +9,86 @@ from hourcast.operators import features, windows
 from hourcast.operators.calendar import with_calendar
 from hourcast.operators.series import facts_between
 from hourcast.plans import training
-from hourcast.queries.snapshot import SPLIT, VERSION, new_store, read_calendar, read_facts
+from hourcast.queries.snapshot import AS_OF, Snapshot
 from hourcast.settings import ForecastShape
-from hourcast.sources.inputs import Inputs
 
-HISTORY_START = datetime(2021, 1, 1)
+HISTORY_YEARS = 3
 
 CATEGORIES = ("month", "weekday", "weekend")
 
 
-def load_series_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The facts that this month's models train on, numbered in time order."""
-    series = Inputs(spark, data_dir).series()
-    return windows.number_facts(facts_between(series, HISTORY_START, midnight(VERSION) - HOUR))
+def load_series_range(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The facts of the last three years and of this one's past months, numbered in time order."""
+    data = Snapshot(spark, data_dir, as_of)
+    first, last = datetime(as_of.year - HISTORY_YEARS, 1, 1), midnight(data.this_month) - HOUR
+    return windows.number_facts(facts_between(data.series(), first, last))
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored hour with its calendar fields and the non-working-day flag."""
-    inputs = Inputs(spark, data_dir)
-    return with_calendar(inputs.series().select("series_id", "ts"), inputs.calendar())
+    data = Snapshot(spark, data_dir)
+    return with_calendar(data.series().select("series_id", "ts"), data.calendar())
 
 
 def rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fact with the mean and spread of the 24 before it."""
-    return windows.rolling_statistics(read_facts(spark, data_dir))
+    return windows.rolling_statistics(Snapshot(spark, data_dir).facts())
 
 
 def seasonal_difference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fact less the one 24 steps earlier, which removes the daily cycle."""
-    return windows.seasonal_difference(read_facts(spark, data_dir))
+    return windows.seasonal_difference(Snapshot(spark, data_dir).facts())
 
 
 def supervised_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar fields, 24 lags and 24 targets for every hour at which a forecast could start."""
-    facts, calendar = read_facts(spark, data_dir), read_calendar(spark, data_dir)
-    return features.supervised_matrix(facts, calendar, ForecastShape(origin_hour=None))
+    data, shape = Snapshot(spark, data_dir), ForecastShape(origin_hour=None)
+    return features.supervised_matrix(data.facts(), data.calendar(), shape)
 
 
-def supervised_matrix_custom(spark: SparkSession, data_dir: str) -> DataFrame:
+def supervised_matrix_custom(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
     """Train and test rows for forecasting two days ahead, at 06:00, from a week of lags."""
+    data = Snapshot(spark, data_dir, as_of)
     fields = ("weekend", "quarter", "month", "week", "weekday")
     shape = ForecastShape(lags=168, horizons=48, origin_hour=6, rolling=24, calendar=fields)
-    facts, calendar = read_facts(spark, data_dir), read_calendar(spark, data_dir)
-    matrix = features.supervised_matrix(facts, calendar, shape)
-    return features.with_split(matrix, instant(SPLIT), shape.horizons).select(
+    matrix = features.supervised_matrix(data.facts(), data.calendar(), shape)
+    return features.with_split(matrix, instant(data.last_month), shape.horizons).select(
         "series_id", "origin", "split", *fields, *shape.rolling_columns, "lags", "targets"
     )
 
 
-def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_summary(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """How many usable training and test days each process has for this month's model."""
-    history = read_facts(spark, data_dir, Period.before(VERSION))
+    data = Snapshot(spark, data_dir, as_of)
+    history = data.facts(Period.before(data.this_month))
     origins = features.origin_windows(history, ForecastShape(), values=())
-    return features.split_summary(features.with_split(origins, instant(SPLIT)))
+    return features.split_summary(features.with_split(origins, instant(data.last_month)))
 
 
 def next_origin_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one feature row from which each process's next day is forecast."""
-    facts, calendar = read_facts(spark, data_dir), read_calendar(spark, data_dir)
-    return features.next_origin_features(facts, calendar)
+    data = Snapshot(spark, data_dir)
+    return features.next_origin_features(data.facts(), data.calendar())
 
 
-def encode_categorical_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def encode_categorical_features(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
     """Month, weekday and the non-working flag as codes learned from a process's training days."""
-    origins = features.origin_windows(read_facts(spark, data_dir), ForecastShape(), values=())
-    origins = features.with_split(origins, instant(SPLIT))
-    labelled = with_calendar(origins, read_calendar(spark, data_dir), CATEGORIES, ts="origin")
+    data = Snapshot(spark, data_dir, as_of)
+    origins = features.origin_windows(data.facts(), ForecastShape(), values=())
+    origins = features.with_split(origins, instant(data.last_month))
+    labelled = with_calendar(origins, data.calendar(), CATEGORIES, ts="origin")
     return features.encode_categories(labelled, CATEGORIES)
 
 
-def prepare_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepare_training_set(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """This month's cleaned, transformed and split training table, as stored for reuse."""
-    inputs = Inputs(spark, data_dir)
+    data = Snapshot(spark, data_dir, as_of)
     stored = training.prepare_training_set(
-        inputs.series(), inputs.calendar(), new_store(spark), VERSION, rescale=False
-    )
-    return stored.select(
-        *("series_id", "origin", "split", "weekend", "month", "weekday"),
-        *("const", "best_lambda", "lags", "targets", "actuals"),
+        data.series(), data.calendar(), data.new_store(), data.this_month, rescale=False
     )
+    labels = ("series_id", "origin", "split", "weekend", "month", "weekday")
+    return stored.select(*labels, "const", "best_lambda", "lags", "targets", "actuals")

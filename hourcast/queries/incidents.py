@@ -1,21 +1,24 @@
 """Incidents, and what they cost."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hourcast.operators.incidents import recent_incidents, volume_impact
-from hourcast.queries.snapshot import AS_OF, YEAR_START
-from hourcast.sources.inputs import Inputs
+from hourcast.queries.snapshot import AS_OF, Snapshot
 
 
-def extract_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_incidents(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """This year's incidents that changed in the last 24 hours, with their dependent processes."""
-    inputs = Inputs(spark, data_dir)
-    incidents, dependencies = inputs.table("incidents"), inputs.table("service_processes")
-    return recent_incidents(incidents, dependencies, AS_OF, started_from=YEAR_START)
+    data = Snapshot(spark, data_dir, as_of)
+    incidents, dependencies = data.table("incidents"), data.table("service_processes")
+    return recent_incidents(incidents, dependencies, as_of, started_from=data.year_start)
 
 
-def incident_volume_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def incident_volume_impact(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
     """The volume that each outage cost each dependent process: forecast minus fact."""
-    inputs = Inputs(spark, data_dir)
-    incidents, dependencies = inputs.table("incidents"), inputs.table("service_processes")
-    return volume_impact(incidents, dependencies, inputs.series(), AS_OF)
+    data = Snapshot(spark, data_dir, as_of)
+    incidents, dependencies = data.table("incidents"), data.table("service_processes")
+    return volume_impact(incidents, dependencies, data.series(), as_of)

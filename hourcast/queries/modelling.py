@@ -1,5 +1,7 @@
 """Training, tuning, publishing and forecasting."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hourcast.operators.features import SPLITS, naive_forecast
@@ -9,152 +11,155 @@ from hourcast.operators.trials import SETTINGS, best_trials, plan_versions
 from hourcast.plans import cycle, experiments, forecasting, training, tuning
 from hourcast.plans.release import release
 from hourcast.queries.features import CATEGORIES
-from hourcast.queries.snapshot import (
-    AS_OF,
-    SPLIT,
-    VERSION,
-    new_store,
-    publish_current_version,
-    read_calendar,
-    read_facts,
-    store_with_history,
-)
+from hourcast.queries.snapshot import AS_OF, Snapshot
 from hourcast.session import concurrently, scratch_folder
 from hourcast.settings import ForecastShape
-from hourcast.sources.inputs import Inputs
 
 _MODEL = ("model_name", "series_id", *SETTINGS)
 _SCORES = tuple(f"{metric}_{split}" for split in SPLITS for metric in METRICS)
 _SCORECARD = ("model_name", "series_id", "date_start_train", "n_train", "n_test", *_SCORES)
 
 
-def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_and_evaluate(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Train a forecaster per process and score it, with last month held out."""
-    inputs = Inputs(spark, data_dir)
-    scores = training.train_and_evaluate(inputs.series(), inputs.calendar(), VERSION)
+    data = Snapshot(spark, data_dir, as_of)
+    scores = training.train_and_evaluate(data.series(), data.calendar(), data.this_month)
     return scores.overall.select(*_SCORECARD)
 
 
-def strict_holdout_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
+def strict_holdout_by_horizon(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
     """Scores per horizon with nothing fitted on the held-out month, against recorded facts.
 
     This is the accuracy to expect in service, where outliers are not known in advance.
     """
-    inputs = Inputs(spark, data_dir)
-    scores = training.train_and_evaluate(inputs.series(), inputs.calendar(), VERSION, strict=True)
-    return scores.by_horizon
+    data = Snapshot(spark, data_dir, as_of)
+    series, calendar = data.series(), data.calendar()
+    return training.train_and_evaluate(series, calendar, data.this_month, strict=True).by_horizon
 
 
-def full_fit_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def full_fit_scorecard(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each process's in-sample scores and plan period after training on all its history."""
-    inputs = Inputs(spark, data_dir)
-    return training.evaluate_full_fit(inputs.series(), inputs.calendar(), VERSION).overall
+    data = Snapshot(spark, data_dir, as_of)
+    return training.evaluate_full_fit(data.series(), data.calendar(), data.this_month).overall
 
 
-def tune_hyperparameters(spark: SparkSession, data_dir: str) -> DataFrame:
+def tune_hyperparameters(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """This month's search: 18 trials per process, with the winner marked."""
-    inputs, store = Inputs(spark, data_dir), new_store(spark)
-    store.model_trials.overwrite(inputs.table("model_trials").distinct())
-    trials = tuning.tune(inputs.series(), inputs.config(), inputs.calendar(), store, VERSION)
+    data = Snapshot(spark, data_dir, as_of)
+    store = data.new_store()
+    store.model_trials.overwrite(data.table("model_trials").distinct())
+    trials = tuning.tune(data.series(), data.config(), data.calendar(), store, data.this_month)
     return trials.select(*_MODEL, "status", *_SCORES, "fit_seconds", "is_best")
 
 
 def select_best_trials(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of best trials, rebuilt from all recorded ones."""
-    store = new_store(spark)
-    tuning.select_best_trials(store, Inputs(spark, data_dir).table("model_trials"))
+    data = Snapshot(spark, data_dir)
+    store = data.new_store()
+    tuning.select_best_trials(store, data.table("model_trials"))
     return store.best_trials.read()
 
 
-def plan_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+def plan_model_versions(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Every monthly model so far, with its name, its periods and its best settings."""
-    best = best_trials(Inputs(spark, data_dir).table("model_trials"))
-    return plan_versions(read_facts(spark, data_dir), best, VERSION)
+    data = Snapshot(spark, data_dir, as_of)
+    return plan_versions(data.facts(), best_trials(data.table("model_trials")), data.this_month)
 
 
-def refit_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+def refit_and_publish(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Release last month's version from its recorded trials, and show its scores by horizon."""
-    inputs, store = Inputs(spark, data_dir), new_store(spark)
-    tuning.select_best_trials(store, inputs.table("model_trials"))
-    scores = release(inputs.series(), inputs.config(), inputs.calendar(), store, version=SPLIT)
+    data = Snapshot(spark, data_dir, as_of)
+    store = data.new_store()
+    tuning.select_best_trials(store, data.table("model_trials"))
+    scores = release(data.series(), data.config(), data.calendar(), store, data.last_month)
     return scores.selectExpr(*_MODEL, "split", "horizon", "n AS n_origins", *METRICS)
 
 
-def forecast_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_next_day(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Publish this month's version, then forecast and store today's 24 hours with it."""
-    inputs, store = Inputs(spark, data_dir), new_store(spark)
+    data = Snapshot(spark, data_dir, as_of)
+    store = data.new_store()
     concurrently(
         spark,
-        lambda: store.hourly_series.load(inputs.series()),
-        lambda: publish_current_version(inputs, store),
+        lambda: store.hourly_series.load(data.series()),
+        lambda: data.publish_this_month(store),
     )
-    return forecasting.forecast_next_day(inputs.config(), inputs.calendar(), store, AS_OF)
+    return forecasting.forecast_next_day(data.config(), data.calendar(), store, as_of)
 
 
-def backcast_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def backcast_month(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Publish this month's version, then replay it on every complete day of the month."""
-    inputs, store = Inputs(spark, data_dir), new_store(spark)
-    publish_current_version(inputs, store)
-    return forecasting.backcast(inputs.series(), inputs.calendar(), store, VERSION).hours
+    return _backcast(Snapshot(spark, data_dir, as_of)).hours
 
 
-def backcast_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def backcast_scores(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """How well this month's version has done on each process so far."""
-    inputs, store = Inputs(spark, data_dir), new_store(spark)
-    publish_current_version(inputs, store)
-    return forecasting.backcast(inputs.series(), inputs.calendar(), store, VERSION).scores
+    return _backcast(Snapshot(spark, data_dir, as_of)).scores
 
 
-def run_monthly_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_monthly_cycle(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Refresh, tune, release and forecast on one store, from raw records to today's forecasts."""
-    inputs, store = Inputs(spark, data_dir), new_store(spark)
-    cycle.initialize_store(inputs, store)
-    return cycle.run_cycle(inputs, store, AS_OF).select(
+    data = Snapshot(spark, data_dir, as_of)
+    store = data.new_store()
+    cycle.initialize_store(data, store)
+    return cycle.run_cycle(data, store, as_of).select(
         "series_id", "ts", "model_name", "fact_day_before", *SETTINGS, "predict"
     )
 
 
 def upsert_naive_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole hourly table after storing a same-as-yesterday fallback for every process."""
-    store = store_with_history(Inputs(spark, data_dir))
+    store = Snapshot(spark, data_dir).store_with_history()
     forecasting.store_naive_forecasts(store)
     return store.hourly_series.read()
 
 
 def dry_run_forecast_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored forecasts that the fallback would insert or overwrite. Nothing is written."""
-    naive = naive_forecast(read_facts(spark, data_dir))
-    return preview_merge(Inputs(spark, data_dir).series(), naive, ["series_id", "ts"])
+    data = Snapshot(spark, data_dir)
+    return preview_merge(data.series(), naive_forecast(data.facts()), ["series_id", "ts"])
 
 
 def monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain at every month start of all history, and score each version on its own month."""
-    inputs = Inputs(spark, data_dir)
-    return training.monthly_backtest(inputs.series(), inputs.calendar())
+    data = Snapshot(spark, data_dir)
+    return training.monthly_backtest(data.series(), data.calendar())
 
 
 def fit_forecasters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a model of each process's recorded facts, and report the stored copy's loss."""
-    facts, calendar = read_facts(spark, data_dir), read_calendar(spark, data_dir)
-    forecasts = experiments.fit_store_and_predict(facts, calendar, new_store(spark))
+    data = Snapshot(spark, data_dir)
+    forecasts = experiments.fit_store_and_predict(data.facts(), data.calendar(), data.new_store())
     return experiments.training_losses(forecasts)
 
 
-def predict_horizons(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_horizons(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The 24 raw predictions of each process's stored model, for every training and test day."""
-    facts, calendar = read_facts(spark, data_dir), read_calendar(spark, data_dir)
-    forecasts = experiments.fit_store_and_predict(facts, calendar, new_store(spark), SPLIT)
+    data = Snapshot(spark, data_dir, as_of)
+    forecasts = experiments.fit_store_and_predict(
+        data.facts(), data.calendar(), data.new_store(), split=data.last_month
+    )
     return forecasts.select("series_id", "origin", "split", "actuals", "predictions")
 
 
-def categorical_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
+def categorical_forecaster(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
     """Forecasts since last month from models that see the calendar as unordered categories."""
-    facts, calendar = read_facts(spark, data_dir), read_calendar(spark, data_dir)
+    data = Snapshot(spark, data_dir, as_of)
     shape = ForecastShape(calendar=CATEGORIES, categorical=CATEGORIES)
-    return experiments.forecast_test_days(facts, calendar, SPLIT, shape)
+    return experiments.forecast_test_days(data.facts(), data.calendar(), data.last_month, shape)
 
 
-def pooled_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
+def pooled_forecaster(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Forecasts since last month from one model shared by all processes, new ones included."""
-    facts, calendar = read_facts(spark, data_dir), read_calendar(spark, data_dir)
-    return experiments.forecast_pooled(facts, calendar, SPLIT, scratch_folder(spark, "pooled"))
+    data, model_path = Snapshot(spark, data_dir, as_of), scratch_folder(spark, "pooled")
+    return experiments.forecast_pooled(data.facts(), data.calendar(), data.last_month, model_path)
+
+
+def _backcast(data: Snapshot) -> forecasting.Backcast:
+    store = data.new_store()
+    data.publish_this_month(store)
+    return forecasting.backcast(data.series(), data.calendar(), store, data.this_month)

@@ -1,8 +1,9 @@
-"""The moment at which the ready-made queries look at the data, and the setup they share."""
+"""The input tables as they stood at one moment, and the setup that ready-made queries share."""
 
-from datetime import datetime
+from dataclasses import dataclass
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from hourcast.functions.clock import ALL_TIME, Period, midnight, month_start
 from hourcast.operators.series import of_processes, recorded_facts
@@ -11,33 +12,44 @@ from hourcast.session import scratch_folder
 from hourcast.sources.inputs import Inputs
 from hourcast.sources.store import Store
 
+# When a snapshot is assumed to have been taken, unless the caller says otherwise.
 AS_OF = datetime(2024, 3, 8, 0, 20)
-TODAY = midnight(AS_OF)
-YEAR_START = TODAY.replace(month=1, day=1)
 
-# The monthly version in service, and the start of the month held out to test it.
-VERSION = month_start(AS_OF)
-SPLIT = month_start(AS_OF, -1)
 
+@dataclass(frozen=True)
+class Snapshot(Inputs):
+    as_of: datetime = AS_OF
 
-def read_facts(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
-    return recorded_facts(Inputs(spark, data_dir).series(), period)
+    @property
+    def today(self) -> datetime:
+        return midnight(self.as_of)
 
+    @property
+    def year_start(self) -> datetime:
+        return datetime(self.as_of.year, 1, 1)
 
-def read_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Inputs(spark, data_dir).calendar()
+    @property
+    def this_month(self) -> date:
+        """The version in service."""
+        return month_start(self.as_of)
 
+    @property
+    def last_month(self) -> date:
+        """Where the test period of the version in service begins."""
+        return month_start(self.as_of, -1)
 
-def new_store(spark: SparkSession) -> Store:
-    return Store(spark, scratch_folder(spark, "store"))
+    def facts(self, period: Period = ALL_TIME) -> DataFrame:
+        return recorded_facts(self.series(), period)
 
+    def new_store(self) -> Store:
+        return Store(self.spark, scratch_folder(self.spark, "store"))
 
-def store_with_history(inputs: Inputs) -> Store:
-    store = new_store(inputs.spark)
-    store.hourly_series.load(inputs.series())
-    return store
+    def store_with_history(self) -> Store:
+        store = self.new_store()
+        store.hourly_series.load(self.series())
+        return store
 
-
-def publish_current_version(inputs: Inputs, store: Store) -> None:
-    series = of_processes(inputs.series(), inputs.config())
-    publish_models(series, inputs.calendar(), store, VERSION)
+    def publish_this_month(self, store: Store) -> None:
+        """Publish models with the default recipe for every configured process."""
+        series = of_processes(self.series(), self.config())
+        publish_models(series, self.calendar(), store, self.this_month)

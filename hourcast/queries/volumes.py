@@ -1,6 +1,6 @@
 """From raw operations and samples to hourly facts."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +11,7 @@ from hourcast.operators.operations import distinct_operations, local_time
 from hourcast.operators.volumes import fill_empty_hours, metric_sums
 from hourcast.plans import facts
 from hourcast.plans.ingestion import template_facts
-from hourcast.queries.snapshot import AS_OF, TODAY, YEAR_START, new_store, store_with_history
-from hourcast.sources.inputs import Inputs
+from hourcast.queries.snapshot import AS_OF, Snapshot
 from hourcast.sources.templates import read_templates
 
 # How far back the source systems keep raw records.
@@ -21,84 +20,89 @@ RAW_RETENTION = timedelta(days=9)
 EXAMPLE_TEMPLATES = f"file://{Path(__file__).resolve().with_name('templates')}"
 
 
-def refresh_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_facts(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Recompute every process's last 24 complete hours, and show that window as stored."""
-    inputs = Inputs(spark, data_dir)
-    return facts.refresh_facts(inputs, store_with_history(inputs), AS_OF)
+    data = Snapshot(spark, data_dir, as_of)
+    return facts.refresh_facts(data, data.store_with_history(), as_of)
 
 
-def refresh_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_status(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """What the hourly refresh reports for each process: ok, or why it got no facts."""
-    store = new_store(spark)
-    facts.refresh_facts(Inputs(spark, data_dir), store, AS_OF)
+    data = Snapshot(spark, data_dir, as_of)
+    store = data.new_store()
+    facts.refresh_facts(data, store, as_of)
     return store.job_status.read().selectExpr("subject AS series_id", "status", "detail")
 
 
 def extract_operations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct operations that count for each process, in source time and local time."""
-    inputs = Inputs(spark, data_dir)
-    operations = distinct_operations(inputs.table("operations"), inputs.operation_context())
+    data = Snapshot(spark, data_dir)
+    operations = distinct_operations(data.table("operations"), data.operation_context())
     return operations.withColumn("local_ts", local_time()).drop("offset_hours")
 
 
 def audit_operations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many raw rows of each process are counted, repeated, or rejected by which rule."""
-    return facts.audit_operations(Inputs(spark, data_dir), new_store(spark))
+    data = Snapshot(spark, data_dir)
+    return facts.audit_operations(data, data.new_store())
 
 
 def backfill_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap-free hourly counts from all raw operations, written as a table partitioned by day."""
-    return facts.backfill_counts(Inputs(spark, data_dir), new_store(spark))
+    data = Snapshot(spark, data_dir)
+    return facts.backfill_counts(data, data.new_store())
 
 
 def backfill_metric_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap-free hourly sums and sample counts for every summed process."""
-    inputs = Inputs(spark, data_dir)
-    return fill_empty_hours(metric_sums(inputs.table("metric_samples"), inputs.config()))
+    data = Snapshot(spark, data_dir)
+    return fill_empty_hours(metric_sums(data.table("metric_samples"), data.config()))
 
 
-def templated_query_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def templated_query_facts(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """This year's hourly facts for the three processes that the example SQL files define."""
-    inputs = Inputs(spark, data_dir)
-    tables = {name: inputs.table(name) for name in ("operations", "metric_samples", "incidents")}
+    data = Snapshot(spark, data_dir, as_of)
+    tables = {name: data.table(name) for name in ("operations", "metric_samples", "incidents")}
     templates = read_templates(spark, EXAMPLE_TEMPLATES)
-    return template_facts(new_store(spark), templates, tables, Period(YEAR_START, TODAY))
+    return template_facts(data.new_store(), templates, tables, Period(data.year_start, data.today))
 
 
 def update_stored_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole hourly table after recomputed sums have overwritten the rows that exist."""
-    inputs = Inputs(spark, data_dir)
-    store = store_with_history(inputs)
-    facts.update_summed_facts(inputs, store)
+    data = Snapshot(spark, data_dir)
+    store = data.store_with_history()
+    facts.update_summed_facts(data, store)
     return store.hourly_series.read()
 
 
-def dry_run_fact_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def dry_run_fact_changes(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The facts that recomputing every complete day would change. Nothing is written."""
-    inputs = Inputs(spark, data_dir)
-    return facts.preview_fact_changes(inputs, inputs.series(), Period(end=TODAY))
+    data = Snapshot(spark, data_dir, as_of)
+    return facts.preview_fact_changes(data, data.series(), Period(end=data.today))
 
 
-def catch_up_missing_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def catch_up_missing_facts(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
     """Write the facts that are missing on the days for which raw records still exist."""
-    inputs = Inputs(spark, data_dir)
-    period = Period(TODAY - RAW_RETENTION, TODAY)
-    return facts.catch_up_facts(inputs, store_with_history(inputs), period)
+    data = Snapshot(spark, data_dir, as_of)
+    period = Period(data.today - RAW_RETENTION, data.today)
+    return facts.catch_up_facts(data, data.store_with_history(), period)
 
 
 def approx_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quick estimate of hourly counts that shuffles sketches instead of operations."""
-    inputs = Inputs(spark, data_dir)
-    return estimates.approximate_counts(inputs.table("operations"), inputs.operation_context())
+    data = Snapshot(spark, data_dir)
+    return estimates.approximate_counts(data.table("operations"), data.operation_context())
 
 
 def approx_metric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quantiles of raw samples, for setting fences before they are summed."""
-    inputs = Inputs(spark, data_dir)
-    return estimates.sample_profile(inputs.table("metric_samples"), inputs.calendar())
+    data = Snapshot(spark, data_dir)
+    return estimates.sample_profile(data.table("metric_samples"), data.calendar())
 
 
 def approx_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each process's operations arrive, and how many the hourly refresh never sees."""
-    inputs = Inputs(spark, data_dir)
-    return estimates.arrival_delays(inputs.table("operations"), inputs.config())
+    data = Snapshot(spark, data_dir)
+    return estimates.arrival_delays(data.table("operations"), data.config())

@@ -1,6 +1,6 @@
 """The input tables and their declared schemas."""
 
-from dataclasses import dataclass
+from dataclasses import KW_ONLY, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,6 +41,7 @@ class Inputs:
 
     spark: SparkSession
     folder: str
+    _: KW_ONLY
     counting: CountingRule = CountingRule()
     calendar_path: str | None = None
 

@@ -64,6 +64,7 @@ def test_the_scheduled_jobs_hand_over_through_the_store(hourcast):
         "incident-impact",
         "naive-forecast --dry-run",
         "preview-facts --end 2024-03-05",
+        "query split_summary",
         "score",
         f"templates --folder {EXAMPLE_TEMPLATES} --tables operations metric_samples --dry-run",
     ],
