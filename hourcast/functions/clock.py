@@ -89,6 +89,11 @@ class Period:
             self.end and self.end + end_hours * HOUR,
         )
 
+    def days(self) -> list[date]:
+        """The dates that a bounded period touches."""
+        first, last = self.start.date(), (self.end - timedelta.resolution).date()
+        return [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
+
     def covers(self, column: str = "ts") -> Column:
         """True for the non-null timestamps inside the period, in a form that scans can push."""
         return self._bounds(F.col(column), instant)

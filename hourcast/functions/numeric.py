@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 TIE_TOLERANCE = 1e-9
 
+# Doubles from here on have no fraction, and may be too large for `floor`.
+_ALWAYS_WHOLE = 2.0**52
+
 
 def round_whole(value: Column) -> Column:
     """Round to a whole number, half to even. Adding zero turns -0.0 into 0.0."""
@@ -25,8 +28,10 @@ def round_score(value: Column) -> Column:
 
 def to_count(value: Column, rounding: str = "floor") -> Column:
     """Make a model output a whole, non-negative volume. Null, NaN and overflow become null."""
-    whole = round_whole(value) if rounding == "half_even" else value - value % 1
-    return F.when(value < 0, 0.0).when(value < float("inf"), whole)
+    whole = round_whole(value) if rounding == "half_even" else F.floor(value).cast("double")
+    return (
+        F.when(value < 0, 0.0).when(value < _ALWAYS_WHOLE, whole).when(value < float("inf"), value)
+    )
 
 
 def array_sum(values: Column | str) -> Column:

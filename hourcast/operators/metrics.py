@@ -66,15 +66,22 @@ def with_origin_scores(forecasts: DataFrame) -> DataFrame:
     )
 
 
-def overall_scores(forecasts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """`n` origins, `METRICS` and `mse` per group, at 2 decimals.
+def overall_scores(
+    forecasts: DataFrame, keys: Sequence[str], carry: Sequence[str] = ()
+) -> DataFrame:
+    """`n` origins, `METRICS` and `mse` per group at 2 decimals, and the maximum of each `carry`.
 
     `rmse` is the mean of the horizons' own RMSEs. `r2` is the mean of the origins' own, so it
     tells how well the shape of each day was caught.
     """
-    hours = _forecast_hours(with_origin_scores(forecasts), [*keys, "r2"])
-    horizons = hours.groupBy(*keys, "horizon").agg(*_error_totals(), F.avg("r2").alias("r2"))
+    carried = [F.max(name).alias(name) for name in carry]
+    horizons = (
+        _forecast_hours(with_origin_scores(forecasts), [*keys, *carry, "r2"])
+        .groupBy(*keys, "horizon")
+        .agg(*_error_totals(), F.avg("r2").alias("r2"), *carried)
+    )
     scores = horizons.groupBy(*keys).agg(
+        *carried,
         F.max("n").alias("n"),
         F.expr("avg(sqrt(try_divide(squared, scored))) AS rmse"),
         F.expr("try_divide(sum(absolute), sum(scored)) AS mae"),

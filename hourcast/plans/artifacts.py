@@ -16,8 +16,9 @@ from hourcast.functions.clock import Period
 from hourcast.functions.versions import version_literal
 from hourcast.models.per_series import fit_models, predict
 from hourcast.operators.boxcox import BOXCOX_PARAMETERS
+from hourcast.operators.lookup import measured
 from hourcast.operators.outliers import clean_with_profile, seasonal_profile
-from hourcast.operators.series import recorded_facts
+from hourcast.operators.series import of_processes, recorded_facts
 from hourcast.plans.preparation import (
     model_matrix,
     pack_cleaned,
@@ -54,6 +55,18 @@ class Artifacts:
             models,
         )
 
+    def for_period(self, period: Period) -> "Artifacts":
+        """Drop the profile's other months, which would outweigh a day's facts many times over."""
+        months = sorted({day.month for day in period.days()})
+        month = F.col("month")
+        return replace(self, profile=self.profile.where(month.isNull() | month.isin(months)))
+
+    def for_processes(self, processes: DataFrame) -> "Artifacts":
+        """Drop other processes' rows, so that they are not shuffled."""
+        wanted = measured(processes.select("series_id").distinct())
+        profile, models = of_processes(self.profile, wanted), of_processes(self.models, wanted)
+        return replace(self, profile=profile, models=models)
+
     def matrix(self, facts: DataFrame, calendar: DataFrame, with_targets: bool) -> DataFrame:
         """Clean and transform new facts, refitting nothing.
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hourcast.functions.clock import HOUR, Period
+from hourcast.functions.clock import Period
 from hourcast.operators import merge
 from hourcast.session import materialize
 from hourcast.sources.files import Folder
@@ -203,7 +203,7 @@ class HourlyTable(Table):
     def partitions_in(self, period: Period) -> list[str]:
         """The stored partitions that overlap `period`."""
         first = period.start.isoformat() if period.start else "0"
-        last = (period.end - HOUR.resolution).isoformat() if period.end else "9999-12-31"
+        last = (period.end - timedelta.resolution).isoformat() if period.end else "9999-12-31"
         return [name for name in self.partitions() if first[: len(name)] <= name <= last]
 
     def read_period(self, period: Period) -> DataFrame:
@@ -211,10 +211,8 @@ class HourlyTable(Table):
 
     def merge_period(self, updates: DataFrame, period: Period) -> None:
         """Upsert updates that all lie in a bounded period."""
-        first, last = period.start.date(), (period.end - HOUR.resolution).date()
-        days = (first + timedelta(offset) for offset in range((last - first).days + 1))
         width = self._name_width(self._current()[1])
-        self.merge(updates, partitions={day.isoformat()[:width] for day in days})
+        self.merge(updates, partitions={day.isoformat()[:width] for day in period.days()})
 
     def overwrite_period(self, rows: DataFrame, period: Period) -> None:
         """Replace everything stored in `period` by `rows`, which lie in it."""

@@ -58,19 +58,20 @@ def stream_forecasts(
     series: DataFrame, calendar: DataFrame, store: Store, version: date, every: str | None = None
 ) -> StreamingQuery:
     """Forecast each day of a version's month into `streamed_forecasts` once its eve is complete."""
-    artifacts = Artifacts.load(store, version)
+    eves = Period(midnight(version), midnight(month_start(version, 1))).moved(-24, -24)
+    artifacts = Artifacts.load(store, version).for_period(eves)
     shape = artifacts.recipe.shape
     if (shape.history_hours, shape.horizons, shape.origin_hour) != (24, 24, 0):
         raise ValueError("streaming needs a version that forecasts a day from the day before")
 
     def forecast(days: DataFrame, _: int) -> None:
         facts = flatten_horizons(days, ["series_id"], fact="fact")
-        forecasts = artifacts.forecast(artifacts.matrix(facts, calendar, with_targets=False))
+        needed = artifacts.for_processes(days)
+        forecasts = needed.forecast(needed.matrix(facts, calendar, with_targets=False))
         hours = flatten_horizons(
             forecasts, ["series_id", "origin"], predict="predictions", fact_day_before="recorded"
         )
         store.streamed_forecasts.merge(hours)
 
-    eves = Period(midnight(version), midnight(month_start(version, 1))).moved(-24, -24)
     days = complete_days(recorded_facts(series, eves), ["fact"])
     return apply_batches(days, store, f"forecasts-{version}", forecast, every)
