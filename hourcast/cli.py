@@ -48,12 +48,14 @@ class Run:
     def grid(self) -> SearchGrid:
         return SearchGrid(tuple(self.options.depths), tuple(self.options.iterations))
 
-    def table(self) -> Table:
-        tables = self.store.tables()
+    def chosen_table[T](self, tables: dict[str, T]) -> T:
         if self.options.table not in tables:
-            raise SystemExit(f"unknown table; choose from {', '.join(tables)}")
+            raise SystemExit(f"choose a table from {', '.join(tables)}")
         return tables[self.options.table]
 
+    def keyed_table(self) -> Table:
+        return self.chosen_table({name: t for name, t in self.store.tables().items() if t.key})
+
     def period(self, default: Period) -> Period:
         return Period(self.options.start or default.start, self.options.end or default.end)
 
@@ -115,7 +117,7 @@ HISTORY = option("--history-from", "train only on facts from this time on", **_T
 SPLIT = option("--split", "first day of the test period; default: a month back", **_DATE)
 HOLDOUT = option("--holdout-months", "length of the test period", type=int, default=1)
 STARTED_FROM = option("--started-from", "oldest outage to list; default: this year", **_TIME)
-DRY_RUN = option("--dry-run", "show the changes and write nothing", action="store_true")
+DRY_RUN = option("--dry-run", "show the changes instead of making them", action="store_true")
 PERIOD = (option("--start", "first local time", **_TIME), option("--end", "end, excluded", **_TIME))
 GRID = (
     option("--depths", "tree depths to try", type=int, nargs="+", default=SearchGrid.tree_depths),
@@ -420,7 +422,7 @@ def _query(run: Run) -> DataFrame:
 @job("show", option("table", "a table of the store, such as job_status"))
 def _show(run: Run) -> DataFrame:
     """Show a table of the store, or copy it to --output."""
-    return run.table().read()
+    return run.chosen_table(run.store.tables() | run.store.stream_outputs()).read()
 
 
 @job(
@@ -431,7 +433,7 @@ def _show(run: Run) -> DataFrame:
 )
 def _export(run: Run) -> None:
     """Merge a table of the store into a database table."""
-    options, table = run.options, run.table()
+    options, table = run.options, run.keyed_table()
     insert = not options.update_only
     merge_into(table.read(), options.database, options.database_table, table.key, insert)
 
@@ -445,7 +447,7 @@ def _export(run: Run) -> None:
 )
 def _import(run: Run) -> DataFrame | None:
     """Merge a database table into a table of the store, matching columns by name."""
-    options, table = run.options, run.table()
+    options, table = run.options, run.keyed_table()
     rows = read_table(run.spark, options.database, options.database_table, options.split_on)
     return table.preview(rows) if options.dry_run else table.merge(rows)
 

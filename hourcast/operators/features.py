@@ -6,7 +6,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourcast.functions.clock import add_hours
+from hourcast.functions.clock import add_hours, hour_number, hour_start
 from hourcast.functions.numeric import array_mean, array_squared_deviations, round_score, to_count
 from hourcast.operators.blocks import HourBlocks
 from hourcast.operators.calendar import with_calendar
@@ -38,6 +38,23 @@ def origin_windows(
     return HourBlocks.pack(rows, shape, values, keys).windows()
 
 
+def complete_origins(facts: DataFrame, shape: ForecastShape = ForecastShape()) -> DataFrame:
+    """Just the complete origins. A shape made of whole days needs only each day's count."""
+    if shape.origin_hour is None or shape.history_hours % 24 or shape.horizons % 24:
+        return origin_windows(facts, shape, values=())
+    back, ahead = shape.history_hours // 24, shape.horizons // 24
+    return (
+        facts.groupBy("series_id", F.floor((hour_number() - shape.origin_hour) / 24).alias("day"))
+        .count()
+        .where("count = 24")
+        .selectExpr("series_id", f"explode(sequence(day - {ahead} + 1, day + {back})) AS day")
+        .groupBy("series_id", "day")
+        .count()
+        .where(f"count = {back + ahead}")
+        .select("series_id", hour_start(F.col("day") * 24 + shape.origin_hour).alias("origin"))
+    )
+
+
 def horizon_values(window: Column | str, shape: ForecastShape) -> Column:
     """The part of an origin's window that starts at the origin."""
     return F.slice(window, shape.history_hours + 1, shape.horizons)
@@ -84,12 +101,12 @@ def next_origin_features(
 ) -> DataFrame:
     """The features of each process's latest origin with a complete history."""
     shape = replace(shape, horizons=0)
-    latest = (
-        origin_windows(facts, shape)
-        .groupBy("series_id")
-        .agg(F.max("origin").alias("origin"), F.max_by("fact", "origin").alias("fact"))
+    latest = complete_origins(facts, shape).groupBy("series_id").agg(F.max("origin").alias("next"))
+    hours_before = hour_number("next") - hour_number()
+    recent = facts.join(measured(latest), "series_id").where(
+        hours_before.between(1, shape.history_hours)
     )
-    return with_features(latest, calendar, shape).drop("targets")
+    return supervised_matrix(recent, calendar, shape).drop("targets")
 
 
 def naive_forecast(facts: DataFrame) -> DataFrame:

@@ -62,8 +62,7 @@ def supervised_matrix_custom(
 def split_summary(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """How many usable training and test days each process has for this month's model."""
     data = Snapshot(spark, data_dir, as_of)
-    history = data.facts(Period.before(data.this_month))
-    origins = features.origin_windows(history, ForecastShape(), values=())
+    origins = features.complete_origins(data.facts(Period.before(data.this_month)))
     return features.split_summary(features.with_split(origins, instant(data.last_month)))
 
 
@@ -78,8 +77,7 @@ def encode_categorical_features(
 ) -> DataFrame:
     """Month, weekday and the non-working flag as codes learned from a process's training days."""
     data = Snapshot(spark, data_dir, as_of)
-    origins = features.origin_windows(data.facts(), ForecastShape(), values=())
-    origins = features.with_split(origins, instant(data.last_month))
+    origins = features.with_split(features.complete_origins(data.facts()), instant(data.last_month))
     labelled = with_calendar(origins, data.calendar(), CATEGORIES, ts="origin")
     return features.encode_categories(labelled, CATEGORIES)
 

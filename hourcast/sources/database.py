@@ -54,7 +54,8 @@ def read_records(spark: SparkSession, database: Database, query: str) -> DataFra
 
     The first may be a timestamp, ISO text, or seconds since 1970-01-01 00:00.
     """
-    rows = read_table(spark, database, f"({query}\n) records (moment, measure)", split_on="moment")
+    renamed = f"({query.strip().rstrip(';')}\n) records (moment, measure)"
+    rows = read_table(spark, database, renamed, split_on="moment")
     moment = F.col("moment")
     is_epoch = isinstance(rows.schema["moment"].dataType, NumericType)
     ts = from_epoch_seconds(moment) if is_epoch else moment.cast("timestamp_ntz")

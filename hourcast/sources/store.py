@@ -11,7 +11,7 @@ from hourcast.operators.metrics import METRICS
 from hourcast.operators.outliers import PROFILE_COLUMNS
 from hourcast.settings import CALENDAR_FIELDS
 from hourcast.sources.inputs import SCHEMAS
-from hourcast.sources.table import UNPARTITIONED, HourlyTable, Table
+from hourcast.sources.table import UNPARTITIONED, HourlyTable, StreamOutput, Table
 
 # A blank trial holds only its key, so its version has to be read from the model's name.
 _BY_MODEL_VERSION = "coalesce(regexp_substr(model_name, '[0-9]{8}$'), 'unversioned')"
@@ -48,6 +48,9 @@ _FULL_FIT_SCORES = f"""{_MODEL}, date_start TIMESTAMP_NTZ, date_end TIMESTAMP_NT
 _LIVE_SCORES = f"{_MODEL}, {_PLAN}, horizon INT, n BIGINT, {_METRICS}"
 _WORKBOOK_ROWS = "file_name STRING, series_id STRING, row_no INT, ts TIMESTAMP_NTZ, fact DOUBLE"
 _WORKBOOK_REJECTS = "file_name STRING, series_id STRING, row_no INT, problem STRING"
+_VERDICTS = f"{_HOUR}, fact DOUBLE, verdict STRING, fact_clean DOUBLE"
+_DAILY_SCORES = """series_id STRING, origin TIMESTAMP_NTZ,
+    mae DOUBLE, mse DOUBLE, mape DOUBLE, r2 DOUBLE"""
 _JOB_STATUS = "job STRING, run STRING, subject STRING, status STRING, detail STRING"
 
 
@@ -68,6 +71,8 @@ class Store:
             "streamed_forecasts",
             f"{_HOUR}, origin TIMESTAMP_NTZ, fact_day_before DOUBLE, predict DOUBLE",
         )
+        self.verdicts = StreamOutput(spark, f"{root}/verdicts", _VERDICTS)
+        self.daily_scores = StreamOutput(spark, f"{root}/daily_scores", _DAILY_SCORES)
 
         trials = SCHEMAS["model_trials"]
         self.model_trials = self.table("model_trials", trials, trial_key, _BY_MODEL_VERSION)
@@ -110,7 +115,10 @@ class Store:
         return Table(self.spark, f"{self.root}/{name}", schema, key, partition)
 
     def tables(self) -> dict[str, Table]:
-        return {name: value for name, value in vars(self).items() if isinstance(value, Table)}
+        return {name: part for name, part in vars(self).items() if isinstance(part, Table)}
+
+    def stream_outputs(self) -> dict[str, StreamOutput]:
+        return {name: part for name, part in vars(self).items() if isinstance(part, StreamOutput)}
 
     def report(
         self, job: str, run: date, subjects: DataFrame, problem: Column, subject: str = "series_id"

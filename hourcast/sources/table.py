@@ -15,6 +15,7 @@ keeps showing the state in which it was read; `superseded` lists what a retentio
 import json
 import uuid
 from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -103,6 +104,7 @@ class Table:
         found = (
             self._location(partition, folder)
             for folder in Folder(self.spark, self.path).names()
+            if not folder.startswith("_")
             for partition in self._partitions_in(folder)
         )
         return sorted(set(found) - in_use)
@@ -230,3 +232,15 @@ class HourlyTable(Table):
     @staticmethod
     def _date_prefix(width: int) -> str:
         return f"left(CAST(CAST(ts AS DATE) AS STRING), {width})"
+
+
+@dataclass(frozen=True)
+class StreamOutput:
+    """A Parquet folder that a stream appends to. Spark's log in it makes each row appear once."""
+
+    spark: SparkSession
+    path: str
+    schema: str
+
+    def read(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self.path)

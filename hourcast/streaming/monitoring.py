@@ -13,11 +13,7 @@ from hourcast.plans.artifacts import Artifacts, read_versions
 from hourcast.settings import OutlierRule
 from hourcast.sources.store import Store
 from hourcast.streaming.days import complete_days
-from hourcast.streaming.sinks import append_rows, apply_batches, read_appended
-
-_VERDICTS = "series_id STRING, ts TIMESTAMP_NTZ, fact DOUBLE, verdict STRING, fact_clean DOUBLE"
-_DAILY_SCORES = """series_id STRING, origin TIMESTAMP_NTZ,
-    mae DOUBLE, mse DOUBLE, mape DOUBLE, r2 DOUBLE"""
+from hourcast.streaming.sinks import append_rows, apply_batches
 
 
 def stream_verdicts(
@@ -31,12 +27,7 @@ def stream_verdicts(
     """Judge each fact from `version` on against that version's stored profile."""
     facts = recorded_facts(series, Period.since(version))
     judged = clean_with_profile(facts, calendar, read_versions(store.profiles, [version]), rule)
-    rows = judged.select("series_id", "ts", "fact", "verdict", "fact_clean")
-    return append_rows(rows, store, "verdicts", every)
-
-
-def read_verdicts(store: Store) -> DataFrame:
-    return read_appended(store, "verdicts", _VERDICTS)
+    return append_rows(judged, store, "verdicts", store.verdicts, every)
 
 
 def stream_daily_scores(
@@ -46,12 +37,7 @@ def stream_daily_scores(
     days = complete_days(series, ["fact", "predict"]).withColumnsRenamed(
         {"fact": "actuals", "predict": "predictions"}
     )
-    scores = with_origin_scores(days).drop("actuals", "predictions")
-    return append_rows(scores, store, "daily_scores", every)
-
-
-def read_daily_scores(store: Store) -> DataFrame:
-    return read_appended(store, "daily_scores", _DAILY_SCORES)
+    return append_rows(with_origin_scores(days), store, "scores", store.daily_scores, every)
 
 
 def stream_forecasts(

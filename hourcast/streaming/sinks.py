@@ -4,9 +4,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from hourcast.session import materialize
 from hourcast.sources.store import Store
+from hourcast.sources.table import StreamOutput
 
 
 def apply_batches(
@@ -32,13 +34,11 @@ def apply_batches(
     return writer.outputMode(output_mode).foreachBatch(on_batch).start()
 
 
-def append_rows(stream: DataFrame, store: Store, name: str, every: str | None) -> StreamingQuery:
-    """Append to a Parquet folder of the store, whose own log makes each row appear once."""
-    return _writer(stream, store, name, every).format("parquet").start(f"{store.root}/{name}")
-
-
-def read_appended(store: Store, name: str, schema: str) -> DataFrame:
-    return store.spark.read.schema(schema).parquet(f"{store.root}/{name}")
+def append_rows(
+    stream: DataFrame, store: Store, name: str, output: StreamOutput, every: str | None
+) -> StreamingQuery:
+    rows = stream.select(*StructType.fromDDL(output.schema).names)
+    return _writer(rows, store, name, every).format("parquet").start(output.path)
 
 
 def _writer(stream: DataFrame, store: Store, name: str, every: str | None) -> DataStreamWriter:

@@ -30,6 +30,7 @@ def test_matrix_has_exactly_the_complete_origins(spark, shape):
     facts = frame(spark, FACTS, hourly("a", "1969-11-20", values)[::-1])
     matrix = features.supervised_matrix(facts, None, shape)
     assert rows(matrix, "origin", "lags", "targets") == expected
+    assert rows(features.complete_origins(facts, shape)) == [("a", row[0]) for row in expected]
 
 
 def test_rolling_features_and_scalar_columns(spark):

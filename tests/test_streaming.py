@@ -156,7 +156,7 @@ def test_each_arriving_fact_is_judged_once(spark, store, follow):
     deliver = follow("hourly_series", monitoring.stream_verdicts, None, store, VERSION, rule)
     deliver(*arriving[2:], *history)
     deliver(*arriving[:2], ("b", at("2024-03-01"), 99.0))
-    assert rows(monitoring.read_verdicts(store), "fact", "verdict", "fact_clean") == [
+    assert rows(store.verdicts.read(), "fact", "verdict", "fact_clean") == [
         (0, "low", 5),
         (7, "normal", 7),
         (7.5, "high", 5),
@@ -171,10 +171,10 @@ def test_a_day_is_scored_when_its_last_hour_arrives(spark, store, follow):
     deliver = follow("hourly_series", monitoring.stream_daily_scores, store)
     deliver(*shuffled[:500], facts[0])
     deliver(*shuffled[500:])
-    assert monitoring.read_daily_scores(store).count() == 39
+    assert store.daily_scores.read().count() == 39
     assert state_rows(deliver(hours[0])) == [0]
 
-    streamed = monitoring.read_daily_scores(store)
+    streamed = store.daily_scores.read()
     days = metrics.stored_forecasts(frame(spark, "hourly_series", hours))
     assert rows(streamed) == rows(metrics.with_origin_scores(days), *streamed.columns)
 
