@@ -24,6 +24,10 @@ PREDICTION_CELLS = 4_000
 SMALLEST_LEAF = 2.0**-26
 
 
+class Unfittable(ValueError):
+    """These targets or settings admit no model."""
+
+
 class Model(NamedTuple):
     """A prediction is `base` plus `scale` times the sum of one leaf from each tree.
 
@@ -62,7 +66,7 @@ def boost(
     base = targets[0] + (targets - targets[0]).mean(axis=0)
     scale = float(np.abs(targets - base).max())
     if not (np.isfinite(scale) and 1 <= depth <= MAX_DEPTH):
-        raise ValueError(f"targets must be finite and the depth between 1 and {MAX_DEPTH}")
+        raise Unfittable(f"targets must be finite and the depth between 1 and {MAX_DEPTH}")
     residuals = ((targets - base) / (scale or 1.0)).astype(np.float32)
     batches = _grow(np.ascontiguousarray(features.T), residuals, depth, learning_rate, seed)
     grown = [next(batches)]

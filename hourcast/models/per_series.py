@@ -1,13 +1,14 @@
 """Many small models in one job: Spark groups origins by series and each task boosts its own.
 
-A training matrix has one row per series and day, whatever the volume of raw records behind it:
-about 150 KB a year. The work grows with the number of series, versions and trials, and those are
-what Spark spreads. For one model over all series, see `pooled`.
+A training matrix has one row per series and day, whatever the volume of raw records behind it, so
+the work grows with the number of series, versions and trials. A series with more origins than
+`Boosting.origins_per_task` is dealt at random into *shards*. Each shard is boosted by a task of
+its own, and the series' model is their average (Zhang, Duchi and Wainwright, 2013).
 """
 
 import logging
 import time
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -16,29 +17,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
-from hourcast.kernels.boosting import Model, boost
+from hourcast.kernels.boosting import Model, Unfittable, boost
+from hourcast.models.encoding import (
+    MODEL_COLUMNS,
+    as_lists,
+    as_matrix,
+    model_from_row,
+    model_to_row,
+)
 from hourcast.operators.features import feature_vector
-from hourcast.session import task_count
+from hourcast.operators.lookup import measured
+from hourcast.session import materialize, task_count
 from hourcast.settings import BY_SERIES, Boosting, ForecastShape
 
-# A prediction is `base + scale * (sum of one leaf per tree)`. Splits are listed tree by tree;
-# `leaf_values` holds little-endian float32 vectors for the leaves that `leaf_bitmap` marks,
-# since most leaves of a deep tree are empty.
-_MODEL = pa.schema(
-    {
-        "tree_depth": pa.int32(),
-        "iterations": pa.int32(),
-        "n_origins": pa.int64(),
-        "base": pa.list_(pa.float64()),
-        "scale": pa.float64(),
-        "split_features": pa.list_(pa.int32()),
-        "split_thresholds": pa.list_(pa.float64()),
-        "leaf_bitmap": pa.binary(),
-        "leaf_values": pa.binary(),
-    }
-)
+_FITTED = pa.schema([("n_origins", pa.int64()), ("fit_seconds", pa.int32()), *MODEL_COLUMNS])
 _PREDICTIONS = pa.schema({"predictions": pa.list_(pa.float64())})
 _STAGE = pa.schema([*_PREDICTIONS, ("iterations", pa.int32()), ("fit_seconds", pa.int32())])
+_TRAINING_COLUMNS = ("origin", "tree_depth", "iterations", "features", "targets")
 
 # Fits differ in length, so each core gets several tasks to even that out.
 _FITTING_TASKS_PER_CORE = 3
@@ -51,45 +46,55 @@ def fit_models(
     keep: Sequence[str] = (),
     keys: Sequence[str] = BY_SERIES,
 ) -> DataFrame:
-    """Fit one model per series on all its rows of `matrix`, and return one row for each.
+    """Fit each series on all its rows of `matrix`. Returns one row per series and `shard`.
 
     `keep` names columns that are constant within a series and stay with its model. Columns
     `tree_depth` and `iterations`, where present, override `boosting` per series. A series that
     cannot be fitted is logged and has no row.
     """
-    rows = _with_settings(matrix, shape, boosting).select(
-        *keys, *keep, "origin", "tree_depth", "iterations", "features", "targets"
-    )
-    schema = _extended(rows.select(*keys, *keep), _MODEL)
+    labels = [*keys, *keep, "shard"]
+    dealt = _deal(matrix, _long_series(matrix, keys, boosting), keys)
+    rows = _only(_with_settings(dealt, shape, boosting), *labels, *_TRAINING_COLUMNS)
+    schema = _extended(rows.select(*labels).drop(*_FITTED.names), _FITTED)
     arrow_schema = to_arrow_schema(schema)
 
     def fit(group: pa.Table) -> pa.Table:
-        (row,) = group.select([*keys, *keep, "iterations"]).slice(0, 1).to_pylist()
-        (model,) = _boost(group.sort_by("origin"), boosting, [row["iterations"]])
-        row.update(_to_row(model), n_origins=len(group))
+        started = time.monotonic()
+        (row,) = group.select(labels).slice(0, 1).to_pylist()
+        (model,) = _boost(group.sort_by("origin"), boosting)
+        row.update(model_to_row(model), n_origins=len(group), fit_seconds=_seconds_since(started))
         return pa.Table.from_pylist([row], arrow_schema)
 
-    return _grouped(rows, keys).applyInArrow(_isolated(fit, keys, arrow_schema), schema)
+    groups = _grouped(rows, [*keys, "shard"], _FITTING_TASKS_PER_CORE)
+    return groups.applyInArrow(_isolated(fit, keys, arrow_schema), schema)
 
 
 def predict(
     matrix: DataFrame, models: DataFrame, shape: ForecastShape, keys: Sequence[str] = BY_SERIES
 ) -> DataFrame:
-    """Add raw `predictions` to the rows of each series that has a model; others are left out."""
-    rows = matrix.withColumn("features", feature_vector(shape))
+    """Add raw `predictions` to the rows of each series that has stored `models`; drop the rest."""
     schema = _extended(matrix, _PREDICTIONS)
     arrow_schema = to_arrow_schema(schema)
 
     def apply(group: pa.Table, stored: pa.Table) -> pa.Table:
         if not len(group) or not len(stored):
             return arrow_schema.empty_table()
-        (model,) = map(_from_row, stored.to_pylist())
-        sums = model.leaf_sums(_as_matrix(group["features"]))
-        predictions = _as_lists(model.base + model.scale * sums)
-        return pa.table([*group.drop_columns("features").columns, predictions], schema=arrow_schema)
-
-    stored_models = _grouped(models.select(*keys, *_MODEL.names), keys, tasks_per_core=1)
-    return _grouped(rows, keys, tasks_per_core=1).cogroup(stored_models).applyInArrow(apply, schema)
+        features = as_matrix(group["features"])
+        shards = map(model_from_row, stored.sort_by("fitted_on").to_pylist())
+        total = sum(model.base + model.scale * model.leaf_sums(features) for model in shards)
+        kept = group.select(arrow_schema.names[:-1]).columns
+        return pa.table([*kept, as_lists(total / len(stored))], schema=arrow_schema)
+
+    sizes = models.groupBy(*keys).agg(F.count("*").alias("shards"))
+    long = _unless_empty(sizes.where("shards > 1"))
+    rows = _deal(matrix, long, keys).withColumn("features", feature_vector(shape))
+    copies = (
+        _with_shard_count(_only(models, *keys, "shard", *MODEL_COLUMNS.names), long, keys)
+        .withColumnRenamed("shard", "fitted_on")
+        .withColumn("shard", F.expr("explode(sequence(0, shards - 1))"))
+    )
+    by_shard = [*keys, "shard"]
+    return _grouped(rows, by_shard).cogroup(_grouped(copies, by_shard)).applyInArrow(apply, schema)
 
 
 def fit_and_predict(
@@ -98,7 +103,7 @@ def fit_and_predict(
     boosting: Boosting,
     keep: Sequence[str],
     keys: Sequence[str] = BY_SERIES,
-    stages: Sequence[int] | None = None,
+    stages: Sequence[int] = (),
 ) -> DataFrame:
     """Fit on the rows whose `split` is not `test` and predict all rows, keeping no model.
 
@@ -106,12 +111,28 @@ def fit_and_predict(
     beginning of a longer one, so `stages` yields several iteration counts for the price of the
     greatest. A series with nothing but `train` rows, or nothing but `test` rows, is left out.
     """
-    rows = _with_settings(matrix, shape, boosting).select(
-        *dict.fromkeys([*keys, *keep, "origin", "split", "tree_depth", "iterations"]),
-        "features",
-        "targets",
-    )
-    schema = _extended(rows.select(*keys, *keep), _STAGE)
+    stages = sorted(set(stages))
+    long = _long_series(matrix, keys, boosting)
+    if long is None:
+        return _evaluate_in_place(matrix, shape, boosting, keep, keys, stages)
+    short_rows, long_rows = (matrix.join(long, list(keys), how) for how in ("anti", "semi"))
+    short = _evaluate_in_place(short_rows, shape, boosting, keep, keys, stages)
+    sharded = _evaluate_in_shards(long_rows, shape, boosting, keys, stages)
+    return short.union(sharded.select(*short.columns))
+
+
+def _evaluate_in_place(
+    matrix: DataFrame,
+    shape: ForecastShape,
+    boosting: Boosting,
+    keep: Sequence[str],
+    keys: Sequence[str],
+    stages: list[int],
+) -> DataFrame:
+    """Predict in the task that fits, so that the trees never travel."""
+    labels = [*keys, *keep]
+    rows = _only(_with_settings(matrix, shape, boosting), *labels, "split", *_TRAINING_COLUMNS)
+    schema = _extended(rows.select(*labels), _STAGE)
     arrow_schema = to_arrow_schema(schema)
 
     def evaluate(group: pa.Table) -> pa.Table:
@@ -120,18 +141,55 @@ def fit_and_predict(
         splits = group["split"].to_numpy()
         if set(splits) in ({"train"}, {"test"}):
             return arrow_schema.empty_table()
-        features, kept = _as_matrix(group["features"]), group.select([*keys, *keep]).columns
-        lengths = sorted(set(stages or [group["iterations"][0].as_py()]))
+        features, kept = as_matrix(group["features"]), group.select(labels).columns
         results, sums, summed = [], 0.0, 0
-        for model in _boost(group.filter(splits != "test"), boosting, lengths):
+        for model in _boost(group.filter(splits != "test"), boosting, stages):
             sums, summed = sums + model.leaf_sums(features, first_tree=summed), len(model.leaves)
-            seconds = int(time.monotonic() - started)
-            counts = [np.full(len(group), count, np.int32) for count in (summed, seconds)]
-            predictions = _as_lists(model.base + model.scale * sums)
+            counts = [np.full(len(group), n, np.int32) for n in (summed, _seconds_since(started))]
+            predictions = as_lists(model.base + model.scale * sums)
             results.append(pa.table([*kept, predictions, *counts], schema=arrow_schema))
         return pa.concat_tables(results)
 
-    return _grouped(rows, keys).applyInArrow(_isolated(evaluate, keys, arrow_schema), schema)
+    groups = _grouped(rows, keys, _FITTING_TASKS_PER_CORE)
+    return groups.applyInArrow(_isolated(evaluate, keys, arrow_schema), schema)
+
+
+def _evaluate_in_shards(
+    matrix: DataFrame,
+    shape: ForecastShape,
+    boosting: Boosting,
+    keys: Sequence[str],
+    stages: list[int],
+) -> DataFrame:
+    scorable = measured(matrix.where("split != 'train'").select(*keys).distinct())
+    rows = _with_settings(matrix.join(scorable, list(keys), "semi"), shape, boosting)
+    if stages:
+        rows = rows.withColumn("iterations", F.explode(F.lit(stages)))
+    trial = [*keys, "iterations"]
+    models = materialize(fit_models(rows.where("split != 'test'"), shape, boosting, keys=trial))
+    times = measured(models.groupBy(*trial).agg(F.max("fit_seconds").alias("fit_seconds")))
+    return predict(rows, models, shape, trial).join(times, trial)
+
+
+def _long_series(matrix: DataFrame, keys: Sequence[str], boosting: Boosting) -> DataFrame | None:
+    """The series that need several tasks, with their number of `shards`; None if none does."""
+    shards = F.ceil(F.count("*") / boosting.origins_per_task).alias("shards")
+    return _unless_empty(matrix.groupBy(*keys).agg(shards).where("shards > 1"))
+
+
+def _unless_empty(summary: DataFrame) -> DataFrame | None:
+    return None if summary.isEmpty() else measured(summary)
+
+
+def _with_shard_count(rows: DataFrame, long: DataFrame | None, keys: Sequence[str]) -> DataFrame:
+    if long is None:
+        return rows.withColumn("shards", F.lit(1))
+    return rows.join(long, list(keys), "left").withColumn("shards", F.expr("int(nvl(shards, 1))"))
+
+
+def _deal(matrix: DataFrame, long: DataFrame | None, keys: Sequence[str]) -> DataFrame:
+    shard = F.expr("pmod(hash(origin), shards)")
+    return _with_shard_count(matrix, long, keys).withColumn("shard", shard)
 
 
 def _with_settings(matrix: DataFrame, shape: ForecastShape, boosting: Boosting) -> DataFrame:
@@ -140,9 +198,11 @@ def _with_settings(matrix: DataFrame, shape: ForecastShape, boosting: Boosting)
     return matrix.withColumns({**missing, "features": feature_vector(shape)})
 
 
-def _grouped(
-    rows: DataFrame, keys: Sequence[str], tasks_per_core: int = _FITTING_TASKS_PER_CORE
-) -> GroupedData:
+def _only(rows: DataFrame, *names: str) -> DataFrame:
+    return rows.select(*dict.fromkeys(names))
+
+
+def _grouped(rows: DataFrame, keys: Sequence[str], tasks_per_core: int = 1) -> GroupedData:
     return rows.repartition(task_count(rows.sparkSession, tasks_per_core), *keys).groupBy(*keys)
 
 
@@ -150,13 +210,13 @@ def _extended(rows: DataFrame, added: pa.Schema) -> StructType:
     return StructType([*rows.schema, *from_arrow_schema(added)]).toNullable()
 
 
-def _isolated(task, keys: Sequence[str], schema: pa.Schema):
+def _isolated(task: Callable, keys: Sequence[str], schema: pa.Schema) -> Callable:
     """Keep one series' unusable settings or values from failing the job for all others."""
 
     def run(group: pa.Table) -> pa.Table:
         try:
             return task(group)
-        except ValueError as error:
+        except Unfittable as error:
             (series,) = group.select(keys).slice(0, 1).to_pylist()
             logging.getLogger("hourcast").warning("no model for %s: %s", series, error)
             return schema.empty_table()
@@ -164,46 +224,11 @@ def _isolated(task, keys: Sequence[str], schema: pa.Schema):
     return run
 
 
-def _boost(rows: pa.Table, boosting: Boosting, stages: Sequence[int]) -> Iterator[Model]:
-    features, targets = _as_matrix(rows["features"]), _as_matrix(rows["targets"])
-    depth = rows["tree_depth"][0].as_py()
-    return boost(features, targets, depth, stages, boosting.learning_rate, boosting.seed)
-
-
-def _to_row(model: Model) -> dict:
-    iterations, depth = model.split_features.shape
-    is_used = model.leaves.any(axis=2)
-    return {
-        "tree_depth": depth,
-        "iterations": iterations,
-        "base": model.base,
-        "scale": model.scale,
-        "split_features": model.split_features.ravel(),
-        "split_thresholds": model.split_thresholds.ravel(),
-        "leaf_bitmap": np.packbits(is_used).tobytes(),
-        "leaf_values": model.leaves[is_used].astype("<f4").tobytes(),
-    }
-
-
-def _from_row(row: dict) -> Model:
-    iterations, depth, horizons = row["iterations"], row["tree_depth"], len(row["base"])
-    used = np.flatnonzero(np.unpackbits(np.frombuffer(row["leaf_bitmap"], np.uint8)))
-    leaves = np.zeros((iterations * 2**depth, horizons), np.float32)
-    leaves[used] = np.frombuffer(row["leaf_values"], "<f4").reshape(-1, horizons)
-    return Model(
-        np.array(row["base"]),
-        row["scale"],
-        np.reshape(row["split_features"], (iterations, depth)),
-        np.reshape(row["split_thresholds"], (iterations, depth)),
-        leaves.reshape(iterations, 2**depth, horizons),
-    )
-
-
-def _as_matrix(lists: pa.ChunkedArray) -> np.ndarray:
-    """Equally long lists as rows. A null becomes NaN, which no test of a tree passes."""
-    return lists.combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
+def _boost(rows: pa.Table, boosting: Boosting, stages: Sequence[int] = ()) -> Iterator[Model]:
+    features, targets = as_matrix(rows["features"]), as_matrix(rows["targets"])
+    depth, lengths = rows["tree_depth"][0].as_py(), stages or [rows["iterations"][0].as_py()]
+    return boost(features, targets, depth, lengths, boosting.learning_rate, boosting.seed)
 
 
-def _as_lists(matrix: np.ndarray) -> pa.ListArray:
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+def _seconds_since(started: float) -> int:
+    return int(time.monotonic() - started)

@@ -76,7 +76,7 @@ class Artifacts:
         if recipe.clean:
             facts = clean_with_profile(facts, calendar, self.profile, recipe.outliers)
         shape = recipe.shape if with_targets else replace(recipe.shape, horizons=0)
-        return model_matrix(pack_cleaned(facts, shape), calendar, self.models)
+        return model_matrix(pack_cleaned(facts, shape), calendar, self.models.where("shard = 0"))
 
     def forecast(self, matrix: DataFrame) -> DataFrame:
         """Add `predictions`, as volumes, to the origins of each process that has a model."""

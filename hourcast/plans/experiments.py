@@ -68,7 +68,7 @@ def forecast_test_days(
 ) -> DataFrame:
     """Train each process before `split` and forecast its later days, hour by hour."""
     matrix = with_split(supervised_matrix(facts, calendar, shape), instant(split), shape.horizons)
-    matrix = matrix.withColumn("actuals", F.col("targets"))
+    matrix = materialize(matrix).withColumn("actuals", F.col("targets"))
     forecasts = fit_and_predict(matrix, shape, boosting, keep=["origin", "split", "actuals"])
     hours = flatten_horizons(
         forecasts.where("split = 'test'"), ["series_id"], fact="actuals", predict="predictions"

@@ -91,12 +91,16 @@ class ForecastShape:
 
 @dataclass(frozen=True)
 class Boosting:
-    """Settings of the gradient-boosted trees."""
+    """Settings of the gradient-boosted trees.
+
+    A series with more origins than `origins_per_task`, by default 11 years of days, is split.
+    """
 
     tree_depth: int = 6
     iterations: int = 100
     learning_rate: float = 0.03
     seed: int = 25
+    origins_per_task: int = 4_096
 
 
 @dataclass(frozen=True)

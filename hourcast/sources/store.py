@@ -32,7 +32,7 @@ _PLAN = "date_start_plan TIMESTAMP_NTZ, date_end_plan TIMESTAMP_NTZ"
 
 _PROFILES = f"{_CALENDAR}, fact_count BIGINT, {_typed(PROFILE_COLUMNS[1:], 'DOUBLE')}"
 _BOXCOX = _typed(BOXCOX_PARAMETERS, "DOUBLE")
-_TREES = """recipe STRING, tree_depth INT, iterations INT, n_origins BIGINT,
+_TREES = """recipe STRING, tree_depth INT, iterations INT, shard INT, n_origins BIGINT,
     base ARRAY<DOUBLE>, scale DOUBLE, split_features ARRAY<INT>, split_thresholds ARRAY<DOUBLE>,
     leaf_bitmap BINARY, leaf_values BINARY"""
 _TRAINING_SETS = f"""origin TIMESTAMP_NTZ, split STRING, {_CALENDAR},
@@ -87,7 +87,7 @@ class Store:
 
         self.profiles = self._versioned("profiles", _PROFILES)
         self.models = self._versioned("models", f"{_BOXCOX}, {_TREES}")
-        self.raw_models = self.table("raw_models", f"series_id STRING, {_TREES}", ("series_id",))
+        self.raw_models = self.table("raw_models", f"series_id STRING, {_TREES}")
         self.training_sets = self._versioned("training_sets", _TRAINING_SETS)
         self.training_profiles = self._versioned("training_profiles", _PROFILES)
         self.training_parameters = self._versioned("training_parameters", _BOXCOX)

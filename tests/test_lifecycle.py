@@ -161,7 +161,8 @@ def test_an_older_version_never_stands_in(inputs, store):
 
 def test_a_version_remembers_its_own_recipe(inputs, store):
     shape = ForecastShape(lags=30, horizons=36, origin_hour=6, rolling=48, categorical=("weekday",))
-    recipe = replace(RECIPE, shape=shape, clean=False, rounding="half_even")
+    in_shards = replace(RECIPE.boosting, origins_per_task=50)
+    recipe = Recipe(shape, boosting=in_shards, clean=False, rounding="half_even")
     store.hourly_series.load(inputs.series())
     publish_models(inputs.series(), inputs.calendar(), store, VERSION, recipe)
     assert Artifacts.load(store, VERSION).recipe == recipe

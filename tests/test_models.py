@@ -80,10 +80,36 @@ def test_a_stage_a_lone_fit_and_a_stored_model_predict_the_same(matrix, store):
 
 
 def test_a_model_depends_on_its_seed_but_not_on_row_order_or_other_series(matrix):
-    together = rows(fit_models(matrix, SHAPE, BOOSTING).where("series_id = 'small'"))
-    alone = matrix.where("series_id = 'small'").orderBy(F.desc("origin"))
-    assert rows(fit_models(materialize(alone), SHAPE, BOOSTING)) == together
-    assert rows(fit_models(alone, SHAPE, replace(BOOSTING, seed=1))) != together
+    def model(origins, boosting=BOOSTING):
+        models = fit_models(origins, SHAPE, boosting).drop("fit_seconds")
+        return rows(models.where("series_id = 'small'"))
+
+    alone = materialize(matrix.where("series_id = 'small'").orderBy(F.desc("origin")))
+    assert model(alone) == model(matrix) != model(alone, replace(BOOSTING, seed=1))
+
+
+def test_a_long_series_is_split_between_tasks_and_uses_every_day(spark, facts, store):
+    long = frame(spark, FACTS, hourly("long", "2023-01-01", business_volumes("2023-01-01", 420)))
+    calendar = frame(spark, "nonworking_days", weekends("2023-01-01", 420))
+    matrix = materialize(with_split(supervised_matrix(facts.union(long), calendar), instant(SPLIT)))
+    boosting = replace(BOOSTING, origins_per_task=100)
+
+    store.raw_models.overwrite(fit_models(matrix.where("split = 'train'"), SHAPE, boosting))
+    sizes = [n for (n,) in rows(store.raw_models.read().where("series_id = 'long'"), "n_origins")]
+    assert (len(sizes), sum(sizes)) == (4, 395)
+    assert max(sizes) < 130
+
+    stored = predict(matrix, store.raw_models.read(), SHAPE)
+    staged = fit_and_predict(matrix, SHAPE, boosting, ["origin"], stages=[5, 37])
+    columns = ("series_id", "origin", "predictions")
+    assert rows(staged.where("iterations = 37"), *columns) == rows(stored, *columns)
+
+    def held_out_loss(forecasts):
+        days = table_of(forecasts.where("series_id = 'long' AND split = 'test'"), "origin")
+        return np.linalg.norm(np.stack(days.predictions) - np.stack(days.targets))
+
+    whole = fit_and_predict(matrix, SHAPE, BOOSTING, ["origin", "split", "targets"])
+    assert held_out_loss(stored) < 1.05 * held_out_loss(whole)
 
 
 def test_unusable_settings_of_one_series_stop_no_other(matrix):
