@@ -8,7 +8,7 @@ series a few successive trees search at once. Leaf values are always fitted tree
 current, full residuals, so no tree can raise the training loss.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -40,25 +40,27 @@ class Model(NamedTuple):
     split_thresholds: np.ndarray
     leaves: np.ndarray
 
-    def leaf_sums(self, features: np.ndarray, first_tree: int = 0) -> np.ndarray:
+    def predict(self, features: np.ndarray, stages: Sequence[int] = ()) -> np.ndarray:
+        """Predictions by stage, row and horizon: after each number of trees, or after all."""
         n_trees, n_leaves, horizons = self.leaves.shape
         bits = 1 << np.arange(self.split_features.shape[1], dtype=np.int16)[:, None]
         columns, leaves = np.ascontiguousarray(features.T), self.leaves.reshape(-1, horizons)
-        total = np.zeros((len(features), horizons))
-        step = max(PREDICTION_CELLS // len(features), 1)
-        for start in range(first_tree, n_trees, step):
-            trees = np.arange(start, min(start + step, n_trees))
-            passed = columns[self.split_features[trees]] > self.split_thresholds[trees, :, None]
-            numbers = (passed * bits).sum(axis=1, dtype=np.int16) + trees[:, None] * n_leaves
-            total += leaves.take(numbers, axis=0).sum(axis=0, dtype=float)
-        return total
+        ends, step = stages or [n_trees], max(PREDICTION_CELLS // len(features), 1)
+        totals = np.zeros((len(ends), len(features), horizons))
+        for total, first, end in zip(totals, [0, *ends], ends):
+            for start in range(first, end, step):
+                trees = np.arange(start, min(start + step, end))
+                passed = columns[self.split_features[trees]] > self.split_thresholds[trees, :, None]
+                numbers = (passed * bits).sum(axis=1, dtype=np.int16) + trees[:, None] * n_leaves
+                total += leaves.take(numbers, axis=0).sum(axis=0, dtype=float)
+        return self.base + self.scale * totals.cumsum(axis=0)
 
 
 def boost(
     features: np.ndarray,
     targets: np.ndarray,
     depth: int,
-    stages: Iterable[int],
+    stages: Sequence[int],
     learning_rate: float,
     seed: int,
 ) -> Iterator[Model]:

@@ -31,8 +31,7 @@ from hourcast.session import materialize, task_count
 from hourcast.settings import BY_SERIES, Boosting, ForecastShape
 
 _FITTED = pa.schema([("n_origins", pa.int64()), ("fit_seconds", pa.int32()), *MODEL_COLUMNS])
-_PREDICTIONS = pa.schema({"predictions": pa.list_(pa.float64())})
-_STAGE = pa.schema([*_PREDICTIONS, ("iterations", pa.int32()), ("fit_seconds", pa.int32())])
+_PREDICTED = pa.schema({"predictions": pa.list_(pa.float64()), "iterations": pa.int32()})
 _TRAINING_COLUMNS = ("origin", "tree_depth", "iterations", "features", "targets")
 
 # Fits differ in length, so each core gets several tasks to even that out.
@@ -55,7 +54,7 @@ def fit_models(
     labels = [*keys, *keep, "shard"]
     dealt = _deal(matrix, _long_series(matrix, keys, boosting), keys)
     rows = _only(_with_settings(dealt, shape, boosting), *labels, *_TRAINING_COLUMNS)
-    schema = _extended(rows.select(*labels).drop(*_FITTED.names), _FITTED)
+    schema = _extended(rows.select(*labels), _FITTED)
     arrow_schema = to_arrow_schema(schema)
 
     def fit(group: pa.Table) -> pa.Table:
@@ -70,20 +69,25 @@ def fit_models(
 
 
 def predict(
-    matrix: DataFrame, models: DataFrame, shape: ForecastShape, keys: Sequence[str] = BY_SERIES
+    matrix: DataFrame,
+    models: DataFrame,
+    shape: ForecastShape,
+    keys: Sequence[str] = BY_SERIES,
+    stages: Sequence[int] = (),
 ) -> DataFrame:
-    """Add raw `predictions` to the rows of each series that has stored `models`; drop the rest."""
-    schema = _extended(matrix, _PREDICTIONS)
+    """Add raw `predictions` to the rows of each series that has stored `models`; drop the rest.
+
+    With ascending `stages`, a row appears once for each such number of `iterations`.
+    """
+    matrix = matrix.drop(*_PREDICTED.names)
+    labels, schema = matrix.columns, _extended(matrix, _PREDICTED)
     arrow_schema = to_arrow_schema(schema)
 
     def apply(group: pa.Table, stored: pa.Table) -> pa.Table:
         if not len(group) or not len(stored):
             return arrow_schema.empty_table()
-        features = as_matrix(group["features"])
-        shards = map(model_from_row, stored.sort_by("fitted_on").to_pylist())
-        total = sum(model.base + model.scale * model.leaf_sums(features) for model in shards)
-        kept = group.select(arrow_schema.names[:-1]).columns
-        return pa.table([*kept, as_lists(total / len(stored))], schema=arrow_schema)
+        shards = [model_from_row(row) for row in stored.sort_by("fitted_on").to_pylist()]
+        return _predicted(group, labels, shards, stages).cast(arrow_schema)
 
     sizes = models.groupBy(*keys).agg(F.count("*").alias("shards"))
     long = _unless_empty(sizes.where("shards > 1"))
@@ -132,23 +136,20 @@ def _evaluate_in_place(
     """Predict in the task that fits, so that the trees never travel."""
     labels = [*keys, *keep]
     rows = _only(_with_settings(matrix, shape, boosting), *labels, "split", *_TRAINING_COLUMNS)
-    schema = _extended(rows.select(*labels), _STAGE)
+    schema = _extended(rows.select(*labels), _PREDICTED).add("fit_seconds", "integer")
     arrow_schema = to_arrow_schema(schema)
 
     def evaluate(group: pa.Table) -> pa.Table:
-        started = time.monotonic()
+        started, seconds = time.monotonic(), []
         group = group.sort_by("origin")
         splits = group["split"].to_numpy()
         if set(splits) in ({"train"}, {"test"}):
             return arrow_schema.empty_table()
-        features, kept = as_matrix(group["features"]), group.select(labels).columns
-        results, sums, summed = [], 0.0, 0
         for model in _boost(group.filter(splits != "test"), boosting, stages):
-            sums, summed = sums + model.leaf_sums(features, first_tree=summed), len(model.leaves)
-            counts = [np.full(len(group), n, np.int32) for n in (summed, _seconds_since(started))]
-            predictions = as_lists(model.base + model.scale * sums)
-            results.append(pa.table([*kept, predictions, *counts], schema=arrow_schema))
-        return pa.concat_tables(results)
+            longest, seconds = model, [*seconds, _seconds_since(started)]
+        predicted = _predicted(group, labels, [longest], stages)
+        times = pa.array(np.repeat(seconds, len(group)))
+        return predicted.append_column("fit_seconds", times).cast(arrow_schema)
 
     groups = _grouped(rows, keys, _FITTING_TASKS_PER_CORE)
     return groups.applyInArrow(_isolated(evaluate, keys, arrow_schema), schema)
@@ -161,14 +162,19 @@ def _evaluate_in_shards(
     keys: Sequence[str],
     stages: list[int],
 ) -> DataFrame:
+    """Fit and predict in two steps. A stage is charged its share of the shards' fitting time."""
     scorable = measured(matrix.where("split != 'train'").select(*keys).distinct())
-    rows = _with_settings(matrix.join(scorable, list(keys), "semi"), shape, boosting)
+    rows = materialize(matrix.join(scorable, list(keys), "semi"))
+    training = rows.where("split != 'test'")
     if stages:
-        rows = rows.withColumn("iterations", F.explode(F.lit(stages)))
-    trial = [*keys, "iterations"]
-    models = materialize(fit_models(rows.where("split != 'test'"), shape, boosting, keys=trial))
-    times = measured(models.groupBy(*trial).agg(F.max("fit_seconds").alias("fit_seconds")))
-    return predict(rows, models, shape, trial).join(times, trial)
+        training = training.withColumn("iterations", F.lit(stages[-1]))
+    models = materialize(fit_models(training, shape, boosting, keys=keys))
+    pace = F.expr("sum(fit_seconds) / greatest(max(iterations), 1) AS pace")
+    return (
+        predict(rows, models, shape, keys, stages)
+        .join(measured(models.groupBy(*keys).agg(pace)), list(keys))
+        .withColumn("fit_seconds", F.expr("int(pace * iterations)"))
+    )
 
 
 def _long_series(matrix: DataFrame, keys: Sequence[str], boosting: Boosting) -> DataFrame | None:
@@ -207,7 +213,8 @@ def _grouped(rows: DataFrame, keys: Sequence[str], tasks_per_core: int = 1) -> G
 
 
 def _extended(rows: DataFrame, added: pa.Schema) -> StructType:
-    return StructType([*rows.schema, *from_arrow_schema(added)]).toNullable()
+    """The schema of `rows` followed by `added`. A setting that is also a key appears once."""
+    return StructType([*rows.drop(*added.names).schema, *from_arrow_schema(added)]).toNullable()
 
 
 def _isolated(task: Callable, keys: Sequence[str], schema: pa.Schema) -> Callable:
@@ -230,5 +237,19 @@ def _boost(rows: pa.Table, boosting: Boosting, stages: Sequence[int] = ()) -> It
     return boost(features, targets, depth, lengths, boosting.learning_rate, boosting.seed)
 
 
+def _predicted(
+    rows: pa.Table, labels: Sequence[str], models: Sequence[Model], stages: Sequence[int]
+) -> pa.Table:
+    """The `labels` of the rows with the models' mean prediction, once per stage."""
+    features, kept = as_matrix(rows["features"]), rows.select(labels)
+    means = sum(model.predict(features, stages) for model in models) / len(models)
+    lengths = np.repeat(stages or [len(models[0].leaves)], len(rows))
+    return (
+        pa.concat_tables([kept] * len(means))
+        .append_column("predictions", as_lists(np.concatenate(means)))
+        .append_column("iterations", pa.array(lengths))
+    )
+
+
 def _seconds_since(started: float) -> int:
     return int(time.monotonic() - started)

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hourcast.plans import cycle, training
+from hourcast.plans import cycle, training, tuning
 from hourcast.plans.artifacts import Artifacts, publish_models
 from hourcast.plans.forecasting import backcast, forecast_next_day
 from hourcast.settings import Boosting, ForecastShape, Recipe, SearchGrid
@@ -105,6 +105,20 @@ def test_trials_are_upserted_and_equal_a_lone_run(inputs, finished):
     assert rows(lone.by_horizon.groupBy("n_train", "n_test").count()) == [(47, 29, 4 * 24)]
 
 
+def test_a_search_handles_split_series_and_an_unusable_depth(inputs, store):
+    recipe = replace(RECIPE, boosting=replace(RECIPE.boosting, origins_per_task=50))
+    grid = replace(GRID, tree_depths=(2, 99))
+    series, processes, calendar = inputs.series(), inputs.config(), inputs.calendar()
+    trials = tuning.tune(series, processes, calendar, store, VERSION, grid, recipe)
+    sales = trials.where("series_id = 'sales'")
+    assert rows(sales, "tree_depth", "iterations", "status", "is_best") == [
+        (2, 3, "ok", False),
+        (2, 40, "ok", True),
+        (99, 3, "failed", False),
+        (99, 40, "failed", False),
+    ]
+
+
 def test_published_models_reproduce_a_full_fit(inputs, finished):
     stored = finished[0].full_fit_scores.read().where("series_id = 'sales'")
     (depth,) = rows(stored, "tree_depth")[0]

@@ -42,10 +42,6 @@ def matrix(facts, calendar):
     return materialize(with_split(supervised_matrix(facts, calendar), instant(SPLIT)))
 
 
-def fitted_values(model, features):
-    return model.base + model.scale * model.leaf_sums(features)
-
-
 @settings(max_examples=40, deadline=None, database=None, derandomize=True)
 @given(st.integers(1, 60), st.integers(1, 7), st.sampled_from([1e-9, 1, 1e40]), st.integers(0, 99))
 def test_more_trees_never_raise_the_training_loss(n_rows, depth, size, seed):
@@ -53,7 +49,7 @@ def test_more_trees_never_raise_the_training_loss(n_rows, depth, size, seed):
     features = random.integers(0, 4, (n_rows, 5)) * 1.0
     targets = random.normal(size=(n_rows, 3)) * size
     losses = [
-        np.sum((fitted_values(model, features) - targets) ** 2)
+        np.sum((model.predict(features)[0] - targets) ** 2)
         for model in boost(features, targets, depth, [0, 1, 13, 40], 0.3, seed)
     ]
     assert losses[0] == pytest.approx(targets.var(axis=0).sum() * n_rows)
@@ -64,7 +60,7 @@ def test_trees_learn_an_interaction():
     features = np.random.default_rng(0).integers(0, 2, (200, 6)) * 1.0
     targets = np.c_[features[:, 0] * features[:, 3], 1 - features[:, 1]] * 10
     (model,) = boost(features, targets, 3, [150], 0.1, 25)
-    np.testing.assert_allclose(fitted_values(model, features), targets, atol=0.01)
+    np.testing.assert_allclose(model.predict(features)[0], targets, atol=0.01)
 
 
 def test_a_stage_a_lone_fit_and_a_stored_model_predict_the_same(matrix, store):
@@ -89,18 +85,18 @@ def test_a_model_depends_on_its_seed_but_not_on_row_order_or_other_series(matrix
 
 
 def test_a_long_series_is_split_between_tasks_and_uses_every_day(spark, facts, store):
-    long = frame(spark, FACTS, hourly("long", "2023-01-01", business_volumes("2023-01-01", 420)))
-    calendar = frame(spark, "nonworking_days", weekends("2023-01-01", 420))
+    start, days = "2000-06-01", 9_000
+    long = frame(spark, FACTS, hourly("long", start, business_volumes(start, days)))
+    calendar = frame(spark, "nonworking_days", weekends(start, days))
     matrix = materialize(with_split(supervised_matrix(facts.union(long), calendar), instant(SPLIT)))
-    boosting = replace(BOOSTING, origins_per_task=100)
 
-    store.raw_models.overwrite(fit_models(matrix.where("split = 'train'"), SHAPE, boosting))
+    store.raw_models.overwrite(fit_models(matrix.where("split = 'train'"), SHAPE, BOOSTING))
     sizes = [n for (n,) in rows(store.raw_models.read().where("series_id = 'long'"), "n_origins")]
-    assert (len(sizes), sum(sizes)) == (4, 395)
-    assert max(sizes) < 130
+    assert sum(sizes) == (SPLIT - date.fromisoformat(start)).days - 1
+    assert len(sizes) == 3 and max(sizes) < BOOSTING.origins_per_task
 
     stored = predict(matrix, store.raw_models.read(), SHAPE)
-    staged = fit_and_predict(matrix, SHAPE, boosting, ["origin"], stages=[5, 37])
+    staged = fit_and_predict(matrix, SHAPE, BOOSTING, ["origin"], stages=[5, 37])
     columns = ("series_id", "origin", "predictions")
     assert rows(staged.where("iterations = 37"), *columns) == rows(stored, *columns)
 
