@@ -66,6 +66,11 @@ class Run:
     def feed(self, table: str) -> DataFrame:
         return read_stream(self.spark, table, self.options.feed, self.options.files_per_batch)
 
+    def require_published(self, table: Table) -> None:
+        """A stream started too early would use up its input and produce nothing."""
+        if artifacts.missing_versions(table, [self.version]):
+            raise SystemExit(f"version {self.version} has not been published")
+
     def started_from(self) -> datetime:
         return self.options.started_from or midnight(date(self.as_of.year, 1, 1))
 
@@ -390,6 +395,7 @@ def _stream_incidents(run: Run) -> None:
 @job("stream-verdicts", *STREAM)
 def _stream_verdicts(run: Run) -> None:
     """Flag unusual facts as they arrive, against the month's profile."""
+    run.require_published(run.store.profiles)
     feed, calendar = run.feed("hourly_series"), run.inputs.calendar()
     rule = artifacts.Artifacts.load(run.store, run.version).recipe.outliers
     query = monitoring.stream_verdicts(
@@ -408,6 +414,7 @@ def _stream_scores(run: Run) -> None:
 @job("stream-forecasts", *STREAM)
 def _stream_forecasts(run: Run) -> None:
     """Forecast each day of the month as soon as the day before is complete."""
+    run.require_published(run.store.models)
     feed, calendar = run.feed("hourly_series"), run.inputs.calendar()
     query = monitoring.stream_forecasts(feed, calendar, run.store, run.version, run.options.every)
     query.awaitTermination()
@@ -454,10 +461,10 @@ def _import(run: Run) -> DataFrame | None:
 
 @job("superseded")
 def _superseded(run: Run) -> None:
-    """List the folders that the store no longer uses, for a retention policy to act on."""
+    """List the paths that the store no longer uses, for a retention policy to act on."""
     for table in run.store.tables().values():
-        for folder in table.superseded():
-            print(folder)
+        for path in table.superseded() + table.old_pointers():
+            print(path)
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -5,6 +5,8 @@ logarithm of its ratio to the typical volume of the hours before the origin. The
 feature, which lets a single-output learner predict a whole day.
 """
 
+import math
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
@@ -17,6 +19,9 @@ from hourcast.settings import Boosting
 
 POOLED_BOOSTING = Boosting(tree_depth=8, iterations=5, learning_rate=0.3)
 
+# Every level of every tree is a pass over all tasks, so they should not be tiny.
+_MIN_ORIGINS_PER_TASK = 500
+
 _ORIGIN = ("series_id", "origin")
 _CALENDAR = ("weekend", "month", "weekday")
 
@@ -28,9 +33,10 @@ _FEATURES = (*_CALENDAR, "horizon", "level", "same_hour", "nearby_hours", *_STRE
 
 def fit_pooled(matrix: DataFrame, boosting: Boosting = POOLED_BOOSTING) -> GBTRegressionModel:
     """Train on every row of a matrix of 24 lags and 24 horizons."""
-    if matrix.isEmpty():
+    n_origins = matrix.count()
+    if not n_origins:
         raise ValueError("no process has a complete day to train on")
-    tasks = task_count(matrix.sparkSession)
+    tasks = min(task_count(matrix.sparkSession), math.ceil(n_origins / _MIN_ORIGINS_PER_TASK))
     # Split candidates are drawn per partition, so a fixed arrangement makes the fit repeatable.
     arranged = matrix.repartition(tasks, *_ORIGIN).sortWithinPartitions(*_ORIGIN)
     label = "log1p(greatest(fact, 0)) - level AS label"

@@ -1,118 +1,55 @@
 """The tables through which jobs hand over their work, all under one root folder."""
 
-from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourcast.operators.boxcox import BOXCOX_PARAMETERS
-from hourcast.operators.metrics import METRICS
-from hourcast.operators.outliers import PROFILE_COLUMNS
-from hourcast.settings import CALENDAR_FIELDS
-from hourcast.sources.inputs import SCHEMAS
-from hourcast.sources.table import UNPARTITIONED, HourlyTable, StreamOutput, Table
-
-# A blank trial holds only its key, so its version has to be read from the model's name.
-_BY_MODEL_VERSION = "coalesce(regexp_substr(model_name, '[0-9]{8}$'), 'unversioned')"
-_BY_TICKET = "CAST(pmod(xxhash64(ticket_id), 16) AS STRING)"
-
-
-def _typed(names: Sequence[str], sql_type: str) -> str:
-    return ", ".join(f"{name} {sql_type}" for name in names)
-
-
-_HOUR = "series_id STRING, ts TIMESTAMP_NTZ"
-_MODEL = "model_name STRING, series_id STRING"
-_TICKET = """service STRING,
-    started_at TIMESTAMP_NTZ, ended_at TIMESTAMP_NTZ, updated_at TIMESTAMP_NTZ"""
-_CALENDAR = _typed(CALENDAR_FIELDS, "INT")
-_METRICS = _typed(METRICS, "DOUBLE")
-_PLAN = "date_start_plan TIMESTAMP_NTZ, date_end_plan TIMESTAMP_NTZ"
-
-_PROFILES = f"{_CALENDAR}, fact_count BIGINT, {_typed(PROFILE_COLUMNS[1:], 'DOUBLE')}"
-_BOXCOX = _typed(BOXCOX_PARAMETERS, "DOUBLE")
-_TREES = """recipe STRING, tree_depth INT, iterations INT, shard INT, n_origins BIGINT,
-    base ARRAY<DOUBLE>, scale DOUBLE, split_features ARRAY<INT>, split_thresholds ARRAY<DOUBLE>,
-    leaf_bitmap BINARY, leaf_values BINARY"""
-_TRAINING_SETS = f"""origin TIMESTAMP_NTZ, split STRING, {_CALENDAR},
-    rolling_mean DOUBLE, rolling_std DOUBLE, {_BOXCOX},
-    lags ARRAY<DOUBLE>, targets ARRAY<DOUBLE>, actuals ARRAY<DOUBLE>"""
-_HOLDOUT_SCORES = f"""{_MODEL},
-    date_start_train TIMESTAMP_NTZ, date_end_train TIMESTAMP_NTZ,
-    date_start_test TIMESTAMP_NTZ, date_end_test TIMESTAMP_NTZ,
-    tree_depth INT, iterations INT, horizon INT, n_train BIGINT, n_test BIGINT,
-    {_typed([f"{m}_{split}" for split in ("train", "test") for m in METRICS], "DOUBLE")}"""
-_FULL_FIT_SCORES = f"""{_MODEL}, date_start TIMESTAMP_NTZ, date_end TIMESTAMP_NTZ, {_PLAN},
-    tree_depth INT, iterations INT, horizon INT, n BIGINT, {_METRICS}"""
-_LIVE_SCORES = f"{_MODEL}, {_PLAN}, horizon INT, n BIGINT, {_METRICS}"
-_WORKBOOK_ROWS = "file_name STRING, series_id STRING, row_no INT, ts TIMESTAMP_NTZ, fact DOUBLE"
-_WORKBOOK_REJECTS = "file_name STRING, series_id STRING, row_no INT, problem STRING"
-_VERDICTS = f"{_HOUR}, fact DOUBLE, verdict STRING, fact_clean DOUBLE"
-_DAILY_SCORES = """series_id STRING, origin TIMESTAMP_NTZ,
-    mae DOUBLE, mse DOUBLE, mape DOUBLE, r2 DOUBLE"""
-_JOB_STATUS = "job STRING, run STRING, subject STRING, status STRING, detail STRING"
+from hourcast.sources import layout
+from hourcast.sources.table import HourlyTable, StreamOutput, Table
 
 
 class Store:
-    """Names, schemas, keys and partitioning of everything that the jobs keep."""
+    """Everything that the jobs keep. A table's folder appears when it is first written."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark, self.root = spark, root
-        trial_key, score_key = ("model_name", "tree_depth", "iterations"), ("model_name", "horizon")
 
-        self.hourly_series = self._hourly("hourly_series", SCHEMAS["hourly_series"])
-        self.hourly_counts = self._hourly("hourly_counts", f"{_HOUR}, fact BIGINT")
-        self.streamed_counts = self._hourly("streamed_counts", f"{_HOUR}, fact BIGINT")
-        self.streamed_sums = self._hourly(
-            "streamed_sums", f"{_HOUR}, fact BIGINT, n_samples BIGINT, batch_id BIGINT"
-        )
-        self.streamed_forecasts = self._hourly(
-            "streamed_forecasts",
-            f"{_HOUR}, origin TIMESTAMP_NTZ, fact_day_before DOUBLE, predict DOUBLE",
-        )
-        self.verdicts = StreamOutput(spark, f"{root}/verdicts", _VERDICTS)
-        self.daily_scores = StreamOutput(spark, f"{root}/daily_scores", _DAILY_SCORES)
-
-        trials = SCHEMAS["model_trials"]
-        self.model_trials = self.table("model_trials", trials, trial_key, _BY_MODEL_VERSION)
-        self.best_trials = self.table("best_trials", trials, ("model_name",), _BY_MODEL_VERSION)
-        self.holdout_scores = self.table(
-            "holdout_scores", _HOLDOUT_SCORES, score_key, _BY_MODEL_VERSION
-        )
-        self.full_fit_scores = self.table(
-            "full_fit_scores", _FULL_FIT_SCORES, score_key, _BY_MODEL_VERSION
-        )
-        self.live_scores = self.table("live_scores", _LIVE_SCORES, score_key, _BY_MODEL_VERSION)
+        def hourly(name: str, schema: str) -> HourlyTable:
+            return HourlyTable(spark, f"{root}/{name}", schema)
 
-        self.profiles = self._versioned("profiles", _PROFILES)
-        self.models = self._versioned("models", f"{_BOXCOX}, {_TREES}")
-        self.raw_models = self.table("raw_models", f"series_id STRING, {_TREES}")
-        self.training_sets = self._versioned("training_sets", _TRAINING_SETS)
-        self.training_profiles = self._versioned("training_profiles", _PROFILES)
-        self.training_parameters = self._versioned("training_parameters", _BOXCOX)
+        def table(name: str, shape: layout.Layout) -> Table:
+            return Table(spark, f"{root}/{name}", *shape)
 
-        self.tickets = self.table(
-            "tickets", f"ticket_id STRING, {_TICKET}", ("ticket_id",), _BY_TICKET
-        )
-        self.process_incidents = self.table(
-            "process_incidents",
-            f"ticket_id STRING, series_id STRING, {_TICKET}",
-            ("ticket_id", "series_id"),
-            _BY_TICKET,
-        )
+        self.hourly_series = hourly("hourly_series", layout.HOURLY_SERIES)
+        self.hourly_counts = hourly("hourly_counts", layout.HOURLY_COUNTS)
+        self.streamed_counts = hourly("streamed_counts", layout.HOURLY_COUNTS)
+        self.streamed_sums = hourly("streamed_sums", layout.STREAMED_SUMS)
+        self.streamed_forecasts = hourly("streamed_forecasts", layout.STREAMED_FORECASTS)
 
-        self.rejected_operations = self.table(
-            "rejected_operations", f"{SCHEMAS['operations']}, outcome STRING"
-        )
-        self.workbook_rows = self.table("workbook_rows", _WORKBOOK_ROWS)
-        self.workbook_rejects = self.table("workbook_rejects", _WORKBOOK_REJECTS)
-        self.job_status = self.table("job_status", _JOB_STATUS, partition="job || '-' || run")
+        self.verdicts = StreamOutput(spark, f"{root}/verdicts", layout.VERDICTS)
+        self.daily_scores = StreamOutput(spark, f"{root}/daily_scores", layout.DAILY_SCORES)
+
+        self.model_trials = table("model_trials", layout.MODEL_TRIALS)
+        self.best_trials = table("best_trials", layout.BEST_TRIALS)
+        self.holdout_scores = table("holdout_scores", layout.HOLDOUT_SCORES)
+        self.full_fit_scores = table("full_fit_scores", layout.FULL_FIT_SCORES)
+        self.live_scores = table("live_scores", layout.LIVE_SCORES)
+
+        self.profiles = table("profiles", layout.PROFILES)
+        self.models = table("models", layout.MODELS)
+        self.raw_models = table("raw_models", layout.RAW_MODELS)
+        self.training_sets = table("training_sets", layout.TRAINING_SETS)
+        self.training_profiles = table("training_profiles", layout.PROFILES)
+        self.training_parameters = table("training_parameters", layout.TRAINING_PARAMETERS)
 
-    def table(
-        self, name: str, schema: str, key: Sequence[str] = (), partition: str = UNPARTITIONED
-    ) -> Table:
-        return Table(self.spark, f"{self.root}/{name}", schema, key, partition)
+        self.tickets = table("tickets", layout.TICKETS)
+        self.process_incidents = table("process_incidents", layout.PROCESS_INCIDENTS)
+
+        self.rejected_operations = table("rejected_operations", layout.REJECTED_OPERATIONS)
+        self.workbook_rows = table("workbook_rows", layout.WORKBOOK_ROWS)
+        self.workbook_rejects = table("workbook_rejects", layout.WORKBOOK_REJECTS)
+        self.job_status = table("job_status", layout.JOB_STATUS)
 
     def tables(self) -> dict[str, Table]:
         return {name: part for name, part in vars(self).items() if isinstance(part, Table)}
@@ -139,13 +76,6 @@ class Store:
     def has_finished(self, job: str, run: date) -> bool:
         return f"{job}-{_run_label(run)}" in self.job_status.partitions()
 
-    def _versioned(self, name: str, columns: str) -> Table:
-        schema = f"version DATE, series_id STRING, {columns}"
-        return self.table(name, schema, partition="CAST(version AS STRING)")
-
-    def _hourly(self, name: str, schema: str) -> HourlyTable:
-        return HourlyTable(self.spark, f"{self.root}/{name}", schema)
-
 
 def model_partition(version: date) -> str:
     """The partition that holds a version's trials and scores."""

@@ -109,6 +109,12 @@ class Table:
         )
         return sorted(set(found) - in_use)
 
+    def old_pointers(self) -> list[str]:
+        """The pointer files before the latest, which nothing reads any more."""
+        pointers = self._pointers()
+        names = sorted(name for name in pointers.names() if name.endswith(".json"))
+        return [f"{pointers.path}/{name}" for name in names[:-1]]
+
     def _partitioning(self, folders: dict[str, str]) -> str:
         return self._partition
 

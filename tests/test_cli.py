@@ -80,6 +80,11 @@ def test_a_stream_catches_up_and_stops(hourcast, store, small_data_dir, tmp_path
     assert store.streamed_sums.read().count() > 0
 
 
+def test_a_stream_does_not_start_without_its_version(hourcast, tmp_path):
+    with pytest.raises(SystemExit, match="2024-04-01 has not been published"):
+        hourcast("stream-forecasts", "--feed", tmp_path, "--version", "2024-04-15")
+
+
 def test_spreadsheets_reach_the_store(hourcast, tmp_path):
     (tmp_path / "legacy.xlsx").write_bytes(workbook([("t", "n"), (serial(at("2022-05-01")), 7)]))
     merged = hourcast("merge-workbooks", "--folder", tmp_path)

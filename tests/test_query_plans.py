@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hourcast.functions.clock import Period
-from hourcast.operators.lookup import join_lookup
+from hourcast.operators.lookup import join_lookup, measured
 from hourcast.plans.facts import measure_volumes
 from hourcast.queries import cleaning, diagnostics, features
 from hourcast.sources.inputs import Inputs
@@ -52,3 +52,10 @@ def test_a_hot_key_is_spread_when_the_lookup_cannot_be_broadcast(spark, how):
         assert rows(joined) == rows(records.join(lookup, "key", how))
         sizes = [size for _, size in rows(joined.groupBy(F.spark_partition_id()).count())]
     assert max(sizes) < 0.2 * sum(sizes)
+
+
+@pytest.mark.parametrize("max_rows, strategy", [(10, "BroadcastHashJoin"), (9, "SortMergeJoin")])
+def test_a_summary_is_broadcast_only_within_its_bound(spark, max_rows, strategy):
+    joined = spark.range(100).join(measured(spark.range(10), max_rows), "id")
+    assert strategy in plan_of(joined)
+    assert joined.count() == 10

@@ -55,6 +55,7 @@ def test_only_touched_partitions_are_rewritten_and_readers_are_undisturbed(table
     before = table.read()
     table.merge(updates)
     assert [path.rsplit("=")[-1] for path in table.superseded()] == ["2024-02-01"]
+    assert [path.rsplit("/")[-1] for path in table.old_pointers()] == ["000000001.json"]
     assert rows(before) == STORED
 
 
