@@ -52,7 +52,7 @@ def fit_models(
     cannot be fitted is logged and has no row.
     """
     labels = [*keys, *keep, "shard"]
-    dealt = _deal(matrix, _long_series(matrix, keys, boosting), keys)
+    dealt = _deal(matrix, _long_series(matrix, keys, boosting.origins_per_task), keys)
     rows = _only(_with_settings(dealt, shape, boosting), *labels, *_TRAINING_COLUMNS)
     schema = _extended(rows.select(*labels), _FITTED)
     arrow_schema = to_arrow_schema(schema)
@@ -74,10 +74,12 @@ def predict(
     shape: ForecastShape,
     keys: Sequence[str] = BY_SERIES,
     stages: Sequence[int] = (),
+    origins_per_task: int | None = Boosting.origins_per_task,
 ) -> DataFrame:
     """Add raw `predictions` to the rows of each series that has stored `models`; drop the rest.
 
-    With ascending `stages`, a row appears once for each such number of `iterations`.
+    With ascending `stages`, a row appears once for each such number of `iterations`. A caller who
+    knows that every series has few rows passes `origins_per_task=None` and saves counting them.
     """
     matrix = matrix.drop(*_PREDICTED.names)
     labels, schema = matrix.columns, _extended(matrix, _PREDICTED)
@@ -89,8 +91,7 @@ def predict(
         shards = [model_from_row(row) for row in stored.sort_by("fitted_on").to_pylist()]
         return _predicted(group, labels, shards, stages).cast(arrow_schema)
 
-    sizes = models.groupBy(*keys).agg(F.count("*").alias("shards"))
-    long = _unless_empty(sizes.where("shards > 1"))
+    long = _long_series(matrix, keys, origins_per_task) if origins_per_task else None
     rows = _deal(matrix, long, keys).withColumn("features", feature_vector(shape))
     copies = (
         _with_shard_count(_only(models, *keys, "shard", *MODEL_COLUMNS.names), long, keys)
@@ -116,7 +117,7 @@ def fit_and_predict(
     greatest. A series with nothing but `train` rows, or nothing but `test` rows, is left out.
     """
     stages = sorted(set(stages))
-    long = _long_series(matrix, keys, boosting)
+    long = _long_series(matrix, keys, boosting.origins_per_task)
     if long is None:
         return _evaluate_in_place(matrix, shape, boosting, keep, keys, stages)
     short_rows, long_rows = (matrix.join(long, list(keys), how) for how in ("anti", "semi"))
@@ -171,20 +172,17 @@ def _evaluate_in_shards(
     models = materialize(fit_models(training, shape, boosting, keys=keys))
     pace = F.expr("sum(fit_seconds) / greatest(max(iterations), 1) AS pace")
     return (
-        predict(rows, models, shape, keys, stages)
+        predict(rows, models, shape, keys, stages, boosting.origins_per_task)
         .join(measured(models.groupBy(*keys).agg(pace)), list(keys))
         .withColumn("fit_seconds", F.expr("int(pace * iterations)"))
     )
 
 
-def _long_series(matrix: DataFrame, keys: Sequence[str], boosting: Boosting) -> DataFrame | None:
+def _long_series(matrix: DataFrame, keys: Sequence[str], per_task: int) -> DataFrame | None:
     """The series that need several tasks, with their number of `shards`; None if none does."""
-    shards = F.ceil(F.count("*") / boosting.origins_per_task).alias("shards")
-    return _unless_empty(matrix.groupBy(*keys).agg(shards).where("shards > 1"))
-
-
-def _unless_empty(summary: DataFrame) -> DataFrame | None:
-    return None if summary.isEmpty() else measured(summary)
+    shards = F.ceil(F.count("*") / per_task).alias("shards")
+    long = matrix.groupBy(*keys).agg(shards).where("shards > 1")
+    return None if long.isEmpty() else measured(long)
 
 
 def _with_shard_count(rows: DataFrame, long: DataFrame | None, keys: Sequence[str]) -> DataFrame:

@@ -78,9 +78,14 @@ class Artifacts:
         shape = recipe.shape if with_targets else replace(recipe.shape, horizons=0)
         return model_matrix(pack_cleaned(facts, shape), calendar, self.models.where("shard = 0"))
 
-    def forecast(self, matrix: DataFrame) -> DataFrame:
-        """Add `predictions`, as volumes, to the origins of each process that has a model."""
-        return with_volumes(predict(matrix, self.models, self.recipe.shape), self.recipe.rounding)
+    def forecast(self, matrix: DataFrame, few_origins: bool = False) -> DataFrame:
+        """Add `predictions`, as volumes, to the origins of each process that has a model.
+
+        `few_origins` promises that no process has enough of them to need several tasks.
+        """
+        per_task = None if few_origins else self.recipe.boosting.origins_per_task
+        raw = predict(matrix, self.models, self.recipe.shape, origins_per_task=per_task)
+        return with_volumes(raw, self.recipe.rounding)
 
 
 def write_version(table: Table, version: date, rows: DataFrame) -> None:

@@ -53,7 +53,8 @@ def stream_forecasts(
     def forecast(days: DataFrame, _: int) -> None:
         facts = flatten_horizons(days, ["series_id"], fact="fact")
         needed = artifacts.for_processes(days)
-        forecasts = needed.forecast(needed.matrix(facts, calendar, with_targets=False))
+        matrix = needed.matrix(facts, calendar, with_targets=False)
+        forecasts = needed.forecast(matrix, few_origins=True)
         hours = flatten_horizons(
             forecasts, ["series_id", "origin"], predict="predictions", fact_day_before="recorded"
         )

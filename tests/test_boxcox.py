@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from hourcast.functions.boxcox import boxcox, inverse_boxcox
 from hourcast.operators.boxcox import fit_boxcox
+from hourcast.queries.cleaning import outputs_as_counts
 from tests.brute_force import assert_is_best_exponent
 from tests.support import FACTS, frame, hourly, rows, table_of
 
@@ -61,3 +62,13 @@ def test_inverse_outside_its_domain(spark):
     outputs = frame(spark, "y DOUBLE", [(None,), (2.0,), (3.0,)])
     inverses = outputs.select(y, inverse_boxcox(-y, 7.0, 0.5), inverse_boxcox(y, 7.0, -0.5))
     assert rows(inverses) == [(None, None, None), (2, -7, None), (3, -7, None)]
+
+
+def test_outputs_become_whole_volumes_or_null(spark):
+    outputs = frame(spark, "i INT, y DOUBLE", list(enumerate([-3.0, 1.4, 2.0, None])))
+    assert rows(outputs_as_counts(outputs, const=1.0)) == [
+        (0, 0, 0, 0, 0),
+        (1, 10, 3, 1, 2),
+        (2, None, 6, 3, 3),
+        (3, None, None, None, None),
+    ]
