@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from hourcast.functions.clock import from_epoch_seconds, whole_seconds
 from hourcast.operators.calendar import with_calendar
-from hourcast.operators.lookup import join_lookup
+from hourcast.operators.lookup import Lookup, join_lookups
 from hourcast.operators.operations import (
     OperationContext,
     arrived_too_late,
@@ -52,7 +52,7 @@ def arrival_delays(operations: DataFrame, config: DataFrame, accuracy: int = 5_0
     """Quantiles of each counted process's delay in seconds, and the rows the lookback misses."""
     timed, processes = operations.where("ts IS NOT NULL"), processes_in_mode(config, "count")
     totals = (
-        join_lookup(timed, processes, "series_id", "inner", spread_by=["ts"])
+        join_lookups(timed, Lookup(processes, "series_id"), spread_by=["ts"])
         .withColumn("delay", whole_seconds(F.col("loaded_at") - local_time()))
         .groupBy("series_id")
         .agg(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourcast.functions.clock import HOUR, Period, hour_number, instant
-from hourcast.operators.lookup import join_lookup, measured
+from hourcast.operators.lookup import Lookup, join_lookups, measured
 from hourcast.operators.metrics import scored_hours
 from hourcast.session import materialize
 from hourcast.settings import LOOKBACK_HOURS
@@ -27,7 +27,7 @@ def recent_incidents(
     """Ticket versions written during the lookback, once for each row that maps their service."""
     is_recent = Period(as_of - lookback_hours * HOUR).covers("updated_at")
     recent = incidents.where(Period(started_from).covers("started_at") & is_recent)
-    matched = join_lookup(recent, dependencies, "service", "inner", spread_by=["ticket_id"])
+    matched = join_lookups(recent, Lookup(dependencies, "service"), spread_by=["ticket_id"])
     return matched.select("ticket_id", "series_id", "service", "started_at", "ended_at")
 
 
@@ -41,7 +41,7 @@ def latest_versions(incidents: DataFrame) -> DataFrame:
 def with_dependent_processes(tickets: DataFrame, dependencies: DataFrame) -> DataFrame:
     """One row per ticket and distinct process that depends on its service."""
     dependents = dependencies.select("service", "series_id").dropna().distinct()
-    return join_lookup(tickets, dependents, "service", "inner", spread_by=["ticket_id"])
+    return join_lookups(tickets, Lookup(dependents, "service"), spread_by=["ticket_id"])
 
 
 def volume_impact(

@@ -1,18 +1,30 @@
 """Joins of many rows to few. A side is broadcast only after its size has been checked."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourcast.session import materialize
+from hourcast.session import materialize, task_count
 
 # About 50 MB for the narrow rows that summaries have.
 MAX_BROADCAST_ROWS = 500_000
 
-# The lookup is copied until its copies weigh about a quarter of the records, within these limits.
-_COPY_SHARE = 4
-_MIN_SALTS, _MAX_SALTS = 4, 64
+# No other key can hold more than a hundredth of the records.
+_HOT_KEYS = 100
+_BYTES_TO_FIND_HOT_KEYS = 10_000_000
+
+# A stream's hot keys are not known in advance, so all its keys get a few salts.
+_STREAM_SALTS = 4
+
+
+class Lookup(NamedTuple):
+    """A table to join on `key`. `how` is `inner`, `left` or `left_semi`."""
+
+    table: DataFrame
+    key: str
+    how: str = "inner"
 
 
 def measured(summary: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -26,27 +38,36 @@ def measured(summary: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFram
     return F.broadcast(summary) if summary.count() <= max_rows else summary.hint("merge")
 
 
-def join_lookup(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str, spread_by: Sequence[str]
-) -> DataFrame:
-    """An inner, left or semi join of raw records, a third of which may share one key.
+def join_lookups(records: DataFrame, *lookups: Lookup, spread_by: Sequence[str]) -> DataFrame:
+    """Join raw records, a third of which may share one key, to each lookup in turn.
 
-    A lookup within the session's broadcast threshold is broadcast, and the rows stay where they
-    are. A larger one is salted: each key's rows are dealt, by their `spread_by` columns, to
-    several copies of its lookup rows. That also works for streams and for sessions in which
-    adaptive execution would not split the key.
+    A lookup within the session's broadcast threshold is broadcast, and the records stay where
+    they are. A larger one is shuffled, with its hot keys salted: their records are dealt to all
+    tasks by the `spread_by` columns, and only their lookup rows are copied.
     """
-    lookup_bytes = _estimated_bytes(lookup)
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    if lookup_bytes <= settings.autoBroadcastJoinThreshold():
-        return rows.join(F.broadcast(lookup), key, how)
-
-    affordable = 0 if rows.isStreaming else _estimated_bytes(rows) // (_COPY_SHARE * lookup_bytes)
-    salts = min(max(affordable, _MIN_SALTS), _MAX_SALTS)
-    # The partition number separates even exact copies of one row.
-    salt = F.pmod(F.hash(*spread_by, F.spark_partition_id()), F.lit(salts))
-    copies = lookup.withColumn("salt", F.expr(f"explode(sequence(0, {salts - 1}))"))
-    return rows.withColumn("salt", salt).join(copies, [key, "salt"], how).drop("salt")
+    spark, joined = records.sparkSession, records
+    threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    for table, key, how in lookups:
+        if _estimated_bytes(table) <= threshold:
+            joined = joined.join(F.broadcast(table), key, how)
+        else:
+            salts = _salts_per_key(records, key)
+            # The partition number separates even exact copies of one record.
+            salt = F.pmod(F.hash(*spread_by, F.spark_partition_id()), salts)
+            copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+            joined = joined.withColumn("salt", salt).join(copies, [key, "salt"], how).drop("salt")
+    return joined
+
+
+def _salts_per_key(records: DataFrame, key: str) -> Column:
+    """Many for null and the commonest keys, else 1. The choice affects balance, never results."""
+    if records.isStreaming:
+        return F.lit(_STREAM_SALTS)
+    share = min(_BYTES_TO_FIND_HOT_KEYS / _estimated_bytes(records), 1.0)
+    counts = records.select(key).dropna().sample(share, seed=0).groupBy(key).count()
+    hot = [row[key] for row in counts.orderBy(F.desc("count"), key).take(_HOT_KEYS)]
+    is_hot = F.col(key).isNull() | F.col(key).isin(hot)
+    return F.when(is_hot, task_count(records.sparkSession)).otherwise(1)
 
 
 def _estimated_bytes(rows: DataFrame) -> int:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourcast.functions.clock import add_hours, hour_number, hour_start
-from hourcast.operators.lookup import join_lookup
+from hourcast.operators.lookup import Lookup, join_lookups
 from hourcast.settings import LOOKBACK_HOURS, CountingRule
 
 OPERATION_KEY = ("series_id", "ts", "event_id")
@@ -50,9 +50,12 @@ def arrived_too_late(lookback_hours: int = LOOKBACK_HOURS) -> Column:
 def qualifying_operations(operations: DataFrame, context: OperationContext) -> DataFrame:
     """The rows of a table or stream that pass every rule, each once, with `offset_hours`."""
     processes = processes_in_mode(context.config, "count", "excluded_kinds")
-    rows = operations.where(F.col("ts").isNotNull() & _has_counted_code(context.rule))
-    rows = join_lookup(rows, context.counted_parents(), "parent_id", "left_semi", OPERATION_KEY)
-    rows = join_lookup(rows, processes, "series_id", "inner", OPERATION_KEY)
+    rows = join_lookups(
+        operations.where(F.col("ts").isNotNull() & _has_counted_code(context.rule)),
+        Lookup(context.counted_parents(), "parent_id", "left_semi"),
+        Lookup(processes, "series_id"),
+        spread_by=OPERATION_KEY,
+    )
     return rows.where(_has_counted_kind()).drop("excluded_kinds")
 
 
@@ -79,8 +82,8 @@ def label_rejections(operations: DataFrame, context: OperationContext) -> DataFr
         .when(F.col("in_category").isNull(), "no_parent")
         .when(~F.col("in_category"), "category")
     )
-    rows = join_lookup(operations, parents, "parent_id", "left", OPERATION_KEY)
-    rows = join_lookup(rows, processes, "series_id", "left", OPERATION_KEY)
+    lookups = Lookup(parents, "parent_id", "left"), Lookup(processes, "series_id", "left")
+    rows = join_lookups(operations, *lookups, spread_by=OPERATION_KEY)
     return rows.select(*operations.columns, outcome.alias("outcome"))
 
 

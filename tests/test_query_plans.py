@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hourcast.functions.clock import Period
-from hourcast.operators.lookup import join_lookup, measured
+from hourcast.operators.lookup import Lookup, join_lookups, measured
 from hourcast.plans.facts import measure_volumes
 from hourcast.queries import cleaning, diagnostics, features
 from hourcast.sources.inputs import Inputs
@@ -44,12 +44,12 @@ def test_latest_points_are_limited_before_the_shuffle(spark, data_dir):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_a_hot_key_is_spread_when_the_lookup_cannot_be_broadcast(spark, how):
     records = spark.range(60_000).selectExpr("id", "IF(id % 2 = 0, 0, nullif(id % 150, 7)) AS key")
-    lookup = spark.range(100).selectExpr("id AS key", "id * 2 AS detail")
-    assert "BroadcastHashJoin" in plan_of(join_lookup(records, lookup, "key", how, ["id"]))
+    lookup = Lookup(spark.range(100).selectExpr("id AS key", "id * 2 AS detail"), "key", how)
+    assert "BroadcastHashJoin" in plan_of(join_lookups(records, lookup, spread_by=["id"]))
     with configured(spark, NO_BROADCAST):
-        joined = join_lookup(records, lookup, "key", how, ["id"])
+        joined = join_lookups(records, lookup, spread_by=["id"])
         assert "Broadcast" not in plan_of(joined)
-        assert rows(joined) == rows(records.join(lookup, "key", how))
+        assert rows(joined) == rows(records.join(*lookup))
         sizes = [size for _, size in rows(joined.groupBy(F.spark_partition_id()).count())]
     assert max(sizes) < 0.2 * sum(sizes)
 
