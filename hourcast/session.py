@@ -21,6 +21,10 @@ STARTUP_SETTINGS = {
 # These give way to whatever the cluster or the submitter has set.
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # An hourly row takes about 3 bytes on disk, so Spark's usual sizes make too few tasks.
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Split the partitions of a hot join key even where that costs a later shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A day of operation ids is held as streaming state, which must not live on the heap.

@@ -7,7 +7,6 @@ import pytest
 
 from hourcast.cli import JOBS, build_parser, main
 from hourcast.queries.volumes import EXAMPLE_TEMPLATES
-from hourcast.sources.store import Store
 from tests.support import at, embedded_database_url, rows, serial, workbook
 
 
@@ -32,11 +31,6 @@ def hourcast(spark, small_data_dir, home):
     return run
 
 
-@pytest.fixture(scope="module")
-def store(spark, home):
-    return Store(spark, str(home / "store"))
-
-
 def test_every_job_is_described(capsys):
     with pytest.raises(SystemExit):
         build_parser().parse_args(["--help"])
@@ -61,7 +55,9 @@ def test_the_scheduled_jobs_hand_over_through_the_store(hourcast):
         "backcast --scores",
         "backfill --first-day 2024-03-01 --last-day 2024-03-02",
         "catch-up --start 2024-02-28",
+        "evaluate --strict --by-horizon --history-from 2024-01-05",
         "incident-impact",
+        "incidents",
         "naive-forecast --dry-run",
         "preview-facts --end 2024-03-05",
         "query split_summary",
@@ -74,10 +70,21 @@ def test_a_job_gives_a_result(hourcast, command):
     assert hourcast(*command.split()).count() > 0
 
 
-def test_a_stream_catches_up_and_stops(hourcast, store, small_data_dir, tmp_path):
-    shutil.copy(f"{small_data_dir}/metric_samples.parquet", tmp_path)
-    hourcast("stream-sums", "--feed", tmp_path)
-    assert store.streamed_sums.read().count() > 0
+@pytest.mark.parametrize(
+    "job, feed, table",
+    [
+        ("stream-counts", "operations", "streamed_counts"),
+        ("stream-forecasts", "hourly_series", "streamed_forecasts"),
+        ("stream-incidents", "incidents", "process_incidents"),
+        ("stream-scores", "hourly_series", "daily_scores"),
+        ("stream-sums", "metric_samples", "streamed_sums"),
+        ("stream-verdicts", "hourly_series", "verdicts"),
+    ],
+)
+def test_a_stream_catches_up_and_stops(hourcast, small_data_dir, tmp_path, job, feed, table):
+    shutil.copy(f"{small_data_dir}/{feed}.parquet", tmp_path)
+    hourcast(job, "--feed", tmp_path)
+    assert hourcast("show", table).count() > 0
 
 
 def test_a_stream_does_not_start_without_its_version(hourcast, tmp_path):

@@ -1,7 +1,11 @@
+import subprocess
+import sys
 from unittest.mock import Mock
 
 import pytest
+from pyspark import cloudpickle
 
+from hourcast.kernels.unit_root import p_value
 from hourcast.session import concurrently, materialize, scratch_folder, shared_folder
 
 
@@ -38,3 +42,12 @@ def test_concurrent_actions_keep_their_order_and_their_errors(spark):
     assert concurrently(spark, spark.range(2).count, spark.range(5).count) == [2, 5]
     with pytest.raises(ZeroDivisionError):
         concurrently(spark, spark.range(2).count, lambda: 1 / 0)
+
+
+def test_task_code_runs_without_importing_the_package(tmp_path):
+    worker = (
+        "import pickle, sys; print(pickle.load(sys.stdin.buffer)(3), 'hourcast' in sys.modules)"
+    )
+    shipped = cloudpickle.dumps(p_value)
+    output = subprocess.check_output([sys.executable, "-c", worker], input=shipped, cwd=tmp_path)
+    assert output.split() == [b"1.0", b"False"]
