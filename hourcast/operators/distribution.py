@@ -1,57 +1,20 @@
 """Histograms and kernel densities of each process's volumes, computed from value frequencies."""
 
-from collections.abc import Mapping
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourcast.operators.boxcox import fit_boxcox
 from hourcast.operators.lookup import measured
+from hourcast.operators.quantiles import exact_quantiles
 from hourcast.operators.series import value_frequencies
 from hourcast.session import materialize
 
 DENSITY_POINTS = 200
 
-# Values within about 1% of each other share a band.
-_BANDS_PER_E_FOLD = 100
-
 # All kernels beyond their reach together add less than this share of a single kernel's peak.
 _NEGLIGIBLE_DENSITY = 1e-17
 
 
-def exact_quantiles(values: DataFrame, probabilities: Mapping[str, float]) -> DataFrame:
-    """`n` and the named, linearly interpolated quantiles of each process's value frequencies.
-
-    No series is sorted whole: counts per band of similar values show which bands hold the
-    wanted ranks, and only those are put in order.
-    """
-    banded = values.withColumn("band", F.expr(f"floor(asinh(fact) * {_BANDS_PER_E_FOLD})"))
-    series = Window.partitionBy("series_id")
-    ranks = {name: f"({p!r}D * (n - 1))" for name, p in probabilities.items()}
-    holds_a_rank = " OR ".join(
-        f"(below <= ceil({rank}) AND floor({rank}) < below + size)" for rank in ranks.values()
-    )
-    bands = (
-        banded.groupBy("series_id", "band")
-        .agg(F.sum("weight").alias("size"))
-        .withColumn("below", F.sum("size").over(series.orderBy("band")) - F.col("size"))
-        .withColumn("n", F.sum("size").over(series))
-        .where(holds_a_rank)
-    )
-    in_band = Window.partitionBy("series_id", "band").orderBy("fact")
-    ranked = banded.join(measured(bands), ["series_id", "band"]).withColumn(
-        "through", F.col("below") + F.sum("weight").over(in_band)
-    )
-
-    def interpolated(rank: str) -> str:
-        lower = f"min(IF(through > floor({rank}), fact, NULL))"
-        upper = f"min(IF(through > ceil({rank}), fact, NULL))"
-        return f"{lower} + ({upper} - {lower}) * ({rank} - floor({rank}))"
-
-    quantiles = [F.expr(interpolated(rank)).alias(name) for name, rank in ranks.items()]
-    return ranked.groupBy("series_id", "n").agg(*quantiles)
-
-
 def histogram(facts: DataFrame) -> DataFrame:
     """Counts in the non-empty ones of equal-width bins. A fact on an edge goes to the upper bin.
 

@@ -2,6 +2,7 @@
 
 Quantiles are exact and linearly interpolated. A group holds one process's comparable hours, so
 the calendar bounds it whatever the volume of raw data: at most 31 facts a year by default.
+Coarser groups, such as all working days, hold much of a series and are never gathered.
 """
 
 from collections.abc import Sequence
@@ -11,6 +12,10 @@ from pyspark.sql import functions as F
 
 from hourcast.functions.numeric import round_score, round_whole
 from hourcast.operators.calendar import with_calendar
+from hourcast.operators.lookup import measured
+from hourcast.operators.quantiles import exact_quantiles
+from hourcast.operators.series import value_frequencies
+from hourcast.session import materialize
 from hourcast.settings import BY_SERIES, PROFILE_QUANTILES, PROFILE_STATISTICS, OutlierRule
 
 PROFILE_COLUMNS = tuple(f"fact_{name}" for name in PROFILE_STATISTICS)
@@ -18,6 +23,9 @@ PROFILE_COLUMNS = tuple(f"fact_{name}" for name in PROFILE_STATISTICS)
 _REPORTED_WIDTHS = (1.5, 1.2)
 _REPORTED_QUANTILE_BANDS = (("q1", "q99"), ("q2", "q98"))
 
+# Any one of these keeps a group to a year of facts, or to a few hundred from each year.
+_NARROW_FIELDS = frozenset({"year", "week", "hour"})
+
 
 def seasonal_profile(
     facts: DataFrame,
@@ -27,10 +35,12 @@ def seasonal_profile(
 ) -> DataFrame:
     """Count, mean and quantiles of each group of comparable hours."""
     group = [*keys, *group_by]
+    labelled = with_calendar(facts, calendar, group_by)
+    if _NARROW_FIELDS.isdisjoint(group):
+        return _coarse_profile(labelled, group)
+    # Exact quantiles need every value, so aggregating before the shuffle would save nothing.
     return (
-        with_calendar(facts, calendar, group_by)
-        # Exact quantiles need every value, so aggregating before the shuffle would save nothing.
-        .repartition(*group)
+        labelled.repartition(*group)
         .groupBy(*group)
         .agg(
             F.count("fact").alias("fact_count"),
@@ -108,9 +118,23 @@ def outlier_report(
     )
 
 
+def _coarse_profile(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+    values = materialize(value_frequencies(rows, group))
+    means = values.groupBy(*group).agg(F.expr("sum(weight * double(fact)) / sum(weight) AS mean"))
+    return (
+        exact_quantiles(values, PROFILE_QUANTILES, group)
+        .withColumnRenamed("n", "count")
+        .join(means, list(group))
+        .selectExpr(*group, *(f"{name} AS fact_{name}" for name in PROFILE_STATISTICS))
+    )
+
+
 def _with_group_statistics(
     rows: DataFrame, group: Sequence[str], statistics: set[str], fit_on: Column | None = None
 ) -> DataFrame:
+    if _NARROW_FIELDS.isdisjoint(group):
+        profile = _coarse_profile(rows if fit_on is None else rows.where(fit_on), group)
+        return rows.join(measured(profile), list(group), "left")
     window = Window.partitionBy(*group)
     value = F.col("fact") if fit_on is None else F.when(fit_on, F.col("fact"))
     quantiles = {name: p for name, p in PROFILE_QUANTILES.items() if name in statistics}

@@ -6,6 +6,7 @@ import pytest
 from hourcast.kernels.unit_root import p_value
 from hourcast.operators import distribution, stationarity
 from hourcast.operators.ordering import CHUNK_ROWS
+from hourcast.operators.quantiles import exact_quantiles
 from hourcast.operators.series import value_frequencies
 from hourcast.plans.diagnostics import DIAGNOSTICS, diagnose, diagnostic_table
 from tests.brute_force import direct_adf, direct_density, unit_root_fit
@@ -63,7 +64,7 @@ def test_differencing(facts, chunk_rows):
 
 def test_quantiles_are_exact(facts):
     probabilities = {"a": 0.0, "b": 0.25, "c": 0.5, "d": 0.99, "e": 1.0}
-    result = rows(distribution.exact_quantiles(value_frequencies(facts), probabilities))
+    result = rows(exact_quantiles(value_frequencies(facts), probabilities))
     assert len(result) == len(SERIES)
     for name, _, *quantiles in result:
         expected = np.quantile(SERIES[name], list(probabilities.values()))
