@@ -1,5 +1,6 @@
 """Forecasters trained on recorded facts, with no cleaning or transform, to compare against."""
 
+import logging
 from datetime import date
 
 from pyspark.ml.regression import GBTRegressionModel
@@ -17,6 +18,8 @@ from hourcast.session import materialize
 from hourcast.settings import Boosting, ForecastShape, Recipe
 from hourcast.sources.store import Store
 
+log = logging.getLogger(__name__)
+
 
 def fit_store_and_predict(
     facts: DataFrame,
@@ -85,15 +88,26 @@ def forecast_pooled(
 ) -> DataFrame:
     """Train one model on all processes before `split`, save it, and forecast later days with it.
 
-    `model_path` must not exist yet. `is_new` marks the processes that the model never saw.
+    `model_path` must not exist yet. `is_new` marks the processes that the model never saw. If no
+    process has a day to train on, there is no model, and each forecast repeats the day before.
     """
     matrix = materialize(with_split(supervised_matrix(facts, calendar), instant(split)))
-    training = matrix.where("split = 'train'")
-    fit_pooled(training, boosting).save(model_path)
-    forecasts = predict_pooled(matrix.where("split = 'test'"), GBTRegressionModel.load(model_path))
+    training, test = matrix.where("split = 'train'"), matrix.where("split = 'test'")
+    if training.isEmpty():
+        log.warning("no complete day before %s to train on; repeating the day before", split)
+        forecasts = _repeat_day_before(test)
+    else:
+        fit_pooled(training, boosting).save(model_path)
+        forecasts = predict_pooled(test, GBTRegressionModel.load(model_path))
     known = training.select("series_id", F.lit(False).alias("is_new")).distinct()
     return (
         forecasts.join(known, "series_id", "left")
         .fillna({"is_new": True})
         .select("series_id", "ts", "is_new", "fact", "predict")
     )
+
+
+def _repeat_day_before(matrix: DataFrame) -> DataFrame:
+    days = matrix.withColumn("day_before", F.reverse("lags"))
+    hours = flatten_horizons(days, ["series_id"], fact="targets", predict="day_before")
+    return hours.withColumn("predict", to_count(F.col("predict")))

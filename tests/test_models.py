@@ -140,3 +140,11 @@ def test_the_pooled_model_serves_a_process_it_never_saw(facts, calendar, tmp_pat
     forecasts = experiments.forecast_pooled(facts, calendar, SPLIT, str(tmp_path / "model"))
     assert rows(forecasts.where("is_new").groupBy("series_id").count()) == [("new", 8 * 24)]
     assert relative_errors(forecasts)[["small", "huge", "new"]].max() < 0.1
+
+
+def test_without_a_training_day_the_pooled_forecast_repeats_the_last(spark, calendar, tmp_path):
+    young = frame(spark, FACTS, hourly("new", "2024-02-05", [-1, 2.5] * 12 + [7] * 24))
+    forecasts = experiments.forecast_pooled(young, calendar, SPLIT, str(tmp_path / "model"))
+    hours = table_of(forecasts, "ts")
+    assert hours.predict.tolist() == [0, 2] * 12
+    assert hours.is_new.all() and (hours.fact == 7).all()
