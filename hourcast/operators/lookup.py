@@ -1,19 +1,26 @@
 """Joins of many rows to few. A side is broadcast only after its size has been checked."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Hashable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
-from hourcast.session import materialize, task_count
+from hourcast.session import concurrently, materialize, task_count
 
 # About 50 MB for the narrow rows that summaries have.
 MAX_BROADCAST_ROWS = 500_000
 
-# No other key can hold more than a hundredth of the records.
-_HOT_KEYS = 100
-_BYTES_TO_FIND_HOT_KEYS = 10_000_000
+# Lookups can hold texts and lists of any length, so they are bounded in bytes.
+MAX_BROADCAST_BYTES = 128 * 2**20
+_BYTES_PER_ROW, _BYTES_PER_FIELD = 32, 8
+
+# The share of records from which the keys' sizes are judged. It affects balance, never results.
+_KEY_SAMPLE = 0.01
+_SALTS_PER_TASK = 4
 
 # A stream's hot keys are not known in advance, so all its keys get a few salts.
 _STREAM_SALTS = 4
@@ -38,37 +45,75 @@ def measured(summary: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFram
     return F.broadcast(summary) if summary.count() <= max_rows else summary.hint("merge")
 
 
-def join_lookups(records: DataFrame, *lookups: Lookup, spread_by: Sequence[str]) -> DataFrame:
+def join_lookups(
+    records: DataFrame,
+    *lookups: Lookup,
+    spread_by: Sequence[str],
+    max_bytes: int = MAX_BROADCAST_BYTES,
+) -> DataFrame:
     """Join raw records, a third of which may share one key, to each lookup in turn.
 
-    A lookup within the session's broadcast threshold is broadcast, and the records stay where
-    they are. A larger one is shuffled, with its hot keys salted: their records are dealt to all
-    tasks by the `spread_by` columns, and only their lookup rows are copied.
+    A lookup that measures at most `max_bytes` is broadcast, and the records stay where they are.
+    A larger one is shuffled, with its hot keys salted: their records are dealt to several tasks
+    by the `spread_by` columns, and only their lookup rows are copied.
     """
-    spark, joined = records.sparkSession, records
-    threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    for table, key, how in lookups:
-        if _estimated_bytes(table) <= threshold:
-            joined = joined.join(F.broadcast(table), key, how)
+    checks = (partial(_fits_broadcast, lookup.table, max_bytes) for lookup in lookups)
+    joined = records
+    for lookup, fits in zip(lookups, concurrently(records.sparkSession, *checks)):
+        if fits:
+            joined = joined.join(F.broadcast(lookup.table), lookup.key, lookup.how)
         else:
-            salts = _salts_per_key(records, key)
-            # The partition number separates even exact copies of one record.
-            salt = F.pmod(F.hash(*spread_by, F.spark_partition_id()), salts)
-            copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-            joined = joined.withColumn("salt", salt).join(copies, [key, "salt"], how).drop("salt")
+            joined = _salted_join(joined, lookup, _salts_per_key(records, lookup.key), spread_by)
     return joined
 
 
+def hot_keys(records: DataFrame, key: str) -> dict[Hashable, int]:
+    """How many salts each hot key needs, null included: a power of two that follows its share.
+
+    A key is hot if it holds more than one of the equal parts into which the records are to be
+    cut. So there are fewer hot keys than parts, however many records and keys there are.
+    """
+    parts = _SALTS_PER_TASK * task_count(records.sparkSession)
+    sample = records.select(key).sample(_KEY_SAMPLE, seed=0)
+    counts = sample.rollup(key).agg(F.count("*").alias("n"), F.grouping(key).alias("is_total"))
+    largest = counts.orderBy(F.desc("is_total"), F.desc("n"), key).take(parts + 1)
+    needed = {row[key]: parts * row.n / largest[0].n for row in largest[1:]}
+    return {value: 2 ** math.ceil(math.log2(n)) for value, n in needed.items() if n > 1}
+
+
+def _fits_broadcast(table: DataFrame, max_bytes: int) -> bool:
+    """Add up the rows themselves: Spark's estimate goes by files, which can be far smaller."""
+    if table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return False
+    lengths = [
+        F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
+        for field in table.schema
+        if not isinstance(field.dataType, NumericType)
+    ]
+    fixed = F.lit(_BYTES_PER_ROW + _BYTES_PER_FIELD * len(table.columns))
+    (size,) = table.agg(F.sum(sum(lengths, fixed))).first()
+    return (size or 0) <= max_bytes
+
+
 def _salts_per_key(records: DataFrame, key: str) -> Column:
-    """Many for null and the commonest keys, else 1. The choice affects balance, never results."""
     if records.isStreaming:
         return F.lit(_STREAM_SALTS)
-    share = min(_BYTES_TO_FIND_HOT_KEYS / _estimated_bytes(records), 1.0)
-    counts = records.select(key).dropna().sample(share, seed=0).groupBy(key).count()
-    hot = [row[key] for row in counts.orderBy(F.desc("count"), key).take(_HOT_KEYS)]
-    is_hot = F.col(key).isNull() | F.col(key).isin(hot)
-    return F.when(is_hot, task_count(records.sparkSession)).otherwise(1)
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    return max(int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()), 1)
+    hot = hot_keys(records, key)
+    salts = F.when(F.col(key).isNull(), hot.pop(None, 1))
+    for count in sorted(set(hot.values())):
+        salts = salts.when(F.col(key).isin([k for k, n in hot.items() if n == count]), count)
+    return salts.otherwise(1)
+
+
+def _salted_join(
+    records: DataFrame, lookup: Lookup, salts: Column, spread_by: Sequence[str]
+) -> DataFrame:
+    table, key, how = lookup
+    if how == "left_semi":
+        # Repeats of a hot key would each be copied for every salt.
+        table = table.select(key).distinct()
+    # The partition number separates even exact copies of one record.
+    dealt = records.withColumn("salt", F.pmod(F.hash(*spread_by, F.spark_partition_id()), salts))
+    copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    # Without the hint, Spark might still broadcast a table that compresses well.
+    return dealt.join(copies.hint("merge"), [key, "salt"], how).drop("salt")

@@ -39,7 +39,9 @@ def flatten_horizons(forecasts: DataFrame, keep: Sequence[str], **arrays: str) -
     Each keyword names an output column and the per-horizon array that fills it.
     """
     (first_name, first_array), *others = arrays.items()
-    return forecasts.select("*", F.posexplode(first_array).alias("horizon", "element")).select(
+    # Before an inner explode Spark tests the array for emptiness, which computes it twice more.
+    hours = forecasts.select("*", F.posexplode_outer(first_array).alias("horizon", "element"))
+    return hours.where("horizon IS NOT NULL").select(
         *keep,
         "horizon",
         add_hours(F.col("origin"), F.col("horizon")).alias("ts"),

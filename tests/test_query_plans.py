@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from hourcast.functions.clock import Period
-from hourcast.operators.lookup import Lookup, join_lookups, measured
+from hourcast.operators.lookup import Lookup, hot_keys, join_lookups, measured
+from hourcast.operators.series import flatten_horizons
 from hourcast.plans.facts import measure_volumes
 from hourcast.queries import cleaning, diagnostics, features
 from hourcast.sources.inputs import Inputs
@@ -59,3 +60,30 @@ def test_a_summary_is_broadcast_only_within_its_bound(spark, max_rows, strategy)
     joined = spark.range(100).join(measured(spark.range(10), max_rows), "id")
     assert strategy in plan_of(joined)
     assert joined.count() == 10
+
+
+def test_keys_are_salted_in_proportion_to_their_records(spark):
+    key = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 12 != 1 THEN id END AS key"
+    with configured(spark, NO_BROADCAST):
+        assert hot_keys(spark.range(400_000).selectExpr(key), "key") == {-1: 32, None: 8}
+    assert hot_keys(spark.range(0), "id") == {}
+
+
+def test_a_lookup_is_judged_by_its_rows_and_not_by_its_compressed_files(spark, tmp_path):
+    path = str(tmp_path / "lookup")
+    spark.range(200).selectExpr("id", "array(repeat('x', 10000)) AS kinds").write.parquet(path)
+    records, lookup = spark.range(300), Lookup(spark.read.parquet(path), "id")
+    for max_bytes, is_shuffled in [(3_000_000, False), (1_000_000, True)]:
+        joined = join_lookups(records, lookup, spread_by=["id"], max_bytes=max_bytes)
+        assert ("SortMergeJoin" in plan_of(joined)) == is_shuffled
+        assert joined.count() == 200
+
+
+def test_flattening_computes_an_array_once_and_skips_empty_ones(spark):
+    forecasts = spark.range(3).selectExpr(
+        "TIMESTAMP_NTZ '2024-01-01' AS origin",
+        "transform(array_repeat(id, nullif(int(id), 1)), x -> x * 10) AS predictions",
+    )
+    hours = flatten_horizons(forecasts, [], predict="predictions")
+    assert plan_of(hours).count("transform(") == 1
+    assert rows(hours, "horizon", "predict") == [(0, 20), (1, 20)]
