@@ -10,16 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hourcast.functions.clock import Period, floor_hour, midnight, month_start
 from hourcast.operators.incidents import recent_incidents, volume_impact
+from hourcast.operators.operations import OperationContext
 from hourcast.operators.series import of_processes, recorded_facts
 from hourcast.plans import artifacts, cycle, facts, forecasting, ingestion, training, tuning
 from hourcast.plans.diagnostics import diagnose
+from hourcast.plans.experiments import forecast_pooled
 from hourcast.plans.release import release
 from hourcast.plans.scoring import update_live_scores
 from hourcast.queries.catalog import QUERIES, run_query
 from hourcast.session import build_session
 from hourcast.settings import LOOKBACK_HOURS, Recipe, SearchGrid
 from hourcast.sources.database import Database, merge_into, read_table
-from hourcast.sources.inputs import SCHEMAS, Inputs, read_stream
+from hourcast.sources.inputs import SCHEMAS, Inputs, read_backlog, read_stream
 from hourcast.sources.store import Store
 from hourcast.sources.table import Table
 from hourcast.sources.templates import read_templates
@@ -45,6 +47,9 @@ class Run:
         period = Period(self.options.history_from, midnight(self.version))
         return self.store.hourly_series.read_period(period)
 
+    def split(self) -> date:
+        return self.options.split or month_start(self.version, -1)
+
     def grid(self) -> SearchGrid:
         return SearchGrid(tuple(self.options.depths), tuple(self.options.iterations))
 
@@ -66,6 +71,10 @@ class Run:
     def feed(self, table: str) -> DataFrame:
         return read_stream(self.spark, table, self.options.feed, self.options.files_per_batch)
 
+    def operation_feed(self) -> tuple[DataFrame, OperationContext]:
+        backlog = read_backlog(self.spark, "operations", self.options.feed)
+        return self.feed("operations"), self.inputs.operation_context(backlog)
+
     def require_published(self, table: Table) -> None:
         """A stream started too early would use up its input and produce nothing."""
         if artifacts.missing_versions(table, [self.version]):
@@ -300,9 +309,8 @@ def _merge_workbooks(run: Run) -> DataFrame:
 @job("train-workbooks", *WORKBOOKS, RECIPE, SPLIT)
 def _train_workbooks(run: Run) -> DataFrame:
     """Train and score a forecaster on each spreadsheet."""
-    split = run.options.split or month_start(run.version, -1)
     return training.train_from_workbooks(
-        run.workbook_rows(), run.inputs.calendar(), run.store, split, run.options.recipe
+        run.workbook_rows(), run.inputs.calendar(), run.store, run.split(), run.options.recipe
     )
 
 
@@ -323,6 +331,22 @@ def _evaluate(run: Run) -> DataFrame:
     return scores.by_horizon if options.by_horizon else scores.overall
 
 
+@job("prepare", RECIPE, HISTORY, SPLIT)
+def _prepare(run: Run) -> DataFrame:
+    """Store a version's cleaned, transformed and split training table for experiments."""
+    calendar, recipe = run.inputs.calendar(), run.options.recipe
+    return training.prepare_training_set(
+        run.history(), calendar, run.store, run.version, run.split(), recipe
+    )
+
+
+@job("train-pooled", SPLIT, option("--model", "new folder to save the model in", required=True))
+def _train_pooled(run: Run) -> DataFrame:
+    """Train one model for all processes and forecast the test days, also of new processes."""
+    history, calendar = recorded_facts(run.series()), run.inputs.calendar()
+    return forecast_pooled(history, calendar, run.split(), run.options.model)
+
+
 @job("backcast", option("--scores", "show scores per process, not hours", action="store_true"))
 def _backcast(run: Run) -> DataFrame:
     """Replay a published version on the days since it began."""
@@ -366,14 +390,14 @@ def _incident_impact(run: Run) -> DataFrame:
 @job("stream-facts", *STREAM)
 def _stream_facts(run: Run) -> None:
     """Count arriving operations into the stored facts."""
-    feed, context = run.feed("operations"), run.inputs.operation_context()
+    feed, context = run.operation_feed()
     volumes.stream_facts(feed, context, run.store, run.options.every).awaitTermination()
 
 
 @job("stream-counts", *STREAM)
 def _stream_counts(run: Run) -> None:
     """Count arriving operations into a table of their own."""
-    feed, context = run.feed("operations"), run.inputs.operation_context()
+    feed, context = run.operation_feed()
     volumes.stream_counts(feed, context, run.store, run.options.every).awaitTermination()
 
 

@@ -22,7 +22,7 @@ _BYTES_PER_ROW, _BYTES_PER_FIELD = 32, 8
 _KEY_SAMPLE = 0.01
 _SALTS_PER_TASK = 4
 
-# A stream's hot keys are not known in advance, so all its keys get a few salts.
+# Any key of a stream may turn hot later, so each gets at least a few salts.
 _STREAM_SALTS = 4
 
 
@@ -49,13 +49,15 @@ def join_lookups(
     records: DataFrame,
     *lookups: Lookup,
     spread_by: Sequence[str],
+    backlog: DataFrame | None = None,
     max_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Join raw records, a third of which may share one key, to each lookup in turn.
 
     A lookup that measures at most `max_bytes` is broadcast, and the records stay where they are.
     A larger one is shuffled, with its hot keys salted: their records are dealt to several tasks
-    by the `spread_by` columns, and only their lookup rows are copied.
+    by the `spread_by` columns, and only their lookup rows are copied. A stream cannot be counted,
+    so its hot keys are those of `backlog`, a table of the records delivered so far.
     """
     checks = (partial(_fits_broadcast, lookup.table, max_bytes) for lookup in lookups)
     joined = records
@@ -63,7 +65,8 @@ def join_lookups(
         if fits:
             joined = joined.join(F.broadcast(lookup.table), lookup.key, lookup.how)
         else:
-            joined = _salted_join(joined, lookup, _salts_per_key(records, lookup.key), spread_by)
+            salts = _salts_per_key(records, lookup.key, backlog)
+            joined = _salted_join(joined, lookup, salts, spread_by)
     return joined
 
 
@@ -95,14 +98,13 @@ def _fits_broadcast(table: DataFrame, max_bytes: int) -> bool:
     return (size or 0) <= max_bytes
 
 
-def _salts_per_key(records: DataFrame, key: str) -> Column:
-    if records.isStreaming:
-        return F.lit(_STREAM_SALTS)
-    hot = hot_keys(records, key)
+def _salts_per_key(records: DataFrame, key: str, backlog: DataFrame | None) -> Column:
+    known, fewest = (backlog, _STREAM_SALTS) if records.isStreaming else (records, 1)
+    hot = {} if known is None else hot_keys(known, key)
     salts = F.when(F.col(key).isNull(), hot.pop(None, 1))
     for count in sorted(set(hot.values())):
         salts = salts.when(F.col(key).isin([k for k, n in hot.items() if n == count]), count)
-    return salts.otherwise(1)
+    return F.greatest(salts, F.lit(fewest))
 
 
 def _salted_join(

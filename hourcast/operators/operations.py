@@ -14,12 +14,17 @@ OPERATION_KEY = ("series_id", "ts", "event_id")
 
 @dataclass(frozen=True)
 class OperationContext:
-    """The tables and the rule that operations are judged against."""
+    """The tables and the rule that operations are judged against.
+
+    For a stream, `backlog` holds operations delivered earlier. They show which parents and
+    processes are busy enough to need several tasks, and never affect a result.
+    """
 
     config: DataFrame
     parents: DataFrame
     groups: DataFrame
     rule: CountingRule = CountingRule()
+    backlog: DataFrame | None = None
 
     def counted_parents(self) -> DataFrame:
         """The parents that any row puts in a group of the counted category, perhaps repeatedly."""
@@ -55,6 +60,7 @@ def qualifying_operations(operations: DataFrame, context: OperationContext) -> D
         Lookup(context.counted_parents(), "parent_id", "left_semi"),
         Lookup(processes, "series_id"),
         spread_by=OPERATION_KEY,
+        backlog=context.backlog,
     )
     return rows.where(_has_counted_kind()).drop("excluded_kinds")
 

@@ -46,6 +46,13 @@ def supervised_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.supervised_matrix(data.facts(), data.calendar(), shape)
 
 
+def flat_training_table(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Each training and test day with one column per lag and target, for tools without arrays."""
+    data = Snapshot(spark, data_dir, as_of)
+    matrix = features.supervised_matrix(data.facts(), data.calendar())
+    return features.as_scalar_columns(features.with_split(matrix, instant(data.last_month)))
+
+
 def supervised_matrix_custom(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
 ) -> DataFrame:

@@ -45,6 +45,15 @@ WITH {_matrix(24, 24)}
 SELECT series_id, origin, weekend, month, weekday, hour, lags, targets FROM matrix
 """
 
+FLAT_TRAINING_TABLE = f"""
+WITH {_matrix(24, 24)}
+SELECT series_id, origin, weekend, month, weekday, hour,
+       IF(origin >= '2024-02-01', 'test', 'train') AS split,
+       {", ".join(f"lags[{n}] AS lag_{n}" for n in range(1, 25))},
+       {", ".join(f"targets[{n + 1}] AS fact_{n}" for n in range(24))}
+FROM matrix WHERE hour = 0
+"""
+
 SUPERVISED_MATRIX_CUSTOM = f"""
 WITH {_matrix(168, 48)}
 SELECT series_id, origin, IF(origin >= '2024-02-01', 'test', 'train') AS split, weekend,

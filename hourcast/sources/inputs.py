@@ -59,9 +59,9 @@ class Inputs:
             return read_calendar(self.spark, self.calendar_path)
         return self.table("nonworking_days")
 
-    def operation_context(self) -> OperationContext:
+    def operation_context(self, backlog: DataFrame | None = None) -> OperationContext:
         parents, groups = self.table("operation_parents"), self.table("operation_groups")
-        return OperationContext(self.config(), parents, groups, self.counting)
+        return OperationContext(self.config(), parents, groups, self.counting, backlog)
 
 
 def read_stream(
@@ -72,3 +72,8 @@ def read_stream(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
+
+
+def read_backlog(spark: SparkSession, name: str, folder: str) -> DataFrame:
+    """What has been delivered so far into a folder that `read_stream` follows."""
+    return spark.read.schema(SCHEMAS[name]).option("recursiveFileLookup", True).parquet(folder)

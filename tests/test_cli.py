@@ -59,6 +59,7 @@ def test_the_scheduled_jobs_hand_over_through_the_store(hourcast):
         "incident-impact",
         "incidents",
         "naive-forecast --dry-run",
+        "prepare --split 2024-02-10",
         "preview-facts --end 2024-03-05",
         "query split_summary",
         "score",
@@ -92,6 +93,12 @@ def test_a_stream_does_not_start_without_its_version(hourcast, tmp_path):
         hourcast("stream-forecasts", "--feed", tmp_path, "--version", "2024-04-15")
 
 
+def test_the_pooled_model_is_saved_where_asked(hourcast, tmp_path):
+    forecasts = hourcast("train-pooled", "--model", tmp_path / "model", "--split", "2024-03-01")
+    assert rows(forecasts, "ts")[0] == (at("2024-03-01"),)
+    assert (tmp_path / "model" / "metadata").exists()
+
+
 def test_spreadsheets_reach_the_store(hourcast, tmp_path):
     (tmp_path / "legacy.xlsx").write_bytes(workbook([("t", "n"), (serial(at("2022-05-01")), 7)]))
     merged = hourcast("merge-workbooks", "--folder", tmp_path)

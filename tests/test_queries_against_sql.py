@@ -45,6 +45,7 @@ STATEMENTS = {
     diagnostics.value_histogram: diagnostics_sql.VALUE_HISTOGRAM,
     features.calendar_features: features_sql.CALENDAR_FEATURES,
     features.encode_categorical_features: features_sql.ENCODE_CATEGORICAL_FEATURES,
+    features.flat_training_table: features_sql.FLAT_TRAINING_TABLE,
     features.load_series_range: features_sql.LOAD_SERIES_RANGE,
     features.next_origin_features: features_sql.NEXT_ORIGIN_FEATURES,
     features.rolling_features: features_sql.ROLLING_FEATURES,

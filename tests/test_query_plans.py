@@ -69,6 +69,22 @@ def test_keys_are_salted_in_proportion_to_their_records(spark):
     assert hot_keys(spark.range(0), "id") == {}
 
 
+def test_a_stream_spreads_the_keys_that_are_hot_in_its_backlog(spark, tmp_path):
+    feed, sizes = str(tmp_path / "feed"), []
+    spark.range(60_000).selectExpr("id", "IF(id % 10 = 0, id % 1000, 0) AS key").write.parquet(feed)
+    backlog, lookup = spark.read.parquet(feed), Lookup(spark.range(1000).toDF("key"), "key")
+
+    def record_task_sizes(batch, _):
+        sizes.extend(size for _, size in rows(batch.groupBy(F.spark_partition_id()).count()))
+
+    with configured(spark, NO_BROADCAST):
+        stream = spark.readStream.schema(backlog.schema).parquet(feed)
+        joined = join_lookups(stream, lookup, spread_by=["id"], backlog=backlog)
+        writer = joined.writeStream.foreachBatch(record_task_sizes).trigger(availableNow=True)
+        writer.start(checkpointLocation=str(tmp_path / "progress")).awaitTermination()
+    assert sum(sizes) == 60_000 and max(sizes) < 0.2 * sum(sizes)
+
+
 def test_a_lookup_is_judged_by_its_rows_and_not_by_its_compressed_files(spark, tmp_path):
     path = str(tmp_path / "lookup")
     spark.range(200).selectExpr("id", "array(repeat('x', 10000)) AS kinds").write.parquet(path)
