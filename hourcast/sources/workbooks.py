@@ -2,21 +2,26 @@
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from hourcast.functions.clock import add_seconds, hour_number, hour_start
 from hourcast.kernels.xlsx import first_two_columns
+from hourcast.session import task_count
 
 _TIME_PATTERN = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 _DATE_PATTERN = r"\A\d{4}-\d\d-\d\d( \d\d:\d\d:\d\d)?\z"
 
+_LABELS = ("file_name", "series_id", "modified_at")
+_MAX_ROW_NO = 2**31 - 1
+
 # A row without a number stands for its file and says why that could not be read, if so.
 _CELLS = pa.schema(
     {
-        "file_name": pa.string(),
         "row_no": pa.int32(),
         "time_days": pa.float64(),
         "time_text": pa.string(),
@@ -37,34 +42,19 @@ def read_workbooks(spark: SparkSession, folder: str, catalog: DataFrame | None =
     `row_no`, that stands for an unreadable file. A fact that is not a number is null.
     """
     files = _files(spark, folder)
-    if catalog is None:
-        catalog = files.select(
-            "file_name",
-            F.regexp_replace("file_name", r"\.[^.]*$", "").alias("series_id"),
-            F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-        )
+    labelled = _labelled_by_name(files) if catalog is None else _labelled_by_catalog(files, catalog)
     ts = _cell_time(_TIME_PATTERN)
     problem = (
-        F.when(F.col("was_read").isNull(), "empty or missing file")
-        .when(F.col("row_no").isNull(), F.col("problem"))
+        F.when(F.col("row_no").isNull(), F.col("problem"))
         .when(F.expr("time_days IS NULL AND time_text IS NULL"), "no time")
         .when(ts.isNull(), "invalid time")
     )
-    cells = _decode(files).withColumnRenamed("file_name", "stored_as")
-    stored_as = "stored_as" if "stored_as" in catalog.columns else "file_name AS stored_as"
-    return (
-        catalog.selectExpr("file_name", "series_id", "modified_at", stored_as)
-        # Decoded rows are far larger than the files by which Spark would judge them broadcastable.
-        .join(cells.withColumn("was_read", F.lit(True)).hint("merge"), "stored_as", "left")
-        .select(
-            "file_name",
-            "series_id",
-            "modified_at",
-            "row_no",
-            ts.alias("ts"),
-            F.when(F.abs("number") < float("inf"), F.col("number")).alias("fact"),
-            problem.alias("problem"),
-        )
+    return _decode(labelled, *_LABELS).select(
+        *_LABELS,
+        "row_no",
+        ts.alias("ts"),
+        F.when(F.abs("number") < float("inf"), F.col("number")).alias("fact"),
+        problem.alias("problem"),
     )
 
 
@@ -76,7 +66,7 @@ def hourly_values(rows: DataFrame) -> DataFrame:
 def read_calendar(spark: SparkSession, path: str) -> DataFrame:
     """Non-working dates from the first column of a spreadsheet, a CSV file or a Parquet table."""
     if path.lower().endswith(".xlsx"):
-        cells = _decode(_files(spark, path))
+        cells = _decode(_files(spark, path), "file_name")
         # An unreadable calendar must not pass for one without holidays.
         failure = F.raise_error(F.concat(F.lit("cannot read the calendar: "), "problem"))
         day = F.when(F.col("problem").isNull(), _cell_time(_DATE_PATTERN)).otherwise(failure)
@@ -93,30 +83,57 @@ def _files(spark: SparkSession, path: str) -> DataFrame:
     return files.withColumn("file_name", F.substring_index("path", "/", -1))
 
 
-def _decode(files: DataFrame) -> DataFrame:
-    return files.select("file_name", "content").mapInArrow(_decode_files, from_arrow_schema(_CELLS))
+def _labelled_by_name(files: DataFrame) -> DataFrame:
+    return files.withColumns(
+        {
+            "series_id": F.regexp_replace("file_name", r"\.[^.]*$", ""),
+            "modified_at": F.col("modificationTime").cast("timestamp_ntz"),
+        }
+    )
+
+
+def _labelled_by_catalog(files: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Match files while they are compressed, so that their rows never need a shuffle."""
+    stored_as = "stored_as" if "stored_as" in catalog.columns else "file_name AS stored_as"
+    # Decoding is far heavier than the files' size suggests, so Spark must not merge these tasks.
+    tasks = task_count(files.sparkSession)
+    wanted = catalog.selectExpr(*_LABELS, stored_as).repartition(tasks, "stored_as")
+    found = files.selectExpr("file_name AS stored_as", "content").repartition(tasks, "stored_as")
+    return wanted.join(found.hint("merge"), "stored_as", "left")
+
+
+def _decode(files: DataFrame, *labels: str) -> DataFrame:
+    """The rows of cells in each file's `content`, with the file's `labels` on every one."""
+    schema = StructType([*files.select(*labels).schema, *from_arrow_schema(_CELLS)])
+    return files.select(*labels, "content").mapInArrow(_decode_files, schema.toNullable())
 
 
 def _decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
-            try:
-                rows = [_typed_cells(name, *row) for row in first_two_columns(content.as_py())]
-                rows = [row for row in rows if row["row_no"] > 1]
-                problem = None if rows else "no data rows"
-            # Damaged archives and markup surface as many unrelated exception types.
-            except Exception as error:
-                if isinstance(error, MemoryError):
-                    raise
-                problem = f"unreadable file: {type(error).__name__}: {error}"
-            yield pa.RecordBatch.from_pylist(
-                [{"file_name": name, "problem": problem}] if problem else rows, _CELLS
-            )
-
-
-def _typed_cells(file_name: str, row_no: int, time, volume) -> dict:
+        labels = batch.drop_columns("content")
+        for index, content in enumerate(batch["content"]):
+            cells = pa.RecordBatch.from_pylist(_file_rows(content.as_py()), _CELLS)
+            columns = labels.take(np.full(len(cells), index)).columns + cells.columns
+            yield pa.RecordBatch.from_arrays(columns, labels.column_names + cells.column_names)
+
+
+def _file_rows(content: bytes | None) -> list[dict]:
+    if not content:
+        return [{"problem": "empty or missing file"}]
+    try:
+        rows = [_typed_cells(*row) for row in first_two_columns(content)]
+    except MemoryError:
+        raise
+    # Damaged archives and markup surface as many unrelated exception types.
+    except Exception as error:
+        return [{"problem": f"unreadable file: {type(error).__name__}: {error}"}]
+    return [row for row in rows if row["row_no"] > 1] or [{"problem": "no data rows"}]
+
+
+def _typed_cells(row_no: int, time, volume) -> dict:
+    if row_no > _MAX_ROW_NO:
+        raise ValueError(f"impossible row number {row_no}")
     return {
-        "file_name": file_name,
         "row_no": row_no,
         "time_days" if isinstance(time, float) else "time_text": time,
         "number": volume if isinstance(volume, float) else None,

@@ -1,4 +1,6 @@
+import io
 from datetime import date
+from zipfile import ZipFile
 
 import pytest
 from pyspark.errors import PySparkException
@@ -12,6 +14,7 @@ from tests.support import (
     failures,
     frame,
     hourly,
+    plan_of,
     rows,
     serial,
     weekends,
@@ -80,6 +83,26 @@ def test_without_a_catalog_a_file_names_its_process(spark, folder):
     assert rows(loaded, "series_id", "ts", "fact") == [("card payments", NOON, 3)]
 
 
+def test_only_listed_files_are_decoded_and_their_rows_are_not_shuffled(spark, folder):
+    for name in ("listed.xlsx", "other.xlsx"):
+        (folder / name).write_bytes(workbook([HEADER, (serial(NOON), 3)]))
+    loaded = read_workbooks(spark, str(folder), frame(spark, CATALOG, [("listed.xlsx", "a", NOON)]))
+    assert plan_of(loaded).index("MapInArrow") < plan_of(loaded).index("Exchange")
+    assert "Exchange" not in plan_of(read_workbooks(spark, str(folder)))
+    assert rows(loaded) == [("listed.xlsx", "a", NOON, 2, NOON, 3, None)]
+
+
+def test_an_impossible_row_number_spoils_only_its_own_file(spark, folder):
+    sound = workbook([HEADER, (serial(NOON), 3)])
+    (folder / "sound.xlsx").write_bytes(sound)
+    # The damage is made up for this test.
+    with ZipFile(io.BytesIO(sound)) as source, ZipFile(folder / "damaged.xlsx", "w") as damaged:
+        for name in source.namelist():
+            damaged.writestr(name, source.read(name).replace(b'r="2"', b'r="9999999999"'))
+    loaded = read_workbooks(spark, str(folder)).selectExpr("series_id", "fact", "problem IS NULL")
+    assert rows(loaded) == [("damaged", None, False), ("sound", 3, True)]
+
+
 def test_the_newest_file_wins_a_merge(spark, store, folder):
     one, two, three = (at(f"2024-01-05 0{hour}:00") for hour in (1, 2, 3))
     files = {
