@@ -9,11 +9,12 @@ import zlib
 from itertools import pairwise
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourcast.llm import bpe, lines, mixing, simhash, substrings, token_files, warc
+from hourcast.llm import bpe, lines, mixing, pii, quality, simhash, substrings, token_files, warc
 from hourcast.llm.batches import map_batches
+from hourcast.llm.pii_rules import BASE_KINDS
 from hourcast.session import scratch_folder
 
 BYTE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -70,6 +71,24 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per text, the seeds of each kind, and all spans with those that bootstrapping discovered."""
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.stop))
+        return F.array_join(entries, ",")
+
+    return pii.find_personal_data(read_documents(spark, data_dir)).documents.select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS),
+        F.sha2(listed(of_kind(*BASE_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each text without the lines that ten documents or more share."""
     return lines.drop_common_lines(read_documents(spark, data_dir)).select(
@@ -90,3 +109,11 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     sized = mixing.measure(read_documents(spark, data_dir))
     mix = mixing.mix_sources(sized, mixing.cyclic_weights(sized))
     return mix.documents.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text's counts, its perplexity under a model of its language, and whether it is kept."""
+    assessed = quality.assess(read_documents(spark, data_dir))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    scores = ["perplexity", "word_perplexity", "lower_band", "upper_band"]
+    return assessed.select("doc_id", *counts, "base_failed", "kept", *scores)
