@@ -39,14 +39,16 @@ class QualityRules:
 def assess(
     docs: DataFrame, rules: QualityRules = QualityRules(), model: LanguageModel | None = None
 ) -> DataFrame:
-    """For every row: its `text_counts`, `base_failed`, its perplexities and band, and `kept`.
-
-    Texts that are too short or repetitive fail at once, as null and empty ones do. The others go if
-    their `perplexity` is above `upper_band`. They also go below `lower_band`, unless their
-    `word_perplexity` is ordinary: such a text is predictable only because it has copies, which is a
-    matter for deduplication. Bands come from all distinct texts of the same `lang` that did not fail,
-    with null as a language. The model is counted from `docs`, unless one of another corpus is given;
-    then the counts alone decide for languages that it lacks.
+    """For every row: its `text_counts`, `base_failed`, its perplexities and bands, and `kept`.
+
+    Texts that are too short or repetitive fail at once, as null and empty ones do. The others go
+    if their `perplexity` is above `upper_band`, or their `word_perplexity` is outside
+    `word_lower_band` and `word_upper_band`. Only the latter has a lower band, because a good text
+    with many copies has a very low `perplexity`, and copies are a matter for deduplication.
+
+    Bands come from all distinct texts of the same `lang` that did not fail, with null as a
+    language. The model is counted from `docs`, unless that of another corpus is given; the counts
+    alone then decide for languages that it lacks.
     """
     scores = perplexities(docs, model or count_model(docs), counted=model is None)
     is_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
@@ -54,13 +56,17 @@ def assess(
     scored = scored.withColumn("base_failed", (F.col("n_words") < rules.min_words) | is_repetitive)
     scored = stash(scored, "scored")
 
-    lower, upper = _band("perplexity", rules)
-    has_copies = F.col("word_perplexity").between(*_band("word_perplexity", rules))
-    is_outside = (F.col("perplexity") > upper) | (F.col("perplexity") < lower) & ~has_copies
-    kept = ~F.col("base_failed") & ~F.coalesce(is_outside, F.lit(False))
+    lower, upper = _band("word_perplexity", rules)
+    bands = {
+        "upper_band": _band("perplexity", rules)[1],
+        "word_lower_band": lower,
+        "word_upper_band": upper,
+    }
+    inside = "perplexity <= upper_band AND word_perplexity BETWEEN word_lower_band AND word_upper_band"
     return (
         join_salted(scored, _norms(scored), "language", DOCUMENT_KEY)
-        .withColumns({"lower_band": lower, "upper_band": upper, "kept": kept})
+        .withColumns(bands)
+        .withColumn("kept", F.expr(f"NOT base_failed AND ({inside}) IS NOT FALSE"))
         .drop("norms")
     )
 

@@ -115,5 +115,5 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text's counts, its perplexity under a model of its language, and whether it is kept."""
     assessed = quality.assess(read_documents(spark, data_dir))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    scores = ["perplexity", "word_perplexity", "lower_band", "upper_band"]
+    scores = ["perplexity", "word_perplexity", "upper_band", "word_lower_band", "word_upper_band"]
     return assessed.select("doc_id", *counts, "base_failed", "kept", *scores)
