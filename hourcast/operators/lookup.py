@@ -59,7 +59,7 @@ def join_lookups(
     by the `spread_by` columns, and only their lookup rows are copied. A stream cannot be counted,
     so its hot keys are those of `backlog`, a table of the records delivered so far.
     """
-    checks = (partial(_fits_broadcast, lookup.table, max_bytes) for lookup in lookups)
+    checks = (partial(fits_broadcast, lookup.table, max_bytes) for lookup in lookups)
     joined = records
     for lookup, fits in zip(lookups, concurrently(records.sparkSession, *checks)):
         if fits:
@@ -84,7 +84,7 @@ def hot_keys(records: DataFrame, key: str) -> dict[Hashable, int]:
     return {value: 2 ** math.ceil(math.log2(n)) for value, n in needed.items() if n > 1}
 
 
-def _fits_broadcast(table: DataFrame, max_bytes: int) -> bool:
+def fits_broadcast(table: DataFrame, max_bytes: int) -> bool:
     """Add up the rows themselves: Spark's estimate goes by files, which can be far smaller."""
     if table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False
