@@ -5,8 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hourcast.operators.lookup import fits_broadcast
 from hourcast.session import scratch_folder, task_count
 
+MAX_BROADCAST_BYTES = 32 << 20
+
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -26,6 +29,14 @@ def stash(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def stash_lookup(rows: DataFrame, label: str) -> DataFrame:
+    """`stash` results that must meet their texts, which stay where they are if the results measure
+    at most `MAX_BROADCAST_BYTES`. Beyond that, both are shuffled.
+    """
+    rows = stash(rows, label)
+    return F.broadcast(rows) if fits_broadcast(rows, MAX_BROADCAST_BYTES) else rows.hint("merge")
+
+
 def join_salted(
     rows: DataFrame, lookup: DataFrame, key: str, spread: Sequence[str], how: str = "left"
 ) -> DataFrame:

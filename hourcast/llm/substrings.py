@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from hourcast.llm.arrays import Words, as_lists, gaps, groups, offsets_of, ranges, runs
 from hourcast.llm.batches import map_batches, map_blocks, pack, pack_roster, unpack, unpack_roster
-from hourcast.llm.distributed import stash
+from hourcast.llm.distributed import stash_lookup
 from hourcast.llm.documents import DOCUMENT_KEY, join_keyed, keyed
 from hourcast.session import task_count
 
@@ -36,7 +36,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
 
     `kept_text` is the remaining words joined by single spaces. See `repeated_intervals`.
     """
-    marked = join_keyed(keyed(docs), stash(repeated_intervals(docs, window), "intervals"))
+    marked = join_keyed(keyed(docs), stash_lookup(repeated_intervals(docs, window), "intervals"))
     marked = marked.select("doc_id", "text", F.coalesce("intervals", F.array()).alias("intervals"))
     ddl = (
         "doc_id long, n_words long, n_removed long,"
