@@ -1,5 +1,6 @@
 """Vectorised views of a batch of texts, for use inside tasks."""
 
+import string
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -8,11 +9,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-# The bytes with which the UTF-8 form of some Unicode white-space character ends.
-_ENDS_WHITE_SPACE = np.isin(
-    np.arange(256), [*range(0x09, 0x0E), 0x20, *range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF]
+_IS_SPACE, _IS_LETTER, _IS_MARK = (
+    np.isin(np.arange(256), list(characters.encode()))
+    for characters in (string.whitespace, string.ascii_letters, ".,!?;:")
 )
 
+# The last two UTF-8 bytes of each white-space character beyond ASCII.
+_WIDE_SPACE_ENDINGS = [
+    int.from_bytes(chr(code).encode()[-2:]) for code in range(0x80, 0x3001) if chr(code).isspace()
+]
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
@@ -106,35 +112,52 @@ class Words(NamedTuple):
 class PieceEncoder:
     """Encodes texts by encoding each distinct piece once, and remembers the first pieces it met.
 
-    Texts are cut before each space that follows something other than white space. That suits any
-    tokenizer whose tokens never span such a point.
+    Texts are cut where a run of white space begins, and between a letter and a punctuation mark.
+    That suits any tokenizer that treats the two sides of such a point independently. `fold` may
+    give one spelling to pieces that the tokenizer does not tell apart.
     """
 
     MEMORY_BYTES = 32 << 20
 
-    def __init__(self, encode_pieces: Callable[[pa.Array], pa.ListArray]) -> None:
-        self._encode_pieces = encode_pieces
-        self._pieces = pa.array([], pa.binary())
+    def __init__(
+        self,
+        encode_pieces: Callable[[pa.Array], pa.ListArray],
+        fold: Callable[[pa.Array], pa.Array] | None = None,
+    ) -> None:
+        self._encode_pieces, self._fold = encode_pieces, fold
+        self._pieces = pa.array([], pa.string())
         self._tokens = pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         offsets, data = bytes_of(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data == 0x20)
-        is_cut[spaces] = ~_ENDS_WHITE_SPACE[data[spaces - 1]]
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        pieces = as_binary(cuts, data).dictionary_encode()
-        return gather(self._tokens_of(pieces.dictionary), pieces.indices, cuts.searchsorted(offsets))
+        cuts = _piece_cuts(offsets, data)
+        pieces = as_binary(cuts, data).view(pa.string()).dictionary_encode()
+        if self._fold:
+            folded = self._fold(pieces.dictionary).dictionary_encode()
+            tokens = self._tokens_of(folded.dictionary).take(folded.indices)
+        else:
+            tokens = self._tokens_of(pieces.dictionary)
+        return gather(tokens, pieces.indices, cuts.searchsorted(offsets))
 
     def _tokens_of(self, distinct: pa.Array) -> pa.ListArray:
         places = pc.index_in(self._pieces, distinct)
         known = places.drop_null().to_numpy()
         new = np.delete(np.arange(len(distinct)), known)
         new_pieces = distinct.take(new)
-        new_tokens = self._encode_pieces(new_pieces.cast(pa.string()))
+        new_tokens = self._encode_pieces(new_pieces)
         tokens = pa.concat_arrays([self._tokens.filter(places.is_valid()), new_tokens])
         if self._pieces.nbytes + self._tokens.nbytes < self.MEMORY_BYTES:
             self._pieces = pa.concat_arrays([self._pieces, new_pieces])
             self._tokens = pa.concat_arrays([self._tokens, new_tokens])
         return tokens.take(np.concatenate([known, new]).argsort(kind="stable"))
+
+
+def _piece_cuts(offsets: np.ndarray, data: np.ndarray) -> np.ndarray:
+    places = np.flatnonzero(data[1:] < ord("A")) + 1
+    byte, before = data[places], data[places - 1]
+    ending = data[places - 2].astype(np.uint16) << 8 | before
+    follows_space = _IS_SPACE[before] | np.isin(ending, _WIDE_SPACE_ENDINGS)
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[places] = _IS_SPACE[byte] & ~follows_space | _IS_MARK[byte] & _IS_LETTER[before]
+    is_cut[offsets] = True
+    return np.flatnonzero(is_cut)

@@ -5,12 +5,15 @@ each file starts in the stream of all tokens. ORC run-length encodes the integer
 stripe. Row indexes and Bloom filters on `doc_id` let a reader skip to the documents it wants.
 """
 
-from collections.abc import Iterable, Iterator
+import os
+import string
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -61,12 +64,11 @@ def write_tokens(
 
     A null or empty text is stored as `end_id` alone. Null ids come last, and rows that share an id
     follow each other in a fixed order. `wordwise` encodes each distinct word only once; use it for
-    tokenizers that treat a word with its leading space the same wherever it stands.
+    tokenizers that first split texts at white space and punctuation, as `PieceEncoder` does.
     """
     spark, schema = docs.sparkSession, arrow_schema(_STORED)
     limit_batches(spark)
-    encode_texts = partial(_encode_texts, Tokenizer.from_file(tokenizer_file))
-    encoder = per_worker(spark, PieceEncoder(encode_texts).encode if wordwise else encode_texts)
+    encoder = per_worker(spark, _encoder(Tokenizer.from_file(tokenizer_file), wordwise))
 
     def encode_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, shard, written = encoder(), TaskContext.get().partitionId(), np.int64(0)
@@ -111,7 +113,41 @@ def _manifest(spark: SparkSession, path: str) -> DataFrame:
     return sizes.withColumn("shard_start", before)
 
 
+def _encoder(tokenizer: Tokenizer, wordwise: bool) -> Callable[[pa.Array], pa.ListArray]:
+    if not wordwise:
+        return partial(_encode_texts, tokenizer)
+    if _sees_bare_words(tokenizer):
+        return PieceEncoder(partial(_encode_bare_words, tokenizer), _as_bare_words).encode
+    return PieceEncoder(partial(_encode_texts, tokenizer)).encode
+
+
+def _sees_bare_words(tokenizer: Tokenizer) -> bool:
+    """Whether a word of ASCII letters reaches the model in lower case and without white space."""
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    if not (tokenizer.normalizer and tokenizer.pre_tokenizer) or any(map(str.isalpha, added)):
+        return False
+    probe = tokenizer.normalizer.normalize_str(string.whitespace + string.ascii_letters)
+    words = [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(probe)]
+    return words == [string.ascii_letters.lower()]
+
+
+def _as_bare_words(pieces: pa.Array) -> pa.Array:
+    trimmed = pc.ascii_ltrim_whitespace(pieces)
+    return pc.if_else(pc.ascii_is_alpha(trimmed), pc.ascii_lower(trimmed), trimmed)
+
+
+def _encode_bare_words(tokenizer: Tokenizer, pieces: pa.Array) -> pa.ListArray:
+    """Bare words go straight to the library's model, which takes a third of the time."""
+    is_bare, tokenize = pc.ascii_is_alpha(pieces), tokenizer.model.tokenize
+    words = pieces.filter(is_bare).to_numpy(zero_copy_only=False)
+    bare = pa.array([[token.id for token in tokenize(word)] for word in words], pa.list_(pa.int32()))
+    others = _encode_texts(tokenizer, pieces.filter(pc.invert(is_bare)))
+    return pa.concat_arrays([others, bare]).take(pc.sort_indices(pc.sort_indices(is_bare)))
+
+
 def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
+    # Spark already runs a task on every core, so the library's own threads would only compete.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     ids = []
     for first in range(0, len(texts), _TEXTS_PER_CALL):
         some = texts.slice(first, _TEXTS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
