@@ -10,7 +10,7 @@ import string
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hourcast.llm.distributed import stash
+from hourcast.llm.distributed import stash, stash_lookup
 from hourcast.llm.documents import DOCUMENT_KEY, WHITE_SPACE, attach, keyed, let, whole_text
 
 _LINE_KEY = ("hash_high", "hash_low")
@@ -52,7 +52,7 @@ def keep_bitmaps(docs: DataFrame, min_documents: int = 10, keep_first: bool = Fa
     )
     listed = F.array_sort(F.collect_list(F.struct("word", "bits")))
     bitmaps = words.groupBy(*DOCUMENT_KEY).agg(let(listed, _run_length_encoded).alias("keep_bitmap"))
-    return stash(bitmaps, "keep-bitmaps")
+    return stash_lookup(bitmaps, "keep-bitmaps")
 
 
 def _occurrences(docs: DataFrame) -> DataFrame:

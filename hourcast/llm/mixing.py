@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hourcast.llm.distributed import join_salted, stash, with_offsets
+from hourcast.llm.distributed import join_salted, stash, stash_lookup, with_offsets
 from hourcast.llm.documents import DOCUMENT_KEY, group_key, join_keyed, keyed, word_count
 
 # Points are matched to sources cell by cell, which turns a range join into an equi-join.
@@ -113,7 +113,7 @@ def repeat_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     alike = [*DOCUMENT_KEY, "source"]
     counts = mix.documents.where("size > 0").groupBy(*alike).agg(copies, F.count("*").alias("rows"))
     whole = keyed(docs, "source", F.struct("*").alias("row")).drop("text")
-    counted = join_keyed(whole, stash(counts, "copies"), "source")
+    counted = join_keyed(whole, stash_lookup(counts, "copies"), "source")
     # Repeated rows share their copies out in turn. Only they need numbering, and so a shuffle.
     turn = F.row_number().over(Window.partitionBy(*alike).orderBy(F.xxhash64(F.to_json("row")))) - 1
     repeated = counted.where("rows > 1").withColumn("turn", turn)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hourcast.llm.arrays import Words, bytes_of, offsets_of, runs
 from hourcast.llm.batches import map_batches
-from hourcast.llm.distributed import join_salted, stash
+from hourcast.llm.distributed import join_salted, stash, stash_lookup
 from hourcast.llm.documents import DOCUMENT_KEY, WORD, group_key, join_keyed, keyed
 from hourcast.llm.language_model import LanguageModel, count_model, perplexities
 
@@ -75,7 +75,7 @@ def keep_good_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -
     """The rows of `docs` that `assess` keeps, unchanged."""
     rejected = assess(docs, rules).where("NOT kept").select(*DOCUMENT_KEY, "language", "kept")
     whole = keyed(docs, group_key("lang").alias("language"), F.struct("*").alias("row"))
-    marked = join_keyed(whole, stash(rejected.distinct(), "rejected"), "language")
+    marked = join_keyed(whole, stash_lookup(rejected.distinct(), "rejected"), "language")
     return marked.where("kept IS NULL").select("row.*")
 
 

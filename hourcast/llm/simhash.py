@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from hourcast.llm.arrays import Words, as_lists, offsets_of, ranges, runs
 from hourcast.llm.batches import map_batches
 from hourcast.llm.components import connected_components, local_roots
-from hourcast.llm.distributed import join_salted, stash, with_offsets
+from hourcast.llm.distributed import join_salted, stash, stash_lookup, with_offsets
 from hourcast.llm.documents import DOCUMENT_KEY, join_keyed, keyed
 from hourcast.llm.gray_index import GrayForest
 from hourcast.session import task_count
@@ -50,7 +50,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     first = F.min(F.struct(F.isnull("doc_id"), *DOCUMENT_KEY, "rows")).alias("first")
     keepers = distinct.groupBy("component").agg(first).select("first.*").select(*DOCUMENT_KEY, "rows")
     whole = keyed(docs, F.struct("*").alias("row")).drop("text")
-    marked = join_keyed(whole, stash(keepers, "keepers"))
+    marked = join_keyed(whole, stash_lookup(keepers, "keepers"))
     # Only repeated rows have to meet, so the other texts are spared that shuffle.
     one = F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")
     repeated = marked.where("rows > 1").groupBy(*DOCUMENT_KEY).agg(one)
