@@ -3,21 +3,21 @@
 Trees are symmetric: each level applies one test to all its nodes, which regularises well on the
 few hundred days that a process has. Each tree chooses among one random threshold per feature
 (Geurts et al., 2006) and ranks them on a one-dimensional sketch of the residuals (Iosipoi and
-Vakhrushev, 2022), so the search costs the same however many horizons there are. On a short
-series a few successive trees search at once. Leaf values are always fitted tree by tree to the
-current, full residuals, so no tree can raise the training loss.
+Vakhrushev, 2022), so the search costs the same however many horizons there are. Every tree searches
+the residuals that the trees before it left, over all rows. Its leaves are fitted to the full
+residuals, so no tree can raise the training loss.
 """
 
 from collections.abc import Iterator, Sequence
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
 
 MAX_DEPTH = 12
-LEAF_SHRINKAGE = np.float32(1.0)
+LEAF_SHRINKAGE = 1.0
 
-# Limits on the trees that search together, and on their number times the number of rows.
-SEARCH_TREES, SEARCH_CELLS = 10, 4_000
+# How many trees times rows are evaluated in one step.
 PREDICTION_CELLS = 4_000
 
 # Dropping smaller leaf values makes sums of leaves exact, and so independent of their order.
@@ -69,58 +69,51 @@ def boost(
     scale = float(np.abs(targets - base).max())
     if not (np.isfinite(scale) and 1 <= depth <= MAX_DEPTH):
         raise Unfittable(f"targets must be finite and the depth between 1 and {MAX_DEPTH}")
-    residuals = ((targets - base) / (scale or 1.0)).astype(np.float32)
-    batches = _grow(np.ascontiguousarray(features.T), residuals, depth, learning_rate, seed)
-    grown = [next(batches)]
+    trees = _grow(features, (targets - base) / (scale or 1.0), depth, learning_rate, seed)
+    grown = [next(trees)]
     for stage in stages:
-        while len(grown) * len(grown[0][0]) < stage:
-            grown.append(next(batches))
-        yield Model(base, scale, *(np.concatenate(part)[: max(stage, 0)] for part in zip(*grown)))
+        grown.extend(islice(trees, max(stage - len(grown), 0)))
+        chosen, thresholds, leaves = (np.array(part)[: max(stage, 0)] for part in zip(*grown))
+        yield Model(base, scale, chosen, thresholds, leaves * (np.abs(leaves) >= SMALLEST_LEAF))
 
 
 def _grow(
-    columns: np.ndarray, residuals: np.ndarray, depth: int, learning_rate: float, seed: int
+    features: np.ndarray, residuals: np.ndarray, depth: int, learning_rate: float, seed: int
 ) -> Iterator[tuple]:
-    """Yield features, thresholds and leaves of a few trees at a time, using up `residuals`."""
-    n_features, n_rows = columns.shape
-    n_trees = int(np.clip(SEARCH_CELLS // n_rows, 1, SEARCH_TREES))
+    """Yield the features, thresholds and leaves of one tree after another, using up `residuals`."""
+    columns, horizons = np.arange(features.shape[1]), residuals.shape[1]
     random = np.random.default_rng(seed)
-    ordered = np.sort(columns, axis=1)
-    below_maximum = np.maximum((ordered < ordered[:, -1:]).sum(axis=1), 1)
+    ordered = np.sort(features, axis=0)
+    below_maximum = np.maximum((ordered < ordered[-1]).sum(axis=0), 1)
+    cells = np.arange(horizons << depth).reshape(-1, horizons)
     while True:
-        picks = (random.random((n_trees, n_features)) * below_maximum).astype(int)
-        thresholds = ordered[np.arange(n_features), picks]
-        probes = random.standard_normal((n_trees, residuals.shape[1]), dtype=np.float32)
-        sketches = probes @ residuals.T @ residuals @ residuals.T
-        chosen, members = _choose_tests(columns > thresholds[:, :, None], sketches, depth)
-
-        steps = learning_rate / (members.sum(axis=2, keepdims=True) + LEAF_SHRINKAGE)
-        leaves = np.empty((n_trees, 2**depth, residuals.shape[1]), np.float32)
-        for rows_of_leaf, step, values in zip(members, steps, leaves):
-            np.multiply(rows_of_leaf.dot(residuals), step, out=values)
-            residuals -= rows_of_leaf.T.dot(values)
-        leaves *= np.abs(leaves) >= SMALLEST_LEAF
-        yield chosen, thresholds[np.arange(n_trees)[:, None], chosen], leaves
-
-
-def _choose_tests(passed: np.ndarray, sketches: np.ndarray, depth: int) -> tuple:
-    """Pick each tree's tests greedily. Returns them, and a leaf-by-row 0/1 matrix per tree.
-
-    `nodes` holds, for each tree and node, the sketch of the node's rows and a mark on them, so
-    one product sums and counts every child that any of the tests would create.
+        thresholds = ordered[(random.random(len(columns)) * below_maximum).astype(int), columns]
+        sketch = residuals.dot(residuals.dot(random.standard_normal(horizons)).dot(residuals))
+        chosen, leaf_of_row = _choose_tests(features > thresholds, sketch, depth)
+
+        sums = np.bincount(cells.take(leaf_of_row, axis=0).ravel(), residuals.ravel(), cells.size)
+        steps = learning_rate / (np.bincount(leaf_of_row, minlength=len(cells)) + LEAF_SHRINKAGE)
+        leaves = sums.reshape(cells.shape) * steps[:, None]
+        residuals -= leaves.take(leaf_of_row, axis=0)
+        yield chosen, thresholds[chosen], leaves.astype(np.float32)
+
+
+def _choose_tests(passed: np.ndarray, sketch: np.ndarray, depth: int) -> tuple:
+    """Pick a tree's tests greedily, from a histogram per level. Returns them and each row's leaf.
+
+    A row weighs 1 plus its sketch, scaled so that all rows' sketches stay below a half. One
+    histogram then holds both a child's number of rows and, as the fraction, their sum.
     """
-    n_trees, n_features, n_rows = passed.shape
-    trees = np.arange(n_trees)
-    sides = np.stack([~passed, passed], axis=1).astype(np.float32)
-    both_sides = sides.reshape(n_trees, -1, n_rows).mT
-    nodes = np.stack([sketches, np.ones_like(sketches)], axis=1)
-    chosen = np.empty((n_trees, depth), np.int32)
+    n_features = passed.shape[1]
+    weights = (1 + sketch / (4 * np.abs(sketch).sum() or 1)).repeat(n_features)
+    children = passed * n_features + np.arange(n_features)
+    chosen = np.empty(depth, np.int32)
     for level in range(depth):
-        children = nodes.reshape(n_trees, -1, n_rows) @ both_sides
-        sums, counts = children.reshape(n_trees, 2, -1, n_features).swapaxes(0, 1)
-        chosen[:, level] = (sums * sums / (counts + LEAF_SHRINKAGE)).sum(axis=1).argmax(axis=1)
-        parents = nodes.reshape(n_trees, 2, 1, -1, n_rows)
-        # Leaves need only the marks.
-        parents = parents[:, 1:] if level == depth - 1 else parents
-        nodes = parents * sides[trees, :, chosen[:, level]][:, None, :, None]
-    return chosen, nodes.reshape(n_trees, -1, n_rows)
+        n_children = 2 * n_features << level
+        sums = np.bincount(children.ravel(), weights, n_children)
+        counts = np.rint(sums)
+        sums -= counts
+        gains = (sums * sums / (counts + LEAF_SHRINKAGE)).reshape(-1, n_features)
+        chosen[level] = best = np.add.reduce(gains).argmax()
+        children += passed[:, best, None] * n_children
+    return chosen, children[:, 0] // (2 * n_features)

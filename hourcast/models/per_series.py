@@ -1,14 +1,13 @@
 """Many small models in one job: Spark groups origins by series and each task boosts its own.
 
 A training matrix has one row per series and day, whatever the volume of raw records behind it, so
-the work grows with the number of series, versions and trials. A series with more origins than
-`Boosting.origins_per_task` is dealt at random into *shards*. Each shard is boosted by a task of
-its own, and the series' model is their average (Zhang, Duchi and Wainwright, 2013).
+the work grows with the number of series, versions and trials. Each model is one fit on all origins
+of its series. Even ten years of hourly origins take only about 40 MB.
 """
 
 import logging
 import time
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +25,7 @@ from hourcast.models.encoding import (
     model_to_row,
 )
 from hourcast.operators.features import feature_vector
-from hourcast.operators.lookup import measured
-from hourcast.session import materialize, task_count
+from hourcast.session import task_count
 from hourcast.settings import BY_SERIES, Boosting, ForecastShape
 
 _FITTED = pa.schema([("n_origins", pa.int64()), ("fit_seconds", pa.int32()), *MODEL_COLUMNS])
@@ -44,43 +42,42 @@ def fit_models(
     boosting: Boosting,
     keep: Sequence[str] = (),
     keys: Sequence[str] = BY_SERIES,
+    attached: DataFrame | None = None,
 ) -> DataFrame:
-    """Fit each series on all its rows of `matrix`. Returns one row per series and `shard`.
+    """Fit each series on all its rows of `matrix`. Returns one row per series.
 
-    `keep` names columns that are constant within a series and stay with its model. Columns
-    `tree_depth` and `iterations`, where present, override `boosting` per series. A series that
-    cannot be fitted is logged and has no row.
+    `keep` names columns that are constant within a series and stay with its model, and so does the
+    series' one row of `attached`. Columns `tree_depth` and `iterations`, where present, override
+    `boosting` per series. A series that cannot be fitted is logged and has no row.
     """
-    labels = [*keys, *keep, "shard"]
-    dealt = _deal(matrix, _long_series(matrix, keys, boosting.origins_per_task), keys)
-    rows = _only(_with_settings(dealt, shape, boosting), *labels, *_TRAINING_COLUMNS)
-    schema = _extended(rows.select(*labels), _FITTED)
+    labels = [*keys, *keep]
+    rows = _only(_with_settings(matrix, shape, boosting), *labels, *_TRAINING_COLUMNS)
+    extra = [] if attached is None else to_arrow_schema(attached.drop(*keys).schema)
+    schema = _extended(rows.select(*labels), pa.schema([*_FITTED, *extra]))
     arrow_schema = to_arrow_schema(schema)
 
-    def fit(group: pa.Table) -> pa.Table:
+    def fit(group: pa.Table, own: pa.Table) -> pa.Table:
         started = time.monotonic()
+        model = next(_boost(group.sort_by("origin"), keys, boosting), None)
+        if model is None:
+            return arrow_schema.empty_table()
         (row,) = group.select(labels).slice(0, 1).to_pylist()
-        (model,) = _boost(group.sort_by("origin"), boosting)
-        row.update(model_to_row(model), n_origins=len(group), fit_seconds=_seconds_since(started))
-        return pa.Table.from_pylist([row], arrow_schema)
+        row.update(*own.to_pylist(), n_origins=len(group), fit_seconds=_seconds_since(started))
+        return pa.Table.from_pylist([row | model_to_row(model)], arrow_schema)
 
-    groups = _grouped(rows, [*keys, "shard"], _FITTING_TASKS_PER_CORE)
-    return groups.applyInArrow(_isolated(fit, keys, arrow_schema), schema)
+    groups = _grouped(rows, keys, _FITTING_TASKS_PER_CORE)
+    if attached is None:
+        return groups.applyInArrow(lambda group: fit(group, pa.table({})), schema)
+    # Joining afterwards would shuffle the trees, which are far larger. Fresh column identities
+    # let both sides stem from the same table.
+    extras = _grouped(attached.toDF(*attached.columns), keys, _FITTING_TASKS_PER_CORE)
+    return groups.cogroup(extras).applyInArrow(fit, schema)
 
 
 def predict(
-    matrix: DataFrame,
-    models: DataFrame,
-    shape: ForecastShape,
-    keys: Sequence[str] = BY_SERIES,
-    stages: Sequence[int] = (),
-    origins_per_task: int | None = Boosting.origins_per_task,
+    matrix: DataFrame, models: DataFrame, shape: ForecastShape, keys: Sequence[str] = BY_SERIES
 ) -> DataFrame:
-    """Add raw `predictions` to the rows of each series that has stored `models`; drop the rest.
-
-    With ascending `stages`, a row appears once for each such number of `iterations`. A caller who
-    knows that every series has few rows passes `origins_per_task=None` and saves counting them.
-    """
+    """Add raw `predictions` to the rows of each series that has one of `models`; drop the rest."""
     matrix = matrix.drop(*_PREDICTED.names)
     labels, schema = matrix.columns, _extended(matrix, _PREDICTED)
     arrow_schema = to_arrow_schema(schema)
@@ -88,18 +85,12 @@ def predict(
     def apply(group: pa.Table, stored: pa.Table) -> pa.Table:
         if not len(group) or not len(stored):
             return arrow_schema.empty_table()
-        shards = [model_from_row(row) for row in stored.sort_by("fitted_on").to_pylist()]
-        return _predicted(group, labels, shards, stages).cast(arrow_schema)
-
-    long = _long_series(matrix, keys, origins_per_task) if origins_per_task else None
-    rows = _deal(matrix, long, keys).withColumn("features", feature_vector(shape))
-    copies = (
-        _with_shard_count(_only(models, *keys, "shard", *MODEL_COLUMNS.names), long, keys)
-        .withColumnRenamed("shard", "fitted_on")
-        .withColumn("shard", F.expr("explode(sequence(0, shards - 1))"))
-    )
-    by_shard = [*keys, "shard"]
-    return _grouped(rows, by_shard).cogroup(_grouped(copies, by_shard)).applyInArrow(apply, schema)
+        (row,) = stored.to_pylist()
+        return _predicted(group, labels, model_from_row(row)).cast(arrow_schema)
+
+    rows = _grouped(matrix.withColumn("features", feature_vector(shape)), keys)
+    trees = _grouped(_only(models, *keys, *MODEL_COLUMNS.names), keys)
+    return rows.cogroup(trees).applyInArrow(apply, schema)
 
 
 def fit_and_predict(
@@ -109,91 +100,39 @@ def fit_and_predict(
     keep: Sequence[str],
     keys: Sequence[str] = BY_SERIES,
     stages: Sequence[int] = (),
+    test_only: bool = False,
 ) -> DataFrame:
-    """Fit on the rows whose `split` is not `test` and predict all rows, keeping no model.
+    """Fit on the rows whose `split` is not `test`, and predict all rows or the `test_only`.
 
-    Returns `keys`, `keep`, `predictions`, `iterations` and `fit_seconds`. A shorter model is the
-    beginning of a longer one, so `stages` yields several iteration counts for the price of the
-    greatest. A series with nothing but `train` rows, or nothing but `test` rows, is left out.
+    The task that fits also predicts, so the trees never travel. Returns `keys`, `keep`,
+    `predictions`, `iterations`, `fit_seconds` and `n_fitted`, the number of rows learned from. A
+    shorter model is the beginning of a longer one, so `stages` yields several iteration counts for
+    the price of the greatest. A series with only `train` rows, or only `test` rows, is left out.
     """
-    stages = sorted(set(stages))
-    long = _long_series(matrix, keys, boosting.origins_per_task)
-    if long is None:
-        return _evaluate_in_place(matrix, shape, boosting, keep, keys, stages)
-    short_rows, long_rows = (matrix.join(long, list(keys), how) for how in ("anti", "semi"))
-    short = _evaluate_in_place(short_rows, shape, boosting, keep, keys, stages)
-    sharded = _evaluate_in_shards(long_rows, shape, boosting, keys, stages)
-    return short.union(sharded.select(*short.columns))
-
-
-def _evaluate_in_place(
-    matrix: DataFrame,
-    shape: ForecastShape,
-    boosting: Boosting,
-    keep: Sequence[str],
-    keys: Sequence[str],
-    stages: list[int],
-) -> DataFrame:
-    """Predict in the task that fits, so that the trees never travel."""
-    labels = [*keys, *keep]
+    labels, stages = [*keys, *keep], sorted(set(stages))
     rows = _only(_with_settings(matrix, shape, boosting), *labels, "split", *_TRAINING_COLUMNS)
-    schema = _extended(rows.select(*labels), _PREDICTED).add("fit_seconds", "integer")
+    effort = [("fit_seconds", pa.int32()), ("n_fitted", pa.int64())]
+    schema = _extended(rows.select(*labels), pa.schema([*_PREDICTED, *effort]))
     arrow_schema = to_arrow_schema(schema)
 
     def evaluate(group: pa.Table) -> pa.Table:
         started, seconds = time.monotonic(), []
         group = group.sort_by("origin")
         splits = group["split"].to_numpy()
-        if set(splits) in ({"train"}, {"test"}):
+        if set(splits) != {"train"}:
+            for model in _boost(group.filter(splits != "test"), keys, boosting, stages):
+                longest, seconds = model, [*seconds, _seconds_since(started)]
+        if not seconds:
             return arrow_schema.empty_table()
-        for model in _boost(group.filter(splits != "test"), boosting, stages):
-            longest, seconds = model, [*seconds, _seconds_since(started)]
-        predicted = _predicted(group, labels, [longest], stages)
-        times = pa.array(np.repeat(seconds, len(group)))
-        return predicted.append_column("fit_seconds", times).cast(arrow_schema)
-
-    groups = _grouped(rows, keys, _FITTING_TASKS_PER_CORE)
-    return groups.applyInArrow(_isolated(evaluate, keys, arrow_schema), schema)
-
-
-def _evaluate_in_shards(
-    matrix: DataFrame,
-    shape: ForecastShape,
-    boosting: Boosting,
-    keys: Sequence[str],
-    stages: list[int],
-) -> DataFrame:
-    """Fit and predict in two steps. A stage is charged its share of the shards' fitting time."""
-    scorable = measured(matrix.where("split != 'train'").select(*keys).distinct())
-    rows = materialize(matrix.join(scorable, list(keys), "semi"))
-    training = rows.where("split != 'test'")
-    if stages:
-        training = training.withColumn("iterations", F.lit(stages[-1]))
-    models = materialize(fit_models(training, shape, boosting, keys=keys))
-    pace = F.expr("sum(fit_seconds) / greatest(max(iterations), 1) AS pace")
-    return (
-        predict(rows, models, shape, keys, stages, boosting.origins_per_task)
-        .join(measured(models.groupBy(*keys).agg(pace)), list(keys))
-        .withColumn("fit_seconds", F.expr("int(pace * iterations)"))
-    )
+        wanted = group.filter(splits == "test") if test_only else group
+        predicted = _predicted(wanted, labels, longest, stages)
+        return (
+            predicted.append_column("fit_seconds", pa.array(np.repeat(seconds, len(wanted))))
+            .append_column("n_fitted", pa.repeat((splits != "test").sum(), len(predicted)))
+            .cast(arrow_schema)
+        )
 
-
-def _long_series(matrix: DataFrame, keys: Sequence[str], per_task: int) -> DataFrame | None:
-    """The series that need several tasks, with their number of `shards`; None if none does."""
-    shards = F.ceil(F.count("*") / per_task).alias("shards")
-    long = matrix.groupBy(*keys).agg(shards).where("shards > 1")
-    return None if long.isEmpty() else measured(long)
-
-
-def _with_shard_count(rows: DataFrame, long: DataFrame | None, keys: Sequence[str]) -> DataFrame:
-    if long is None:
-        return rows.withColumn("shards", F.lit(1))
-    return rows.join(long, list(keys), "left").withColumn("shards", F.expr("int(nvl(shards, 1))"))
-
-
-def _deal(matrix: DataFrame, long: DataFrame | None, keys: Sequence[str]) -> DataFrame:
-    shard = F.expr("pmod(hash(origin), shards)")
-    return _with_shard_count(matrix, long, keys).withColumn("shard", shard)
+    return _grouped(rows, keys, _FITTING_TASKS_PER_CORE).applyInArrow(evaluate, schema)
 
 
 def _with_settings(matrix: DataFrame, shape: ForecastShape, boosting: Boosting) -> DataFrame:
@@ -215,37 +154,30 @@ def _extended(rows: DataFrame, added: pa.Schema) -> StructType:
     return StructType([*rows.drop(*added.names).schema, *from_arrow_schema(added)]).toNullable()
 
 
-def _isolated(task: Callable, keys: Sequence[str], schema: pa.Schema) -> Callable:
-    """Keep one series' unusable settings or values from failing the job for all others."""
-
-    def run(group: pa.Table) -> pa.Table:
-        try:
-            return task(group)
-        except Unfittable as error:
-            (series,) = group.select(keys).slice(0, 1).to_pylist()
-            logging.getLogger("hourcast").warning("no model for %s: %s", series, error)
-            return schema.empty_table()
-
-    return run
-
-
-def _boost(rows: pa.Table, boosting: Boosting, stages: Sequence[int] = ()) -> Iterator[Model]:
+def _boost(
+    rows: pa.Table, keys: Sequence[str], boosting: Boosting, stages: Sequence[int] = ()
+) -> Iterator[Model]:
+    """Yields nothing for unusable settings or values, so that one series cannot fail the job."""
+    if not len(rows):
+        return
     features, targets = as_matrix(rows["features"]), as_matrix(rows["targets"])
     depth, lengths = rows["tree_depth"][0].as_py(), stages or [rows["iterations"][0].as_py()]
-    return boost(features, targets, depth, lengths, boosting.learning_rate, boosting.seed)
+    try:
+        yield from boost(features, targets, depth, lengths, boosting.learning_rate, boosting.seed)
+    except Unfittable as error:
+        (series,) = rows.select(keys).slice(0, 1).to_pylist()
+        logging.getLogger("hourcast").warning("no model for %s: %s", series, error)
 
 
 def _predicted(
-    rows: pa.Table, labels: Sequence[str], models: Sequence[Model], stages: Sequence[int]
+    rows: pa.Table, labels: Sequence[str], model: Model, stages: Sequence[int] = ()
 ) -> pa.Table:
-    """The `labels` of the rows with the models' mean prediction, once per stage."""
-    features, kept = as_matrix(rows["features"]), rows.select(labels)
-    means = sum(model.predict(features, stages) for model in models) / len(models)
-    lengths = np.repeat(stages or [len(models[0].leaves)], len(rows))
+    """The `labels` of the rows with the model's prediction, once per stage."""
+    by_stage = model.predict(as_matrix(rows["features"]), stages)
     return (
-        pa.concat_tables([kept] * len(means))
-        .append_column("predictions", as_lists(np.concatenate(means)))
-        .append_column("iterations", pa.array(lengths))
+        pa.concat_tables([rows.select(labels)] * len(by_stage))
+        .append_column("predictions", as_lists(np.concatenate(by_stage)))
+        .append_column("iterations", pa.array(np.repeat(stages or [len(model.leaves)], len(rows))))
     )
 
 

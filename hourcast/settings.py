@@ -1,7 +1,7 @@
 """The choices that define what is counted and how a forecaster is built."""
 
 import json
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 BY_SERIES = ("series_id",)
 
@@ -91,16 +91,12 @@ class ForecastShape:
 
 @dataclass(frozen=True)
 class Boosting:
-    """Settings of the gradient-boosted trees.
-
-    A series with more origins than `origins_per_task`, by default 11 years of days, is split.
-    """
+    """Settings of the gradient-boosted trees."""
 
     tree_depth: int = 6
     iterations: int = 100
     learning_rate: float = 0.03
     seed: int = 25
-    origins_per_task: int = 4_096
 
 
 @dataclass(frozen=True)
@@ -127,6 +123,10 @@ class Recipe:
     def __post_init__(self) -> None:
         _require_among((self.rounding,), ("floor", "half_even"), "rounding")
 
+    def prepares_like(self, other: "Recipe") -> bool:
+        """Whether models of both recipes take the same inputs and give the same kind of output."""
+        return replace(other, boosting=self.boosting) == self
+
     def to_json(self) -> str:
         return json.dumps(asdict(self))
 
