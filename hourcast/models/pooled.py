@@ -9,18 +9,21 @@ import math
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourcast.functions.numeric import array_mean, to_count
 from hourcast.operators.series import flatten_horizons
-from hourcast.session import materialize, task_count
+from hourcast.session import materialize
 from hourcast.settings import Boosting
 
 POOLED_BOOSTING = Boosting(tree_depth=8, iterations=5, learning_rate=0.3)
 
-# Every level of every tree is a pass over all tasks, so they should not be tiny.
-_MIN_ORIGINS_PER_TASK = 500
+# Every level of every tree is a pass over all tasks, so they grow with the root of the data.
+_TASKS_PER_ROOT_OF_ORIGINS = 1 / 20
+
+# `_binned` gives fewer values than the first; the learner cannot square more than the second.
+_FEWEST_BINS, _MOST_BINS = 256, 46_340
 
 _ORIGIN = ("series_id", "origin")
 _CALENDAR = ("weekend", "month", "weekday")
@@ -28,16 +31,20 @@ _CALENDAR = ("weekend", "month", "weekday")
 # Stretches of the preceding day whose mean is a feature: the nearest lag and the number of lags.
 _STRETCHES = {"evening": (1, 4), "afternoon": (5, 6), "morning": (11, 7), "night": (18, 7)}
 
-_FEATURES = (*_CALENDAR, "horizon", "level", "same_hour", "nearby_hours", *_STRETCHES)
+_VOLUMES = ("level", "same_hour", "nearby_hours", *_STRETCHES)
 
 
 def fit_pooled(matrix: DataFrame, boosting: Boosting = POOLED_BOOSTING) -> GBTRegressionModel:
-    """Train on every row of a matrix of 24 lags and 24 horizons."""
+    """Train on every row of a matrix of 24 lags and 24 horizons.
+
+    The learner takes its split candidates from as many rows as the square of `maxBins`. With
+    features binned beforehand, that can cover all rows at no cost, so no sample decides a split.
+    """
     n_origins = matrix.count()
     if not n_origins:
         raise ValueError("no process has a complete day to train on")
-    tasks = min(task_count(matrix.sparkSession), math.ceil(n_origins / _MIN_ORIGINS_PER_TASK))
-    # Split candidates are drawn per partition, so a fixed arrangement makes the fit repeatable.
+    # An arrangement that ignores the session keeps even the rounding of sums the same.
+    tasks = math.ceil(math.sqrt(n_origins) * _TASKS_PER_ROOT_OF_ORIGINS)
     arranged = matrix.repartition(tasks, *_ORIGIN).sortWithinPartitions(*_ORIGIN)
     label = "log1p(greatest(fact, 0)) - level AS label"
     examples = materialize(_examples(arranged).selectExpr("features", label))
@@ -47,6 +54,7 @@ def fit_pooled(matrix: DataFrame, boosting: Boosting = POOLED_BOOSTING) -> GBTRe
         stepSize=boosting.learning_rate,
         seed=boosting.seed,
         minInstancesPerNode=20,
+        maxBins=min(max(math.isqrt(24 * n_origins) + 1, _FEWEST_BINS), _MOST_BINS),
     )
     return learner.fit(_vectorized(examples))
 
@@ -79,7 +87,13 @@ def _examples(matrix: DataFrame) -> DataFrame:
     hours = flatten_horizons(_summarised(matrix), keep, fact="targets").selectExpr(
         "*", f"{same} - level AS same_hour", f"{nearby} - level AS nearby_hours"
     )
-    return hours.select("series_id", "ts", "fact", "level", F.array(*_FEATURES).alias("features"))
+    features = F.array(*_CALENDAR, "horizon", *map(_binned, _VOLUMES))
+    return hours.select("series_id", "ts", "fact", "level", features.alias("features"))
+
+
+def _binned(logarithm: str) -> Column:
+    """Fixed bins, about 0.01 wide near zero and a tenth of the value far from it."""
+    return F.rint(10 * F.asinh(8 * F.col(logarithm))) + 0.0
 
 
 def _vectorized(examples: DataFrame) -> DataFrame:

@@ -82,6 +82,7 @@ def forecast_test_days(
 def forecast_pooled(
     facts: DataFrame,
     calendar: DataFrame,
+    store: Store,
     split: date,
     model_path: str,
     boosting: Boosting = POOLED_BOOSTING,
@@ -89,25 +90,22 @@ def forecast_pooled(
     """Train one model on all processes before `split`, save it, and forecast later days with it.
 
     `model_path` must not exist yet. `is_new` marks the processes that the model never saw. If no
-    process has a day to train on, there is no model, and each forecast repeats the day before.
+    process has a day to train on, there is no model and no forecast, and the run is reported failed.
     """
     matrix = materialize(with_split(supervised_matrix(facts, calendar), instant(split)))
     training, test = matrix.where("split = 'train'"), matrix.where("split = 'test'")
     if training.isEmpty():
-        log.warning("no complete day before %s to train on; repeating the day before", split)
-        forecasts = _repeat_day_before(test)
+        problem = f"no model: no complete day before {split} to train on"
+        log.warning(problem)
+        forecasts = facts.withColumn("predict", F.col("fact")).limit(0)
     else:
         fit_pooled(training, boosting).save(model_path)
-        forecasts = predict_pooled(test, GBTRegressionModel.load(model_path))
+        problem, forecasts = None, predict_pooled(test, GBTRegressionModel.load(model_path))
+    model = store.spark.range(1).select(F.lit("pooled").alias("model"))
+    store.report("train_pooled", split, model, F.lit(problem), subject="model")
     known = training.select("series_id", F.lit(False).alias("is_new")).distinct()
     return (
         forecasts.join(known, "series_id", "left")
         .fillna({"is_new": True})
         .select("series_id", "ts", "is_new", "fact", "predict")
     )
-
-
-def _repeat_day_before(matrix: DataFrame) -> DataFrame:
-    days = matrix.withColumn("day_before", F.reverse("lags"))
-    hours = flatten_horizons(days, ["series_id"], fact="targets", predict="day_before")
-    return hours.withColumn("predict", to_count(F.col("predict")))

@@ -9,12 +9,23 @@ from pyspark.sql import functions as F
 
 from hourcast.functions.clock import instant
 from hourcast.kernels.boosting import boost
+from hourcast.models.encoding import model_from_row
 from hourcast.models.per_series import fit_and_predict, fit_models, predict
-from hourcast.operators.features import supervised_matrix, with_split
+from hourcast.operators.features import feature_vector, supervised_matrix, with_split
 from hourcast.plans import experiments
 from hourcast.session import materialize
 from hourcast.settings import Boosting, ForecastShape
-from tests.support import FACTS, business_volumes, frame, hourly, rows, table_of, weekends
+from tests.support import (
+    FACTS,
+    business_volumes,
+    configured,
+    failures,
+    frame,
+    hourly,
+    rows,
+    table_of,
+    weekends,
+)
 
 START, SPLIT = "2023-12-01", date(2024, 2, 1)
 SHAPE, BOOSTING = ForecastShape(), Boosting(tree_depth=4, iterations=37, learning_rate=0.1)
@@ -84,28 +95,25 @@ def test_a_model_depends_on_its_seed_but_not_on_row_order_or_other_series(matrix
     assert model(alone) == model(matrix) != model(alone, replace(BOOSTING, seed=1))
 
 
-def test_a_long_series_is_split_between_tasks_and_uses_every_day(spark, facts, store):
+def test_a_very_long_series_has_one_model_equal_to_a_direct_fit(spark, store):
     start, days = "2000-06-01", 9_000
-    long = frame(spark, FACTS, hourly("long", start, business_volumes(start, days)))
+    facts = frame(spark, FACTS, hourly("long", start, business_volumes(start, days)))
     calendar = frame(spark, "nonworking_days", weekends(start, days))
-    matrix = materialize(with_split(supervised_matrix(facts.union(long), calendar), instant(SPLIT)))
+    matrix = materialize(supervised_matrix(facts, calendar))
+    store.raw_models.overwrite(fit_models(matrix, SHAPE, BOOSTING))
+    (stored,) = store.raw_models.read().toArrow().to_pylist()
 
-    store.raw_models.overwrite(fit_models(matrix.where("split = 'train'"), SHAPE, BOOSTING))
-    sizes = [n for (n,) in rows(store.raw_models.read().where("series_id = 'long'"), "n_origins")]
-    assert sum(sizes) == (SPLIT - date.fromisoformat(start)).days - 1
-    assert len(sizes) == 3 and max(sizes) < BOOSTING.origins_per_task
-
-    stored = predict(matrix, store.raw_models.read(), SHAPE)
-    staged = fit_and_predict(matrix, SHAPE, BOOSTING, ["origin"], stages=[5, 37])
-    columns = ("series_id", "origin", "predictions")
-    assert rows(staged.where("iterations = 37"), *columns) == rows(stored, *columns)
+    origins = table_of(matrix.withColumn("features", feature_vector(SHAPE)), "origin")
+    (direct,) = boost(np.stack(origins.features), np.stack(origins.targets), 4, [37], 0.1, 25)
+    assert stored["n_origins"] == days - 1
+    np.testing.assert_equal(model_from_row(stored), direct)
 
-    def held_out_loss(forecasts):
-        days = table_of(forecasts.where("series_id = 'long' AND split = 'test'"), "origin")
-        return np.linalg.norm(np.stack(days.predictions) - np.stack(days.targets))
 
-    whole = fit_and_predict(matrix, SHAPE, BOOSTING, ["origin", "split", "targets"])
-    assert held_out_loss(stored) < 1.05 * held_out_loss(whole)
+@pytest.mark.parametrize("n_rows", [8, 400, 5000])
+def test_each_tree_searches_what_the_one_before_left(n_rows):
+    features = np.resize([[0.0, 0], [0, 1], [1, 0], [1, 1]], (n_rows, 2))
+    (model,) = boost(features, features @ [[10], [6]], 1, [2], 1.0, 25)
+    assert model.split_features.tolist() == [[0], [1]]
 
 
 def test_unusable_settings_of_one_series_stop_no_other(matrix):
@@ -136,15 +144,23 @@ def test_categories_unseen_in_training_still_get_forecasts(facts, calendar):
     assert errors[["small", "huge"]].max() < 0.12
 
 
-def test_the_pooled_model_serves_a_process_it_never_saw(facts, calendar, tmp_path):
-    forecasts = experiments.forecast_pooled(facts, calendar, SPLIT, str(tmp_path / "model"))
+def test_the_pooled_model_serves_new_processes_and_ignores_the_session(
+    spark, facts, calendar, store, tmp_path
+):
+    def forecast(tasks):
+        with configured(spark, {"spark.sql.shuffle.partitions": str(tasks)}):
+            dealt, path = facts.repartition(tasks), str(tmp_path / f"model-{tasks}")
+            return materialize(experiments.forecast_pooled(dealt, calendar, store, SPLIT, path))
+
+    forecasts = forecast(4)
     assert rows(forecasts.where("is_new").groupBy("series_id").count()) == [("new", 8 * 24)]
     assert relative_errors(forecasts)[["small", "huge", "new"]].max() < 0.1
+    assert rows(forecast(7)) == rows(forecasts)
+    assert failures(store) == []
 
 
-def test_without_a_training_day_the_pooled_forecast_repeats_the_last(spark, calendar, tmp_path):
+def test_without_a_training_day_there_is_no_pooled_forecast(spark, calendar, store, tmp_path):
     young = frame(spark, FACTS, hourly("new", "2024-02-05", [-1, 2.5] * 12 + [7] * 24))
-    forecasts = experiments.forecast_pooled(young, calendar, SPLIT, str(tmp_path / "model"))
-    hours = table_of(forecasts, "ts")
-    assert hours.predict.tolist() == [0, 2] * 12
-    assert hours.is_new.all() and (hours.fact == 7).all()
+    forecasts = experiments.forecast_pooled(young, calendar, store, SPLIT, str(tmp_path / "model"))
+    assert rows(forecasts) == []
+    assert failures(store, "detail") == [("no model: no complete day before 2024-02-01 to train on",)]
