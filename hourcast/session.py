@@ -25,9 +25,11 @@ DEFAULT_SETTINGS = {
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A table has a folder per day, and listing one is too little work for a task.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
     # Split the partitions of a hot join key even where that costs a later shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A day of operation ids is held as streaming state, which must not live on the heap.
+    # The unfinished days of all processes are streaming state, which must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

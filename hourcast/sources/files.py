@@ -2,6 +2,7 @@
 
 import threading
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -21,10 +22,15 @@ class Folder:
         """The names of the folder's entries; none if it does not exist."""
         return [status.getPath().getName() for status in self._matching("*")]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest name that matches a glob pattern."""
-        matches = self._matching(pattern)
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+    def descending(self, pattern: str, *deeper: str) -> Iterator[str]:
+        """Relative paths that match one glob pattern per level, from the greatest down.
+
+        A subfolder is listed only when its turn comes.
+        """
+        matches, parent = self._matching(pattern), pattern[: pattern.rfind("/") + 1]
+        for index in reversed(range(len(matches))):
+            name = parent + matches[index].getPath().getName()
+            yield from self.descending(f"{name}/{deeper[0]}", *deeper[1:]) if deeper else [name]
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._entry(name))
@@ -41,6 +47,7 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
+        self._files.mkdirs(target.getParent())
         with _RENAME_LOCK:
             is_created = not self._files.exists(target) and self._files.rename(draft, target)
         if not (is_created or self._files.exists(target)):

@@ -19,12 +19,15 @@ HOURLY_COUNTS = "series_id STRING, ts TIMESTAMP_NTZ, fact BIGINT"
 STREAMED_SUMS = f"{HOURLY_COUNTS}, n_samples BIGINT, batch_id BIGINT"
 STREAMED_FORECASTS = """series_id STRING, ts TIMESTAMP_NTZ, origin TIMESTAMP_NTZ,
     fact_day_before DOUBLE, predict DOUBLE"""
+VERDICTS = "series_id STRING, ts TIMESTAMP_NTZ, fact DOUBLE, verdict STRING, fact_clean DOUBLE"
 
-# Streams append to these.
+# A month of days is about as large as a day of hours.
 
-VERDICTS = "series_id STRING, ts TIMESTAMP_NTZ, fact DOUBLE, verdict STRING, fact_clean DOUBLE"
-DAILY_SCORES = """series_id STRING, origin TIMESTAMP_NTZ,
-    mae DOUBLE, mse DOUBLE, mape DOUBLE, r2 DOUBLE"""
+DAILY_SCORES = Layout(
+    "series_id STRING, origin TIMESTAMP_NTZ, mae DOUBLE, mse DOUBLE, mape DOUBLE, r2 DOUBLE",
+    ("series_id", "origin"),
+    "left(CAST(origin AS STRING), 7)",
+)
 
 # Trials and scores. A blank trial holds only its key, so the version is read from the model's name.
 
@@ -45,39 +48,41 @@ HOLDOUT_SCORES = _scores(
     """date_start_train TIMESTAMP_NTZ, date_end_train TIMESTAMP_NTZ,
     date_start_test TIMESTAMP_NTZ, date_end_test TIMESTAMP_NTZ,
     tree_depth INT, iterations INT, horizon INT, n_train BIGINT, n_test BIGINT,
+    n_unscored_train BIGINT, n_unscored_test BIGINT,
     rmse_train DOUBLE, mae_train DOUBLE, mape_train DOUBLE, r2_train DOUBLE,
     rmse_test DOUBLE, mae_test DOUBLE, mape_test DOUBLE, r2_test DOUBLE"""
 )
 FULL_FIT_SCORES = _scores(
     """date_start TIMESTAMP_NTZ, date_end TIMESTAMP_NTZ,
     date_start_plan TIMESTAMP_NTZ, date_end_plan TIMESTAMP_NTZ, tree_depth INT, iterations INT,
-    horizon INT, n BIGINT, rmse DOUBLE, mae DOUBLE, mape DOUBLE, r2 DOUBLE"""
+    horizon INT, n BIGINT, n_unscored BIGINT, rmse DOUBLE, mae DOUBLE, mape DOUBLE, r2 DOUBLE"""
 )
 LIVE_SCORES = _scores(
     """date_start_plan TIMESTAMP_NTZ, date_end_plan TIMESTAMP_NTZ,
     horizon INT, n BIGINT, rmse DOUBLE, mae DOUBLE, mape DOUBLE, r2 DOUBLE"""
 )
 
-# Fitted state, replaced one version at a time. Calendar fields that a recipe does not use are null.
+# Fitted state, partitioned by version. Calendar fields that a recipe does not use are null.
 
 _CALENDAR = "weekend INT, year INT, quarter INT, month INT, week INT, weekday INT, hour INT"
 _BOXCOX = "const DOUBLE, best_lambda DOUBLE, unit DOUBLE"
-_TREES = """recipe STRING, tree_depth INT, iterations INT, shard INT, n_origins BIGINT,
+_TREES = """recipe STRING, tree_depth INT, iterations INT, n_origins BIGINT,
     base ARRAY<DOUBLE>, scale DOUBLE, split_features ARRAY<INT>, split_thresholds ARRAY<DOUBLE>,
     leaf_bitmap BINARY, leaf_values BINARY"""
+_PROFILE_GROUP = f"""{_CALENDAR}, fact_count BIGINT, fact_mean DOUBLE, fact_median DOUBLE,
+    fact_q25 DOUBLE, fact_q75 DOUBLE, fact_q2 DOUBLE, fact_q98 DOUBLE,
+    fact_q1 DOUBLE, fact_q99 DOUBLE"""
 
 
-def _versioned(columns: str) -> Layout:
-    return Layout(f"version DATE, series_id STRING, {columns}", (), "CAST(version AS STRING)")
+def _versioned(columns: str, *key: str) -> Layout:
+    return Layout(f"version DATE, series_id STRING, {columns}", key, "CAST(version AS STRING)")
 
 
-PROFILES = _versioned(
-    f"""{_CALENDAR}, fact_count BIGINT, fact_mean DOUBLE, fact_median DOUBLE,
-    fact_q25 DOUBLE, fact_q75 DOUBLE, fact_q2 DOUBLE, fact_q98 DOUBLE,
-    fact_q1 DOUBLE, fact_q99 DOUBLE"""
+PROFILES = _versioned(_PROFILE_GROUP)
+MODELS = _versioned(
+    f"{_BOXCOX}, {_TREES}, profile ARRAY<STRUCT<{_PROFILE_GROUP}>>", "version", "series_id"
 )
-MODELS = _versioned(f"{_BOXCOX}, {_TREES}")
-RAW_MODELS = Layout(f"series_id STRING, {_TREES}", ("series_id", "shard"))
+RAW_MODELS = Layout(f"series_id STRING, {_TREES}", ("series_id",))
 TRAINING_PARAMETERS = _versioned(_BOXCOX)
 TRAINING_SETS = _versioned(
     f"""origin TIMESTAMP_NTZ, split STRING, {_CALENDAR}, rolling_mean DOUBLE, rolling_std DOUBLE,

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast.sources import layout
-from hourcast.sources.table import HourlyTable, StreamOutput, Table
+from hourcast.sources.table import HourlyTable, Table
 
 
 class Store:
@@ -26,9 +26,8 @@ class Store:
         self.streamed_counts = hourly("streamed_counts", layout.HOURLY_COUNTS)
         self.streamed_sums = hourly("streamed_sums", layout.STREAMED_SUMS)
         self.streamed_forecasts = hourly("streamed_forecasts", layout.STREAMED_FORECASTS)
-
-        self.verdicts = StreamOutput(spark, f"{root}/verdicts", layout.VERDICTS)
-        self.daily_scores = StreamOutput(spark, f"{root}/daily_scores", layout.DAILY_SCORES)
+        self.verdicts = hourly("verdicts", layout.VERDICTS)
+        self.daily_scores = table("daily_scores", layout.DAILY_SCORES)
 
         self.model_trials = table("model_trials", layout.MODEL_TRIALS)
         self.best_trials = table("best_trials", layout.BEST_TRIALS)
@@ -54,22 +53,26 @@ class Store:
     def tables(self) -> dict[str, Table]:
         return {name: part for name, part in vars(self).items() if isinstance(part, Table)}
 
-    def stream_outputs(self) -> dict[str, StreamOutput]:
-        return {name: part for name, part in vars(self).items() if isinstance(part, StreamOutput)}
-
     def report(
-        self, job: str, run: date, subjects: DataFrame, problem: Column, subject: str = "series_id"
+        self,
+        job: str,
+        run: date,
+        subjects: DataFrame,
+        problem: Column,
+        subject: str = "series_id",
+        note: Column | None = None,
     ) -> None:
         """Record how a run went for each process or file: `failed` where `problem` says why.
 
-        Jobs report last, so a report also shows that the run finished.
+        Any `note` is the detail of those that did not fail. Jobs report last, so a report also
+        shows that the run finished.
         """
         rows = subjects.select(
             F.lit(job).alias("job"),
             F.lit(_run_label(run)).alias("run"),
             F.col(subject).alias("subject"),
             F.when(problem.isNull(), "ok").otherwise("failed").alias("status"),
-            problem.alias("detail"),
+            F.coalesce(problem, F.lit(note)).alias("detail"),
         )
         self.job_status.overwrite(rows, [f"{job}-{_run_label(run)}"])
 

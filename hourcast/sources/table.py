@@ -5,18 +5,19 @@ writes the changed partitions to a new folder, and one small pointer file then s
 holds each partition::
 
     hourly_series/
-      _pointers/000000007.json                  {"2024-03-07": "5f2c", ...}
+      _pointers/00000/00/000000007.json         {"2024-03-07": "5f2c", ...}
       5f2c/part=2024-03-07/part-00000.parquet
 
 Until that file appears, readers see the table as it was. Nothing is ever deleted, so a DataFrame
 keeps showing the state in which it was read; `superseded` lists what a retention policy may drop.
+Pointers are filed by hundreds, so finding the latest does not list them all.
 """
 
 import json
 import uuid
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
 from datetime import timedelta
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,8 @@ from hourcast.sources.files import Folder
 
 UNPARTITIONED = "'all'"
 
+_POINTER_LEVELS = ("[0-9]*", "[0-9]*", "*.json")
+
 
 class WriteConflict(RuntimeError):
     """Another job changed the same partitions meanwhile. Nothing was written; run the job again."""
@@ -57,7 +60,7 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The names of the partitions that `rows` fall in, stored yet or not."""
-        names = rows.selectExpr(self._partitioning(self._current()[1])).distinct()
+        names = rows.selectExpr(self._partition).distinct()
         return [name for (name,) in names.collect()]
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
@@ -66,8 +69,7 @@ class Table:
 
     def overwrite(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
         """Replace the whole table by `rows`, or only the named partitions, which hold them all."""
-        folders = self._current()[1]
-        self._write(rows, folders, partitions, self._partitioning(folders))
+        self._write(rows, self._current()[1], partitions)
 
     def merge(
         self, updates: DataFrame, insert: bool = True, partitions: Collection[str] | None = None
@@ -81,7 +83,7 @@ class Table:
             updates = materialize(updates)
             partitions = self.partitions_of(updates)
         merged = merge.merge_rows(self._scan(folders, partitions), updates, self.key, insert)
-        self._write(merged, folders, partitions, self._partitioning(folders))
+        self._write(merged, folders, partitions)
 
     def preview(self, updates: DataFrame, insert: bool = True) -> DataFrame:
         """What `merge` would change, without writing."""
@@ -96,7 +98,7 @@ class Table:
         partitions = self.partitions_of(groups) if folders else None
         stored = self._scan(folders, partitions)
         replaced = merge.replace_groups(stored, groups, self._conform(rows))
-        self._write(replaced, folders, partitions, self._partitioning(folders))
+        self._write(replaced, folders, partitions)
 
     def superseded(self) -> list[str]:
         """Partition folders that the table does not use, those of a write in progress included."""
@@ -112,11 +114,8 @@ class Table:
     def old_pointers(self) -> list[str]:
         """The pointer files before the latest, which nothing reads any more."""
         pointers = self._pointers()
-        names = sorted(name for name in pointers.names() if name.endswith(".json"))
-        return [f"{pointers.path}/{name}" for name in names[:-1]]
-
-    def _partitioning(self, folders: dict[str, str]) -> str:
-        return self._partition
+        names = list(pointers.descending(*_POINTER_LEVELS))
+        return [f"{pointers.path}/{name}" for name in reversed(names[1:])]
 
     def _scan(self, folders: dict[str, str], partitions: Collection[str] | None) -> DataFrame:
         wanted = folders.keys() if partitions is None else folders.keys() & set(partitions)
@@ -136,15 +135,11 @@ class Table:
         )
 
     def _write(
-        self,
-        rows: DataFrame,
-        based_on: dict[str, str],
-        partitions: Collection[str] | None,
-        partitioning: str,
+        self, rows: DataFrame, based_on: dict[str, str], partitions: Collection[str] | None
     ) -> None:
         folder = uuid.uuid4().hex
-        labelled = self._conform(rows).withColumn("part", F.expr(partitioning))
-        if partitioning != UNPARTITIONED and (partitions is None or len(partitions) > 1):
+        labelled = self._conform(rows).withColumn("part", F.expr(self._partition))
+        if self._partition != UNPARTITIONED and (partitions is None or len(partitions) > 1):
             # Few files per partition, while a large partition still spreads over many tasks.
             labelled = labelled.hint("rebalance", "part")
         # A model is one row of up to megabytes, so sizes must be checked from the first rows on.
@@ -167,16 +162,17 @@ class Table:
                 raise WriteConflict(self.path)
             kept = {name: folder for name, folder in latest.items() if name not in replaced}
             pointer = json.dumps({**kept, **written}, sort_keys=True)
-            if self._pointers().create_text(f"{number + 1:09d}.json", pointer):
+            digits = f"{number + 1:09d}"
+            if self._pointers().create_text(f"{digits[:5]}/{digits[5:7]}/{digits}.json", pointer):
                 return
 
     def _current(self) -> tuple[int, dict[str, str]]:
         """The number of the latest pointer file, and the folder it gives for each partition."""
         pointers = self._pointers()
-        name = pointers.last_name("*.json")
+        name = next(pointers.descending(*_POINTER_LEVELS), None)
         if name is None:
             return 0, {}
-        return int(name.removesuffix(".json")), json.loads(pointers.read_text(name))
+        return int(PurePosixPath(name).stem), json.loads(pointers.read_text(name))
 
     def _pointers(self) -> Folder:
         return Folder(self.spark, f"{self.path}/_pointers")
@@ -190,37 +186,23 @@ class Table:
 
 
 class HourlyTable(Table):
-    """A table keyed by process and hour, and partitioned by day.
-
-    A history too small to fill daily files is partitioned by month when it is loaded, and the
-    table then keeps to that.
-    """
-
-    ROWS_WORTH_DAILY_PARTITIONS = 20_000_000
-
-    _DAY, _MONTH = len("2024-03-07"), len("2024-03")
+    """A table keyed by process and hour, and partitioned by day."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
-        super().__init__(spark, path, schema, key=("series_id", "ts"))
-
-    def load(self, history: DataFrame) -> None:
-        """Replace the whole table by `history`, choosing the partitioning by its size."""
-        width = self._DAY if history.count() >= self.ROWS_WORTH_DAILY_PARTITIONS else self._MONTH
-        self._write(history, self._current()[1], None, self._date_prefix(width))
+        super().__init__(spark, path, schema, ("series_id", "ts"), "CAST(to_date(ts) AS STRING)")
 
     def partitions_in(self, period: Period) -> list[str]:
         """The stored partitions that overlap `period`."""
-        first = period.start.isoformat() if period.start else "0"
+        first = period.start.date().isoformat() if period.start else ""
         last = (period.end - timedelta.resolution).isoformat() if period.end else "9999-12-31"
-        return [name for name in self.partitions() if first[: len(name)] <= name <= last]
+        return [name for name in self.partitions() if first <= name <= last]
 
     def read_period(self, period: Period) -> DataFrame:
         return self.read(self.partitions_in(period)).where(period.covers())
 
     def merge_period(self, updates: DataFrame, period: Period) -> None:
         """Upsert updates that all lie in a bounded period."""
-        width = self._name_width(self._current()[1])
-        self.merge(updates, partitions={day.isoformat()[:width] for day in period.days()})
+        self.merge(updates, partitions=[day.isoformat() for day in period.days()])
 
     def overwrite_period(self, rows: DataFrame, period: Period) -> None:
         """Replace everything stored in `period` by `rows`, which lie in it."""
@@ -228,25 +210,3 @@ class HourlyTable(Table):
         partitions = {*self.partitions_in(period), *self.partitions_of(rows)}
         kept = self.read(partitions).where(~period.covers())
         self.overwrite(kept.unionByName(self._conform(rows)), partitions)
-
-    def _partitioning(self, folders: dict[str, str]) -> str:
-        return self._date_prefix(self._name_width(folders))
-
-    def _name_width(self, folders: dict[str, str]) -> int:
-        return min(map(len, folders), default=self._DAY)
-
-    @staticmethod
-    def _date_prefix(width: int) -> str:
-        return f"left(CAST(CAST(ts AS DATE) AS STRING), {width})"
-
-
-@dataclass(frozen=True)
-class StreamOutput:
-    """A Parquet folder that a stream appends to. Spark's log in it makes each row appear once."""
-
-    spark: SparkSession
-    path: str
-    schema: str
-
-    def read(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.path)

@@ -1,6 +1,7 @@
 """Stored tables: merging, and what a stop or a second writer can do to them."""
 
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -10,7 +11,7 @@ from hourcast.functions.clock import Period
 from hourcast.plans.tuning import select_best_trials
 from hourcast.session import concurrently
 from hourcast.sources.files import Folder
-from hourcast.sources.table import HourlyTable, Table, WriteConflict
+from hourcast.sources.table import Table, WriteConflict
 from tests.support import FACTS, at, frame, rows
 
 FIRST, SECOND, THIRD = at("2024-01-31 23:00"), at("2024-02-01 00:00"), at("2024-02-02 00:00")
@@ -65,16 +66,28 @@ def test_a_period_reads_only_its_partitions(table):
     assert rows(day) == STORED[:1]
 
 
-def test_partitioning_follows_the_size_of_the_loaded_history(spark, store, updates, monkeypatch):
-    table, history = store.hourly_series, frame(spark, "hourly_series", STORED)
-    table.load(history)
+def test_even_the_smallest_history_is_partitioned_by_day(table, updates):
     table.merge_period(updates, Period(SECOND, at("2024-02-03")))
-    assert table.partitions() == ["2024-01", "2024-02"]
+    assert table.partitions() == ["2024-01-31", "2024-02-01", "2024-02-02"]
     assert rows(table.read_period(Period(THIRD)), "fact") == [(3.0,)]
 
-    monkeypatch.setattr(HourlyTable, "ROWS_WORTH_DAILY_PARTITIONS", 2)
-    table.load(history)
-    assert table.partitions() == ["2024-01-31", "2024-02-01"]
+
+def test_the_latest_of_many_pointers_is_found_without_listing_them(table, updates, monkeypatch):
+    pointers = Path(table.path, "_pointers")
+    content = next(pointers.rglob("*.json")).read_text()
+    for digits in map("{:09d}".format, range(2, 20_000)):
+        folder = pointers / digits[:5] / digits[5:7]
+        folder.mkdir(parents=True, exist_ok=True)
+        (folder / f"{digits}.json").write_text(content)
+    # A stop can leave the next folder without its pointer.
+    (pointers / "00002" / "00").mkdir(parents=True)
+
+    listings, matching = [], Folder._matching
+    monkeypatch.setattr(Folder, "_matching", lambda *a: listings.append(matching(*a)) or listings[-1])
+    assert rows(table.read()) == STORED
+    assert sum(map(len, listings)) <= 210
+    table.merge(updates)
+    assert len(rows(table.read())) == 3 and (pointers / "00002/00/000020000.json").exists()
 
 
 def test_a_failing_write_loses_nothing(table):
