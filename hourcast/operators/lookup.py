@@ -59,6 +59,9 @@ def join_lookups(
     by the `spread_by` columns, and only their lookup rows are copied. A stream cannot be counted,
     so its hot keys are those of `backlog`, a table of the records delivered so far.
     """
+    if records.isStreaming:
+        # Otherwise every batch would compute the lookups anew.
+        lookups = [lookup._replace(table=materialize(lookup.table)) for lookup in lookups]
     checks = (partial(fits_broadcast, lookup.table, max_bytes) for lookup in lookups)
     joined = records
     for lookup, fits in zip(lookups, concurrently(records.sparkSession, *checks)):

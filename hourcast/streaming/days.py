@@ -16,9 +16,9 @@ _BLOCK_HOURS = 128 * 24
 def complete_days(hours: DataFrame, values: Sequence[str]) -> DataFrame:
     """Emit a day when its 24th hour arrives: its midnight as `origin`, and `values` as arrays.
 
-    Each hour is expected once; one with a null value does not count. State is kept per process
-    and block of 128 days, and holds only the hours of unfinished days. It has no timeout, because
-    an hour may come any time later and must still complete its day.
+    An hour with a null value does not count, and a day whose hours all come again is emitted again.
+    State is kept per process and block of 128 days, and holds only the hours of unfinished days. It
+    has no timeout, because an hour may come any time later and must still complete its day.
     """
     columns = ["hour", *values]
 

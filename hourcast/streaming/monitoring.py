@@ -3,17 +3,20 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hourcast.functions.clock import Period, midnight, month_start
+from hourcast.operators.calendar import with_calendar
+from hourcast.operators.lookup import measured
 from hourcast.operators.metrics import with_origin_scores
 from hourcast.operators.outliers import clean_with_profile
 from hourcast.operators.series import flatten_horizons, recorded_facts
-from hourcast.plans.artifacts import Artifacts, read_versions
+from hourcast.plans.artifacts import Artifacts, missing_versions, read_versions
 from hourcast.settings import OutlierRule
 from hourcast.sources.store import Store
 from hourcast.streaming.days import complete_days
-from hourcast.streaming.sinks import append_rows, apply_batches
+from hourcast.streaming.sinks import apply_batches
 
 
 def stream_verdicts(
@@ -24,20 +27,44 @@ def stream_verdicts(
     rule: OutlierRule = OutlierRule(),
     every: str | None = None,
 ) -> StreamingQuery:
-    """Judge each fact from `version` on against that version's stored profile."""
+    """Judge each fact from `version` on against that version's stored profile.
+
+    That is its models' profile or, without models, the one of `publish_profile`. An hour that is
+    delivered again replaces its verdict; within one batch the greatest fact counts.
+    """
+    if missing_versions(store.models, [version]):
+        profile = read_versions(store.profiles, [version])
+    else:
+        profile = Artifacts.load(store, version).profile
+
+    def judge(facts: DataFrame, _: int) -> None:
+        group = ["series_id", *rule.group_by]
+        met = measured(with_calendar(facts, calendar, rule.group_by).select(*group).distinct())
+        judged = clean_with_profile(facts, calendar, profile.join(met, group, "left_semi"), rule)
+        store.verdicts.merge(judged, partitions=store.verdicts.partitions_of(facts))
+
+    def once_per_hour(facts: DataFrame) -> DataFrame:
+        return facts.groupBy("series_id", "ts").agg(F.max("fact").alias("fact"))
+
     facts = recorded_facts(series, Period.since(version))
-    judged = clean_with_profile(facts, calendar, read_versions(store.profiles, [version]), rule)
-    return append_rows(judged, store, "verdicts", store.verdicts, every)
+    return apply_batches(facts, store, "verdicts", judge, every, reduce=once_per_hour)
 
 
 def stream_daily_scores(
     series: DataFrame, store: Store, every: str | None = None
 ) -> StreamingQuery:
-    """Score each process's day as soon as all its hours have a fact and a forecast."""
+    """Score each process's day as soon as all its hours have a fact and a forecast.
+
+    A day that is delivered again replaces its score.
+    """
+
+    def store_scores(scores: DataFrame, _: int) -> None:
+        store.daily_scores.merge(scores, partitions=store.daily_scores.partitions_of(scores))
+
     days = complete_days(series, ["fact", "predict"]).withColumnsRenamed(
         {"fact": "actuals", "predict": "predictions"}
     )
-    return append_rows(with_origin_scores(days), store, "scores", store.daily_scores, every)
+    return apply_batches(days, store, "scores", store_scores, every, reduce=with_origin_scores)
 
 
 def stream_forecasts(
@@ -54,7 +81,7 @@ def stream_forecasts(
         facts = flatten_horizons(days, ["series_id"], fact="fact")
         needed = artifacts.for_processes(days)
         matrix = needed.matrix(facts, calendar, with_targets=False)
-        forecasts = needed.forecast(matrix, few_origins=True)
+        forecasts = needed.forecast(matrix)
         hours = flatten_horizons(
             forecasts, ["series_id", "origin"], predict="predictions", fact_day_before="recorded"
         )

@@ -3,12 +3,10 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import StreamingQuery
 
 from hourcast.session import materialize
 from hourcast.sources.store import Store
-from hourcast.sources.table import StreamOutput
 
 
 def apply_batches(
@@ -17,7 +15,6 @@ def apply_batches(
     name: str,
     apply: Callable[[DataFrame, int], None],
     every: str | None,
-    output_mode: str = "append",
     reduce: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> StreamingQuery:
     """Compute each batch once, through `reduce`, and hand it to `apply` unless it is empty.
@@ -30,17 +27,6 @@ def apply_batches(
         if not rows.isEmpty():
             apply(rows, batch_id)
 
-    writer = _writer(stream, store, name, every)
-    return writer.outputMode(output_mode).foreachBatch(on_batch).start()
-
-
-def append_rows(
-    stream: DataFrame, store: Store, name: str, output: StreamOutput, every: str | None
-) -> StreamingQuery:
-    rows = stream.select(*StructType.fromDDL(output.schema).names)
-    return _writer(rows, store, name, every).format("parquet").start(output.path)
-
-
-def _writer(stream: DataFrame, store: Store, name: str, every: str | None) -> DataStreamWriter:
     writer = stream.writeStream.option("checkpointLocation", f"{store.root}/progress/{name}")
-    return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.foreachBatch(on_batch).start()

@@ -2,11 +2,12 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hourcast.functions.clock import from_epoch_seconds, hour_number
+from hourcast.functions.clock import EPOCH, HOUR
+from hourcast.operators.lookup import measured
 from hourcast.operators.operations import (
     OPERATION_KEY,
     OperationContext,
@@ -14,63 +15,39 @@ from hourcast.operators.operations import (
     local_hour,
     qualifying_operations,
 )
-from hourcast.operators.volumes import metric_sums
+from hourcast.operators.volumes import count_per_hour, metric_sums
 from hourcast.settings import LOOKBACK_HOURS
 from hourcast.sources.store import Store
-from hourcast.sources.table import Table
+from hourcast.sources.table import HourlyTable
 from hourcast.streaming.sinks import apply_batches
 
-# How far deliveries may stray from the order of their `loaded_at`.
-DISORDER_HOURS = 2
 
-
-def revised_counts(
+def stream_counts(
     operations: DataFrame,
     context: OperationContext,
+    store: Store,
+    every: str | None = None,
     lookback_hours: int = LOOKBACK_HOURS,
-    disorder_hours: int = DISORDER_HOURS,
-) -> DataFrame:
-    """A stream of each hour's number of distinct operations so far, for the update output mode.
-
-    A row loaded more than `lookback_hours` after its hour began is ignored, and an hour's state
-    is dropped once arrivals are past that point.
+) -> StreamingQuery:
+    """Keep `streamed_counts` at each hour's number of distinct operations so far.
 
-    A watermark on the operations' own hours would not do alone: one row dated in the future would
-    push it past hours that are still open. Spark follows the slowest of a query's watermarks, so
-    a second one on arrival time, from a branch that contributes no rows, holds it back.
+    A row loaded more than `lookback_hours` after its hour began is ignored. Every other row counts,
+    however much later and in whatever order it is delivered.
     """
-    delay = f"{lookback_hours + disorder_hours} hours"
-
-    def with_event_hour(rows: DataFrame, hour: Column) -> DataFrame:
-        event_time = F.timestamp_seconds(hour.cast("long") * 3600)
-        return rows.select(*OPERATION_KEY, event_time.alias("hour")).withWatermark("hour", delay)
-
-    in_time = qualifying_operations(operations, context).where(~arrived_too_late(lookback_hours))
-    arrival_clock = with_event_hour(operations, hour_number("loaded_at")).where("hour IS NULL")
-    return (
-        with_event_hour(in_time, local_hour())
-        .union(arrival_clock)
-        .dropDuplicates()
-        .groupBy("series_id", "hour")
-        .agg(F.count("*").alias("fact"))
-        .select("series_id", from_epoch_seconds(F.unix_seconds("hour")).alias("ts"), "fact")
-    )
-
-
-def stream_counts(
-    operations: DataFrame, context: OperationContext, store: Store, every: str | None = None
-) -> StreamingQuery:
-    """Keep `streamed_counts` current."""
-    counts = revised_counts(operations, context)
-    return _overwrite_hours(counts, store, "counts", store.streamed_counts, every)
+    arrivals = _in_time(operations, context, lookback_hours)
+    return _count_into(store.streamed_counts, arrivals, store, "counts", every)
 
 
 def stream_facts(
-    operations: DataFrame, context: OperationContext, store: Store, every: str | None = None
+    operations: DataFrame,
+    context: OperationContext,
+    store: Store,
+    every: str | None = None,
+    lookback_hours: int = LOOKBACK_HOURS,
 ) -> StreamingQuery:
-    """Keep the facts of `hourly_series` current, leaving its forecasts as they are."""
-    counts = revised_counts(operations, context)
-    return _overwrite_hours(counts, store, "facts", store.hourly_series, every)
+    """Like `stream_counts`, into the facts of `hourly_series`. Its forecasts stay as they are."""
+    arrivals = _in_time(operations, context, lookback_hours)
+    return _count_into(store.hourly_series, arrivals, store, "facts", every)
 
 
 def stream_sums(
@@ -102,10 +79,33 @@ def stream_sums(
     return apply_batches(samples, store, "sums", add, every, reduce=per_hour)
 
 
-def _overwrite_hours(
-    counts: DataFrame, store: Store, name: str, table: Table, every: str | None
+def _in_time(operations: DataFrame, context: OperationContext, lookback_hours: int) -> DataFrame:
+    rows = qualifying_operations(operations, context).where(~arrived_too_late(lookback_hours))
+    return rows.select(*OPERATION_KEY, local_hour().alias("hour"))
+
+
+def _count_into(
+    table: HourlyTable, arrivals: DataFrame, store: Store, name: str, every: str | None
 ) -> StreamingQuery:
-    def overwrite(batch: DataFrame, _: int) -> None:
-        table.merge(batch, partitions=table.partitions_of(batch))
+    """Append each batch's keys to a ledger, and recount from it the hours that the batch touched.
 
-    return apply_batches(counts, store, name, overwrite, every, output_mode="update")
+    Spark's own state would need a watermark, which drops the rows of a source that stalled. The
+    ledger is read by day and hour, so a batch never reads more than its own lookback. A replayed
+    batch only repeats keys, which are counted once.
+    """
+    ledger = f"{store.root}/ledgers/{name}"
+
+    def recount(batch: DataFrame, _: int) -> None:
+        by_day = batch.withColumn("day", F.floor(F.col("hour") / 24))
+        writer = by_day.sortWithinPartitions("day", "hour").write
+        writer.partitionBy("day").mode("append").parquet(ledger)
+
+        touched = measured(batch.select("series_id", "hour").distinct())
+        hours = [hour for (hour,) in touched.select("hour").distinct().collect()]
+        folders = {f"{ledger}/day={hour // 24}" for hour in hours}
+        seen = store.spark.read.schema(batch.schema).parquet(*folders)
+        keys = seen.where(F.col("hour").isin(hours)).join(touched, touched.columns, "left_semi")
+        days = {(EPOCH + hour * HOUR).date().isoformat() for hour in hours}
+        table.merge(count_per_hour(keys.distinct(), F.col("hour")), partitions=days)
+
+    return apply_batches(arrivals, store, name, recount, every)

@@ -1,9 +1,11 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from hourcast.session import build_session
 from hourcast.sources.store import Store
+from tests.support import plan_of
 
 
 @pytest.fixture(scope="session")
@@ -22,14 +24,47 @@ def spark():
     return session
 
 
+def _tables(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def data_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def small_data_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return _tables("sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd_data_dir():
+    """The tables with nulls, repeated rows and repeated keys, where they are provided."""
+    if not os.path.isdir(_tables("odd")):
+        pytest.skip("TEST_DATA_DIR holds no folder named odd")
+    return _tables("odd")
+
+
+@pytest.fixture
+def plans(spark, monkeypatch):
+    """The plan of everything that is checkpointed or written as Parquet during a test."""
+    seen, frame = [], type(spark.range(0))
+    checkpoint, parquet = frame.checkpoint, DataFrameWriter.parquet
+
+    def noting_checkpoint(rows):
+        seen.append(plan_of(rows))
+        return checkpoint(rows)
+
+    def noting_parquet(writer, path):
+        seen.append(plan_of(writer._df))
+        parquet(writer, path)
+
+    monkeypatch.setattr(frame, "checkpoint", noting_checkpoint)
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_parquet)
+    return seen
 
 
 @pytest.fixture

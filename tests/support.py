@@ -103,17 +103,17 @@ def embedded_database_url(spark):
 
 def duckdb_over(data_dir):
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+    for table in Path(data_dir).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
     return connection
 
 
-def assert_matches_sql(df, sql, data_dir):
+def assert_matches_sql(df, sql, data_dir, min_rows=1):
     """Same columns, types and rows in any order, with doubles equal to nine digits."""
     connection = duckdb_over(data_dir)
     actual, expected = df.toArrow(), connection.sql(sql).to_arrow_table()
     assert actual.column_names == expected.column_names
-    assert len(actual) == len(expected) > 0
+    assert len(actual) == len(expected) >= min_rows
     inexact = [f.name for f in actual.schema if pa.types.is_list(f.type) or f.type == pa.float64()]
     order = [(name, "ascending") for name in actual.column_names if name not in inexact]
     actual, expected = actual.sort_by(order), expected.sort_by(order)

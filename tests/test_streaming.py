@@ -97,17 +97,32 @@ def test_counts_are_revised_until_the_lookback_has_passed(inputs, store, follow)
         operation(2, "2024-03-01 07:20", "2024-03-02 10:00"),
         operation(3, "2024-03-01 07:30", "2024-03-02 10:00:01"),
     )
-    query = deliver(operation(9, "2025-01-01 00:00", "2024-03-20 00:00"))
+    deliver(operation(9, "2025-01-01 00:00", "2024-03-20 00:00"))
     assert rows(store.streamed_counts.read(), "ts", "fact") == [
         (at("2024-03-01 10:00"), 2),
         (at("2025-01-01 03:00"), 1),
     ]
-    assert state_rows(query) == [1, 1]
+
+
+def test_a_stalled_source_loses_and_doubles_nothing(inputs, store, follow):
+    deliver = follow("operations", volumes.stream_counts, inputs.operation_context(), store)
+    first = operation(1, "2024-03-01 07:10", "2024-03-01 10:11")
+    deliver(first, operation(2, "2024-03-02 10:10", "2024-03-02 13:11"))
+    deliver(operation(3, "2024-04-01 07:10", "2024-04-01 10:11"))
+    deliver(first, operation(4, "2024-03-01 07:20", "2024-03-02 09:59"))
+    assert [fact for _, _, fact in rows(store.streamed_counts.read())] == [2, 1, 1]
+
+
+def test_a_batch_reads_the_feed_once_and_the_ledger_only_for_its_hours(inputs, store, follow, plans):
+    deliver = follow("operations", volumes.stream_counts, inputs.operation_context(), store)
+    query = deliver(operation(1, "2024-03-01 07:10", "2024-03-01 10:11"))
+    assert query._jsq.explainInternal(False).split("Initial Plan")[0].count("FileScan") == 1
+    assert "(hour#" in plans[-1] and " = 474802)" in plans[-1]
 
 
 def test_a_replayed_batch_changes_no_fact(spark, inputs, store, follow, stop_after_next_merge):
     stored = [("a", at("2024-03-01 10:00"), 50.0, 8.0), ("a", at("2024-03-01 11:00"), None, 9.0)]
-    store.hourly_series.load(frame(spark, "hourly_series", stored))
+    store.hourly_series.overwrite(frame(spark, "hourly_series", stored))
     deliver = follow("operations", volumes.stream_facts, inputs.operation_context(), store)
     with stop_after_next_merge:
         deliver(operation(1, "2024-03-01 07:10", "2024-03-01 10:11"))
@@ -148,14 +163,15 @@ def test_incidents_follow_their_latest_version(spark, store, follow):
     assert listed_after("2024-02-02", *first) == [("t1", "c")]
 
 
-def test_each_arriving_fact_is_judged_once(spark, store, follow):
+def test_each_arriving_fact_is_judged_once(spark, store, follow, plans):
     rule = OutlierRule(("hour",))
     history = [("a", at("2024-02-01") + day * DAY, 4.0 + day) for day in range(3)]
     arriving = [("a", at("2024-03-01") + i * DAY, v) for i, v in enumerate([0.0, 7.0, 7.5, None])]
     publish_profile(frame(spark, FACTS, history), None, store, VERSION, rule)
     deliver = follow("hourly_series", monitoring.stream_verdicts, None, store, VERSION, rule)
     deliver(*arriving[2:], *history)
-    deliver(*arriving[:2], ("b", at("2024-03-01"), 99.0))
+    deliver(*arriving[:3], arriving[0], ("b", at("2024-03-01"), 99.0))
+    assert "LeftSemi, BuildRight" in plans[-1]
     assert rows(store.verdicts.read(), "fact", "verdict", "fact_clean") == [
         (0, "low", 5),
         (7, "normal", 7),
@@ -172,7 +188,8 @@ def test_a_day_is_scored_when_its_last_hour_arrives(spark, store, follow):
     deliver(*shuffled[:500], facts[0])
     deliver(*shuffled[500:])
     assert store.daily_scores.read().count() == 39
-    assert state_rows(deliver(hours[0])) == [0]
+    # The second day is delivered again, and must keep a single score.
+    assert state_rows(deliver(hours[0], *hours[24:48])) == [0]
 
     streamed = store.daily_scores.read()
     days = metrics.stored_forecasts(frame(spark, "hourly_series", hours))
