@@ -1,7 +1,8 @@
 """Forecast accuracy.
 
 *Forecasts* have one row per origin with arrays `actuals` and `predictions`; *scored hours* have
-one row per hour with `fact` and `predict`. A null prediction is left out of every mean.
+one row per hour with `fact` and `predict`. A forecast is scored whole or not at all: one with an
+undefined hour enters no metric, and is counted in `n_unscored` as well as in `n`.
 """
 
 from collections.abc import Sequence
@@ -23,6 +24,7 @@ _NAIVE_LAGS = {"yesterday": 24, "last_week": 168}
 _SKILL_BLOCK_HOURS = 8192
 
 _MACHINE_EPSILON = 2.0**-52
+_CENTRING_STEP = 2.0**20
 
 
 def relative_error(fact: Column, predict: Column) -> Column:
@@ -83,6 +85,7 @@ def overall_scores(
     scores = horizons.groupBy(*keys).agg(
         *carried,
         F.max("n").alias("n"),
+        F.expr("max(n - scored) AS n_unscored"),
         F.expr("avg(sqrt(try_divide(squared, scored))) AS rmse"),
         F.expr("try_divide(sum(absolute), sum(scored)) AS mae"),
         F.expr("try_divide(sum(relative), sum(scored)) AS mape"),
@@ -101,13 +104,14 @@ def pooled_scores(hours: DataFrame, keys: Sequence[str]) -> DataFrame:
     """`n` and `METRICS` over each group of scored hours. `r2` needs at least two of them."""
     totals = hours.groupBy(*keys).agg(
         *_error_totals(),
-        F.expr("regr_sxx(predict, fact) AS deviation"),
+        _squared_deviations().alias("deviation"),
         F.expr("min(fact) = max(fact) AS is_constant"),
     )
     r2 = r_squared(F.col("squared"), F.col("deviation"), F.col("is_constant"))
     scores = totals.select(
         *keys,
         "n",
+        F.expr("n - scored AS n_unscored"),
         F.expr("sqrt(try_divide(squared, scored)) AS rmse"),
         F.expr("try_divide(absolute, scored) AS mae"),
         F.expr("try_divide(relative, scored) AS mape"),
@@ -125,6 +129,18 @@ def side_by_side(
     return scores.groupBy(*keys).agg(*map(F.expr, counts + values))
 
 
+def unscored_note(days: Column) -> Column:
+    """What a job reports about a process whose scores leave out some forecasts."""
+    return F.when(days > 0, F.concat(F.lit("forecasts with undefined hours, not scored: "), days))
+
+
+def badly_forecast(series: DataFrame, max_error: float) -> DataFrame:
+    """The processes whose absolute errors add up to more than that share of their facts."""
+    totals = scored_hours(series).groupBy("series_id")
+    is_bad = F.expr("sum(abs(fact - predict))") > max_error * F.expr("sum(abs(fact))")
+    return totals.agg(is_bad.alias("is_bad")).where("is_bad").select("series_id")
+
+
 def live_horizon_scores(series: DataFrame) -> DataFrame:
     """How each monthly model did in service: scores per hour of the day over its month."""
     hours = scored_hours(series).withColumns({"version": _month(), "horizon": F.hour("ts")})
@@ -178,7 +194,24 @@ def skill_against_naive(series: DataFrame, block_hours: int = _SKILL_BLOCK_HOURS
 
 
 def _forecast_hours(forecasts: DataFrame, keep: Sequence[str]) -> DataFrame:
-    return flatten_horizons(forecasts, keep, fact="actuals", predict="predictions")
+    marked = forecasts.withColumn("is_whole", F.forall("predictions", F.isnotnull))
+    hours = flatten_horizons(marked, [*keep, "is_whole"], fact="actuals", predict="predictions")
+    return hours.withColumn("predict", F.when(F.col("is_whole"), F.col("predict")))
+
+
+def _squared_deviations() -> Column:
+    """The scored facts' squared distances from their mean, added up in one pass.
+
+    A running mean of huge, nearly equal facts loses their differences. So they are measured from
+    the nearest mark of two interleaved grids, on one of which they all share that mark.
+    """
+    fact, steps = F.col("fact"), F.col("fact") / _CENTRING_STEP
+    centred = (fact - _CENTRING_STEP * (F.rint(steps - shift) + shift) for shift in (0, 0.5))
+    is_narrow = F.max(fact) - F.min(fact) < _CENTRING_STEP / 4
+    return F.when(
+        is_narrow & (F.min(F.abs(fact)) > _CENTRING_STEP),
+        F.least(*(F.regr_sxx("predict", value) for value in centred)),
+    ).otherwise(F.regr_sxx("predict", fact))
 
 
 def _error_totals() -> list[Column]:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourcast.functions.clock import hour_number, hour_start
+from hourcast.functions.numeric import array_mean, array_squared_deviations
 from hourcast.operators.ordering import CHUNK_ROWS, in_time_order, trailing_sum
 from hourcast.operators.series import recorded_facts
 
@@ -33,11 +34,14 @@ def rolling_statistics(
     rows, window = in_time_order(facts, before=length, chunk_rows=chunk_rows)
     frame = window.rowsBetween(-length, -1)
     is_full = F.col("position") >= length
+    # Spark's running variance would lose the differences between huge, nearly equal facts.
+    variance = F.try_divide(array_squared_deviations("frame"), F.lit(length - 1))
     statistics = {
-        "rolling_mean": F.when(is_full, F.avg("fact").over(frame)),
-        "rolling_std": F.when(is_full, F.stddev_samp("fact").over(frame)),
+        "rolling_mean": F.when(is_full, array_mean("frame")),
+        "rolling_std": F.when(is_full, F.sqrt(variance)),
     }
-    return rows.withColumns(statistics).where("owned").select(*facts.columns, *statistics)
+    framed = rows.withColumn("frame", F.collect_list("fact").over(frame)).where("owned")
+    return framed.withColumns(statistics).select(*facts.columns, *statistics)
 
 
 def moving_average(facts: DataFrame, length: int = WEEK, chunk_rows: int = CHUNK_ROWS) -> DataFrame:

@@ -20,7 +20,7 @@ def scorecard(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> Da
 def scorecard_by_horizon(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The scorecard for each hour of the day, to see which hours are hard to predict."""
     days = _forecast_days(Snapshot(spark, data_dir, as_of))
-    return metrics.horizon_scores(days, ["series_id", "split"])
+    return metrics.horizon_scores(days, ["series_id", "split"]).drop("n_unscored")
 
 
 def maintain_horizon_scores(

@@ -36,9 +36,21 @@ def test_one_origin_has_no_r2_and_a_fact_of_minus_one_does_not_fail(spark):
     assert rows(scores, "mape", "r2") == [(2.0**52, None)]
 
 
-def test_undefined_predictions_are_left_out(spark):
+def test_an_undefined_hour_cannot_improve_a_score_unnoticed(spark):
+    columns = ("n", "n_unscored", "mae", "rmse", "mape", "r2")
+    alone = forecasts(spark, [[10, 20, 1000]], [[10, 20, None]])
+    assert rows(metrics.overall_scores(alone, KEYS), *columns) == [(1, 1, None, None, None, None)]
     example = forecasts(spark, [[1, 3], [1, 3]], [[1, None], [1, 6]])
-    assert rows(metrics.overall_scores(example, KEYS), "n", "mae", "rmse") == [(2, 1, 1.5)]
+    assert rows(metrics.overall_scores(example, KEYS), *columns) == [(2, 1, 1.5, 1.5, 0.38, -3.5)]
+    assert rows(metrics.horizon_scores(example, KEYS), "n_unscored", "mae") == [(1, 0), (1, 3)]
+
+
+@pytest.mark.parametrize("level", [1e12, 2.0**40, 2.0**40 + 2**19, -1e15])
+def test_r2_of_huge_facts_that_barely_vary(spark, level):
+    steps = np.random.default_rng(0).integers(-2, 3, 300)
+    example = forecasts(spark, [[level + step] for step in steps], [[level + 900]] * len(steps))
+    expected = round(1 - np.mean((steps - 900) ** 2) / steps.var(), 2)
+    assert rows(metrics.horizon_scores(example, KEYS), "r2") == [(expected,)]
 
 
 def test_an_empty_split_has_no_scores(spark):

@@ -39,6 +39,13 @@ def test_facts_are_numbered_without_holes(facts, chunk_rows):
     assert numbered.row_no.tolist() == (BY_SERIES.cumcount() + 1).tolist()
 
 
+def test_the_spread_of_huge_facts_that_barely_vary(spark):
+    steps = np.random.default_rng(0).integers(0, 4, 100)
+    huge = frame(spark, FACTS, hourly("a", "2024-01-01", 1e12 + steps))
+    spreads = table_of(windows.rolling_statistics(huge), "ts").rolling_std[24:]
+    np.testing.assert_allclose(spreads, pd.Series(steps).rolling(24).std()[23:-1], rtol=1e-7)
+
+
 def test_no_task_gets_more_than_a_chunk_and_its_margins(facts):
     placed, _ = in_time_order(facts, before=5, after=3, chunk_rows=64)
     assert max(rows(placed.groupBy("series_id", "chunk").count(), "count"))[0] <= 64 + 5 + 3 + 2
