@@ -82,6 +82,10 @@ class Period:
     def since(cls, day: date) -> "Period":
         return cls(start=midnight(day))
 
+    @classmethod
+    def month(cls, day: date) -> "Period":
+        return cls(midnight(month_start(day)), midnight(month_start(day, 1)))
+
     def moved(self, start_hours: int, end_hours: int) -> "Period":
         """This period with each bound moved by its own number of hours."""
         return Period(

@@ -1,7 +1,7 @@
 """What a monthly version freezes for each process: profile, Box-Cox parameters and model.
 
-A model means nothing under other Box-Cox parameters, so they are kept in its row of `models`,
-and no stop during a publication can separate the two.
+A model means nothing under another profile or other parameters, so all three share one row of
+`models`. A publication replaces the rows of its own processes, and no stop can mix old and new.
 """
 
 import logging
@@ -17,17 +17,11 @@ from hourcast.functions.versions import version_literal
 from hourcast.models.per_series import fit_models, predict
 from hourcast.operators.boxcox import BOXCOX_PARAMETERS
 from hourcast.operators.lookup import measured
-from hourcast.operators.outliers import clean_with_profile, seasonal_profile
+from hourcast.operators.outliers import PROFILE_COLUMNS, clean_with_profile, seasonal_profile
 from hourcast.operators.series import of_processes, recorded_facts
-from hourcast.plans.preparation import (
-    model_matrix,
-    pack_cleaned,
-    prepare,
-    training_history,
-    with_volumes,
-)
-from hourcast.session import concurrently
-from hourcast.settings import OutlierRule, Recipe
+from hourcast.plans.preparation import model_matrix, pack_cleaned, prepare_with_profile, with_volumes
+from hourcast.session import materialize
+from hourcast.settings import CALENDAR_FIELDS, OutlierRule, Recipe
 from hourcast.sources.store import Store
 from hourcast.sources.table import Table
 
@@ -47,13 +41,9 @@ class Artifacts:
     def load(cls, store: Store, version: date) -> "Artifacts":
         """Load exactly this version. One that was never published forecasts nothing."""
         models = read_versions(store.models, [version])
-        stored = models.select("recipe").first()
-        return cls(
-            version,
-            Recipe.from_json(stored.recipe) if stored else Recipe(),
-            read_versions(store.profiles, [version]),
-            models,
-        )
+        recipe, *others = _recipes(models) or [Recipe()]
+        _require_one_preparation(version, recipe, others)
+        return cls(version, recipe, models.select("series_id", F.inline("profile")), models)
 
     def for_period(self, period: Period) -> "Artifacts":
         """Drop the profile's other months, which would outweigh a day's facts many times over."""
@@ -76,16 +66,11 @@ class Artifacts:
         if recipe.clean:
             facts = clean_with_profile(facts, calendar, self.profile, recipe.outliers)
         shape = recipe.shape if with_targets else replace(recipe.shape, horizons=0)
-        return model_matrix(pack_cleaned(facts, shape), calendar, self.models.where("shard = 0"))
+        return model_matrix(pack_cleaned(facts, shape), calendar, self.models)
 
-    def forecast(self, matrix: DataFrame, few_origins: bool = False) -> DataFrame:
-        """Add `predictions`, as volumes, to the origins of each process that has a model.
-
-        `few_origins` promises that no process has enough of them to need several tasks.
-        """
-        per_task = None if few_origins else self.recipe.boosting.origins_per_task
-        raw = predict(matrix, self.models, self.recipe.shape, origins_per_task=per_task)
-        return with_volumes(raw, self.recipe.rounding)
+    def forecast(self, matrix: DataFrame) -> DataFrame:
+        """Add `predictions`, as volumes, to the origins of each process that has a model."""
+        return with_volumes(predict(matrix, self.models, self.recipe.shape), self.recipe.rounding)
 
 
 def write_version(table: Table, version: date, rows: DataFrame) -> None:
@@ -112,28 +97,53 @@ def publish_profile(
     version: date,
     rule: OutlierRule = OutlierRule(),
 ) -> None:
-    """Store, under `version`, the seasonal profile of the facts before it."""
+    """Store the seasonal profile of the facts before `version`, for cleaning without a model."""
     history = recorded_facts(series, Period.before(version))
     write_version(store.profiles, version, seasonal_profile(history, calendar, rule.group_by))
 
 
-def publish_fitted(matrix: DataFrame, store: Store, version: date, recipe: Recipe) -> None:
-    """Fit on every origin of a prepared matrix, and store the models with their parameters."""
-    models = fit_models(matrix, recipe.shape, recipe.boosting, keep=BOXCOX_PARAMETERS)
-    write_version(store.models, version, with_recipe(models, recipe))
+def fit_artifacts(matrix: DataFrame, profile: DataFrame, recipe: Recipe) -> DataFrame:
+    """Fit on every origin of a matrix that was prepared with `profile`; one row per process."""
+    fields = (name if name in profile.columns else f"int(NULL) AS {name}" for name in CALENDAR_FIELDS)
+    groups = F.sort_array(F.collect_list(F.struct(*map(F.expr, [*fields, *PROFILE_COLUMNS]))))
+    nested = profile.groupBy("series_id").agg(groups.alias("profile"))
+    models = fit_models(matrix, recipe.shape, recipe.boosting, BOXCOX_PARAMETERS, attached=nested)
+    return with_recipe(models, recipe)
+
+
+def publish(artifacts: DataFrame, store: Store, version: date, recipe: Recipe) -> None:
+    """Store the rows of `fit_artifacts` under `version`, leaving other processes as they are.
+
+    Those may have been boosted differently, but must share the rest of the recipe.
+    """
+    partitions = [version.isoformat()]
+    stored = store.models.read(partitions)
+    if not all(map(recipe.prepares_like, _recipes(stored))):
+        artifacts = materialize(artifacts)
+        staying = stored.join(artifacts, "series_id", "anti")
+        _require_one_preparation(version, recipe, _recipes(staying))
+    versioned = artifacts.withColumn("version", version_literal(version))
+    store.models.merge(versioned, partitions=partitions)
 
 
 def publish_models(
     series: DataFrame, calendar: DataFrame, store: Store, version: date, recipe: Recipe = Recipe()
 ) -> None:
     """Publish a version with the recipe's own settings, trained on all history before it."""
-    history = training_history(series, Period.before(version), recipe)
-    concurrently(
-        store.spark,
-        lambda: publish_fitted(prepare(history, calendar, recipe), store, version, recipe),
-        lambda: publish_profile(series, calendar, store, version, recipe.outliers),
-    )
+    prepared = prepare_with_profile(series, Period.before(version), calendar, recipe)
+    publish(fit_artifacts(*prepared, recipe), store, version, recipe)
 
 
 def with_recipe(models: DataFrame, recipe: Recipe) -> DataFrame:
     return models.withColumn("recipe", F.lit(recipe.to_json()))
+
+
+def _recipes(models: DataFrame) -> list[Recipe]:
+    """At most one for each time that the version was published."""
+    texts = models.select("recipe").distinct().collect()
+    return [Recipe.from_json(text) for (text,) in sorted(texts)]
+
+
+def _require_one_preparation(version: date, recipe: Recipe, others: Sequence[Recipe]) -> None:
+    if not all(map(recipe.prepares_like, others)):
+        raise ValueError(f"the processes of version {version} may differ only in their boosting")

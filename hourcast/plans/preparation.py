@@ -16,13 +16,16 @@ from hourcast.operators.blocks import HourBlocks
 from hourcast.operators.boxcox import BOXCOX_PARAMETERS, fit_boxcox
 from hourcast.operators.features import horizon_values, with_features
 from hourcast.operators.lookup import measured
-from hourcast.operators.outliers import clean_outliers
+from hourcast.operators.outliers import clean_outliers, clean_with_profile, seasonal_profile
 from hourcast.operators.series import recorded_facts
 from hourcast.settings import BY_SERIES, ForecastShape, Recipe
 
 # A whole number that comes back from the transform a hair too small must not lose 1 to flooring.
 _ROUND_TRIP_SLACK = 1e-6
 
+# The most groups of a profile that are broadcast, about 30 MB.
+_PROFILE_ROWS = 200_000
+
 
 def prepare(
     facts: DataFrame,
@@ -30,21 +33,26 @@ def prepare(
     recipe: Recipe,
     keys: Sequence[str] = BY_SERIES,
     fit_on: Column | None = None,
-    rescale: bool = True,
 ) -> DataFrame:
     """Fit the cleaning and the transform on `facts`, and return their `model_matrix`.
 
-    With `fit_on`, both are fitted only on the rows that it selects, and applied frozen to the
-    rest. `rescale=False` gives the textbook transform instead of the numerically safer one.
+    With `fit_on`, both are fitted only on the rows that it selects, and applied frozen to the rest.
     """
     if recipe.clean:
         facts = clean_outliers(facts, calendar, recipe.outliers, keys, fit_on)
-    blocks = pack_cleaned(facts, recipe.shape, keys).materialized()
-    fitted = blocks.hours() if fit_on is None else blocks.hours().where(fit_on)
-    parameters = fit_boxcox(fitted.selectExpr(*keys, "fact_clean AS fact"), keys)
-    if not rescale:
-        parameters = parameters.withColumn("unit", F.lit(1.0))
-    return model_matrix(blocks, calendar, measured(parameters))
+    return _transformed(facts, calendar, recipe.shape, keys, fit_on)
+
+
+def prepare_with_profile(
+    series: DataFrame, period: Period, calendar: DataFrame, recipe: Recipe
+) -> tuple[DataFrame, DataFrame]:
+    """What `prepare` makes of the facts of `period`, and the very profile that cleaned them."""
+    facts = recorded_facts(series, period)
+    profile = measured(seasonal_profile(facts, calendar, recipe.outliers.group_by), _PROFILE_ROWS)
+    if recipe.clean:
+        history = training_history(series, period, recipe)
+        facts = clean_with_profile(history, calendar, profile, recipe.outliers)
+    return _transformed(facts, calendar, recipe.shape), profile
 
 
 def training_history(series: DataFrame, period: Period, recipe: Recipe) -> DataFrame:
@@ -92,3 +100,16 @@ def with_volumes(forecasts: DataFrame, rounding: str = "floor") -> DataFrame:
     restored = F.transform("predictions", lambda y: inverse_boxcox(y, const, exponent, unit))
     volumes = F.transform(restored, lambda value: to_count(value + slack, rounding))
     return forecasts.withColumn("predictions", volumes)
+
+
+def _transformed(
+    facts: DataFrame,
+    calendar: DataFrame,
+    shape: ForecastShape,
+    keys: Sequence[str] = BY_SERIES,
+    fit_on: Column | None = None,
+) -> DataFrame:
+    blocks = pack_cleaned(facts, shape, keys).materialized()
+    fitted = blocks.hours() if fit_on is None else blocks.hours().where(fit_on)
+    parameters = fit_boxcox(fitted.selectExpr(*keys, "fact_clean AS fact"), keys)
+    return model_matrix(blocks, calendar, measured(parameters))

@@ -93,7 +93,8 @@ def prepare_training_set(spark: SparkSession, data_dir: str, as_of: datetime = A
     """This month's cleaned, transformed and split training table, as stored for reuse."""
     data = Snapshot(spark, data_dir, as_of)
     stored = training.prepare_training_set(
-        data.series(), data.calendar(), data.new_store(), data.this_month, rescale=False
+        data.series(), data.calendar(), data.new_store(), data.this_month
     )
     labels = ("series_id", "origin", "split", "weekend", "month", "weekday")
-    return stored.select(*labels, "const", "best_lambda", "lags", "targets", "actuals")
+    parameters = ("const", "unit AS scale", "best_lambda")
+    return stored.selectExpr(*labels, *parameters, "lags", "targets", "actuals")

@@ -1,19 +1,24 @@
 """Training, tuning, publishing and forecasting."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from hourcast.functions.clock import Period, midnight, month_start
 from hourcast.operators.features import SPLITS, naive_forecast
 from hourcast.operators.merge import preview_merge
-from hourcast.operators.metrics import METRICS
+from hourcast.operators.metrics import METRICS, badly_forecast
+from hourcast.operators.series import of_processes
 from hourcast.operators.trials import SETTINGS, best_trials, plan_versions
 from hourcast.plans import cycle, experiments, forecasting, training, tuning
-from hourcast.plans.release import release
+from hourcast.plans.artifacts import Artifacts
+from hourcast.plans.release import release, retrain
 from hourcast.queries.features import CATEGORIES
 from hourcast.queries.snapshot import AS_OF, Snapshot
 from hourcast.session import concurrently, scratch_folder
-from hourcast.settings import ForecastShape
+from hourcast.settings import Boosting, ForecastShape, Recipe
 
 _MODEL = ("model_name", "series_id", *SETTINGS)
 _SCORES = tuple(f"{metric}_{split}" for split in SPLITS for metric in METRICS)
@@ -83,15 +88,16 @@ def forecast_next_day(spark: SparkSession, data_dir: str, as_of: datetime = AS_O
     store = data.new_store()
     concurrently(
         spark,
-        lambda: store.hourly_series.load(data.series()),
-        lambda: data.publish_this_month(store),
+        lambda: store.hourly_series.overwrite(data.series()),
+        lambda: data.publish(store),
     )
     return forecasting.forecast_next_day(data.config(), data.calendar(), store, as_of)
 
 
 def backcast_month(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Publish this month's version, then replay it on every complete day of the month."""
-    return _backcast(Snapshot(spark, data_dir, as_of)).hours
+    hours = _backcast(Snapshot(spark, data_dir, as_of)).hours
+    return hours.select("series_id", "ts", "fact", "fact_clean", "predict")
 
 
 def backcast_scores(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -99,6 +105,52 @@ def backcast_scores(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
     return _backcast(Snapshot(spark, data_dir, as_of)).scores
 
 
+def rebuild_forecast_history(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Publish each of this year's versions, and store what they would have forecast in their months.
+
+    The last two days are left as they are, since their facts may still be revised.
+    """
+    data = Snapshot(spark, data_dir, as_of)
+    store, period = data.new_store(), Period(data.year_start, data.today - timedelta(days=2))
+    versions = {month_start(day) for day in period.days()}
+    concurrently(
+        spark,
+        lambda: store.hourly_series.overwrite(data.series()),
+        *(partial(data.publish, store, version) for version in versions),
+    )
+    return forecasting.rebuild_forecasts(data.config(), data.calendar(), store, period).hours
+
+
+def retrain_selected_processes(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Publish this month's version, then retrain the processes that were a quarter off last month.
+
+    They get shallower, longer boosting on the last two months alone. Shows every published
+    process's final artifacts and their forecast for today.
+    """
+    data = Snapshot(spark, data_dir, as_of)
+    store, version, calendar = data.new_store(), data.this_month, data.calendar()
+    data.publish(store)
+    last_month = data.series().where(Period.month(data.last_month).covers())
+    chosen = of_processes(badly_forecast(last_month, 0.25), store.models.read())
+    recipe = Recipe(boosting=Boosting(tree_depth=4, iterations=200))
+    since = midnight(month_start(version, -2))
+    outcomes = retrain(data.series(), chosen, calendar, store, version, recipe, since)
+
+    artifacts, eve = Artifacts.load(store, version), Period.trailing(data.today, 24)
+    matrix = artifacts.for_period(eve).matrix(data.facts(eve), calendar, with_targets=False)
+    n_facts = F.expr("aggregate(profile.fact_count, 0L, (total, n) -> total + n) AS n_profile_facts")
+    return (
+        artifacts.models.join(outcomes, "series_id", "left")
+        .fillna(False, "retrained")
+        .select("series_id", "retrained", *SETTINGS, "n_origins", n_facts, "const")
+        .join(artifacts.forecast(matrix).select("series_id", "predictions"), "series_id", "left")
+    )
+
+
 def run_monthly_cycle(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Refresh, tune, release and forecast on one store, from raw records to today's forecasts."""
     data = Snapshot(spark, data_dir, as_of)
@@ -156,10 +208,12 @@ def categorical_forecaster(
 def pooled_forecaster(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Forecasts since last month from one model shared by all processes, new ones included."""
     data, model_path = Snapshot(spark, data_dir, as_of), scratch_folder(spark, "pooled")
-    return experiments.forecast_pooled(data.facts(), data.calendar(), data.last_month, model_path)
+    facts, calendar = data.facts(), data.calendar()
+    return experiments.forecast_pooled(facts, calendar, data.new_store(), data.last_month, model_path)
 
 
 def _backcast(data: Snapshot) -> forecasting.Backcast:
     store = data.new_store()
-    data.publish_this_month(store)
-    return forecasting.backcast(data.series(), data.calendar(), store, data.this_month)
+    data.publish(store)
+    so_far = Period.since(data.this_month)
+    return forecasting.backcast(data.series(), data.calendar(), store, data.this_month, so_far)

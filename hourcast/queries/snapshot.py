@@ -46,10 +46,10 @@ class Snapshot(Inputs):
 
     def store_with_history(self) -> Store:
         store = self.new_store()
-        store.hourly_series.load(self.series())
+        store.hourly_series.overwrite(self.series())
         return store
 
-    def publish_this_month(self, store: Store) -> None:
+    def publish(self, store: Store, version: date | None = None) -> None:
         """Publish models with the default recipe for every configured process."""
         series = of_processes(self.series(), self.config())
-        publish_models(series, self.calendar(), store, self.this_month)
+        publish_models(series, self.calendar(), store, version or self.this_month)

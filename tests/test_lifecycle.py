@@ -7,10 +7,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from hourcast.functions.clock import Period
 from hourcast.plans import cycle, training, tuning
 from hourcast.plans.artifacts import Artifacts, publish_models
-from hourcast.plans.forecasting import backcast, forecast_next_day
+from hourcast.plans.forecasting import backcast, forecast_next_day, rebuild_forecasts
+from hourcast.plans.release import retrain
 from hourcast.settings import Boosting, ForecastShape, Recipe, SearchGrid
+from hourcast.sources.files import Folder
 from hourcast.sources.store import Store
 from tests.support import (
     at,
@@ -105,11 +108,10 @@ def test_trials_are_upserted_and_equal_a_lone_run(inputs, finished):
     assert rows(lone.by_horizon.groupBy("n_train", "n_test").count()) == [(47, 29, 4 * 24)]
 
 
-def test_a_search_handles_split_series_and_an_unusable_depth(inputs, store):
-    recipe = replace(RECIPE, boosting=replace(RECIPE.boosting, origins_per_task=50))
+def test_a_search_handles_an_unusable_depth(inputs, store):
     grid = replace(GRID, tree_depths=(2, 99))
     series, processes, calendar = inputs.series(), inputs.config(), inputs.calendar()
-    trials = tuning.tune(series, processes, calendar, store, VERSION, grid, recipe)
+    trials = tuning.tune(series, processes, calendar, store, VERSION, grid, RECIPE)
     sales = trials.where("series_id = 'sales'")
     assert rows(sales, "tree_depth", "iterations", "status", "is_best") == [
         (2, 3, "ok", False),
@@ -132,11 +134,11 @@ def test_published_models_reproduce_a_full_fit(inputs, finished):
 def test_a_cycle_that_keeps_being_stopped_ends_the_same(inputs, store, finished, monkeypatch):
     report, attempts = Store.report, []
 
-    def stop_once_per_job(self, job, *arguments):
+    def stop_once_per_job(self, job, *arguments, **options):
         attempts.append(job)
         if attempts.count(job) == 1:
             raise InterruptedError
-        report(self, job, *arguments)
+        report(self, job, *arguments, **options)
 
     monkeypatch.setattr(Store, "report", stop_once_per_job)
     for _ in JOBS:
@@ -157,27 +159,86 @@ def test_a_backcast_says_what_the_daily_job_would_have(inputs, store, finished):
     assert rows(replay.scores, "series_id", "n") == [("constant", 7), ("sales", 6), ("stalled", 4)]
 
     # On the month's first day, with every later fact changed.
-    store.models, store.profiles = published.models, published.profiles
+    store.models = published.models
     altered = F.expr("IF(ts < TIMESTAMP_NTZ '2024-03-01', fact, 0)")
-    store.hourly_series.load(inputs.series().withColumn("fact", altered))
+    store.hourly_series.overwrite(inputs.series().withColumn("fact", altered))
     live = forecast_next_day(inputs.config(), inputs.calendar(), store, at("2024-03-01 09:00"))
     columns = ("series_id", "ts", "predict")
     assert rows(live, *columns) == rows(replay.hours.where("day(ts) = 1"), *columns)
 
 
 def test_an_older_version_never_stands_in(inputs, store):
-    store.hourly_series.load(inputs.series())
+    store.hourly_series.overwrite(inputs.series())
     publish_models(inputs.series(), inputs.calendar(), store, date(2024, 2, 1), RECIPE)
     assert rows(forecast_next_day(inputs.config(), inputs.calendar(), store, AS_OF)) == []
     assert failures(store, "detail") == [("no model of version 2024-03-01",)] * 4
     assert rows(store.hourly_series.read()) == rows(inputs.series())
 
 
+def test_retraining_a_process_leaves_the_others_and_a_stop_mixes_nothing(
+    inputs, store, plans, monkeypatch
+):
+    series, calendar = inputs.series(), inputs.calendar()
+    publish_models(series, calendar, store, VERSION, RECIPE)
+    assert sum("percentile(" in plan for plan in plans) == 1
+    before, replay = store.models.read(), backcast(series, calendar, store, VERSION).hours
+
+    chosen = inputs.config().where("series_id IN ('sales', 'young')")
+    history, since = series.where("ts < TIMESTAMP_NTZ '2024-02-15'"), at("2024-02-01")
+    deeper = replace(RECIPE, boosting=Boosting(tree_depth=5, iterations=7))
+    with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
+        patched.setattr(Folder, "create_text", lambda *_: 1 / 0)
+        retrain(history, chosen, calendar, store, VERSION, deeper, since)
+    assert rows(store.models.read()) == rows(before)
+
+    outcomes = retrain(history, chosen, calendar, store, VERSION, deeper, since)
+    assert rows(outcomes) == [("sales", True), ("young", False)]
+    assert failures(store, "subject") == [("young",)]
+    after, others = store.models.read(), "series_id != 'sales'"
+    sales = after.where("series_id = 'sales'").first()
+    assert (sales.iterations, sum(group.fact_count for group in sales.profile)) == (7, 14 * 24)
+    assert rows(after.where(others)) == rows(before.where(others))
+    again = backcast(series, calendar, store, VERSION).hours
+    assert rows(again.where(others)) == rows(replay.where(others))
+    with pytest.raises(ValueError, match="only in their boosting"):
+        retrain(series, chosen, calendar, store, VERSION, replace(RECIPE, clean=False))
+
+
+def test_forecasts_are_rebuilt_by_their_own_months_version(inputs, store):
+    series, calendar = inputs.series(), inputs.calendar()
+    period, replays = Period(at("2024-02-27"), at("2024-03-03")), []
+    store.hourly_series.overwrite(series)
+    for version in (date(2024, 2, 1), VERSION):
+        publish_models(series, calendar, store, version, RECIPE)
+        hours = backcast(series, calendar, store, version).hours.where(period.covers())
+        replays += rows(hours.where("series_id != 'retired'"), "series_id", "ts", "fact", "predict")
+
+    rebuilt = rebuild_forecasts(inputs.config(), calendar, store, period)
+    assert rows(store.hourly_series.read().where("predict IS NOT NULL")) == sorted(replays)
+    assert rows(rebuilt.scores.where("series_id = 'sales'"), "model_name", "n") == [
+        ("model_sales_01022024", 3),
+        ("model_sales_01032024", 2),
+    ]
+    assert failures(store, "subject", "detail") == [("young", "no model of version 2024-02-01")]
+
+
+def test_a_search_reports_forecasts_that_it_could_not_score(inputs, store, monkeypatch):
+    def overshooting(forecasts, rounding):
+        undefined = "IF(origin = '2024-02-05', array_repeat(double(NULL), 24), predictions)"
+        return with_volumes(forecasts, rounding).withColumn("predictions", F.expr(undefined))
+
+    with_volumes, sales = training.with_volumes, inputs.config().where("series_id = 'sales'")
+    monkeypatch.setattr(training, "with_volumes", overshooting)
+    tuning.tune(inputs.series(), sales, inputs.calendar(), store, VERSION, GRID, RECIPE)
+    assert rows(store.job_status.read(), "status", "detail") == [
+        ("ok", "forecasts with undefined hours, not scored: 4")
+    ]
+
+
 def test_a_version_remembers_its_own_recipe(inputs, store):
     shape = ForecastShape(lags=30, horizons=36, origin_hour=6, rolling=48, categorical=("weekday",))
-    in_shards = replace(RECIPE.boosting, origins_per_task=50)
-    recipe = Recipe(shape, boosting=in_shards, clean=False, rounding="half_even")
-    store.hourly_series.load(inputs.series())
+    recipe = Recipe(shape, boosting=RECIPE.boosting, clean=False, rounding="half_even")
+    store.hourly_series.overwrite(inputs.series())
     publish_models(inputs.series(), inputs.calendar(), store, VERSION, recipe)
     assert Artifacts.load(store, VERSION).recipe == recipe
 
@@ -208,7 +269,7 @@ def test_a_backtest_equals_publishing_and_replaying_each_version(inputs, store):
 
     publish_models(series, calendar, store, february, RECIPE)
     replay = backcast(series, calendar, store, february).hours
-    hours = table_of(replay.where("series_id = 'sales' AND month(ts) = 2"), "ts")
+    hours = table_of(replay.where("series_id = 'sales'"), "ts")
     day_before = SALES[47 * 24 : 76 * 24]
     assert sales.mae[february] == pytest.approx((hours.fact - hours.predict).abs().mean())
     assert sales.mae_naive[february] == pytest.approx((hours.fact - day_before).abs().mean())

@@ -6,6 +6,7 @@ import pytest
 from hourcast.queries import cleaning, diagnostics, features, modelling, volumes
 from hourcast.queries.common_sql import DAYS, FACTS, OFF_DAYS, QUALIFYING, profile_before
 from hourcast.queries.modelling_sql import SELECT_BEST_TRIALS
+from hourcast.queries.volumes_sql import REFRESH_FACTS
 from tests.brute_force import assert_is_best_exponent, direct_adf
 from tests.support import duckdb_over
 
@@ -155,6 +156,61 @@ def test_backcast_month_and_its_scores(check):
     assert dict(scores) == pytest.approx(dict(errors), abs=0.0051)
 
 
+def test_rebuild_forecast_history(check):
+    check.run(modelling.rebuild_forecast_history)
+    check.same(
+        "SELECT series_id, ts, model_name, fact, old_predict FROM result",
+        f"""SELECT series_id, ts, 'model_' || series_id || strftime(ts, '_01%m%Y'), h.fact, predict
+            FROM hours h JOIN hourly_series USING (series_id, ts)
+            WHERE ts >= '2024-01-01' AND ts < '2024-03-06' AND {CONFIGURED} AND EXISTS (
+                FROM origins o WHERE o.series_id = h.series_id
+                                 AND o.origin < date_trunc('month', h.ts))""",
+    )
+    check.forecasts_beat_the_hourly_mean("fact", "2024-01-01")
+
+
+def test_retrain_selected_processes(check):
+    check.run(modelling.forecast_next_day)
+    check.db.execute("CREATE TABLE usual AS FROM result")
+    check.run(modelling.retrain_selected_processes)
+    check.same(
+        """SELECT series_id, retrained, tree_depth, n_origins, n_profile_facts,
+                  predictions IS NOT NULL FROM result""",
+        f"""WITH judged AS (
+                SELECT series_id AS id, IF(retrained, DATE '2024-01-01', '2000-01-01') AS since, retrained
+                FROM (SELECT series_id, series_id IN (
+                          SELECT series_id FROM hourly_series
+                          WHERE date_trunc('month', ts) = '2024-02-01' AND fact + predict IS NOT NULL
+                          GROUP BY 1 HAVING sum(abs(fact - predict)) > sum(abs(fact)) / 4
+                          INTERSECT SELECT series_id FROM origins
+                          WHERE origin BETWEEN '2024-01-02' AND '2024-02-29') AS retrained
+                      FROM source_config WHERE {PUBLISHED}))
+            SELECT id, retrained, IF(retrained, 4, 6),
+                   (SELECT count(*) FROM origins
+                    WHERE series_id = id AND origin > since AND origin < '2024-03-01'),
+                   (SELECT count(fact) FROM hourly_series
+                    WHERE series_id = id AND ts >= since AND ts < '2024-03-01'),
+                   id IN (SELECT series_id FROM days WHERE day = '2024-03-07')
+            FROM judged""",
+    )
+    both = """result JOIN (SELECT series_id, list(predict ORDER BY ts) AS before FROM usual
+                          GROUP BY 1) USING (series_id)"""
+    assert check.share("retrained OR predictions = before", both) == 1
+    assert 0 < check.share("retrained") < 1
+
+
+def test_run_monthly_cycle(spark, small_data_dir):
+    check = Checker(spark, small_data_dir)
+    check.run(modelling.run_monthly_cycle)
+    check.same(
+        "SELECT series_id, ts, fact_day_before FROM result",
+        f"""SELECT series_id, ts + INTERVAL 1 DAY, fact FROM ({REFRESH_FACTS})
+            WHERE {CONFIGURED} AND series_id IN (SELECT series_id FROM {HOLDOUTS})
+            QUALIFY count(fact) OVER (PARTITION BY series_id) = 24""",
+    )
+    assert check.share("predict >= 0 AND tree_depth IN (2, 4, 6) AND iterations % 200 = 0") == 1
+
+
 def test_categorical_forecaster(check):
     check.run(modelling.categorical_forecaster)
     check.same(
@@ -220,9 +276,11 @@ def test_prepare_training_set(check):
         """SELECT series_id, origin, split, list(clean ORDER BY ts) FROM hours
            WHERE origin < '2024-03-01' GROUP BY ALL""",
     )
-    cells = "(SELECT const, best_lambda l, unnest(actuals) x, unnest(targets) y FROM result)"
-    transform = "IF(l = 0, ln(x + const), (pow(x + const, l) - 1) / l)"
-    assert check.share(f"abs(y - {transform}) <= 1e-9 * abs(y)", cells) == 1
+    cells = """(SELECT series_id, best_lambda AS l, (unnest(actuals) + const) / scale AS z,
+                       unnest(targets) AS y FROM result)"""
+    transform = "IF(l = 0, ln(z), (pow(z, l) - 1) / l)"
+    assert check.share(f"abs(y - {transform}) <= 1e-9 * abs(y) + 1e-12", cells) == 1
+    check.same(*(f"SELECT series_id, count(DISTINCT {v}) FROM {cells} GROUP BY 1" for v in "yz"))
     pairs = """result a JOIN result b
                ON a.series_id = b.series_id AND a.origin + INTERVAL 1 DAY = b.origin"""
     assert check.share("b.lags = list_reverse(a.targets)", pairs) == 1
@@ -241,6 +299,35 @@ def test_boxcox_fit(check):
         assert_is_best_exponent(values, exponent)
 
 
+def test_boxcox_density(check):
+    check.run(diagnostics.boxcox_density)
+    curves = """SELECT const, best_lambda, list(density ORDER BY point_no), facts
+        FROM result FULL JOIN (
+            SELECT series_id, list(fact) AS facts FROM hourly_series WHERE fact IS NOT NULL
+            GROUP BY 1 HAVING min(fact) < max(fact)) USING (series_id)
+        GROUP BY series_id, const, best_lambda, facts"""
+    for const, exponent, densities, facts in check.rows(curves):
+        logs = np.log1p((np.array(facts) - min(facts)) / (min(facts) + const))
+        values = np.expm1(exponent * logs) / exponent if exponent else logs
+        values /= values.max()
+        width = values.std(ddof=1) * len(values) ** -0.2
+        kernels = np.exp(-(((np.linspace(0, 1, 200)[:, None] - values) / width) ** 2) / 2)
+        expected = kernels.mean(axis=1) / width / np.sqrt(2 * np.pi)
+        np.testing.assert_allclose(densities, expected, atol=1e-6 * expected.max())
+
+
+def test_diagnose_series(check):
+    check.run(diagnostics.diagnose_series)
+    check.same(
+        "SELECT series_id, n, first_ts, last_ts, last_week_mean::FLOAT FROM result",
+        """SELECT series_id, count(*), min(ts), max(ts),
+                  list_avg(list(fact ORDER BY ts DESC)[:168])::FLOAT
+           FROM hourly_series WHERE fact IS NOT NULL GROUP BY 1""",
+    )
+    assert check.share("(peak_week_mean IS NULL) = (n < 168)") == 1
+    assert check.share("(seasonal_range + residual_std IS NULL) = (n < 48)") == 1
+
+
 def test_adf_stationarity(check):
     check.run(diagnostics.adf_stationarity)
     for used_lag, tau, values in check.rows(with_history("used_lag, tau")):
