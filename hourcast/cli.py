@@ -8,22 +8,24 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hourcast.functions.clock import Period, floor_hour, midnight, month_start
+from hourcast.functions.clock import ALL_TIME, Period, floor_hour, midnight, month_start
+from hourcast.models.pooled import POOLED_BOOSTING
 from hourcast.operators.incidents import recent_incidents, volume_impact
 from hourcast.operators.operations import OperationContext
 from hourcast.operators.series import of_processes, recorded_facts
 from hourcast.plans import artifacts, cycle, facts, forecasting, ingestion, training, tuning
 from hourcast.plans.diagnostics import diagnose
 from hourcast.plans.experiments import forecast_pooled
-from hourcast.plans.release import release
+from hourcast.plans.export import export_changed_hours
+from hourcast.plans.release import release, retrain
 from hourcast.plans.scoring import update_live_scores
 from hourcast.queries.catalog import QUERIES, run_query
 from hourcast.session import build_session
-from hourcast.settings import LOOKBACK_HOURS, Recipe, SearchGrid
+from hourcast.settings import LOOKBACK_HOURS, Boosting, CountingRule, Recipe, SearchGrid
 from hourcast.sources.database import Database, merge_into, read_table
-from hourcast.sources.inputs import SCHEMAS, Inputs, read_backlog, read_stream
+from hourcast.sources.inputs import OWN_RULES, Inputs, read_backlog, read_stream
 from hourcast.sources.store import Store
-from hourcast.sources.table import Table
+from hourcast.sources.table import HourlyTable, Table
 from hourcast.sources.templates import read_templates
 from hourcast.sources.workbooks import read_workbooks
 from hourcast.streaming import monitoring, volumes
@@ -35,7 +37,16 @@ class Run:
 
     def __init__(self, spark: SparkSession, options: argparse.Namespace) -> None:
         self.spark, self.options = spark, options
-        self.inputs = Inputs(spark, options.inputs, calendar_path=options.calendar)
+        self.inputs = Inputs(
+            spark,
+            options.inputs,
+            counting=CountingRule(tuple(options.codes), options.category),
+            own_rules=options.rules and spark.read.json(options.rules, OWN_RULES, mode="FAILFAST"),
+            templates=read_templates(spark, options.templates) if options.templates else (),
+            databases=options.sources,
+            calendar_path=options.calendar,
+            calendar_database=options.calendar_database,
+        )
         self.store = Store(spark, options.store)
         self.as_of = options.as_of
         self.version = options.version or month_start(self.as_of)
@@ -75,9 +86,13 @@ class Run:
         backlog = read_backlog(self.spark, "operations", self.options.feed)
         return self.feed("operations"), self.inputs.operation_context(backlog)
 
-    def require_published(self, table: Table) -> None:
+    def require_version_in_service(self) -> None:
+        if self.version != month_start(self.as_of):
+            raise SystemExit("a day is forecast by its own month's version; set --as-of instead")
+
+    def require_published(self, *tables: Table) -> None:
         """A stream started too early would use up its input and produce nothing."""
-        if artifacts.missing_versions(table, [self.version]):
+        if all(artifacts.missing_versions(table, [self.version]) for table in tables):
             raise SystemExit(f"version {self.version} has not been published")
 
     def started_from(self) -> datetime:
@@ -110,6 +125,10 @@ def _database_file(path: str) -> Database:
     return Database(**json.loads(Path(path).read_text()))
 
 
+def _sources_file(path: str) -> dict[str, Database]:
+    return {name: Database(**each) for name, each in json.loads(Path(path).read_text()).items()}
+
+
 def _month(text: str) -> date:
     return month_start(date.fromisoformat(text))
 
@@ -124,14 +143,22 @@ COMMON = (
     option("--as-of", "local time to run for; default: now", **_TIME),
     option("--version", "any day of the model's month; default: that of --as-of", type=_month),
     option("--calendar", "non-working dates as .xlsx, .csv or Parquet, if not among the inputs"),
+    option("--calendar-database", "connection settings, if --calendar is a table", **_DATABASE),
+    option("--codes", "operation codes that count", type=int, nargs="+", default=CountingRule.codes),
+    option("--category", "product category that counts", type=int, default=CountingRule.category),
+    option("--rules", "JSON lines of series_id, codes and category, for processes that differ"),
+    option("--templates", "folder of SQL files that define processes, and their processes.json"),
+    option("--sources", "JSON file of the templates' databases", type=_sources_file, default={}),
     option("--output", "write the result to this new Parquet folder instead of showing it"),
 )
 RECIPE = option("--recipe", "JSON file of model settings", type=_recipe_file, default=Recipe())
 HISTORY = option("--history-from", "train only on facts from this time on", **_TIME)
 SPLIT = option("--split", "first day of the test period; default: a month back", **_DATE)
+LOOKBACK = option("--lookback-hours", "how long an hour is revised", type=int, default=LOOKBACK_HOURS)
 HOLDOUT = option("--holdout-months", "length of the test period", type=int, default=1)
 STARTED_FROM = option("--started-from", "oldest outage to list; default: this year", **_TIME)
 DRY_RUN = option("--dry-run", "show the changes instead of making them", action="store_true")
+SCORES = option("--scores", "show scores per model, not hours", action="store_true")
 PERIOD = (option("--start", "first local time", **_TIME), option("--end", "end, excluded", **_TIME))
 GRID = (
     option("--depths", "tree depths to try", type=int, nargs="+", default=SearchGrid.tree_depths),
@@ -158,7 +185,7 @@ def _init(run: Run) -> None:
     cycle.initialize_store(run.inputs, run.store)
 
 
-@job("refresh", option("--lookback-hours", "hours to recompute", type=int, default=LOOKBACK_HOURS))
+@job("refresh", LOOKBACK)
 def _refresh(run: Run) -> DataFrame:
     """Hourly: recompute the latest facts from raw records."""
     return facts.refresh_facts(run.inputs, run.store, run.as_of, run.options.lookback_hours)
@@ -167,6 +194,7 @@ def _refresh(run: Run) -> DataFrame:
 @job("forecast")
 def _forecast(run: Run) -> DataFrame:
     """Daily: forecast every process with the month's published models."""
+    run.require_version_in_service()
     inputs = run.inputs
     return forecasting.forecast_next_day(inputs.config(), inputs.calendar(), run.store, run.as_of)
 
@@ -203,6 +231,7 @@ def _release(run: Run) -> DataFrame:
 @job("cycle", RECIPE, *GRID)
 def _cycle(run: Run) -> DataFrame:
     """Refresh, tune, release and forecast, skipping what has already finished."""
+    run.require_version_in_service()
     return cycle.run_cycle(run.inputs, run.store, run.as_of, run.grid(), run.options.recipe)
 
 
@@ -214,6 +243,14 @@ def _publish(run: Run) -> None:
     artifacts.publish_models(history, calendar, run.store, run.version, run.options.recipe)
 
 
+@job("retrain", option("processes", "names of the processes", nargs="+"), RECIPE, HISTORY)
+def _retrain(run: Run) -> DataFrame:
+    """Republish some processes of a version, and leave all others as they are."""
+    named = run.spark.sql("SELECT explode(?) AS series_id", [run.options.processes])
+    calendar, recipe = run.inputs.calendar(), run.options.recipe
+    return retrain(run.history(), named, calendar, run.store, run.version, recipe)
+
+
 @job("naive-forecast", DRY_RUN)
 def _naive_forecast(run: Run) -> DataFrame | None:
     """Store a same-as-yesterday fallback forecast."""
@@ -255,23 +292,11 @@ def _audit(run: Run) -> DataFrame:
     return facts.audit_operations(run.inputs, run.store)
 
 
-@job(
-    "templates",
-    option("--folder", "folder of SQL files and their processes.json", required=True),
-    option("--tables", "input tables that the files read", nargs="+", choices=SCHEMAS, default=()),
-    option("--database", "run the files on this database instead", **_DATABASE),
-    DRY_RUN,
-    *PERIOD,
-)
+@job("templates", DRY_RUN, *PERIOD)
 def _templates(run: Run) -> DataFrame:
-    """Refresh the facts of processes that are defined by SQL files."""
-    options = run.options
-    hourly = ingestion.template_facts(
-        run.store,
-        read_templates(run.spark, options.folder),
-        options.database or {name: run.inputs.table(name) for name in options.tables},
-        run.period(Period.trailing(run.as_of, LOOKBACK_HOURS)),
-    )
+    """Recompute any period for the processes of --templates alone."""
+    options, period = run.options, run.period(Period.trailing(run.as_of, LOOKBACK_HOURS))
+    hourly = ingestion.template_facts(run.store, run.inputs.templates, run.inputs.sources(), period)
     if options.dry_run:
         return run.store.hourly_series.preview(hourly)
     run.store.hourly_series.merge(hourly)
@@ -340,17 +365,35 @@ def _prepare(run: Run) -> DataFrame:
     )
 
 
-@job("train-pooled", SPLIT, option("--model", "new folder to save the model in", required=True))
+@job(
+    "train-pooled",
+    SPLIT,
+    option("--model", "new folder to save the model in", required=True),
+    option("--depth", "depth of the trees", type=int, default=POOLED_BOOSTING.tree_depth),
+    option("--iterations", "number of trees", type=int, default=POOLED_BOOSTING.iterations),
+    option("--learning-rate", "step size", type=float, default=POOLED_BOOSTING.learning_rate),
+    option("--seed", "seed of the learner", type=int, default=POOLED_BOOSTING.seed),
+)
 def _train_pooled(run: Run) -> DataFrame:
     """Train one model for all processes and forecast the test days, also of new processes."""
-    history, calendar = recorded_facts(run.series()), run.inputs.calendar()
-    return forecast_pooled(history, calendar, run.split(), run.options.model)
+    options, history, calendar = run.options, recorded_facts(run.series()), run.inputs.calendar()
+    boosting = Boosting(options.depth, options.iterations, options.learning_rate, options.seed)
+    return forecast_pooled(history, calendar, run.store, run.split(), options.model, boosting)
 
 
-@job("backcast", option("--scores", "show scores per process, not hours", action="store_true"))
+@job("backcast", SCORES, *PERIOD)
 def _backcast(run: Run) -> DataFrame:
-    """Replay a published version on the days since it began."""
-    replay = forecasting.backcast(run.series(), run.inputs.calendar(), run.store, run.version)
+    """Replay a published version, by default on the days of its own month."""
+    period, calendar = run.period(Period.month(run.version)), run.inputs.calendar()
+    replay = forecasting.backcast(run.series(), calendar, run.store, run.version, period)
+    return replay.scores if run.options.scores else replay.hours
+
+
+@job("rebuild-forecasts", SCORES, *PERIOD)
+def _rebuild_forecasts(run: Run) -> DataFrame:
+    """Store what each month's version would have forecast, by default for the running month."""
+    period, inputs = run.period(Period.month(run.version)), run.inputs
+    replay = forecasting.rebuild_forecasts(inputs.config(), inputs.calendar(), run.store, period)
     return replay.scores if run.options.scores else replay.hours
 
 
@@ -387,18 +430,18 @@ def _incident_impact(run: Run) -> DataFrame:
     return volume_impact(incidents, dependencies, run.series(), run.as_of)
 
 
-@job("stream-facts", *STREAM)
+@job("stream-facts", *STREAM, LOOKBACK)
 def _stream_facts(run: Run) -> None:
     """Count arriving operations into the stored facts."""
-    feed, context = run.operation_feed()
-    volumes.stream_facts(feed, context, run.store, run.options.every).awaitTermination()
+    timing = run.options.every, run.options.lookback_hours
+    volumes.stream_facts(*run.operation_feed(), run.store, *timing).awaitTermination()
 
 
-@job("stream-counts", *STREAM)
+@job("stream-counts", *STREAM, LOOKBACK)
 def _stream_counts(run: Run) -> None:
     """Count arriving operations into a table of their own."""
-    feed, context = run.operation_feed()
-    volumes.stream_counts(feed, context, run.store, run.options.every).awaitTermination()
+    timing = run.options.every, run.options.lookback_hours
+    volumes.stream_counts(*run.operation_feed(), run.store, *timing).awaitTermination()
 
 
 @job("stream-sums", *STREAM)
@@ -419,7 +462,7 @@ def _stream_incidents(run: Run) -> None:
 @job("stream-verdicts", *STREAM)
 def _stream_verdicts(run: Run) -> None:
     """Flag unusual facts as they arrive, against the month's profile."""
-    run.require_published(run.store.profiles)
+    run.require_published(run.store.models, run.store.profiles)
     feed, calendar = run.feed("hourly_series"), run.inputs.calendar()
     rule = artifacts.Artifacts.load(run.store, run.version).recipe.outliers
     query = monitoring.stream_verdicts(
@@ -453,20 +496,30 @@ def _query(run: Run) -> DataFrame:
 @job("show", option("table", "a table of the store, such as job_status"))
 def _show(run: Run) -> DataFrame:
     """Show a table of the store, or copy it to --output."""
-    return run.chosen_table(run.store.tables() | run.store.stream_outputs()).read()
+    return run.chosen_table(run.store.tables()).read()
 
 
 @job(
     "export",
     option("table", "a keyed table of the store"),
     option("--update-only", "change existing rows and add none", action="store_true"),
+    *PERIOD,
     *IN_DATABASE,
 )
 def _export(run: Run) -> None:
-    """Merge a table of the store into a database table."""
-    options, table = run.options, run.keyed_table()
-    insert = not options.update_only
-    merge_into(table.read(), options.database, options.database_table, table.key, insert)
+    """Merge a table of the store, or a period of an hourly one, into a database table."""
+    options, table, period = run.options, run.keyed_table(), run.period(ALL_TIME)
+    if period != ALL_TIME and not isinstance(table, HourlyTable):
+        raise SystemExit("only an hourly table has periods")
+    rows = table.read() if period == ALL_TIME else table.read_period(period)
+    merge_into(rows, options.database, options.database_table, table.key, not options.update_only)
+
+
+@job("export-changes", *PERIOD, *IN_DATABASE)
+def _export_changes(run: Run) -> DataFrame:
+    """Write only new and changed hours to a database table, by default of the running month."""
+    options, period = run.options, run.period(Period.month(run.version))
+    return export_changed_hours(run.store, options.database, options.database_table, period)
 
 
 @job(

@@ -42,6 +42,14 @@ def with_calendar(
     return labelled.select(*rows.columns, *(columns[name].alias(name) for name in fields))
 
 
+def daily_volumes(series: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Each process's days with any row: the `weekend` flag, and the number and sum of facts."""
+    days = series.groupBy("series_id", F.to_date("ts").alias("day"))
+    totals = days.agg(F.count("fact").alias("n_facts"), F.sum("fact").alias("fact_sum"))
+    labelled = with_calendar(totals, calendar, ["weekend"], ts="day")
+    return labelled.select("series_id", "day", "weekend", "n_facts", "fact_sum")
+
+
 def weekend_calendar(rows: DataFrame, holidays: Sequence[date] = ()) -> DataFrame:
     """A calendar for data that comes without one: its Saturdays, Sundays and `holidays`."""
     is_holiday = F.col("off_day").cast("string").isin([day.isoformat() for day in holidays])

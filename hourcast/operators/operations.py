@@ -1,5 +1,6 @@
 """Deciding which raw operations count, and accounting for the ones that do not."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -11,13 +12,19 @@ from hourcast.settings import LOOKBACK_HOURS, CountingRule
 
 OPERATION_KEY = ("series_id", "ts", "event_id")
 
+_COUNTED_CODE = "array_contains(codes, code) IS TRUE"
+_COUNTED_KIND = "kind_id IS NOT NULL AND array_contains(excluded_kinds, kind_id) IS NOT TRUE"
+_COUNTED_CATEGORY = "array_contains(categories, category)"
+
 
 @dataclass(frozen=True)
 class OperationContext:
-    """The tables and the rule that operations are judged against.
+    """The tables and the rules that operations are judged against.
 
-    For a stream, `backlog` holds operations delivered earlier. They show which parents and
-    processes are busy enough to need several tasks, and never affect a result.
+    `own_rules` has a row with `series_id`, `codes` and `category` for each process that departs
+    from `rule`; a null there keeps that part of it. For a stream, `backlog` holds operations
+    delivered earlier. They show which parents and processes are busy enough to need several tasks,
+    and never affect a result.
     """
 
     config: DataFrame
@@ -25,11 +32,31 @@ class OperationContext:
     groups: DataFrame
     rule: CountingRule = CountingRule()
     backlog: DataFrame | None = None
-
-    def counted_parents(self) -> DataFrame:
-        """The parents that any row puts in a group of the counted category, perhaps repeatedly."""
-        groups = self.groups.where(F.col("category") == self.rule.category)
-        return self.parents.join(groups, "group_id", "left_semi").select("parent_id")
+    own_rules: DataFrame | None = None
+
+    def counted_processes(self) -> DataFrame:
+        """Each one's `offset_hours`, `excluded_kinds`, `codes` and `category`."""
+        processes = processes_in_mode(self.config, "count", "excluded_kinds")
+        rule = {"codes": F.lit(list(self.rule.codes)), "category": F.lit(self.rule.category)}
+        if self.own_rules is not None:
+            processes = processes.join(self.own_rules, "series_id", "left")
+            rule = {name: F.coalesce(name, common) for name, common in rule.items()}
+        return processes.withColumns(rule)
+
+    def in_use(self) -> tuple[list[int], list[int]]:
+        """The codes and the categories that any process counts, so that scans can skip others."""
+        codes, categories = {*self.rule.codes}, {self.rule.category}
+        if self.own_rules is not None:
+            listed = self.own_rules.select(F.explode_outer("codes").alias("code"), "category")
+            own = listed.agg(F.collect_set("code"), F.collect_set("category")).first()
+            codes, categories = codes.union(own[0]), categories.union(own[1])
+        return sorted(codes), sorted(categories)
+
+    def parent_categories(self, among: Sequence[int] | None = None) -> DataFrame:
+        """Every parent with the `categories` of its groups, or only the parents `among` some."""
+        rows = self.parents.join(self.groups, "group_id", "left")
+        rows = rows if among is None else rows.where(F.col("category").isin(*among))
+        return rows.groupBy("parent_id").agg(F.collect_set("category").alias("categories"))
 
 
 def processes_in_mode(config: DataFrame, mode: str, *columns: str) -> DataFrame:
@@ -54,15 +81,16 @@ def arrived_too_late(lookback_hours: int = LOOKBACK_HOURS) -> Column:
 
 def qualifying_operations(operations: DataFrame, context: OperationContext) -> DataFrame:
     """The rows of a table or stream that pass every rule, each once, with `offset_hours`."""
-    processes = processes_in_mode(context.config, "count", "excluded_kinds")
+    codes, categories = context.in_use()
     rows = join_lookups(
-        operations.where(F.col("ts").isNotNull() & _has_counted_code(context.rule)),
-        Lookup(context.counted_parents(), "parent_id", "left_semi"),
-        Lookup(processes, "series_id"),
+        operations.where(F.col("ts").isNotNull() & F.col("code").isin(codes)),
+        Lookup(context.parent_categories(categories), "parent_id"),
+        Lookup(context.counted_processes(), "series_id"),
         spread_by=OPERATION_KEY,
         backlog=context.backlog,
     )
-    return rows.where(_has_counted_kind()).drop("excluded_kinds")
+    passing = rows.where(f"{_COUNTED_CODE} AND {_COUNTED_KIND} AND {_COUNTED_CATEGORY}")
+    return passing.select(*operations.columns, "offset_hours")
 
 
 def distinct_operations(operations: DataFrame, context: OperationContext) -> DataFrame:
@@ -73,43 +101,30 @@ def distinct_operations(operations: DataFrame, context: OperationContext) -> Dat
 
 def label_rejections(operations: DataFrame, context: OperationContext) -> DataFrame:
     """Every row with the first rule it breaks as its `outcome`, null if it qualifies."""
-    processes = processes_in_mode(context.config, "count", "excluded_kinds", "true AS configured")
-    parents = (
-        context.parents.selectExpr("parent_id", "false AS counted")
-        .union(context.counted_parents().selectExpr("parent_id", "true AS counted"))
-        .groupBy("parent_id")
-        .agg(F.bool_or("counted").alias("in_category"))
-    )
-    outcome = (
-        F.when(F.col("configured").isNull(), "not_configured")
-        .when(F.col("ts").isNull(), "no_time")
-        .when(~_has_counted_code(context.rule), "code")
-        .when(~_has_counted_kind(), "kind")
-        .when(F.col("in_category").isNull(), "no_parent")
-        .when(~F.col("in_category"), "category")
+    outcome = f"""CASE
+        WHEN codes IS NULL THEN 'not_configured'
+        WHEN ts IS NULL THEN 'no_time'
+        WHEN NOT ({_COUNTED_CODE}) THEN 'code'
+        WHEN NOT ({_COUNTED_KIND}) THEN 'kind'
+        WHEN categories IS NULL THEN 'no_parent'
+        WHEN NOT ({_COUNTED_CATEGORY}) THEN 'category' END AS outcome"""
+    rows = join_lookups(
+        operations,
+        Lookup(context.parent_categories(), "parent_id", "left"),
+        Lookup(context.counted_processes(), "series_id", "left"),
+        spread_by=OPERATION_KEY,
     )
-    lookups = Lookup(parents, "parent_id", "left"), Lookup(processes, "series_id", "left")
-    rows = join_lookups(operations, *lookups, spread_by=OPERATION_KEY)
-    return rows.select(*operations.columns, outcome.alias("outcome"))
+    return rows.selectExpr(*operations.columns, outcome)
 
 
-def count_outcomes(labelled: DataFrame) -> DataFrame:
+def count_outcomes(rejected: DataFrame, qualifying: DataFrame) -> DataFrame:
     """Rows per process and outcome, with qualifying rows split into `counted` and `repeat`."""
-    identity = F.expr("IF(outcome IS NULL, struct(ts, event_id), NULL)")
-    totals = labelled.groupBy("series_id", "outcome").agg(
-        F.count("*").alias("n_rows"), F.count_distinct(identity).alias("n_distinct")
+    accepted = (
+        qualifying.groupBy(*OPERATION_KEY)
+        .count()
+        .groupBy("series_id")
+        .agg(F.count("*").alias("counted"), F.expr("sum(count - 1) AS repeat"))
+        .unpivot("series_id", None, "outcome", "n_rows")
     )
-    shares = """inline(IF(
-        outcome IS NULL,
-        array(('counted' AS outcome, n_distinct AS n_rows),
-              ('repeat' AS outcome, n_rows - n_distinct AS n_rows)),
-        array((outcome, n_rows))))"""
-    return totals.selectExpr("series_id", shares).where("n_rows > 0")
-
-
-def _has_counted_code(rule: CountingRule) -> Column:
-    return F.col("code").isNotNull() & F.col("code").isin(*rule.codes)
-
-
-def _has_counted_kind() -> Column:
-    return F.expr("kind_id IS NOT NULL AND array_contains(excluded_kinds, kind_id) IS NOT TRUE")
+    refused = rejected.groupBy("series_id", "outcome").agg(F.count("*").alias("n_rows"))
+    return refused.union(accepted.where("n_rows > 0"))

@@ -23,7 +23,7 @@ EXAMPLE_TEMPLATES = f"file://{Path(__file__).resolve().with_name('templates')}"
 def refresh_facts(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Recompute every process's last 24 complete hours, and show that window as stored."""
     data = Snapshot(spark, data_dir, as_of)
-    return facts.refresh_facts(data, data.store_with_history(), as_of)
+    return facts.refresh_facts(data, data.store_with_history(), as_of).drop("refreshed")
 
 
 def refresh_status(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -62,9 +62,8 @@ def backfill_metric_sums(spark: SparkSession, data_dir: str) -> DataFrame:
 def templated_query_facts(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """This year's hourly facts for the three processes that the example SQL files define."""
     data = Snapshot(spark, data_dir, as_of)
-    tables = {name: data.table(name) for name in ("operations", "metric_samples", "incidents")}
-    templates = read_templates(spark, EXAMPLE_TEMPLATES)
-    return template_facts(data.new_store(), templates, tables, Period(data.year_start, data.today))
+    templates, period = read_templates(spark, EXAMPLE_TEMPLATES), Period(data.year_start, data.today)
+    return template_facts(data.new_store(), templates, data.sources(), period)
 
 
 def update_stored_facts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,15 +57,17 @@ BACKFILL_HOURLY_COUNTS = f"WITH {_VOLUMES} {gap_free('counts')}"
 
 BACKFILL_METRIC_SUMS = f"WITH {SUMS} {gap_free('sums', 'n_samples')}"
 
-TEMPLATED_QUERY_FACTS = f"""
-WITH records AS (
+EXAMPLE_RECORDS = """records AS (
     SELECT 'all_operations' AS series_id, ts + INTERVAL 3 HOUR AS moment, 1 AS volume
     FROM (SELECT DISTINCT ts, event_id FROM operations)
     UNION ALL
     SELECT 'all_samples', epoch_ms(epoch_s * 1000), sample_value FROM metric_samples
     UNION ALL
     SELECT 'all_tickets', started_at, 1
-    FROM (SELECT DISTINCT started_at, ticket_id FROM incidents)),
+    FROM (SELECT DISTINCT started_at, ticket_id FROM incidents))"""
+
+TEMPLATED_QUERY_FACTS = f"""
+WITH {EXAMPLE_RECORDS},
 volumes AS (
     SELECT series_id, date_trunc('hour', moment) AS ts, sum(volume) AS fact
     FROM records WHERE moment >= '2024-01-01' AND moment < '2024-03-08' GROUP BY ALL)

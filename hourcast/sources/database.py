@@ -8,14 +8,17 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from datetime import datetime
+from itertools import pairwise
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, NumericType, StringType, TimestampNTZType, TimestampType
+from pyspark.sql.types import DataType, DateType, NumericType, StringType, TimestampNTZType
 
 from hourcast.functions.clock import from_epoch_seconds
+from hourcast.session import materialize
 
 _STANDARD_TYPES = {
     "string": "VARCHAR(400)",
@@ -62,40 +65,44 @@ def read_records(spark: SparkSession, database: Database, query: str) -> DataFra
     return rows.select(ts.alias("ts"), F.col("measure").alias("value"))
 
 
+def read_dates(spark: SparkSession, database: Database, table: str) -> DataFrame:
+    """The distinct dates of a one-column table, fetched once however often they are used."""
+    rows = read_table(spark, database, f"(SELECT * FROM {table}) dates (listed)")
+    return materialize(rows.select(F.col("listed").cast("date")).dropna().distinct())
+
+
 def read_table(
     spark: SparkSession, database: Database, table: str, split_on: str | None = None
 ) -> DataFrame:
     """Read a table, with lower-case column names and timestamps unshifted.
 
-    `split_on` names a time or number column by which the read is divided among connections. The
-    outer ranges are open-ended and one takes the nulls, so every row is read exactly once.
+    The read is divided among connections by `split_on`: a column of times, of numbers or of times
+    as ISO text, and by default the first of times or numbers. The outer ranges are open-ended and
+    one takes the nulls, so every row is read exactly once.
     """
 
-    def select(columns: Sequence[str], **options: str) -> DataFrame:
+    def select(columns: Sequence[str], **division: object) -> DataFrame:
         source = f"(SELECT {', '.join(columns)} FROM {table}) selected"
-        return spark.read.format("jdbc").options(**database.options(source), **options).load()
+        predicates, options = division.pop("predicates", None), database.options(source)
+        return spark.read.options(**options, **division).jdbc(database.url, source, predicates=predicates)
 
     types = {column.name.lower(): column.dataType for column in select(["*"]).schema}
-    times = [name for name, kind in types.items() if kind in (TimestampType(), TimestampNTZType())]
+    times = [name for name, kind in types.items() if kind.typeName().startswith("timestamp")]
     columns = [
         f"{database.timestamp_as_text.format(name)} AS {name}" if name in times else name
         for name in types
     ]
-    division = {}
-    if split_on and not isinstance(types[split_on], StringType):
+    ordered = (name for name, kind in types.items() if isinstance(kind, NumericType | DateType))
+    split_on, division = split_on or next(iter([*times, *ordered]), None), {}
+    if split_on:
         bounds = select([f"MIN({split_on}) AS lo", f"MAX({split_on}) AS hi"])
         as_bound = "long" if isinstance(types[split_on], NumericType) else "string"
-        low, high = bounds.select(*(F.col(name).cast(as_bound) for name in bounds.columns)).first()
-        if low is not None:
-            columns.append(f"{split_on} AS split_key")
-            division = {
-                "partitionColumn": "split_key",
-                "lowerBound": low,
-                "upperBound": high,
-                "numPartitions": database.connections,
-            }
+        low, high = bounds.select(*(F.col(name).try_cast(as_bound) for name in bounds.columns)).first()
+        columns.append(f"{split_on} AS split_key")
+        if None not in (low, high):
+            division = _division(types[split_on], low, high, database.connections)
     return select(columns, **division).select(
-        *((F.col(n).cast("timestamp_ntz") if n in times else F.col(n)).alias(n) for n in types)
+        *((F.col(n).cast(TimestampNTZType()) if n in times else F.col(n)).alias(n) for n in types)
     )
 
 
@@ -117,7 +124,7 @@ def merge_into(
         f"CAST(NULLIF({name}, '{no_text}') AS {types[name]})" if kind == "string" else name
         for name, kind in as_text.dtypes
     )
-    is_new = not _exists(rows.sparkSession, database, table)
+    is_new = not table_exists(rows.sparkSession, database, table)
 
     with (
         _statement(rows.sparkSession, database) as statement,
@@ -132,6 +139,21 @@ def merge_into(
         statement.execute(_merge_statement(table, staged, list(types), key, insert))
 
 
+def _division(kind: DataType, low: int | str, high: int | str, parts: int) -> dict[str, object]:
+    """Spark divides times and numbers itself. ISO text sorts like time, so it is cut as text."""
+    if not isinstance(kind, StringType):
+        bounds = {"lowerBound": low, "upperBound": high}
+        return {"partitionColumn": "split_key", "numPartitions": parts, **bounds}
+    first, last = (datetime.fromisoformat(text.strip()) for text in (low, high))
+    separator = "T" if "T" in low else " "
+    cuts = sorted({(first + (last - first) * i / parts).isoformat(separator) for i in range(1, parts)})
+    if not cuts:
+        return {}
+    inner = [f"split_key >= '{start}' AND split_key < '{end}'" for start, end in pairwise(cuts)]
+    outer = [f"split_key < '{cuts[0]}' OR split_key IS NULL", f"split_key >= '{cuts[-1]}'"]
+    return {"predicates": inner + outer}
+
+
 def _merge_statement(
     table: str, staged: str, columns: Sequence[str], key: Sequence[str], insert: bool
 ) -> str:
@@ -154,7 +176,7 @@ def _create_table(table: str, types: Mapping[str, str], key: Sequence[str]) -> s
     return f"CREATE TABLE {table} ({', '.join(parts)})"
 
 
-def _exists(spark: SparkSession, database: Database, table: str) -> bool:
+def table_exists(spark: SparkSession, database: Database, table: str) -> bool:
     try:
         spark.read.format("jdbc").options(**database.options(table)).load()
     except (Py4JJavaError, PySparkException):

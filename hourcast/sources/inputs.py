@@ -1,11 +1,15 @@
 """The input tables and their declared schemas."""
 
-from dataclasses import KW_ONLY, dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import KW_ONLY, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hourcast.operators.operations import OperationContext
 from hourcast.settings import CountingRule
+from hourcast.sources.database import Database, read_dates
+from hourcast.sources.files import Folder
+from hourcast.sources.templates import INPUT_TABLES, Source, Template
 from hourcast.sources.workbooks import read_calendar
 
 SCHEMAS = {
@@ -31,19 +35,28 @@ SCHEMAS = {
     "events": "event_id BIGINT, ts TIMESTAMP_NTZ, event_type STRING",
 }
 
+OWN_RULES = "series_id STRING, codes ARRAY<INT>, category INT"
+
 
 @dataclass(frozen=True)
 class Inputs:
     """A folder that holds each input table as `<name>.parquet`, a file or a folder of files.
 
-    `calendar_path` names a calendar kept elsewhere, in any form that `read_calendar` accepts.
+    `own_rules` gives single processes other codes or another category than `counting`. `templates`
+    define further processes by SQL, over these tables or over one of the named `databases`.
+    `calendar_path` names a calendar kept elsewhere: a file that `read_calendar` accepts or, with
+    `calendar_database`, a one-column table there.
     """
 
     spark: SparkSession
     folder: str
     _: KW_ONLY
     counting: CountingRule = CountingRule()
+    own_rules: DataFrame | None = None
+    templates: Sequence[Template] = ()
+    databases: Mapping[str, Database] = field(default_factory=dict)
     calendar_path: str | None = None
+    calendar_database: Database | None = None
 
     def table(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
@@ -55,13 +68,23 @@ class Inputs:
         return self.table("source_config")
 
     def calendar(self) -> DataFrame:
+        if self.calendar_database:
+            table = self.calendar_path or "nonworking_days"
+            return read_dates(self.spark, self.calendar_database, table).toDF("off_day")
         if self.calendar_path:
             return read_calendar(self.spark, self.calendar_path)
         return self.table("nonworking_days")
 
     def operation_context(self, backlog: DataFrame | None = None) -> OperationContext:
         parents, groups = self.table("operation_parents"), self.table("operation_groups")
-        return OperationContext(self.config(), parents, groups, self.counting, backlog)
+        config = self.config()
+        return OperationContext(config, parents, groups, self.counting, backlog, self.own_rules)
+
+    def sources(self) -> dict[str, Source]:
+        """What templates can run on: the input tables that exist, and the databases."""
+        present = Folder(self.spark, self.folder).names()
+        tables = {name: self.table(name) for name in SCHEMAS if f"{name}.parquet" in present}
+        return {INPUT_TABLES: tables, **self.databases}
 
 
 def read_stream(

@@ -16,6 +16,9 @@ from hourcast.sources.database import Database, read_records
 from hourcast.sources.files import Folder
 
 CATALOG_FILE = "processes.json"
+INPUT_TABLES = "inputs"
+
+type Source = Mapping[str, DataFrame] | Database
 
 _MARKER = re.compile(r"'@(start|end)'|@(start|end)\b")
 
@@ -24,18 +27,23 @@ _MARKER = re.compile(r"'@(start|end)'|@(start|end)\b")
 class Template:
     """A process whose records come from `<series_id>.sql` in `folder`.
 
-    `mode` is `count` or `sum`. `offset_hours` is what turns the source's clock into local time.
+    `mode` is `count` or `sum`. `source` names the tables or the database that the query runs on, and
+    `offset_hours` is what turns that source's clock into local time.
     """
 
     folder: str
     series_id: str
     mode: str = "count"
     offset_hours: int = 0
+    source: str = INPUT_TABLES
 
     def records(
-        self, spark: SparkSession, source: Mapping[str, DataFrame] | Database, period: Period
+        self, spark: SparkSession, sources: Mapping[str, Source], period: Period
     ) -> DataFrame:
         """`(series_id, ts, value)` of a local period, from a database or from named tables."""
+        if self.source not in sources:
+            raise ValueError(f"unknown source: {self.source}")
+        source = sources[self.source]
         text = Folder(spark, self.folder).read_text(f"{self.series_id}.sql").strip().rstrip(";")
         window = period.moved(-self.offset_hours, -self.offset_hours)
         if isinstance(source, Database):
@@ -48,7 +56,7 @@ class Template:
 
 
 def read_templates(spark: SparkSession, folder: str) -> list[Template]:
-    """The processes of a folder, whose catalog file maps each name to its mode and offset."""
+    """The processes of a folder, whose catalog file gives each one's mode, offset and source."""
     catalog = json.loads(Folder(spark, folder).read_text(CATALOG_FILE))
     return [Template(folder, series_id, **settings) for series_id, settings in catalog.items()]
 

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from hourcast.functions.clock import add_seconds, hour_number, hour_start
 from hourcast.kernels.xlsx import first_two_columns
+from hourcast.operators.lookup import MAX_BROADCAST_BYTES, fits_broadcast
 from hourcast.session import task_count
 
 _TIME_PATTERN = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
@@ -95,10 +96,15 @@ def _labelled_by_name(files: DataFrame) -> DataFrame:
 def _labelled_by_catalog(files: DataFrame, catalog: DataFrame) -> DataFrame:
     """Match files while they are compressed, so that their rows never need a shuffle."""
     stored_as = "stored_as" if "stored_as" in catalog.columns else "file_name AS stored_as"
+    wanted = catalog.selectExpr(*_LABELS, stored_as)
+    found = files.selectExpr("file_name AS stored_as", "content")
+    if fits_broadcast(wanted, MAX_BROADCAST_BYTES):
+        absent = wanted.join(found.select("stored_as"), "stored_as", "left_anti")
+        present = found.join(F.broadcast(wanted), "stored_as")
+        return present.unionByName(absent, allowMissingColumns=True)
     # Decoding is far heavier than the files' size suggests, so Spark must not merge these tasks.
     tasks = task_count(files.sparkSession)
-    wanted = catalog.selectExpr(*_LABELS, stored_as).repartition(tasks, "stored_as")
-    found = files.selectExpr("file_name AS stored_as", "content").repartition(tasks, "stored_as")
+    wanted, found = (side.repartition(tasks, "stored_as") for side in (wanted, found))
     return wanted.join(found.hint("merge"), "stored_as", "left")
 
 

@@ -4,6 +4,7 @@ import json
 import shutil
 
 import pytest
+from pyspark.ml.regression import GBTRegressionModel
 
 from hourcast.cli import JOBS, build_parser, main
 from hourcast.queries.volumes import EXAMPLE_TEMPLATES
@@ -52,7 +53,7 @@ def test_the_scheduled_jobs_hand_over_through_the_store(hourcast):
     "command",
     [
         "audit",
-        "backcast --scores",
+        "backcast --scores --end 2024-03-04",
         "backfill --first-day 2024-03-01 --last-day 2024-03-02",
         "catch-up --start 2024-02-28",
         "evaluate --strict --by-horizon --history-from 2024-01-05",
@@ -62,8 +63,10 @@ def test_the_scheduled_jobs_hand_over_through_the_store(hourcast):
         "prepare --split 2024-02-10",
         "preview-facts --end 2024-03-05",
         "query split_summary",
+        "rebuild-forecasts --start 2024-03-02 --end 2024-03-04",
+        "retrain unknown_process",
         "score",
-        f"templates --folder {EXAMPLE_TEMPLATES} --tables operations metric_samples --dry-run",
+        f"templates --templates {EXAMPLE_TEMPLATES} --dry-run",
     ],
     ids=lambda command: command.split()[0],
 )
@@ -94,9 +97,25 @@ def test_a_stream_does_not_start_without_its_version(hourcast, tmp_path):
 
 
 def test_the_pooled_model_is_saved_where_asked(hourcast, tmp_path):
-    forecasts = hourcast("train-pooled", "--model", tmp_path / "model", "--split", "2024-03-01")
+    settings = ["--split", "2024-03-01", "--iterations", 2, "--depth", 3]
+    forecasts = hourcast("train-pooled", "--model", tmp_path / "model", *settings)
     assert rows(forecasts, "ts")[0] == (at("2024-03-01"),)
-    assert (tmp_path / "model" / "metadata").exists()
+    assert GBTRegressionModel.load(str(tmp_path / "model")).getNumTrees == 2
+
+
+@pytest.mark.parametrize("job", ["forecast", "cycle"])
+def test_another_months_version_is_refused_rather_than_ignored(hourcast, job):
+    with pytest.raises(SystemExit, match="own month's version"):
+        hourcast(job, "--version", "2024-02-01")
+
+
+def test_counting_rules_come_from_the_command_line(hourcast, tmp_path):
+    def counted(*options):
+        return rows(hourcast("audit", *options).where("outcome = 'counted'"), "series_id")
+
+    (process,), *_ = counted()
+    (tmp_path / "rules.json").write_text(json.dumps({"series_id": process, "codes": [2]}))
+    assert counted("--codes", -1, "--rules", tmp_path / "rules.json") == [(process,)]
 
 
 def test_spreadsheets_reach_the_store(hourcast, tmp_path):
@@ -110,3 +129,5 @@ def test_a_table_survives_a_trip_through_a_database(spark, hourcast, tmp_path):
     target = ["model_trials", "--database", tmp_path / "db.json", "--database-table", "trials"]
     hourcast("export", *target)
     assert rows(hourcast("import", *target, "--split-on", "iterations", "--dry-run")) == []
+    hours = [*target[1:-1], "hours_copy", "--start", "2024-03-07"]
+    assert hourcast("export-changes", *hours).count() > hourcast("export-changes", *hours).count() == 0

@@ -1,14 +1,29 @@
 """Raw records to stored facts."""
 
+from dataclasses import replace
 from datetime import date
 
 import pytest
 
 from hourcast.functions.clock import Period
-from hourcast.operators.operations import distinct_operations
+from hourcast.operators.operations import distinct_operations, qualifying_operations
 from hourcast.operators.volumes import count_per_hour, fill_empty_hours
 from hourcast.plans import facts
-from tests.support import FACTS, HOUR, at, configured, frame, rows, write_inputs
+from hourcast.settings import CountingRule
+from hourcast.sources.database import Database, merge_into
+from hourcast.sources.inputs import OWN_RULES
+from hourcast.sources.templates import Template
+from tests.support import (
+    FACTS,
+    HOUR,
+    at,
+    configured,
+    embedded_database_url,
+    frame,
+    plan_of,
+    rows,
+    write_inputs,
+)
 
 AS_OF = at("2024-03-08 00:20")
 
@@ -87,6 +102,7 @@ def test_only_distinct_qualifying_operations_are_extracted(spark, inputs, broadc
 
 def test_audit_gives_every_row_its_first_outcome(inputs, store):
     totals = facts.audit_operations(inputs, store).groupBy("outcome").sum("n_rows")
+    assert "IN (2,3,17)" in plan_of(totals) and "no_parent" not in plan_of(totals)
     rejected = {outcome: len(group) for outcome, group in REJECTED.items()}
     assert dict(rows(totals)) == {**rejected, "counted": len(COUNTED), "repeat": len(REPEATS)}
     assert dict(rows(store.rejected_operations.read().groupBy("outcome").count())) == rejected
@@ -113,7 +129,7 @@ def test_refresh_rewrites_the_window_only_and_can_be_repeated(inputs, seeded):
         ("load", at("2024-03-07 07:00"), 0.0, None),
     ]
     for _ in range(2):
-        assert rows(facts.refresh_facts(inputs, seeded, AS_OF)) == window
+        assert rows(facts.refresh_facts(inputs, seeded, AS_OF).drop("refreshed")) == window
         assert rows(seeded.hourly_series.read()) == [HISTORY[0], *window]
     assert all(path.endswith("part=2024-03-07") for path in seeded.hourly_series.superseded())
     assert rows(seeded.job_status.read(), "subject", "status", "detail") == [
@@ -125,6 +141,51 @@ def test_refresh_rewrites_the_window_only_and_can_be_repeated(inputs, seeded):
     ]
 
 
+@pytest.mark.parametrize(
+    "common, own, counted_codes",
+    [
+        (CountingRule((17, 170)), [], [17, 170]),
+        (CountingRule(), [("cards", [170], None)], [170]),
+        (CountingRule(), [("idle", [170], 5)], [2, 2, 2, 2, 3, 17]),
+        (CountingRule((2,)), [("cards", None, 5)], [2, 2, 2, 2, 2]),
+    ],
+)
+def test_a_process_can_have_its_own_codes_and_category(spark, inputs, common, own, counted_codes):
+    context = replace(inputs, counting=common, own_rules=frame(spark, OWN_RULES, own))
+    counted = qualifying_operations(inputs.table("operations"), context.operation_context())
+    assert [code for (code,) in rows(counted.distinct(), "code")] == counted_codes
+
+
+def test_one_refresh_serves_processes_with_their_own_sources(spark, inputs, store, tmp_path):
+    database = Database(embedded_database_url(spark))
+    merge_into(frame(spark, FACTS, [("x", at("2024-03-07 09:30"), 6.0)]), database, "log", ["ts"])
+    texts = {
+        "load": "SELECT ts, fact FROM log WHERE ts >= @start AND ts < @end",
+        "rare": "SELECT ts, code FROM operations WHERE code = 170",
+        "broken": "SELECT ts, code FROM nowhere",
+    }
+    for name, text in texts.items():
+        (tmp_path / f"{name}.sql").write_text(text)
+    mixed = replace(
+        inputs,
+        own_rules=frame(spark, OWN_RULES, [("cards", [17], 3)]),
+        templates=[
+            Template(str(tmp_path), "load", "sum", source="remote"),
+            *(Template(str(tmp_path), name) for name in ("rare", "broken")),
+        ],
+        databases={"remote": database},
+    )
+    assert rows(facts.refresh_facts(mixed, store, AS_OF).drop("predict")) == [
+        ("cards", at("2024-03-07 04:00"), 1, True),
+        ("load", at("2024-03-07 09:00"), 6, True),
+        ("rare", at("2024-03-07 00:00"), 1, True),
+    ]
+    assert dict(rows(store.job_status.read(), "subject", "status")) == {
+        **dict.fromkeys(["cards", "load", "rare"], "ok"),
+        **dict.fromkeys(["broken", "idle", "manual", "no_item"], "failed"),
+    }
+
+
 def test_catch_up_writes_only_missing_facts(inputs, seeded):
     period = Period(at("2024-03-07 01:00"), at("2024-03-07 04:00"))
     written = facts.catch_up_facts(inputs, seeded, period)

@@ -73,8 +73,13 @@ STATEMENTS = {
 
 
 @pytest.mark.parametrize("query", STATEMENTS)
-def test_query_matches_its_sql(spark, data_dir, query):
+def test_query_matches_its_sql(spark, data_dir, plans, query):
     result = query(spark, data_dir)
     for costly in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython", "SinglePartition"):
-        assert costly not in plan_of(result)
+        assert not any(costly in plan for plan in [*plans, plan_of(result)])
     assert_matches_sql(result, STATEMENTS[query], data_dir)
+
+
+@pytest.mark.parametrize("query", STATEMENTS)
+def test_query_matches_its_sql_on_odd_rows(spark, odd_data_dir, query):
+    assert_matches_sql(query(spark, odd_data_dir), STATEMENTS[query], odd_data_dir, min_rows=0)

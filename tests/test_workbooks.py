@@ -11,6 +11,7 @@ from hourcast.sources.workbooks import read_calendar, read_workbooks
 from tests.support import (
     at,
     business_volumes,
+    configured,
     failures,
     frame,
     hourly,
@@ -86,8 +87,13 @@ def test_without_a_catalog_a_file_names_its_process(spark, folder):
 def test_only_listed_files_are_decoded_and_their_rows_are_not_shuffled(spark, folder):
     for name in ("listed.xlsx", "other.xlsx"):
         (folder / name).write_bytes(workbook([HEADER, (serial(NOON), 3)]))
-    loaded = read_workbooks(spark, str(folder), frame(spark, CATALOG, [("listed.xlsx", "a", NOON)]))
-    assert plan_of(loaded).index("MapInArrow") < plan_of(loaded).index("Exchange")
+    catalog = frame(spark, CATALOG, [("listed.xlsx", "a", NOON)])
+    loaded = read_workbooks(spark, str(folder), catalog)
+    assert "Exchange hashpartitioning" not in plan_of(loaded)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        shuffled = read_workbooks(spark, str(folder), catalog)
+        assert plan_of(shuffled).index("MapInArrow") < plan_of(shuffled).index("Exchange")
+        assert rows(shuffled) == rows(loaded)
     assert "Exchange" not in plan_of(read_workbooks(spark, str(folder)))
     assert rows(loaded) == [("listed.xlsx", "a", NOON, 2, NOON, 3, None)]
 
@@ -115,7 +121,7 @@ def test_the_newest_file_wins_a_merge(spark, store, folder):
     listed = [(name, "a", saved) for name, (saved, _) in files.items()] + [("lost.xlsx", "a", NOON)]
     loaded = read_workbooks(spark, str(folder), frame(spark, CATALOG, listed))
     stored = [("a", one, 7.0, 8.0), ("a", NOON, 5.0, None)]
-    store.hourly_series.load(frame(spark, "hourly_series", stored))
+    store.hourly_series.overwrite(frame(spark, "hourly_series", stored))
 
     assert rows(ingestion.merge_workbooks(store, loaded, NOON)) == [
         ("a", one, 3, 8, 7, "b.xlsx"),
