@@ -22,12 +22,16 @@ def arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 
 
-def limit_batches(spark: SparkSession) -> None:
-    """Lower the session's Arrow batch size, since a task needs many times a batch's memory."""
+def limit_batches(spark: SparkSession) -> int:
+    """The session's Arrow batch size, which becomes `BATCH_BYTES` unless someone has set it.
+
+    A Python worker needs about 50 times a batch's memory. Buckets grow with the batches, so the
+    number of parcels falls with the square of this size: raise it for corpora of terabytes.
+    """
     setting = "spark.sql.execution.arrow.maxBytesPerBatch"
-    chosen = spark.conf.get(setting)
-    if not (chosen.isdigit() and int(chosen) < BATCH_BYTES):
-        spark.conf.set(setting, str(BATCH_BYTES))
+    chosen = spark.conf.get(setting, None) or str(BATCH_BYTES)
+    spark.conf.set(setting, chosen)
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(chosen)
 
 
 def per_worker[T](spark: SparkSession, value: T) -> Callable[[], T]:

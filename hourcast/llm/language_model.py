@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from hourcast.llm.arrays import Words, gaps, groups, ranges, runs
 from hourcast.llm.batches import (
     arrow_schema,
+    limit_batches,
     map_batches,
     map_blocks,
     pack,
@@ -29,9 +30,9 @@ from hourcast.llm.documents import DOCUMENT_KEY, group_key, keyed
 from hourcast.llm.ngram_tables import SLOT_BITS, Estimator, PairCounts, Shard, WordTable, pair_keys
 from hourcast.session import task_count
 
-TEXT_BYTES_PER_SHARD = 24 << 20
 MAX_BROADCAST_BYTES = 64 << 20
 
+_BATCHES_PER_SHARD = 4
 _TABLES_PER_MERGE = 16
 _DOCUMENT_BITS = 63 - 2 * SLOT_BITS
 
@@ -54,11 +55,12 @@ class LanguageModel(NamedTuple):
     words: DataFrame
 
 
-def count_model(docs: DataFrame, text_bytes_per_shard: int = TEXT_BYTES_PER_SHARD) -> LanguageModel:
+def count_model(docs: DataFrame, text_bytes_per_shard: int | None = None) -> LanguageModel:
     """Count every pair of every row, by `lang`. Null is a language of its own."""
     rows, tasks = _with_language(docs), task_count(docs.sparkSession)
+    per_shard = text_bytes_per_shard or _BATCHES_PER_SHARD * limit_batches(docs.sparkSession)
     # With an odd number of shards, a key's remainder depends on both of its words.
-    n_shards = F.expr(f"sum(octet_length(text)) div {text_bytes_per_shard} | 1 AS n_shards")
+    n_shards = F.expr(f"sum(octet_length(text)) div {per_shard} | 1 AS n_shards")
     languages = stash(rows.groupBy("language").agg(n_shards), "languages")
     parcels = map_blocks(
         rows.join(languages, "language"), ["language"], _counted, f"{_SHARD}, pairs binary"
@@ -69,7 +71,7 @@ def count_model(docs: DataFrame, text_bytes_per_shard: int = TEXT_BYTES_PER_SHAR
         .applyInArrow(_merge_counts, f"{_SHARD}, load long, once binary, repeated binary")
     )
     # A word takes two bytes or more, so an even share of the words stays within one lane.
-    lanes = F.ceil(2 * F.col("load") / text_bytes_per_shard)
+    lanes = F.ceil(2 * F.col("load") / per_shard)
     shards = stash(merged.withColumn("lanes", lanes).drop("load"), "model-shards")
 
     tables = map_batches(shards, _word_tables, f"{_SHARD}, words binary")
@@ -204,9 +206,9 @@ def _answers(asked: pa.Table, known: pa.Table, counted: bool) -> Iterator[dict]:
         return
     shard = _shard_of(asked)
     estimator = Estimator(WordTable(known["words"].drop_null().to_pylist()))
-    stored = [known[name].drop_null() for name in ("once", "repeated") if name in known.column_names]
-    nothing = PairCounts(*np.zeros((2, 0), np.int64))
-    pairs = PairCounts.merged([nothing, *(shard.unpack(p.as_py()) for kind in stored for p in kind)])
+    kinds = {"once", "repeated"}.intersection(known.column_names)
+    stored = [shard.unpack(part.as_py()) for kind in kinds for part in known[kind].drop_null()]
+    pairs = PairCounts.merged([np.zeros((2, 0), np.int64), *stored])
     for i in range(len(asked)):
         parcel = _first(asked.slice(i, 1), "block", "language", "roster", "postings")
         keys, n_holders, holders, times = shard.unpack(parcel.pop("postings"))

@@ -17,7 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourcast.llm.arrays import Words, as_lists, gaps, groups, offsets_of, ranges, runs
-from hourcast.llm.batches import map_batches, map_blocks, pack, pack_roster, unpack, unpack_roster
+from hourcast.llm.batches import (
+    limit_batches,
+    map_batches,
+    map_blocks,
+    pack,
+    pack_roster,
+    unpack,
+    unpack_roster,
+)
 from hourcast.llm.distributed import stash_lookup
 from hourcast.llm.documents import DOCUMENT_KEY, join_keyed, keyed
 from hourcast.session import task_count
@@ -26,8 +34,6 @@ from hourcast.session import task_count
 _MODULI = (4_294_967_291, 4_294_967_279, 4_294_967_231)
 _BASES = (2_654_435_761, 2_246_822_519, 3_266_489_917)
 
-TEXT_BYTES_PER_BUCKET = 8 << 20
-
 _INTERVALS = "doc_id long, text_hash long, intervals array<struct<start: long, stop: long>>"
 
 
@@ -46,22 +52,25 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
 
 
 def repeated_intervals(
-    docs: DataFrame, window: int = 50, text_bytes_per_bucket: int = TEXT_BYTES_PER_BUCKET
+    docs: DataFrame, window: int = 50, text_bytes_per_bucket: int | None = None
 ) -> DataFrame:
     """The key and the `intervals` of words to remove, for each document that has any.
 
-    A word goes if it lies in `window` consecutive words that also stand in a document with a smaller
-    id. So a text may repeat itself, rows with equal ids leave each other alone, and rows without an
-    id take no part. Intervals count words from 0 and exclude their `stop`.
+    A word goes if it lies in `window` consecutive words that also stand in a document with a
+    smaller id. So a text may repeat itself, rows with equal ids leave each other alone, and rows
+    without an id take no part. Intervals count words from 0 and exclude their `stop`. A bucket
+    takes the windows of one batch of text unless told otherwise.
     """
     if window < 1:
         raise ValueError("a window has at least one word")
     rows, tasks = keyed(docs).where("doc_id IS NOT NULL"), task_count(docs.sparkSession)
     text_bytes = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_buckets = max(tasks, math.ceil(text_bytes / text_bytes_per_bucket))
+    per_bucket = text_bytes_per_bucket or limit_batches(docs.sparkSession)
+    n_buckets = max(tasks, math.ceil(text_bytes / per_bucket))
     send = partial(_parcels, window, n_buckets)
-    parcels = map_blocks(rows, DOCUMENT_KEY, send, "bucket long, windows binary, roster binary")
-    replies = parcels.groupBy("bucket").applyInArrow(_count, "block long, roster binary, hits binary")
+    parcels = map_blocks(rows, DOCUMENT_KEY, send, "bucket int, windows binary, roster binary")
+    buckets = parcels.repartitionById(n_buckets, "bucket").groupBy("bucket")
+    replies = buckets.applyInArrow(_count, "block long, roster binary, hits binary")
     blocks = replies.repartition(tasks, "block").groupBy("block")
     return blocks.applyInArrow(lambda block: _merge(block, window), _INTERVALS).distinct()
 
@@ -112,7 +121,7 @@ def _seen_earlier(high: np.ndarray, low: np.ndarray, ids: np.ndarray) -> np.ndar
 
 
 def _count(parcels: pa.Table) -> pa.Table:
-    highs, lows, id_gaps, start_gaps = zip(*(unpack(parcel.as_py()) for parcel in parcels["windows"]))
+    highs, lows, id_gaps, start_gaps = zip(*(unpack(sent.as_py()) for sent in parcels["windows"]))
     ids = np.concatenate([steps.cumsum() for steps in id_gaps])
     is_repeat = _seen_earlier(np.concatenate(highs), np.concatenate(lows), ids)
     verdicts = np.split(is_repeat, offsets_of(list(map(len, highs)))[1:-1])
@@ -123,13 +132,15 @@ def _count(parcels: pa.Table) -> pa.Table:
 def _merge(replies: pa.Table, window: int) -> pa.Table:
     documents, (n_words, own_hits) = unpack_roster(replies)
     hits = [own_hits, *(unpack(reply.as_py())[0] for reply in replies["hits"])]
-    starts, offsets = np.sort(np.concatenate([steps.cumsum() for steps in hits])), offsets_of(n_words)
+    starts = np.sort(np.concatenate([steps.cumsum() for steps in hits]))
+    offsets = offsets_of(n_words)
     owners = offsets.searchsorted(starts, side="right") - 1
     firsts, lengths = runs(owners, np.cumsum(gaps(starts) > window))
     starts = starts - offsets[owners]
     bounds = [starts[firsts], starts[firsts + lengths - 1] + window]
     first_intervals, n_intervals = runs(owners[firsts])
-    intervals = as_lists(offsets_of(n_intervals), pa.StructArray.from_arrays(bounds, ["start", "stop"]))
+    merged = pa.StructArray.from_arrays(bounds, ["start", "stop"])
+    intervals = as_lists(offsets_of(n_intervals), merged)
     return documents.take(owners[firsts[first_intervals]]).append_column("intervals", intervals)
 
 
