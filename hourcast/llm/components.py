@@ -50,7 +50,8 @@ def _find(parents: np.ndarray, nodes: np.ndarray) -> np.ndarray:
 def _clusters(edges: DataFrame, seed: int) -> DataFrame:
     # For one seed the hash is a bijection on longs, so two nodes never draw the same lot.
     lot = f"xxhash64({seed}, {{}})".format
-    offers = edges.selectExpr("explode(array(a, b)) node", f"if({lot('a')} < {lot('b')}, a, b) offer")
+    lower = f"if({lot('a')} < {lot('b')}, a, b)"
+    offers = edges.selectExpr("explode(array(a, b)) AS node", f"{lower} AS offer")
     return offers.groupBy("node").agg(F.expr(f"min_by(offer, {lot('offer')}) AS component"))
 
 

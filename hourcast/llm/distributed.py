@@ -52,7 +52,8 @@ def join_salted(
 
 def in_ranges(rows: DataFrame, *order: str) -> DataFrame:
     """Cut the rows into similar-sized ranges of `order`, numbered upwards as `part`."""
-    return stash(rows.repartitionByRange(*order).withColumn("part", F.spark_partition_id()), "ranges")
+    ranged = rows.repartitionByRange(*order).withColumn("part", F.spark_partition_id())
+    return stash(ranged, "ranges")
 
 
 def with_offsets(

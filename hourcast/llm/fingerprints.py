@@ -3,7 +3,8 @@
 Each paragraph, meaning each line that is not empty, is hashed to a vector of `LANES` small signed
 integers. A fingerprint is the sum of those vectors modulo 2^32. It ignores the order of paragraphs,
 counts their repeats, and follows an edit by adding and subtracting the paragraphs that changed.
-Since the lanes are small, it is also a random projection, whose angles tell how alike two texts are.
+Since the lanes are small, it is also a random projection, whose angles tell how alike two texts
+are.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -71,21 +72,17 @@ def combine(rows: DataFrame, *by: str) -> DataFrame:
 def compare_edits(edits: DataFrame) -> DataFrame:
     """Follow edits that keep `n_kept` characters of a `text` and append an `ending`.
 
-    Adds `fingerprint`, `edited_fingerprint`, and the likeness of the text to its edited form
-    (`near_edited`) and to an `other_text` (`near_other`). Null texts are empty, and a null or
-    negative `n_kept` is 0.
+    Adds the text's `fingerprint`, its `edited_fingerprint`, the `other_fingerprint` of an
+    `other_text`, and the text's likeness to those two as `near_edited` and `near_other`. Null texts
+    are empty, and a null or negative `n_kept` is 0.
     """
-    own, edited, other = map(F.col, ("fingerprint", "edited_fingerprint", "near_other"))
-    n_kept = F.greatest("n_kept", F.lit(0)).cast("int")
+    own, edited, other = map(F.col, ("fingerprint", "edited_fingerprint", "other_fingerprint"))
+    n_kept, ending = F.greatest("n_kept", F.lit(0)).cast("int"), whole_text("ending")
     return (
         with_fingerprints(edits)
-        .withColumns(
-            {
-                "edited_fingerprint": replace_ending(own, whole_text(), n_kept, whole_text("ending")),
-                "near_other": fingerprint(whole_text("other_text")),
-            }
-        )
-        .withColumns({"near_other": likeness(own, other), "near_edited": likeness(own, edited)})
+        .withColumn("edited_fingerprint", replace_ending(own, whole_text(), n_kept, ending))
+        .withColumn("other_fingerprint", fingerprint(whole_text("other_text")))
+        .withColumns({"near_edited": likeness(own, edited), "near_other": likeness(own, other)})
     )
 
 

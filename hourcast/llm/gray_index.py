@@ -35,7 +35,8 @@ class GrayForest:
             places = np.arange(len(trees)) - np.repeat(*found)
             firsts = np.flatnonzero(places % FAN_OUT == 0)
             ones, zeros = (np.bitwise_and.reduceat(bits, firsts) for bits in (ones, zeros))
-            self.levels.append(_Level(ones | zeros, ones, firsts, np.diff(firsts, append=len(trees))))
+            n_children = np.diff(firsts, append=len(trees))
+            self.levels.append(_Level(ones | zeros, ones, firsts, n_children))
             trees = trees[firsts]
 
     def near_pairs(

@@ -17,17 +17,19 @@ _LINE_KEY = ("hash_high", "hash_low")
 _ALL_KEPT = -1
 
 
-def drop_common_lines(docs: DataFrame, min_documents: int = 10, keep_first: bool = False) -> DataFrame:
+def drop_common_lines(
+    docs: DataFrame, min_documents: int = 10, keep_first: bool = False
+) -> DataFrame:
     """Add `n_lines`, `n_dropped` and `kept_text`, the lines that stay joined by line feeds.
 
     Lines are equal if they are so after stripping white space and lower-casing A to Z. A line that
     is not blank goes everywhere once `min_documents` documents hold it; repeated rows count as one
-    document. `keep_first` spares its first occurrence by `doc_id` and position. A null or empty text
-    is one blank line.
+    document. `keep_first` spares its first occurrence by `doc_id` and position. A null or empty
+    text is one blank line.
     """
     marked = attach(docs, keep_bitmaps(docs, min_documents, keep_first))
     lines, bitmap = _lines(whole_text()), F.coalesce("keep_bitmap", F.array())
-    cleared = F.aggregate(bitmap, F.lit(0), lambda total, word: total + F.bit_count(F.bitwise_not(word.bits)))
+    cleared = F.aggregate(bitmap, F.lit(0), lambda total, word: total + 64 - F.bit_count(word.bits))
     return marked.withColumns(
         {
             "n_lines": F.size(lines).cast("long"),
@@ -51,8 +53,8 @@ def keep_bitmaps(docs: DataFrame, min_documents: int = 10, keep_first: bool = Fa
         .agg(F.bitwise_not(dropped).alias("bits"))
     )
     listed = F.array_sort(F.collect_list(F.struct("word", "bits")))
-    bitmaps = words.groupBy(*DOCUMENT_KEY).agg(let(listed, _run_length_encoded).alias("keep_bitmap"))
-    return stash_lookup(bitmaps, "keep-bitmaps")
+    bitmap = let(listed, _run_length_encoded).alias("keep_bitmap")
+    return stash_lookup(words.groupBy(*DOCUMENT_KEY).agg(bitmap), "keep-bitmaps")
 
 
 def _occurrences(docs: DataFrame) -> DataFrame:

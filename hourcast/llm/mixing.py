@@ -31,9 +31,10 @@ class MixSettings:
 
 
 class Mix(NamedTuple):
-    """`documents` has a row per input row, with its `size`, its source's `source_size` and `target`,
-    and the words `taken` from it. `pieces` says which `n_words` from `first_word` of a document go
-    into which `slot`, and at which `place` in it. Slots give the order, and their numbers have gaps.
+    """`documents` has a row per input row, with its `size`, its source's `source_size` and
+    `target`, and the words `taken` from it. `pieces` says which `n_words` from `first_word` of a
+    document go into which `slot`, and at which `place` in it. Slots give the order, and their
+    numbers have gaps.
     """
 
     documents: DataFrame
@@ -57,10 +58,10 @@ def cyclic_weights(sized: DataFrame, cycle: Sequence[float] = (3, 1, 2)) -> Data
 def mix_sources(sized: DataFrame, weights: DataFrame, settings: MixSettings = MixSettings()) -> Mix:
     """Plan the mix of `measure`d documents by a table of `source` and `weight`.
 
-    What a source cannot supply within `max_epochs` is shared among the others by weight. Each source
-    then gives exactly its target, rounded to whole words. Null is a source like any other, and one
-    without a positive weight gives nothing. Each of several repeated rows counts on its own, and
-    nothing is taken from a text without words. The result does not depend on partitioning.
+    What a source cannot supply within `max_epochs` is shared among the others by weight. Each
+    source then gives exactly its target, rounded to whole words. Null is a source like any other,
+    and one without a positive weight gives nothing. Each of several repeated rows counts on its
+    own, and nothing is taken from a text without words. The result does not depend on partitioning.
     """
     rows = sized.withColumns(
         {"stream": group_key("source"), "draw": F.xxhash64(F.lit(settings.seed), *DOCUMENT_KEY)}
@@ -125,13 +126,14 @@ def repeat_documents(docs: DataFrame, mix: Mix) -> DataFrame:
 def _targets(rows: DataFrame, weights: DataFrame, settings: MixSettings) -> DataFrame:
     """Raise a common level of words per unit of weight until no more sources hit their cap."""
     sizes = rows.groupBy("stream").agg(F.sum("size").alias("source_size"))
-    given = weights.groupBy(group_key("source").alias("stream")).agg(F.max("weight").alias("weight"))
+    streams = weights.groupBy(group_key("source").alias("stream"))
+    given = streams.agg(F.max("weight").alias("weight"))
     weight, cap = F.expr("double(greatest(weight, 0))"), F.col("source_size") * settings.max_epochs
     sources = stash(sizes.join(given, "stream", "left"), "sources")
     level = 0.0
     while True:
         is_capped = cap < level * weight
-        to_share = F.sum("source_size") * settings.share - F.sum(F.when(is_capped, cap).otherwise(0))
+        to_share = F.sum("source_size") * settings.share - F.sum(cap * is_capped.cast("int"))
         sharing = F.sum(F.when(~is_capped, weight.cast("decimal(38, 18)")))
         raised = sources.agg(F.try_divide(to_share, sharing)).first()[0]
         if raised is None or raised <= level:
@@ -150,11 +152,11 @@ def _pieces(laid_out: DataFrame, settings: MixSettings) -> DataFrame:
     """Where each pass over each document meets the blocks of its source."""
     width = settings.block_words
     return (
-        laid_out.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(settings.max_epochs - 1))))
+        laid_out.withColumn("epoch", F.explode(F.lit(list(range(settings.max_epochs)))))
         .withColumn("start", F.expr("epoch * source_size + offset"))
         .withColumn("stop", F.expr("least(start + size, budget)"))
         .where("start < stop")
-        .withColumn("block", F.expr(f"explode(sequence(start div {width}, (stop - 1) div {width}))"))
+        .selectExpr("*", f"explode(sequence(start div {width}, (stop - 1) div {width})) AS block")
         .withColumn("cut", F.expr(f"greatest(start, block * {width})"))
         .selectExpr(
             *("stream", "block", "offset", "size", "source", *DOCUMENT_KEY),

@@ -5,7 +5,7 @@ size. A word pair's key is its two slots side by side. Pairs have no limit: they
 arrays of keys, and looked up by binary search.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -44,7 +44,7 @@ class PairCounts(NamedTuple):
     counts: np.ndarray
 
     @classmethod
-    def merged(cls, parts: Iterable["PairCounts"]) -> "PairCounts":
+    def merged(cls, parts: Iterable[Sequence[np.ndarray]]) -> "PairCounts":
         keys, counts = map(np.concatenate, zip(*parts))
         order = keys.argsort(kind="stable")
         keys, counts = keys[order], counts[order]
@@ -59,7 +59,7 @@ class PairCounts(NamedTuple):
 
 
 class Shard(NamedTuple):
-    """The keys that leave the remainder `number` when divided by `total`, which need not be stored."""
+    """The keys whose remainder by `total` is `number`. Only their quotients are stored."""
 
     number: int
     total: int

@@ -34,8 +34,9 @@ _Z_SCORE = 1.96
 @dataclass(frozen=True)
 class Bootstrap:
     """A pattern needs `min_support` known instances, and a confidence of `min_confidence`: the
-    lower 95% bound on its share of personal instances. An instance gets `decay` times the confidence
-    of its best pattern. That, and the limit on `generations`, keep the meaning from drifting.
+    lower 95% bound on its share of personal instances. An instance gets `decay` times the
+    confidence of its best pattern. That, and the limit on `generations`, keep the meaning from
+    drifting.
     """
 
     min_support: int = 5
@@ -45,8 +46,9 @@ class Bootstrap:
 
 
 class Findings(NamedTuple):
-    """`documents` has the key and `spans` of every input row: each span's `kind`, `start` and `stop`
-    in code points, ordered by start and kind. `patterns` has those trusted in each `generation`.
+    """`documents` has the key and `spans` of every input row: each span's `kind`, `start` and
+    `stop` in code points, ordered by start and kind. `patterns` has those trusted in each
+    `generation`.
     """
 
     documents: DataFrame
@@ -73,7 +75,8 @@ def find_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> Fi
         lambda mention: mention.dropFields("instance", "patterns"),
     )
     spans = _ordered(F.concat(seeds, F.coalesce("discovered", F.array())))
-    return Findings(join_keyed(scanned, discovered).select(*DOCUMENT_KEY, spans.alias("spans")), patterns)
+    documents = join_keyed(scanned, discovered).select(*DOCUMENT_KEY, spans.alias("spans"))
+    return Findings(documents, patterns)
 
 
 def redact(docs: DataFrame, findings: Findings) -> DataFrame:
@@ -90,8 +93,8 @@ def redact(docs: DataFrame, findings: Findings) -> DataFrame:
 
 
 def _scan(batch: pa.RecordBatch) -> list:
-    is_suspect = pc.match_substring_regex(batch["text"], TELLTALE).to_pylist()
-    found = [find_mentions(text.as_py()) if on else [] for text, on in zip(batch["text"], is_suspect)]
+    texts = zip(batch["text"], pc.match_substring_regex(batch["text"], TELLTALE).to_pylist())
+    found = [find_mentions(text.as_py()) if is_suspect else [] for text, is_suspect in texts]
     return [batch["doc_id"], batch["text_hash"], found]
 
 
@@ -105,7 +108,8 @@ def _bootstrap(mentions: DataFrame, settings: Bootstrap) -> tuple[DataFrame, Dat
     known = seeds.withColumn("confidence", F.lit(1).cast(_CONFIDENCE))
     for generation in range(1, settings.generations + 1):
         graph = stash(join_salted(edges, known, "instance", ["pattern"]), "graph")
-        trusted = stash(_trusted(graph, settings).withColumn("generation", F.lit(generation)), "patterns")
+        trusted = stash(_trusted(graph, settings), "patterns")
+        trusted = trusted.withColumn("generation", F.lit(generation))
         history = trusted if history is None else history.union(trusted)
         unknown = graph.where("confidence IS NULL").drop("confidence")
         inherited = (settings.decay * F.max("confidence")).cast(_CONFIDENCE).alias("confidence")

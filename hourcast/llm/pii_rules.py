@@ -64,7 +64,8 @@ def base_spans(text: str) -> Iterator[tuple[str, int, int]]:
     checks = [(_EMAIL, bool), (_IP, _is_address), (_CARD, _is_card), (_PHONE, _is_phone)]
     for kind, (pattern, is_valid) in zip(BASE_KINDS, checks):
         if kind != "email" or "@" in text:
-            yield from ((kind, *found.span()) for found in pattern.finditer(text) if is_valid(found[0]))
+            matches = pattern.finditer(text)
+            yield from ((kind, *found.span()) for found in matches if is_valid(found[0]))
 
 
 def _is_address(value: str) -> bool:

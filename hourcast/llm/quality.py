@@ -62,7 +62,8 @@ def assess(
         "word_lower_band": lower,
         "word_upper_band": upper,
     }
-    inside = "perplexity <= upper_band AND word_perplexity BETWEEN word_lower_band AND word_upper_band"
+    inside = """perplexity <= upper_band
+        AND word_perplexity BETWEEN word_lower_band AND word_upper_band"""
     return (
         join_salted(scored, _norms(scored), "language", DOCUMENT_KEY)
         .withColumns(bands)
@@ -98,7 +99,8 @@ def text_counts(docs: DataFrame) -> DataFrame:
             _repeated_words(words),
         ]
 
-    ddl = ", ".join(["doc_id long, text_hash long, language string", *map("{} long".format, _COUNTS)])
+    counts = ", ".join(f"{name} long" for name in _COUNTS)
+    ddl = f"doc_id long, text_hash long, language string, {counts}"
     return map_batches(keyed(docs, group_key("lang").alias("language")), count, ddl)
 
 
@@ -127,9 +129,10 @@ def _repeated_words(words: Words, width: int = 3) -> np.ndarray:
 
 def _norms(scored: DataFrame) -> DataFrame:
     """Per language, a map from each measure to the `_QUANTILES` of its logarithm, to 3 decimals."""
+    logarithms = (F.round(F.log(name), 3).alias(name) for name in _MEASURES)
     histogram = (
         scored.where("NOT base_failed AND perplexity IS NOT NULL")
-        .select("language", "text_hash", *(F.round(F.log(name), 3).alias(name) for name in _MEASURES))
+        .select("language", "text_hash", *logarithms)
         .distinct()
         .unpivot("language", list(_MEASURES), "measure", "value")
         .groupBy("language", "measure", "value")
@@ -137,7 +140,8 @@ def _norms(scored: DataFrame) -> DataFrame:
     )
     quantiles = F.percentile("value", list(_QUANTILES), F.col("count")).alias("quantiles")
     by_measure = F.map_from_entries(F.collect_list(F.struct("measure", "quantiles"))).alias("norms")
-    return histogram.groupBy("language", "measure").agg(quantiles).groupBy("language").agg(by_measure)
+    measures = histogram.groupBy("language", "measure").agg(quantiles)
+    return measures.groupBy("language").agg(by_measure)
 
 
 def _band(measure: str, rules: QualityRules) -> tuple[Column, Column]:

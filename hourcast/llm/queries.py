@@ -31,7 +31,7 @@ def vocabulary_file(name: str) -> str:
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encode each text with byte-level BPE and decode it again; digests of the ids and the bytes."""
+    """Encode each text with byte-level BPE and decode it again; digests of ids and bytes."""
     ranks = bpe.read_ranks(vocabulary_file(BYTE_VOCABULARY))
     encoded = bpe.encode(read_documents(spark, data_dir), ranks, packed=True)
     return bpe.decode(encoded, ranks).select(
@@ -78,7 +78,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        entries = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.stop))
+        entries = F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.stop))
         return F.array_join(entries, ",")
 
     return pii.find_personal_data(read_documents(spark, data_dir)).documents.select(

@@ -43,12 +43,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     return join_salted(labelled, least, "component", DOCUMENT_KEY).drop("component")
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3
+) -> DataFrame:
     """Keep exactly one row of each group of `near_duplicates`: one with its least `doc_id`."""
     labelled = _labelled(docs, shingle_words, max_distance)
     distinct = labelled.groupBy("component", *DOCUMENT_KEY).agg(F.count("*").alias("rows"))
     first = F.min(F.struct(F.isnull("doc_id"), *DOCUMENT_KEY, "rows")).alias("first")
-    keepers = distinct.groupBy("component").agg(first).select("first.*").select(*DOCUMENT_KEY, "rows")
+    firsts = distinct.groupBy("component").agg(first).select("first.*")
+    keepers = firsts.select(*DOCUMENT_KEY, "rows")
     whole = keyed(docs, F.struct("*").alias("row")).drop("text")
     marked = join_keyed(whole, stash_lookup(keepers, "keepers"))
     # Only repeated rows have to meet, so the other texts are spared that shuffle.
@@ -88,7 +91,8 @@ def hamming_links(
     work = sides.join(leaves, ["branch", "segment"]).drop("load", "position")
     work = work.withColumn("task", F.pmod(F.xxhash64("branch", "low", "high"), tasks))
     grouped = work.repartition(task_count(fingerprints.sparkSession), "task").groupBy("task")
-    return grouped.applyInArrow(lambda rows: _search(rows, max_distance), "a long, b long").distinct()
+    links = grouped.applyInArrow(lambda rows: _search(rows, max_distance), "a long, b long")
+    return links.distinct()
 
 
 def _labelled(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:

@@ -1,8 +1,9 @@
 """Token ids in ORC files, ordered by document id.
 
-A data set is a folder with `tokens`, one ORC file per range of ids, and `manifest`, which says where
-each file starts in the stream of all tokens. ORC run-length encodes the integers and splits reads by
-stripe. Row indexes and Bloom filters on `doc_id` let a reader skip to the documents it wants.
+A data set is a folder with `tokens`, one ORC file per range of ids, and `manifest`, which says
+where each file starts in the stream of all tokens. ORC run-length encodes the integers and splits
+reads by stripe. Row indexes and Bloom filters on `doc_id` let a reader skip to the documents it
+wants.
 """
 
 import os
@@ -23,6 +24,7 @@ from hourcast.llm.arrays import PieceEncoder, as_lists
 from hourcast.llm.batches import arrow_schema, limit_batches, per_worker
 from hourcast.llm.documents import DOCUMENT_KEY, decodable
 
+_IDS = pa.list_(pa.int32())
 _STORED = "doc_id long, shard int, offset long, n_tokens long, token_ids array<int>"
 _MANIFEST = "shard int, first_id long, last_id long, shard_tokens long, shard_start long"
 
@@ -140,7 +142,7 @@ def _encode_bare_words(tokenizer: Tokenizer, pieces: pa.Array) -> pa.ListArray:
     """Bare words go straight to the library's model, which takes a third of the time."""
     is_bare, tokenize = pc.ascii_is_alpha(pieces), tokenizer.model.tokenize
     words = pieces.filter(is_bare).to_numpy(zero_copy_only=False)
-    bare = pa.array([[token.id for token in tokenize(word)] for word in words], pa.list_(pa.int32()))
+    bare = pa.array([[token.id for token in tokenize(word)] for word in words], _IDS)
     others = _encode_texts(tokenizer, pieces.filter(pc.invert(is_bare)))
     return pa.concat_arrays([others, bare]).take(pc.sort_indices(pc.sort_indices(is_bare)))
 
@@ -152,7 +154,7 @@ def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
     for first in range(0, len(texts), _TEXTS_PER_CALL):
         some = texts.slice(first, _TEXTS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
         ids += [found.ids for found in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-    return pa.array(ids, pa.list_(pa.int32()))
+    return pa.array(ids, _IDS)
 
 
 def _terminated(ids: pa.ListArray, end_id: int) -> pa.ListArray:

@@ -41,11 +41,11 @@ def write_archive(
     file_bytes: int = 1 << 30,
     captured_at: datetime | None = None,
 ) -> None:
-    """Write one record per row of `page_id`, `url` and `html`, to a new folder that Arrow can reach.
+    """Write one record per row of `page_id`, `url` and `html` to a new folder that Arrow reaches.
 
     Among equal payloads of at least `min_revisit_bytes`, the greatest `page_id` is a `response` and
-    the others `revisit` it. Rows that tie for it are all responses, and a null id is the least. Null
-    HTML is an empty payload. A file is closed once it holds `file_bytes`.
+    the others `revisit` it. Rows that tie for it are all responses, and a null id is the least.
+    Null HTML is an empty payload. A file is closed once it holds `file_bytes`.
     """
     limit_batches(pages.sparkSession)
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
@@ -111,7 +111,8 @@ def _described(pages: DataFrame) -> DataFrame:
 
 
 def _name_based_uuid(name: Column) -> Column:
-    return F.regexp_replace(F.md5(name), "(.{8})(.{4}).(...).(...)(.+)", "urn:uuid:$1-$2-3$3-8$4-$5")
+    groups = "(.{8})(.{4}).(...).(...)(.+)"
+    return F.regexp_replace(F.md5(name), groups, "urn:uuid:$1-$2-3$3-8$4-$5")
 
 
 def _revisits(described: DataFrame, min_bytes: int) -> DataFrame:
@@ -119,13 +120,15 @@ def _revisits(described: DataFrame, min_bytes: int) -> DataFrame:
     digests = stash(large.select("content", "page_id", "record_id"), "payload-digests")
     responses = (
         digests.groupBy("content")
-        .agg(F.count("*").alias("copies"), F.max(F.struct("page_id", "record_id")).alias("response"))
+        .agg(F.count("*").alias("copies"), F.expr("max((page_id, record_id)) AS response"))
         .where("copies > 1")
     )
     return (
         join_salted(digests, responses, "content", ["record_id"], "inner")
         .where("NOT page_id <=> response.page_id")
-        .selectExpr("record_id", "response.page_id refers_to", "response.record_id refers_to_record")
+        .selectExpr(
+            "record_id", "response.page_id AS refers_to", "response.record_id AS refers_to_record"
+        )
         .distinct()
     )
 

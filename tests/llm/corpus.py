@@ -32,7 +32,7 @@ ODD_TEXTS = [
     (9003, " \t\n\r\x0b\x0c "),
     (9004, "one"),
     (9005, "Two  WORDS\n"),
-    (9006, "İstanbul ΟΔΟΣ ÉTÉ é no break   wide \x1c\x00 日本語 🙂🙂 it's we'll"),
+    (9006, "İstanbul ΟΔΟΣ ÉTÉ e\u0301 no\u00a0break\u2003\u2003 wide \x1c\x00 日本語 🙂🙂 it's we'll"),
     (9007, prose("repeated", 70)),
     (9007, prose("repeated", 70)),
     (9008, prose("one id", 60)),

@@ -1,10 +1,9 @@
 import random
 import struct
-from itertools import product
+from itertools import pairwise, product
 
 import pyarrow as pa
 import pytest
-import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
@@ -13,6 +12,7 @@ from hourcast.llm import bpe
 from hourcast.llm.merge_replay import MergeTable, replay_merges
 from hourcast.llm.queries import BYTE_VOCABULARY, vocabulary_file
 from tests.llm.corpus import ODD_TEXTS, bag, documents
+from tests.llm.plain import tiktoken_encoder
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
 
@@ -22,16 +22,12 @@ def ranks():
     return bpe.read_ranks(vocabulary_file(BYTE_VOCABULARY))
 
 
-def library(ranks):
-    return tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-
-
 def test_ids_are_those_of_tiktoken_and_decode_to_the_text(spark, ranks):
     draw = random.Random(1)
-    alphabet = [*"aab  \n\t'stré1٣.!è…", " ", " ", "　", "\x85", "'ll", "<|endoftext|>"]
+    alphabet = [*"aab  \n\t'stré1٣.!è…", "\u00a0", "\u2028", "\u3000", "\x85", "'ll", "<|endoftext|>"]
     rows = ODD_TEXTS + [(i, "".join(draw.choices(alphabet, k=60))) for i in range(400)]
     rows.append((400, " ".join(f"a{chr(code)}1" for code in range(0x800))))
-    encode = library(ranks).encode_ordinary
+    encode = tiktoken_encoder(ranks)
     expected = [(i, encode(text or ""), (text or "").encode()) for i, text in rows]
 
     found = bpe.decode(bpe.encode(documents(spark, rows), ranks), ranks).collect()
@@ -46,17 +42,18 @@ def test_ids_are_those_of_tiktoken_and_decode_to_the_text(spark, ranks):
 
 def merge_one_by_one(word, ranks):
     parts = [bytes([byte]) for byte in word]
-    while pairs := [(ranks[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in ranks]:
-        _, i = min(pairs)
+    while hits := [(ranks[a + b], i) for i, (a, b) in enumerate(pairwise(parts)) if a + b in ranks]:
+        _, i = min(hits)
         parts[i : i + 2] = [parts[i] + parts[i + 1]]
     return [ranks[part] for part in parts]
 
 
 _TOKENS = [bytes(letters) for size in range(2, 6) for letters in product(b"ab", repeat=size)]
+_WORDS = st.lists(st.text("ab", max_size=30), max_size=8)
 
 
 @settings(deadline=None, max_examples=150)
-@given(st.permutations(_TOKENS), st.integers(0, 60), st.lists(st.text("ab", max_size=30), max_size=8))
+@given(st.permutations(_TOKENS), st.integers(0, 60), _WORDS)
 def test_replay_is_exact_whatever_the_order_of_ranks(tokens, size, words):
     ranks = BYTES | {token: 256 + i for i, token in enumerate(tokens[:size])}
     found = replay_merges(pa.array(words, pa.binary()), MergeTable(ranks)).to_pylist()
@@ -66,7 +63,7 @@ def test_replay_is_exact_whatever_the_order_of_ranks(tokens, size, words):
 def test_a_word_that_is_a_token_needs_no_merges(spark):
     ranks = BYTES | {b"abc": 256}
     (row,) = bpe.encode(documents(spark, [(1, "abc,abcd")]), ranks).collect()
-    assert row.token_ids == library(ranks).encode_ordinary("abc,abcd") == [256, *b",abcd"]
+    assert row.token_ids == tiktoken_encoder(ranks)("abc,abcd") == [256, *b",abcd"]
 
 
 def test_decoding_null_and_unknown_ids(spark):

@@ -1,5 +1,6 @@
 import hashlib
 import struct
+from itertools import product
 
 import pytest
 import xxhash
@@ -46,10 +47,11 @@ def edits(spark, rows):
 
 def test_following_an_edit_equals_hashing_its_result(spark):
     cuts, endings = [None, *range(-1, 12)], [None, "x", "\ny\n"]
-    rows = [(t, cut, end, None) for t in (None, "é🙂\n\nb c\nd\n") for cut in cuts for end in endings]
+    rows = list(product([None, "é🙂\n\nb c\nd\n"], cuts, endings, [None]))
     found = edits(spark, rows).withColumn("hex", fp.to_hex(F.col("edited_fingerprint")))
     for row in found.collect():
-        assert row.hex == brute_force((row.text or "")[: max(row.n_kept or 0, 0)] + (row.ending or ""))
+        kept = (row.text or "")[: max(row.n_kept or 0, 0)]
+        assert row.hex == brute_force(kept + (row.ending or ""))
 
 
 def test_likeness_follows_the_share_of_common_paragraphs(spark):

@@ -10,7 +10,7 @@ SPELLINGS = ["All rights reserved", " all RIGHTS reserved\r", "\x0ball rights re
 LONG = "\n".join("all rights reserved" if i in (0, 63, 64, 999) else f"n{i}" for i in range(2000))
 ROWS = [
     *ODD_TEXTS,
-    *((i, f"{prose(i, 20)}\n\n{SPELLINGS[i % 3]}\n \n{'Été' if i % 2 else 'été'}") for i in range(12)),
+    *((i, f"{prose(i, 20)}\n\n{SPELLINGS[i % 3]}\n \n{'éÉ'[i % 2]}té") for i in range(12)),
     *((20 + i, "only nine\nonly nine") for i in range(9)),
     *((40 + i, f"Exactly TEN é{' ' * i}") for i in range(10)),
     *[(60, "one row many times")] * 12,

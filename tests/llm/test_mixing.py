@@ -6,7 +6,7 @@ import pytest
 from hourcast.llm import mixing
 from tests.llm.corpus import ODD_TEXTS, bag, documents, prose, words_of
 
-SOURCES = ["web"] * 9 + ["Books", "Books", "", "é", "￿", "🙂", "🙂", None]
+SOURCES = ["web"] * 9 + ["Books", "Books", "", "é", "\uffff", "🙂", "🙂", None]
 ROWS = [
     *((i, prose(i, 20 + i % 50), None, SOURCES[i % len(SOURCES)]) for i in range(250)),
     *((i, text, None, "web") for i, text in ODD_TEXTS),
@@ -45,7 +45,8 @@ def test_each_source_gives_its_target(mix):
     sizes, targets = expected_targets()
     taken = Counter()
     for row in mix.documents.collect():
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert 0 <= row.taken <= 2 * row.size
         taken[row.source] += row.taken
     assert all(abs(taken[source] - target) <= 0.5 for source, target in targets.items())
@@ -91,10 +92,12 @@ def test_documents_are_repeated_whole_as_often_as_they_are_taken(spark, mix):
 
 
 def test_own_weights_can_shrink_the_corpus_and_leave_sources_out(spark):
-    sized = mixing.measure(documents(spark, [(i, "w " * 10, None, "abc"[i % 3]) for i in range(60)]))
+    rows = [(i, "w " * 10, None, "abc"[i % 3]) for i in range(60)]
+    sized = mixing.measure(documents(spark, rows))
     weights = spark.createDataFrame([("a", 0.75), ("b", 0.25)], "source string, weight double")
     mix = mixing.mix_sources(sized, weights, mixing.MixSettings(share=0.5, max_epochs=1))
-    assert dict(mix.documents.groupBy("source").sum("taken").collect()) == {"a": 200, "b": 100, "c": 0}
+    taken = dict(mix.documents.groupBy("source").sum("taken").collect())
+    assert taken == {"a": 200, "b": 100, "c": 0}
 
 
 def test_an_empty_table(spark):

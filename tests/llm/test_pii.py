@@ -1,7 +1,5 @@
 """All addresses, numbers and account names in these tests are made up."""
 
-import random
-import re
 import time
 
 import pytest
@@ -10,38 +8,16 @@ from hypothesis import strategies as st
 
 from hourcast.llm.pii import Bootstrap, find_personal_data, redact
 from hourcast.llm.pii_rules import base_spans, find_mentions
+from tests.llm import plain
 from tests.llm.corpus import ODD_TEXTS, bag, documents
 
-PLAIN_PATTERNS = {
-    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
-    "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
-    "card": r"[0-9]([\x20-]?[0-9])+",
-    "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-}
-
-
-def is_valid(kind, value):
-    digits = [int(digit) for digit in re.findall("[0-9]", value)][::-1]
-    if kind == "ip":
-        return max(map(int, value.split("."))) <= 255
-    if kind == "card":
-        doubled = [2 * digit - 9 * (digit > 4) for digit in digits[1::2]]
-        return 12 <= len(digits) <= 19 and sum(digits[::2] + doubled) % 10 == 0
-    return kind == "email" or 9 <= len(digits) <= 15
-
-
 _FRAGMENTS = [*"a_@@..-- +(1)0é\n", "255", "256", "x@y.z", "1.2.3", "4111 1111", "0000", "+1 234"]
 
 
 @settings(deadline=None, max_examples=1500)
 @given(st.lists(st.sampled_from(_FRAGMENTS), max_size=25).map("".join))
 def test_seeds_are_those_of_the_plain_patterns(text):
-    assert list(base_spans(text)) == [
-        (kind, *found.span())
-        for kind, pattern in PLAIN_PATTERNS.items()
-        for found in re.finditer(pattern, text)
-        if is_valid(kind, found[0])
-    ]
+    assert list(base_spans(text)) == plain.seeds(text)
 
 
 @pytest.mark.parametrize("unit", ["a", "7", "7 ", "7.", "a@", "a.", "+1", "+1("])

@@ -1,53 +1,23 @@
 import random
-import re
 from functools import reduce
-from itertools import combinations
 
 import numpy as np
 import pytest
-import xxhash
 
 from hourcast.llm import simhash
 from hourcast.llm.components import connected_components
 from hourcast.llm.gray_index import GrayForest
-from tests.llm.corpus import ODD_TEXTS, bag, documents, prose, words_of
+from tests.llm.corpus import ODD_TEXTS, bag, documents, prose
+from tests.llm.plain import classes, near, signed, simhash_groups
 
 ROWS = ODD_TEXTS + [(i, f"{prose(i % 6, 300)} {prose(i, i % 9)}") for i in range(90)]
 
 
-def fingerprint(text):
-    words = words_of(re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
-    starts = range(max(len(words) - 2, 1) if words else 0)
-    hashes = [xxhash.xxh64_intdigest(" ".join(words[i : i + 3]).encode(), 42) for i in starts]
-    return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
-
-
-def signed(value):
-    return (value + 2**63) % 2**64 - 2**63
-
-
-def near(values, radius):
-    return [(a, b) for a, b in combinations(values, 2) if ((a ^ b) % 2**64).bit_count() <= radius]
-
-
-def classes(nodes, links):
-    class_of = {node: frozenset([node]) for node in nodes}
-    for a, b in links:
-        if b not in class_of[a]:
-            class_of |= dict.fromkeys(merged := class_of[a] | class_of[b], merged)
-    return class_of
-
-
 @pytest.fixture(scope="module")
 def expected():
-    prints = [(i, signed(fingerprint(text))) for i, text in ROWS]
-    values = {value for _, value in prints}
-    class_of = classes(values, near(values, 3))
-    assert max(map(len, class_of.values())) > 2
-    return [
-        (i, own, min((j for j, v in prints if v in class_of[own] and j is not None), default=None))
-        for i, own in prints
-    ]
+    groups = simhash_groups(ROWS)
+    assert len({value for _, value, _ in groups}) > len({least for _, _, least in groups}) + 10
+    return groups
 
 
 def test_groups_match_brute_force(spark, expected):
@@ -59,7 +29,8 @@ def test_one_row_of_each_group_stays_unchanged(spark, expected):
     docs = documents(spark, ROWS)
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert bag(kept, "doc_id", "rows") == bag((i, "mine") for i, _, least in set(expected) if i == least)
+    keepers = [(i, "mine") for i, _, least in set(expected) if i == least]
+    assert bag(kept, "doc_id", "rows") == bag(keepers)
 
 
 @pytest.mark.parametrize("radius", [0, 3, 6])
@@ -67,7 +38,7 @@ def test_a_crowd_split_over_many_segments_loses_no_link(spark, radius):
     draw = random.Random(radius)
     centres = [0, 2**64 - 1, *(draw.getrandbits(64) for _ in range(4))]
     values = {
-        signed(reduce(lambda v, bit: v ^ 1 << bit, draw.sample(range(64), draw.randrange(9)), centre))
+        signed(centre ^ sum(1 << bit for bit in draw.sample(range(64), draw.randrange(9))))
         for centre in draw.choices(centres, [20, 1, 1, 1, 1, 1], k=700)
     }
     prints = spark.createDataFrame([(value,) for value in values], "fingerprint long")
@@ -78,7 +49,8 @@ def test_a_crowd_split_over_many_segments_loses_no_link(spark, radius):
 def test_the_index_finds_every_pair_with_a_fraction_of_the_comparisons():
     draw = np.random.default_rng(0)
     values = draw.integers(0, 2**63, 30_000, dtype=np.uint64)
-    values = np.append(values, values[:500] ^ (np.uint64(5) << draw.integers(0, 60, 500, np.uint64)))
+    two_bits = np.uint64(5) << draw.integers(0, 60, 500, np.uint64)
+    values = np.append(values, values[:500] ^ two_bits)
     rank = reduce(lambda bits, shift: bits ^ bits >> np.uint64(shift), (1, 2, 4, 8, 16, 32), values)
     forest = GrayForest(values[rank.argsort()], np.zeros(len(values)))
     root = np.array([0])
@@ -90,7 +62,8 @@ def test_components_of_a_long_path_and_a_star(spark):
     links = [(i, i + 1) for i in range(100)] + [(-1, -i) for i in range(2, 200)]
     labels = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())
     assert set(labels) == set(range(-199, 101))
-    assert len(set(labels.values())) == len({(node < 0, label) for node, label in labels.items()}) == 2
+    assert labels[-1] != labels[0]
+    assert all(label == labels[-1 if node < 0 else 0] for node, label in labels.items())
 
 
 def test_an_empty_table(spark):

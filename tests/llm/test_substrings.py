@@ -30,7 +30,8 @@ def test_removal_matches_brute_force(spark, width):
         for i in draw.sample(range(1000), 60)
     ]
     found = remove_repeated_passages(documents(spark, rows), width)
-    assert bag(found, "doc_id", "n_words", "n_removed", "kept_text") == bag(brute_force(rows, width))
+    columns = ("doc_id", "n_words", "n_removed", "kept_text")
+    assert bag(found, *columns) == bag(brute_force(rows, width))
 
 
 @pytest.mark.parametrize("partitions", [1, 4])

@@ -13,7 +13,7 @@ from tests.llm.corpus import ODD_TEXTS, bag, documents, prose
     [(WORD_VOCABULARY, True), (WORD_VOCABULARY, False), ("byte_bpe_50k.json", True)],
 )
 def test_files_hold_the_librarys_ids_in_order(spark, tmp_path, vocabulary, wordwise):
-    rows = ODD_TEXTS + [(3 * i, prose(i, i)) for i in range(60)] + [(1, "a <|endoftext|> ́b")]
+    rows = ODD_TEXTS + [(3 * i, prose(i, i)) for i in range(60)] + [(1, "a <|endoftext|> \u0301b")]
     path, file = str(tmp_path / "set"), vocabulary_file(vocabulary)
     write_tokens(documents(spark, rows), path, file, 2, wordwise)
 
@@ -35,7 +35,8 @@ def test_stripes_are_indexed_and_a_lookup_skips_most_rows(spark, tmp_path):
 
     jvm, file = spark._jvm, max(tmp_path.glob("tokens/*.orc"), key=lambda f: f.stat().st_size)
     options = jvm.org.apache.orc.OrcFile.readerOptions(spark._jsc.hadoopConfiguration())
-    reader = jvm.org.apache.orc.OrcFile.createReader(jvm.org.apache.hadoop.fs.Path(str(file)), options)
+    path = jvm.org.apache.hadoop.fs.Path(str(file))
+    reader = jvm.org.apache.orc.OrcFile.createReader(path, options)
     footer = reader.rows().readStripeFooter(reader.getStripes()[0])
     streams = {(stream.getColumn(), stream.getKind().name()) for stream in footer.getStreamsList()}
     assert len(reader.getStripes()) > 1

@@ -20,7 +20,7 @@ PAGES = [
     (None, None, "only without an id"),
     *[(5, "http://example.com/tie", "tied payload")] * 2,
     (4, "http://example.com/lower", "tied payload"),
-    (7, "http://example.com/\r\nWARC-Type: revisit", "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n"),
+    (7, "http://example.com/\r\nWARC-Type: revisit", "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n"),
     (8, "http://example.com/long", prose("long", 400_000)),
 ]
 
@@ -75,7 +75,8 @@ def test_files_are_plain_sequences_of_records(spark, archive):
             while version := stream.readline():
                 fields = dict(line.split(b": ", 1) for line in iter(stream.readline, b"\r\n"))
                 block = stream.read(int(fields[b"Content-Length"]))
-                assert (version, block[:8], stream.read(4)) == (b"WARC/1.1\r\n", b"HTTP/1.1", b"\r\n" * 2)
+                assert version == b"WARC/1.1\r\n" and block.startswith(b"HTTP/1.1")
+                assert stream.read(4) == b"\r\n\r\n"
                 assert {b"WARC-Type", b"WARC-Record-ID", b"WARC-Date"} <= set(fields)
                 n_records += 1
     assert n_records == len(PAGES) and len(files) > 3
