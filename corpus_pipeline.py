@@ -20,7 +20,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that ten documents share. Every row stays, even if its text is then empty."""
+    """Remove the lines that ten documents share. Every row stays, even if it is then empty."""
     cleaned = lines.drop_common_lines(docs.select(*DOCUMENT_COLUMNS))
     changes = {"text": F.col("kept_text"), "n_chars": F.length("kept_text").cast("long")}
     return cleaned.withColumns(changes).select(*DOCUMENT_COLUMNS)
