@@ -144,7 +144,7 @@ COMMON = (
     option("--version", "any day of the model's month; default: that of --as-of", type=_month),
     option("--calendar", "non-working dates as .xlsx, .csv or Parquet, if not among the inputs"),
     option("--calendar-database", "connection settings, if --calendar is a table", **_DATABASE),
-    option("--codes", "operation codes that count", type=int, nargs="+", default=CountingRule.codes),
+    option("--codes", "codes that count", type=int, nargs="+", default=CountingRule.codes),
     option("--category", "product category that counts", type=int, default=CountingRule.category),
     option("--rules", "JSON lines of series_id, codes and category, for processes that differ"),
     option("--templates", "folder of SQL files that define processes, and their processes.json"),
@@ -154,7 +154,7 @@ COMMON = (
 RECIPE = option("--recipe", "JSON file of model settings", type=_recipe_file, default=Recipe())
 HISTORY = option("--history-from", "train only on facts from this time on", **_TIME)
 SPLIT = option("--split", "first day of the test period; default: a month back", **_DATE)
-LOOKBACK = option("--lookback-hours", "how long an hour is revised", type=int, default=LOOKBACK_HOURS)
+LOOKBACK = option("--lookback-hours", "hours still revised", type=int, default=LOOKBACK_HOURS)
 HOLDOUT = option("--holdout-months", "length of the test period", type=int, default=1)
 STARTED_FROM = option("--started-from", "oldest outage to list; default: this year", **_TIME)
 DRY_RUN = option("--dry-run", "show the changes instead of making them", action="store_true")

@@ -19,7 +19,12 @@ from hourcast.operators.boxcox import BOXCOX_PARAMETERS
 from hourcast.operators.lookup import measured
 from hourcast.operators.outliers import PROFILE_COLUMNS, clean_with_profile, seasonal_profile
 from hourcast.operators.series import of_processes, recorded_facts
-from hourcast.plans.preparation import model_matrix, pack_cleaned, prepare_with_profile, with_volumes
+from hourcast.plans.preparation import (
+    model_matrix,
+    pack_cleaned,
+    prepare_with_profile,
+    with_volumes,
+)
 from hourcast.session import materialize
 from hourcast.settings import CALENDAR_FIELDS, OutlierRule, Recipe
 from hourcast.sources.store import Store
@@ -104,9 +109,9 @@ def publish_profile(
 
 def fit_artifacts(matrix: DataFrame, profile: DataFrame, recipe: Recipe) -> DataFrame:
     """Fit on every origin of a matrix that was prepared with `profile`; one row per process."""
-    fields = (name if name in profile.columns else f"int(NULL) AS {name}" for name in CALENDAR_FIELDS)
-    groups = F.sort_array(F.collect_list(F.struct(*map(F.expr, [*fields, *PROFILE_COLUMNS]))))
-    nested = profile.groupBy("series_id").agg(groups.alias("profile"))
+    unused = {name: F.expr("int(NULL)") for name in CALENDAR_FIELDS if name not in profile.columns}
+    groups = F.sort_array(F.collect_list(F.struct(*CALENDAR_FIELDS, *PROFILE_COLUMNS)))
+    nested = profile.withColumns(unused).groupBy("series_id").agg(groups.alias("profile"))
     models = fit_models(matrix, recipe.shape, recipe.boosting, BOXCOX_PARAMETERS, attached=nested)
     return with_recipe(models, recipe)
 

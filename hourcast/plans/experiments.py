@@ -90,7 +90,8 @@ def forecast_pooled(
     """Train one model on all processes before `split`, save it, and forecast later days with it.
 
     `model_path` must not exist yet. `is_new` marks the processes that the model never saw. If no
-    process has a day to train on, there is no model and no forecast, and the run is reported failed.
+    process has a day to train on, there is no model and no forecast, and the run is reported
+    failed.
     """
     matrix = materialize(with_split(supervised_matrix(facts, calendar), instant(split)))
     training, test = matrix.where("split = 'train'"), matrix.where("split = 'test'")

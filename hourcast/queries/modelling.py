@@ -108,7 +108,7 @@ def backcast_scores(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
 def rebuild_forecast_history(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Publish each of this year's versions, and store what they would have forecast in their months.
+    """Publish this year's versions, and store what each would have forecast in its month.
 
     The last two days are left as they are, since their facts may still be revised.
     """
@@ -142,11 +142,12 @@ def retrain_selected_processes(
 
     artifacts, eve = Artifacts.load(store, version), Period.trailing(data.today, 24)
     matrix = artifacts.for_period(eve).matrix(data.facts(eve), calendar, with_targets=False)
-    n_facts = F.expr("aggregate(profile.fact_count, 0L, (total, n) -> total + n) AS n_profile_facts")
+    n_facts = F.expr("aggregate(profile.fact_count, 0L, (total, n) -> total + n)")
     return (
         artifacts.models.join(outcomes, "series_id", "left")
         .fillna(False, "retrained")
-        .select("series_id", "retrained", *SETTINGS, "n_origins", n_facts, "const")
+        .withColumn("n_profile_facts", n_facts)
+        .select("series_id", "retrained", *SETTINGS, "n_origins", "n_profile_facts", "const")
         .join(artifacts.forecast(matrix).select("series_id", "predictions"), "series_id", "left")
     )
 
@@ -208,8 +209,8 @@ def categorical_forecaster(
 def pooled_forecaster(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Forecasts since last month from one model shared by all processes, new ones included."""
     data, model_path = Snapshot(spark, data_dir, as_of), scratch_folder(spark, "pooled")
-    facts, calendar = data.facts(), data.calendar()
-    return experiments.forecast_pooled(facts, calendar, data.new_store(), data.last_month, model_path)
+    facts, calendar, store = data.facts(), data.calendar(), data.new_store()
+    return experiments.forecast_pooled(facts, calendar, store, data.last_month, model_path)
 
 
 def _backcast(data: Snapshot) -> forecasting.Backcast:

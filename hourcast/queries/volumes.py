@@ -62,7 +62,8 @@ def backfill_metric_sums(spark: SparkSession, data_dir: str) -> DataFrame:
 def templated_query_facts(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """This year's hourly facts for the three processes that the example SQL files define."""
     data = Snapshot(spark, data_dir, as_of)
-    templates, period = read_templates(spark, EXAMPLE_TEMPLATES), Period(data.year_start, data.today)
+    templates = read_templates(spark, EXAMPLE_TEMPLATES)
+    period = Period(data.year_start, data.today)
     return template_facts(data.new_store(), templates, data.sources(), period)
 
 

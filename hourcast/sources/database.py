@@ -83,8 +83,9 @@ def read_table(
 
     def select(columns: Sequence[str], **division: object) -> DataFrame:
         source = f"(SELECT {', '.join(columns)} FROM {table}) selected"
-        predicates, options = division.pop("predicates", None), database.options(source)
-        return spark.read.options(**options, **division).jdbc(database.url, source, predicates=predicates)
+        predicates = division.pop("predicates", None)
+        reader = spark.read.options(**database.options(source), **division)
+        return reader.jdbc(database.url, source, predicates=predicates)
 
     types = {column.name.lower(): column.dataType for column in select(["*"]).schema}
     times = [name for name, kind in types.items() if kind.typeName().startswith("timestamp")]
@@ -97,7 +98,7 @@ def read_table(
     if split_on:
         bounds = select([f"MIN({split_on}) AS lo", f"MAX({split_on}) AS hi"])
         as_bound = "long" if isinstance(types[split_on], NumericType) else "string"
-        low, high = bounds.select(*(F.col(name).try_cast(as_bound) for name in bounds.columns)).first()
+        low, high = bounds.select(*(F.col(n).try_cast(as_bound) for n in bounds.columns)).first()
         columns.append(f"{split_on} AS split_key")
         if None not in (low, high):
             division = _division(types[split_on], low, high, database.connections)
@@ -146,7 +147,8 @@ def _division(kind: DataType, low: int | str, high: int | str, parts: int) -> di
         return {"partitionColumn": "split_key", "numPartitions": parts, **bounds}
     first, last = (datetime.fromisoformat(text.strip()) for text in (low, high))
     separator = "T" if "T" in low else " "
-    cuts = sorted({(first + (last - first) * i / parts).isoformat(separator) for i in range(1, parts)})
+    step = (last - first) / parts
+    cuts = sorted({(first + i * step).isoformat(separator) for i in range(1, parts)})
     if not cuts:
         return {}
     inner = [f"split_key >= '{start}' AND split_key < '{end}'" for start, end in pairwise(cuts)]

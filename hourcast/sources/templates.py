@@ -27,8 +27,8 @@ _MARKER = re.compile(r"'@(start|end)'|@(start|end)\b")
 class Template:
     """A process whose records come from `<series_id>.sql` in `folder`.
 
-    `mode` is `count` or `sum`. `source` names the tables or the database that the query runs on, and
-    `offset_hours` is what turns that source's clock into local time.
+    `mode` is `count` or `sum`. `source` names the tables or the database that the query runs on,
+    and `offset_hours` is what turns that source's clock into local time.
     """
 
     folder: str

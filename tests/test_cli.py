@@ -130,4 +130,5 @@ def test_a_table_survives_a_trip_through_a_database(spark, hourcast, tmp_path):
     hourcast("export", *target)
     assert rows(hourcast("import", *target, "--split-on", "iterations", "--dry-run")) == []
     hours = [*target[1:-1], "hours_copy", "--start", "2024-03-07"]
-    assert hourcast("export-changes", *hours).count() > hourcast("export-changes", *hours).count() == 0
+    first, second = (hourcast("export-changes", *hours).count() for _ in range(2))
+    assert first > second == 0

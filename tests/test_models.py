@@ -163,4 +163,4 @@ def test_without_a_training_day_there_is_no_pooled_forecast(spark, calendar, sto
     young = frame(spark, FACTS, hourly("new", "2024-02-05", [-1, 2.5] * 12 + [7] * 24))
     forecasts = experiments.forecast_pooled(young, calendar, store, SPLIT, str(tmp_path / "model"))
     assert rows(forecasts) == []
-    assert failures(store, "detail") == [("no model: no complete day before 2024-02-01 to train on",)]
+    assert failures(store, "detail") == [(f"no model: no complete day before {SPLIT} to train on",)]

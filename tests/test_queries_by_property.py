@@ -177,10 +177,12 @@ def test_retrain_selected_processes(check):
         """SELECT series_id, retrained, tree_depth, n_origins, n_profile_facts,
                   predictions IS NOT NULL FROM result""",
         f"""WITH judged AS (
-                SELECT series_id AS id, IF(retrained, DATE '2024-01-01', '2000-01-01') AS since, retrained
+                SELECT series_id AS id, retrained,
+                       IF(retrained, DATE '2024-01-01', DATE '2000-01-01') AS since
                 FROM (SELECT series_id, series_id IN (
                           SELECT series_id FROM hourly_series
-                          WHERE date_trunc('month', ts) = '2024-02-01' AND fact + predict IS NOT NULL
+                          WHERE date_trunc('month', ts) = '2024-02-01'
+                            AND fact + predict IS NOT NULL
                           GROUP BY 1 HAVING sum(abs(fact - predict)) > sum(abs(fact)) / 4
                           INTERSECT SELECT series_id FROM origins
                           WHERE origin BETWEEN '2024-01-02' AND '2024-02-29') AS retrained

@@ -113,7 +113,7 @@ def test_a_stalled_source_loses_and_doubles_nothing(inputs, store, follow):
     assert [fact for _, _, fact in rows(store.streamed_counts.read())] == [2, 1, 1]
 
 
-def test_a_batch_reads_the_feed_once_and_the_ledger_only_for_its_hours(inputs, store, follow, plans):
+def test_a_batch_reads_the_feed_once_and_the_ledger_by_hour(inputs, store, follow, plans):
     deliver = follow("operations", volumes.stream_counts, inputs.operation_context(), store)
     query = deliver(operation(1, "2024-03-01 07:10", "2024-03-01 10:11"))
     assert query._jsq.explainInternal(False).split("Initial Plan")[0].count("FileScan") == 1

@@ -82,8 +82,12 @@ def test_the_latest_of_many_pointers_is_found_without_listing_them(table, update
     # A stop can leave the next folder without its pointer.
     (pointers / "00002" / "00").mkdir(parents=True)
 
+    def noting(folder, pattern):
+        listings.append(matching(folder, pattern))
+        return listings[-1]
+
     listings, matching = [], Folder._matching
-    monkeypatch.setattr(Folder, "_matching", lambda *a: listings.append(matching(*a)) or listings[-1])
+    monkeypatch.setattr(Folder, "_matching", noting)
     assert rows(table.read()) == STORED
     assert sum(map(len, listings)) <= 210
     table.merge(updates)
