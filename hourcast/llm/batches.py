@@ -58,6 +58,7 @@ def map_batches(
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             yield pa.record_batch(list(columns_of(batch)), schema=schema)
+            _release_memory()
 
     return rows.mapInArrow(run, ddl)
 
@@ -81,6 +82,7 @@ def map_blocks(
         for block, batch in enumerate(filter(len, batches), first):
             parcels = [{"block": block, **parcel} for parcel in parcels_of(batch)]
             yield pa.RecordBatch.from_pylist(parcels, schema)
+            _release_memory()
 
     return rows.sortWithinPartitions(*order).mapInArrow(run, ddl)
 
@@ -122,3 +124,8 @@ def unpack_roster(replies: pa.Table) -> tuple[pa.Table, list[np.ndarray]]:
     """Document keys and extra arrays, from the one reply that carries the block's `roster`."""
     ids, has_no_id, hashes, *extra = unpack(replies["roster"].drop_null()[0].as_py())
     return pa.table({"doc_id": pa.array(ids, mask=has_no_id > 0), "text_hash": hashes}), extra
+
+
+def _release_memory() -> None:
+    """Arrow keeps what it has freed, where NumPy cannot use it, and workers outlive their tasks."""
+    pa.default_memory_pool().release_unused()

@@ -25,31 +25,25 @@ from hourcast.llm.merge_replay import MergeTable, replay_merges
 # Cuts a text into contractions, words, numbers, punctuation and white space. No token spans a cut.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+type Ranks = Mapping[bytes, int]
 
-def read_ranks(path: str) -> dict[bytes, int]:
+
+def read_ranks(path: str) -> Ranks:
     """Read a local file whose lines hold a token in base64 and its rank, which is also its id."""
     lines = filter(None, Path(path).read_bytes().splitlines())
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def encode(docs: DataFrame, ranks: Mapping[bytes, int], packed: bool = False) -> DataFrame:
+def encode(docs: DataFrame, ranks: Ranks, packed: bool = False) -> DataFrame:
     """`doc_id`, `n_tokens` and `token_ids` for every row. No special token is recognised.
 
     The ids are an array or, if `packed`, little-endian unsigned 32-bit integers in one binary
     value. A null or empty text has no tokens. Bytes that are not UTF-8 count as U+FFFD.
     """
-    encode_pieces = partial(_encode_pieces, _spellings(ranks), MergeTable(ranks))
-    encoder = per_worker(docs.sparkSession, PieceEncoder(encode_pieces))
-
-    def encode_batch(batch: pa.RecordBatch) -> list:
-        ids = encoder().encode(batch["text"])
-        return [batch["doc_id"], ids.value_lengths(), _packed(ids) if packed else ids]
+    return _encoded(docs, ranks, packed, and_back=False)
 
-    ddl = f"doc_id long, n_tokens long, token_ids {'binary' if packed else 'array<int>'}"
-    return map_batches(decodable(docs).drop("text_hash"), encode_batch, ddl)
 
-
-def decode(rows: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
+def decode(rows: DataFrame, ranks: Ranks) -> DataFrame:
     """Add `decoded`, the bytes that `token_ids` spell in either of the forms that `encode` gives.
 
     Null spells nothing. An id outside the vocabulary is an error.
@@ -59,17 +53,43 @@ def decode(rows: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
 
     @F.arrow_udf("binary")
     def spell(ids: pa.Array) -> pa.Array:
-        ids = ids if pa.types.is_list(ids.type) else _unpacked(ids.fill_null(b""))
-        tokens = spellings().take(ids.flatten())
-        if tokens.null_count:
-            raise ValueError("token_ids holds an id that the vocabulary lacks")
-        token_offsets, data = bytes_of(tokens)
-        return as_binary(token_offsets[offsets_of(ids.value_lengths().fill_null(0))], data)
+        return _spelled(ids, spellings())
 
     return rows.withColumn("decoded", spell("token_ids"))
 
 
-def _spellings(ranks: Mapping[bytes, int]) -> pa.Array:
+def round_trip(docs: DataFrame, ranks: Ranks, packed: bool = False) -> DataFrame:
+    """`decode` of `encode`, with one Python worker per task instead of two."""
+    return _encoded(docs, ranks, packed, and_back=True)
+
+
+def _encoded(docs: DataFrame, ranks: Ranks, packed: bool, and_back: bool) -> DataFrame:
+    spellings = _spellings(ranks)
+    encoder = PieceEncoder(partial(_encode_pieces, spellings, MergeTable(ranks)))
+    shared = per_worker(docs.sparkSession, (encoder, spellings))
+
+    def encode_batch(batch: pa.RecordBatch) -> list:
+        own_encoder, own_spellings = shared()
+        lists = own_encoder.encode(batch["text"])
+        ids = _packed(lists) if packed else lists
+        columns = [batch["doc_id"], lists.value_lengths(), ids]
+        return [*columns, _spelled(ids, own_spellings)] if and_back else columns
+
+    ddl = f"doc_id long, n_tokens long, token_ids {'binary' if packed else 'array<int>'}"
+    ddl += ", decoded binary" if and_back else ""
+    return map_batches(decodable(docs).drop("text_hash"), encode_batch, ddl)
+
+
+def _spelled(ids: pa.Array, spellings: pa.Array) -> pa.Array:
+    ids = ids if pa.types.is_list(ids.type) else _unpacked(ids.fill_null(b""))
+    tokens = spellings.take(ids.flatten())
+    if tokens.null_count:
+        raise ValueError("token_ids holds an id that the vocabulary lacks")
+    token_offsets, data = bytes_of(tokens)
+    return as_binary(token_offsets[offsets_of(ids.value_lengths().fill_null(0))], data)
+
+
+def _spellings(ranks: Ranks) -> pa.Array:
     tokens = {rank: token for token, rank in ranks.items()}
     return pa.array([tokens.get(rank) for rank in range(max(tokens) + 1)], pa.binary())
 

@@ -33,8 +33,7 @@ def vocabulary_file(name: str) -> str:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each text with byte-level BPE and decode it again; digests of ids and bytes."""
     ranks = bpe.read_ranks(vocabulary_file(BYTE_VOCABULARY))
-    encoded = bpe.encode(read_documents(spark, data_dir), ranks, packed=True)
-    return bpe.decode(encoded, ranks).select(
+    return bpe.round_trip(read_documents(spark, data_dir), ranks, packed=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),

@@ -24,7 +24,7 @@ def ranks():
 
 def test_ids_are_those_of_tiktoken_and_decode_to_the_text(spark, ranks):
     draw = random.Random(1)
-    alphabet = [*"aab  \n\t'stré1٣.!è…", "\u00a0", "\u2028", "\u3000", "\x85", "'ll", "<|endoftext|>"]
+    alphabet = [*"aab  \n\t'stré1٣.!è…\u00a0\u2028\u3000\x85", "'ll", "<|endoftext|>"]
     rows = ODD_TEXTS + [(i, "".join(draw.choices(alphabet, k=60))) for i in range(400)]
     rows.append((400, " ".join(f"a{chr(code)}1" for code in range(0x800))))
     encode = tiktoken_encoder(ranks)
