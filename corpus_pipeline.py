@@ -41,7 +41,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """For every row: `doc_id`, `n_tokens`, `token_ids` and the digest of what they decode to."""
     ranks = bpe.read_ranks(vocabulary_file(BYTE_VOCABULARY))
-    decoded = bpe.decode(bpe.encode(docs, ranks), ranks)
+    decoded = bpe.round_trip(docs, ranks)
     return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
