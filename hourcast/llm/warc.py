@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast.llm.batches import BATCH_BYTES, arrow_schema, limit_batches
-from hourcast.llm.distributed import join_salted, stash
+from hourcast.llm.distributed import join_salted, stash, stash_lookup
 from hourcast.llm.documents import whole_text
 from hourcast.llm.warc_records import Record, digest, format_record, parse_record
 from hourcast.session import task_count
@@ -50,7 +50,7 @@ def write_archive(
     limit_batches(pages.sparkSession)
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
     described = _described(pages)
-    revisits = stash(_revisits(described, min_revisit_bytes), "revisits")
+    revisits = stash_lookup(_revisits(described, min_revisit_bytes), "revisits")
     write = partial(_write_files, f"{path}/records", date, file_bytes, arrow_schema(_INDEX))
     planned = described.drop("content").join(revisits, "record_id", "left")
     planned.mapInArrow(write, _INDEX).write.parquet(f"{path}/index")
