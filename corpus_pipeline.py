@@ -5,6 +5,8 @@ last return the columns of `documents` and drop any others. A null text counts a
 language or source is a group of its own, and an empty table passes through.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from hourcast.llm import bpe, lines, mixing, quality, simhash
 from hourcast.llm.distributed import stash
 from hourcast.llm.documents import DOCUMENT_COLUMNS
 from hourcast.llm.queries import BYTE_VOCABULARY, read_documents, vocabulary_file
+from hourcast.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +63,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stash(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the token ids")
+    options = parser.parse_args()
+    run(build_session(), options.corpus).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
