@@ -45,7 +45,11 @@ def test_the_scheduled_jobs_hand_over_through_the_store(hourcast):
     assert rows(trials.select("tree_depth", "iterations").distinct()) == [(3, 5), (3, 20)]
     released = hourcast("release")
     assert set(rows(released, "tree_depth")) == {(3,)}
-    assert set(rows(hourcast("forecast"), "series_id")) == set(rows(released, "series_id"))
+    # A process that the release could not score keeps the model published before.
+    models = hourcast("show", "models")
+    renewed = models.where("tree_depth = 3")
+    assert set(rows(renewed, "series_id")) == set(rows(released, "series_id"))
+    assert set(rows(hourcast("forecast"), "series_id")) == set(rows(models, "series_id"))
     assert len(set(rows(hourcast("show", "job_status"), "job"))) == 4
 
 
