@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourcast.functions.clock import HOUR, Period, hour_number, instant
-from hourcast.operators.lookup import Lookup, join_lookups, measured
+from hourcast.operators.lookup import Lookup, join_lookups
 from hourcast.operators.metrics import scored_hours
 from hourcast.session import materialize
 from hourcast.settings import LOOKBACK_HOURS
@@ -67,9 +67,9 @@ def volume_impact(
         # Keeping to the stored extent stops a mistyped year from fanning out.
         return f"least(greatest(floor({hour} / {_BLOCK_HOURS}), nvl(lo, 0)), nvl(hi, 0))"
 
+    hit = with_dependent_processes(tickets, dependencies)
     touched = (
-        with_dependent_processes(tickets, dependencies)
-        .join(measured(extents), "series_id", "left")
+        join_lookups(hit, Lookup(extents, "series_id", "left"), spread_by=["ticket_id"])
         .selectExpr("*", f"explode(sequence({block_of('first')}, {block_of('last')})) AS block")
         .join(blocks, ["series_id", "block"], "left")
     )
