@@ -2,9 +2,9 @@
 
 Fingerprints within k bits agree on one of k + 1 blocks of bits (Manku et al., 2007). Each block in
 turn is rotated to the front, and the distinct fingerprints are sorted by Gray rank and cut into
-*segments* of bounded size under that block's value. Spark holds the segments' root nodes and prunes
-pairs of them. Tasks search the surviving pairs through the lower levels of the index and return
-spanning trees, so neither copies nor crowds of near copies are ever expanded into pairs.
+*segments* of bounded size under that block's value. Spark holds the index above the segments and
+prunes pairs of them. Tasks search the surviving pairs through the lower levels of the index and
+return spanning trees, so neither copies nor crowds of near copies are ever expanded into pairs.
 """
 
 import math
@@ -28,6 +28,7 @@ from hourcast.session import task_count
 SHINGLE_SEED = 42
 SEGMENT_SIZE = 1 << 16
 
+_SEGMENT_FAN_OUT = 8
 _SHINGLES_PER_STEP = 1 << 16
 
 
@@ -143,18 +144,41 @@ def _gray_ranked(distinct: DataFrame, n_blocks: int) -> DataFrame:
 
 
 def _segment_pairs(leaves: DataFrame, radius: int) -> DataFrame:
-    """The segments `low <= high` of one branch whose shared bits leave room for a link."""
-    roots = leaves.groupBy("branch", "segment").agg(
-        F.bit_and("fingerprint").alias("ones"),
-        F.bitwise_not(F.bit_or("fingerprint")).alias("zeros"),
-        F.count("*").alias("size"),
+    """The segments `low <= high` of one branch whose shared bits leave room for a link.
+
+    These are the index's upper levels. Only the children of surviving pairs are paired in turn, so
+    even a branch with most of the fingerprints is pruned from the top, and by many tasks.
+    """
+    nodes = leaves.selectExpr(
+        "branch", "segment AS parent", "fingerprint AS ones", "~fingerprint AS zeros", "1L AS size"
     )
+    levels, last = [_parents(nodes)], leaves.agg(F.max("segment")).first()[0]
+    while last:
+        levels[-1] = stash(levels[-1], "index-level")
+        levels.append(_parents(levels[-1]))
+        last //= _SEGMENT_FAN_OUT
+
+    roots = levels.pop().where("size > 1")
+    pairs = roots.selectExpr("branch", "node AS low", "node AS high", "2 * size AS load")
+    for level in reversed(levels):
+        children = level.select("branch", "parent", F.struct("node", "ones", "zeros", "size"))
+        pairs = (
+            pairs.join(children.toDF("branch", "low", "a"), ["branch", "low"])
+            .join(children.toDF("branch", "high", "b"), ["branch", "high"])
+            .where("a.node <= b.node")
+            .where(f"bit_count((a.ones & b.zeros) | (a.zeros & b.ones)) <= {radius}")
+            .selectExpr("branch", "a.node AS low", "b.node AS high", "a.size + b.size AS load")
+        )
+    return pairs
+
+
+def _parents(nodes: DataFrame) -> DataFrame:
+    """The next level up, with the bits that are `ones` or `zeros` in all of a node's children."""
+    shared = (F.bit_and(bits).alias(bits) for bits in ("ones", "zeros"))
     return (
-        roots.alias("a")
-        .join(roots.alias("b"), "branch")
-        .where("a.segment < b.segment OR a.segment = b.segment AND a.size > 1")
-        .where(f"bit_count((a.ones & b.zeros) | (a.zeros & b.ones)) <= {radius}")
-        .selectExpr("branch", "a.segment AS low", "b.segment AS high", "a.size + b.size AS load")
+        nodes.groupBy("branch", F.col("parent").alias("node"))
+        .agg(*shared, F.sum("size").alias("size"))
+        .withColumn("parent", F.expr(f"node div {_SEGMENT_FAN_OUT}"))
     )
 
 

@@ -14,7 +14,13 @@ from hourcast.llm import queries, queries_sql
 from hourcast.llm.bpe import read_ranks
 from tests.llm import plain
 from tests.llm.corpus import bag, words_of
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, configured
+
+
+@pytest.fixture(autouse=True)
+def several_batches_per_task(spark):
+    with configured(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "128k"}):
+        yield
 
 
 @pytest.fixture(scope="module")
