@@ -27,7 +27,8 @@ _QUANTILES = (0.5, 0.8413)
 @dataclass(frozen=True)
 class QualityRules:
     """A language's band reaches `band_width` spreads from its median log-perplexity, and a factor
-    of `min_band_ratio` at least. It widens for texts shorter than the median, whose scores scatter.
+    of `min_band_ratio` at least. It widens for texts shorter than the median, whose scores scatter,
+    and for languages with too few texts to know their spread.
     """
 
     min_words: int = 50
@@ -68,7 +69,7 @@ def assess(
         join_salted(scored, _norms(scored), "language", DOCUMENT_KEY)
         .withColumns(bands)
         .withColumn("kept", F.expr(f"NOT base_failed AND ({inside}) IS NOT FALSE"))
-        .drop("norms")
+        .drop("norms", "n_texts")
     )
 
 
@@ -128,7 +129,7 @@ def _repeated_words(words: Words, width: int = 3) -> np.ndarray:
 
 
 def _norms(scored: DataFrame) -> DataFrame:
-    """Per language, a map from each measure to the `_QUANTILES` of its logarithm, to 3 decimals."""
+    """Per language, `n_texts` and a map from each measure to the `_QUANTILES` of its logarithm."""
     logarithms = (F.round(F.log(name), 3).alias(name) for name in _MEASURES)
     histogram = (
         scored.where("NOT base_failed AND perplexity IS NOT NULL")
@@ -140,13 +141,13 @@ def _norms(scored: DataFrame) -> DataFrame:
     )
     quantiles = F.percentile("value", list(_QUANTILES), F.col("count")).alias("quantiles")
     by_measure = F.map_from_entries(F.collect_list(F.struct("measure", "quantiles"))).alias("norms")
-    measures = histogram.groupBy("language", "measure").agg(quantiles)
-    return measures.groupBy("language").agg(by_measure)
+    measures = histogram.groupBy("language", "measure").agg(quantiles, F.sum("count").alias("n"))
+    return measures.groupBy("language").agg(by_measure, F.max("n").alias("n_texts"))
 
 
 def _band(measure: str, rules: QualityRules) -> tuple[Column, Column]:
     median, above = (F.col("norms")[measure][i] for i in range(2))
     reach = F.greatest(rules.band_width * (above - median), F.lit(math.log(rules.min_band_ratio)))
     shortness = F.try_divide(F.exp(F.col("norms")["n_words"][0]), "n_words")
-    reach *= F.sqrt(F.greatest(shortness, F.lit(1.0)))
+    reach *= F.sqrt(F.greatest(shortness, F.lit(1.0))) * (1 + rules.band_width / F.sqrt("n_texts"))
     return F.exp(median - reach), F.exp(median + reach)

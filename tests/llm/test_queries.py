@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from hourcast.llm import queries, queries_sql
 from hourcast.llm.bpe import read_ranks
 from tests.llm import plain
-from tests.llm.corpus import bag, words_of
+from tests.llm.corpus import bag, documents, words_of
 from tests.support import assert_matches_sql, configured
 
 
@@ -106,3 +106,18 @@ def test_quality_verdicts_agree_with_labels_that_they_never_saw(spark, data_dir)
     outcomes = bag(judged.join(labels, "doc_id"), "quality", "kept")
     assert outcomes[1, True] > 50 * outcomes[1, False]
     assert outcomes[0, False] > outcomes[0, True]
+
+
+@pytest.mark.parametrize(
+    "query, column, value",
+    [
+        (queries.bpe_round_trip, "n_tokens", 0),
+        (queries.orc_token_files, "n_tokens", 1),
+        (queries.simhash_groups, "component_id", 7),
+        (queries.repeated_passages, "kept_sha256", sha256(b"")),
+        (queries.quality_verdicts, "kept", False),
+    ],
+)
+def test_a_table_of_nothing_but_nulls(spark, tmp_path, query, column, value):
+    documents(spark, [(7, None), (None, None)]).write.parquet(str(tmp_path / "documents.parquet"))
+    assert bag(query(spark, str(tmp_path)), "doc_id", column) == bag([(7, value), (None, value)])
