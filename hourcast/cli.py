@@ -14,6 +14,7 @@ from hourcast.operators.incidents import recent_incidents, volume_impact
 from hourcast.operators.operations import OperationContext
 from hourcast.operators.series import of_processes, recorded_facts
 from hourcast.plans import artifacts, cycle, facts, forecasting, ingestion, training, tuning
+from hourcast.plans.backtest import monthly_backtest
 from hourcast.plans.diagnostics import diagnose
 from hourcast.plans.experiments import forecast_pooled
 from hourcast.plans.export import export_changed_hours
@@ -400,7 +401,7 @@ def _rebuild_forecasts(run: Run) -> DataFrame:
 @job("backtest", RECIPE)
 def _backtest(run: Run) -> DataFrame:
     """Replay monthly retraining over all history."""
-    return training.monthly_backtest(run.series(), run.inputs.calendar(), run.options.recipe)
+    return monthly_backtest(run.series(), run.inputs.calendar(), run.options.recipe)
 
 
 @job("score", *PERIOD)

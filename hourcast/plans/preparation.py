@@ -40,7 +40,7 @@ def prepare(
     """
     if recipe.clean:
         facts = clean_outliers(facts, calendar, recipe.outliers, keys, fit_on)
-    return _transformed(facts, calendar, recipe.shape, keys, fit_on)
+    return fit_transform(pack_cleaned(facts, recipe.shape, keys).materialized(), calendar, fit_on)
 
 
 def prepare_with_profile(
@@ -52,7 +52,7 @@ def prepare_with_profile(
     if recipe.clean:
         history = training_history(series, period, recipe)
         facts = clean_with_profile(history, calendar, profile, recipe.outliers)
-    return _transformed(facts, calendar, recipe.shape), profile
+    return fit_transform(pack_cleaned(facts, recipe.shape).materialized(), calendar), profile
 
 
 def training_history(series: DataFrame, period: Period, recipe: Recipe) -> DataFrame:
@@ -75,6 +75,15 @@ def pack_cleaned(
     return HourBlocks.pack(facts, shape, ["fact_clean", "fact"], keys)
 
 
+def fit_transform(
+    blocks: HourBlocks, calendar: DataFrame, fit_on: Column | None = None
+) -> DataFrame:
+    """The `model_matrix` of cleaned blocks, under Box-Cox parameters fitted on those blocks."""
+    fitted = blocks.hours() if fit_on is None else blocks.hours().where(fit_on)
+    parameters = fit_boxcox(fitted.selectExpr(*blocks.keys, "fact_clean AS fact"), blocks.keys)
+    return model_matrix(blocks, calendar, measured(parameters))
+
+
 def model_matrix(blocks: HourBlocks, calendar: DataFrame, parameters: DataFrame) -> DataFrame:
     """Features and targets on the Box-Cox scale, for the series that have `parameters`.
 
@@ -100,16 +109,3 @@ def with_volumes(forecasts: DataFrame, rounding: str = "floor") -> DataFrame:
     restored = F.transform("predictions", lambda y: inverse_boxcox(y, const, exponent, unit))
     volumes = F.transform(restored, lambda value: to_count(value + slack, rounding))
     return forecasts.withColumn("predictions", volumes)
-
-
-def _transformed(
-    facts: DataFrame,
-    calendar: DataFrame,
-    shape: ForecastShape,
-    keys: Sequence[str] = BY_SERIES,
-    fit_on: Column | None = None,
-) -> DataFrame:
-    blocks = pack_cleaned(facts, shape, keys).materialized()
-    fitted = blocks.hours() if fit_on is None else blocks.hours().where(fit_on)
-    parameters = fit_boxcox(fitted.selectExpr(*keys, "fact_clean AS fact"), keys)
-    return model_matrix(blocks, calendar, measured(parameters))

@@ -12,7 +12,7 @@ from hourcast.operators.merge import preview_merge
 from hourcast.operators.metrics import METRICS, badly_forecast
 from hourcast.operators.series import of_processes
 from hourcast.operators.trials import SETTINGS, best_trials, plan_versions
-from hourcast.plans import cycle, experiments, forecasting, training, tuning
+from hourcast.plans import backtest, cycle, experiments, forecasting, training, tuning
 from hourcast.plans.artifacts import Artifacts
 from hourcast.plans.release import release, retrain
 from hourcast.queries.features import CATEGORIES
@@ -178,7 +178,7 @@ def dry_run_forecast_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain at every month start of all history, and score each version on its own month."""
     data = Snapshot(spark, data_dir)
-    return training.monthly_backtest(data.series(), data.calendar())
+    return backtest.monthly_backtest(data.series(), data.calendar())
 
 
 def fit_forecasters(spark: SparkSession, data_dir: str) -> DataFrame:

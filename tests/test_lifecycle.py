@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from hourcast.functions.clock import Period
 from hourcast.plans import cycle, training, tuning
 from hourcast.plans.artifacts import Artifacts, publish_models
+from hourcast.plans.backtest import monthly_backtest
 from hourcast.plans.forecasting import backcast, forecast_next_day, rebuild_forecasts
 from hourcast.plans.release import retrain
-from hourcast.settings import Boosting, ForecastShape, Recipe, SearchGrid
+from hourcast.settings import Boosting, ForecastShape, OutlierRule, Recipe, SearchGrid
 from hourcast.sources.files import Folder
 from hourcast.sources.store import Store
 from tests.support import (
@@ -260,14 +261,19 @@ def test_a_strict_evaluation_fits_nothing_on_the_test_month(inputs):
     assert plain[1] != shrunk[1]
 
 
-def test_a_backtest_equals_publishing_and_replaying_each_version(inputs, store):
+@pytest.mark.parametrize(
+    "changes", [{}, {"outliers": OutlierRule(("weekend", "hour"))}, {"clean": False}]
+)
+def test_a_backtest_equals_publishing_and_replaying_each_version(inputs, store, plans, changes):
     series, calendar, february = inputs.series(), inputs.calendar(), date(2024, 2, 1)
-    backtest = table_of(training.monthly_backtest(series, calendar, RECIPE), "series_id", "version")
+    recipe = replace(RECIPE, **changes)
+    backtest = table_of(monthly_backtest(series, calendar, recipe), "series_id", "version")
+    assert "collect_list" in plans[0] and "version" not in plans[0]
     assert backtest.version[backtest.series_id == "young"].tolist() == [VERSION]
     sales = backtest[backtest.series_id == "sales"].set_index("version")
     assert sales[["n_train", "n_test"]].values.tolist() == [[16, 31], [47, 29], [76, 6]]
 
-    publish_models(series, calendar, store, february, RECIPE)
+    publish_models(series, calendar, store, february, recipe)
     replay = backcast(series, calendar, store, february).hours
     hours = table_of(replay.where("series_id = 'sales'"), "ts")
     day_before = SALES[47 * 24 : 76 * 24]
