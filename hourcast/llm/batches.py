@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-BATCH_BYTES = 6 << 20
+BATCH_BYTES = 4 << 20
 
 
 def arrow_schema(ddl: str) -> pa.Schema:

@@ -32,7 +32,7 @@ from hourcast.session import task_count
 
 MAX_BROADCAST_BYTES = 64 << 20
 
-_BATCHES_PER_SHARD = 4
+_BATCHES_PER_SHARD = 6
 _TABLES_PER_MERGE = 16
 _DOCUMENT_BITS = 63 - 2 * SLOT_BITS
 

@@ -34,6 +34,7 @@ from hourcast.session import task_count
 _MODULI = (4_294_967_291, 4_294_967_279, 4_294_967_231)
 _BASES = (2_654_435_761, 2_246_822_519, 3_266_489_917)
 
+_BATCHES_PER_BUCKET = 2
 _INTERVALS = "doc_id long, text_hash long, intervals array<struct<start: long, stop: long>>"
 
 
@@ -58,14 +59,13 @@ def repeated_intervals(
 
     A word goes if it lies in `window` consecutive words that also stand in a document with a
     smaller id. So a text may repeat itself, rows with equal ids leave each other alone, and rows
-    without an id take no part. Intervals count words from 0 and exclude their `stop`. A bucket
-    takes the windows of one batch of text unless told otherwise.
+    without an id take no part. Intervals count words from 0 and exclude their `stop`.
     """
     if window < 1:
         raise ValueError("a window has at least one word")
     rows, tasks = keyed(docs).where("doc_id IS NOT NULL"), task_count(docs.sparkSession)
     text_bytes = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    per_bucket = text_bytes_per_bucket or limit_batches(docs.sparkSession)
+    per_bucket = text_bytes_per_bucket or _BATCHES_PER_BUCKET * limit_batches(docs.sparkSession)
     n_buckets = max(tasks, math.ceil(text_bytes / per_bucket))
     send = partial(_parcels, window, n_buckets)
     parcels = map_blocks(rows, DOCUMENT_KEY, send, "bucket int, windows binary, roster binary")
