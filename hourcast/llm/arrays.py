@@ -117,14 +117,13 @@ class PieceEncoder:
     give one spelling to pieces that the tokenizer does not tell apart.
     """
 
-    MEMORY_BYTES = 32 << 20
-
     def __init__(
         self,
         encode_pieces: Callable[[pa.Array], pa.ListArray],
         fold: Callable[[pa.Array], pa.Array] | None = None,
+        memory_bytes: int = 32 << 20,
     ) -> None:
-        self._encode_pieces, self._fold = encode_pieces, fold
+        self._encode_pieces, self._fold, self._memory_bytes = encode_pieces, fold, memory_bytes
         self._pieces = pa.array([], pa.string())
         self._tokens = pa.array([], pa.list_(pa.int32()))
 
@@ -146,7 +145,7 @@ class PieceEncoder:
         new_pieces = distinct.take(new)
         new_tokens = self._encode_pieces(new_pieces)
         tokens = pa.concat_arrays([self._tokens.filter(places.is_valid()), new_tokens])
-        if self._pieces.nbytes + self._tokens.nbytes < self.MEMORY_BYTES:
+        if self._pieces.nbytes + self._tokens.nbytes < self._memory_bytes:
             self._pieces = pa.concat_arrays([self._pieces, new_pieces])
             self._tokens = pa.concat_arrays([self._tokens, new_tokens])
         return tokens.take(np.concatenate([known, new]).argsort(kind="stable"))

@@ -25,6 +25,9 @@ from hourcast.llm.merge_replay import MergeTable, replay_merges
 # Cuts a text into contractions, words, numbers, punctuation and white space. No token spans a cut.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Replaying a rare word again is cheap, so a worker remembers few.
+_REMEMBERED_BYTES = 8 << 20
+
 type Ranks = Mapping[bytes, int]
 
 
@@ -65,7 +68,8 @@ def round_trip(docs: DataFrame, ranks: Ranks, packed: bool = False) -> DataFrame
 
 def _encoded(docs: DataFrame, ranks: Ranks, packed: bool, and_back: bool) -> DataFrame:
     spellings = _spellings(ranks)
-    encoder = PieceEncoder(partial(_encode_pieces, spellings, MergeTable(ranks)))
+    encode_pieces = partial(_encode_pieces, spellings, MergeTable(ranks))
+    encoder = PieceEncoder(encode_pieces, memory_bytes=_REMEMBERED_BYTES)
     shared = per_worker(docs.sparkSession, (encoder, spellings))
 
     def encode_batch(batch: pa.RecordBatch) -> list:
