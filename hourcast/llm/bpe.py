@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex, pre_tokenizers
 
 from hourcast.llm.arrays import PieceEncoder, as_binary, as_lists, bytes_of, gather, offsets_of
 from hourcast.llm.batches import limit_batches, map_batches, per_worker
@@ -98,8 +99,20 @@ def _spellings(ranks: Ranks) -> pa.Array:
     return pa.array([tokens.get(rank) for rank in range(max(tokens) + 1)], pa.binary())
 
 
+def _matches(pieces: pa.Array) -> list[list[str]]:
+    """`regex` is quicker, but its Unicode is newer than that of the tokenizer libraries. It would
+    take for letters and digits what they do not, so it gets only ASCII.
+    """
+    in_ascii = regex.compile(SPLIT_PATTERN).findall
+    in_unicode = pre_tokenizers.Split(Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str
+    return [
+        in_ascii(piece) if piece.isascii() else [match for match, _ in in_unicode(piece)]
+        for piece in pieces.to_numpy(zero_copy_only=False)
+    ]
+
+
 def _encode_pieces(spellings: pa.Array, table: MergeTable, pieces: pa.Array) -> pa.ListArray:
-    matches = list(map(regex.compile(SPLIT_PATTERN).findall, pieces.to_numpy(zero_copy_only=False)))
+    matches = _matches(pieces)
     words = pa.array(chain.from_iterable(matches), pa.binary()).dictionary_encode()
     # A word that is a token itself stands for that token, whether or not merges lead to it.
     own_ranks = pc.index_in(words.dictionary, spellings)

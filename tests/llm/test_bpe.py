@@ -1,7 +1,8 @@
 import random
 import struct
-from itertools import pairwise, product
+from itertools import batched, pairwise, product
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -40,6 +41,18 @@ def test_ids_are_those_of_tiktoken_and_decode_to_the_text(spark, ranks):
     )
 
 
+def test_all_scripts_are_split_as_tiktoken_splits_them(spark):
+    # In this vocabulary two neighbours merge exactly if no cut lies between them.
+    pairs = [bytes([first, lead]) for first in b"a1!" for lead in range(0xC2, 0xF5)]
+    ranks = BYTES | {pair: 256 + i for i, pair in enumerate(pairs)}
+    letters = [chr(code) for code in range(0x40000) if not 0xD800 <= code < 0xE000]
+    texts = ("".join(f" a{c} 1{c} !{c}" for c in some) for some in batched(letters, 999))
+    rows = list(enumerate(texts))
+    encode, found = tiktoken_encoder(ranks), bpe.encode(documents(spark, rows), ranks, packed=True)
+    expected = ((i, np.array(encode(text), "<u4").tobytes()) for i, text in rows)
+    assert bag(found, "doc_id", "token_ids") == bag(expected)
+
+
 def merge_one_by_one(word, ranks):
     parts = [bytes([byte]) for byte in word]
     while hits := [(ranks[a + b], i) for i, (a, b) in enumerate(pairwise(parts)) if a + b in ranks]:
