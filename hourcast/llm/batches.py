@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 import zstandard
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -120,6 +121,14 @@ def pack_roster(batch: pa.RecordBatch, *extra: np.ndarray) -> bytes:
     return pack(ids.fill_null(0).to_numpy(), has_no_id, batch["text_hash"].to_numpy(), *extra)
 
 
+def with_roster(parcels: Iterable[dict], roster: bytes) -> list[dict]:
+    """Let one parcel carry the roster, chosen by hash so that no bucket has to hold them all."""
+    parcels = list(parcels)
+    if parcels:
+        parcels[xxhash.xxh3_64_intdigest(roster) % len(parcels)]["roster"] = roster
+    return parcels
+
+
 def unpack_roster(replies: pa.Table) -> tuple[pa.Table, list[np.ndarray]]:
     """Document keys and extra arrays, from the one reply that carries the block's `roster`."""
     ids, has_no_id, hashes, *extra = unpack(replies["roster"].drop_null()[0].as_py())

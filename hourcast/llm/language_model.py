@@ -24,6 +24,7 @@ from hourcast.llm.batches import (
     pack_roster,
     unpack,
     unpack_roster,
+    with_roster,
 )
 from hourcast.llm.distributed import join_salted, stash
 from hourcast.llm.documents import DOCUMENT_KEY, group_key, keyed
@@ -184,21 +185,26 @@ def _merge_tables(tables: pa.Table) -> pa.Table:
 
 
 def _postings(batch: pa.RecordBatch) -> Iterator[dict]:
-    """Per shard: the distinct pairs, and for each the documents that hold it and how often."""
     for labels, part in _by_language(batch):
         words = Words.split(part["text"])
-        roster = pack_roster(part, words.counts)
         entries = pair_keys(words) << _DOCUMENT_BITS | words.owners()
         entries, times = np.unique(entries, return_counts=True)
         keys, holders = np.divmod(entries, 1 << _DOCUMENT_BITS)
-        firsts, n_holders = runs(keys)
-        for number, sent in groups(keys[firsts] % labels["n_shards"]):
-            listed = ranges(firsts[sent], n_holders[sent])
-            postings = Shard(number, labels["n_shards"]).pack(
-                keys[firsts[sent]], n_holders[sent], holders[listed], times[listed]
-            )
-            yield {**labels, "shard": number, "postings": postings, "roster": roster}
-            roster = None
+        parcels = _posting_parcels(labels, labels["n_shards"], keys, holders, times)
+        yield from with_roster(parcels, pack_roster(part, words.counts))
+
+
+def _posting_parcels(
+    labels: dict, n_parcels: int, keys: np.ndarray, holders: np.ndarray, times: np.ndarray
+) -> Iterator[dict]:
+    """Per shard: the distinct pairs, and for each the documents that hold it and how often."""
+    firsts, n_holders = runs(keys)
+    for number, sent in groups(keys[firsts] % n_parcels):
+        listed = ranges(firsts[sent], n_holders[sent])
+        postings = Shard(number, n_parcels).pack(
+            keys[firsts[sent]], n_holders[sent], holders[listed], times[listed]
+        )
+        yield {**labels, "shard": number, "postings": postings}
 
 
 def _answers(asked: pa.Table, known: pa.Table, counted: bool) -> Iterator[dict]:

@@ -25,6 +25,7 @@ from hourcast.llm.batches import (
     pack_roster,
     unpack,
     unpack_roster,
+    with_roster,
 )
 from hourcast.llm.distributed import stash_lookup
 from hourcast.llm.documents import DOCUMENT_KEY, join_keyed, keyed
@@ -93,19 +94,24 @@ def _powers(base: int, modulus: int, count: int) -> np.ndarray:
     return np.outer(large, small).ravel()[:count] % modulus
 
 
-def _parcels(window: int, n_buckets: int, batch: pa.RecordBatch) -> Iterator[dict]:
+def _parcels(window: int, n_buckets: int, batch: pa.RecordBatch) -> list[dict]:
     words = Words.split(batch["text"])
     starts, (symbols, codes) = words.window_starts(window), words.hashed()
     first, second, low = (rolling_hashes(symbols[i][codes], starts, window, i) for i in range(3))
     high, ids = first << 32 | second, batch["doc_id"].to_numpy()[words.owners()[starts]]
     is_repeat = _seen_earlier(high, low, ids)
     roster = pack_roster(batch, words.counts, gaps(starts[is_repeat]))
+    return with_roster(_addressed((high, low, ids, starts), is_repeat, n_buckets), roster)
+
+
+def _addressed(windows: tuple, is_repeat: np.ndarray, n_buckets: int) -> Iterator[dict]:
+    """Each bucket's share of the windows that are not yet known to be repeats."""
+    high, low, ids, places = windows
     unsettled = np.flatnonzero(~is_repeat)
     for bucket, members in groups(high[unsettled] % n_buckets):
         sent = unsettled[members]
-        windows = pack(high[sent], low[sent], gaps(ids[sent]), gaps(starts[sent]))
-        yield {"bucket": bucket, "windows": windows, "roster": roster}
-        roster = None
+        packed = pack(high[sent], low[sent], gaps(ids[sent]), gaps(places[sent]))
+        yield {"bucket": bucket, "windows": packed}
 
 
 def _seen_earlier(high: np.ndarray, low: np.ndarray, ids: np.ndarray) -> np.ndarray:

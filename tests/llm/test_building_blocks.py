@@ -1,3 +1,4 @@
+from collections import Counter
 from itertools import accumulate
 
 import numpy as np
@@ -5,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from hourcast.llm.batches import BATCH_BYTES, map_batches, pack, unpack
+from hourcast.llm.batches import BATCH_BYTES, map_batches, pack, unpack, with_roster
 from hourcast.llm.distributed import in_ranges, join_salted, with_offsets
 from tests.llm.corpus import bag
 from tests.support import configured
@@ -24,6 +25,12 @@ def test_batches_are_bounded_in_bytes(spark):
     assert len(sizes) > 3 and max(sizes).size < BATCH_BYTES + 200_000
 
 
+def test_rosters_are_spread_over_the_buckets():
+    sent = (with_roster(({"bucket": b} for b in range(20)), pack([i])) for i in range(2000))
+    loads = Counter(parcel["bucket"] for block in sent for parcel in block if "roster" in parcel)
+    assert loads.total() == 2000 and max(loads.values()) < 150
+
+
 def test_offsets_of_a_hot_group_are_summed_in_several_ranges(spark):
     rows = spark.range(900).selectExpr("id", "if(id < 800, 'hot', 'cold') AS key", "id % 7 AS n")
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
