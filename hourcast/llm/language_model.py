@@ -2,19 +2,22 @@
 
 The model holds every pair of the corpus, in as many shards of sorted arrays as its size asks for,
 and is never in one place. To score, each block of documents asks the shards about its pairs, and
-they answer with one partial sum per document. The texts are not shuffled.
+they answer with one partial sum per document. The texts are not shuffled. Where the shards are
+many, `relays` stand between: they add up their blocks' counts, and ask each question only once.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourcast.llm.arrays import Words, gaps, groups, ranges, runs
+from hourcast.llm import relays
+from hourcast.llm.arrays import Words, gaps, groups, offsets_of, ranges, runs
 from hourcast.llm.batches import (
     arrow_schema,
     limit_batches,
@@ -60,12 +63,13 @@ def count_model(docs: DataFrame, text_bytes_per_shard: int | None = None) -> Lan
     """Count every pair of every row, by `lang`. Null is a language of its own."""
     rows, tasks = _with_language(docs), task_count(docs.sparkSession)
     per_shard = text_bytes_per_shard or _BATCHES_PER_SHARD * limit_batches(docs.sparkSession)
-    # With an odd number of shards, a key's remainder depends on both of its words.
-    n_shards = F.expr(f"sum(octet_length(text)) div {per_shard} | 1 AS n_shards")
-    languages = stash(rows.groupBy("language").agg(n_shards), "languages")
+    languages = stash(rows.groupBy("language").agg(_shard_count(per_shard)), "languages")
+    remaining = _most_shards(languages)
     parcels = map_blocks(
         rows.join(languages, "language"), ["language"], _counted, f"{_SHARD}, pairs binary"
     )
+    if (n_relays := remaining // relays.fan_out(remaining)) > 1:
+        parcels = relays.forward(parcels, ["language", "shard"], n_relays, _forward_counts)
     merged = (
         parcels.repartition(tasks, "language", "shard")
         .groupBy("language", "shard")
@@ -76,7 +80,6 @@ def count_model(docs: DataFrame, text_bytes_per_shard: int | None = None) -> Lan
     shards = stash(merged.withColumn("lanes", lanes).drop("load"), "model-shards")
 
     tables = map_batches(shards, _word_tables, f"{_SHARD}, words binary")
-    remaining = languages.agg(F.max("n_shards")).first()[0] or 1
     while remaining > 1:
         tables = tables.withColumn("shard", F.expr(f"shard div {_TABLES_PER_MERGE}"))
         tables = tables.groupBy("language", "shard").applyInArrow(_merge_tables, tables.schema)
@@ -97,11 +100,12 @@ def perplexities(docs: DataFrame, model: LanguageModel, counted: bool) -> DataFr
     lanes = stash(_lanes(model, languages), "lanes")
     rows = _with_language(docs).join(languages, "language")
     ddl = f"{_SHARD}, postings binary, roster binary"
-    questions = (
-        map_blocks(rows, ["language", *DOCUMENT_KEY], _postings, ddl)
-        .join(lanes, ["language", "shard"])
-        .withColumn("lane", F.pmod(F.xxhash64("block"), "lanes"))
-    )
+    questions = map_blocks(rows, ["language", *DOCUMENT_KEY], _postings, ddl)
+    most = _most_shards(languages)
+    if (n_relays := most // relays.fan_out(most)) > 1:
+        questions = relays.forward(questions, ["language", "shard"], n_relays, _forward_postings)
+    lane = F.pmod(F.xxhash64("block"), "lanes")
+    questions = questions.join(lanes, ["language", "shard"]).withColumn("lane", lane)
 
     def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
         return pa.Table.from_pylist(list(_answers(asked, known, counted)), reply_schema)
@@ -110,6 +114,8 @@ def perplexities(docs: DataFrame, model: LanguageModel, counted: bool) -> DataFr
     knowledge = _knowledge(model, lanes, counted).repartition(tasks, *cell).groupBy(*cell)
     asked = questions.repartition(tasks, *cell).groupBy(*cell)
     replies = asked.cogroup(knowledge).applyInArrow(answer, _REPLY)
+    if n_relays > 1:
+        replies = replies.groupBy("block", "language").applyInArrow(_pass_back, _REPLY)
     return replies.groupBy("block", "language").applyInArrow(_add_up, _SCORES).distinct()
 
 
@@ -117,6 +123,17 @@ def _with_language(docs: DataFrame) -> DataFrame:
     return keyed(docs, group_key("lang").alias("language"))
 
 
+def _shard_count(per_shard: int) -> Column:
+    """A `relayable` number that is odd, so that a key's remainder depends on both of its words."""
+    needed = F.expr(f"sum(octet_length(text)) div {per_shard} | 1")
+    root = F.ceil(F.sqrt(needed)).bitwiseOR(1)
+    return F.when(needed <= relays.MAX_FAN_OUT, needed).otherwise(root * root).alias("n_shards")
+
+
+def _most_shards(languages: DataFrame) -> int:
+    return languages.agg(F.max("n_shards")).first()[0] or 1
+
+
 def _lanes(model: LanguageModel, languages: DataFrame) -> DataFrame:
     every = languages.selectExpr("language", "explode(sequence(0, n_shards - 1)) AS shard")
     filled = model.shards.select("language", "shard", "lanes")
@@ -150,12 +167,30 @@ def _shard_of(rows: pa.Table | pa.RecordBatch) -> Shard:
     return Shard(*_first(rows, "shard", "n_shards").values())
 
 
+def _group_of(parcels: pa.Table) -> Shard:
+    """The shards that a relay serves, taken as one."""
+    number, total = _shard_of(parcels)
+    return Shard(number, relays.fan_out(total))
+
+
 def _counted(batch: pa.RecordBatch) -> Iterator[dict]:
     for labels, part in _by_language(batch):
         keys, counts = np.unique(pair_keys(Words.split(part["text"])), return_counts=True)
-        for number, sent in groups(keys % labels["n_shards"]):
-            pairs = Shard(number, labels["n_shards"]).pack(keys[sent], counts[sent])
-            yield {**labels, "shard": number, "pairs": pairs}
+        yield from _pair_parcels(labels, relays.fan_out(labels["n_shards"]), keys, counts)
+
+
+def _pair_parcels(
+    labels: dict, n_parcels: int, keys: np.ndarray, counts: np.ndarray
+) -> Iterator[dict]:
+    for number, sent in groups(keys % n_parcels):
+        pairs = Shard(number, n_parcels).pack(keys[sent], counts[sent])
+        yield {**labels, "shard": number, "pairs": pairs}
+
+
+def _forward_counts(parcels: pa.Table) -> Iterator[dict]:
+    labels, group = _first(parcels, "language", "n_shards"), _group_of(parcels)
+    merged = PairCounts.merged(group.unpack(pairs.as_py()) for pairs in parcels["pairs"])
+    return _pair_parcels(labels, labels["n_shards"], *merged)
 
 
 def _merge_counts(parcels: pa.Table) -> pa.Table:
@@ -190,7 +225,7 @@ def _postings(batch: pa.RecordBatch) -> Iterator[dict]:
         entries = pair_keys(words) << _DOCUMENT_BITS | words.owners()
         entries, times = np.unique(entries, return_counts=True)
         keys, holders = np.divmod(entries, 1 << _DOCUMENT_BITS)
-        parcels = _posting_parcels(labels, labels["n_shards"], keys, holders, times)
+        parcels = _posting_parcels(labels, relays.fan_out(labels["n_shards"]), keys, holders, times)
         yield from with_roster(parcels, pack_roster(part, words.counts))
 
 
@@ -207,6 +242,21 @@ def _posting_parcels(
         yield {**labels, "shard": number, "postings": postings}
 
 
+def _forward_postings(parcels: pa.Table) -> list[dict]:
+    """Ask once for all documents that hold a pair equally often, under a number for them all."""
+    labels, group = _first(parcels, "language", "n_shards"), _group_of(parcels)
+    columns = list(zip(*(group.unpack(postings.as_py()) for postings in parcels["postings"])))
+    distinct, n_holders, holders, times = map(np.concatenate, columns)
+    keys = distinct.repeat(n_holders)
+    order = np.lexsort((times, keys, keys % labels["n_shards"]))
+    firsts, n_alike = runs(keys[order], times[order])
+    asked, numbers, number_of = order[firsts], np.arange(len(firsts)), np.empty_like(order)
+    number_of[order] = numbers.repeat(n_alike)
+    roster = relays.pack_senders(parcels, list(map(len, columns[-1])), holders, number_of)
+    sent = _posting_parcels(labels, labels["n_shards"], keys[asked], numbers, times[asked])
+    return with_roster(sent, roster)
+
+
 def _answers(asked: pa.Table, known: pa.Table, counted: bool) -> Iterator[dict]:
     if not len(asked):
         return
@@ -220,18 +270,39 @@ def _answers(asked: pa.Table, known: pa.Table, counted: bool) -> Iterator[dict]:
         keys, n_holders, holders, times = shard.unpack(parcel.pop("postings"))
         counts = pairs.lookup(keys).clip(min=int(counted)).repeat(n_holders)
         both = estimator.probabilities(keys.repeat(n_holders), counts, times * counted)
-        sums = [np.bincount(holders, times * np.rint(-_UNITS_PER_NAT * np.log(p))) for p in both]
-        present = np.flatnonzero(np.bincount(holders))
-        yield parcel | {"sums": pack(gaps(present), *(total[present] for total in sums))}
+        surprisals = [times * np.rint(-_UNITS_PER_NAT * np.log(p)) for p in both]
+        yield parcel | {"sums": _packed_sums(holders, surprisals)}
 
 
-def _add_up(replies: pa.Table) -> pa.Table:
-    documents, (n_words,) = unpack_roster(replies)
-    totals = np.zeros((2, len(n_words)), np.int64)
+def _packed_sums(holders: np.ndarray, surprisals: Sequence[np.ndarray]) -> bytes:
+    least = holders.min()
+    places = holders - least
+    present = np.flatnonzero(np.bincount(places))
+    return pack(gaps(present + least), *(np.bincount(places, some)[present] for some in surprisals))
+
+
+def _totals(replies: pa.Table, n_holders: int) -> np.ndarray:
+    totals = np.zeros((2, n_holders), np.int64)
     for reply in replies["sums"]:
         steps, *sums = unpack(reply.as_py())
         totals[:, steps.cumsum()] += sums
-    full, lower = np.exp(totals / _UNITS_PER_NAT / n_words.clip(min=1))
+    return totals
+
+
+def _pass_back(replies: pa.Table) -> pa.Table:
+    senders, (sizes, holders, number_of) = relays.unpack_senders(replies)
+    totals = _totals(replies, number_of.max() + 1)
+    sums = [
+        _packed_sums(holders[start:stop], totals[:, number_of[start:stop]])
+        for start, stop in pairwise(offsets_of(sizes))
+    ]
+    labelled = senders.add_column(1, "language", pa.repeat(replies["language"][0], len(sums)))
+    return labelled.append_column("sums", pa.array(sums, pa.binary()))
+
+
+def _add_up(replies: pa.Table) -> pa.Table:
+    documents, (n_words,) = unpack_roster(replies)
+    full, lower = np.exp(_totals(replies, len(n_words)) / _UNITS_PER_NAT / n_words.clip(min=1))
     return (
         documents.append_column("language", pa.repeat(replies["language"][0], len(n_words)))
         .append_column("perplexity", pa.array(full))

@@ -3,11 +3,12 @@
 Every window of words gets a 96-bit Rabin-Karp hash. A block of documents first settles the repeats
 among its own documents, so a passage that is everywhere is sent only once per block. Spark then
 gathers the hashes in buckets of bounded size, which count them and tell each block the windows that
-an earlier document has. The block merges those into maximal intervals.
+an earlier document has. The block merges those into maximal intervals. Where the buckets are many,
+`relays` stand between, and settle the repeats among their blocks in turn.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -16,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hourcast.llm import relays
 from hourcast.llm.arrays import Words, as_lists, gaps, groups, offsets_of, ranges, runs
 from hourcast.llm.batches import (
     limit_batches,
@@ -36,6 +38,7 @@ _MODULI = (4_294_967_291, 4_294_967_279, 4_294_967_231)
 _BASES = (2_654_435_761, 2_246_822_519, 3_266_489_917)
 
 _BATCHES_PER_BUCKET = 2
+_REPLY = "block long, roster binary, hits binary"
 _INTERVALS = "doc_id long, text_hash long, intervals array<struct<start: long, stop: long>>"
 
 
@@ -67,12 +70,10 @@ def repeated_intervals(
     rows, tasks = keyed(docs).where("doc_id IS NOT NULL"), task_count(docs.sparkSession)
     text_bytes = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     per_bucket = text_bytes_per_bucket or _BATCHES_PER_BUCKET * limit_batches(docs.sparkSession)
-    n_buckets = max(tasks, math.ceil(text_bytes / per_bucket))
-    send = partial(_parcels, window, n_buckets)
+    n_buckets = relays.relayable(max(tasks, math.ceil(text_bytes / per_bucket)))
+    send = partial(_parcels, window, relays.fan_out(n_buckets))
     parcels = map_blocks(rows, DOCUMENT_KEY, send, "bucket int, windows binary, roster binary")
-    buckets = parcels.repartitionById(n_buckets, "bucket").groupBy("bucket")
-    replies = buckets.applyInArrow(_count, "block long, roster binary, hits binary")
-    blocks = replies.repartition(tasks, "block").groupBy("block")
+    blocks = _replies(parcels, n_buckets).repartition(tasks, "block").groupBy("block")
     return blocks.applyInArrow(lambda block: _merge(block, window), _INTERVALS).distinct()
 
 
@@ -94,6 +95,20 @@ def _powers(base: int, modulus: int, count: int) -> np.ndarray:
     return np.outer(large, small).ravel()[:count] % modulus
 
 
+def _replies(parcels: DataFrame, n_buckets: int) -> DataFrame:
+    """For each parcel, the `hits`: those of its windows that an earlier document has."""
+    tasks, n_relays = task_count(parcels.sparkSession), n_buckets // relays.fan_out(n_buckets)
+    if n_relays == 1:
+        return _counted(parcels, n_buckets)
+    forwarded = relays.forward(parcels, ["bucket"], n_relays, partial(_forward, n_buckets))
+    replies = _counted(forwarded, max(tasks, n_relays)).repartition(tasks, "block")
+    return replies.groupBy("block").applyInArrow(_pass_back, _REPLY)
+
+
+def _counted(parcels: DataFrame, tasks: int) -> DataFrame:
+    return parcels.repartitionById(tasks, "bucket").groupBy("bucket").applyInArrow(_count, _REPLY)
+
+
 def _parcels(window: int, n_buckets: int, batch: pa.RecordBatch) -> list[dict]:
     words = Words.split(batch["text"])
     starts, (symbols, codes) = words.window_starts(window), words.hashed()
@@ -126,19 +141,48 @@ def _seen_earlier(high: np.ndarray, low: np.ndarray, ids: np.ndarray) -> np.ndar
     return is_later
 
 
+def _opened(parcels: pa.Table) -> tuple[list[np.ndarray], Sequence[np.ndarray]]:
+    """The hashes and ids of all windows end to end, and per parcel the gaps between its places."""
+    highs, lows, id_gaps, place_gaps = zip(*(unpack(sent.as_py()) for sent in parcels["windows"]))
+    ids = [steps.cumsum() for steps in id_gaps]
+    return [np.concatenate(column) for column in (highs, lows, ids)], place_gaps
+
+
+def _answered(senders: pa.Table, place_gaps: Sequence, is_repeat: np.ndarray) -> pa.Table:
+    verdicts = np.split(is_repeat, offsets_of(list(map(len, place_gaps)))[1:-1])
+    hits = [pack(gaps(steps.cumsum()[hit])) for steps, hit in zip(place_gaps, verdicts)]
+    return senders.select(["block", "roster"]).append_column("hits", pa.array(hits, pa.binary()))
+
+
+def _all_hits(replies: pa.Table, own_hits: np.ndarray) -> np.ndarray:
+    hits = [own_hits, *(unpack(reply.as_py())[0] for reply in replies["hits"])]
+    return np.concatenate([steps.cumsum() for steps in hits])
+
+
 def _count(parcels: pa.Table) -> pa.Table:
-    highs, lows, id_gaps, start_gaps = zip(*(unpack(sent.as_py()) for sent in parcels["windows"]))
-    ids = np.concatenate([steps.cumsum() for steps in id_gaps])
-    is_repeat = _seen_earlier(np.concatenate(highs), np.concatenate(lows), ids)
-    verdicts = np.split(is_repeat, offsets_of(list(map(len, highs)))[1:-1])
-    hits = [pack(gaps(steps.cumsum()[hit])) for steps, hit in zip(start_gaps, verdicts)]
-    return parcels.select(["block", "roster"]).append_column("hits", pa.array(hits, pa.binary()))
+    windows, place_gaps = _opened(parcels)
+    return _answered(parcels, place_gaps, _seen_earlier(*windows))
+
+
+def _forward(n_buckets: int, parcels: pa.Table) -> list[dict]:
+    windows, place_gaps = _opened(parcels)
+    is_repeat, sizes = _seen_earlier(*windows), list(map(len, place_gaps))
+    own_hits = gaps(np.flatnonzero(is_repeat))
+    roster = relays.pack_senders(parcels, sizes, np.concatenate(place_gaps), own_hits)
+    numbered = (*windows, np.arange(len(is_repeat)))
+    return with_roster(_addressed(numbered, is_repeat, n_buckets), roster)
+
+
+def _pass_back(replies: pa.Table) -> pa.Table:
+    senders, (sizes, place_gaps, own_hits) = relays.unpack_senders(replies)
+    is_repeat = np.zeros(len(place_gaps), bool)
+    is_repeat[_all_hits(replies, own_hits)] = True
+    return _answered(senders, np.split(place_gaps, sizes.cumsum()[:-1]), is_repeat)
 
 
 def _merge(replies: pa.Table, window: int) -> pa.Table:
     documents, (n_words, own_hits) = unpack_roster(replies)
-    hits = [own_hits, *(unpack(reply.as_py())[0] for reply in replies["hits"])]
-    starts = np.sort(np.concatenate([steps.cumsum() for steps in hits]))
+    starts = np.sort(_all_hits(replies, own_hits))
     offsets = offsets_of(n_words)
     owners = offsets.searchsorted(starts, side="right") - 1
     firsts, lengths = runs(owners, np.cumsum(gaps(starts) > window))

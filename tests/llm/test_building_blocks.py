@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from hourcast.llm import relays
 from hourcast.llm.batches import BATCH_BYTES, map_batches, pack, unpack, with_roster
 from hourcast.llm.distributed import in_ranges, join_salted, with_offsets
 from tests.llm.corpus import bag
@@ -31,6 +32,14 @@ def test_rosters_are_spread_over_the_buckets():
     assert loads.total() == 2000 and max(loads.values()) < 150
 
 
+@given(st.integers(1, 4095**2))
+def test_neither_hop_exceeds_the_fan_out(needed):
+    n_buckets = relays.relayable(needed)
+    second, rest = divmod(n_buckets, first := relays.fan_out(n_buckets))
+    assert needed <= n_buckets <= 1.1 * needed and rest == 0
+    assert max(first, second) <= relays.MAX_FAN_OUT
+
+
 def test_offsets_of_a_hot_group_are_summed_in_several_ranges(spark):
     rows = spark.range(900).selectExpr("id", "if(id < 800, 'hot', 'cold') AS key", "id % 7 AS n")
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):

@@ -2,8 +2,10 @@ import random
 
 import pytest
 
+from hourcast.llm import relays
 from hourcast.llm.substrings import remove_repeated_passages, repeated_intervals
 from tests.llm.corpus import ODD_TEXTS, bag, documents, prose, words_of
+from tests.support import configured, plan_of
 
 
 def brute_force(rows, width):
@@ -44,5 +46,17 @@ def test_intervals_are_maximal_and_stay_inside_their_document(spark, partitions)
     }
 
 
+def test_relays_change_no_interval(spark, monkeypatch):
+    shared = [(i, f"{prose(i % 7, 30)} {prose(f'own {i}', 20)} {prose(0, 9)}") for i in range(80)]
+    docs = documents(spark, ODD_TEXTS + shared, 4)
+    direct = repeated_intervals(docs, 4)
+    monkeypatch.setattr(relays, "MAX_FAN_OUT", 4)
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
+        relayed = repeated_intervals(docs, 4, text_bytes_per_bucket=5000)
+        assert "relay" in plan_of(relayed) and "relay" not in plan_of(direct)
+        found = [sorted(map(str, result.collect())) for result in (direct, relayed)]
+    assert found[0] == found[1] and len(found[0]) >= 79
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
