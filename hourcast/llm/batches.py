@@ -26,8 +26,8 @@ def arrow_schema(ddl: str) -> pa.Schema:
 def limit_batches(spark: SparkSession) -> int:
     """The session's Arrow batch size, which becomes `BATCH_BYTES` unless someone has set it.
 
-    A Python worker needs about 50 times a batch's memory. Buckets grow with the batches, so the
-    number of parcels falls with the square of this size: raise it for corpora of terabytes.
+    A Python worker needs about 50 times a batch's memory. Buckets grow with the batches, so larger
+    ones let a larger corpus do without `relays`.
     """
     setting = "spark.sql.execution.arrow.maxBytesPerBatch"
     chosen = spark.conf.get(setting, None) or str(BATCH_BYTES)
