@@ -24,7 +24,7 @@ from hourcast.queries.catalog import QUERIES, run_query
 from hourcast.session import build_session
 from hourcast.settings import LOOKBACK_HOURS, Boosting, CountingRule, Recipe, SearchGrid
 from hourcast.sources.database import Database, merge_into, read_table
-from hourcast.sources.inputs import OWN_RULES, Inputs, read_backlog, read_stream
+from hourcast.sources.inputs import OWN_RULES, Inputs, read_stream
 from hourcast.sources.store import Store
 from hourcast.sources.table import HourlyTable, Table
 from hourcast.sources.templates import read_templates
@@ -84,8 +84,7 @@ class Run:
         return read_stream(self.spark, table, self.options.feed, self.options.files_per_batch)
 
     def operation_feed(self) -> tuple[DataFrame, OperationContext]:
-        backlog = read_backlog(self.spark, "operations", self.options.feed)
-        return self.feed("operations"), self.inputs.operation_context(backlog)
+        return self.feed("operations"), self.inputs.operation_context()
 
     def require_version_in_service(self) -> None:
         if self.version != month_start(self.as_of):

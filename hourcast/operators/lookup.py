@@ -22,16 +22,26 @@ _BYTES_PER_ROW, _BYTES_PER_FIELD = 32, 8
 _KEY_SAMPLE = 0.01
 _SALTS_PER_TASK = 4
 
-# Any key of a stream may turn hot later, so each gets at least a few salts.
-_STREAM_SALTS = 4
-
 
 class Lookup(NamedTuple):
-    """A table to join on `key`. `how` is `inner`, `left` or `left_semi`."""
+    """A table to join on `key`. `how` is `inner`, `left` or `left_semi`.
+
+    `fits` tells whether it may be broadcast, once it has been measured.
+    """
 
     table: DataFrame
     key: str
     how: str = "inner"
+    fits: bool | None = None
+
+    def sized(self, max_bytes: int = MAX_BROADCAST_BYTES) -> "Lookup":
+        if self.fits is not None:
+            return self
+        return self._replace(fits=fits_broadcast(self.table, max_bytes))
+
+    def frozen(self) -> "Lookup":
+        """Computed and measured once, for a stream that joins it to every batch."""
+        return self._replace(table=materialize(self.table)).sized()
 
 
 def measured(summary: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -49,27 +59,22 @@ def join_lookups(
     records: DataFrame,
     *lookups: Lookup,
     spread_by: Sequence[str],
-    backlog: DataFrame | None = None,
     max_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Join raw records, a third of which may share one key, to each lookup in turn.
 
     A lookup that measures at most `max_bytes` is broadcast, and the records stay where they are.
     A larger one is shuffled, with its hot keys salted: their records are dealt to several tasks
-    by the `spread_by` columns, and only their lookup rows are copied. A stream cannot be counted,
-    so its hot keys are those of `backlog`, a table of the records delivered so far.
+    by the `spread_by` columns, and only their lookup rows are copied. Finding those keys reads
+    `records` once more, so a stream is joined batch by batch.
     """
-    if records.isStreaming:
-        # Otherwise every batch would compute the lookups anew.
-        lookups = [lookup._replace(table=materialize(lookup.table)) for lookup in lookups]
-    checks = (partial(fits_broadcast, lookup.table, max_bytes) for lookup in lookups)
+    checks = (partial(lookup.sized, max_bytes) for lookup in lookups)
     joined = records
-    for lookup, fits in zip(lookups, concurrently(records.sparkSession, *checks)):
-        if fits:
+    for lookup in concurrently(records.sparkSession, *checks):
+        if lookup.fits:
             joined = joined.join(F.broadcast(lookup.table), lookup.key, lookup.how)
         else:
-            salts = _salts_per_key(records, lookup.key, backlog)
-            joined = _salted_join(joined, lookup, salts, spread_by)
+            joined = _salted_join(joined, lookup, _salts_per_key(records, lookup.key), spread_by)
     return joined
 
 
@@ -101,19 +106,18 @@ def fits_broadcast(table: DataFrame, max_bytes: int) -> bool:
     return (size or 0) <= max_bytes
 
 
-def _salts_per_key(records: DataFrame, key: str, backlog: DataFrame | None) -> Column:
-    known, fewest = (backlog, _STREAM_SALTS) if records.isStreaming else (records, 1)
-    hot = {} if known is None else hot_keys(known, key)
+def _salts_per_key(records: DataFrame, key: str) -> Column:
+    hot = hot_keys(records, key)
     salts = F.when(F.col(key).isNull(), hot.pop(None, 1))
     for count in sorted(set(hot.values())):
         salts = salts.when(F.col(key).isin([k for k, n in hot.items() if n == count]), count)
-    return F.greatest(salts, F.lit(fewest))
+    return salts.otherwise(1)
 
 
 def _salted_join(
     records: DataFrame, lookup: Lookup, salts: Column, spread_by: Sequence[str]
 ) -> DataFrame:
-    table, key, how = lookup
+    table, key, how, _ = lookup
     if how == "left_semi":
         # Repeats of a hot key would each be copied for every salt.
         table = table.select(key).distinct()

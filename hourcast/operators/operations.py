@@ -1,13 +1,14 @@
 """Deciding which raw operations count, and accounting for the ones that do not."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourcast.functions.clock import add_hours, hour_number, hour_start
 from hourcast.operators.lookup import Lookup, join_lookups
+from hourcast.session import concurrently
 from hourcast.settings import LOOKBACK_HOURS, CountingRule
 
 OPERATION_KEY = ("series_id", "ts", "event_id")
@@ -22,16 +23,13 @@ class OperationContext:
     """The tables and the rules that operations are judged against.
 
     `own_rules` has a row with `series_id`, `codes` and `category` for each process that departs
-    from `rule`; a null there keeps that part of it. For a stream, `backlog` holds operations
-    delivered earlier. They show which parents and processes are busy enough to need several tasks,
-    and never affect a result.
+    from `rule`; a null there keeps that part of it.
     """
 
     config: DataFrame
     parents: DataFrame
     groups: DataFrame
     rule: CountingRule = CountingRule()
-    backlog: DataFrame | None = None
     own_rules: DataFrame | None = None
 
     def counted_processes(self) -> DataFrame:
@@ -59,6 +57,34 @@ class OperationContext:
         return rows.groupBy("parent_id").agg(F.collect_set("category").alias("categories"))
 
 
+@dataclass(frozen=True)
+class OperationFilter:
+    """A context's rules in two steps: what a scan can decide, and what needs the lookups."""
+
+    codes: Sequence[int]
+    lookups: Sequence[Lookup]
+
+    @classmethod
+    def of(cls, context: OperationContext) -> "OperationFilter":
+        codes, categories = context.in_use()
+        parents = Lookup(context.parent_categories(categories), "parent_id")
+        return cls(codes, [parents, Lookup(context.counted_processes(), "series_id")])
+
+    def frozen(self) -> "OperationFilter":
+        """With its lookups computed once, for all the batches of a stream."""
+        spark, actions = self.lookups[0].table.sparkSession, (one.frozen for one in self.lookups)
+        return replace(self, lookups=concurrently(spark, *actions))
+
+    def candidates(self, operations: DataFrame) -> DataFrame:
+        """The rows of a table or stream that have a time, and a code that some process counts."""
+        return operations.where(F.col("ts").isNotNull() & F.col("code").isin(*self.codes))
+
+    def qualifying(self, candidates: DataFrame) -> DataFrame:
+        rows = join_lookups(candidates, *self.lookups, spread_by=OPERATION_KEY)
+        passing = rows.where(f"{_COUNTED_CODE} AND {_COUNTED_KIND} AND {_COUNTED_CATEGORY}")
+        return passing.select(*candidates.columns, "offset_hours")
+
+
 def processes_in_mode(config: DataFrame, mode: str, *columns: str) -> DataFrame:
     """The processes whose facts are made by `mode`, with a missing clock offset read as 0."""
     return config.where(F.col("agg_mode") == mode).selectExpr(
@@ -80,17 +106,9 @@ def arrived_too_late(lookback_hours: int = LOOKBACK_HOURS) -> Column:
 
 
 def qualifying_operations(operations: DataFrame, context: OperationContext) -> DataFrame:
-    """The rows of a table or stream that pass every rule, each once, with `offset_hours`."""
-    codes, categories = context.in_use()
-    rows = join_lookups(
-        operations.where(F.col("ts").isNotNull() & F.col("code").isin(codes)),
-        Lookup(context.parent_categories(categories), "parent_id"),
-        Lookup(context.counted_processes(), "series_id"),
-        spread_by=OPERATION_KEY,
-        backlog=context.backlog,
-    )
-    passing = rows.where(f"{_COUNTED_CODE} AND {_COUNTED_KIND} AND {_COUNTED_CATEGORY}")
-    return passing.select(*operations.columns, "offset_hours")
+    """The rows that pass every rule, each once, with `offset_hours`."""
+    rules = OperationFilter.of(context)
+    return rules.qualifying(rules.candidates(operations))
 
 
 def distinct_operations(operations: DataFrame, context: OperationContext) -> DataFrame:

@@ -75,10 +75,9 @@ class Inputs:
             return read_calendar(self.spark, self.calendar_path)
         return self.table("nonworking_days")
 
-    def operation_context(self, backlog: DataFrame | None = None) -> OperationContext:
+    def operation_context(self) -> OperationContext:
         parents, groups = self.table("operation_parents"), self.table("operation_groups")
-        config = self.config()
-        return OperationContext(config, parents, groups, self.counting, backlog, self.own_rules)
+        return OperationContext(self.config(), parents, groups, self.counting, self.own_rules)
 
     def sources(self) -> dict[str, Source]:
         """What templates can run on: the input tables that exist, and the databases."""
@@ -95,8 +94,3 @@ def read_stream(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
-
-
-def read_backlog(spark: SparkSession, name: str, folder: str) -> DataFrame:
-    """What has been delivered so far into a folder that `read_stream` follows."""
-    return spark.read.schema(SCHEMAS[name]).option("recursiveFileLookup", True).parquet(folder)

@@ -11,9 +11,9 @@ from hourcast.operators.lookup import measured
 from hourcast.operators.operations import (
     OPERATION_KEY,
     OperationContext,
+    OperationFilter,
     arrived_too_late,
     local_hour,
-    qualifying_operations,
 )
 from hourcast.operators.volumes import count_per_hour, metric_sums
 from hourcast.settings import LOOKBACK_HOURS
@@ -34,8 +34,8 @@ def stream_counts(
     A row loaded more than `lookback_hours` after its hour began is ignored. Every other row counts,
     however much later and in whatever order it is delivered.
     """
-    arrivals = _in_time(operations, context, lookback_hours)
-    return _count_into(store.streamed_counts, arrivals, store, "counts", every)
+    table = store.streamed_counts
+    return _count_into(table, "counts", operations, context, store, every, lookback_hours)
 
 
 def stream_facts(
@@ -46,8 +46,8 @@ def stream_facts(
     lookback_hours: int = LOOKBACK_HOURS,
 ) -> StreamingQuery:
     """Like `stream_counts`, into the facts of `hourly_series`. Its forecasts stay as they are."""
-    arrivals = _in_time(operations, context, lookback_hours)
-    return _count_into(store.hourly_series, arrivals, store, "facts", every)
+    table = store.hourly_series
+    return _count_into(table, "facts", operations, context, store, every, lookback_hours)
 
 
 def stream_sums(
@@ -79,21 +79,27 @@ def stream_sums(
     return apply_batches(samples, store, "sums", add, every, reduce=per_hour)
 
 
-def _in_time(operations: DataFrame, context: OperationContext, lookback_hours: int) -> DataFrame:
-    rows = qualifying_operations(operations, context).where(~arrived_too_late(lookback_hours))
-    return rows.select(*OPERATION_KEY, local_hour().alias("hour"))
-
-
 def _count_into(
-    table: HourlyTable, arrivals: DataFrame, store: Store, name: str, every: str | None
+    table: HourlyTable,
+    name: str,
+    operations: DataFrame,
+    context: OperationContext,
+    store: Store,
+    every: str | None,
+    lookback_hours: int,
 ) -> StreamingQuery:
     """Append each batch's keys to a ledger, and recount from it the hours that the batch touched.
 
     Spark's own state would need a watermark, which drops the rows of a source that stalled. The
     ledger is read by day and hour, so a batch never reads more than its own lookback. A replayed
-    batch only repeats keys, which are counted once.
+    batch only repeats keys, which are counted once. Each batch meets the lookups on its own, so a
+    parent or process that turns busy is spread over more tasks at once.
     """
-    ledger = f"{store.root}/ledgers/{name}"
+    ledger, rules = f"{store.root}/ledgers/{name}", OperationFilter.of(context).frozen()
+
+    def keys_in_time(candidates: DataFrame) -> DataFrame:
+        rows = rules.qualifying(candidates).where(~arrived_too_late(lookback_hours))
+        return rows.select(*OPERATION_KEY, local_hour().alias("hour"))
 
     def recount(batch: DataFrame, _: int) -> None:
         by_day = batch.withColumn("day", F.floor(F.col("hour") / 24))
@@ -108,4 +114,5 @@ def _count_into(
         days = {(EPOCH + hour * HOUR).date().isoformat() for hour in hours}
         table.merge(count_per_hour(keys.distinct(), F.col("hour")), partitions=days)
 
-    return apply_batches(arrivals, store, name, recount, every)
+    arrivals = rules.candidates(operations)
+    return apply_batches(arrivals, store, name, recount, every, reduce=keys_in_time)

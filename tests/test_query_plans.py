@@ -8,8 +8,11 @@ from hourcast.operators.lookup import Lookup, hot_keys, join_lookups, measured
 from hourcast.operators.series import flatten_horizons
 from hourcast.plans.facts import measure_volumes
 from hourcast.queries import cleaning, diagnostics, features
-from hourcast.sources.inputs import Inputs
-from tests.support import at, configured, plan_of, rows
+from hourcast.session import materialize
+from hourcast.sources.inputs import Inputs, read_stream
+from hourcast.streaming import sinks
+from hourcast.streaming.volumes import stream_counts
+from tests.support import at, configured, plan_of, rows, write_inputs
 
 NO_BROADCAST = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -50,7 +53,7 @@ def test_a_hot_key_is_spread_when_the_lookup_cannot_be_broadcast(spark, how):
     with configured(spark, NO_BROADCAST):
         joined = join_lookups(records, lookup, spread_by=["id"])
         assert "Broadcast" not in plan_of(joined)
-        assert rows(joined) == rows(records.join(*lookup))
+        assert rows(joined) == rows(records.join(lookup.table, "key", how))
         sizes = [size for _, size in rows(joined.groupBy(F.spark_partition_id()).count())]
     assert max(sizes) < 0.2 * sum(sizes)
 
@@ -69,20 +72,41 @@ def test_keys_are_salted_in_proportion_to_their_records(spark):
     assert hot_keys(spark.range(0), "id") == {}
 
 
-def test_a_stream_spreads_the_keys_that_are_hot_in_its_backlog(spark, tmp_path):
-    feed, sizes = str(tmp_path / "feed"), []
-    spark.range(60_000).selectExpr("id", "IF(id % 10 = 0, id % 1000, 0) AS key").write.parquet(feed)
-    backlog, lookup = spark.read.parquet(feed), Lookup(spark.range(1000).toDF("key"), "key")
+def test_a_stream_spreads_a_key_that_turns_hot_after_its_start(spark, store, tmp_path, monkeypatch):
+    inputs = write_inputs(
+        spark,
+        tmp_path,
+        source_config=[(str(i), 0, "count") for i in range(100)],
+        operation_parents=[(i, 1) for i in range(100)],
+        operation_groups=[(1, 3)],
+    )
+    feed, batches = str(tmp_path / "feed"), []
+    for hot in (3, 7):
+        key, ts = f"IF(id % 10 = 0, id div 10 % 100, {hot})", f"TIMESTAMP_NTZ '2024-03-0{hot}'"
+        spark.range(0, 60_000, 1, 1).selectExpr(
+            *("id AS event_id", f"string({key}) AS series_id", f"{key} AS parent_id"),
+            *(f"{ts} AS ts", f"{ts} AS loaded_at", "2 AS code", "'K' AS kind_id"),
+        ).write.mode("append").parquet(feed)
+
+    def noting_task_sizes(batch):
+        batch = materialize(batch)
+        batches.append([size for _, size in rows(batch.groupBy(F.spark_partition_id()).count())])
+        return batch
+
+    monkeypatch.setattr(sinks, "materialize", noting_task_sizes)
+    with configured(spark, NO_BROADCAST):
+        operations = read_stream(spark, "operations", feed, files_per_batch=1)
+        stream_counts(operations, inputs.operation_context(), store).awaitTermination()
+    assert list(map(sum, batches)) == [60_000, 60_000]
+    assert all(max(sizes) < 0.2 * sum(sizes) for sizes in batches)
+    assert sum(fact for _, _, fact in rows(store.streamed_counts.read())) == 120_000
 
-    def record_task_sizes(batch, _):
-        sizes.extend(size for _, size in rows(batch.groupBy(F.spark_partition_id()).count()))
 
-    with configured(spark, NO_BROADCAST):
-        stream = spark.readStream.schema(backlog.schema).parquet(feed)
-        joined = join_lookups(stream, lookup, spread_by=["id"], backlog=backlog)
-        writer = joined.writeStream.foreachBatch(record_task_sizes).trigger(availableNow=True)
-        writer.start(checkpointLocation=str(tmp_path / "progress")).awaitTermination()
-    assert sum(sizes) == 60_000 and max(sizes) < 0.2 * sum(sizes)
+def test_a_frozen_lookup_is_not_measured_again(spark):
+    lookup = Lookup(spark.range(10), "id").frozen()
+    joined = join_lookups(spark.range(100), lookup, spread_by=["id"], max_bytes=0)
+    assert "BroadcastHashJoin" in plan_of(joined)
+    assert joined.count() == 10
 
 
 def test_a_lookup_is_judged_by_its_rows_and_not_by_its_compressed_files(spark, tmp_path):

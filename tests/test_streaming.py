@@ -117,6 +117,8 @@ def test_a_batch_reads_the_feed_once_and_the_ledger_by_hour(inputs, store, follo
     deliver = follow("operations", volumes.stream_counts, inputs.operation_context(), store)
     query = deliver(operation(1, "2024-03-01 07:10", "2024-03-01 10:11"))
     assert query._jsq.explainInternal(False).split("Initial Plan")[0].count("FileScan") == 1
+    (with_lookups,) = (plan for plan in plans if "loaded_at" in plan)
+    assert with_lookups.count("BroadcastHashJoin") == 2 and "FileScan" not in with_lookups
     assert "(hour#" in plans[-1] and " = 474802)" in plans[-1]
 
 
