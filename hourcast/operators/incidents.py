@@ -38,10 +38,14 @@ def latest_versions(incidents: DataFrame) -> DataFrame:
     return ranked.where("rank = 1").select("ticket_id", *VERSION_ORDER)
 
 
-def with_dependent_processes(tickets: DataFrame, dependencies: DataFrame) -> DataFrame:
-    """One row per ticket and distinct process that depends on its service."""
-    dependents = dependencies.select("service", "series_id").dropna().distinct()
-    return join_lookups(tickets, Lookup(dependents, "service"), spread_by=["ticket_id"])
+def dependent_processes(dependencies: DataFrame) -> Lookup:
+    """The distinct processes that depend on each service."""
+    return Lookup(dependencies.select("service", "series_id").dropna().distinct(), "service")
+
+
+def with_dependent_processes(tickets: DataFrame, dependents: Lookup) -> DataFrame:
+    """One row per ticket and process that depends on its service."""
+    return join_lookups(tickets, dependents, spread_by=["ticket_id"])
 
 
 def volume_impact(
@@ -67,7 +71,7 @@ def volume_impact(
         # Keeping to the stored extent stops a mistyped year from fanning out.
         return f"least(greatest(floor({hour} / {_BLOCK_HOURS}), nvl(lo, 0)), nvl(hi, 0))"
 
-    hit = with_dependent_processes(tickets, dependencies)
+    hit = with_dependent_processes(tickets, dependent_processes(dependencies))
     touched = (
         join_lookups(hit, Lookup(extents, "series_id", "left"), spread_by=["ticket_id"])
         .selectExpr("*", f"explode(sequence({block_of('first')}, {block_of('last')})) AS block")

@@ -6,7 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from hourcast.functions.clock import Period
-from hourcast.operators.incidents import latest_versions, with_dependent_processes
+from hourcast.operators.incidents import (
+    dependent_processes,
+    latest_versions,
+    with_dependent_processes,
+)
 from hourcast.session import concurrently, materialize
 from hourcast.sources.store import Store
 from hourcast.streaming.sinks import apply_batches
@@ -24,6 +28,7 @@ def stream_incidents(
     An arriving version competes with the stored one, so order and repeats do not matter. A
     ticket that moves to another service, or to before `started_from`, loses its old rows.
     """
+    dependents = dependent_processes(dependencies).frozen()
 
     def apply(arrived: DataFrame, _: int) -> None:
         tickets = arrived.select("ticket_id")
@@ -31,7 +36,7 @@ def stream_incidents(
         known = store.tickets.read(partitions).join(tickets, "ticket_id", "left_semi")
         current = materialize(latest_versions(arrived.unionByName(known)))
         listed = current.where(Period(started_from).covers("started_at"))
-        rows = with_dependent_processes(listed, dependencies)
+        rows = with_dependent_processes(listed, dependents)
         concurrently(
             store.spark,
             lambda: store.tickets.merge(current, partitions=partitions),
