@@ -1,13 +1,14 @@
 """A modified Kneser-Ney model of word pairs for each language, counted and applied by Spark.
 
-The model holds every pair of the corpus, in as many shards of sorted arrays as its size asks for,
-and is never in one place. To score, each block of documents asks the shards about its pairs, and
-they answer with one partial sum per document. The texts are not shuffled. Where the shards are
-many, `relays` stand between: they add up their blocks' counts, and ask each question only once.
+The model holds every word and every pair of the corpus, in as many shards of sorted arrays as its
+size asks for, and is never in one place. To score, each block of documents asks the shards about
+its pairs. They fetch what is known of those pairs' words, and answer with one partial sum per
+document. The texts are not shuffled. Where the shards are many, `relays` stand between: they add up
+their blocks' counts, and ask each question only once.
 """
 
-import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -25,66 +26,73 @@ from hourcast.llm.batches import (
     map_blocks,
     pack,
     pack_roster,
+    per_worker,
     unpack,
     unpack_roster,
     with_roster,
 )
-from hourcast.llm.distributed import join_salted, stash
+from hourcast.llm.distributed import stash
 from hourcast.llm.documents import DOCUMENT_KEY, group_key, keyed
-from hourcast.llm.ngram_tables import SLOT_BITS, Estimator, PairCounts, Shard, WordTable, pair_keys
+from hourcast.llm.ngram_tables import (
+    Estimator,
+    PairCounts,
+    Pairs,
+    WordTable,
+    pack_pairs,
+    united,
+    unpack_pairs,
+    word_hashes,
+)
 from hourcast.session import task_count
 
-MAX_BROADCAST_BYTES = 64 << 20
+# The words of about this much text get short ids, which pack well. No count or score depends on it.
+SHORTHAND_TEXT_BYTES = 32 << 20
 
 _BATCHES_PER_SHARD = 6
-_TABLES_PER_MERGE = 16
-_DOCUMENT_BITS = 63 - 2 * SLOT_BITS
 
 # Surprisals are added up as integers in these units, so that their order cannot change a score.
 _UNITS_PER_NAT = 256
 
 _SHARD = "language string, shard long, n_shards long"
+_WORDS = "language string, shard long, words binary"
 _REPLY = "block long, language string, roster binary, sums binary"
-_SCORES = "doc_id long, text_hash long, language string, perplexity double, word_perplexity double"
+_SUMS = "doc_id long, text_hash long, language string, n_words long, full long, lower long"
 
 
 class LanguageModel(NamedTuple):
-    """Two tables that can be saved like any other.
+    """Three tables that can be saved like any other.
 
-    `shards` has the pairs seen `once` and the `repeated` ones, and the `lanes` over which questions
-    to a shard with very common pairs are spread. `words` has one `WordTable` per language.
+    `shards` has the pairs seen `once` and the `repeated` ones, their `vocabulary` and `spectrum`,
+    and the `lanes` over which questions to a shard with very common pairs are spread. `words` has
+    as many shards per language, each a `WordTable` with its `census`. `shorthand` has the hashes of
+    the words that go by a short id.
     """
 
     shards: DataFrame
     words: DataFrame
+    shorthand: DataFrame
 
 
 def count_model(docs: DataFrame, text_bytes_per_shard: int | None = None) -> LanguageModel:
     """Count every pair of every row, by `lang`. Null is a language of its own."""
     rows, tasks = _with_language(docs), task_count(docs.sparkSession)
     per_shard = text_bytes_per_shard or _BATCHES_PER_SHARD * limit_batches(docs.sparkSession)
-    languages = stash(rows.groupBy("language").agg(_shard_count(per_shard)), "languages")
-    remaining = _most_shards(languages)
-    parcels = map_blocks(
-        rows.join(languages, "language"), ["language"], _counted, f"{_SHARD}, pairs binary"
-    )
-    if (n_relays := remaining // relays.fan_out(remaining)) > 1:
-        parcels = relays.forward(parcels, ["language", "shard"], n_relays, _forward_counts)
-    merged = (
-        parcels.repartition(tasks, "language", "shard")
-        .groupBy("language", "shard")
-        .applyInArrow(_merge_counts, f"{_SHARD}, load long, once binary, repeated binary")
-    )
+    size = F.sum(F.octet_length("text")).alias("size")
+    languages = stash(rows.groupBy("language").agg(_shard_count(per_shard), size), "languages")
+    shorthand = stash(_shorthand(rows, languages.agg(F.sum("size")).first()[0]), "model-shorthand")
+    rows = rows.join(languages.drop("size"), "language")
+    merged = _pair_shards(rows, _most_shards(languages), _shared(shorthand))
     # A word takes two bytes or more, so an even share of the words stays within one lane.
     lanes = F.ceil(2 * F.col("load") / per_shard)
     shards = stash(merged.withColumn("lanes", lanes).drop("load"), "model-shards")
 
-    tables = map_batches(shards, _word_tables, f"{_SHARD}, words binary")
-    while remaining > 1:
-        tables = tables.withColumn("shard", F.expr(f"shard div {_TABLES_PER_MERGE}"))
-        tables = tables.groupBy("language", "shard").applyInArrow(_merge_tables, tables.schema)
-        remaining = math.ceil(remaining / _TABLES_PER_MERGE)
-    return LanguageModel(shards, stash(tables.drop("shard"), "model-words"))
+    words = (
+        map_blocks(shards, ["language", "shard"], _word_parcels, _WORDS)
+        .repartition(tasks, "language", "shard")
+        .groupBy("language", "shard")
+        .applyInArrow(_merge_tables, f"{_WORDS}, census array<long>")
+    )
+    return LanguageModel(shards, stash(words, "model-words"), shorthand)
 
 
 def perplexities(docs: DataFrame, model: LanguageModel, counted: bool) -> DataFrame:
@@ -95,28 +103,52 @@ def perplexities(docs: DataFrame, model: LanguageModel, counted: bool) -> DataFr
     scored without the document's own occurrences of it, or any gibberish would look familiar. There
     is no row for a text without words, nor for a language that the model lacks.
     """
-    tasks, cell = task_count(docs.sparkSession), ["language", "shard", "lane"]
-    languages = stash(model.words.select("language", "n_shards"), "languages")
-    lanes = stash(_lanes(model, languages), "lanes")
-    rows = _with_language(docs).join(languages, "language")
-    ddl = f"{_SHARD}, postings binary, roster binary"
-    questions = map_blocks(rows, ["language", *DOCUMENT_KEY], _postings, ddl)
-    most = _most_shards(languages)
+    languages, shorthand = stash(_languages(model), "languages"), _shared(model.shorthand)
+    lanes, most = stash(_lanes(model, languages), "lanes"), _most_shards(languages)
+    rows = _with_language(docs).join(languages.select("language", "n_shards"), "language")
+    of_turn = partial(_surprisals, rows, model, lanes, most, shorthand, counted)
+    # The shards answer in two turns, so that only half of the questions lie on disk at a time.
+    sums = stash(of_turn(0), "surprisals").union(of_turn(1)) if most > 1 else of_turn(0)
+    scores = (
+        F.exp(F.sum(order) / _UNITS_PER_NAT / F.max("n_words")).alias(name)
+        for name, order in {"perplexity": "full", "word_perplexity": "lower"}.items()
+    )
+    return sums.groupBy(*DOCUMENT_KEY, "language").agg(*scores)
+
+
+def _surprisals(
+    rows: DataFrame,
+    model: LanguageModel,
+    lanes: DataFrame,
+    most: int,
+    shorthand: Callable[[], np.ndarray],
+    counted: bool,
+    turn: int,
+) -> DataFrame:
+    """Each distinct document's sums over the pairs in its even parcels, or in turn 1 the odd."""
+    tasks, cell = task_count(rows.sparkSession), ["language", "shard", "lane"]
+    ask, ddl = partial(_postings, shorthand, turn), f"{_SHARD}, postings binary, roster binary"
+    questions = map_blocks(rows, ["language", *DOCUMENT_KEY], ask, ddl)
     if (n_relays := most // relays.fan_out(most)) > 1:
         questions = relays.forward(questions, ["language", "shard"], n_relays, _forward_postings)
     lane = F.pmod(F.xxhash64("block"), "lanes")
-    questions = questions.join(lanes, ["language", "shard"]).withColumn("lane", lane)
+    widths = lanes.select("language", "shard", "lanes")
+    questions = questions.join(widths, ["language", "shard"]).withColumn("lane", lane)
 
     def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
         return pa.Table.from_pylist(list(_answers(asked, known, counted)), reply_schema)
 
     reply_schema = arrow_schema(_REPLY)
-    knowledge = _knowledge(model, lanes, counted).repartition(tasks, *cell).groupBy(*cell)
+    due = _parcel_number() % 2 == turn
+    model = model._replace(shards=model.shards.where(due))
+    askers = model.shards if counted else _pair_shards(rows, most, shorthand).where(due)
+    knowledge = _knowledge(model, _fetch_words(model, askers), lanes, counted)
+    knowledge = knowledge.repartition(tasks, *cell).groupBy(*cell)
     asked = questions.repartition(tasks, *cell).groupBy(*cell)
     replies = asked.cogroup(knowledge).applyInArrow(answer, _REPLY)
     if n_relays > 1:
         replies = replies.groupBy("block", "language").applyInArrow(_pass_back, _REPLY)
-    return replies.groupBy("block", "language").applyInArrow(_add_up, _SCORES).distinct()
+    return replies.groupBy("block", "language").applyInArrow(_add_up, _SUMS).distinct()
 
 
 def _with_language(docs: DataFrame) -> DataFrame:
@@ -124,32 +156,88 @@ def _with_language(docs: DataFrame) -> DataFrame:
 
 
 def _shard_count(per_shard: int) -> Column:
-    """A `relayable` number that is odd, so that a key's remainder depends on both of its words."""
+    """An odd, `relayable` number of shards."""
     needed = F.expr(f"sum(octet_length(text)) div {per_shard} | 1")
     root = F.ceil(F.sqrt(needed)).bitwiseOR(1)
     return F.when(needed <= relays.MAX_FAN_OUT, needed).otherwise(root * root).alias("n_shards")
 
 
+def _parcel_number() -> Column:
+    """Which of a block's parcels reaches the `shard`: its remainder by `relays.fan_out`."""
+    total, root = F.col("n_shards"), F.floor(F.sqrt("n_shards"))
+    is_relayed = (total > relays.MAX_FAN_OUT) & (root * root == total)
+    return F.col("shard") % F.when(is_relayed, root).otherwise(total)
+
+
 def _most_shards(languages: DataFrame) -> int:
     return languages.agg(F.max("n_shards")).first()[0] or 1
 
 
+def _shorthand(rows: DataFrame, text_bytes: int | None) -> DataFrame:
+    def distinct(batch: pa.RecordBatch) -> list:
+        hashes, _ = word_hashes(Words.split(batch["text"]))
+        return [[pack(gaps(np.sort(hashes)))]]
+
+    share = min(SHORTHAND_TEXT_BYTES / (text_bytes or 1), 1.0)
+    return map_batches(rows.select("text").sample(share, seed=0), distinct, "hashes binary")
+
+
+def _shared(shorthand: DataFrame) -> Callable[[], np.ndarray]:
+    hashes = united(_sorted_ids(row.hashes) for row in shorthand.collect())
+    return per_worker(shorthand.sparkSession, hashes)
+
+
+def _sorted_ids(packed: bytes) -> np.ndarray:
+    return unpack(packed)[0].cumsum()
+
+
+def _pair_shards(rows: DataFrame, most: int, shorthand: Callable[[], np.ndarray]) -> DataFrame:
+    count, by = partial(_counted, shorthand), ["language", "shard"]
+    parcels = map_blocks(rows, ["language"], count, f"{_SHARD}, pairs binary")
+    if (n_relays := most // relays.fan_out(most)) > 1:
+        parcels = relays.forward(parcels, by, n_relays, _forward_counts)
+    held = "load long, spectrum array<long>, vocabulary binary, once binary, repeated binary"
+    dealt = parcels.repartition(task_count(rows.sparkSession), *by)
+    return dealt.groupBy(*by).applyInArrow(_merge_counts, f"{_SHARD}, {held}")
+
+
+def _languages(model: LanguageModel) -> DataFrame:
+    def added(name: str, length: int) -> Column:
+        return F.array(*(F.sum(F.col(name)[i]) for i in range(length))).alias(name)
+
+    of_pairs = model.shards.groupBy("language", "n_shards").agg(added("spectrum", 4))
+    return of_pairs.join(model.words.groupBy("language").agg(added("census", 6)), "language")
+
+
 def _lanes(model: LanguageModel, languages: DataFrame) -> DataFrame:
-    every = languages.selectExpr("language", "explode(sequence(0, n_shards - 1)) AS shard")
+    every = languages.withColumn("shard", F.expr("explode(sequence(0, n_shards - 1))"))
     filled = model.shards.select("language", "shard", "lanes")
     return every.join(filled, ["language", "shard"], "left").fillna(1, "lanes")
 
 
-def _knowledge(model: LanguageModel, lanes: DataFrame, counted: bool) -> DataFrame:
-    """For each lane of each shard, a row with the shard's pairs and one with the word table."""
-    words = model.words.select("language", "words")
-    if (words.agg(F.sum(F.length("words"))).first()[0] or 0) <= MAX_BROADCAST_BYTES:
-        tables = lanes.repartition("language", "shard").join(F.broadcast(words), "language")
-    else:
-        tables = join_salted(lanes, words, "language", ["shard"], "inner")
+def _fetch_words(model: LanguageModel, askers: DataFrame) -> DataFrame:
+    """For each shard of pairs among the `askers`, the parts of its `vocabulary`'s `WordTable`."""
+
+    def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
+        table = WordTable.merged(known["words"].to_pylist())
+        parts = [table.select(_sorted_ids(ids.as_py())).packed() for ids in asked["ids"]]
+        return pa.table([asked["language"], asked["asker"], parts], schema=schema)
+
+    schema, tasks, by = arrow_schema(_WORDS), task_count(askers.sparkSession), ["language", "shard"]
+    ddl = "language string, shard long, asker long, ids binary"
+    requests = map_blocks(askers.select(*by, "n_shards", "vocabulary"), by, _word_requests, ddl)
+    asked, known = (side.repartition(tasks, *by).groupBy(*by) for side in (requests, model.words))
+    return asked.cogroup(known).applyInArrow(answer, _WORDS)
+
+
+def _knowledge(
+    model: LanguageModel, tables: DataFrame, lanes: DataFrame, counted: bool
+) -> DataFrame:
+    """For each lane of each shard, a row with the shard's pairs and those of its word table."""
+    tables = tables.join(lanes, ["language", "shard"])
     # A counted document's pair that is not among the repeated ones can only have been seen once.
     pairs = model.shards.drop("once") if counted else model.shards
-    both = pairs.unionByName(tables, allowMissingColumns=True)
+    both = pairs.drop("spectrum").unionByName(tables, allowMissingColumns=True)
     return both.withColumn("lane", F.expr("explode(sequence(0, lanes - 1))"))
 
 
@@ -163,113 +251,122 @@ def _first(rows: pa.Table | pa.RecordBatch, *names: str) -> dict:
     return {name: rows[name][0].as_py() for name in names}
 
 
-def _shard_of(rows: pa.Table | pa.RecordBatch) -> Shard:
-    return Shard(*_first(rows, "shard", "n_shards").values())
-
-
-def _group_of(parcels: pa.Table) -> Shard:
-    """The shards that a relay serves, taken as one."""
-    number, total = _shard_of(parcels)
-    return Shard(number, relays.fan_out(total))
-
-
-def _counted(batch: pa.RecordBatch) -> Iterator[dict]:
+def _counted(shorthand: Callable[[], np.ndarray], batch: pa.RecordBatch) -> Iterator[dict]:
     for labels, part in _by_language(batch):
-        keys, counts = np.unique(pair_keys(Words.split(part["text"])), return_counts=True)
-        yield from _pair_parcels(labels, relays.fan_out(labels["n_shards"]), keys, counts)
+        vocabulary, keys = Pairs.of(Words.split(part["text"]), shorthand())
+        keys, counts = np.unique(keys, return_counts=True)
+        n_parcels = relays.fan_out(labels["n_shards"])
+        yield from _pair_parcels(labels, n_parcels, Pairs(vocabulary, keys), counts)
 
 
-def _pair_parcels(
-    labels: dict, n_parcels: int, keys: np.ndarray, counts: np.ndarray
-) -> Iterator[dict]:
-    for number, sent in groups(keys % n_parcels):
-        pairs = Shard(number, n_parcels).pack(keys[sent], counts[sent])
-        yield {**labels, "shard": number, "pairs": pairs}
+def _pair_parcels(labels: dict, n_parcels: int, pairs: Pairs, counts: np.ndarray) -> Iterator[dict]:
+    for number, sent in groups(pairs.shards(n_parcels)):
+        yield {**labels, "shard": number, "pairs": pack_pairs(pairs.take(sent), counts[sent])}
 
 
 def _forward_counts(parcels: pa.Table) -> Iterator[dict]:
-    labels, group = _first(parcels, "language", "n_shards"), _group_of(parcels)
-    merged = PairCounts.merged(group.unpack(pairs.as_py()) for pairs in parcels["pairs"])
+    labels = _first(parcels, "language", "n_shards")
+    merged = PairCounts.merged(*unpack_pairs(pairs.as_py() for pairs in parcels["pairs"]))
     return _pair_parcels(labels, labels["n_shards"], *merged)
 
 
 def _merge_counts(parcels: pa.Table) -> pa.Table:
-    shard = _shard_of(parcels)
-    keys, counts = PairCounts.merged(shard.unpack(pairs.as_py()) for pairs in parcels["pairs"])
+    merged = PairCounts.merged(*unpack_pairs(pairs.as_py() for pairs in parcels["pairs"]))
+    (vocabulary, keys), counts = merged
     row = _first(parcels, "language", "shard", "n_shards") | {"load": int(counts.sum())}
+    row |= {"spectrum": merged.spectrum(), "vocabulary": pack(gaps(vocabulary))}
     for name, chosen in {"once": counts == 1, "repeated": counts > 1}.items():
-        row[name] = shard.pack(keys[chosen], counts[chosen])
+        row[name] = pack(gaps(keys[chosen]), counts[chosen])
     return pa.Table.from_pylist([row])
 
 
-def _word_tables(shards: pa.RecordBatch) -> list:
-    def summarise(row: pa.RecordBatch) -> bytes:
-        table = WordTable()
-        for packed in _first(row, "once", "repeated").values():
-            table.add(PairCounts(*_shard_of(row).unpack(packed)))
-        return table.packed()
+def _stored_pairs(rows: pa.Table | pa.RecordBatch) -> PairCounts:
+    """The pairs that the rows of one shard hold, which may be none."""
+    vocabulary = united(map(_sorted_ids, rows["vocabulary"].drop_null().to_pylist()))
+    kinds = {"once", "repeated"}.intersection(rows.column_names)
+    stored = (unpack(part.as_py()) for kind in kinds for part in rows[kind].drop_null())
+    parts = [np.zeros((2, 0), np.int64), *((steps.cumsum(), counts) for steps, counts in stored)]
+    keys, counts = map(np.concatenate, zip(*parts))
+    return PairCounts.merged(Pairs(vocabulary, keys), counts)
 
-    tables = [summarise(shards.slice(i, 1)) for i in range(len(shards))]
-    return [shards["language"], shards["shard"], shards["n_shards"], tables]
+
+def _word_parcels(shards: pa.RecordBatch) -> Iterator[dict]:
+    for row in (shards.slice(i, 1) for i in range(len(shards))):
+        language, n_shards = _first(row, "language", "n_shards").values()
+        ids, columns = WordTable.of(*_stored_pairs(row))
+        for number, sent in groups(ids % n_shards):
+            words = WordTable(ids[sent], columns[:, sent]).packed()
+            yield {"language": language, "shard": number, "words": words}
+
+
+def _word_requests(shards: pa.RecordBatch) -> Iterator[dict]:
+    for row in shards.to_pylist():
+        labels = {"language": row["language"], "asker": row["shard"]}
+        ids = _sorted_ids(row["vocabulary"])
+        for number, sent in groups(ids % row["n_shards"]):
+            yield {**labels, "shard": number, "ids": pack(gaps(ids[sent]))}
 
 
 def _merge_tables(tables: pa.Table) -> pa.Table:
-    total = WordTable(words.as_py() for words in tables["words"])
-    labels = _first(tables, "language", "shard", "n_shards")
-    return pa.Table.from_pylist([labels | {"words": total.packed()}])
+    total = WordTable.merged(tables["words"].to_pylist())
+    labels = _first(tables, "language", "shard")
+    return pa.Table.from_pylist([labels | {"words": total.packed(), "census": total.census()}])
 
 
-def _postings(batch: pa.RecordBatch) -> Iterator[dict]:
+def _postings(
+    shorthand: Callable[[], np.ndarray], turn: int, batch: pa.RecordBatch
+) -> Iterator[dict]:
     for labels, part in _by_language(batch):
         words = Words.split(part["text"])
-        entries = pair_keys(words) << _DOCUMENT_BITS | words.owners()
-        entries, times = np.unique(entries, return_counts=True)
-        keys, holders = np.divmod(entries, 1 << _DOCUMENT_BITS)
-        parcels = _posting_parcels(labels, relays.fan_out(labels["n_shards"]), keys, holders, times)
+        pairs, n_parcels = Pairs.of(words, shorthand()), relays.fan_out(labels["n_shards"])
+        due = np.flatnonzero(pairs.shards(n_parcels) % 2 == turn)
+        keys, numbers = np.unique(pairs.keys[due], return_inverse=True)
+        entries, times = np.unique(numbers * len(part) + words.owners()[due], return_counts=True)
+        numbers, holders = np.divmod(entries, len(part))
+        held = Pairs(pairs.vocabulary, keys[numbers])
+        parcels = _posting_parcels(labels, n_parcels, held, holders, times)
         yield from with_roster(parcels, pack_roster(part, words.counts))
 
 
 def _posting_parcels(
-    labels: dict, n_parcels: int, keys: np.ndarray, holders: np.ndarray, times: np.ndarray
+    labels: dict, n_parcels: int, pairs: Pairs, holders: np.ndarray, times: np.ndarray
 ) -> Iterator[dict]:
     """Per shard: the distinct pairs, and for each the documents that hold it and how often."""
-    firsts, n_holders = runs(keys)
-    for number, sent in groups(keys[firsts] % n_parcels):
+    firsts, n_holders = runs(pairs.keys)
+    distinct = pairs.take(firsts)
+    for number, sent in groups(distinct.shards(n_parcels)):
         listed = ranges(firsts[sent], n_holders[sent])
-        postings = Shard(number, n_parcels).pack(
-            keys[firsts[sent]], n_holders[sent], holders[listed], times[listed]
-        )
+        postings = pack_pairs(distinct.take(sent), n_holders[sent], holders[listed], times[listed])
         yield {**labels, "shard": number, "postings": postings}
 
 
 def _forward_postings(parcels: pa.Table) -> list[dict]:
     """Ask once for all documents that hold a pair equally often, under a number for them all."""
-    labels, group = _first(parcels, "language", "n_shards"), _group_of(parcels)
-    columns = list(zip(*(group.unpack(postings.as_py()) for postings in parcels["postings"])))
-    distinct, n_holders, holders, times = map(np.concatenate, columns)
-    keys = distinct.repeat(n_holders)
-    order = np.lexsort((times, keys, keys % labels["n_shards"]))
-    firsts, n_alike = runs(keys[order], times[order])
+    labels, packed = _first(parcels, "language", "n_shards"), parcels["postings"]
+    distinct, n_holders, holders, times = unpack_pairs(postings.as_py() for postings in packed)
+    sizes = [len(unpack(postings.as_py())[-1]) for postings in packed]
+    pairs = Pairs(distinct.vocabulary, distinct.keys.repeat(n_holders))
+    order = np.lexsort((times, pairs.keys, pairs.shards(labels["n_shards"])))
+    firsts, n_alike = runs(pairs.keys[order], times[order])
     asked, numbers, number_of = order[firsts], np.arange(len(firsts)), np.empty_like(order)
     number_of[order] = numbers.repeat(n_alike)
-    roster = relays.pack_senders(parcels, list(map(len, columns[-1])), holders, number_of)
-    sent = _posting_parcels(labels, labels["n_shards"], keys[asked], numbers, times[asked])
+    roster = relays.pack_senders(parcels, sizes, holders, number_of)
+    sent = _posting_parcels(labels, labels["n_shards"], pairs.take(asked), numbers, times[asked])
     return with_roster(sent, roster)
 
 
 def _answers(asked: pa.Table, known: pa.Table, counted: bool) -> Iterator[dict]:
     if not len(asked):
         return
-    shard = _shard_of(asked)
-    estimator = Estimator(WordTable(known["words"].drop_null().to_pylist()))
-    kinds = {"once", "repeated"}.intersection(known.column_names)
-    stored = [shard.unpack(part.as_py()) for kind in kinds for part in known[kind].drop_null()]
-    pairs = PairCounts.merged([np.zeros((2, 0), np.int64), *stored])
+    overall = (known[name].drop_null()[0].as_py() for name in ("spectrum", "census"))
+    estimator = Estimator(WordTable.merged(known["words"].drop_null().to_pylist()), *overall)
+    stored = _stored_pairs(known)
     for i in range(len(asked)):
         parcel = _first(asked.slice(i, 1), "block", "language", "roster", "postings")
-        keys, n_holders, holders, times = shard.unpack(parcel.pop("postings"))
-        counts = pairs.lookup(keys).clip(min=int(counted)).repeat(n_holders)
-        both = estimator.probabilities(keys.repeat(n_holders), counts, times * counted)
+        distinct, n_holders, holders, times = unpack_pairs([parcel.pop("postings")])
+        counts = stored.lookup(distinct).clip(min=int(counted)).repeat(n_holders)
+        pairs = Pairs(distinct.vocabulary, distinct.keys.repeat(n_holders))
+        both = estimator.probabilities(pairs, counts, times * counted)
         surprisals = [times * np.rint(-_UNITS_PER_NAT * np.log(p)) for p in both]
         yield parcel | {"sums": _packed_sums(holders, surprisals)}
 
@@ -302,10 +399,11 @@ def _pass_back(replies: pa.Table) -> pa.Table:
 
 def _add_up(replies: pa.Table) -> pa.Table:
     documents, (n_words,) = unpack_roster(replies)
-    full, lower = np.exp(_totals(replies, len(n_words)) / _UNITS_PER_NAT / n_words.clip(min=1))
+    full, lower = _totals(replies, len(n_words))
     return (
         documents.append_column("language", pa.repeat(replies["language"][0], len(n_words)))
-        .append_column("perplexity", pa.array(full))
-        .append_column("word_perplexity", pa.array(lower))
+        .append_column("n_words", pa.array(n_words))
+        .append_column("full", pa.array(full))
+        .append_column("lower", pa.array(lower))
         .filter(n_words > 0)
     )

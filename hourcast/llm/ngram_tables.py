@@ -1,11 +1,10 @@
 """The arrays of an interpolated, modified Kneser-Ney model (Chen and Goodman, 1999).
 
-A word is hashed to one of its language's `SLOTS`, so what is known of single words has a fixed
-size. A word pair's key is its two slots side by side. Pairs have no limit: they are kept in sorted
-arrays of keys, and looked up by binary search.
+A word is told from all others by a 64-bit hash, and a pair by both of its words. Neither words nor
+pairs have a limit: they are kept in shards of sorted arrays, and looked up by binary search.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -13,21 +12,21 @@ import numpy as np
 from hourcast.llm.arrays import Words, gaps, runs
 from hourcast.llm.batches import pack, unpack
 
-SLOT_BITS = 20
-SLOTS = 1 << SLOT_BITS
 START_OF_TEXT = 0
 
+# A language is taken to have at least this many words, however few of them a corpus shows.
+MIN_VOCABULARY = (1 << 20) - 1
+
 # The discounts for counts of 0, 1, 2 and more, where too little text defeats their estimate.
 _DEFAULT_DISCOUNTS = np.array([0.0, 0.5, 1.0, 1.5])
 
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
+
 
-def pair_keys(words: Words) -> np.ndarray:
-    """For each word, the key of its pair with the word before it or with the start of the text."""
+def word_hashes(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each distinct word, and each word's number among those."""
     hashes, codes = words.hashed()
-    slots = (1 + hashes[0] % (SLOTS - 1)).astype(np.int64)[codes]
-    contexts = np.roll(slots, 1)
-    contexts[words.offsets[:-1][words.counts > 0]] = START_OF_TEXT
-    return contexts << SLOT_BITS | slots
+    return (hashes[0] << 32 | hashes[1]).view(np.int64), codes
 
 
 def discounts(spectrum: np.ndarray) -> np.ndarray:
@@ -39,93 +38,183 @@ def discounts(spectrum: np.ndarray) -> np.ndarray:
     return np.append(0.0, estimates) if (estimates > 0).all() else _DEFAULT_DISCOUNTS
 
 
-class PairCounts(NamedTuple):
+class Pairs(NamedTuple):
+    """Word pairs. Each of the `keys` holds two places in a sorted `vocabulary` of word ids."""
+
+    vocabulary: np.ndarray
     keys: np.ndarray
-    counts: np.ndarray
 
     @classmethod
-    def merged(cls, parts: Iterable[Sequence[np.ndarray]]) -> "PairCounts":
-        keys, counts = map(np.concatenate, zip(*parts))
-        order = keys.argsort(kind="stable")
-        keys, counts = keys[order], counts[order]
-        firsts, _ = runs(keys)
-        return cls(keys[firsts], np.add.reduceat(counts, firsts))
-
-    def lookup(self, keys: np.ndarray) -> np.ndarray:
-        if not len(self.keys):
-            return np.zeros_like(keys)
-        places = self.keys.searchsorted(keys).clip(max=len(self.keys) - 1)
-        return np.where(self.keys[places] == keys, self.counts[places], 0)
+    def of(cls, words: Words, shorthand: np.ndarray) -> "Pairs":
+        """For each word, its pair with the word before it or with the start of the text.
+
+        A word's id is its hash, or its number among the sorted hashes in `shorthand` if it is one
+        of them. Small ids only make parcels smaller.
+        """
+        hashes, codes = word_hashes(words)
+        numbers = _places(shorthand, hashes) + 1
+        ids = np.append(np.where(numbers > 0, numbers, hashes), START_OF_TEXT)
+        vocabulary, places = np.unique(ids, return_inverse=True)
+        contexts = np.roll(places[codes], 1)
+        contexts[words.offsets[:-1][words.counts > 0]] = places[-1]
+        return cls(vocabulary, contexts * len(vocabulary) + places[codes])
+
+    def places(self) -> tuple[np.ndarray, np.ndarray]:
+        """Where each pair's context and word stand in the vocabulary."""
+        return np.divmod(self.keys, len(self.vocabulary))
+
+    def shards(self, total: int) -> np.ndarray:
+        """Each pair's shard: the remainder by `total` of a hash of both words."""
+        contexts, words = (self.vocabulary.view(np.uint64)[side] for side in self.places())
+        mixed = (contexts * _MIXER + words) * _MIXER
+        return (mixed ^ mixed >> 32) % total
+
+    def take(self, chosen: np.ndarray) -> "Pairs":
+        return Pairs(self.vocabulary, self.keys[chosen])
+
+    def keys_in(self, vocabulary: np.ndarray) -> np.ndarray:
+        """The keys that the pairs have in another vocabulary, or -1 where it lacks a word."""
+        moved = _places(vocabulary, self.vocabulary)
+        contexts, words = (moved[side] for side in self.places())
+        return np.where((contexts < 0) | (words < 0), -1, contexts * len(vocabulary) + words)
+
+
+def pack_pairs(pairs: Pairs, *columns: np.ndarray) -> bytes:
+    """Sorted pairs with only the words that they use, and any other arrays."""
+    used, places = np.unique(np.concatenate(pairs.places()), return_inverse=True)
+    contexts, words = places.reshape(2, -1)
+    return pack(gaps(pairs.vocabulary[used]), gaps(contexts * len(used) + words), *columns)
+
+
+def unpack_pairs(parcels: Iterable[bytes]) -> tuple:
+    """The pairs of the parcels over one vocabulary, then their other arrays, all end to end."""
+    arrays = list(map(unpack, parcels))
+    parts = [Pairs(part.pop(0).cumsum(), part.pop(0).cumsum()) for part in arrays]
+    if len(parts) == 1:
+        return parts[0], *arrays[0]
+    vocabulary = united(part.vocabulary for part in parts)
+    keys = np.concatenate([part.keys_in(vocabulary) for part in parts])
+    return Pairs(vocabulary, keys), *map(np.concatenate, zip(*arrays))
+
+
+def united(vocabularies: Iterable[np.ndarray]) -> np.ndarray:
+    """The ids that any of the arrays holds, sorted."""
+    ids = np.concatenate([np.zeros(0, np.int64), *vocabularies])
+    ids.sort()
+    return ids[runs(ids)[0]]
 
 
-class Shard(NamedTuple):
-    """The keys whose remainder by `total` is `number`. Only their quotients are stored."""
+class PairCounts(NamedTuple):
+    pairs: Pairs
+    counts: np.ndarray
 
-    number: int
-    total: int
+    @classmethod
+    def merged(cls, pairs: Pairs, counts: np.ndarray) -> "PairCounts":
+        order = pairs.keys.argsort(kind="stable")
+        firsts, _ = runs(pairs.keys[order])
+        return cls(pairs.take(order[firsts]), np.add.reduceat(counts[order], firsts))
 
-    def pack(self, keys: np.ndarray, *columns: np.ndarray) -> bytes:
-        return pack(gaps(keys // self.total), *columns)
+    def lookup(self, asked: Pairs) -> np.ndarray:
+        return _looked_up(self.pairs.keys, self.counts, asked.keys_in(self.pairs.vocabulary))
 
-    def unpack(self, packed: bytes) -> list[np.ndarray]:
-        steps, *columns = unpack(packed)
-        return [steps.cumsum() * self.total + self.number, *columns]
+    def spectrum(self) -> list[int]:
+        """How many pairs occur 1 to 4 times. The spectra of a language's shards add up."""
+        return _spectrum(self.counts).tolist()
 
 
-class WordTable:
-    """Per slot: its count as a context, how many words follow it once, twice and more often, and
-    how many it follows. Also the `spectrum` of pair counts. Tables of different shards add up.
+class WordTable(NamedTuple):
+    """Five `columns` for the sorted word `ids`: the count as a context, how many words follow it
+    once, twice and more often, and how many it follows. Tables of different pairs add up.
     """
 
-    def __init__(self, parts: Iterable[bytes] = ()) -> None:
-        self._columns, self.spectrum = np.zeros((5, SLOTS), np.int64), np.zeros(4, np.int64)
-        self.totals, self.followers, self.precursors = np.split(self._columns, [1, 4])
-        self.totals, self.precursors = self.totals[0], self.precursors[0]
-        for spectrum, steps, *columns in map(unpack, parts):
-            self.spectrum += spectrum
-            slots = steps.cumsum()
-            for own, added in zip(self._columns, columns):
-                own[slots] += added
-
-    def add(self, pairs: PairCounts) -> None:
-        contexts, words = np.divmod(pairs.keys, SLOTS)
-        np.add.at(self.totals, contexts, pairs.counts)
-        np.add.at(self.followers.ravel(), (pairs.counts.clip(max=3) - 1) * SLOTS + contexts, 1)
-        np.add.at(self.precursors, words, 1)
-        self.spectrum += _spectrum(pairs.counts)
+    ids: np.ndarray
+    columns: np.ndarray
+
+    @classmethod
+    def of(cls, pairs: Pairs, counts: np.ndarray) -> "WordTable":
+        (contexts, words), size = pairs.places(), len(pairs.vocabulary)
+        columns = np.zeros((5, size), np.int64)
+        np.add.at(columns[0], contexts, counts)
+        np.add.at(columns.ravel(), counts.clip(max=3) * size + contexts, 1)
+        np.add.at(columns[4], words, 1)
+        return cls(pairs.vocabulary, columns)
+
+    @classmethod
+    def merged(cls, parts: list[bytes]) -> "WordTable":
+        ids = united(unpack(part)[0].cumsum() for part in parts)
+        columns = np.zeros((5, len(ids)), np.int64)
+        for steps, *added in map(unpack, parts):
+            columns[:, ids.searchsorted(steps.cumsum())] += added
+        return cls(ids, columns)
+
+    def select(self, ids: np.ndarray) -> "WordTable":
+        """The table of just these words, with zeros for those never seen."""
+        return WordTable(ids, _looked_up(self.ids, self.columns, ids))
 
     def packed(self) -> bytes:
-        slots = np.flatnonzero(self.totals | self.precursors)
-        return pack(self.spectrum, gaps(slots), *(column[slots] for column in self._columns))
+        return pack(gaps(self.ids), *self.columns)
+
+    def census(self) -> list[int]:
+        """How many words and pairs there are, and how many words follow 1 to 4 others. The
+        censuses of a language's shards add up.
+        """
+        precursors = self.columns[4]
+        sizes = [np.count_nonzero(precursors), precursors.sum()]
+        return np.append(sizes, _spectrum(precursors)).tolist()
 
 
 class Estimator:
-    """Probabilities of words, by the word before them and without it."""
+    """Probabilities of words, by the word before them and without it.
 
-    def __init__(self, table: WordTable) -> None:
-        self._totals, self._precursors = table.totals.copy(), table.precursors.copy()
-        self._pair_discounts = discounts(table.spectrum)
-        self._word_discounts = discounts(_spectrum(table.precursors))
-        self._freed = self._pair_discounts[1:] @ table.followers
-        self._n_pairs = table.precursors.sum()
-        self._freed_by_words = self._word_discounts[table.precursors.clip(max=3)].sum()
+    `table` need only hold the words that are asked about. `spectrum` and `census` are those of the
+    whole language. Its vocabulary always leaves room for a word that was never seen.
+    """
+
+    def __init__(self, table: WordTable, spectrum: list[int], census: list[int]) -> None:
+        self._table = table
+        self._n_words, self._n_pairs, *word_spectrum = census
+        self._pair_discounts = discounts(np.array(spectrum))
+        self._word_discounts = discounts(np.array(word_spectrum))
+        by_count = [*word_spectrum[:2], self._n_words - sum(word_spectrum[:2])]
+        self._freed_by_words = _freed(self._word_discounts, by_count)
 
     def probabilities(
-        self, keys: np.ndarray, counts: np.ndarray, left_out: np.ndarray
+        self, pairs: Pairs, counts: np.ndarray, left_out: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """Both probabilities for pairs seen `counts` times, as if `left_out` of those were not."""
-        contexts, words = np.divmod(keys, SLOTS)
+        contexts, words = pairs.places()
+        totals, *followers, precursors = self._table.select(pairs.vocabulary).columns
         vanishes = (left_out > 0) & (left_out == counts)
         alone = _interpolated(
-            (self._precursors[words], self._n_pairs, self._freed_by_words),
+            (precursors[words], self._n_pairs, self._freed_by_words),
             vanishes,
             self._word_discounts,
-            1 / (SLOTS - 1),
+            1 / max(self._n_words + 1, MIN_VOCABULARY),
         )
-        seen = (counts, self._totals[contexts], self._freed[contexts])
+        seen = (counts, totals[contexts], _freed(self._pair_discounts, followers)[contexts])
         return _interpolated(seen, left_out, self._pair_discounts, alone), alone
 
 
+def _places(known: np.ndarray, asked: np.ndarray) -> np.ndarray:
+    """Where each of the `asked` stands among the sorted `known`, or -1."""
+    if not len(known):
+        return np.full(len(asked), -1)
+    places = known.searchsorted(asked).clip(max=len(known) - 1)
+    return np.where(known[places] == asked, places, -1)
+
+
+def _looked_up(known: np.ndarray, values: np.ndarray, asked: np.ndarray) -> np.ndarray:
+    if not len(known):
+        return np.zeros((*values.shape[:-1], len(asked)), np.int64)
+    places = _places(known, asked)
+    return np.where(places >= 0, values[..., places], 0)
+
+
+def _freed(discount: np.ndarray, by_count: list) -> np.ndarray:
+    """What is taken off in all, given how many items occur once, twice and more often."""
+    return sum(taken * n_items for taken, n_items in zip(discount[1:], by_count))
+
+
 def _interpolated(
     seen: tuple, left_out: np.ndarray, discount: np.ndarray, lower: np.ndarray | float
 ) -> np.ndarray:
