@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourcast.llm.arrays import Words, bytes_of, offsets_of, runs
-from hourcast.llm.batches import map_batches
+from hourcast.llm.batches import arrow_schema, map_batches
 from hourcast.llm.distributed import join_salted, stash, stash_lookup
 from hourcast.llm.documents import DOCUMENT_KEY, WORD, group_key, join_keyed, keyed
 from hourcast.llm.language_model import LanguageModel, count_model, perplexities
@@ -28,7 +28,8 @@ _QUANTILES = (0.5, 0.8413)
 class QualityRules:
     """A language's band reaches `band_width` spreads from its median log-perplexity, and a factor
     of `min_band_ratio` at least. It widens for texts shorter than the median, whose scores scatter,
-    and for languages with too few texts to know their spread.
+    and for languages with too few texts to know their spread. Median and spread are those of the
+    language's core of ordinary texts, which must be the majority.
     """
 
     min_words: int = 50
@@ -66,7 +67,7 @@ def assess(
     inside = """perplexity <= upper_band
         AND word_perplexity BETWEEN word_lower_band AND word_upper_band"""
     return (
-        join_salted(scored, _norms(scored), "language", DOCUMENT_KEY)
+        join_salted(scored, _norms(scored, rules), "language", DOCUMENT_KEY)
         .withColumns(bands)
         .withColumn("kept", F.expr(f"NOT base_failed AND ({inside}) IS NOT FALSE"))
         .drop("norms", "n_texts")
@@ -128,8 +129,22 @@ def _repeated_words(words: Words, width: int = 3) -> np.ndarray:
     return np.diff(offsets_of(is_covered)[words.offsets])
 
 
-def _norms(scored: DataFrame) -> DataFrame:
-    """Per language, `n_texts` and a map from each measure to the `_QUANTILES` of its logarithm."""
+def _norms(scored: DataFrame, rules: QualityRules) -> DataFrame:
+    """Per language, `n_texts` and for each measure the `_QUANTILES` of its logarithm."""
+
+    def summarise(bins: pa.Table) -> pa.Table:
+        def of(measure: str) -> tuple[np.ndarray, np.ndarray]:
+            own = bins.filter(pc.equal(bins["measure"], measure)).sort_by("value")
+            return own["value"].to_numpy(), own["count"].to_numpy()
+
+        of_words = _core_quantiles(*of("word_perplexity"), rules)
+        # Copies have a very low perplexity. However many they are, they must not be taken for the
+        # whole core, so it holds all texts that are as predictable as words without a context.
+        of_pairs = _core_quantiles(*of("perplexity"), rules, ordinary_below=of_words[0])
+        norms = dict(zip(_MEASURES, (of_pairs, of_words, _quantiles(*of("n_words")))))
+        row = {"language": bins["language"][0].as_py(), "norms": norms}
+        return pa.Table.from_pylist([row | {"n_texts": int(of("n_words")[1].sum())}], schema)
+
     logarithms = (F.round(F.log(name), 3).alias(name) for name in _MEASURES)
     histogram = (
         scored.where("NOT base_failed AND perplexity IS NOT NULL")
@@ -139,10 +154,41 @@ def _norms(scored: DataFrame) -> DataFrame:
         .groupBy("language", "measure", "value")
         .count()
     )
-    quantiles = F.percentile("value", list(_QUANTILES), F.col("count")).alias("quantiles")
-    by_measure = F.map_from_entries(F.collect_list(F.struct("measure", "quantiles"))).alias("norms")
-    measures = histogram.groupBy("language", "measure").agg(quantiles, F.sum("count").alias("n"))
-    return measures.groupBy("language").agg(by_measure, F.max("n").alias("n_texts"))
+    fields = ", ".join(f"{name}: array<double>" for name in _MEASURES)
+    ddl = f"language string, norms struct<{fields}>, n_texts long"
+    schema = arrow_schema(ddl)
+    return histogram.groupBy("language").applyInArrow(summarise, ddl)
+
+
+def _core_quantiles(
+    values: np.ndarray, counts: np.ndarray, rules: QualityRules, ordinary_below: float | None = None
+) -> list[float]:
+    """The `_quantiles` of a histogram's core, without the junk that would inflate its spread.
+
+    The core starts as the narrowest band around the median, and takes in what its own band reaches
+    until that is nothing new. Trimming from outside would not do: a sixth of junk holds the upper
+    quantile itself, and the band would cover it from the start.
+    """
+    least = math.log(rules.min_band_ratio)
+    middle = values[counts.cumsum().searchsorted(counts.sum() / 2)]
+    if ordinary_below is None:
+        in_core = abs(values - middle) <= least
+    else:
+        in_core = values <= max(middle, ordinary_below) + least
+    while True:
+        median, above = _quantiles(values[in_core], counts[in_core])
+        is_reached = abs(values - median) <= max(rules.band_width * (above - median), least)
+        if in_core[is_reached].all():
+            return [median, above]
+        in_core |= is_reached
+
+
+def _quantiles(values: np.ndarray, counts: np.ndarray) -> list[float]:
+    """The interpolated `_QUANTILES` of sorted `values` that occur `counts` times."""
+    ends = counts.cumsum()
+    ranks = np.multiply(_QUANTILES, ends[-1] - 1)
+    below, above = (values[ends.searchsorted(to(ranks), "right")] for to in (np.floor, np.ceil))
+    return (below + (above - below) * (ranks % 1)).tolist()
 
 
 def _band(measure: str, rules: QualityRules) -> tuple[Column, Column]:
