@@ -3,10 +3,14 @@
 Addresses and numbers of known forms are the seeds. The words around every seed, and around anything
 else shaped like an identifier, make a graph of patterns and instances over the whole corpus. A
 pattern is trusted if its instances are mostly known to be personal. Its other instances then become
-known too, with less confidence, and lend that to further patterns.
+known too, with less confidence, and lend that to further patterns. All texts are then searched for
+whatever else fills its slot, so that an identifier need not have any particular shape.
 """
 
+import zlib
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -14,10 +18,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourcast.llm.batches import limit_batches, map_batches
+from hourcast.llm.batches import limit_batches, map_batches, per_worker
 from hourcast.llm.distributed import join_salted, stash
 from hourcast.llm.documents import DOCUMENT_KEY, attach, decodable, join_keyed, whole_text
-from hourcast.llm.pii_rules import BASE_KINDS, TELLTALE, find_mentions
+from hourcast.llm.pii_rules import (
+    BASE_KINDS,
+    TELLTALE,
+    find_mentions,
+    find_tokens,
+    instances_in,
+    looks_ordinary,
+    may_border,
+)
 
 DISCOVERED = "identifier"
 
@@ -25,6 +37,10 @@ _MENTIONS = (
     "doc_id long, text_hash long, mentions"
     " array<struct<kind: string, start: int, stop: int, instance: long, patterns: array<string>>>"
 )
+_FILLERS = (
+    "text_hash long, fillers array<struct<pattern: string, instance: long, is_ordinary: boolean>>"
+)
+_SIEVE_WORDS = 1 << 18
 
 # Confidences are exact decimals, so that their sums do not depend on the order of rows.
 _CONFIDENCE = "decimal(7, 6)"
@@ -60,9 +76,10 @@ def find_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> Fi
 
     A null or empty text has no spans. Evidence counts distinct values, so copies add none.
     """
-    scanned = stash(map_batches(decodable(docs), _scan, _MENTIONS), "mentions")
+    texts = decodable(docs)
+    scanned = stash(map_batches(texts, _scan, _MENTIONS), "mentions")
     mentions = scanned.select(*DOCUMENT_KEY, F.inline("mentions"))
-    known, patterns = _bootstrap(mentions, settings)
+    mentions, known, patterns = _bootstrap(texts, mentions, settings)
 
     span = F.struct(F.lit(DISCOVERED).alias("kind"), "start", "stop")
     discovered = (
@@ -98,8 +115,12 @@ def _scan(batch: pa.RecordBatch) -> list:
     return [batch["doc_id"], batch["text_hash"], found]
 
 
-def _bootstrap(mentions: DataFrame, settings: Bootstrap) -> tuple[DataFrame, DataFrame]:
-    """Every known `instance` with its `confidence`, and the trusted patterns."""
+def _bootstrap(
+    texts: DataFrame, mentions: DataFrame, settings: Bootstrap
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The mentions with those found on the way, every known `instance` with its `confidence`, and
+    the trusted patterns.
+    """
     if settings.generations < 1:
         raise ValueError("bootstrapping takes at least one generation")
     edges = mentions.select(F.explode("patterns").alias("pattern"), "instance").distinct()
@@ -111,14 +132,108 @@ def _bootstrap(mentions: DataFrame, settings: Bootstrap) -> tuple[DataFrame, Dat
         trusted = stash(_trusted(graph, settings), "patterns")
         trusted = trusted.withColumn("generation", F.lit(generation))
         history = trusted if history is None else history.union(trusted)
+        if trusted.isEmpty():
+            break
         unknown = graph.where("confidence IS NULL").drop("confidence")
-        inherited = (settings.decay * F.max("confidence")).cast(_CONFIDENCE).alias("confidence")
         vouched = join_salted(unknown, trusted, "pattern", ["instance"], "inner")
-        found = stash(vouched.groupBy("instance").agg(inherited), "instances")
+        found = vouched.select("instance", "confidence")
+        fillers = _vouched_fillers(texts, graph, known, trusted, settings)
+        if not fillers.isEmpty():
+            accepted, added = _accept(texts, fillers)
+            found, mentions = found.union(accepted), mentions.unionByName(added)
+            added = added.select(F.explode("patterns").alias("pattern"), "instance")
+            edges = stash(edges.union(added).distinct(), "pattern-instances")
+        inherited = (settings.decay * F.max("confidence")).cast(_CONFIDENCE).alias("confidence")
+        found = stash(found.groupBy("instance").agg(inherited), "instances")
         if found.isEmpty():
             break
         known = known.union(found)
-    return known, history
+    return mentions, known, history
+
+
+def _vouched_fillers(
+    texts: DataFrame, graph: DataFrame, known: DataFrame, trusted: DataFrame, settings: Bootstrap
+) -> DataFrame:
+    """The unknown tokens of any shape in the slots of patterns that stay trusted when all their
+    tokens count. `at _` may be reliable before long numbers, but not before just any word.
+    """
+    edge = ["pattern", "instance", "confidence"]
+    # Unknown tokens only lower a confidence, so a pattern that fails on some texts fails on all.
+    # Trying a few first spares the full search the patterns that precede almost every word.
+    for part in (texts.where("pmod(text_hash, 256) = 0"), texts):
+        fillers = join_salted(_fillers(part, trusted), known, "instance", ["text_hash"])
+        unknown = fillers.where("confidence IS NULL")
+        reliable = _trusted(graph.select(edge).union(unknown.select(edge)).distinct(), settings)
+        reliable = reliable.join(trusted, "pattern", "semi").select("pattern", "confidence")
+        trusted = stash(reliable, "reliable")
+        if trusted.isEmpty():
+            break
+    vouched = join_salted(unknown.drop("confidence"), trusted, "pattern", ["text_hash"], "inner")
+    return stash(vouched, "vouched")
+
+
+def _fillers(texts: DataFrame, trusted: DataFrame) -> DataFrame:
+    """Each text's tokens in the slots of the `trusted` patterns, and perhaps of a few others."""
+    words = trusted.select("pattern", F.split("pattern", " ").alias("words"))
+    neighbours = "filter(words, (word, i) -> '_' IN (get(words, i - 1), get(words, i + 1)))"
+    sought = words.select(F.explode(F.array_append(F.expr(neighbours), F.col("pattern"))))
+    passes = _sieve(sought, F.crc32(F.col("col").cast("binary")))
+
+    def is_sought(phrase: str) -> bool:
+        return passes(zlib.crc32(phrase.encode()))
+
+    def scan(batch: pa.RecordBatch) -> list:
+        is_cue = cache(lambda word: may_border(word, is_sought))
+        found = [
+            [
+                (pattern, token.instance, looks_ordinary(text[token.start : token.stop]))
+                for token in find_tokens(text, is_cue, reach=1)
+                for pattern in filter(is_sought, token.patterns)
+            ]
+            for text in batch["text"].to_pylist()
+        ]
+        return [batch["text_hash"], found]
+
+    fillers = map_batches(texts, scan, _FILLERS).select("text_hash", F.inline("fillers"))
+    return stash(fillers.distinct(), "fillers")
+
+
+def _accept(texts: DataFrame, fillers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The `fillers` that are identifiers, with their best `confidence`, and all their mentions.
+
+    One that looks ordinary must fill a slot in at least half of the distinct texts that have it.
+    Otherwise one `reach me at home` would make an identifier of every `home`.
+    """
+    passes = _sieve(fillers, F.col("instance"))
+
+    def scan(batch: pa.RecordBatch) -> list:
+        is_cue = cache(lambda word: any(map(passes, instances_in(word))))
+        found = [find_tokens(text, is_cue, reach=0) for text in batch["text"].to_pylist()]
+        return [batch["doc_id"], batch["text_hash"], found]
+
+    mentions = map_batches(texts, scan, _MENTIONS).select(*DOCUMENT_KEY, F.inline("mentions"))
+    mentions, n_texts = stash(mentions, "tokens"), F.count_distinct("text_hash")
+    best = (F.max(name).alias(name) for name in ("confidence", "is_ordinary"))
+    accepted = (
+        fillers.groupBy("instance")
+        .agg(*best, n_texts.alias("in_slots"))
+        .join(mentions.groupBy("instance").agg(n_texts.alias("anywhere")), "instance")
+        .where("NOT is_ordinary OR 2 * in_slots >= anywhere")
+    )
+    accepted = stash(accepted.select("instance", "confidence"), "accepted")
+    instances = accepted.select("instance")
+    return accepted, join_salted(mentions, instances, "instance", DOCUMENT_KEY, "inner")
+
+
+def _sieve(rows: DataFrame, value: Column) -> Callable[[int], bool]:
+    """A test of bounded size that every `value` passes. Joins remove the others that pass too."""
+    bits = (
+        rows.select(F.pmod(value, 64 * _SIEVE_WORDS).alias("place"))
+        .groupBy(F.expr("place div 64"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(place % 64)))"))
+    )
+    shared = per_worker(rows.sparkSession, dict(bits.collect()))
+    return lambda number: bool(shared().get(number // 64 % _SIEVE_WORDS, 0) >> number % 64 & 1)
 
 
 def _trusted(graph: DataFrame, settings: Bootstrap) -> DataFrame:

@@ -62,6 +62,21 @@ def test_one_generation_reaches_only_the_seeds_own_patterns(spark):
     assert spans[200] and spans[300] and not spans[400]
 
 
+def test_trusted_patterns_take_identifiers_of_any_shape(spark):
+    names = ["jdoe42", "anna_k", "AB-123", "annak", *(f"u_{i}" for i in range(40))]
+    slots = [(100 + i, f"Please reach me at {name}.") for i, name in enumerate(names)]
+    logins = [(200 + i, f"login:{name}") for i, name in enumerate(names[4:] + ["bo_b"])]
+    ordinary = [(300, "Please reach me at home"), (301, "Go home"), (302, "A home of one's own")]
+    vague = [(400, f"Sent to user{i}@example.com") for i in range(20)]
+    vague += [(500 + i, f"Sent to {'x' * i}") for i in range(1, 40)]
+    rows = CONTACTS + slots + logins + ordinary + vague + [(600, "Ask (Anna_K) first")]
+    spans = spans_by_id(find_personal_data(documents(spark, rows), Bootstrap(generations=2)))
+    assert all(spans[i] == [("identifier", 19, len(text) - 1)] for i, text in slots)
+    assert all(spans[i] == [("identifier", 6, len(text))] for i, text in logins)
+    assert spans[600] == [("identifier", 5, 11)]
+    assert not any(spans[i] for i, _ in ordinary + vague[20:])
+
+
 def test_redaction(spark, findings):
     redacted = dict(redact(documents(spark, ROWS), findings).select("doc_id", "redacted").collect())
     assert redacted[400] == "🙂 Your account: <identifier>, thanks"
