@@ -1,5 +1,6 @@
 """Brute-force versions of some operators."""
 
+import os
 import re
 from itertools import combinations
 
@@ -72,3 +73,30 @@ def simhash_groups(rows):
 def tiktoken_encoder(ranks):
     own = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     return own.encode_ordinary
+
+
+def is_one_edit(longer, shorter):
+    at = len(os.path.commonprefix([longer, shorter]))
+    return longer[at + 1 :] == shorter[at + (len(longer) == len(shorter)) :]
+
+
+def spelling_variants(counts, min_length=7):
+    """Rows of word, form, root, n, n_near and form_n, from comparing all pairs."""
+    counts = {word: n for word, n in counts.items() if len(word) >= min_length and n >= 2}
+    near_words = {word: [] for word in counts}
+    for shorter, longer in combinations(sorted(counts, key=len), 2):
+        if len(longer) - len(shorter) < 2 and is_one_edit(longer, shorter):
+            near_words[shorter].append(longer)
+            near_words[longer].append(shorter)
+
+    def form(word):
+        best = min(near_words[word], key=lambda other: (-counts[other], other), default=None)
+        return best if best and counts[best] >= 10 * counts[word] else None
+
+    def root(word):
+        return root(form(word)) if form(word) else word
+
+    return [
+        (word, form(word), root(word), n, len(near_words[word]), counts.get(form(word)))
+        for word, n in counts.items()
+    ]
