@@ -1,18 +1,21 @@
 """Personal data, found by bootstrapping from seeds (Brin, 1998; Agichtein and Gravano, 2000).
 
-Addresses and numbers of known forms are the seeds. The words around every seed, and around anything
-else shaped like an identifier, make a graph of patterns and instances over the whole corpus. A
-pattern is trusted if its instances are mostly known to be personal. Its other instances then become
-known too, with less confidence, and lend that to further patterns. All texts are then searched for
-whatever else fills its slot, so that an identifier need not have any particular shape.
+Addresses and numbers of known forms are the seeds. The words around them are patterns, and with all
+that fills their slots anywhere in the corpus they make a graph of patterns and instances. A pattern
+is trusted if its instances are mostly known to be personal. Its other instances, of whatever shape,
+then become known too, with less confidence, and lend that to further patterns.
+
+The whole graph would be as large as the corpus, so only the part that can still matter is looked
+up. Every unknown filler lowers a pattern's confidence: one that fails on some texts fails on all.
 """
 
-import zlib
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cache
+from functools import partial
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -21,26 +24,21 @@ from pyspark.sql import functions as F
 from hourcast.llm.batches import limit_batches, map_batches, per_worker
 from hourcast.llm.distributed import join_salted, stash
 from hourcast.llm.documents import DOCUMENT_KEY, attach, decodable, join_keyed, whole_text
-from hourcast.llm.pii_rules import (
-    BASE_KINDS,
-    TELLTALE,
-    find_mentions,
-    find_tokens,
-    instances_in,
-    looks_ordinary,
-    may_border,
-)
+from hourcast.llm.pii_contexts import KeySet, Page
+from hourcast.llm.pii_rules import BASE_KINDS, TELLTALE, find_spans, looks_ordinary
 
 DISCOVERED = "identifier"
 
-_MENTIONS = (
-    "doc_id long, text_hash long, mentions"
-    " array<struct<kind: string, start: int, stop: int, instance: long, patterns: array<string>>>"
-)
-_FILLERS = (
-    "text_hash long, fillers array<struct<pattern: string, instance: long, is_ordinary: boolean>>"
-)
-_SIEVE_WORDS = 1 << 18
+# So many hashes take about 48 MB in each worker. More are looked for in several scans.
+MAX_KEYS_PER_SCAN = 4_000_000
+
+# One text in so many is searched first, which settles the patterns that precede almost any word.
+_TRIAL_SHARE = 256
+
+_MENTIONS = """doc_id long, text_hash long, mentions array<struct<
+    kind: string, start: int, stop: int, instance: long, is_ordinary: boolean,
+    patterns: array<struct<pattern: long, wording: string>>>>"""
+_FILLERS = "text_hash long, instance long, is_ordinary boolean, pattern long"
 
 # Confidences are exact decimals, so that their sums do not depend on the order of rows.
 _CONFIDENCE = "decimal(7, 6)"
@@ -74,12 +72,13 @@ class Findings(NamedTuple):
 def find_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> Findings:
     """All seeds, and under the kind `identifier` every mention of a discovered instance.
 
-    A null or empty text has no spans. Evidence counts distinct values, so copies add none.
+    A null or empty text has no spans. Evidence counts distinct values, so copies add none. A value
+    that looks like any word or number must fill trusted slots in half of the distinct texts that
+    have it; otherwise one `reach me at home` would make an identifier of every `home`.
     """
     texts = decodable(docs)
-    scanned = stash(map_batches(texts, _scan, _MENTIONS), "mentions")
-    mentions = scanned.select(*DOCUMENT_KEY, F.inline("mentions"))
-    mentions, known, patterns = _bootstrap(texts, mentions, settings)
+    scanned = stash(map_batches(texts, _shaped_mentions, _MENTIONS), "mentions")
+    mentions, known, patterns = _bootstrap(texts, scanned, settings)
 
     span = F.struct(F.lit(DISCOVERED).alias("kind"), "start", "stop")
     discovered = (
@@ -89,7 +88,7 @@ def find_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> Fi
     )
     seeds = F.transform(
         F.filter("mentions", lambda mention: mention.kind.isNotNull()),
-        lambda mention: mention.dropFields("instance", "patterns"),
+        lambda mention: mention.dropFields("instance", "is_ordinary", "patterns"),
     )
     spans = _ordered(F.concat(seeds, F.coalesce("discovered", F.array())))
     documents = join_keyed(scanned, discovered).select(*DOCUMENT_KEY, spans.alias("spans"))
@@ -109,147 +108,173 @@ def redact(docs: DataFrame, findings: Findings) -> DataFrame:
     return marked.withColumn("redacted", blanked(F.make_valid_utf8(whole_text()), "spans"))
 
 
-def _scan(batch: pa.RecordBatch) -> list:
-    texts = zip(batch["text"], pc.match_substring_regex(batch["text"], TELLTALE).to_pylist())
-    found = [find_mentions(text.as_py()) if is_suspect else [] for text, is_suspect in texts]
-    return [batch["doc_id"], batch["text_hash"], found]
+class _Search:
+    """What scans of the texts have `found` for some keys. No text is searched twice for one key."""
+
+    def __init__(self, parts: Sequence[DataFrame], key: str, scan: Callable, ddl: str) -> None:
+        spark = parts[0].sparkSession
+        self._parts, self._key, self._scan, self._ddl = parts, key, scan, ddl
+        self._sought = [spark.range(0).toDF(key)] * len(parts)
+        self.found = spark.createDataFrame([], ddl).limit(0)
+
+    def survivors(self, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The keys that `judge` lets stand given all texts. More finds must never let more stand.
+        """
+        standing = stash(judge(self.found), "standing")
+        for i, part in enumerate(self._parts):
+            keys = standing.select(self._key)
+            if self._look_for(keys.join(self._sought[i], self._key, "anti"), part):
+                self._sought[i] = self._sought[i].union(keys)
+                standing = stash(judge(self.found), "standing")
+        return standing
+
+    def _look_for(self, keys: DataFrame, texts: DataFrame) -> bool:
+        n_scans = math.ceil(keys.count() / MAX_KEYS_PER_SCAN)
+        for number in range(n_scans):
+            (due,) = keys.where(F.pmod(F.xxhash64(self._key), n_scans) == number).toArrow().columns
+            scan = partial(self._scan, per_worker(texts.sparkSession, KeySet(due.to_numpy())))
+            self.found = self.found.union(stash(map_batches(texts, scan, self._ddl), "found"))
+        return n_scans > 0
 
 
 def _bootstrap(
-    texts: DataFrame, mentions: DataFrame, settings: Bootstrap
+    texts: DataFrame, scanned: DataFrame, settings: Bootstrap
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The mentions with those found on the way, every known `instance` with its `confidence`, and
     the trusted patterns.
     """
     if settings.generations < 1:
         raise ValueError("bootstrapping takes at least one generation")
-    edges = mentions.select(F.explode("patterns").alias("pattern"), "instance").distinct()
-    edges, history = stash(edges, "pattern-instances"), None
+    is_trial = F.pmod("text_hash", _TRIAL_SHARE) == 0
+    parts = stash(texts.where(is_trial), "trial-texts"), texts.where(~is_trial)
+    slots = _Search(parts, "pattern", _fillers, _FILLERS)
+    tokens = _Search(parts, "instance", _token_mentions, _MENTIONS)
+    mentions, history = _flat(scanned), None
     seeds = mentions.where("kind IS NOT NULL").select("instance").distinct()
     known = seeds.withColumn("confidence", F.lit(1).cast(_CONFIDENCE))
     for generation in range(1, settings.generations + 1):
-        graph = stash(join_salted(edges, known, "instance", ["pattern"]), "graph")
-        trusted = stash(_trusted(graph, settings), "patterns")
-        trusted = trusted.withColumn("generation", F.lit(generation))
-        history = trusted if history is None else history.union(trusted)
+        edges = mentions.select("text_hash", "instance", "is_ordinary", F.inline("patterns"))
+        edges = edges.drop("wording")
+        supported = stash(_supported(edges, known, settings), "supported")
+        trusted = slots.survivors(partial(_trusted, supported, settings, edges))
+        numbered = trusted.withColumn("generation", F.lit(generation))
+        history = numbered if history is None else history.union(numbered)
         if trusted.isEmpty():
             break
-        unknown = graph.where("confidence IS NULL").drop("confidence")
-        vouched = join_salted(unknown, trusted, "pattern", ["instance"], "inner")
-        found = vouched.select("instance", "confidence")
-        fillers = _vouched_fillers(texts, graph, known, trusted, settings)
-        if not fillers.isEmpty():
-            accepted, added = _accept(texts, fillers)
-            found, mentions = found.union(accepted), mentions.unionByName(added)
-            added = added.select(F.explode("patterns").alias("pattern"), "instance")
-            edges = stash(edges.union(added).distinct(), "pattern-instances")
-        inherited = (settings.decay * F.max("confidence")).cast(_CONFIDENCE).alias("confidence")
-        found = stash(found.groupBy("instance").agg(inherited), "instances")
-        if found.isEmpty():
+        vouched = stash(_vouched(edges.union(slots.found), trusted, known), "vouched")
+        accepted = tokens.survivors(partial(_accepted, vouched, scanned))
+        if accepted.isEmpty():
             break
-        known = known.union(found)
-    return mentions, known, history
+        inherited = (settings.decay * F.col("confidence")).cast(_CONFIDENCE)
+        known = known.union(accepted.select("instance", inherited))
+        mentions = _flat(scanned.union(tokens.found))
+    wordings = mentions.select(F.inline("patterns")).groupBy("pattern")
+    worded = wordings.agg(F.min("wording").alias("wording")).join(history, "pattern")
+    return mentions, known, worded.drop("pattern").withColumnRenamed("wording", "pattern")
 
 
-def _vouched_fillers(
-    texts: DataFrame, graph: DataFrame, known: DataFrame, trusted: DataFrame, settings: Bootstrap
-) -> DataFrame:
-    """The unknown tokens of any shape in the slots of patterns that stay trusted when all their
-    tokens count. `at _` may be reliable before long numbers, but not before just any word.
-    """
-    edge = ["pattern", "instance", "confidence"]
-    # Unknown tokens only lower a confidence, so a pattern that fails on some texts fails on all.
-    # Trying a few first spares the full search the patterns that precede almost every word.
-    for part in (texts.where("pmod(text_hash, 256) = 0"), texts):
-        fillers = join_salted(_fillers(part, trusted), known, "instance", ["text_hash"])
-        unknown = fillers.where("confidence IS NULL")
-        reliable = _trusted(graph.select(edge).union(unknown.select(edge)).distinct(), settings)
-        reliable = reliable.join(trusted, "pattern", "semi").select("pattern", "confidence")
-        trusted = stash(reliable, "reliable")
-        if trusted.isEmpty():
-            break
-    vouched = join_salted(unknown.drop("confidence"), trusted, "pattern", ["text_hash"], "inner")
-    return stash(vouched, "vouched")
-
-
-def _fillers(texts: DataFrame, trusted: DataFrame) -> DataFrame:
-    """Each text's tokens in the slots of the `trusted` patterns, and perhaps of a few others."""
-    words = trusted.select("pattern", F.split("pattern", " ").alias("words"))
-    neighbours = "filter(words, (word, i) -> '_' IN (get(words, i - 1), get(words, i + 1)))"
-    sought = words.select(F.explode(F.array_append(F.expr(neighbours), F.col("pattern"))))
-    passes = _sieve(sought, F.crc32(F.col("col").cast("binary")))
+def _supported(edges: DataFrame, known: DataFrame, settings: Bootstrap) -> DataFrame:
+    """The patterns with enough known instances, and the sum of those instances' confidences."""
+    return (
+        join_salted(edges.select("pattern", "instance"), known, "instance", ["pattern"], "inner")
+        .distinct()
+        .groupBy("pattern")
+        .agg(F.count("*").alias("support"), F.sum("confidence").cast("double").alias("evidence"))
+        .where(F.col("support") >= settings.min_support)
+    )
 
-    def is_sought(phrase: str) -> bool:
-        return passes(zlib.crc32(phrase.encode()))
 
-    def scan(batch: pa.RecordBatch) -> list:
-        is_cue = cache(lambda word: may_border(word, is_sought))
-        found = [
-            [
-                (pattern, token.instance, looks_ordinary(text[token.start : token.stop]))
-                for token in find_tokens(text, is_cue, reach=1)
-                for pattern in filter(is_sought, token.patterns)
-            ]
-            for text in batch["text"].to_pylist()
-        ]
-        return [batch["text_hash"], found]
+def _trusted(
+    supported: DataFrame, settings: Bootstrap, edges: DataFrame, fillers: DataFrame
+) -> DataFrame:
+    n, share, z2 = F.col("instances"), F.col("evidence") / F.col("instances"), _Z_SCORE**2
+    margin = F.sqrt(z2 * (share * (1 - share) + z2 / (4 * n)) / n)
+    return (
+        edges.union(fillers)
+        .groupBy("pattern")
+        .agg(F.count_distinct("instance").alias("instances"))
+        .join(supported, "pattern")
+        .withColumn("confidence", (share + z2 / (2 * n) - margin) / (1 + z2 / n))
+        .where(F.col("confidence") >= settings.min_confidence)
+    )
 
-    fillers = map_batches(texts, scan, _FILLERS).select("text_hash", F.inline("fillers"))
-    return stash(fillers.distinct(), "fillers")
 
+def _vouched(edges: DataFrame, trusted: DataFrame, known: DataFrame) -> DataFrame:
+    """The unknown instances in trusted slots, with the number of texts that have them there."""
+    best = (F.max(name).alias(name) for name in ("confidence", "is_ordinary"))
+    return (
+        join_salted(edges.distinct(), trusted, "pattern", ["text_hash"], "inner")
+        .groupBy("instance")
+        .agg(*best, F.count_distinct("text_hash").alias("in_slots"))
+        .join(known, "instance", "anti")
+    )
 
-def _accept(texts: DataFrame, fillers: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The `fillers` that are identifiers, with their best `confidence`, and all their mentions.
 
-    One that looks ordinary must fill a slot in at least half of the distinct texts that have it.
-    Otherwise one `reach me at home` would make an identifier of every `home`.
-    """
-    passes = _sieve(fillers, F.col("instance"))
+def _accepted(vouched: DataFrame, scanned: DataFrame, tokens: DataFrame) -> DataFrame:
+    seen = _flat(scanned.union(tokens)).groupBy("instance")
+    anywhere = seen.agg(F.count_distinct("text_hash").alias("anywhere"))
+    counted = vouched.join(anywhere, "instance", "left")
+    return counted.where("NOT is_ordinary OR 2 * in_slots >= nvl(anywhere, 0)")
 
-    def scan(batch: pa.RecordBatch) -> list:
-        is_cue = cache(lambda word: any(map(passes, instances_in(word))))
-        found = [find_tokens(text, is_cue, reach=0) for text in batch["text"].to_pylist()]
-        return [batch["doc_id"], batch["text_hash"], found]
 
-    mentions = map_batches(texts, scan, _MENTIONS).select(*DOCUMENT_KEY, F.inline("mentions"))
-    mentions, n_texts = stash(mentions, "tokens"), F.count_distinct("text_hash")
-    best = (F.max(name).alias(name) for name in ("confidence", "is_ordinary"))
-    accepted = (
-        fillers.groupBy("instance")
-        .agg(*best, n_texts.alias("in_slots"))
-        .join(mentions.groupBy("instance").agg(n_texts.alias("anywhere")), "instance")
-        .where("NOT is_ordinary OR 2 * in_slots >= anywhere")
-    )
-    accepted = stash(accepted.select("instance", "confidence"), "accepted")
-    instances = accepted.select("instance")
-    return accepted, join_salted(mentions, instances, "instance", DOCUMENT_KEY, "inner")
+def _flat(scanned: DataFrame) -> DataFrame:
+    return scanned.select(*DOCUMENT_KEY, F.inline("mentions"))
 
 
-def _sieve(rows: DataFrame, value: Column) -> Callable[[int], bool]:
-    """A test of bounded size that every `value` passes. Joins remove the others that pass too."""
-    bits = (
-        rows.select(F.pmod(value, 64 * _SIEVE_WORDS).alias("place"))
-        .groupBy(F.expr("place div 64"))
-        .agg(F.expr("bit_or(shiftleft(1L, int(place % 64)))"))
-    )
-    shared = per_worker(rows.sparkSession, dict(bits.collect()))
-    return lambda number: bool(shared().get(number // 64 % _SIEVE_WORDS, 0) >> number % 64 & 1)
+def _shaped_mentions(batch: pa.RecordBatch) -> list:
+    """For every text, its seeds and whatever else is shaped like an identifier."""
+    found = [[] for _ in range(len(batch))]
+    suspects = pc.indices_nonzero(pc.match_substring_regex(batch["text"], TELLTALE))
+    for page in Page.cut(batch["text"].take(suspects).to_pylist(), suspects.to_pylist()):
+        if spans := find_spans(page.text):
+            kinds, *bounds = zip(*spans)
+            _note_mentions(found, page, np.array(bounds), kinds)
+    return [batch["doc_id"], batch["text_hash"], found]
 
 
-def _trusted(graph: DataFrame, settings: Bootstrap) -> DataFrame:
-    n, share, z2 = F.col("instances"), F.col("evidence") / F.col("instances"), _Z_SCORE**2
-    margin = F.sqrt(z2 * (share * (1 - share) + z2 / (4 * n)) / n)
-    return (
-        graph.groupBy("pattern")
-        .agg(
-            F.count("*").alias("instances"),
-            F.count("confidence").alias("support"),
-            F.sum("confidence").cast("double").alias("evidence"),
-        )
-        .withColumn("confidence", (share + z2 / (2 * n) - margin) / (1 + z2 / n))
-        .where(F.col("support") >= settings.min_support)
-        .where(F.col("confidence") >= settings.min_confidence)
-    )
+def _token_mentions(instances: Callable[[], KeySet], batch: pa.RecordBatch) -> list:
+    """The texts that have some of the `instances` as plain tokens, with those mentions."""
+    found = [[] for _ in range(len(batch))]
+    for page in _pages(batch):
+        tokens = page.tokens()
+        tokens = tokens[:, instances().find(page.hashes(tokens))]
+        tokens = tokens[:, page.is_unclaimed(tokens)]
+        _note_mentions(found, page, tokens, [None] * tokens.shape[1])
+    having = batch.filter(list(map(bool, found)))
+    return [having["doc_id"], having["text_hash"], list(filter(None, found))]
+
+
+def _fillers(patterns: Callable[[], KeySet], batch: pa.RecordBatch) -> list:
+    """The plain tokens in the slots of the `patterns`."""
+    found = []
+    for page in _pages(batch):
+        tokens = page.tokens()
+        around = page.patterns(tokens).ravel()
+        hits = patterns().find(around)
+        hits = hits[page.is_unclaimed(tokens.take(hits, axis=1, mode="wrap"))]
+        spans = tokens.take(hits, axis=1, mode="wrap")
+        owners, _ = page.in_texts(spans)
+        found.append((owners, page.hashes(spans), _is_ordinary(page, spans), around[hits]))
+    owners, *columns = map(np.concatenate, zip(*found))
+    return [batch["text_hash"].take(owners), *columns]
+
+
+def _pages(batch: pa.RecordBatch) -> Iterator[Page]:
+    return Page.cut(batch["text"].to_pylist(), range(len(batch)))
+
+
+def _is_ordinary(page: Page, spans: np.ndarray) -> np.ndarray:
+    values = (page.text[start:stop] for start, stop in spans.T.tolist())
+    return np.fromiter(map(looks_ordinary, values), bool)
+
+
+def _note_mentions(found: list[list], page: Page, spans: np.ndarray, kinds: Sequence) -> None:
+    owners, own_spans = page.in_texts(spans)
+    around = zip(page.patterns(spans).T.tolist(), page.wordings(spans))
+    patterns = [[pattern for pattern in zip(*both) if pattern[0]] for both in around]
+    values = page.hashes(spans).tolist(), _is_ordinary(page, spans).tolist()
+    for owner, mention in zip(owners, zip(kinds, *own_spans.tolist(), *values, patterns)):
+        found[owner].append(mention)
 
 
 def _ordered(spans: Column) -> Column:

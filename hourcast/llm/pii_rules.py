@@ -4,12 +4,9 @@ Every pattern runs in time linear in the text: a match is only tried where a run
 are never given back.
 """
 
-from collections.abc import Callable, Iterator
-from itertools import compress, count
-from typing import NamedTuple
+from collections.abc import Iterator
 
 import regex
-import xxhash
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 
@@ -30,76 +27,24 @@ _CANDIDATE = regex.compile(
 )
 _MIN_CANDIDATE_LENGTH, _MIN_CANDIDATE_DIGITS = 6, 4
 
-# Anything that can fill a pattern's slot, whatever its shape.
-_TOKEN = regex.compile(r"(?<![\w@.+%/-])[@.+%/-]*+\w[\w@.+%/-]*+")
-_ORDINARY = regex.compile(r"[^0-9_@]++|[0-9.+%/-]++")
+_ORDINARY = regex.compile(r"[^0-9_@]++|[\x200-9.+%/-]++")
+_NOT_DIGITS = regex.compile("[^0-9]+")
 
-# A context is so many words before and after a mention, from within this many characters.
-_CONTEXT_SHAPES = ((1, 0), (2, 0), (1, 1), (0, 2))
-_CONTEXT_REACH = 64
-_WORD, _WIDE_GAP = regex.compile(r"[^\s\x1c-\x1f]++"), regex.compile(r"[\s\x1c-\x1f]{32}")
 
-_NOT_DIGITS, _HAS_TELLTALE = regex.compile("[^0-9]+"), regex.compile(TELLTALE).search
+def find_spans(text: str) -> list[tuple[str | None, int, int]]:
+    """The seeds of the text by kind, and without a kind the candidates that overlap none of them.
 
-
-class Mention(NamedTuple):
-    """A span in code points. Only a seed has a `kind`; `instance` is a hash of the value."""
-
-    kind: str | None
-    start: int
-    stop: int
-    instance: int
-    patterns: list[str]
-
-
-def find_mentions(text: str) -> list[Mention]:
-    """The seeds of the text, and the candidates that overlap none of them."""
+    No span reaches beyond its line.
+    """
     seeds = list(base_spans(text))
     is_taken = bytearray(len(text))
     for _, start, stop in seeds:
         is_taken[start:stop] = b"\1" * (stop - start)
-    others = [(None, *span) for span in _candidates(text) if is_taken.find(1, *span) < 0]
-    return [
-        Mention(kind, start, stop, _instance(text[start:stop]), _contexts(text, start, stop))
-        for kind, start, stop in seeds + others
-    ]
-
-
-def find_tokens(text: str, is_cue: Callable[[str], bool], reach: int) -> list[Mention]:
-    """The tokens that `find_mentions` leaves, within `reach` words of any word that is a cue."""
-    cues = list(compress(count(), map(is_cue, text.split())))
-    # Across a wide gap a context holds only part of a word, which no cue would show.
-    has_gap = reach and _WIDE_GAP.search(text)
-    if not cues and not has_gap:
-        return []
-    words, is_taken = list(_WORD.finditer(text)), bytearray(len(text))
-    for _, start, stop, *_ in find_mentions(text) if _HAS_TELLTALE(text) else ():
-        is_taken[start:stop] = b"\1" * (stop - start)
-    near = {cue + step for cue in cues for step in range(-reach, reach + 1)}
-    chosen = words if has_gap else [words[at] for at in sorted(near) if 0 <= at < len(words)]
-    return [
-        Mention(None, start, stop, _instance(text[start:stop]), _contexts(text, start, stop))
-        for word in chosen
-        for start, stop in _tokens(text, *word.span())
-        if is_taken.find(1, start, stop) < 0
-    ]
-
-
-def may_border(word: str, is_neighbour: Callable[[str], bool]) -> bool:
-    """Whether the word, or what it has on either side of a token, may stand next to a slot."""
-    if len(word) > _CONTEXT_REACH // 2 or is_neighbour(_masked(word)):
-        return True
-    spans = () if word.isalpha() else _tokens(word, 0, len(word))
-    sides = (side for start, stop in spans for side in (word[:start], word[stop:]) if side)
-    return any(is_neighbour(_masked(side)) for side in sides)
-
-
-def instances_in(word: str) -> list[int]:
-    return [_instance(word[start:stop]) for start, stop in _tokens(word, 0, len(word))]
+    return seeds + [(None, *span) for span in _candidates(text) if is_taken.find(1, *span) < 0]
 
 
 def looks_ordinary(value: str) -> bool:
-    """Whether the token is written as any word or small number might be."""
+    """Whether the token is written as any word or number might be."""
     return bool(_ORDINARY.fullmatch(value))
 
 
@@ -135,28 +80,3 @@ def _candidates(text: str) -> Iterator[tuple[int, int]]:
         has_substance = "@" in value or len(_NOT_DIGITS.sub("", value)) >= _MIN_CANDIDATE_DIGITS
         if has_substance and len(value) >= _MIN_CANDIDATE_LENGTH:
             yield found.start(), found.start() + len(value)
-
-
-def _tokens(text: str, start: int, stop: int) -> Iterator[tuple[int, int]]:
-    for found in _TOKEN.finditer(text, start, stop):
-        yield found.start(), found.start() + len(found[0].rstrip("./-"))
-
-
-def _instance(value: str) -> int:
-    return xxhash.xxh3_64_intdigest(value.lower().encode()) - 2**63
-
-
-def _contexts(text: str, start: int, stop: int) -> list[str]:
-    """Lexical patterns such as `write to _`, from the words on the mention's own line."""
-    before = text[max(start - _CONTEXT_REACH, 0) : start].rpartition("\n")[2].split()[-2:]
-    after = text[stop : stop + _CONTEXT_REACH].partition("\n")[0].split()[:2]
-    before, after = ([_masked(word) for word in side] for side in (before, after))
-    return [
-        " ".join([*before[len(before) - n_before :], "_", *after[:n_after]])
-        for n_before, n_after in _CONTEXT_SHAPES
-        if len(before) >= n_before and len(after) >= n_after
-    ]
-
-
-def _masked(word: str) -> str:
-    return "<id>" if _HAS_TELLTALE(word) else word.lower()

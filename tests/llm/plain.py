@@ -1,13 +1,17 @@
 """Brute-force versions of some operators."""
 
+import math
 import os
 import re
+from collections import defaultdict
 from itertools import combinations
 
+import regex
 import tiktoken
 import xxhash
 
 from hourcast.llm.bpe import SPLIT_PATTERN
+from hourcast.llm.pii_rules import find_spans, looks_ordinary
 from tests.llm.corpus import words_of
 
 SEED_PATTERNS = {
@@ -37,6 +41,53 @@ def seeds(text):
     ]
 
 
+def mentions(line):
+    """Kind, start, stop, value and patterns of every seed, candidate and other token of a line."""
+    spans = find_spans(line)
+    claimed = {place for _, start, stop in spans for place in range(start, stop)}
+    for run in regex.finditer(r"[\w@.+%/-]+", line):
+        start, stop = run.start(), run.start() + len(run[0].rstrip("./-"))
+        if regex.search(r"\w", run[0]) and claimed.isdisjoint(range(start, stop)):
+            spans.append((None, start, stop))
+    for kind, start, stop in spans:
+        sides = [None, None, *line[:start].split()][-2:], [*line[stop:].split(), None, None][:2]
+        a, b, c, d = (w and ("0" if re.search("[0-9@]", w) else w.lower()) for w in sum(sides, []))
+        shapes = {(b, ""), (a, b, ""), (b, "", c), ("", c, d)}
+        yield kind, start, stop, line[start:stop].lower(), {s for s in shapes if None not in s}
+
+
+def personal_spans(texts, generations=3):
+    """Each text's spans, from the whole graph of all tokens and patterns."""
+    graph, fillers, holders = [], defaultdict(set), defaultdict(set)
+    for text in set(texts):
+        for line in re.finditer(".+", text):
+            for kind, start, stop, value, patterns in mentions(line[0]):
+                graph.append((text, kind, line.start() + start, line.start() + stop, value))
+                holders[value].add(text)
+                for pattern in patterns:
+                    fillers[pattern].add((value, text))
+    known = {value: 1 for _, kind, _, _, value in graph if kind}
+    for _ in range(generations):
+        offers = defaultdict(list)
+        for filled in fillers.values():
+            values, z2 = {value for value, _ in filled}, 1.96**2
+            n, share = len(values), sum(known.get(value, 0) for value in values) / len(values)
+            margin = math.sqrt(z2 * share * (1 - share) / n + (z2 / n / 2) ** 2)
+            confidence = (share + z2 / n / 2 - margin) / (1 + z2 / n)
+            if len(values & known.keys()) >= 5 and confidence >= 0.6:
+                for value, text in filled:
+                    offers[value].append((confidence, text))
+        for value in offers.keys() - known.keys():
+            confidences, in_slots = zip(*offers[value])
+            if not looks_ordinary(value) or 2 * len(set(in_slots)) >= len(holders[value]):
+                known[value] = 0.9 * max(confidences)
+    spans = {text: set() for text in texts}
+    for text, kind, start, stop, value in graph:
+        if value in known:
+            spans[text].add((kind or "identifier", start, stop))
+    return spans
+
+
 def fingerprint(text):
     words = words_of(re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
     starts = range(max(len(words) - 2, 1) if words else 0)

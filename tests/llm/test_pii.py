@@ -1,15 +1,18 @@
 """All addresses, numbers and account names in these tests are made up."""
 
+import random
 import time
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from hourcast.llm import pii
 from hourcast.llm.pii import Bootstrap, find_personal_data, redact
-from hourcast.llm.pii_rules import base_spans, find_mentions
+from hourcast.llm.pii_rules import base_spans, find_spans
 from tests.llm import plain
-from tests.llm.corpus import ODD_TEXTS, bag, documents
+from tests.llm.corpus import ODD_TEXTS, bag, documents, prose
 
 _FRAGMENTS = [*"a_@@..-- +(1)0é\n", "255", "256", "x@y.z", "1.2.3", "4111 1111", "0000", "+1 234"]
 
@@ -23,7 +26,7 @@ def test_seeds_are_those_of_the_plain_patterns(text):
 @pytest.mark.parametrize("unit", ["a", "7", "7 ", "7.", "a@", "a.", "+1", "+1("])
 def test_long_runs_take_linear_time(unit):
     started = time.process_time()
-    find_mentions(unit * 100_000 + " @")
+    find_spans(unit * 100_000 + " @")
     assert time.process_time() - started < 5
 
 
@@ -77,6 +80,47 @@ def test_trusted_patterns_take_identifiers_of_any_shape(spark):
     assert not any(spans[i] for i, _ in ordinary + vague[20:])
 
 
+def test_a_pattern_that_ordinary_words_refute_vouches_for_nothing(spark):
+    rows = [(i, f"the mailbox of user{i}@example.com") for i in range(40)]
+    rows += [(100 + i, f"the mailbox of {'x' * i}") for i in range(1, 201)]
+    rows += [(400, "a town of 250000"), (401, "it cost 250000 in all")]
+    findings = find_personal_data(documents(spark, rows))
+    assert {i for i, spans in spans_by_id(findings).items() if spans} == set(range(40))
+    assert findings.patterns.isEmpty()
+
+
+def planted_corpus():
+    """Prose with three contexts, each of which shares most of its values with the one before."""
+    draw = random.Random(0)
+    addresses = [f"user{i}@example.com" for i in range(900)]
+    sizes = {"anna": 200, "pager-90": 50, "b": 3}
+    handles, logins, badges = ([f"{stem}_{i}" for i in range(n)] for stem, n in sizes.items())
+    lines = [f"Write to {value} today" for value in [*addresses, *handles, "de", "250000"]]
+    lines += [f"(login:{value.upper()})." for value in handles + logins + addresses[:90]]
+    lines += [f"Badge no. {value}" for value in logins + handles[:5] + badges]
+    lines += [f"co {value} an" for value in addresses[:50] + ["250000", "v_2"] * 5]
+    texts = (draw.choice(" \n").join([prose(i, 25), line, "qua"]) for i, line in enumerate(lines))
+    return [*enumerate(texts), *ODD_TEXTS], {*handles, *logins, *badges}
+
+
+def test_spans_equal_those_of_the_whole_graph_and_nothing_is_sought_twice(spark, monkeypatch):
+    def noting(search, keys, texts):
+        sought.update((search, id(texts), key) for (key,) in keys.collect())
+        return look_for(search, keys, texts)
+
+    sought, look_for, (rows, planted) = Counter(), pii._Search._look_for, planted_corpus()
+    monkeypatch.setattr(pii._Search, "_look_for", noting)
+    monkeypatch.setattr(pii, "MAX_KEYS_PER_SCAN", 150)
+    found = find_personal_data(documents(spark, rows)).documents.collect()
+    expected = plain.personal_spans([text or "" for _, text in rows])
+    assert bag((row.doc_id, frozenset(map(tuple, row.spans))) for row in found) == bag(
+        (i, frozenset(expected[text or ""])) for i, text in rows
+    )
+    added = {t[a:b] for t in expected for kind, a, b in expected[t] if kind == "identifier"}
+    assert {value.lower() for value in added} == planted
+    assert set(sought.values()) == {1}
+
+
 def test_redaction(spark, findings):
     redacted = dict(redact(documents(spark, ROWS), findings).select("doc_id", "redacted").collect())
     assert redacted[400] == "🙂 Your account: <identifier>, thanks"
