@@ -3,8 +3,9 @@
 The model holds every word and every pair of the corpus, in as many shards of sorted arrays as its
 size asks for, and is never in one place. To score, each block of documents asks the shards about
 its pairs. They fetch what is known of those pairs' words, and answer with one partial sum per
-document. The texts are not shuffled. Where the shards are many, `relays` stand between: they add up
-their blocks' counts, and ask each question only once.
+document. The texts are not shuffled. Where the shards are many, `relays` stand in every exchange,
+also between the shards of pairs and those of words: they add up their senders' counts, and ask each
+question only once.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -14,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from hourcast.llm import relays
@@ -53,8 +54,10 @@ _BATCHES_PER_SHARD = 6
 # Surprisals are added up as integers in these units, so that their order cannot change a score.
 _UNITS_PER_NAT = 256
 
+_BY_SHARD, _BY_SENDER = ("language", "shard"), ("block", "language")
 _SHARD = "language string, shard long, n_shards long"
 _WORDS = "language string, shard long, words binary"
+_WORD_REPLY = "block long, language string, roster binary, words binary"
 _REPLY = "block long, language string, roster binary, sums binary"
 _SUMS = "doc_id long, text_hash long, language string, n_words long, full long, lower long"
 
@@ -75,23 +78,20 @@ class LanguageModel(NamedTuple):
 
 def count_model(docs: DataFrame, text_bytes_per_shard: int | None = None) -> LanguageModel:
     """Count every pair of every row, by `lang`. Null is a language of its own."""
-    rows, tasks = _with_language(docs), task_count(docs.sparkSession)
+    rows = _with_language(docs)
     per_shard = text_bytes_per_shard or _BATCHES_PER_SHARD * limit_batches(docs.sparkSession)
     size = F.sum(F.octet_length("text")).alias("size")
     languages = stash(rows.groupBy("language").agg(_shard_count(per_shard), size), "languages")
     shorthand = stash(_shorthand(rows, languages.agg(F.sum("size")).first()[0]), "model-shorthand")
-    rows = rows.join(languages.drop("size"), "language")
-    merged = _pair_shards(rows, _most_shards(languages), _shared(shorthand))
+    rows, most = rows.join(languages.drop("size"), "language"), _most_shards(languages)
+    merged = _pair_shards(rows, most, _shared(shorthand))
     # A word takes two bytes or more, so an even share of the words stays within one lane.
     lanes = F.ceil(2 * F.col("load") / per_shard)
     shards = stash(merged.withColumn("lanes", lanes).drop("load"), "model-shards")
 
-    words = (
-        map_blocks(shards, ["language", "shard"], _word_parcels, _WORDS)
-        .repartition(tasks, "language", "shard")
-        .groupBy("language", "shard")
-        .applyInArrow(_merge_tables, f"{_WORDS}, census array<long>")
-    )
+    tables = map_blocks(shards, _BY_SHARD, _word_parcels, f"{_SHARD}, words binary")
+    tables = _grouped(_relayed(tables, most, _forward_tables), most, *_BY_SHARD)
+    words = tables.applyInArrow(_merge_tables, f"{_WORDS}, census array<long>")
     return LanguageModel(shards, stash(words, "model-words"), shorthand)
 
 
@@ -126,11 +126,9 @@ def _surprisals(
     turn: int,
 ) -> DataFrame:
     """Each distinct document's sums over the pairs in its even parcels, or in turn 1 the odd."""
-    tasks, cell = task_count(rows.sparkSession), ["language", "shard", "lane"]
     ask, ddl = partial(_postings, shorthand, turn), f"{_SHARD}, postings binary, roster binary"
     questions = map_blocks(rows, ["language", *DOCUMENT_KEY], ask, ddl)
-    if (n_relays := most // relays.fan_out(most)) > 1:
-        questions = relays.forward(questions, ["language", "shard"], n_relays, _forward_postings)
+    questions = _relayed(questions, most, _forward_postings)
     lane = F.pmod(F.xxhash64("block"), "lanes")
     widths = lanes.select("language", "shard", "lanes")
     questions = questions.join(widths, ["language", "shard"]).withColumn("lane", lane)
@@ -142,13 +140,27 @@ def _surprisals(
     due = _parcel_number() % 2 == turn
     model = model._replace(shards=model.shards.where(due))
     askers = model.shards if counted else _pair_shards(rows, most, shorthand).where(due)
-    knowledge = _knowledge(model, _fetch_words(model, askers), lanes, counted)
-    knowledge = knowledge.repartition(tasks, *cell).groupBy(*cell)
-    asked = questions.repartition(tasks, *cell).groupBy(*cell)
-    replies = asked.cogroup(knowledge).applyInArrow(answer, _REPLY)
-    if n_relays > 1:
-        replies = replies.groupBy("block", "language").applyInArrow(_pass_back, _REPLY)
-    return replies.groupBy("block", "language").applyInArrow(_add_up, _SUMS).distinct()
+    knowledge = _knowledge(model, _fetch_words(model, askers, most), lanes, counted)
+    asked, known = (_grouped(side, most, *_BY_SHARD, "lane") for side in (questions, knowledge))
+    replies = asked.cogroup(known).applyInArrow(answer, _REPLY)
+    if _relay_count(most) > 1:
+        replies = _grouped(replies, most, *_BY_SENDER).applyInArrow(_pass_back, _REPLY)
+    return _grouped(replies, most, *_BY_SENDER).applyInArrow(_add_up, _SUMS).distinct()
+
+
+def _relay_count(most: int) -> int:
+    return most // relays.fan_out(most)
+
+
+def _relayed(parcels: DataFrame, most: int, forward: Callable) -> DataFrame:
+    if _relay_count(most) == 1:
+        return parcels
+    return relays.forward(parcels, _BY_SHARD, _relay_count(most), forward, min_tasks=most)
+
+
+def _grouped(rows: DataFrame, most: int, *by: str) -> GroupedData:
+    """With at least one task for each shard of the largest language."""
+    return rows.repartition(max(task_count(rows.sparkSession), most), *by).groupBy(*by)
 
 
 def _with_language(docs: DataFrame) -> DataFrame:
@@ -192,13 +204,11 @@ def _sorted_ids(packed: bytes) -> np.ndarray:
 
 
 def _pair_shards(rows: DataFrame, most: int, shorthand: Callable[[], np.ndarray]) -> DataFrame:
-    count, by = partial(_counted, shorthand), ["language", "shard"]
+    count = partial(_counted, shorthand)
     parcels = map_blocks(rows, ["language"], count, f"{_SHARD}, pairs binary")
-    if (n_relays := most // relays.fan_out(most)) > 1:
-        parcels = relays.forward(parcels, by, n_relays, _forward_counts)
     held = "load long, spectrum array<long>, vocabulary binary, once binary, repeated binary"
-    dealt = parcels.repartition(task_count(rows.sparkSession), *by)
-    return dealt.groupBy(*by).applyInArrow(_merge_counts, f"{_SHARD}, {held}")
+    dealt = _grouped(_relayed(parcels, most, _forward_counts), most, *_BY_SHARD)
+    return dealt.applyInArrow(_merge_counts, f"{_SHARD}, {held}")
 
 
 def _languages(model: LanguageModel) -> DataFrame:
@@ -215,19 +225,23 @@ def _lanes(model: LanguageModel, languages: DataFrame) -> DataFrame:
     return every.join(filled, ["language", "shard"], "left").fillna(1, "lanes")
 
 
-def _fetch_words(model: LanguageModel, askers: DataFrame) -> DataFrame:
+def _fetch_words(model: LanguageModel, askers: DataFrame, most: int) -> DataFrame:
     """For each shard of pairs among the `askers`, the parts of its `vocabulary`'s `WordTable`."""
 
     def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
         table = WordTable.merged(known["words"].to_pylist())
-        parts = [table.select(_sorted_ids(ids.as_py())).packed() for ids in asked["ids"]]
-        return pa.table([asked["language"], asked["asker"], parts], schema=schema)
+        return _word_replies(asked, table, asked["ids"])
 
-    schema, tasks, by = arrow_schema(_WORDS), task_count(askers.sparkSession), ["language", "shard"]
-    ddl = "language string, shard long, asker long, ids binary"
-    requests = map_blocks(askers.select(*by, "n_shards", "vocabulary"), by, _word_requests, ddl)
-    asked, known = (side.repartition(tasks, *by).groupBy(*by) for side in (requests, model.words))
-    return asked.cogroup(known).applyInArrow(answer, _WORDS)
+    vocabularies = askers.select(*_BY_SHARD, "n_shards", "vocabulary")
+    ddl = f"{_SHARD}, asker long, ids binary, roster binary"
+    requests = map_blocks(vocabularies, _BY_SHARD, _word_requests, ddl)
+    requests = requests.withColumn("block", F.col("asker")).drop("asker")
+    sides = _relayed(requests, most, _forward_requests), model.words
+    asked, known = (_grouped(side, most, *_BY_SHARD) for side in sides)
+    replies = asked.cogroup(known).applyInArrow(answer, _WORD_REPLY)
+    if _relay_count(most) > 1:
+        replies = _grouped(replies, most, *_BY_SENDER).applyInArrow(_pass_back_words, _WORD_REPLY)
+    return replies.selectExpr("language", "block AS shard", "words")
 
 
 def _knowledge(
@@ -292,19 +306,51 @@ def _stored_pairs(rows: pa.Table | pa.RecordBatch) -> PairCounts:
 
 def _word_parcels(shards: pa.RecordBatch) -> Iterator[dict]:
     for row in (shards.slice(i, 1) for i in range(len(shards))):
-        language, n_shards = _first(row, "language", "n_shards").values()
-        ids, columns = WordTable.of(*_stored_pairs(row))
-        for number, sent in groups(ids % n_shards):
-            words = WordTable(ids[sent], columns[:, sent]).packed()
-            yield {"language": language, "shard": number, "words": words}
+        labels, table = _first(row, "language", "n_shards"), WordTable.of(*_stored_pairs(row))
+        yield from _table_parcels(labels, relays.fan_out(labels["n_shards"]), table)
+
+
+def _forward_tables(parcels: pa.Table) -> Iterator[dict]:
+    labels, parts = _first(parcels, "language", "n_shards"), parcels["words"].to_pylist()
+    return _table_parcels(labels, labels["n_shards"], WordTable.merged(parts))
+
+
+def _table_parcels(labels: dict, n_parcels: int, table: WordTable) -> Iterator[dict]:
+    for number, sent in groups(table.ids % n_parcels):
+        words = WordTable(table.ids[sent], table.columns[:, sent]).packed()
+        yield {**labels, "shard": number, "words": words}
 
 
 def _word_requests(shards: pa.RecordBatch) -> Iterator[dict]:
     for row in shards.to_pylist():
-        labels = {"language": row["language"], "asker": row["shard"]}
-        ids = _sorted_ids(row["vocabulary"])
-        for number, sent in groups(ids % row["n_shards"]):
-            yield {**labels, "shard": number, "ids": pack(gaps(ids[sent]))}
+        ids, n_parcels = _sorted_ids(row.pop("vocabulary")), relays.fan_out(row["n_shards"])
+        yield from _request_parcels(row | {"asker": row["shard"]}, n_parcels, ids)
+
+
+def _forward_requests(parcels: pa.Table) -> list[dict]:
+    """Ask for each word once. The roster remembers which words each sender wants."""
+    labels, wanted = _first(parcels, "language", "n_shards"), parcels["ids"]
+    ids = united(map(_sorted_ids, wanted.to_pylist()))
+    roster = relays.pack_senders(pa.table({"block": parcels["block"], "roster": wanted}))
+    return with_roster(_request_parcels(labels, labels["n_shards"], ids), roster)
+
+
+def _request_parcels(labels: dict, n_parcels: int, ids: np.ndarray) -> Iterator[dict]:
+    for number, sent in groups(ids % n_parcels):
+        yield {**labels, "shard": number, "ids": pack(gaps(ids[sent]))}
+
+
+def _pass_back_words(replies: pa.Table) -> pa.Table:
+    senders, _ = relays.unpack_senders(replies)
+    labels = pa.repeat(replies["language"][0], len(senders)), pa.nulls(len(senders), pa.binary())
+    asked = pa.table([senders["block"], *labels], [*_BY_SENDER, "roster"])
+    return _word_replies(asked, WordTable.merged(replies["words"].to_pylist()), senders["roster"])
+
+
+def _word_replies(asked: pa.Table, table: WordTable, wanted: pa.ChunkedArray) -> pa.Table:
+    parts = [table.select(_sorted_ids(ids.as_py())).packed() for ids in wanted]
+    addressed = asked.select([*_BY_SENDER, "roster"])
+    return addressed.append_column("words", pa.array(parts, pa.binary()))
 
 
 def _merge_tables(tables: pa.Table) -> pa.Table:

@@ -14,9 +14,6 @@ from hourcast.llm.batches import pack, unpack
 
 START_OF_TEXT = 0
 
-# A language is taken to have at least this many words, however few of them a corpus shows.
-MIN_VOCABULARY = (1 << 20) - 1
-
 # The discounts for counts of 0, 1, 2 and more, where too little text defeats their estimate.
 _DEFAULT_DISCOUNTS = np.array([0.0, 0.5, 1.0, 1.5])
 
@@ -167,7 +164,8 @@ class Estimator:
     """Probabilities of words, by the word before them and without it.
 
     `table` need only hold the words that are asked about. `spectrum` and `census` are those of the
-    whole language. Its vocabulary always leaves room for a word that was never seen.
+    whole language. Its vocabulary is the counted one, and one more word for all that were never
+    seen.
     """
 
     def __init__(self, table: WordTable, spectrum: list[int], census: list[int]) -> None:
@@ -189,7 +187,7 @@ class Estimator:
             (precursors[words], self._n_pairs, self._freed_by_words),
             vanishes,
             self._word_discounts,
-            1 / max(self._n_words + 1, MIN_VOCABULARY),
+            1 / (self._n_words + 1),
         )
         seen = (counts, totals[contexts], _freed(self._pair_discounts, followers)[contexts])
         return _interpolated(seen, left_out, self._pair_discounts, alone), alone

@@ -40,6 +40,7 @@ def forward(
     group: Sequence[str],
     n_relays: int,
     parcels_of: Callable[[pa.Table], Iterable[dict]],
+    min_tasks: int = 1,
 ) -> DataFrame:
     """Deal each group's parcels to `n_relays`, and label what those send with their own `block`.
 
@@ -53,7 +54,8 @@ def forward(
         return pa.Table.from_pylist([parcel | label for parcel in sent], schema)
 
     relay = F.col(group[-1]).cast("long") * n_relays + F.pmod(F.xxhash64("block"), n_relays)
-    dealt = parcels.withColumn("relay", relay).repartition(task_count(parcels.sparkSession), *by)
+    tasks = max(task_count(parcels.sparkSession), min_tasks)
+    dealt = parcels.withColumn("relay", relay).repartition(tasks, *by)
     return dealt.groupBy(*by).applyInArrow(run, parcels.schema)
 
 
