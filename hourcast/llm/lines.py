@@ -27,8 +27,10 @@ def drop_common_lines(
     document. `keep_first` spares its first occurrence by `doc_id` and position. A null or empty
     text is one blank line.
     """
-    marked = attach(docs, keep_bitmaps(docs, min_documents, keep_first))
-    lines, bitmap = _lines(whole_text()), F.coalesce("keep_bitmap", F.array())
+    unused_name = "keep_bitmap".ljust(max(map(len, docs.columns)) + 1, "_")
+    bitmaps = keep_bitmaps(docs, min_documents, keep_first)
+    marked = attach(docs, bitmaps.withColumnRenamed("keep_bitmap", unused_name))
+    lines, bitmap = _lines(whole_text()), F.coalesce(unused_name, F.array())
     cleared = F.aggregate(bitmap, F.lit(0), lambda total, word: total + 64 - F.bit_count(word.bits))
     return marked.withColumns(
         {
@@ -36,7 +38,7 @@ def drop_common_lines(
             "n_dropped": cleared.cast("long"),
             "kept_text": F.array_join(_select_by_bitmap(lines, bitmap), "\n"),
         }
-    ).drop("keep_bitmap")
+    ).drop(unused_name)
 
 
 def keep_bitmaps(docs: DataFrame, min_documents: int = 10, keep_first: bool = False) -> DataFrame:

@@ -49,3 +49,8 @@ def test_bitmaps_list_only_the_words_with_a_dropped_line(spark):
 
 def test_an_empty_table(spark):
     assert drop_common_lines(documents(spark, [])).collect() == []
+
+
+def test_a_callers_own_bitmap_column_survives(spark):
+    cleaned = drop_common_lines(documents(spark, [(1, "same"), (2, "same")]), min_documents=2)
+    assert bag(cleaned, "keep_bitmap", "n_dropped") == bag([("mine", 1)] * 2)
