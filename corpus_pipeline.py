@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast.llm import bpe, lines, mixing, quality, simhash
-from hourcast.llm.distributed import stash
+from hourcast.llm.distributed import stash, with_file_order
 from hourcast.llm.documents import DOCUMENT_COLUMNS
 from hourcast.llm.queries import BYTE_VOCABULARY, read_documents, vocabulary_file
 from hourcast.session import build_session
@@ -35,16 +35,21 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return each row up to twice, so that the sources weigh 3, 1, 2 in turn in a mix of 150%."""
+    """Return each row up to twice, so that the sources weigh 3, 1, 2 in turn in a mix of 150%. Rows
+    come in the order of the schedule, in which every stretch has about those weights.
+    """
     docs = docs.select(*DOCUMENT_COLUMNS)
     sized = mixing.measure(docs)
     return mixing.repeat_documents(docs, mixing.mix_sources(sized, mixing.cyclic_weights(sized)))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """For every row: `doc_id`, `n_tokens`, `token_ids` and the digest of what they decode to."""
+    """For every row: `doc_id`, `n_tokens`, `token_ids`, its `position` in the mix, and the digest
+    of what the ids decode to.
+    """
     ranks = bpe.read_ranks(vocabulary_file(BYTE_VOCABULARY))
-    decoded = bpe.round_trip(docs, ranks)
+    placed = with_file_order(docs.select("doc_id", "text"), "position")
+    decoded = bpe.round_trip(placed, ranks, carry=("position",))
     return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
@@ -58,11 +63,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's `documents`, writing each result to the shared folder."""
-    docs = read_documents(spark, sf_dir)
-    for name, stage in STAGES:
+    """Apply the stages to the folder's `documents`. Each reads the one before from the shared
+    folder, and the caller writes the last.
+    """
+    docs, (*filters, (_, last)) = read_documents(spark, sf_dir), STAGES
+    for name, stage in filters:
         docs = stash(stage(spark, docs, sf_dir), name)
-    return docs
+    return last(spark, docs, sf_dir)
 
 
 def main() -> None:

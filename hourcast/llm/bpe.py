@@ -62,12 +62,18 @@ def decode(rows: DataFrame, ranks: Ranks) -> DataFrame:
     return rows.withColumn("decoded", spell("token_ids"))
 
 
-def round_trip(docs: DataFrame, ranks: Ranks, packed: bool = False) -> DataFrame:
-    """`decode` of `encode`, with one Python worker per task instead of two."""
-    return _encoded(docs, ranks, packed, and_back=True)
+def round_trip(
+    docs: DataFrame, ranks: Ranks, packed: bool = False, carry: tuple[str, ...] = ()
+) -> DataFrame:
+    """`decode` of `encode`, with one Python worker per task instead of two. The columns in `carry`
+    follow unchanged.
+    """
+    return _encoded(docs, ranks, packed, and_back=True, carry=carry)
 
 
-def _encoded(docs: DataFrame, ranks: Ranks, packed: bool, and_back: bool) -> DataFrame:
+def _encoded(
+    docs: DataFrame, ranks: Ranks, packed: bool, and_back: bool, carry: tuple[str, ...] = ()
+) -> DataFrame:
     spellings = _spellings(ranks)
     encode_pieces = partial(_encode_pieces, spellings, MergeTable(ranks))
     encoder = PieceEncoder(encode_pieces, memory_bytes=_REMEMBERED_BYTES)
@@ -78,11 +84,13 @@ def _encoded(docs: DataFrame, ranks: Ranks, packed: bool, and_back: bool) -> Dat
         lists = own_encoder.encode(batch["text"])
         ids = _packed(lists) if packed else lists
         columns = [batch["doc_id"], lists.value_lengths(), ids]
-        return [*columns, _spelled(ids, own_spellings)] if and_back else columns
+        columns += [_spelled(ids, own_spellings)] if and_back else []
+        return columns + batch.select(carry).columns
 
     ddl = f"doc_id long, n_tokens long, token_ids {'binary' if packed else 'array<int>'}"
     ddl += ", decoded binary" if and_back else ""
-    return map_batches(decodable(docs).drop("text_hash"), encode_batch, ddl)
+    ddl += "".join(f", {name} {kind}" for name, kind in docs.select(*carry).dtypes)
+    return map_batches(decodable(docs, *carry).drop("text_hash"), encode_batch, ddl)
 
 
 def _spelled(ids: pa.Array, spellings: pa.Array) -> pa.Array:

@@ -37,9 +37,9 @@ def keyed(docs: DataFrame, *extra: Column | str) -> DataFrame:
     return docs.select(doc_id, F.xxhash64(text).alias("text_hash"), text.alias("text"), *extra)
 
 
-def decodable(docs: DataFrame) -> DataFrame:
+def decodable(docs: DataFrame, *extra: Column | str) -> DataFrame:
     """Like `keyed`, with U+FFFD for any bytes that are not UTF-8."""
-    return keyed(docs).withColumn("text", F.make_valid_utf8("text"))
+    return keyed(docs, *extra).withColumn("text", F.make_valid_utf8("text"))
 
 
 def attach(docs: DataFrame, results: DataFrame, how: str = "left") -> DataFrame:

@@ -15,10 +15,14 @@ from pyspark.sql import functions as F
 
 from hourcast.llm.distributed import join_salted, stash, stash_lookup, with_offsets
 from hourcast.llm.documents import DOCUMENT_KEY, group_key, join_keyed, keyed, word_count
+from hourcast.session import task_count
 
 # Points are matched to sources cell by cell, which turns a range join into an equi-join.
 _POINTS_PER_CELL = 64
 
+# About 50 MB of text in each stretch of the finished mix.
+_WORDS_PER_TASK = 8 << 20
+
 
 @dataclass(frozen=True)
 class MixSettings:
@@ -32,9 +36,9 @@ class MixSettings:
 
 class Mix(NamedTuple):
     """`documents` has a row per input row, with its `size`, its source's `source_size` and
-    `target`, and the words `taken` from it. `pieces` says which `n_words` from `first_word` of a
-    document go into which `slot`, and at which `place` in it. Slots give the order, and their
-    numbers have gaps.
+    `target`, the words `taken` from it, and its `copies`: where each begins and its `n_words`.
+    `pieces` says which `n_words` from `first_word` of a document go into which `slot`, and at which
+    `place` in it. Slots give the order, and their numbers have gaps.
     """
 
     documents: DataFrame
@@ -74,10 +78,17 @@ def mix_sources(sized: DataFrame, weights: DataFrame, settings: MixSettings = Mi
     pieces = stash(_pieces(laid_out, settings).join(slots, ["stream", "block"]), "pieces")
 
     row = ["stream", "offset", "size"]
-    taken = pieces.groupBy(*row).agg(F.sum("n_words").alias("taken"))
-    documents = laid_out.join(taken, row, "left").fillna(0, "taken")
+    copy = F.expr("IF(first_word = 0, struct(slot, place, copy_words AS n_words), NULL)")
+    taken = pieces.groupBy(*row).agg(
+        F.sum("n_words").alias("taken"), F.sort_array(F.collect_list(copy)).alias("copies")
+    )
+    documents = laid_out.join(taken, row, "left").selectExpr(
+        *(*DOCUMENT_KEY, "source", "size", "source_size", "target"),
+        "nvl(taken, 0) AS taken",
+        "nvl(copies, array()) AS copies",
+    )
     return Mix(
-        documents.select(*DOCUMENT_KEY, "source", "size", "source_size", "target", "taken"),
+        documents,
         pieces.select("slot", "place", *DOCUMENT_KEY, "source", "first_word", "n_words"),
     )
 
@@ -106,21 +117,33 @@ def schedule(quotas: DataFrame) -> DataFrame:
 
 
 def repeat_documents(docs: DataFrame, mix: Mix) -> DataFrame:
-    """The rows of `docs`, each as often as the mix takes it.
+    """The rows of `docs` in the order of the schedule, each as often as the mix takes it.
 
-    Texts stay whole: where a source's target ends inside a document, at least half of it decides.
+    Partitions are consecutive stretches of the mix, and so are the files that they are written to.
+    Texts stay whole: each stands where it begins, and where a source's target ends inside a
+    document, at least half of it decides.
     """
-    copies = F.expr("sum((2 * taken + size) div (2 * size))").alias("copies")
-    alike = [*DOCUMENT_KEY, "source"]
-    counts = mix.documents.where("size > 0").groupBy(*alike).agg(copies, F.count("*").alias("rows"))
+    alike = Window.partitionBy(*DOCUMENT_KEY, "source")
+    planned = mix.documents.where("size > 0").select(
+        *(*DOCUMENT_KEY, "source"),
+        F.count("*").over(alike).alias("rows"),
+        F.row_number().over(alike.orderBy("copies")).alias("turn"),
+        F.expr("filter(copies, copy -> 2 * copy.n_words >= size) AS copies"),
+    )
+    planned = stash(planned, "planned")
     whole = keyed(docs, "source", F.struct("*").alias("row")).drop("text")
-    counted = join_keyed(whole, stash_lookup(counts, "copies"), "source")
-    # Repeated rows share their copies out in turn. Only they need numbering, and so a shuffle.
-    turn = F.row_number().over(Window.partitionBy(*alike).orderBy(F.xxhash64(F.to_json("row")))) - 1
-    repeated = counted.where("rows > 1").withColumn("turn", turn)
-    dealt = repeated.selectExpr("row", "(copies + rows - 1 - turn) div rows AS copies")
-    single = counted.where("rows = 1").select("row", "copies")
-    return single.union(dealt).selectExpr("inline(array_repeat(row, int(copies)))")
+    placed = join_keyed(whole, stash_lookup(planned.where("turn = 1"), "copies"), "source")
+    # Repeated rows take their places in turn. Only they need numbering, and so a shuffle.
+    turn = F.row_number().over(alike.orderBy(F.xxhash64(F.to_json("row"))))
+    repeated = placed.where("rows > 1").withColumn("turn", turn)
+    repeated = join_keyed(repeated, planned.where("rows > 1"), "source", "turn")
+    copies = placed.where("rows = 1").unionByName(repeated).select("row", F.inline("copies"))
+
+    last_slot, n_words = mix.pieces.selectExpr("nvl(max(slot), 0)", "nvl(sum(n_words), 0)").first()
+    tasks = max(task_count(docs.sparkSession), n_words // _WORDS_PER_TASK)
+    stretch = F.expr(f"int(slot div {last_slot // tasks + 1})")
+    ordered = copies.repartitionById(tasks, stretch).sortWithinPartitions("slot", "place")
+    return ordered.select("row.*")
 
 
 def _targets(rows: DataFrame, weights: DataFrame, settings: MixSettings) -> DataFrame:
@@ -162,6 +185,7 @@ def _pieces(laid_out: DataFrame, settings: MixSettings) -> DataFrame:
             *("stream", "block", "offset", "size", "source", *DOCUMENT_KEY),
             f"cut - block * {width} AS place",
             "cut - start AS first_word",
+            "stop - start AS copy_words",
             f"least(stop, (block + 1) * {width}) - cut AS n_words",
         )
     )

@@ -104,10 +104,13 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words taken from each document when sources weigh 3, 1, 2 in turn in a mix of 150%."""
+    """The words taken from each document when sources weigh 3, 1, 2 in turn in a mix of 150%, and
+    the slots of the schedule in which its copies begin.
+    """
     sized = mixing.measure(read_documents(spark, data_dir))
     mix = mixing.mix_sources(sized, mixing.cyclic_weights(sized))
-    return mix.documents.select("doc_id", "size", "source_size", "target", "taken")
+    slots = F.col("copies.slot").alias("slots")
+    return mix.documents.select("doc_id", "size", "source_size", "target", "taken", slots)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,10 @@
+from bisect import bisect
 from collections import Counter, defaultdict
 from fractions import Fraction
+from itertools import accumulate
 
 import pytest
+from pyspark.sql import functions as F
 
 from hourcast.llm import mixing
 from tests.llm.corpus import ODD_TEXTS, bag, documents, prose, words_of
@@ -53,6 +56,27 @@ def test_each_source_gives_its_target(mix):
     assert bag(mix.documents, "doc_id", "size") == bag((i, len(words_of(t))) for i, t, *_ in ROWS)
 
 
+def test_slots_and_words_taken_equal_a_plain_van_der_corput_schedule(spark, mix):
+    (sizes, targets), width = expected_targets(), SETTINGS.block_words
+    sources = sorted(sizes, key=lambda source: (source is None, source))
+    budgets = {source: int(targets[source] + Fraction(1, 2)) for source in sources}
+    ends = list(accumulate(-(-budgets[source] // width) for source in sources))
+    bits, slots = (ends[-1] - 1).bit_length(), defaultdict(list)
+    for slot in range(2**bits):
+        if (point := int(f"{slot:0{bits}b}"[::-1], 2)) < ends[-1]:
+            slots[sources[bisect(ends, point)]].append(slot)
+
+    draw, offsets, expected = F.xxhash64(F.lit(0), "doc_id", "text_hash"), Counter(), []
+    for doc_id, _, source, size in mixing.measure(documents(spark, ROWS)).orderBy(draw).collect():
+        starts = (offsets[source], offsets[source] + sizes[source])
+        passes = [(start, min(size, budgets[source] - start)) for start in starts]
+        copies = sorted((slots[source][at // width], at % width, n) for at, n in passes if n > 0)
+        expected.append((doc_id, sum(n for *_, n in copies), *copies))
+        offsets[source] += size
+    found = ((row.doc_id, row.taken, *map(tuple, row.copies)) for row in mix.documents.collect())
+    assert bag(found) == bag(expected)
+
+
 def test_slots_are_filled_by_equal_blocks_of_one_source(mix):
     slots, short = defaultdict(list), Counter()
     for piece in mix.pieces.orderBy("place").collect():
@@ -79,7 +103,8 @@ def test_every_beginning_of_the_schedule_is_well_mixed(spark):
 def test_another_partitioning_gives_the_same_mix(spark, mix):
     again = plan(documents(spark, ROWS[::-1], partitions=5))
     assert bag(again.pieces, "*") == bag(mix.pieces, "*")
-    assert bag(again.documents, "*") == bag(mix.documents, "*")
+    whole_row = F.to_json(F.struct("*"))
+    assert bag(again.documents, whole_row) == bag(mix.documents, whole_row)
 
 
 def test_documents_are_repeated_whole_as_often_as_they_are_taken(spark, mix):
@@ -91,6 +116,12 @@ def test_documents_are_repeated_whole_as_often_as_they_are_taken(spark, mix):
     assert Counter((r.doc_id, len(words_of(r.text))) for r in repeated.collect()) == +wanted
 
 
+def test_documents_come_in_the_order_of_their_slots(spark, mix):
+    copies = mix.documents.select("*", F.inline("copies")).where("2 * n_words >= size")
+    repeated = mixing.repeat_documents(documents(spark, ROWS), mix).select("doc_id")
+    assert repeated.collect() == copies.orderBy("slot", "place").select("doc_id").collect()
+
+
 def test_own_weights_can_shrink_the_corpus_and_leave_sources_out(spark):
     rows = [(i, "w " * 10, None, "abc"[i % 3]) for i in range(60)]
     sized = mixing.measure(documents(spark, rows))
