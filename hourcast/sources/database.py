@@ -12,7 +12,6 @@ from datetime import datetime
 from itertools import pairwise
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, NumericType, StringType, TimestampNTZType
@@ -29,6 +28,10 @@ _STANDARD_TYPES = {
     "timestamp_ntz": "TIMESTAMP",
 }
 
+# The SQL states by which databases say that a table or its schema does not exist. Oracle has only
+# an error code for that.
+_NO_SUCH_TABLE = {"42704", "42P01", "42S02", "42S04", "42X05", "42Y07", "S0002", "42000:942"}
+
 
 @dataclass(frozen=True)
 class Database:
@@ -179,10 +182,15 @@ def _create_table(table: str, types: Mapping[str, str], key: Sequence[str]) -> s
 
 
 def table_exists(spark: SparkSession, database: Database, table: str) -> bool:
-    try:
-        spark.read.format("jdbc").options(**database.options(table)).load()
-    except (Py4JJavaError, PySparkException):
-        return False
+    """Any other trouble, such as a lost connection, is raised and not taken for a missing table."""
+    with _statement(spark, database) as statement:
+        try:
+            statement.executeQuery(f"SELECT 1 FROM {table} WHERE 1 = 0").close()
+        except Py4JJavaError as error:
+            state, code = error.java_exception.getSQLState(), error.java_exception.getErrorCode()
+            if _NO_SUCH_TABLE.isdisjoint([state, f"{state}:{code}"]):
+                raise
+            return False
     return True
 
 
