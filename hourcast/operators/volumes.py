@@ -47,7 +47,7 @@ def operation_counts(
     operations: DataFrame, context: OperationContext, period: Period = ALL_TIME
 ) -> DataFrame:
     """Distinct qualifying operations per process and occupied local hour of `period`."""
-    scanned = operations.where(_source_period(context.config, "count", period).covers())
+    scanned = operations.where(source_period(context.config, "count", period).covers())
     counts = count_per_hour(distinct_operations(scanned, context), local_hour())
     return counts.where(period.covers())
 
@@ -58,7 +58,7 @@ def metric_sums(samples: DataFrame, config: DataFrame, period: Period = ALL_TIME
     Offsets are whole hours, so samples are reduced per item before they meet the processes.
     """
     per_item = (
-        samples.where(_source_period(config, "sum", period).covers_epoch_seconds("epoch_s"))
+        samples.where(source_period(config, "sum", period).covers_epoch_seconds("epoch_s"))
         .groupBy("item_id", F.expr("CAST(floor(epoch_s / 3600) AS INT) AS source_hour"))
         .agg(F.expr("coalesce(sum(sample_value), 0) AS fact"), F.count("*").alias("n_samples"))
     )
@@ -79,6 +79,19 @@ def fill_empty_hours(volumes: DataFrame) -> DataFrame:
     return _on_grid(volumes, spans)
 
 
+def gap_free_hours(volumes: DataFrame) -> DataFrame:
+    """`fill_empty_hours` of a short period in one step, as an array of `hours` for each process."""
+
+    def entry(hour: Column) -> Column:
+        fact = F.coalesce(F.try_element_at("facts", hour), F.lit(0))
+        return F.struct(hour_start(hour).alias("ts"), fact.alias("fact"))
+
+    facts = F.map_from_entries(F.collect_list(F.struct(hour_number(), "fact"))).alias("facts")
+    span = F.sequence(F.min(hour_number()), F.max(hour_number())).alias("span")
+    spans = volumes.groupBy("series_id").agg(facts, span)
+    return spans.select("series_id", F.transform("span", entry).alias("hours"))
+
+
 def fill_period(volumes: DataFrame, processes: DataFrame, period: Period) -> DataFrame:
     """Give each of `processes` every hour that starts in `period`, with zeros for empty ones."""
     if not (period.start and period.end):
@@ -102,7 +115,7 @@ def _on_grid(volumes: DataFrame, spans: DataFrame) -> DataFrame:
     return grid.join(volumes, ["series_id", "ts"], "left").fillna(0)
 
 
-def _source_period(config: DataFrame, mode: str, period: Period) -> Period:
+def source_period(config: DataFrame, mode: str, period: Period) -> Period:
     """The source times that can fall in a local period, so that the scan can skip all others."""
     if period == ALL_TIME:
         return period

@@ -12,6 +12,7 @@ from hourcast.operators.volumes import fill_empty_hours, metric_sums
 from hourcast.plans import facts
 from hourcast.plans.ingestion import template_facts
 from hourcast.queries.snapshot import AS_OF, Snapshot
+from hourcast.session import concurrently
 from hourcast.sources.templates import read_templates
 
 # How far back the source systems keep raw records.
@@ -23,7 +24,13 @@ EXAMPLE_TEMPLATES = f"file://{Path(__file__).resolve().with_name('templates')}"
 def refresh_facts(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Recompute every process's last 24 complete hours, and show that window as stored."""
     data = Snapshot(spark, data_dir, as_of)
-    return facts.refresh_facts(data, data.store_with_history(), as_of).drop("refreshed")
+    store = data.new_store()
+    _, measurement = concurrently(
+        spark,
+        lambda: store.hourly_series.overwrite(data.series()),
+        lambda: facts.measure_window(data, store, as_of),
+    )
+    return facts.store_measurement(store, measurement).drop("refreshed")
 
 
 def refresh_status(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

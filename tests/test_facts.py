@@ -229,3 +229,9 @@ def test_backfill_replaces_a_single_day(spark, inputs, store):
     assert len(rows(facts.backfill_counts(inputs, store, day, day))) == 24
     assert rows(store.hourly_counts.read()) == complete
     assert all(path.endswith("part=2024-03-07") for path in store.hourly_counts.superseded())
+
+
+def test_an_extract_lists_a_local_period_newest_first(inputs):
+    extract = facts.extract_operations(inputs, Period.trailing(AS_OF, 24))
+    times = [f"{row.local_ts:%d %H:%M}" for row in extract.collect()]
+    assert times == ["07 04:05", "07 01:20", "07 01:10"]
