@@ -27,6 +27,7 @@ from hourcast.plans.preparation import (
 )
 from hourcast.session import materialize
 from hourcast.settings import CALENDAR_FIELDS, OutlierRule, Recipe
+from hourcast.sources.layout import MODEL_BUCKETS
 from hourcast.sources.store import Store
 from hourcast.sources.table import Table
 
@@ -46,7 +47,7 @@ class Artifacts:
     def load(cls, store: Store, version: date) -> "Artifacts":
         """Load exactly this version. One that was never published forecasts nothing."""
         models = read_versions(store.models, [version])
-        recipe, *others = _recipes(models) or [Recipe()]
+        recipe, *others = recipes_of(models) or [Recipe()]
         _require_one_preparation(version, recipe, others)
         return cls(version, recipe, models.select("series_id", F.inline("profile")), models)
 
@@ -83,16 +84,21 @@ def write_version(table: Table, version: date, rows: DataFrame) -> None:
     table.overwrite(rows.withColumn("version", version_literal(version)), [version.isoformat()])
 
 
+def version_partitions(table: Table, versions: Sequence[date]) -> list[str]:
+    """The stored partitions of these versions, in a table with one for each or with buckets."""
+    prefixes = tuple(version.isoformat() for version in versions)
+    return [name for name in table.partitions() if name.startswith(prefixes)]
+
+
 def missing_versions(table: Table, versions: Sequence[date]) -> list[date]:
-    published = table.partitions()
-    return [version for version in versions if version.isoformat() not in published]
+    return [version for version in versions if not version_partitions(table, [version])]
 
 
 def read_versions(table: Table, versions: Sequence[date]) -> DataFrame:
     """The rows of exactly these versions. A missing one is logged; no older one stands in."""
     for version in missing_versions(table, versions):
         log.warning("version %s was never published to %s", version, table.path)
-    return table.read([version.isoformat() for version in versions])
+    return table.read(version_partitions(table, versions))
 
 
 def publish_profile(
@@ -119,16 +125,24 @@ def fit_artifacts(matrix: DataFrame, profile: DataFrame, recipe: Recipe) -> Data
 def publish(artifacts: DataFrame, store: Store, version: date, recipe: Recipe) -> None:
     """Store the rows of `fit_artifacts` under `version`, leaving other processes as they are.
 
-    Those may have been boosted differently, but must share the rest of the recipe.
+    Those may have been boosted differently, but must share the rest of the recipe. Only the buckets
+    of the given processes are rewritten, all in one step.
     """
-    partitions = [version.isoformat()]
-    stored = store.models.read(partitions)
-    if not all(map(recipe.prepares_like, _recipes(stored))):
-        artifacts = materialize(artifacts)
-        staying = stored.join(artifacts, "series_id", "anti")
-        _require_one_preparation(version, recipe, _recipes(staying))
-    versioned = artifacts.withColumn("version", version_literal(version))
-    store.models.merge(versioned, partitions=partitions)
+    table, rows = store.models, artifacts.withColumn("version", version_literal(version))
+    stored = version_partitions(table, [version])
+    # A version from before there were buckets is one partition, and is dealt out now.
+    if stored in ([], [version.isoformat()]):
+        buckets = stored + [f"{version}_{number}" for number in range(MODEL_BUCKETS)]
+        processes = rows.select(*table.key)
+    else:
+        rows = materialize(rows)
+        processes = measured(rows.select(*table.key))
+        buckets = table.partitions_of(processes)
+    # All stored processes prepare alike, so any one bucket speaks for them.
+    if stored and not all(map(recipe.prepares_like, recipes_of(table.read(stored[:1])))):
+        staying = table.read(stored).join(processes, "series_id", "anti")
+        _require_one_preparation(version, recipe, recipes_of(staying))
+    table.replace_groups(processes, rows, buckets)
 
 
 def publish_models(
@@ -143,8 +157,8 @@ def with_recipe(models: DataFrame, recipe: Recipe) -> DataFrame:
     return models.withColumn("recipe", F.lit(recipe.to_json()))
 
 
-def _recipes(models: DataFrame) -> list[Recipe]:
-    """At most one for each time that the version was published."""
+def recipes_of(models: DataFrame) -> list[Recipe]:
+    """The distinct recipes: at most one for each fit, of however many processes."""
     texts = models.select("recipe").distinct().collect()
     return [Recipe.from_json(text) for (text,) in sorted(texts)]
 

@@ -10,6 +10,7 @@ class Layout(NamedTuple):
     schema: str
     key: tuple[str, ...] = ()
     partition: str = UNPARTITIONED
+    order: tuple[str, ...] = ()
 
 
 # Tables of hours need only a schema: `HourlyTable` keys and partitions them.
@@ -21,6 +22,15 @@ STREAMED_FORECASTS = """series_id STRING, ts TIMESTAMP_NTZ, origin TIMESTAMP_NTZ
     fact_day_before DOUBLE, predict DOUBLE"""
 VERDICTS = "series_id STRING, ts TIMESTAMP_NTZ, fact DOUBLE, verdict STRING, fact_clean DOUBLE"
 
+# Counted operations of retired days, by day and run. Their order lets a reader skip other hours.
+
+COUNTED_KEY = "series_id STRING, ts TIMESTAMP_NTZ, event_id BIGINT, hour INT"
+RETIRED_KEYS = Layout(
+    f"{COUNTED_KEY}, run BIGINT",
+    partition="string(date_from_unix_date(int(floor(hour / 24)))) || '_' || string(run)",
+    order=("hour", "series_id", "ts"),
+)
+
 # A month of days is about as large as a day of hours.
 
 DAILY_SCORES = Layout(
@@ -74,15 +84,22 @@ _PROFILE_GROUP = f"""{_CALENDAR}, fact_count BIGINT, fact_mean DOUBLE, fact_medi
     fact_q1 DOUBLE, fact_q99 DOUBLE"""
 
 
-def _versioned(columns: str, *key: str) -> Layout:
-    return Layout(f"version DATE, series_id STRING, {columns}", key, "CAST(version AS STRING)")
+def _versioned(columns: str) -> Layout:
+    return Layout(f"version DATE, series_id STRING, {columns}", (), "CAST(version AS STRING)")
 
 
-PROFILES = _versioned(_PROFILE_GROUP)
-MODELS = _versioned(
-    f"{_BOXCOX}, {_TREES}, profile ARRAY<STRUCT<{_PROFILE_GROUP}>>", "version", "series_id"
+# A version's models are dealt into buckets by process, so that republishing one rewrites only its
+# bucket. Stored versions depend on this number.
+MODEL_BUCKETS = 64
+
+MODELS = Layout(
+    _versioned(f"{_BOXCOX}, {_TREES}, profile ARRAY<STRUCT<{_PROFILE_GROUP}>>").schema,
+    ("version", "series_id"),
+    f"string(version) || '_' || string(pmod(xxhash64(series_id), {MODEL_BUCKETS}))",
 )
+PROFILES = _versioned(_PROFILE_GROUP)
 RAW_MODELS = Layout(f"series_id STRING, {_TREES}", ("series_id",))
+BAND_MODELS = Layout(f"series_id STRING, level DOUBLE, {_TREES}", ("series_id", "level"))
 TRAINING_PARAMETERS = _versioned(_BOXCOX)
 TRAINING_SETS = _versioned(
     f"""origin TIMESTAMP_NTZ, split STRING, {_CALENDAR}, rolling_mean DOUBLE, rolling_std DOUBLE,

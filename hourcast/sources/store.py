@@ -27,6 +27,8 @@ class Store:
         self.streamed_sums = hourly("streamed_sums", layout.STREAMED_SUMS)
         self.streamed_forecasts = hourly("streamed_forecasts", layout.STREAMED_FORECASTS)
         self.verdicts = hourly("verdicts", layout.VERDICTS)
+        self.retired_count_keys = table("retired_count_keys", layout.RETIRED_KEYS)
+        self.retired_fact_keys = table("retired_fact_keys", layout.RETIRED_KEYS)
         self.daily_scores = table("daily_scores", layout.DAILY_SCORES)
 
         self.model_trials = table("model_trials", layout.MODEL_TRIALS)
@@ -38,6 +40,7 @@ class Store:
         self.profiles = table("profiles", layout.PROFILES)
         self.models = table("models", layout.MODELS)
         self.raw_models = table("raw_models", layout.RAW_MODELS)
+        self.band_models = table("band_models", layout.BAND_MODELS)
         self.training_sets = table("training_sets", layout.TRAINING_SETS)
         self.training_profiles = table("training_profiles", layout.PROFILES)
         self.training_parameters = table("training_parameters", layout.TRAINING_PARAMETERS)

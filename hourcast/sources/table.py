@@ -41,7 +41,8 @@ class Table:
     """A Parquet table with a declared schema, a key and a partitioning.
 
     `partition` is a SQL expression over key columns, whose values are safe as folder names.
-    Every write conforms its rows to the schema: further columns are ignored.
+    Every write conforms its rows to the schema: further columns are ignored. Each file is sorted by
+    the columns in `order`.
     """
 
     def __init__(
@@ -51,9 +52,10 @@ class Table:
         schema: str,
         key: Sequence[str] = (),
         partition: str = UNPARTITIONED,
+        order: Sequence[str] = (),
     ) -> None:
         self.spark, self.path, self.schema, self.key = spark, path, schema, key
-        self._partition = partition
+        self._partition, self._order = partition, order
 
     def partitions(self) -> list[str]:
         return sorted(self._current()[1])
@@ -92,10 +94,13 @@ class Table:
         stored = self._scan(folders, self.partitions_of(updates))
         return merge.preview_merge(stored, updates, self.key, insert)
 
-    def replace_groups(self, groups: DataFrame, rows: DataFrame) -> None:
+    def replace_groups(
+        self, groups: DataFrame, rows: DataFrame, partitions: Collection[str] | None = None
+    ) -> None:
         """Remove the rows of each of `groups`, then add `rows`, which belong to those groups."""
         folders = self._current()[1]
-        partitions = self.partitions_of(groups) if folders else None
+        if partitions is None and folders:
+            partitions = self.partitions_of(groups)
         stored = self._scan(folders, partitions)
         replaced = merge.replace_groups(stored, groups, self._conform(rows))
         self._write(replaced, folders, partitions)
@@ -139,9 +144,12 @@ class Table:
     ) -> None:
         folder = uuid.uuid4().hex
         labelled = self._conform(rows).withColumn("part", F.expr(self._partition))
-        if self._partition != UNPARTITIONED and (partitions is None or len(partitions) > 1):
+        has_many = self._partition != UNPARTITIONED and (partitions is None or len(partitions) > 1)
+        if has_many or self._order:
             # Few files per partition, while a large partition still spreads over many tasks.
             labelled = labelled.hint("rebalance", "part")
+        if self._order:
+            labelled = labelled.sortWithinPartitions("part", *self._order)
         # A model is one row of up to megabytes, so sizes must be checked from the first rows on.
         writer = labelled.write.option("parquet.page.size.row.check.min", 2)
         writer.partitionBy("part").parquet(f"{self.path}/{folder}")

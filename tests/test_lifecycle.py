@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from hourcast.functions.clock import Period
 from hourcast.plans import cycle, training, tuning
-from hourcast.plans.artifacts import Artifacts, publish_models
+from hourcast.plans.artifacts import Artifacts, publish, publish_models
 from hourcast.plans.backtest import monthly_backtest
 from hourcast.plans.forecasting import backcast, forecast_next_day, rebuild_forecasts
 from hourcast.plans.release import retrain
 from hourcast.settings import Boosting, ForecastShape, OutlierRule, Recipe, SearchGrid
 from hourcast.sources.files import Folder
 from hourcast.sources.store import Store
+from hourcast.sources.table import Table
 from tests.support import (
     at,
     business_volumes,
@@ -205,6 +206,34 @@ def test_retraining_a_process_leaves_the_others_and_a_stop_mixes_nothing(
         retrain(series, chosen, calendar, store, VERSION, replace(RECIPE, clean=False))
 
 
+def stand_ins(spark, n_processes, iterations):
+    """Made-up rows in place of fitted artifacts."""
+    rows = spark.range(n_processes).selectExpr("string(id) AS series_id")
+    return rows.withColumns({"iterations": F.lit(iterations), "recipe": F.lit(RECIPE.to_json())})
+
+
+def test_republishing_one_process_reads_and_rewrites_one_bucket(spark, store, plans):
+    for version in (date(2024, 2, 1), VERSION):
+        publish(stand_ins(spark, 1000, 1), store, version, RECIPE)
+    before = set(store.models.read().inputFiles())
+    publish(stand_ins(spark, 1, 2), store, VERSION, RECIPE)
+    after = set(store.models.read().inputFiles())
+    assert (len(before), len(before - after), len(store.models.superseded())) == (128, 1, 1)
+    assert spark.read.parquet(*after - before).count() < 30
+    assert "(1 paths)" in plans[-1] and "Exchange hashpartitioning" not in plans[-1]
+    models = Artifacts.load(store, VERSION).models
+    assert rows(models.groupBy("iterations").count()) == [(1, 999), (2, 1)]
+
+
+def test_a_version_stored_without_buckets_is_dealt_out_when_republished(spark, store):
+    whole = Table(spark, store.models.path, store.models.schema, partition="string(version)")
+    whole.overwrite(stand_ins(spark, 5, 1).withColumn("version", F.lit(VERSION)))
+    for iterations in (2, 3):
+        publish(stand_ins(spark, 2, iterations), store, VERSION, RECIPE)
+    assert VERSION.isoformat() not in store.models.partitions()
+    assert rows(Artifacts.load(store, VERSION).models, "iterations") == [(1,)] * 3 + [(3,)] * 2
+
+
 def test_forecasts_are_rebuilt_by_their_own_months_version(inputs, store):
     series, calendar = inputs.series(), inputs.calendar()
     period, replays = Period(at("2024-02-27"), at("2024-03-03")), []
@@ -223,16 +252,21 @@ def test_forecasts_are_rebuilt_by_their_own_months_version(inputs, store):
     assert failures(store, "subject", "detail") == [("young", "no model of version 2024-02-01")]
 
 
-def test_a_search_reports_forecasts_that_it_could_not_score(inputs, store, monkeypatch):
+@pytest.mark.parametrize("days, n_days", [("origin = '2024-02-05'", 1), ("split = 'test'", 29)])
+def test_a_search_reports_forecasts_that_it_could_not_score(
+    inputs, store, monkeypatch, days, n_days
+):
     def overshooting(forecasts, rounding):
-        undefined = "IF(origin = '2024-02-05', array_repeat(double(NULL), 24), predictions)"
+        undefined = f"IF({days}, array_repeat(double(NULL), 24), predictions)"
         return with_volumes(forecasts, rounding).withColumn("predictions", F.expr(undefined))
 
     with_volumes, sales = training.with_volumes, inputs.config().where("series_id = 'sales'")
     monkeypatch.setattr(training, "with_volumes", overshooting)
-    tuning.tune(inputs.series(), sales, inputs.calendar(), store, VERSION, GRID, RECIPE)
+    trials = tuning.tune(inputs.series(), sales, inputs.calendar(), store, VERSION, GRID, RECIPE)
+    outcomes = trials.selectExpr("status", "mape_train IS NULL", "mape_test IS NULL")
+    assert rows(outcomes) == [("ok", False, n_days == 29)] * 4
     assert rows(store.job_status.read(), "status", "detail") == [
-        ("ok", "forecasts with undefined hours, not scored: 4")
+        ("ok", f"forecasts with undefined hours, not scored: {4 * n_days}")
     ]
 
 
