@@ -75,6 +75,11 @@ class OperationFilter:
         spark, actions = self.lookups[0].table.sparkSession, (one.frozen for one in self.lookups)
         return replace(self, lookups=concurrently(spark, *actions))
 
+    @property
+    def is_broadcast(self) -> bool:
+        """Whether all lookups have been measured, and found small enough to broadcast."""
+        return all(lookup.fits for lookup in self.lookups)
+
     def candidates(self, operations: DataFrame) -> DataFrame:
         """The rows of a table or stream that have a time, and a code that some process counts."""
         return operations.where(F.col("ts").isNotNull() & F.col("code").isin(*self.codes))

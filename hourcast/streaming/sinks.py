@@ -9,6 +9,10 @@ from hourcast.session import materialize
 from hourcast.sources.store import Store
 
 
+def progress_folder(store: Store, name: str) -> str:
+    return f"{store.root}/progress/{name}"
+
+
 def apply_batches(
     stream: DataFrame,
     store: Store,
@@ -16,6 +20,7 @@ def apply_batches(
     apply: Callable[[DataFrame, int], None],
     every: str | None,
     reduce: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    mode: str = "append",
 ) -> StreamingQuery:
     """Compute each batch once, through `reduce`, and hand it to `apply` unless it is empty.
 
@@ -27,6 +32,6 @@ def apply_batches(
         if not rows.isEmpty():
             apply(rows, batch_id)
 
-    writer = stream.writeStream.option("checkpointLocation", f"{store.root}/progress/{name}")
+    writer = stream.writeStream.option("checkpointLocation", progress_folder(store, name))
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.foreachBatch(on_batch).start()
+    return writer.outputMode(mode).foreachBatch(on_batch).start()

@@ -1,24 +1,16 @@
 """Hourly counts and sums that are revised as records arrive."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hourcast.functions.clock import EPOCH, HOUR
-from hourcast.operators.lookup import measured
-from hourcast.operators.operations import (
-    OPERATION_KEY,
-    OperationContext,
-    OperationFilter,
-    arrived_too_late,
-    local_hour,
-)
-from hourcast.operators.volumes import count_per_hour, metric_sums
+from hourcast.operators.operations import OperationContext, OperationFilter
+from hourcast.operators.volumes import metric_sums
 from hourcast.settings import LOOKBACK_HOURS
 from hourcast.sources.store import Store
-from hourcast.sources.table import HourlyTable
+from hourcast.streaming.counting import CountingStream
 from hourcast.streaming.sinks import apply_batches
 
 
@@ -28,14 +20,17 @@ def stream_counts(
     store: Store,
     every: str | None = None,
     lookback_hours: int = LOOKBACK_HOURS,
+    retire_before: date | None = None,
 ) -> StreamingQuery:
     """Keep `streamed_counts` at each hour's number of distinct operations so far.
 
     A row loaded more than `lookback_hours` after its hour began is ignored. Every other row counts,
-    however much later and in whatever order it is delivered.
+    however much later and in whatever order it is delivered. `retire_before` first moves the keys
+    of earlier days out of the stream's state, which changes no count, then or later.
     """
-    table = store.streamed_counts
-    return _count_into(table, "counts", operations, context, store, every, lookback_hours)
+    feed = operations, OperationFilter.of(context), lookback_hours
+    stream = CountingStream(*feed, store, "counts", store.streamed_counts, store.retired_count_keys)
+    return stream.start(every, retire_before)
 
 
 def stream_facts(
@@ -44,10 +39,12 @@ def stream_facts(
     store: Store,
     every: str | None = None,
     lookback_hours: int = LOOKBACK_HOURS,
+    retire_before: date | None = None,
 ) -> StreamingQuery:
     """Like `stream_counts`, into the facts of `hourly_series`. Its forecasts stay as they are."""
-    table = store.hourly_series
-    return _count_into(table, "facts", operations, context, store, every, lookback_hours)
+    feed = operations, OperationFilter.of(context), lookback_hours
+    stream = CountingStream(*feed, store, "facts", store.hourly_series, store.retired_fact_keys)
+    return stream.start(every, retire_before)
 
 
 def stream_sums(
@@ -77,42 +74,3 @@ def stream_sums(
 
     per_hour = partial(metric_sums, config=config)
     return apply_batches(samples, store, "sums", add, every, reduce=per_hour)
-
-
-def _count_into(
-    table: HourlyTable,
-    name: str,
-    operations: DataFrame,
-    context: OperationContext,
-    store: Store,
-    every: str | None,
-    lookback_hours: int,
-) -> StreamingQuery:
-    """Append each batch's keys to a ledger, and recount from it the hours that the batch touched.
-
-    Spark's own state would need a watermark, which drops the rows of a source that stalled. The
-    ledger is read by day and hour, so a batch never reads more than its own lookback. A replayed
-    batch only repeats keys, which are counted once. Each batch meets the lookups on its own, so a
-    parent or process that turns busy is spread over more tasks at once.
-    """
-    ledger, rules = f"{store.root}/ledgers/{name}", OperationFilter.of(context).frozen()
-
-    def keys_in_time(candidates: DataFrame) -> DataFrame:
-        rows = rules.qualifying(candidates).where(~arrived_too_late(lookback_hours))
-        return rows.select(*OPERATION_KEY, local_hour().alias("hour"))
-
-    def recount(batch: DataFrame, _: int) -> None:
-        by_day = batch.withColumn("day", F.floor(F.col("hour") / 24))
-        writer = by_day.sortWithinPartitions("day", "hour").write
-        writer.partitionBy("day").mode("append").parquet(ledger)
-
-        touched = measured(batch.select("series_id", "hour").distinct())
-        hours = [hour for (hour,) in touched.select("hour").distinct().collect()]
-        folders = {f"{ledger}/day={hour // 24}" for hour in hours}
-        seen = store.spark.read.schema(batch.schema).parquet(*folders)
-        keys = seen.where(F.col("hour").isin(hours)).join(touched, touched.columns, "left_semi")
-        days = {(EPOCH + hour * HOUR).date().isoformat() for hour in hours}
-        table.merge(count_per_hour(keys.distinct(), F.col("hour")), partitions=days)
-
-    arrivals = rules.candidates(operations)
-    return apply_batches(arrivals, store, name, recount, every, reduce=keys_in_time)

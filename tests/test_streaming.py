@@ -1,6 +1,7 @@
 """Every stream is stopped and started again between deliveries."""
 
 import uuid
+from collections import Counter
 from datetime import date
 
 import numpy as np
@@ -14,7 +15,7 @@ from hourcast.plans.forecasting import backcast
 from hourcast.settings import Boosting, OutlierRule, Recipe
 from hourcast.sources.inputs import read_stream
 from hourcast.sources.table import Table
-from hourcast.streaming import monitoring, volumes
+from hourcast.streaming import archive, monitoring, volumes
 from hourcast.streaming.incidents import stream_incidents
 from tests.support import (
     DAY,
@@ -22,6 +23,7 @@ from tests.support import (
     arrow_table,
     at,
     business_volumes,
+    configured,
     frame,
     hourly,
     rows,
@@ -40,9 +42,9 @@ def follow(spark, tmp_path):
         folder = tmp_path / table
         folder.mkdir()
 
-        def deliver(*data):
+        def deliver(*data, **options):
             pq.write_table(arrow_table(table, data), folder / f"{uuid.uuid4().hex}.parquet")
-            query = job(read_stream(spark, table, str(folder)), *arguments)
+            query = job(read_stream(spark, table, str(folder)), *arguments, **options)
             query.awaitTermination()
             return query
 
@@ -113,13 +115,72 @@ def test_a_stalled_source_loses_and_doubles_nothing(inputs, store, follow):
     assert [fact for _, _, fact in rows(store.streamed_counts.read())] == [2, 1, 1]
 
 
-def test_a_batch_reads_the_feed_once_and_the_ledger_by_hour(inputs, store, follow, plans):
+def test_a_batch_reads_the_feed_once_and_looks_up_only_its_own_keys(inputs, store, follow, plans):
     deliver = follow("operations", volumes.stream_counts, inputs.operation_context(), store)
-    query = deliver(operation(1, "2024-03-01 07:10", "2024-03-01 10:11"))
-    assert query._jsq.explainInternal(False).split("Initial Plan")[0].count("FileScan") == 1
-    (with_lookups,) = (plan for plan in plans if "loaded_at" in plan)
-    assert with_lookups.count("BroadcastHashJoin") == 2 and "FileScan" not in with_lookups
-    assert "(hour#" in plans[-1] and " = 474802)" in plans[-1]
+    busy_hour = [operation(i, "2024-03-01 07:10", "2024-03-01 10:11") for i in range(5002)]
+    deliver(*busy_hour[:5000])
+    plans.clear()
+    query = deliver(*busy_hour[-3:])
+    assert rows(store.streamed_counts.read(), "fact") == [(5002,)]
+
+    plan = query._jsq.explainInternal(False).split("Initial Plan")[0]
+    assert plan.count("FileScan") == 1 and plan.count("BroadcastHashJoin") == 2
+    assert not any("event_id" in written for written in plans if "FileScan" in written)
+    counts, keys = query.lastProgress["stateOperators"]
+    assert (counts["numRowsUpdated"], keys["numRowsUpdated"]) == (1, 2)
+    for effort in (counts["customMetrics"], keys["customMetrics"]):
+        assert 0 < effort["rocksdbGetCount"] < 10
+        assert effort["rocksdbTotalBytesReadThroughIterator"] == 0
+
+
+def test_retired_days_leave_the_state_and_stay_in_few_files(inputs, store, follow, monkeypatch):
+    def on_day(day, *ids):
+        return [operation(i, f"2024-03-{day:02} 07:10", f"2024-03-{day:02} 10:11") for i in ids]
+
+    def noting(table, partitions=None):
+        found = read(table, partitions)
+        files_read.append(len(found.inputFiles()) if table is store.retired_fact_keys else 0)
+        return found
+
+    files_read, read, delivered = [], Table.read, set()
+    monkeypatch.setattr(Table, "read", noting)
+    monkeypatch.setattr(archive, "MAX_RUNS", 3)
+    deliver = follow("operations", volumes.stream_facts, inputs.operation_context(), store)
+    for day in range(1, 11):
+        # A stalled source keeps adding to the first day, and repeats what it has sent before.
+        arriving = on_day(day, None, 0, 1) + on_day(1, None, day, day + 1, day + 1)
+        query = deliver(*arriving, retire_before=date(2024, 3, day - day % 3 or 1))
+        delivered.update(arriving)
+        # Three live days, and the late keys since the last retirement.
+        assert state_rows(query)[1] <= 3 * 3 + 5
+    assert max(files_read) == 3 and len(store.retired_fact_keys.partitions()) <= 7 + 3
+    expected = Counter(ts.day for _, _, ts, *_ in delivered)
+    assert dict(rows(store.hourly_series.read().selectExpr("day(ts)", "fact"))) == expected
+
+
+def test_a_batch_stopped_before_its_day_retires_is_counted_once(inputs, store, follow, request):
+    deliver = follow("operations", volumes.stream_counts, inputs.operation_context(), store)
+    arriving = [operation(i, "2024-03-01 07:10", "2024-03-01 10:11") for i in range(3)]
+    deliver(arriving[0], operation(0, "1969-12-01 00:00", "1969-12-01 00:00"))
+    with request.getfixturevalue("stop_after_next_merge"):
+        deliver(*arriving[:2], retire_before=date(2024, 1, 1))
+    assert state_rows(deliver(*arriving, retire_before=date(2024, 3, 2))) == [3, 3]
+    assert rows(store.streamed_counts.read(), "fact") == [(1,), (3,)]
+
+
+def test_lookups_may_outgrow_a_broadcast_between_runs(
+    spark, inputs, store, follow, stop_after_next_merge
+):
+    deliver = follow("operations", volumes.stream_counts, inputs.operation_context(), store)
+    arriving = [operation(i, "2024-03-01 07:10", "2024-03-01 10:11") for i in range(4)]
+    with stop_after_next_merge:
+        deliver(arriving[0])
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        deliver(*arriving[:2])
+        assert rows(store.streamed_counts.read(), "fact") == [(2,)]
+        deliver(*arriving[:3], retire_before=date(2024, 3, 2))
+    deliver(*arriving)
+    assert rows(store.streamed_counts.read(), "fact") == [(4,)]
 
 
 def test_a_replayed_batch_changes_no_fact(spark, inputs, store, follow, stop_after_next_merge):
