@@ -2,27 +2,30 @@
 
 Trees are symmetric: each level applies one test to all its nodes, which regularises well on the
 few hundred days that a process has. Each tree chooses among one random threshold per feature
-(Geurts et al., 2006) and ranks them on a one-dimensional sketch of the residuals (Iosipoi and
+(Geurts et al., 2006) and ranks them on a one-dimensional sketch of the loss's gradient (Iosipoi and
 Vakhrushev, 2022), so the search costs the same however many horizons there are. Every tree searches
-the residuals that the trees before it left, over all rows. Its leaves are fitted to the full
-residuals, so no tree can raise the training loss.
+the residuals that the trees before it left, and its leaves step towards the loss's own minimum over
+their rows. Only leaves that hold rows are kept, so a model's size follows its rows, not its depth.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
 
-MAX_DEPTH = 12
-LEAF_SHRINKAGE = 1.0
+from hourcast.settings import MAX_DEPTH, Boosting
 
-# How many trees times rows are evaluated in one step.
-PREDICTION_CELLS = 4_000
+# How many trees times rows are evaluated in one step, and how many leaves those trees may span.
+PREDICTION_CELLS, PREDICTION_LEAVES = 4_000, 1 << 20
 
 # Dropping smaller leaf values makes sums of leaves exact, and so independent of their order.
 SMALLEST_LEAF = 2.0**-26
 
+# Below this level most nodes are empty, and only the others are numbered.
+_DENSE_LEVELS = 8
+
 
 class Unfittable(ValueError):
     """These targets or settings admit no model."""
@@ -31,75 +34,106 @@ class Unfittable(ValueError):
 class Model(NamedTuple):
     """A prediction is `base` plus `scale` times the sum of one leaf from each tree.
 
-    Level `i` of a tree sets bit `i` of the leaf's number if its feature exceeds its threshold.
+    Level `i` of a tree sets bit `i` of the leaf's number if its feature exceeds its threshold, and
+    the higher bits count the trees. `leaves` are those of the ascending `leaf_numbers`; all others
+    are zero.
     """
 
     base: np.ndarray
     scale: float
     split_features: np.ndarray
     split_thresholds: np.ndarray
+    leaf_numbers: np.ndarray
     leaves: np.ndarray
 
     def predict(self, features: np.ndarray, stages: Sequence[int] = ()) -> np.ndarray:
         """Predictions by stage, row and horizon: after each number of trees, or after all."""
-        n_trees, n_leaves, horizons = self.leaves.shape
-        bits = 1 << np.arange(self.split_features.shape[1], dtype=np.int16)[:, None]
-        columns, leaves = np.ascontiguousarray(features.T), self.leaves.reshape(-1, horizons)
-        ends, step = stages or [n_trees], max(PREDICTION_CELLS // len(features), 1)
-        totals = np.zeros((len(ends), len(features), horizons))
+        n_trees, depth = self.split_features.shape
+        columns, leaves = np.ascontiguousarray(features.T), np.insert(self.leaves, 0, 0, axis=0)
+        step = max(min(PREDICTION_CELLS // len(features), PREDICTION_LEAVES >> depth), 1)
+        ends = stages or [n_trees]
+        totals = np.zeros((len(ends), len(features), len(self.base)))
         for total, first, end in zip(totals, [0, *ends], ends):
             for start in range(first, end, step):
-                trees = np.arange(start, min(start + step, end))
-                passed = columns[self.split_features[trees]] > self.split_thresholds[trees, :, None]
-                numbers = (passed * bits).sum(axis=1, dtype=np.int16) + trees[:, None] * n_leaves
-                total += leaves.take(numbers, axis=0).sum(axis=0, dtype=float)
+                reached = self._reached(columns, start, min(start + step, end))
+                total += leaves.take(reached, axis=0).sum(axis=0, dtype=float)
         return self.base + self.scale * totals.cumsum(axis=0)
 
+    def _reached(self, columns: np.ndarray, start: int, stop: int) -> np.ndarray:
+        """By tree and row, the place from 1 on of its leaf among `leaves`, or 0 for an empty one.
+        """
+        depth, trees = self.split_features.shape[1], slice(start, stop)
+        passed = columns[self.split_features[trees]] > self.split_thresholds[trees, :, None]
+        bits = 1 << np.arange(depth, dtype=np.uint16)[:, None]
+        numbers = (passed * bits).sum(axis=1, dtype=np.uint16)
+        low, high = self.leaf_numbers.searchsorted([start << depth, stop << depth])
+        places = np.zeros(stop - start << depth, np.intp)
+        places[self.leaf_numbers[low:high] - (start << depth)] = np.arange(low + 1, high + 1)
+        return places[numbers + (np.arange(stop - start) << depth)[:, None]]
+
 
 def boost(
-    features: np.ndarray,
-    targets: np.ndarray,
-    depth: int,
-    stages: Sequence[int],
-    learning_rate: float,
-    seed: int,
+    features: np.ndarray, targets: np.ndarray, settings: Boosting, stages: Sequence[int] = ()
 ) -> Iterator[Model]:
-    """Yield the model as it stands after each of an ascending sequence of numbers of trees."""
-    base = targets[0] + (targets - targets[0]).mean(axis=0)
-    scale = float(np.abs(targets - base).max())
-    if not (np.isfinite(scale) and 1 <= depth <= MAX_DEPTH):
+    """Yield the finished model, or the model after each of some ascending numbers of trees."""
+    offsets, level, depth = targets - targets[0], settings.level, settings.tree_depth
+    if not (np.isfinite(offsets).all() and 1 <= depth <= MAX_DEPTH):
         raise Unfittable(f"targets must be finite and the depth between 1 and {MAX_DEPTH}")
-    trees = _grow(features, (targets - base) / (scale or 1.0), depth, learning_rate, seed)
+    base = targets[0] + (offsets.mean(axis=0) if level is None else np.quantile(offsets, level, 0))
+    scale = float(np.abs(targets - base).max())
+    if not np.isfinite(scale):
+        raise Unfittable("the targets are too far apart")
+    trees = _grow(features, (targets - base) / (scale or 1.0), settings)
     grown = [next(trees)]
-    for stage in stages:
+    for stage in (max(stage, 0) for stage in stages or [settings.iterations]):
         grown.extend(islice(trees, max(stage - len(grown), 0)))
-        chosen, thresholds, leaves = (np.array(part)[: max(stage, 0)] for part in zip(*grown))
-        yield Model(base, scale, chosen, thresholds, leaves * (np.abs(leaves) >= SMALLEST_LEAF))
-
-
-def _grow(
-    features: np.ndarray, residuals: np.ndarray, depth: int, learning_rate: float, seed: int
-) -> Iterator[tuple]:
-    """Yield the features, thresholds and leaves of one tree after another, using up `residuals`."""
-    columns, horizons = np.arange(features.shape[1]), residuals.shape[1]
-    random = np.random.default_rng(seed)
+        chosen, thresholds, numbers, leaves = zip(*grown)
+        tree_of_leaf = np.arange(len(grown)).repeat(list(map(len, numbers)))
+        numbers, leaves = np.concatenate(numbers) + (tree_of_leaf << depth), np.concatenate(leaves)
+        leaves *= np.abs(leaves) >= SMALLEST_LEAF
+        used = leaves.any(axis=1) & (tree_of_leaf < stage)
+        splits = np.array(chosen)[:stage], np.array(thresholds)[:stage]
+        yield Model(base, scale, *splits, numbers[used], leaves[used])
+
+
+def _grow(features: np.ndarray, residuals: np.ndarray, settings: Boosting) -> Iterator[tuple]:
+    """Yield the tests, leaf numbers and leaves of one tree after another, using up `residuals`."""
+    (n_rows, n_features), horizons, level = features.shape, residuals.shape[1], settings.level
+    columns, random = np.arange(n_features), np.random.default_rng(settings.seed)
     ordered = np.sort(features, axis=0)
     below_maximum = np.maximum((ordered < ordered[-1]).sum(axis=0), 1)
-    cells = np.arange(horizons << depth).reshape(-1, horizons)
+    cells = np.arange(horizons * max(n_rows, 1 << _DENSE_LEVELS)).reshape(-1, horizons)
+    # Keeps the quotients of empty nodes defined.
+    shrinkage = max(settings.leaf_shrinkage, 1e-9)
     while True:
-        thresholds = ordered[(random.random(len(columns)) * below_maximum).astype(int), columns]
-        sketch = residuals.dot(residuals.dot(random.standard_normal(horizons)).dot(residuals))
-        chosen, leaf_of_row = _choose_tests(features > thresholds, sketch, depth)
-
-        sums = np.bincount(cells.take(leaf_of_row, axis=0).ravel(), residuals.ravel(), cells.size)
-        steps = learning_rate / (np.bincount(leaf_of_row, minlength=len(cells)) + LEAF_SHRINKAGE)
-        leaves = sums.reshape(cells.shape) * steps[:, None]
+        thresholds = ordered[(random.random(n_features) * below_maximum).astype(int), columns]
+        rows = _drawn(random, n_rows, settings.row_share)
+        offered = _drawn(random, n_features, settings.feature_share)
+        passed, seen = features > thresholds, residuals[rows]
+        slopes = seen if level is None else (seen > 0) * level - (seen < 0) * (1 - level)
+        sketch = slopes.dot(slopes.dot(random.standard_normal(horizons)).dot(slopes))
+        tests = _choose_tests(passed[rows][:, offered], sketch, settings.tree_depth, shrinkage)
+        chosen = columns[offered][tests]
+        numbers, leaf_of_row = _leaves_reached(passed, chosen)
+
+        sizes = np.bincount(leaf_of_row[rows], minlength=len(numbers))
+        if level is None:
+            in_cell = cells.take(leaf_of_row[rows], axis=0).ravel()
+            sums = np.bincount(in_cell, seen.ravel(), len(sizes) * horizons).reshape(-1, horizons)
+        else:
+            sums = _quantiles(seen, leaf_of_row[rows], sizes, level) * sizes[:, None]
+        steps = settings.learning_rate * (sizes >= settings.min_leaf_rows) / (sizes + shrinkage)
+        leaves = sums * steps[:, None]
         residuals -= leaves.take(leaf_of_row, axis=0)
-        yield chosen, thresholds[chosen], leaves.astype(np.float32)
+        yield chosen, thresholds[chosen], numbers, leaves.astype(np.float32)
+
+
+def _drawn(random: np.random.Generator, total: int, share: float) -> np.ndarray | slice:
+    return slice(None) if share == 1 else random.permutation(total)[: math.ceil(share * total)]
 
 
-def _choose_tests(passed: np.ndarray, sketch: np.ndarray, depth: int) -> tuple:
-    """Pick a tree's tests greedily, from a histogram per level. Returns them and each row's leaf.
+def _choose_tests(passed: np.ndarray, sketch: np.ndarray, depth: int, shrinkage: float) -> list:
+    """Pick a tree's tests greedily, from a histogram per level.
 
     A row weighs 1 plus its sketch, scaled so that all rows' sketches stay below a half. One
     histogram then holds both a child's number of rows and, as the fraction, their sum.
@@ -107,13 +141,37 @@ def _choose_tests(passed: np.ndarray, sketch: np.ndarray, depth: int) -> tuple:
     n_features = passed.shape[1]
     weights = (1 + sketch / (4 * np.abs(sketch).sum() or 1)).repeat(n_features)
     children = passed * n_features + np.arange(n_features)
-    chosen = np.empty(depth, np.int32)
-    for level in range(depth):
-        n_children = 2 * n_features << level
+    chosen, n_children = [], 2 * n_features
+    while True:
         sums = np.bincount(children.ravel(), weights, n_children)
         counts = np.rint(sums)
         sums -= counts
-        gains = (sums * sums / (counts + LEAF_SHRINKAGE)).reshape(-1, n_features)
-        chosen[level] = best = np.add.reduce(gains).argmax()
-        children += passed[:, best, None] * n_children
-    return chosen, children[:, 0] // (2 * n_features)
+        gains = (sums * sums / (counts + shrinkage)).reshape(-1, n_features)
+        chosen.append(np.add.reduce(gains).argmax())
+        if len(chosen) == depth:
+            return chosen
+        children += passed[:, chosen[-1], None] * n_children
+        n_children *= 2
+        if len(chosen) > _DENSE_LEVELS:
+            nodes, node_of_row = _leaves_reached(passed, chosen)
+            children = children % (2 * n_features) + 2 * n_features * node_of_row[:, None]
+            n_children = 2 * n_features * len(nodes)
+
+
+def _leaves_reached(passed: np.ndarray, chosen: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+    """Ascending leaf numbers, among them all that hold a row, and each row's place in them."""
+    numbers = passed.take(chosen, axis=1).dot(1 << np.arange(len(chosen)))
+    if len(chosen) > _DENSE_LEVELS:
+        return np.unique(numbers, return_inverse=True)
+    return np.arange(1 << len(chosen)), numbers
+
+
+def _quantiles(
+    residuals: np.ndarray, leaf_of_row: np.ndarray, sizes: np.ndarray, level: float
+) -> np.ndarray:
+    """By leaf and horizon, the residual with the least quantile loss. Arbitrary for empty leaves.
+    """
+    by_value = residuals.argsort(axis=0)
+    by_leaf = leaf_of_row.astype(np.uint16)[by_value].argsort(axis=0, kind="stable")
+    ranks = sizes.cumsum() - sizes + np.ceil(level * sizes).astype(int) - 1
+    return np.take_along_axis(residuals, np.take_along_axis(by_value, by_leaf[ranks], 0), 0)

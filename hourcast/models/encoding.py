@@ -23,7 +23,8 @@ MODEL_COLUMNS = pa.schema(
 
 def model_to_row(model: Model) -> dict:
     iterations, depth = model.split_features.shape
-    is_used = model.leaves.any(axis=2)
+    bitmap = np.zeros(-(-iterations * 2**depth // 8), np.uint8)
+    np.add.at(bitmap, model.leaf_numbers >> 3, (128 >> model.leaf_numbers % 8).astype(np.uint8))
     return {
         "tree_depth": depth,
         "iterations": iterations,
@@ -31,22 +32,23 @@ def model_to_row(model: Model) -> dict:
         "scale": model.scale,
         "split_features": model.split_features.ravel(),
         "split_thresholds": model.split_thresholds.ravel(),
-        "leaf_bitmap": np.packbits(is_used).tobytes(),
-        "leaf_values": model.leaves[is_used].astype("<f4").tobytes(),
+        "leaf_bitmap": bitmap.tobytes(),
+        "leaf_values": model.leaves.astype("<f4").tobytes(),
     }
 
 
 def model_from_row(row: dict) -> Model:
     iterations, depth, horizons = row["iterations"], row["tree_depth"], len(row["base"])
-    used = np.flatnonzero(np.unpackbits(np.frombuffer(row["leaf_bitmap"], np.uint8)))
-    leaves = np.zeros((iterations * 2**depth, horizons), np.float32)
-    leaves[used] = np.frombuffer(row["leaf_values"], "<f4").reshape(-1, horizons)
+    bitmap = np.frombuffer(row["leaf_bitmap"], np.uint8)
+    filled = np.flatnonzero(bitmap)
+    places, bits = np.divmod(np.flatnonzero(np.unpackbits(bitmap[filled])), 8)
     return Model(
         np.array(row["base"]),
         row["scale"],
         np.reshape(row["split_features"], (iterations, depth)),
         np.reshape(row["split_thresholds"], (iterations, depth)),
-        leaves.reshape(iterations, 2**depth, horizons),
+        8 * filled[places] + bits,
+        np.frombuffer(row["leaf_values"], "<f4").reshape(-1, horizons),
     )
 
 

@@ -8,6 +8,7 @@ of its series. Even ten years of hourly origins take only about 40 MB.
 import logging
 import time
 from collections.abc import Iterator, Sequence
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -161,9 +162,9 @@ def _boost(
     if not len(rows):
         return
     features, targets = as_matrix(rows["features"]), as_matrix(rows["targets"])
-    depth, lengths = rows["tree_depth"][0].as_py(), stages or [rows["iterations"][0].as_py()]
+    own = {name: rows[name][0].as_py() for name in ("tree_depth", "iterations")}
     try:
-        yield from boost(features, targets, depth, lengths, boosting.learning_rate, boosting.seed)
+        yield from boost(features, targets, replace(boosting, **own), stages)
     except Unfittable as error:
         (series,) = rows.select(keys).slice(0, 1).to_pylist()
         logging.getLogger("hourcast").warning("no model for %s: %s", series, error)
@@ -173,11 +174,12 @@ def _predicted(
     rows: pa.Table, labels: Sequence[str], model: Model, stages: Sequence[int] = ()
 ) -> pa.Table:
     """The `labels` of the rows with the model's prediction, once per stage."""
+    stages = stages or [len(model.split_features)]
     by_stage = model.predict(as_matrix(rows["features"]), stages)
     return (
         pa.concat_tables([rows.select(labels)] * len(by_stage))
         .append_column("predictions", as_lists(np.concatenate(by_stage)))
-        .append_column("iterations", pa.array(np.repeat(stages or [len(model.leaves)], len(rows))))
+        .append_column("iterations", pa.array(np.repeat(stages, len(rows))))
     )
 
 

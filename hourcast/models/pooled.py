@@ -7,23 +7,18 @@ feature, which lets a single-output learner predict a whole day.
 
 import math
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourcast.functions.numeric import array_mean, to_count
+from hourcast.models.binned_trees import BinnedTrees
 from hourcast.operators.series import flatten_horizons
-from hourcast.session import materialize
 from hourcast.settings import Boosting
 
-POOLED_BOOSTING = Boosting(tree_depth=8, iterations=5, learning_rate=0.3)
+POOLED_BOOSTING = Boosting(tree_depth=8, iterations=5, learning_rate=0.3, min_leaf_rows=20)
 
-# Every level of every tree is a pass over all tasks, so they grow with the root of the data.
-_TASKS_PER_ROOT_OF_ORIGINS = 1 / 20
-
-# `_binned` gives fewer values than the first; the learner cannot square more than the second.
-_FEWEST_BINS, _MOST_BINS = 256, 46_340
+# About a million hours, which far outnumber the counts that a task sends on for a tree's level.
+ORIGINS_PER_TASK = 40_000
 
 _ORIGIN = ("series_id", "origin")
 _CALENDAR = ("weekend", "month", "weekday")
@@ -34,37 +29,27 @@ _STRETCHES = {"evening": (1, 4), "afternoon": (5, 6), "morning": (11, 7), "night
 _VOLUMES = ("level", "same_hour", "nearby_hours", *_STRETCHES)
 
 
-def fit_pooled(matrix: DataFrame, boosting: Boosting = POOLED_BOOSTING) -> GBTRegressionModel:
+def fit_pooled(matrix: DataFrame, boosting: Boosting = POOLED_BOOSTING) -> BinnedTrees:
     """Train on every row of a matrix of 24 lags and 24 horizons.
 
-    The learner takes its split candidates from as many rows as the square of `maxBins`. With
-    features binned beforehand, that can cover all rows at no cost, so no sample decides a split.
+    The number of rows decides only how many tasks share them, which the model does not depend on.
     """
     n_origins = matrix.count()
     if not n_origins:
         raise ValueError("no process has a complete day to train on")
-    # An arrangement that ignores the session keeps even the rounding of sums the same.
-    tasks = math.ceil(math.sqrt(n_origins) * _TASKS_PER_ROOT_OF_ORIGINS)
-    arranged = matrix.repartition(tasks, *_ORIGIN).sortWithinPartitions(*_ORIGIN)
-    label = "log1p(greatest(fact, 0)) - level AS label"
-    examples = materialize(_examples(arranged).selectExpr("features", label))
-    learner = GBTRegressor(
-        maxDepth=boosting.tree_depth,
-        maxIter=boosting.iterations,
-        stepSize=boosting.learning_rate,
-        seed=boosting.seed,
-        minInstancesPerNode=20,
-        maxBins=min(max(math.isqrt(24 * n_origins) + 1, _FEWEST_BINS), _MOST_BINS),
+    cores = matrix.sparkSession.sparkContext.defaultParallelism
+    dealt = matrix.repartition(max(math.ceil(n_origins / ORIGINS_PER_TASK), cores), *_ORIGIN)
+    examples = _examples(dealt).selectExpr(
+        "xxhash64(series_id, ts) AS lot", "bins", "log1p(greatest(fact, 0)) - level AS label"
     )
-    return learner.fit(_vectorized(examples))
+    return BinnedTrees.fit(examples, boosting)
 
 
-def predict_pooled(matrix: DataFrame, model: GBTRegressionModel) -> DataFrame:
+def predict_pooled(matrix: DataFrame, model: BinnedTrees) -> DataFrame:
     """One row per origin and hour, with its `fact` and a whole, non-negative `predict`."""
-    volume = to_count(F.expr("expm1(prediction + level)"))
-    return model.transform(_vectorized(_examples(matrix))).select(
-        "series_id", "ts", "fact", volume.alias("predict")
-    )
+    volume = F.expm1(model.predict(F.col("bins")) + F.col("level"))
+    hours = _examples(matrix).select("series_id", "ts", "fact", volume.alias("predict"))
+    return hours.withColumn("predict", to_count(F.col("predict")))
 
 
 def _summarised(matrix: DataFrame) -> DataFrame:
@@ -87,14 +72,10 @@ def _examples(matrix: DataFrame) -> DataFrame:
     hours = flatten_horizons(_summarised(matrix), keep, fact="targets").selectExpr(
         "*", f"{same} - level AS same_hour", f"{nearby} - level AS nearby_hours"
     )
-    features = F.array(*_CALENDAR, "horizon", *map(_binned, _VOLUMES))
-    return hours.select("series_id", "ts", "fact", "level", features.alias("features"))
+    bins = F.array(*_CALENDAR, "horizon", *map(_binned, _VOLUMES))
+    return hours.select("series_id", "ts", "fact", "level", bins.alias("bins"))
 
 
 def _binned(logarithm: str) -> Column:
-    """Fixed bins, about 0.01 wide near zero and a tenth of the value far from it."""
-    return F.rint(10 * F.asinh(8 * F.col(logarithm))) + 0.0
-
-
-def _vectorized(examples: DataFrame) -> DataFrame:
-    return examples.withColumn("features", array_to_vector(F.col("features")))
+    """Fewer than 200 fixed bins, about 0.01 wide near zero and a tenth of the value far from it."""
+    return F.rint(10 * F.asinh(8 * F.col(logarithm))).cast("int")

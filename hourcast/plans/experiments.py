@@ -3,12 +3,12 @@
 import logging
 from datetime import date
 
-from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourcast.functions.clock import instant
 from hourcast.functions.numeric import to_count
+from hourcast.models.binned_trees import BinnedTrees
 from hourcast.models.per_series import fit_and_predict, fit_models, predict
 from hourcast.models.pooled import POOLED_BOOSTING, fit_pooled, predict_pooled
 from hourcast.operators.features import supervised_matrix, with_split
@@ -100,8 +100,8 @@ def forecast_pooled(
         log.warning(problem)
         forecasts = facts.withColumn("predict", F.col("fact")).limit(0)
     else:
-        fit_pooled(training, boosting).save(model_path)
-        problem, forecasts = None, predict_pooled(test, GBTRegressionModel.load(model_path))
+        fit_pooled(training, boosting).save(store.spark, model_path)
+        problem, forecasts = None, predict_pooled(test, BinnedTrees.load(store.spark, model_path))
     model = store.spark.range(1).select(F.lit("pooled").alias("model"))
     store.report("train_pooled", split, model, F.lit(problem), subject="model")
     known = training.select("series_id", F.lit(False).alias("is_new")).distinct()

@@ -22,6 +22,11 @@ PROFILE_STATISTICS = ("count", "mean", *PROFILE_QUANTILES)
 # How long an hour keeps being revised by records that arrive late.
 LOOKBACK_HOURS = 24
 
+LOSSES = ("squared", "absolute", "quantile")
+
+# A leaf is named by 16 bits. Such a tree has a leaf for each day of 179 years.
+MAX_DEPTH = 16
+
 
 def _require_among(values: tuple, allowed: tuple, what: str) -> None:
     unknown = [value for value in values if value not in allowed]
@@ -91,12 +96,37 @@ class ForecastShape:
 
 @dataclass(frozen=True)
 class Boosting:
-    """Settings of the gradient-boosted trees."""
+    """Settings of the gradient-boosted trees.
+
+    The `loss` decides what is forecast: the mean (`squared`), the median (`absolute`), which spikes
+    do not move, or the given `quantile`. The rest guards against fitting noise. A leaf's step
+    shrinks as if it had `leaf_shrinkage` more rows without any error, and none is taken on fewer
+    than `min_leaf_rows`. Each tree draws its own `row_share` of the rows and `feature_share` of the
+    features.
+    """
 
     tree_depth: int = 6
     iterations: int = 100
     learning_rate: float = 0.03
     seed: int = 25
+    loss: str = "squared"
+    quantile: float = 0.5
+    leaf_shrinkage: float = 1.0
+    min_leaf_rows: int = 1
+    row_share: float = 1.0
+    feature_share: float = 1.0
+
+    def __post_init__(self) -> None:
+        _require_among((self.loss,), LOSSES, "loss")
+        if not (0 < self.quantile < 1 and 0 < self.row_share <= 1 and 0 < self.feature_share <= 1):
+            raise ValueError("the quantile and the shares must lie between 0 and 1")
+        if self.leaf_shrinkage < 0 or self.min_leaf_rows < 1:
+            raise ValueError("shrinkage cannot be negative, and a leaf needs a row")
+
+    @property
+    def level(self) -> float | None:
+        """The quantile that the loss aims at, or None for the mean."""
+        return {"absolute": 0.5, "quantile": self.quantile}.get(self.loss)
 
 
 @dataclass(frozen=True)

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from hourcast.functions.clock import instant
 from hourcast.kernels.boosting import boost
-from hourcast.models.encoding import model_from_row
+from hourcast.models import pooled
+from hourcast.models.binned_trees import BinnedTrees
+from hourcast.models.encoding import model_from_row, model_to_row
 from hourcast.models.per_series import fit_and_predict, fit_models, predict
 from hourcast.operators.features import feature_vector, supervised_matrix, with_split
 from hourcast.plans import experiments
@@ -54,14 +56,14 @@ def matrix(facts, calendar):
 
 
 @settings(max_examples=40, deadline=None, database=None, derandomize=True)
-@given(st.integers(1, 60), st.integers(1, 7), st.sampled_from([1e-9, 1, 1e40]), st.integers(0, 99))
+@given(st.integers(1, 60), st.integers(1, 16), st.sampled_from([1e-9, 1, 1e40]), st.integers(0, 99))
 def test_more_trees_never_raise_the_training_loss(n_rows, depth, size, seed):
     random = np.random.default_rng(seed)
     features = random.integers(0, 4, (n_rows, 5)) * 1.0
     targets = random.normal(size=(n_rows, 3)) * size
     losses = [
         np.sum((model.predict(features)[0] - targets) ** 2)
-        for model in boost(features, targets, depth, [0, 1, 13, 40], 0.3, seed)
+        for model in boost(features, targets, Boosting(depth, 40, 0.3, seed), [0, 1, 13, 40])
     ]
     assert losses[0] == pytest.approx(targets.var(axis=0).sum() * n_rows)
     assert np.all(np.diff(losses) <= 1e-9 * losses[0])
@@ -70,10 +72,42 @@ def test_more_trees_never_raise_the_training_loss(n_rows, depth, size, seed):
 def test_trees_learn_an_interaction():
     features = np.random.default_rng(0).integers(0, 2, (200, 6)) * 1.0
     targets = np.c_[features[:, 0] * features[:, 3], 1 - features[:, 1]] * 10
-    (model,) = boost(features, targets, 3, [150], 0.1, 25)
+    (model,) = boost(features, targets, Boosting(3, 150, 0.1))
     np.testing.assert_allclose(model.predict(features)[0], targets, atol=0.01)
 
 
+@pytest.mark.parametrize("loss, level", [("quantile", 0.1), ("absolute", 0.5), ("quantile", 0.9)])
+def test_a_quantile_loss_learns_each_groups_quantile_whatever_the_spikes(loss, level):
+    random = np.random.default_rng(0)
+    features = random.integers(0, 2, (2000, 3)) * 1.0
+    targets = random.random((2000, 2)) * (10 + 90 * features[:, :1])
+    targets[:5] = 1e6
+    (model,) = boost(features, targets, Boosting(2, 80, 0.1, loss=loss, quantile=level))
+    shares = model.predict(features)[0] / (10 + 90 * features[:, :1])
+    np.testing.assert_allclose(shares, level, atol=0.08)
+
+
+@pytest.mark.parametrize(
+    "restraint",
+    [{"leaf_shrinkage": 50}, {"min_leaf_rows": 40}, {"row_share": 0.3}, {"feature_share": 0.1}],
+)
+def test_each_restraint_fits_less_of_the_noise(restraint):
+    features, targets = np.random.default_rng(0).normal(size=(2, 200, 10))
+    free, restrained = (
+        np.square(next(boost(features, targets, settings)).predict(features) - targets).mean()
+        for settings in (BOOSTING, replace(BOOSTING, **restraint))
+    )
+    assert free < restrained < targets.var(axis=0).mean()
+
+
+def test_the_deepest_trees_hold_only_the_leaves_that_rows_reach():
+    features, targets = np.random.default_rng(0).normal(size=(2, 300, 24))
+    (model,) = boost(features, targets, Boosting(16, 20, 0.9))
+    assert len(model.leaves) <= 20 * 300
+    np.testing.assert_equal(model_from_row(model_to_row(model)), model)
+    np.testing.assert_allclose(model.predict(features)[0], targets, atol=0.05)
+
+
 def test_a_stage_a_lone_fit_and_a_stored_model_predict_the_same(matrix, store):
     columns = ("series_id", "origin", "predictions")
     lone = rows(fit_and_predict(matrix, SHAPE, BOOSTING, ["origin"]), *columns)
@@ -104,7 +138,7 @@ def test_a_very_long_series_has_one_model_equal_to_a_direct_fit(spark, store):
     (stored,) = store.raw_models.read().toArrow().to_pylist()
 
     origins = table_of(matrix.withColumn("features", feature_vector(SHAPE)), "origin")
-    (direct,) = boost(np.stack(origins.features), np.stack(origins.targets), 4, [37], 0.1, 25)
+    (direct,) = boost(np.stack(origins.features), np.stack(origins.targets), BOOSTING)
     assert stored["n_origins"] == days - 1
     np.testing.assert_equal(model_from_row(stored), direct)
 
@@ -112,7 +146,7 @@ def test_a_very_long_series_has_one_model_equal_to_a_direct_fit(spark, store):
 @pytest.mark.parametrize("n_rows", [8, 400, 5000])
 def test_each_tree_searches_what_the_one_before_left(n_rows):
     features = np.resize([[0.0, 0], [0, 1], [1, 0], [1, 1]], (n_rows, 2))
-    (model,) = boost(features, features @ [[10], [6]], 1, [2], 1.0, 25)
+    (model,) = boost(features, features @ [[10], [6]], Boosting(1, 2, 1.0))
     assert model.split_features.tolist() == [[0], [1]]
 
 
@@ -159,6 +193,14 @@ def test_the_pooled_model_serves_new_processes_and_ignores_the_session(
     assert failures(store) == []
 
 
+def test_the_pooled_models_tasks_grow_in_step_with_its_rows(matrix, monkeypatch):
+    monkeypatch.setattr(pooled, "ORIGINS_PER_TASK", 20)
+    monkeypatch.setattr(BinnedTrees, "fit", lambda *given: given)
+    examples, boosting = pooled.fit_pooled(matrix)
+    sizes = [n for (n,) in rows(examples.groupBy(F.spark_partition_id()).count(), "count")]
+    assert len(sizes) == 12 and max(sizes) < 2 * 20 * 24 and boosting == pooled.POOLED_BOOSTING
+
+
 def test_without_a_training_day_there_is_no_pooled_forecast(spark, calendar, store, tmp_path):
     young = frame(spark, FACTS, hourly("new", "2024-02-05", [-1, 2.5] * 12 + [7] * 24))
     forecasts = experiments.forecast_pooled(young, calendar, store, SPLIT, str(tmp_path / "model"))
