@@ -3,7 +3,8 @@
 import argparse
 import json
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from dataclasses import asdict
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from hourcast.models.pooled import POOLED_BOOSTING
 from hourcast.operators.incidents import recent_incidents, volume_impact
 from hourcast.operators.operations import OperationContext
 from hourcast.operators.series import of_processes, recorded_facts
-from hourcast.plans import artifacts, cycle, facts, forecasting, ingestion, training, tuning
+from hourcast.plans import artifacts, bands, cycle, facts, forecasting, ingestion, training, tuning
 from hourcast.plans.backtest import monthly_backtest
 from hourcast.plans.diagnostics import diagnose
 from hourcast.plans.experiments import forecast_pooled
@@ -86,6 +87,14 @@ class Run:
     def operation_feed(self) -> tuple[DataFrame, OperationContext]:
         return self.feed("operations"), self.inputs.operation_context()
 
+    def counting_times(self) -> tuple[str | None, int, date]:
+        retire_before = self.as_of.date() - timedelta(days=self.options.state_days)
+        return self.options.every, self.options.lookback_hours, retire_before
+
+    def boosting(self) -> Boosting:
+        given = vars(self.options)
+        return Boosting(**{name: given[name] for name in _LEARNER if name in given})
+
     def require_version_in_service(self) -> None:
         if self.version != month_start(self.as_of):
             raise SystemExit("a day is forecast by its own month's version; set --as-of instead")
@@ -117,6 +126,15 @@ def job(name: str, *options: Option) -> Callable[[Job], Job]:
     return register
 
 
+def learner(defaults: Boosting, without: Sequence[str] = ()) -> list[Option]:
+    """An option for each setting of the trees."""
+    return [
+        option(*_LEARNER[name], dest=name, type=type(value), default=value)
+        for name, value in asdict(defaults).items()
+        if name not in without
+    ]
+
+
 def _recipe_file(path: str) -> Recipe:
     return Recipe.from_json(Path(path).read_text())
 
@@ -136,6 +154,18 @@ def _month(text: str) -> date:
 _TIME = {"type": datetime.fromisoformat, "metavar": "TIME"}
 _DATE = {"type": date.fromisoformat, "metavar": "DATE"}
 _DATABASE = {"type": _database_file, "metavar": "FILE"}
+_LEARNER = {
+    "tree_depth": ("--depth", "depth of the trees"),
+    "iterations": ("--iterations", "number of trees"),
+    "learning_rate": ("--learning-rate", "step size"),
+    "seed": ("--seed", "seed of the learner"),
+    "loss": ("--loss", "squared, absolute or quantile"),
+    "quantile": ("--quantile", "level of the quantile loss"),
+    "leaf_shrinkage": ("--leaf-shrinkage", "rows without error added to each leaf"),
+    "min_leaf_rows": ("--min-leaf-rows", "fewest rows on which a leaf takes a step"),
+    "row_share": ("--row-share", "share of the rows that each tree sees"),
+    "feature_share": ("--feature-share", "share of the features that each tree sees"),
+}
 
 COMMON = (
     option("--inputs", "folder of input tables", required=True),
@@ -155,6 +185,7 @@ RECIPE = option("--recipe", "JSON file of model settings", type=_recipe_file, de
 HISTORY = option("--history-from", "train only on facts from this time on", **_TIME)
 SPLIT = option("--split", "first day of the test period; default: a month back", **_DATE)
 LOOKBACK = option("--lookback-hours", "hours still revised", type=int, default=LOOKBACK_HOURS)
+STATE_DAYS = option("--state-days", "retire older days from the state", type=int, default=2)
 HOLDOUT = option("--holdout-months", "length of the test period", type=int, default=1)
 STARTED_FROM = option("--started-from", "oldest outage to list; default: this year", **_TIME)
 DRY_RUN = option("--dry-run", "show the changes instead of making them", action="store_true")
@@ -286,6 +317,13 @@ def _backfill(run: Run) -> DataFrame:
     return facts.backfill_counts(run.inputs, run.store, run.options.first_day, run.options.last_day)
 
 
+@job("extract", *PERIOD)
+def _extract(run: Run) -> DataFrame:
+    """List the operations that count, newest first, by default those of the last 24 hours."""
+    period = run.period(Period.trailing(run.as_of, LOOKBACK_HOURS))
+    return facts.extract_operations(run.inputs, period)
+
+
 @job("audit")
 def _audit(run: Run) -> DataFrame:
     """Account for every raw operation and quarantine the rejected ones."""
@@ -369,16 +407,27 @@ def _prepare(run: Run) -> DataFrame:
     "train-pooled",
     SPLIT,
     option("--model", "new folder to save the model in", required=True),
-    option("--depth", "depth of the trees", type=int, default=POOLED_BOOSTING.tree_depth),
-    option("--iterations", "number of trees", type=int, default=POOLED_BOOSTING.iterations),
-    option("--learning-rate", "step size", type=float, default=POOLED_BOOSTING.learning_rate),
-    option("--seed", "seed of the learner", type=int, default=POOLED_BOOSTING.seed),
+    *learner(POOLED_BOOSTING),
 )
 def _train_pooled(run: Run) -> DataFrame:
     """Train one model for all processes and forecast the test days, also of new processes."""
     options, history, calendar = run.options, recorded_facts(run.series()), run.inputs.calendar()
-    boosting = Boosting(options.depth, options.iterations, options.learning_rate, options.seed)
-    return forecast_pooled(history, calendar, run.store, run.split(), options.model, boosting)
+    return forecast_pooled(history, calendar, run.store, run.split(), options.model, run.boosting())
+
+
+@job(
+    "train-bands",
+    SPLIT,
+    SCORES,
+    option("--levels", "quantiles to forecast", type=float, nargs="+", default=bands.LEVELS),
+    *learner(bands.BAND_BOOSTING, without=("loss", "quantile")),
+)
+def _train_bands(run: Run) -> DataFrame:
+    """Store models of each process's quantiles, and forecast a band for every hour."""
+    history, calendar = recorded_facts(run.series()), run.inputs.calendar()
+    levels = run.options.levels
+    hours = bands.forecast_bands(history, calendar, run.store, run.split(), levels, run.boosting())
+    return bands.band_scores(hours, levels) if run.options.scores else hours
 
 
 @job("backcast", SCORES, *PERIOD)
@@ -430,18 +479,18 @@ def _incident_impact(run: Run) -> DataFrame:
     return volume_impact(incidents, dependencies, run.series(), run.as_of)
 
 
-@job("stream-facts", *STREAM, LOOKBACK)
+@job("stream-facts", *STREAM, LOOKBACK, STATE_DAYS)
 def _stream_facts(run: Run) -> None:
     """Count arriving operations into the stored facts."""
-    timing = run.options.every, run.options.lookback_hours
-    volumes.stream_facts(*run.operation_feed(), run.store, *timing).awaitTermination()
+    query = volumes.stream_facts(*run.operation_feed(), run.store, *run.counting_times())
+    query.awaitTermination()
 
 
-@job("stream-counts", *STREAM, LOOKBACK)
+@job("stream-counts", *STREAM, LOOKBACK, STATE_DAYS)
 def _stream_counts(run: Run) -> None:
     """Count arriving operations into a table of their own."""
-    timing = run.options.every, run.options.lookback_hours
-    volumes.stream_counts(*run.operation_feed(), run.store, *timing).awaitTermination()
+    query = volumes.stream_counts(*run.operation_feed(), run.store, *run.counting_times())
+    query.awaitTermination()
 
 
 @job("stream-sums", *STREAM)
@@ -515,11 +564,17 @@ def _export(run: Run) -> None:
     merge_into(rows, options.database, options.database_table, table.key, not options.update_only)
 
 
-@job("export-changes", *PERIOD, *IN_DATABASE)
+@job(
+    "export-changes",
+    option("--number", "this export's number; default: one more than the table's", type=int),
+    *PERIOD,
+    *IN_DATABASE,
+)
 def _export_changes(run: Run) -> DataFrame:
     """Write only new and changed hours to a database table, by default of the running month."""
     options, period = run.options, run.period(Period.month(run.version))
-    return export_changed_hours(run.store, options.database, options.database_table, period)
+    target = options.database, options.database_table
+    return export_changed_hours(run.store, *target, period, options.number)
 
 
 @job(

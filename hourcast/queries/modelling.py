@@ -12,7 +12,7 @@ from hourcast.operators.merge import preview_merge
 from hourcast.operators.metrics import METRICS, badly_forecast
 from hourcast.operators.series import of_processes
 from hourcast.operators.trials import SETTINGS, best_trials, plan_versions
-from hourcast.plans import backtest, cycle, experiments, forecasting, training, tuning
+from hourcast.plans import backtest, bands, cycle, experiments, forecasting, training, tuning
 from hourcast.plans.artifacts import Artifacts
 from hourcast.plans.release import release, retrain
 from hourcast.queries.features import CATEGORIES
@@ -213,6 +213,19 @@ def pooled_forecaster(spark: SparkSession, data_dir: str, as_of: datetime = AS_O
     return experiments.forecast_pooled(facts, calendar, store, data.last_month, model_path)
 
 
+def forecast_quantile_bands(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
+    """A low, middle and high forecast of every hour, from models trained before last month."""
+    data = Snapshot(spark, data_dir, as_of)
+    return bands.forecast_bands(data.facts(), data.calendar(), data.new_store(), data.last_month)
+
+
+def band_calibration(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """How often each process's facts stay below its low, middle and high forecast, and the loss."""
+    return bands.band_scores(forecast_quantile_bands(spark, data_dir, as_of))
+
+
 def _backcast(data: Snapshot) -> forecasting.Backcast:
     store = data.new_store()
     data.publish(store)

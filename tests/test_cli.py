@@ -4,9 +4,9 @@ import json
 import shutil
 
 import pytest
-from pyspark.ml.regression import GBTRegressionModel
 
 from hourcast.cli import JOBS, build_parser, main
+from hourcast.models.binned_trees import BinnedTrees
 from hourcast.queries.volumes import EXAMPLE_TEMPLATES
 from tests.support import at, embedded_database_url, rows, serial, workbook
 
@@ -100,11 +100,18 @@ def test_a_stream_does_not_start_without_its_version(hourcast, tmp_path):
         hourcast("stream-forecasts", "--feed", tmp_path, "--version", "2024-04-15")
 
 
-def test_the_pooled_model_is_saved_where_asked(hourcast, tmp_path):
+def test_the_pooled_model_is_saved_where_asked(spark, hourcast, tmp_path):
     settings = ["--split", "2024-03-01", "--iterations", 2, "--depth", 3]
     forecasts = hourcast("train-pooled", "--model", tmp_path / "model", *settings)
     assert rows(forecasts, "ts")[0] == (at("2024-03-01"),)
-    assert GBTRegressionModel.load(str(tmp_path / "model")).getNumTrees == 2
+    assert len(BinnedTrees.load(spark, str(tmp_path / "model")).trees) == 2
+
+
+def test_bands_take_their_levels_and_the_learners_settings(hourcast):
+    settings = ["--split", "2024-03-01", "--iterations", 5, "--min-leaf-rows", 3]
+    scores = hourcast("train-bands", "--levels", 0.2, 0.8, "--scores", *settings)
+    assert rows(scores.select("level").distinct()) == [(0.2,), (0.8,)]
+    assert '"min_leaf_rows": 3' in hourcast("show", "band_models").first().recipe
 
 
 @pytest.mark.parametrize("job", ["forecast", "cycle"])
