@@ -5,6 +5,7 @@ case. A word with a digit or an at sign stands for any such word. Values and pat
 hashes that follow from running sums, so finding them all costs the same whatever is looked for.
 """
 
+import sys
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
@@ -15,13 +16,13 @@ import xxhash
 from hourcast.llm.arrays import offsets_of, runs
 from hourcast.llm.pii_rules import TELLTALE, find_spans
 
-# Each pattern takes some of the two words before a span and the two after it.
-_SHAPES = ((1,), (0, 1), (1, 2), (2, 3))
+# Each pattern takes a slice of the two words before a span and the two after it.
+_SHAPES = ((1, 2), (0, 2), (1, 3), (2, 4))
 _MASK, _SHOWN_LENGTH = "<id>", 32
 
 # A token is a run of word characters and joiners with one of the former, and does not end in ./-
 _CLASSES = (r"[^\s\x1c-\x1f]", r"[\w@.+%/-]", r"\w", r"[\w@+%]", TELLTALE, r"\n")
-_IN_WORD, _IN_TOKEN, _CORE, _MAY_END, _TELLTALE, _LINE_FEED = (1 << i for i in range(6))
+_IN_WORD, _IN_TOKEN, _CORE, _MAY_END, _TELLTALE, _LINE_FEED, _UNMET = (1 << i for i in range(7))
 
 _BASE = 0x9E3779B97F4A7C15
 _PLACE_FACTORS = np.array([xxhash.xxh64_intdigest(bytes([i])) | 1 for i in range(4)], np.uint64)
@@ -45,29 +46,49 @@ class KeySet:
         return likely[self._keys.take(places, mode="clip") == hashes[likely]]
 
 
+class _Alphabet:
+    """What all pages of a batch share: by code point, its classes and a random value that is the
+    same for both cases, and by position, a power of the base and its inverse.
+    """
+
+    def __init__(self, longest: int) -> None:
+        bases = np.array([[_BASE], [pow(_BASE, -1, 2**64)]], np.uint64)
+        self.powers, self.inverse_powers = bases.repeat(longest, axis=1).cumprod(axis=1)
+        self._classes = np.full(sys.maxunicode + 1, _UNMET, np.uint8)
+        self._values = np.zeros(sys.maxunicode + 1, np.uint64)
+
+    def look_up(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        while (classes := self._classes.take(codes)).max() == _UNMET:
+            for code in np.flatnonzero(np.bincount(codes[classes == _UNMET])):
+                matches = (regex.match(pattern, chr(code)) for pattern in _CLASSES)
+                self._classes[code] = sum(1 << bit for bit, found in enumerate(matches) if found)
+                self._values[code] = xxhash.xxh64_intdigest(chr(code).lower().encode())
+        return classes, self._values.take(codes)
+
+
 class Page:
     """Some texts as the lines of one `text`. Spans are arrays of starts and stops in that."""
 
-    def __init__(self, texts: Sequence[str], numbers: Sequence[int]) -> None:
+    def __init__(self, texts: Sequence[str], numbers: Sequence[int], alphabet: _Alphabet) -> None:
         self.text, self._numbers = "\n".join(["", *texts, ""]), np.asarray(numbers)
         self._offsets = 1 + offsets_of([len(text) + 1 for text in texts])
         codes = np.frombuffer(self.text.encode("utf-32-le"), "<u4").astype(np.intp)
-        classes, values = _character_tables(np.flatnonzero(np.bincount(codes)))
-        self._classes = classes[codes]
-        self._sums = np.append(np.uint64(0), (values[codes] * _powers(_BASE, len(codes))).cumsum())
-        self._unshift = _powers(pow(_BASE, -1, 2**64), len(codes))
-        self._telltales, self._line_feeds = self._places(_TELLTALE), self._places(_LINE_FEED)
-        # Two empty words at either end lie on no text's line.
-        self._words = np.pad(self._runs(_IN_WORD), ((0, 0), (2, 2)))
-        self._words[:, -2:] = len(codes) - 1
-        self._lines = np.pad(self._line_feeds.searchsorted(self._words[0, 2:-2]), 2)
+        self._classes, terms = alphabet.look_up(codes)
+        terms *= alphabet.powers[: len(codes)]
+        self._sums, self._unshift = np.zeros(len(codes) + 1, np.uint64), alphabet.inverse_powers
+        terms.cumsum(out=self._sums[1:])
+        self._line_feeds = self._places(_LINE_FEED)
+        self._line_at = self._count_before(self._line_feeds)
+        self._telltales_before = self._count_before(self._places(_TELLTALE))
 
     @classmethod
     def cut(cls, texts: Sequence[str], numbers: Sequence[int]) -> Iterator["Page"]:
         """Pages of whole texts, which go by their `numbers`."""
-        firsts, _ = runs(offsets_of(list(map(len, texts)))[:-1] // _PAGE_LENGTH)
-        for start, stop in pairwise([*firsts, len(texts)]):
-            yield cls(texts[start:stop], numbers[start:stop])
+        offsets = offsets_of([len(text) + 1 for text in texts])
+        bounds = [*runs(offsets[:-1] // _PAGE_LENGTH)[0], len(texts)]
+        alphabet = _Alphabet(np.diff(offsets[bounds]).max(initial=0) + 1)
+        for start, stop in pairwise(bounds):
+            yield cls(texts[start:stop], numbers[start:stop], alphabet)
 
     def in_texts(self, spans: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The number of each span's text, and the span within that."""
@@ -76,12 +97,15 @@ class Page:
 
     def tokens(self) -> np.ndarray:
         """Everything that can fill a pattern's slot, whatever its shape."""
-        spans, places = self._runs(_IN_TOKEN), np.arange(len(self.text), dtype=np.int32)
-        last_core, last_end = (
-            np.maximum.reduceat(places * (self._classes & wanted > 0), spans[0])
-            for wanted in (_CORE, _MAY_END)
+        spans = self._runs(_IN_TOKEN)
+        starts, stops = spans
+        ragged = np.flatnonzero(self._classes.take(stops - 1) & _CORE == 0)
+        core_stop, last_stop = (
+            np.append(0, ends)[ends.searchsorted(stops[ragged], "right")]
+            for ends in map(self._run_stops, (_CORE, _MAY_END))
         )
-        return np.array([spans[0], last_end + 1])[:, last_core >= spans[0]]
+        stops[ragged] = np.where(core_stop > starts[ragged], last_stop, 0)
+        return spans.compress(stops > 0, axis=1)
 
     def is_unclaimed(self, tokens: np.ndarray) -> np.ndarray:
         """Which tokens overlap no seed or candidate. Only one with a digit or an at sign can."""
@@ -95,16 +119,16 @@ class Page:
         return is_free
 
     def hashes(self, spans: np.ndarray) -> np.ndarray:
-        starts, stops = spans
-        return ((self._sums[stops] - self._sums[starts]) * self._unshift[starts]).view(np.int64)
+        before, through = self._sums.take(spans)
+        return ((through - before) * self._unshift.take(spans[0])).view(np.int64)
 
     def patterns(self, spans: np.ndarray) -> np.ndarray:
         """By shape and span, the pattern's hash, or 0 where the line has too few words."""
         words, exist = self._neighbours(spans)
-        hashes = np.where(self._has_telltale(words), 1, self.hashes(words)).view(np.uint64)
-        terms = hashes * _PLACE_FACTORS[:, None]
-        shapes = map(list, _SHAPES)
-        return np.array([terms[some].sum(0) * exist[some].all(0) for some in shapes]).view(np.int64)
+        terms = self.hashes(words).view(np.uint64)
+        terms[self._has_telltale(words)] = 1
+        terms *= _PLACE_FACTORS[:, None]
+        return np.array([terms[a:b].sum(0) * exist[a:b].all(0) for a, b in _SHAPES]).view(np.int64)
 
     def wordings(self, spans: np.ndarray) -> Iterator[list[str]]:
         """For each span, how its patterns read."""
@@ -112,37 +136,34 @@ class Page:
         for bounds, masked in zip(words.T.tolist(), self._has_telltale(words).T):
             shown = [self.text[start : min(stop, start + _SHOWN_LENGTH)] for start, stop in bounds]
             shown = [_MASK if hidden else word.lower() for word, hidden in zip(shown, masked)]
-            yield [" ".join([*shown[s[0] : 2], "_", *shown[2 : s[-1] + 1]]) for s in _SHAPES]
+            yield [" ".join([*shown[a:2], "_", *shown[2:b]]) for a, b in _SHAPES]
 
     def _neighbours(self, spans: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The four words around each span, less what the span covers, and whether they exist."""
-        before = self._words[0].searchsorted(spans[0]) - 1
-        after = self._words[1, :-2].searchsorted(spans[1], "right")
-        numbers = np.array([before - 1, before, after, after + 1])
-        words = self._words.take(numbers, axis=1)
+        starts, stops = every = self._runs(_IN_WORD)
+        before = self._count_before(starts).take(spans[0])
+        after = self._count_before(stops - 1).take(spans[1])
+        # Two empty words at either end lie on no text's line.
+        numbers = np.array([before, before + 1, after + 2, after + 3])
+        words = np.pad(every, ((0, 0), (2, 2))).take(numbers, axis=1)
         words[1, 1], words[0, 2] = words[1, 1].clip(max=spans[0]), words[0, 2].clip(min=spans[1])
-        return words, self._lines[numbers] == self._line_feeds.searchsorted(spans[0])
+        return words, self._line_at.take(words[1]) == self._line_at.take(spans[0])
 
     def _has_telltale(self, spans: np.ndarray) -> np.ndarray:
-        return np.not_equal(*self._telltales.searchsorted(spans))
+        return np.not_equal(*self._telltales_before.take(spans))
 
     def _places(self, wanted: int) -> np.ndarray:
         return np.flatnonzero(self._classes & wanted > 0)
 
+    def _count_before(self, places: np.ndarray) -> np.ndarray:
+        """For every position, how many of the ascending `places` precede it."""
+        steps = np.diff(places, prepend=-1, append=len(self.text))
+        return np.arange(len(steps), dtype=np.int32).repeat(steps)
+
     def _runs(self, wanted: int) -> np.ndarray:
         inside = self._classes & wanted > 0
         return (np.flatnonzero(inside[1:] != inside[:-1]) + 1).reshape(-1, 2).T.copy()
 
-
-def _character_tables(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """By code point: its classes, and a random number that it shares with its other case."""
-    classes, values = np.zeros(codes[-1] + 1, np.uint8), np.zeros(codes[-1] + 1, np.uint64)
-    present = "".join(map(chr, codes))
-    for bit, pattern in enumerate(_CLASSES):
-        classes[list(map(ord, regex.findall(pattern, present)))] |= 1 << bit
-    values[codes] = [xxhash.xxh64_intdigest(character.lower().encode()) for character in present]
-    return classes, values
-
-
-def _powers(base: int, n: int) -> np.ndarray:
-    return np.full(n, base, np.uint64).cumprod()
+    def _run_stops(self, wanted: int) -> np.ndarray:
+        inside = self._classes & wanted > 0
+        return np.flatnonzero(inside[:-1] > inside[1:]) + 1

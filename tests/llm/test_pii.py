@@ -1,15 +1,19 @@
 """All addresses, numbers and account names in these tests are made up."""
 
 import random
+import re
 import time
 from collections import Counter
+from itertools import compress
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from hourcast.llm import pii
 from hourcast.llm.pii import Bootstrap, find_personal_data, redact
+from hourcast.llm.pii_contexts import Page
 from hourcast.llm.pii_rules import base_spans, find_spans
 from tests.llm import plain
 from tests.llm.corpus import ODD_TEXTS, bag, documents, prose
@@ -23,6 +27,29 @@ def test_seeds_are_those_of_the_plain_patterns(text):
     assert list(base_spans(text)) == plain.seeds(text)
 
 
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.lists(st.sampled_from([*_FRAGMENTS, *"A/%🙂\u2003"])).map("".join), max_size=3))
+def test_tokens_and_patterns_are_those_found_line_by_line(texts):
+    expected = {
+        (i, line.start() + start, line.start() + stop): {" ".join(map(worded, p)) for p in patterns}
+        for i, text in enumerate(texts)
+        for line in re.finditer(".+", text)
+        for _, start, stop, _, patterns in plain.mentions(line[0])
+        if (start, stop) not in [span[1:] for span in find_spans(line[0])]
+    }
+    found = {}
+    for page in Page.cut(texts, range(len(texts))):
+        tokens = page.tokens()[:, page.is_unclaimed(page.tokens())]
+        places = map(tuple, np.vstack(page.in_texts(tokens)).T)
+        for place, hashes, wordings in zip(places, page.patterns(tokens).T, page.wordings(tokens)):
+            found[place] = set(compress(wordings, hashes))
+    assert found == expected
+
+
+def worded(word):
+    return {"": "_", "0": "<id>"}.get(word, word[:32])
+
+
 @pytest.mark.parametrize("unit", ["a", "7", "7 ", "7.", "a@", "a.", "+1", "+1("])
 def test_long_runs_take_linear_time(unit):
     started = time.process_time()
@@ -90,14 +117,14 @@ def test_a_pattern_that_ordinary_words_refute_vouches_for_nothing(spark):
 
 
 def planted_corpus():
-    """Prose with three contexts, each of which shares most of its values with the one before."""
+    """Prose with three contexts, each of which is trusted only once the one before it is."""
     draw = random.Random(0)
     addresses = [f"user{i}@example.com" for i in range(900)]
     sizes = {"anna": 200, "pager-90": 50, "b": 3}
     handles, logins, badges = ([f"{stem}_{i}" for i in range(n)] for stem, n in sizes.items())
     lines = [f"Write to {value} today" for value in [*addresses, *handles, "de", "250000"]]
     lines += [f"(login:{value.upper()})." for value in handles + logins + addresses[:90]]
-    lines += [f"Badge no. {value}" for value in logins + handles[:5] + badges]
+    lines += [f"Badge no. {value}" for value in logins + addresses[:70] + badges]
     lines += [f"co {value} an" for value in addresses[:50] + ["250000", "v_2"] * 5]
     texts = (draw.choice(" \n").join([prose(i, 25), line, "qua"]) for i, line in enumerate(lines))
     return [*enumerate(texts), *ODD_TEXTS], {*handles, *logins, *badges}
