@@ -32,7 +32,7 @@ from hourcast.llm.batches import (
     unpack_roster,
     with_roster,
 )
-from hourcast.llm.distributed import stash
+from hourcast.llm.distributed import stash, with_offsets
 from hourcast.llm.documents import DOCUMENT_KEY, group_key, keyed
 from hourcast.llm.ngram_tables import (
     Estimator,
@@ -129,8 +129,8 @@ def _surprisals(
     ask, ddl = partial(_postings, shorthand, turn), f"{_SHARD}, postings binary, roster binary"
     questions = map_blocks(rows, ["language", *DOCUMENT_KEY], ask, ddl)
     questions = _relayed(questions, most, _forward_postings)
-    lane = F.pmod(F.xxhash64("block"), "lanes")
-    widths = lanes.select("language", "shard", "lanes")
+    lane = F.expr("int(first_lane + pmod(xxhash64(block), lanes))")
+    widths = lanes.select("language", "shard", "first_lane", "lanes")
     questions = questions.join(widths, ["language", "shard"]).withColumn("lane", lane)
 
     def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
@@ -141,8 +141,11 @@ def _surprisals(
     model = model._replace(shards=model.shards.where(due))
     askers = model.shards if counted else _pair_shards(rows, most, shorthand).where(due)
     knowledge = _knowledge(model, _fetch_words(model, askers, most), lanes, counted)
-    asked, known = (_grouped(side, most, *_BY_SHARD, "lane") for side in (questions, knowledge))
-    replies = asked.cogroup(known).applyInArrow(answer, _REPLY)
+    # Lanes are the heaviest groups of all, so each gets a task to itself.
+    tasks = lanes.where(due).agg(F.sum("lanes")).first()[0] or 1
+    sides = questions.drop("first_lane"), knowledge
+    asked, known = (side.repartitionById(tasks, "lane") for side in sides)
+    replies = asked.groupBy("lane").cogroup(known.groupBy("lane")).applyInArrow(answer, _REPLY)
     if _relay_count(most) > 1:
         replies = _grouped(replies, most, *_BY_SENDER).applyInArrow(_pass_back, _REPLY)
     return _grouped(replies, most, *_BY_SENDER).applyInArrow(_add_up, _SUMS).distinct()
@@ -220,9 +223,12 @@ def _languages(model: LanguageModel) -> DataFrame:
 
 
 def _lanes(model: LanguageModel, languages: DataFrame) -> DataFrame:
+    """Every shard with its number of `lanes` and the `first_lane`, counted within its turn."""
     every = languages.withColumn("shard", F.expr("explode(sequence(0, n_shards - 1))"))
     filled = model.shards.select("language", "shard", "lanes")
-    return every.join(filled, ["language", "shard"], "left").fillna(1, "lanes")
+    widths = every.join(filled, ["language", "shard"], "left").fillna(1, "lanes")
+    widths = widths.withColumn("turn", _parcel_number() % 2)
+    return with_offsets(widths, ["turn"], _BY_SHARD, F.col("lanes"), "first_lane").drop("turn")
 
 
 def _fetch_words(model: LanguageModel, askers: DataFrame, most: int) -> DataFrame:
@@ -251,8 +257,10 @@ def _knowledge(
     tables = tables.join(lanes, ["language", "shard"])
     # A counted document's pair that is not among the repeated ones can only have been seen once.
     pairs = model.shards.drop("once") if counted else model.shards
-    both = pairs.drop("spectrum").unionByName(tables, allowMissingColumns=True)
-    return both.withColumn("lane", F.expr("explode(sequence(0, lanes - 1))"))
+    pairs = pairs.drop("spectrum").join(lanes.select(*_BY_SHARD, "first_lane"), [*_BY_SHARD])
+    both = pairs.unionByName(tables, allowMissingColumns=True)
+    numbers = F.expr("sequence(int(first_lane), int(first_lane + lanes - 1))")
+    return both.withColumn("lane", F.explode(numbers))
 
 
 def _by_language(batch: pa.RecordBatch) -> Iterator[tuple[dict, pa.RecordBatch]]:
