@@ -8,4 +8,6 @@ Operators take a DataFrame with an integer `doc_id` and a `text`, and share thes
 - Columns that an operator does not name are never read. Where a result is added to the input, it
   replaces any input column of the same name.
 - Texts are processed whole, however long they are.
+
+`chat` and `repair` take turns instead, under the rules in `conversations`.
 """

@@ -44,7 +44,8 @@ def replace_ending(lanes: Column, text: Column, n_kept: Column, ending: Column)
 def likeness(left: Column, right: Column) -> Column:
     """From 0 to 1, the cosine of two texts' paragraph counts, give or take 1 / sqrt(`LANES`).
 
-    Equal fingerprints give exactly 1, and an empty text is like no other.
+    Equal fingerprints give exactly 1, and an empty text is like no other. Paragraphs count only
+    whole, so a text of one paragraph is no more like an edit of itself than like any other text.
     """
     cosine = F.try_divide(_dot(left, right), F.sqrt(_dot(left, left) * _dot(right, right)))
     return F.when(left == right, 1.0).otherwise(F.least(F.greatest(cosine, F.lit(0.0)), F.lit(1.0)))

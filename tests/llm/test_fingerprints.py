@@ -2,6 +2,7 @@ import hashlib
 import struct
 from itertools import product
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -54,6 +55,18 @@ def test_following_an_edit_equals_hashing_its_result(spark):
         assert row.hex == brute_force(kept + (row.ending or ""))
 
 
+def test_likeness_is_the_cosine_of_the_brute_force_lanes(spark):
+    def cosine(*texts):
+        a, b = (np.frombuffer(bytes.fromhex(brute_force(text)), ">i4") * 1.0 for text in texts)
+        return 1 if (a == b).all() else max(a @ b / (np.linalg.norm(a) * np.linalg.norm(b) or 1), 0)
+
+    texts = ["", "one line", *(prose(i % 3, 20 * i) for i in range(1, 9))]
+    rows = [(a, len(a) * 2 // 3, b[: len(a) // 3], b) for a, b in product(texts, repeat=2)]
+    for row in edits(spark, rows).collect():
+        expected = cosine(row.text, row.text[: row.n_kept] + row.ending), cosine(row.text, row[3])
+        assert (row.near_edited, row.near_other) == pytest.approx(expected)
+
+
 def test_likeness_follows_the_share_of_common_paragraphs(spark):
     texts = [prose(i, 360) for i in range(41)]
     rows = [(a, len(a) * 2 // 3, b[: len(a) // 3], b) for a, b in zip(texts, texts[1:])]
