@@ -430,6 +430,12 @@ def _train_bands(run: Run) -> DataFrame:
     return bands.band_scores(hours, levels) if run.options.scores else hours
 
 
+@job("forecast-bands")
+def _forecast_bands(run: Run) -> DataFrame:
+    """Daily: forecast each process's bands with the models that train-bands stored."""
+    return bands.forecast_next_bands(run.series(), run.inputs.calendar(), run.store, run.as_of)
+
+
 @job("backcast", SCORES, *PERIOD)
 def _backcast(run: Run) -> DataFrame:
     """Replay a published version, by default on the days of its own month."""

@@ -3,18 +3,19 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourcast.functions.clock import instant
+from hourcast.functions.clock import Period, instant
 from hourcast.functions.numeric import to_count
 from hourcast.models.per_series import fit_models, predict
 from hourcast.operators.features import supervised_matrix, with_split
-from hourcast.operators.series import flatten_horizons
+from hourcast.operators.series import flatten_horizons, recorded_facts
 from hourcast.plans.artifacts import recipes_of, with_recipe
+from hourcast.plans.forecasting import latest_origin
 from hourcast.session import materialize
 from hourcast.settings import Boosting, ForecastShape, Recipe
 from hourcast.sources.store import Store
@@ -52,7 +53,24 @@ def forecast_bands(
     outcomes = facts.select("series_id").distinct().join(fitted, "series_id", "left")
     problem = F.when(F.col("count").isNull(), "no complete day to train on, or unusable settings")
     store.report("train_bands", split, outcomes, problem)
-    return predict_bands(matrix, models, levels)
+    return predict_bands(matrix, models, levels, shape)
+
+
+def forecast_next_bands(
+    series: DataFrame, calendar: DataFrame, store: Store, as_of: datetime
+) -> DataFrame:
+    """The daily use of the stored models: their bands from the latest origin at `as_of`.
+
+    Levels and shape are read from the models. A process needs unbroken facts before the origin.
+    """
+    models = store.band_models.read()
+    recipes = recipes_of(models)
+    levels = [recipe.boosting.quantile for recipe in recipes] or LEVELS
+    shape = recipes[0].shape if recipes else ForecastShape()
+    behind = Period.trailing(latest_origin(as_of, shape), shape.history_hours)
+    matrix = supervised_matrix(recorded_facts(series, behind), calendar, replace(shape, horizons=0))
+    hours = predict_bands(matrix.withColumn("split", F.lit("plan")), models, levels, shape)
+    return hours.drop("split", "fact")
 
 
 def fit_bands(
@@ -69,7 +87,7 @@ def fit_bands(
 
 
 def predict_bands(
-    matrix: DataFrame, models: DataFrame, levels: Sequence[float] = LEVELS
+    matrix: DataFrame, models: DataFrame, levels: Sequence[float], shape: ForecastShape
 ) -> DataFrame:
     """For each hour of a split matrix, its `fact` and a whole volume in each `band_column`.
 
@@ -77,14 +95,14 @@ def predict_bands(
     their total loss (Chernozhukov, Fernandez-Val and Galichon, 2010).
     """
     levels, origin = sorted(set(levels)), ["series_id", "origin", "split"]
-    names, (recipe, *_) = list(map(band_column, levels)), recipes_of(models) or [Recipe()]
+    names = list(map(band_column, levels))
     asked = matrix.withColumn("level", F.explode(F.lit(levels)))
-    predicted = predict(asked, models, recipe.shape, keys=("series_id", "level"))
+    predicted = predict(asked, models, shape, keys=("series_id", "level"))
     of_levels = (F.max(F.when(F.col("level") == level, F.col("predictions"))) for level in levels)
     days = predicted.groupBy(*origin).agg(
         F.max("targets").alias("targets"), *map(Column.alias, of_levels, names)
     )
-    hours = flatten_horizons(days, origin, fact="targets", **dict(zip(names, names)))
+    hours = flatten_horizons(days, origin, **dict(zip(names, names)), fact="targets")
     hours = hours.withColumn("ordered", F.sort_array(F.array(*names)))
     volumes = (to_count(F.col("ordered")[i]).alias(name) for i, name in enumerate(names))
     return hours.select("series_id", "ts", "split", "fact", *volumes)

@@ -226,6 +226,14 @@ def band_calibration(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
     return bands.band_scores(forecast_quantile_bands(spark, data_dir, as_of))
 
 
+def next_day_bands(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Store quantile models of all history before this month, then forecast today's bands."""
+    data = Snapshot(spark, data_dir, as_of)
+    store, history = data.new_store(), data.facts(Period.before(data.this_month))
+    bands.forecast_bands(history, data.calendar(), store, data.this_month)
+    return bands.forecast_next_bands(data.series(), data.calendar(), store, as_of)
+
+
 def _backcast(data: Snapshot) -> forecasting.Backcast:
     store = data.new_store()
     data.publish(store)

@@ -1,11 +1,18 @@
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 
 import numpy as np
 import pytest
 
 from hourcast.plans.artifacts import recipes_of
-from hourcast.plans.bands import BAND_BOOSTING, LEVELS, band_column, band_scores, forecast_bands
+from hourcast.plans.bands import (
+    BAND_BOOSTING,
+    LEVELS,
+    band_column,
+    band_scores,
+    forecast_bands,
+    forecast_next_bands,
+)
 from hourcast.queries.modelling import forecast_quantile_bands
 from hourcast.session import materialize
 from tests.support import FACTS, business_volumes, failures, frame, hourly, rows, table_of, weekends
@@ -46,14 +53,17 @@ def test_models_keep_their_settings_and_see_nothing_of_a_test_day(spark, store):
         volumes[-24:] = [factor * volume for volume in volumes[-24:]]
         others = hourly("young", "2024-02-02", [1] * 72) + hourly("flat", START, [-2.5] * 48)
         facts = frame(spark, FACTS, hourly("sales", START, volumes) + others)
-        calendar = frame(spark, "nonworking_days", weekends(START, 130))
         return forecast_bands(facts, calendar, store, SPLIT, (0.975, 0.25), boosting).drop("fact")
 
+    calendar = frame(spark, "nonworking_days", weekends(START, 130))
     boosting = replace(BAND_BOOSTING, iterations=20, row_share=0.8, leaf_shrinkage=3)
     first = forecast(1)
     assert first.columns == ["series_id", "ts", "split", "p25", "p97_5"]
     assert rows(first) == rows(forecast(100))
     assert rows(first.where("series_id = 'flat'"), "p25", "p97_5") == [(0, 0)] * 24
+    eve = frame(spark, FACTS, hourly("sales", START, business_volumes(START, 130)[:-24]))
+    ahead = forecast_next_bands(eve, calendar, store, datetime(2024, 2, 7, 9))
+    assert rows(ahead) == rows(first.drop("split"))[-24:]
     assert failures(store, "subject") == [("young",)]
     assert [recipe.boosting for recipe in recipes_of(store.band_models.read())] == [
         replace(boosting, loss="quantile", quantile=level) for level in (0.25, 0.975)

@@ -112,6 +112,7 @@ def test_bands_take_their_levels_and_the_learners_settings(hourcast):
     scores = hourcast("train-bands", "--levels", 0.2, 0.8, "--scores", *settings)
     assert rows(scores.select("level").distinct()) == [(0.2,), (0.8,)]
     assert '"min_leaf_rows": 3' in hourcast("show", "band_models").first().recipe
+    assert hourcast("forecast-bands").columns == ["series_id", "ts", "p20", "p80"]
 
 
 @pytest.mark.parametrize("job", ["forecast", "cycle"])

@@ -231,6 +231,15 @@ def test_pooled_forecaster(check):
     check.forecasts_beat_the_hourly_mean("fact", "2024-02-01")
 
 
+def test_forecast_quantile_bands(check):
+    check.run(modelling.forecast_quantile_bands)
+    check.same(
+        "SELECT series_id, ts, split, fact FROM result",
+        f"SELECT series_id, ts, split, fact FROM hours WHERE {TRAINED}",
+    )
+    assert check.share("0 <= p10 AND p10 <= p50 AND p50 <= p90") == 1
+
+
 def test_predict_horizons(check):
     check.run(modelling.predict_horizons)
     check.same(

@@ -10,7 +10,7 @@ from hourcast.plans.facts import measure_volumes
 from hourcast.queries import cleaning, diagnostics, features
 from hourcast.session import materialize
 from hourcast.sources.inputs import Inputs, read_stream
-from hourcast.streaming import sinks
+from hourcast.streaming.counting import CountingStream
 from hourcast.streaming.volumes import stream_counts
 from tests.support import at, configured, plan_of, rows, write_inputs
 
@@ -88,12 +88,13 @@ def test_a_stream_spreads_a_key_that_turns_hot_after_its_start(spark, store, tmp
             *(f"{ts} AS ts", f"{ts} AS loaded_at", "2 AS code", "'K' AS kind_id"),
         ).write.mode("append").parquet(feed)
 
-    def noting_task_sizes(batch):
+    def noting_task_sizes(stream, batch, folder):
         batch = materialize(batch)
         batches.append([size for _, size in rows(batch.groupBy(F.spark_partition_id()).count())])
-        return batch
+        post(stream, batch, folder)
 
-    monkeypatch.setattr(sinks, "materialize", noting_task_sizes)
+    post = CountingStream._post
+    monkeypatch.setattr(CountingStream, "_post", noting_task_sizes)
     with configured(spark, NO_BROADCAST):
         operations = read_stream(spark, "operations", feed, files_per_batch=1)
         stream_counts(operations, inputs.operation_context(), store).awaitTermination()
