@@ -24,7 +24,7 @@ from hourcast.settings import MAX_DEPTH, Boosting
 UNITS_PER_LABEL = 1 << 12
 
 _NEVER = 2**31 - 1
-_TREE = "features array<int>, thresholds array<int>, leaves array<int>"
+_TREES = "array<struct<features: array<int>, thresholds: array<int>, leaves: array<int>>>"
 
 
 class Tree(NamedTuple):
@@ -52,33 +52,26 @@ class BinnedTrees:
         if not 1 <= settings.tree_depth <= MAX_DEPTH:
             raise ValueError(f"the depth must be between 1 and {MAX_DEPTH}")
         residual = F.rint(UNITS_PER_LABEL * F.col("label")).cast("int").alias("residual")
-        rows, trees = examples.select("lot", "bins", residual), []
+        rows, trees = materialize(examples.select("lot", "bins", residual)), []
+        n_features = len(rows.first().bins)
         for number in range(settings.iterations):
-            rows = materialize(rows)
-            tree, routed = _grow(rows, settings, number)
-            leaf = _constant(tree.leaves, "array<int>")[F.col("node") - len(tree.leaves)]
-            rows = routed.withColumn("residual", F.col("residual") - leaf).drop("node")
-            trees.append(tree)
+            if trees:
+                step = _leaf(_constant(trees[-1:])[0], F.col("bins"), settings.tree_depth)
+                rows = materialize(rows.withColumn("residual", F.col("residual") - step))
+            trees.append(_grow(rows, n_features, settings, number))
         return cls(settings, trees)
 
     def predict(self, bins: Column) -> Column:
         def add(total: Column, tree: Column) -> Column:
-            def descend(node: Column, _: Column) -> Column:
-                return _child(node, bins, tree.features, tree.thresholds)
+            return total + _leaf(tree, bins, self.settings.tree_depth)
 
-            node = F.aggregate(F.sequence(F.lit(1), F.lit(depth)), F.lit(1), descend)
-            return total + tree.leaves[node - 2**depth]
-
-        depth = self.settings.tree_depth
-        trees = _constant([tree._asdict() for tree in self.trees], f"array<struct<{_TREE}>>")
-        return F.aggregate(trees, F.lit(0).cast("long"), add) / UNITS_PER_LABEL
+        return F.aggregate(_constant(self.trees), F.lit(0).cast("long"), add) / UNITS_PER_LABEL
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model and its settings as one Parquet row, to a folder that must be new."""
         trees = [tree._asdict() for tree in self.trees]
         row = pa.table({"settings": [json.dumps(asdict(self.settings))], "trees": [trees]})
-        ddl = f"settings string, trees array<struct<{_TREE}>>"
-        spark.createDataFrame(row, ddl).write.parquet(path)
+        spark.createDataFrame(row, f"settings string, trees {_TREES}").write.parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "BinnedTrees":
@@ -86,28 +79,27 @@ class BinnedTrees:
         return cls(Boosting(**json.loads(settings)), [Tree(*tree) for tree in trees])
 
 
-def _grow(rows: DataFrame, settings: Boosting, number: int) -> tuple[Tree, DataFrame]:
-    """The next tree, and the rows with the `node` at which each of them ends."""
-    n_features, n_leaves = len(rows.first().bins), 2**settings.tree_depth
-    draw = random.Random(f"{settings.seed} {number}")
+def _grow(rows: DataFrame, n_features: int, settings: Boosting, number: int) -> Tree:
+    def at_level(level: int) -> DataFrame:
+        return rows.withColumn("node", _node(_constant([tree])[0], F.col("bins"), level))
+
+    draw, n_leaves = random.Random(f"{settings.seed} {number}"), 2**settings.tree_depth
     offered = draw.sample(range(n_features), math.ceil(settings.feature_share * n_features))
-    lot = F.pmod(F.xxhash64("lot", F.lit(draw.getrandbits(31))), 2**20) / 2**20
-    is_drawn = lot < settings.row_share if settings.row_share < 1 else F.lit(True)
+    if settings.row_share < 1:
+        lot = F.pmod(F.xxhash64("lot", F.lit(draw.getrandbits(31))), 2**20) / 2**20
+        rows = rows.where(lot < settings.row_share)
 
     tree = Tree([0] * n_leaves, [_NEVER] * n_leaves, [0] * n_leaves)
-    rows = rows.withColumn("node", F.lit(1))
     for level in range(settings.tree_depth):
-        for node, feature, threshold in _best_splits(rows.where(is_drawn), offered, settings):
+        for node, feature, threshold in _best_splits(at_level(level), offered, settings):
             tree.features[node], tree.thresholds[node] = feature, threshold
-        tests = (_constant(part[: 2 << level], "array<int>") for part in tree[:2])
-        rows = rows.withColumn("node", _child(F.col("node"), F.col("bins"), *tests))
 
     quantile, n = settings.level, F.count("*")
     total = F.sum("residual") if quantile is None else n * F.percentile("residual", quantile)
     step = (settings.learning_rate if number else 1) * total / (n + settings.leaf_shrinkage)
-    for node, value in rows.where(is_drawn).groupBy("node").agg(step).collect():
+    for node, value in at_level(settings.tree_depth).groupBy("node").agg(step).collect():
         tree.leaves[node - n_leaves] = round(value)
-    return tree, rows
+    return tree
 
 
 def _best_splits(rows: DataFrame, offered: Sequence[int], settings: Boosting) -> list[tuple]:
@@ -142,10 +134,19 @@ def _best_splits(rows: DataFrame, offered: Sequence[int], settings: Boosting) ->
     )
 
 
-def _child(node: Column, bins: Column, features: Column, thresholds: Column) -> Column:
-    return 2 * node + (bins[features[node]] > thresholds[node]).cast("int")
+def _node(tree: Column, bins: Column, level: int) -> Column:
+    """A loop, so that Spark compiles one program for all levels of all trees."""
+
+    def descend(node: Column, _: Column) -> Column:
+        return 2 * node + (bins[tree.features[node]] > tree.thresholds[node]).cast("int")
+
+    return F.aggregate(F.array_repeat(F.lit(0), level), F.lit(1), descend)
+
+
+def _leaf(tree: Column, bins: Column, depth: int) -> Column:
+    return tree.leaves[_node(tree, bins, depth) - 2**depth]
 
 
-def _constant(values: list, ddl: str) -> Column:
-    """One literal, where `lit` would build an expression for every element."""
-    return F.from_json(F.lit(json.dumps(values)), ddl)
+def _constant(trees: Sequence[Tree]) -> Column:
+    """One literal, where `lit` would build an expression for every number."""
+    return F.from_json(F.lit(json.dumps([tree._asdict() for tree in trees])), _TREES)
