@@ -38,10 +38,8 @@ class KeyArchive:
         for name in own:
             runs = [other for other in stored if _day_of(other) == _day_of(name)]
             (folded if name in runs or len(runs) >= MAX_RUNS else staying).extend(runs)
-        if folded:
-            keys = self._table.read(folded).select(*_COUNTED).unionByName(keys).distinct()
-        if own:
-            self._table.overwrite(_in_run(keys, run), {*own, *folded})
+        compacted = self._table.read(folded).select(*_COUNTED).unionByName(keys).distinct()
+        self._table.overwrite(_in_run(compacted, run), {*own, *folded})
         return own + staying
 
     def recount(self, keys: DataFrame, run: int) -> DataFrame:

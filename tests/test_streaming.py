@@ -183,6 +183,26 @@ def test_lookups_may_outgrow_a_broadcast_between_runs(
     assert rows(store.streamed_counts.read(), "fact") == [(4,)]
 
 
+def test_a_continuous_stream_retires_once_and_then_scans_no_state(
+    spark, inputs, store, follow, tmp_path
+):
+    context, feed = inputs.operation_context(), tmp_path / "operations"
+    old, new, newer = (operation(1, day, day) for day in ("2024-03-01", "2024-03-05", "2024-03-06"))
+    follow("operations", volumes.stream_counts, context, store)(old, new)
+    operations = read_stream(spark, "operations", str(feed))
+    query = volumes.stream_counts(operations, context, store, "0 seconds", 24, date(2024, 3, 4))
+    try:
+        pq.write_table(arrow_table("operations", [old, new, newer]), feed / "_unfinished")
+        (feed / "_unfinished").rename(feed / "next.parquet")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    (progress,) = (batch for batch in query.recentProgress if batch["numInputRows"])
+    metrics = [operator["customMetrics"] for operator in progress["stateOperators"]]
+    assert [effort["rocksdbTotalBytesReadThroughIterator"] for effort in metrics] == [0, 0]
+    assert rows(store.streamed_counts.read(), "fact") == [(1,)] * 3
+
+
 def test_a_replayed_batch_changes_no_fact(spark, inputs, store, follow, stop_after_next_merge):
     stored = [("a", at("2024-03-01 10:00"), 50.0, 8.0), ("a", at("2024-03-01 11:00"), None, 9.0)]
     store.hourly_series.overwrite(frame(spark, "hourly_series", stored))
