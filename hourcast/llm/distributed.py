@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -78,11 +79,13 @@ def with_offsets(
 def with_file_order(rows: DataFrame, name: str) -> DataFrame:
     """Add `name`: each row's number from 0 in a Parquet table, whose files count in order of name.
 
-    The rows stay where they are. Any that do not come from files are written first.
+    The rows stay where they are. Any that do not come straight from files are written first.
     """
-    rows = (rows if rows.inputFiles() else stash(rows, "in-order")).select(
-        F.struct("*").alias("row"), "_metadata.file_path", "_metadata.row_index"
-    )
+    located = F.struct("*").alias("row"), "_metadata.file_path", "_metadata.row_index"
+    try:
+        rows = rows.select(*located)
+    except AnalysisException:
+        rows = stash(rows, "in-order").select(*located)
     sizes = stash(rows.groupBy("file_path").agg((F.max("row_index") + 1).alias("n")), "file-sizes")
     firsts = stash_lookup(with_offsets(sizes, [], ["file_path"], F.col("n"), "first"), "first-rows")
     return rows.join(firsts, "file_path").select("row.*", F.expr("first + row_index").alias(name))
