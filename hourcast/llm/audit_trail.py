@@ -117,21 +117,41 @@ def routes(signature: str, costs: EditCosts) -> list[Route]:
     return found
 
 
-def best_chain(parts: Sequence[Sequence[Route]]) -> list[Route]:
-    """One of each part's `routes`, such that their audits add up to that of the whole."""
-    remaining, choices = {END: 0}, []
+def best_chain(
+    parts: Sequence[Sequence[Route]], entry: int = START, leaving: int = END
+) -> list[Route]:
+    """One of each part's `routes`, such that their audits add up to the best one from `entry` to
+    `leaving`. Empty if there is no such way.
+    """
+    remaining, choices = {leaving: 0}, []
     for options in reversed(parts):
         onward = [(r.cost + remaining[r.exit], r.rank, r) for r in options if r.exit in remaining]
         chosen = {route.entry: route for *_, route in sorted(onward, reverse=True)}
-        remaining = {entry: route.cost + remaining[route.exit] for entry, route in chosen.items()}
+        remaining = {state: route.cost + remaining[route.exit] for state, route in chosen.items()}
         choices.append(chosen)
-    state, chain = START, []
+    if entry not in remaining:
+        return []
+    state, chain = entry, []
     for chosen in reversed(choices):
         chain.append(chosen[state])
         state = chosen[state].exit
     return chain
 
 
+def joined_routes(parts: Sequence[Sequence[Route]]) -> list[Route]:
+    """The `routes` of consecutive parts taken as one, without another look at their rows.
+
+    Two chains from one entry first differ in a part that both enter in the same state, so the ranks
+    there order their audits.
+    """
+    found = []
+    for entry in range(END):
+        chains = filter(None, (best_chain(parts, entry, leaving) for leaving in range(END + 1)))
+        for rank, chain in enumerate(sorted(chains, key=lambda chain: [r.rank for r in chain])):
+            found.append(Route(entry, chain[-1].exit, sum(r.cost for r in chain), rank))
+    return found
+
+
 def _moves(frontier: Frontier, row: str, costs: EditCosts) -> Iterator[tuple[int, int, Audit, str]]:
     initial, penalty = row.lower(), costs.truncated * row.isupper()
     for state, (cost, audit) in frontier.items():

@@ -3,6 +3,7 @@
 Spark finds each row's fault and applies the edits. The search in `audit_trail` sees only one
 character for each row. The parts of a long conversation are searched side by side, from every state
 in which they might be entered, and only their costs meet to decide which of those searches count.
+They meet in a tree, `PARTS_PER_STRETCH` at a time, so that no task sees a whole conversation.
 """
 
 import hashlib
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from hourcast.llm import audit_trail
 from hourcast.llm.audit_trail import END, MUST_GO, START, EditCosts, Route
-from hourcast.llm.batches import arrow_schema, limit_batches, map_batches
+from hourcast.llm.batches import arrow_schema, limit_batches
 from hourcast.llm.conversations import (
     PART_BYTES,
     end_to_end,
@@ -31,11 +32,13 @@ from hourcast.llm.documents import WHITE_SPACE
 FAULTS = ("blank", "duplicate", "truncated")
 COUNTS = ("gaps", *FAULTS, "illegal", "cost")
 
+PARTS_PER_STRETCH = 1024
+
 _LEGAL_NEIGHBOURS = ("su", "ua", "au")
 _SENTENCE_ENDS = (".", "!", "?")
 
 _EDITS = "struct<cost: long, audit: string, picks: array<struct<row: int, role: string>>>"
-_ROUTES = "routes array<struct<entry: int, exit: int, cost: long, rank: int>>"
+_ROUTES = "array<struct<entry: int, exit: int, cost: long, rank: int>>"
 
 
 def repair_conversations(
@@ -125,30 +128,66 @@ def _diagnosed(rows: DataFrame, is_duplicate: Column) -> DataFrame:
 def _chained_parts(long: DataFrame, costs: EditCosts) -> DataFrame:
     """Diagnosed parts with the turn `before` each, and the states of its `entry` and `exit`."""
 
-    def search(batch: pa.RecordBatch) -> list:
-        found = [audit_trail.routes(rows, costs) for rows in batch["signature"].to_pylist()]
-        return [batch["conv_id"], batch["part"], found]
-
-    def choose(group: pa.Table) -> pa.Table:
-        group = group.sort_by("part")
-        options = [[Route(**route) for route in part.as_py()] for part in group["routes"]]
-        entries, exits, *_ = zip(*audit_trail.best_chain(options))
-        return pa.table([group["conv_id"], group["part"], entries, exits], schema=schema)
+    @F.arrow_udf(_ROUTES)
+    def search(signatures: pa.Array) -> pa.Array:
+        return _route_lists(audit_trail.routes(rows, costs) for rows in signatures.to_pylist())
 
     rows = long.withColumn("content", F.sha2(F.to_json(F.struct("conv_id", "role", "text")), 256))
     firsts = rows.groupBy("content").agg(F.min("offset").alias("first"))
     rows = join_salted(rows, firsts, "content", ["offset"], "inner")
     parts = stash(_diagnosed(rows, F.col("offset") > F.col("first")), "long-parts")
 
-    ddl = "conv_id long, part long, entry int, exit int"
-    schema, key = arrow_schema(ddl), F.struct("conv_id", "part").alias("key")
-    signatures = parts.select("conv_id", "part", "signature")
-    searched = map_batches(signatures, search, f"conv_id long, part long, {_ROUTES}")
-    states = searched.groupBy("conv_id").applyInArrow(choose, ddl).select(key, "entry", "exit")
-    endings = parts.select("conv_id", "part", F.element_at(_outline(), -1).alias("last"))
-    before = F.lag("last").over(Window.partitionBy("conv_id").orderBy("part")).alias("before")
-    links = stash(states.join(endings.select(key, before), "key"), "part-links")
-    return parts.select("*", key).join(links, "key").drop("key")
+    limit_batches(long.sparkSession)
+    routes, last = search("signature").alias("routes"), F.element_at(_outline(), -1).alias("last")
+    return _linked(parts, parts.select("conv_id", "part", routes, last))
+
+
+def _linked(parts: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Give `parts` their `entry`, `exit` and `before`, from the `routes` and `last` turn of each.
+
+    Neighbours form stretches. Where a conversation has several, those are linked in the same way
+    first, and each then settles its own parts.
+    """
+
+    @F.arrow_udf(_ROUTES)
+    def join(stretches: pa.Array) -> pa.Array:
+        return _route_lists(audit_trail.joined_routes(_options(own)) for own in stretches)
+
+    @F.arrow_udf(_ROUTES)
+    def choose(stretches: pa.Array, entries: pa.Array, exits: pa.Array) -> pa.Array:
+        bounds = entries.to_pylist(), exits.to_pylist()
+        return _route_lists(map(audit_trail.best_chain, map(_options, stretches), *bounds))
+
+    def link(member: Column, i: Column) -> Column:
+        route = F.col("chain")[i]
+        return F.struct(
+            F.struct("conv_id", member.part.alias("part")).alias("key"),
+            *(route[state].alias(state) for state in ("entry", "exit")),
+            F.coalesce(F.get("members", i - 1).last, "before").alias("before"),
+        )
+
+    members = F.sort_array(F.collect_list(F.struct("part", "routes", "last"))).alias("members")
+    number = F.expr(f"part div {PARTS_PER_STRETCH}").alias("stretch")
+    stretches = summaries.groupBy("conv_id", number).agg(members)
+    stretches = stash(stretches.withColumnRenamed("stretch", "part"), "stretches")
+    if stretches.where("part > 0").isEmpty():
+        ends = {"entry": F.lit(START), "exit": F.lit(END), "before": F.lit(None)}
+        stretches = stretches.withColumns(ends)
+    else:
+        whole = {"routes": join("members.routes"), "last": F.element_at("members", -1).last}
+        stretches = _linked(stretches, stretches.withColumns(whole))
+    chained = stretches.withColumn("chain", choose("members.routes", "entry", "exit"))
+    links = stash(chained.select(F.inline(F.transform("members", link))), "part-links")
+    return parts.withColumn("key", F.struct("conv_id", "part")).join(links, "key").drop("key")
+
+
+def _options(stretch: pa.ListScalar) -> list[list[Route]]:
+    return [[Route(**route) for route in part] for part in stretch.as_py()]
+
+
+def _route_lists(lists: Iterable[list[Route]]) -> pa.Array:
+    kinds = pa.int32(), pa.int32(), pa.int64(), pa.int32()
+    return pa.array(list(lists), pa.list_(pa.struct(zip(Route._fields, kinds))))
 
 
 def _edits(costs: EditCosts) -> Column:

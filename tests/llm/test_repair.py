@@ -3,13 +3,13 @@
 import random
 import re
 import time
-from itertools import product
+from itertools import batched, product
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hourcast.llm import audit_trail
+from hourcast.llm import audit_trail, repair
 from hourcast.llm.audit_trail import END, START, Audit, EditCosts, cheapest_audits
 from hourcast.llm.repair import repair_conversations, repair_report, repaired_turns
 from tests.llm.corpus import bag
@@ -61,6 +61,19 @@ def test_parts_searched_apart_chain_to_the_audit_of_the_whole(parts):
     assert (sum(costs), "".join(audits)) == searched("".join(parts))
 
 
+@settings(deadline=None, max_examples=200)
+@given(st.lists(st.text("suaoSUAOx", min_size=1, max_size=4), min_size=1, max_size=12))
+def test_stretches_of_parts_chain_to_the_audit_of_the_whole(parts):
+    def summary(stretch):
+        routes = [audit_trail.routes(part, EditCosts()) for part in stretch]
+        return audit_trail.joined_routes(routes)
+
+    stretches = list(batched(parts, 3))
+    chain = audit_trail.best_chain(list(map(summary, stretches)))
+    audits = (searched("".join(own), *route[:2])[1] for own, route in zip(stretches, chain))
+    assert (sum(route.cost for route in chain), "".join(audits)) == searched("".join(parts))
+
+
 def test_audits_sort_like_their_strings():
     draw, audits = random.Random(1), [Audit()]
     for _ in range(500):
@@ -96,6 +109,21 @@ def test_repairs_equal_brute_force_whole_or_in_parts(spark, part_bytes):
     )
 
 
+def test_the_parts_of_a_huge_conversation_meet_only_a_few_at_a_time(spark, monkeypatch):
+    def noting(rows, label):
+        stored = stash(rows, label)
+        if "members" in stored.columns:
+            widths.append(stored.selectExpr("max(size(members))").first()[0])
+        return stored
+
+    stash, widths, rows = repair.stash, [], damaged_turns()
+    monkeypatch.setattr(repair, "stash", noting)
+    monkeypatch.setattr(repair, "PARTS_PER_STRETCH", 8)
+    report = repair_report(repair_conversations(turns_table(spark, rows), part_bytes=500))
+    assert len(widths) >= 3 and max(widths) == 8
+    assert bag(report, "*") == bag((i, *repair_summary(t)) for i, t in in_order(rows).items())
+
+
 def test_own_costs_change_the_repair(spark):
     turns = turns_table(spark, [(1, -(2**63), "user", "One."), (1, 2**63 - 1, "user", "Two.")])
     (row,) = repair_report(repair_conversations(turns, EditCosts(rerole=9, insert=1))).collect()
