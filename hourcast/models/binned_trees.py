@@ -1,23 +1,26 @@
 """Gradient-boosted trees over binned features, grown by Spark aggregates on any number of rows.
 
 A split may fall between any two bins of a feature, so the candidates are fixed by the binning and
-no row is sampled to find them. One level of a tree is one aggregation: rows are counted by node,
-feature and bin, and only each node's best split returns to the application. Residuals are whole
-multiples of a small unit, so all sums are exact and the model does not depend on how the rows are
-partitioned.
+no row is sampled to find them. One level of a tree is one aggregation: tasks count their rows by
+node, feature and bin, Spark adds the counts up and rates every split, and only the best return to
+the application. The rows are packed into columns once, since each level reads them all. Residuals
+are whole multiples of a small unit, so all sums are exact and the model does not depend on how the
+rows are partitioned.
 """
 
 import json
 import math
 import random
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass
-from typing import NamedTuple
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hourcast.kernels.histograms import BIN_COUNTS, PACKED, RESIDUAL_COUNTS, Examples, Tree
 from hourcast.session import materialize
 from hourcast.settings import MAX_DEPTH, Boosting
 
@@ -27,16 +30,6 @@ _NEVER = 2**31 - 1
 _TREES = "array<struct<features: array<int>, thresholds: array<int>, leaves: array<int>>>"
 
 
-class Tree(NamedTuple):
-    """The root is node 1. Node `n` leads to `2n + 1` if its feature's bin exceeds its threshold,
-    and otherwise to `2n`. `leaves` are the values, in units, of the nodes below the last test.
-    """
-
-    features: list[int]
-    thresholds: list[int]
-    leaves: list[int]
-
-
 @dataclass(frozen=True)
 class BinnedTrees:
     """A fitted model. Its size depends on its `settings` alone."""
@@ -51,14 +44,12 @@ class BinnedTrees:
         """
         if not 1 <= settings.tree_depth <= MAX_DEPTH:
             raise ValueError(f"the depth must be between 1 and {MAX_DEPTH}")
-        residual = F.rint(UNITS_PER_LABEL * F.col("label")).cast("int").alias("residual")
-        rows, trees = materialize(examples.select("lot", "bins", residual)), []
-        n_features = len(rows.first().bins)
+        packed, trees = materialize(_packed(examples)), []
+        (n_features,) = packed.selectExpr("2 * length(bins) div length(residuals)").first()
         for number in range(settings.iterations):
             if trees:
-                step = _leaf(_constant(trees[-1:])[0], F.col("bins"), settings.tree_depth)
-                rows = materialize(rows.withColumn("residual", F.col("residual") - step))
-            trees.append(_grow(rows, n_features, settings, number))
+                packed = materialize(_after(packed, trees[-1]))
+            trees.append(_grow(packed, n_features, settings, number))
         return cls(settings, trees)
 
     def predict(self, bins: Column) -> Column:
@@ -79,72 +70,98 @@ class BinnedTrees:
         return cls(Boosting(**json.loads(settings)), [Tree(*tree) for tree in trees])
 
 
-def _grow(rows: DataFrame, n_features: int, settings: Boosting, number: int) -> Tree:
-    def at_level(level: int) -> DataFrame:
-        return rows.withColumn("node", _node(_constant([tree])[0], F.col("bins"), level))
+def _packed(examples: DataFrame) -> DataFrame:
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (Examples.of_rows(batch).packed() for batch in batches if len(batch))
+
+    residual = F.rint(UNITS_PER_LABEL * F.col("label")).cast("int").alias("residual")
+    return examples.select(F.col("lot").cast("long"), "bins", residual).mapInArrow(pack, PACKED)
+
+
+def _mapped(
+    packed: DataFrame, work: Callable[[Examples], Iterable[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            yield from work(Examples.of_packed(batch))
+
+    return packed.mapInArrow(run, schema)
+
+
+def _after(packed: DataFrame, tree: Tree) -> DataFrame:
+    return _mapped(packed, lambda examples: [examples.after(tree).packed()], PACKED)
+
+
+def _grow(packed: DataFrame, n_features: int, settings: Boosting, number: int) -> Tree:
+    def count_bins(level: int, examples: Examples) -> Iterator[pa.RecordBatch]:
+        own = examples.drawn(settings.row_share, seed)
+        if len(own.lots):
+            yield from own.bin_counts(tree, level, offered, _slopes(own.residuals, settings.level))
+
+    def count_residuals(examples: Examples) -> Iterator[pa.RecordBatch]:
+        yield examples.drawn(settings.row_share, seed).residual_counts(tree)
 
     draw, n_leaves = random.Random(f"{settings.seed} {number}"), 2**settings.tree_depth
     offered = draw.sample(range(n_features), math.ceil(settings.feature_share * n_features))
-    if settings.row_share < 1:
-        lot = F.pmod(F.xxhash64("lot", F.lit(draw.getrandbits(31))), 2**20) / 2**20
-        rows = rows.where(lot < settings.row_share)
-
-    tree = Tree([0] * n_leaves, [_NEVER] * n_leaves, [0] * n_leaves)
+    seed, tree = draw.getrandbits(64), Tree([0] * n_leaves, [_NEVER] * n_leaves, [0] * n_leaves)
     for level in range(settings.tree_depth):
-        for node, feature, threshold in _best_splits(at_level(level), offered, settings):
+        counts = _mapped(packed, partial(count_bins, level), BIN_COUNTS)
+        splits = _best_splits(counts, settings)
+        if not splits:
+            break
+        for node, (feature, threshold) in splits.items():
             tree.features[node], tree.thresholds[node] = feature, threshold
 
-    quantile, n = settings.level, F.count("*")
-    total = F.sum("residual") if quantile is None else n * F.percentile("residual", quantile)
+    quantile, n = settings.level, F.sum("n")
+    total = F.sum(F.col("residual") * F.col("n"))
+    if quantile is not None:
+        total = n * F.percentile("residual", quantile, F.col("n"))
     step = (settings.learning_rate if number else 1) * total / (n + settings.leaf_shrinkage)
-    for node, value in at_level(settings.tree_depth).groupBy("node").agg(step).collect():
+    leaves = _mapped(packed, count_residuals, RESIDUAL_COUNTS).groupBy("node").agg(step)
+    for node, value in leaves.collect():
         tree.leaves[node - n_leaves] = round(value)
     return tree
 
 
-def _best_splits(rows: DataFrame, offered: Sequence[int], settings: Boosting) -> list[tuple]:
-    """Node, feature and threshold for each node that some split improves."""
-    slope = F.col("residual")
-    if settings.level is not None:
-        upward = round(UNITS_PER_LABEL * settings.level)
-        slope = F.when(slope > 0, upward).when(slope < 0, upward - UNITS_PER_LABEL).otherwise(0)
-    histogram = (
-        rows.select("node", slope.alias("slope"), F.posexplode("bins").alias("feature", "bin"))
-        .groupBy("node", "feature", "bin")
-        .agg(F.count("*").alias("n"), F.sum("slope").alias("total"))
-    )
-    in_feature = Window.partitionBy("node", "feature")
-    n_all, sum_all = (F.sum(name).over(in_feature) for name in ("n", "total"))
-    n_left, sum_left = (F.sum(name).over(in_feature.orderBy("bin")) for name in ("n", "total"))
-
-    def score(total: Column, n: Column) -> Column:
-        return F.try_divide(F.pow(total, 2), n + settings.leaf_shrinkage)
-
-    n_right, sum_right = n_all - n_left, sum_all - sum_left
-    gain = score(sum_left, n_left) + score(sum_right, n_right) - score(sum_all, n_all)
-    return (
-        histogram.where(F.col("feature").isin(sorted(offered)))
-        .repartition("node")
-        .withColumns({"gain": gain, "fewest": F.least(n_left, n_right)})
-        .where(f"gain > 0 AND fewest >= {settings.min_leaf_rows}")
-        .groupBy("node")
-        .agg(F.max(F.struct("gain", "feature", "bin")).alias("best"))
-        .select("node", "best.feature", "best.bin")
-        .collect()
-    )
+def _slopes(residuals: np.ndarray, quantile: float | None) -> np.ndarray:
+    if quantile is None:
+        return residuals
+    upward = round(UNITS_PER_LABEL * quantile)
+    return np.select([residuals > 0, residuals < 0], [upward, upward - UNITS_PER_LABEL])
 
 
-def _node(tree: Column, bins: Column, level: int) -> Column:
-    """A loop, so that Spark compiles one program for all levels of all trees."""
+def _best_splits(counts: DataFrame, settings: Boosting) -> dict[int, tuple[int, int]]:
+    """Feature and threshold for each node that some split improves. It takes a single shuffle."""
 
-    def descend(node: Column, _: Column) -> Column:
-        return 2 * node + (bins[tree.features[node]] > tree.thresholds[node]).cast("int")
+    def score(total: str, n: str) -> str:
+        return f"try_divide(pow({total}, 2), {n} + {float(settings.leaf_shrinkage)}D)"
 
-    return F.aggregate(F.array_repeat(F.lit(0), level), F.lit(1), descend)
+    whole, left = "PARTITION BY node, feature", "PARTITION BY node, feature ORDER BY bin"
+    apart = f"{score('sum_left', 'n_left')} + {score('sum_all - sum_left', 'n_all - n_left')}"
+    best_by_feature = (
+        counts.repartition("node", "feature")
+        .groupBy("node", "feature", "bin")
+        .agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+        .selectExpr(
+            "*",
+            *(f"sum(n) OVER ({whole}) AS n_all", f"sum(total) OVER ({whole}) AS sum_all"),
+            *(f"sum(n) OVER ({left}) AS n_left", f"sum(total) OVER ({left}) AS sum_left"),
+        )
+        .withColumn("gain", F.expr(f"{apart} - {score('sum_all', 'n_all')}"))
+        .where(f"gain > 0 AND least(n_left, n_all - n_left) >= {settings.min_leaf_rows}")
+        .groupBy("node", "feature")
+        .agg(F.max(F.struct("gain", "bin")).alias("best"))
+        .select("best.gain", "feature", "best.bin", "node")
+    )
+    ascending = sorted(best_by_feature.collect())
+    return {node: (feature, threshold) for _, feature, threshold, node in ascending}
 
 
 def _leaf(tree: Column, bins: Column, depth: int) -> Column:
-    return tree.leaves[_node(tree, bins, depth) - 2**depth]
+    def descend(node: Column, _: Column) -> Column:
+        return 2 * node + (bins[tree.features[node]] > tree.thresholds[node]).cast("int")
+
+    return tree.leaves[F.aggregate(F.array_repeat(F.lit(0), depth), F.lit(1), descend) - 2**depth]
 
 
 def _constant(trees: Sequence[Tree]) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from hourcast.models.binned_trees import UNITS_PER_LABEL, BinnedTrees
 from hourcast.settings import Boosting
-from tests.support import frame, table_of
+from tests.support import configured, frame, table_of
 
 SETTINGS = Boosting(tree_depth=3, iterations=3, learning_rate=0.5, min_leaf_rows=5)
 
@@ -67,3 +67,16 @@ def test_a_saved_model_follows_its_seed_but_not_the_partitioning(spark, tmp_path
     loaded = BinnedTrees.load(spark, str(tmp_path / "model"))
     assert loaded == BinnedTrees.fit(examples(spark, 5), settings)
     assert loaded.trees != BinnedTrees.fit(examples(spark), replace(settings, seed=1)).trees
+
+
+def test_the_model_does_not_depend_on_how_rows_are_packed(spark):
+    settings = replace(SETTINGS, tree_depth=2, iterations=2, row_share=0.1)
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        in_small_lots = BinnedTrees.fit(examples(spark), settings)
+    assert in_small_lots == BinnedTrees.fit(examples(spark), settings)
+
+
+def test_equal_labels_give_one_leaf(spark):
+    rows = examples(spark).withColumn("label", F.lit(-2.0))
+    model = BinnedTrees.fit(rows, replace(SETTINGS, iterations=1, leaf_shrinkage=0))
+    assert model.trees[0].leaves == [-2 * UNITS_PER_LABEL] + [0] * 7
