@@ -2,17 +2,18 @@
 
 import argparse
 import json
+import time
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from hourcast.functions.clock import ALL_TIME, Period, floor_hour, midnight, month_start
 from hourcast.models.pooled import POOLED_BOOSTING
 from hourcast.operators.incidents import recent_incidents, volume_impact
-from hourcast.operators.operations import OperationContext
 from hourcast.operators.series import of_processes, recorded_facts
 from hourcast.plans import artifacts, bands, cycle, facts, forecasting, ingestion, training, tuning
 from hourcast.plans.backtest import monthly_backtest
@@ -32,6 +33,7 @@ from hourcast.sources.templates import read_templates
 from hourcast.sources.workbooks import read_workbooks
 from hourcast.streaming import monitoring, volumes
 from hourcast.streaming.incidents import stream_incidents
+from hourcast.streaming.rolling import run_with_daily_retirement
 
 
 class Run:
@@ -84,12 +86,18 @@ class Run:
     def feed(self, table: str) -> DataFrame:
         return read_stream(self.spark, table, self.options.feed, self.options.files_per_batch)
 
-    def operation_feed(self) -> tuple[DataFrame, OperationContext]:
-        return self.feed("operations"), self.inputs.operation_context()
+    def count_operations(self, stream: Callable[..., StreamingQuery]) -> None:
+        """Days pass from `as_of` on, so the local date need not be that of this machine."""
 
-    def counting_times(self) -> tuple[str | None, int, date]:
-        retire_before = self.as_of.date() - timedelta(days=self.options.state_days)
-        return self.options.every, self.options.lookback_hours, retire_before
+        def start(retire_before: date) -> StreamingQuery:
+            feed = self.feed("operations"), self.inputs.operation_context()
+            return stream(*feed, self.store, options.every, options.lookback_hours, retire_before)
+
+        def today() -> date:
+            return (self.as_of + timedelta(seconds=time.monotonic() - started)).date()
+
+        options, started = self.options, time.monotonic()
+        run_with_daily_retirement(start, options.state_days, today)
 
     def boosting(self) -> Boosting:
         given = vars(self.options)
@@ -488,15 +496,13 @@ def _incident_impact(run: Run) -> DataFrame:
 @job("stream-facts", *STREAM, LOOKBACK, STATE_DAYS)
 def _stream_facts(run: Run) -> None:
     """Count arriving operations into the stored facts."""
-    query = volumes.stream_facts(*run.operation_feed(), run.store, *run.counting_times())
-    query.awaitTermination()
+    run.count_operations(volumes.stream_facts)
 
 
 @job("stream-counts", *STREAM, LOOKBACK, STATE_DAYS)
 def _stream_counts(run: Run) -> None:
     """Count arriving operations into a table of their own."""
-    query = volumes.stream_counts(*run.operation_feed(), run.store, *run.counting_times())
-    query.awaitTermination()
+    run.count_operations(volumes.stream_counts)
 
 
 @job("stream-sums", *STREAM)

@@ -2,6 +2,7 @@
 
 import uuid
 from collections import Counter
+from contextlib import suppress
 from datetime import date
 
 import numpy as np
@@ -17,6 +18,7 @@ from hourcast.sources.inputs import read_stream
 from hourcast.sources.table import Table
 from hourcast.streaming import archive, monitoring, volumes
 from hourcast.streaming.incidents import stream_incidents
+from hourcast.streaming.rolling import run_with_daily_retirement
 from tests.support import (
     DAY,
     FACTS,
@@ -203,6 +205,51 @@ def test_a_continuous_stream_retires_once_and_then_scans_no_state(
     assert rows(store.streamed_counts.read(), "fact") == [(1,)] * 3
 
 
+def test_a_stream_that_runs_for_days_keeps_its_state_small(spark, inputs, store, tmp_path):
+    def start(retire_before):
+        day = retire_before.isoformat()
+        arriving = [operation(i, day, day) for i in range(50)]
+        # A stalled source adds one key to the first day, and repeats another.
+        arriving += [operation(i, "2024-03-01", "2024-03-01") for i in (0, -retire_before.day)]
+        operations = read_stream(spark, "operations", str(feed)), inputs.operation_context()
+        queries.append(volumes.stream_facts(*operations, store, "0 seconds", 24, retire_before))
+        pq.write_table(arrow_table("operations", arriving), feed / "_unfinished")
+        (feed / "_unfinished").rename(feed / f"{day}.parquet")
+        # The first call may return on a listing that began before the file was there.
+        while not any(batch["numInputRows"] for batch in queries[-1].recentProgress):
+            queries[-1].processAllAvailable()
+        held.append(state_rows(queries[-1])[1])
+        if len(queries) == 3:
+            queries[-1].stop()
+        return queries[-1]
+
+    feed, queries, held = tmp_path / "operations", [], []
+    feed.mkdir()
+    run_with_daily_retirement(start, 0, lambda: date(2024, 3, 1 + len(queries)), poll_seconds=0.1)
+    assert len(held) == 3 and max(held) <= 50 + 2
+    assert not any(query.isActive for query in queries)
+    facts = store.hourly_series.read().selectExpr("day(ts)", "fact")
+    assert rows(facts) == [(1, 53), (2, 50), (3, 50)]
+
+
+def test_a_failed_stream_is_not_restarted_the_next_day(
+    spark, inputs, store, tmp_path, stop_after_next_merge
+):
+    def start(retire_before):
+        operations = read_stream(spark, "operations", str(feed)), inputs.operation_context()
+        query = volumes.stream_counts(*operations, store, "0 seconds", 24, retire_before)
+        with suppress(StreamingQueryException):
+            query.awaitTermination()
+        return query
+
+    feed, days = tmp_path / "operations", iter([date(2024, 3, 1), date(2024, 3, 2)])
+    feed.mkdir()
+    arriving = arrow_table("operations", [operation(1, "2024-03-01", "2024-03-01")])
+    pq.write_table(arriving, feed / "first.parquet")
+    with stop_after_next_merge:
+        run_with_daily_retirement(start, 2, lambda: next(days), poll_seconds=0.1)
+
+
 def test_a_replayed_batch_changes_no_fact(spark, inputs, store, follow, stop_after_next_merge):
     stored = [("a", at("2024-03-01 10:00"), 50.0, 8.0), ("a", at("2024-03-01 11:00"), None, 9.0)]
     store.hourly_series.overwrite(frame(spark, "hourly_series", stored))
