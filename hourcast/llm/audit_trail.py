@@ -80,7 +80,8 @@ class Route(NamedTuple):
     rank: int
 
 
-type Frontier = dict[int, tuple[int, Audit]]
+# A `type` statement would be pickled by name, and executors need not have this package.
+Frontier = dict[int, tuple[int, Audit]]
 
 
 def cheapest_audits(signature: str, entry: int, costs: EditCosts) -> Frontier:

@@ -2,12 +2,15 @@
 
 import random
 import re
+import subprocess
+import sys
 import time
 from itertools import batched, product
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 
 from hourcast.llm import audit_trail, repair
 from hourcast.llm.audit_trail import END, START, Audit, EditCosts, cheapest_audits
@@ -87,6 +90,12 @@ def test_ties_at_every_row_do_not_make_the_search_quadratic():
     assert time.process_time() - started < 10
 
 
+def test_the_search_runs_where_the_package_is_not_installed():
+    worker = "import pickle, sys; sys.modules['hourcast'] = None; pickle.load(sys.stdin.buffer)()"
+    task = cloudpickle.dumps(lambda: cheapest_audits("uua", START, EditCosts()))
+    subprocess.run([sys.executable, "-c", worker], input=task, check=True)
+
+
 def damaged_turns():
     draw, roles = random.Random(2), ["user", "assistant"] * 3 + ["system", "tool"]
     texts = ["", " ", "Yes.", "Why? ", "and then", *(f"Point {i}!" for i in range(30))]
