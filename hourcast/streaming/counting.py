@@ -25,7 +25,7 @@ from hourcast.operators.operations import (
     arrived_too_late,
     local_hour,
 )
-from hourcast.session import materialize
+from hourcast.session import STATE_ON_DISK, defaulting_to, materialize
 from hourcast.sources.files import Folder
 from hourcast.sources.layout import COUNTED_KEY
 from hourcast.sources.store import Store
@@ -84,7 +84,11 @@ class CountingStream:
         if not self._rules.is_broadcast:
             unjudged = self._arrivals.select(F.struct("*").alias("unjudged"))
             changes = changes.unionByName(unjudged, allowMissingColumns=True)
-        return apply_batches(changes, self._store, self._name, self._apply, every, mode="update")
+        # A stream keeps the settings that it was started with.
+        with defaulting_to(self._store.spark, STATE_ON_DISK):
+            return apply_batches(
+                changes, self._store, self._name, self._apply, every, mode="update"
+            )
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         if not self._rules.is_broadcast:

@@ -135,6 +135,18 @@ def test_a_batch_reads_the_feed_once_and_looks_up_only_its_own_keys(inputs, stor
         assert effort["rocksdbTotalBytesReadThroughIterator"] == 0
 
 
+@pytest.mark.parametrize("job", [volumes.stream_facts])
+def test_counted_keys_stay_off_the_heap_in_any_session(spark, inputs, store, follow, job):
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    deliver = follow("operations", job, inputs.operation_context(), store)
+    with configured(spark, {provider: spark.conf.get(provider)}):
+        spark.conf.unset(provider)
+        query = deliver(operation(1, "2024-03-01 07:10", "2024-03-01 10:11"))
+        assert spark.conf.get(provider, None) is None
+    operators = query.lastProgress["stateOperators"]
+    assert ["rocksdbGetCount" in operator["customMetrics"] for operator in operators] == [True] * 2
+
+
 def test_retired_days_leave_the_state_and_stay_in_few_files(inputs, store, follow, monkeypatch):
     def on_day(day, *ids):
         return [operation(i, f"2024-03-{day:02} 07:10", f"2024-03-{day:02} 10:11") for i in ids]
