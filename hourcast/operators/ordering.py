@@ -20,6 +20,9 @@ from hourcast.operators.lookup import measured
 CHUNK_ROWS = 32_768
 _SPANS_PER_CHUNK = 32
 
+# Spark sizes tasks by compressed bytes, and facts take over ten times as much room when sorted.
+ROWS_PER_TASK = 500_000
+
 
 class Ordered(NamedTuple):
     """Facts arranged for `window`.
@@ -37,9 +40,11 @@ def in_time_order(
     facts: DataFrame, before: int = 0, after: int = 0, chunk_rows: int = CHUNK_ROWS
 ) -> Ordered:
     """Prepare frames that reach up to `before` facts back and `after` facts ahead."""
-    if facts.groupBy("series_id").count().where(F.col("count") > chunk_rows).isEmpty():
-        return _as_whole_series(facts)
-    return _in_chunks(facts, before, after, chunk_rows)
+    lengths = facts.groupBy("series_id").count()
+    longest, n_rows = lengths.agg(F.max("count"), F.sum("count")).fillna(0).first()
+    if longest <= chunk_rows:
+        return _as_whole_series(_dealt(facts, n_rows, "series_id"))
+    return _in_chunks(facts, n_rows, before, after, chunk_rows)
 
 
 def trailing_sum(ordered: Ordered, length: int) -> DataFrame:
@@ -62,6 +67,14 @@ def trailing_sum(ordered: Ordered, length: int) -> DataFrame:
     )
 
 
+def _dealt(rows: DataFrame, n_rows: int, *keys: str) -> DataFrame:
+    """Shuffle for a window over `keys`, into as many tasks as the number of rows calls for."""
+    if n_rows <= ROWS_PER_TASK:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(math.ceil(n_rows / ROWS_PER_TASK), cores), *keys)
+
+
 def _as_whole_series(facts: DataFrame) -> Ordered:
     window = Window.partitionBy("series_id").orderBy("ts")
     columns = {
@@ -73,16 +86,17 @@ def _as_whole_series(facts: DataFrame) -> Ordered:
     return Ordered(facts.withColumns(columns), window)
 
 
-def _in_chunks(facts: DataFrame, before: int, after: int, chunk_rows: int) -> Ordered:
+def _in_chunks(facts: DataFrame, n_rows: int, before: int, after: int, chunk_rows: int) -> Ordered:
     """Short series have no rows in the layout, and stay whole in their chunk 0."""
     span_hours = math.ceil(chunk_rows / _SPANS_PER_CHUNK)
     spanned = facts.withColumn("span", F.floor(hour_number() / span_hours))
     layout = measured(_long_series_layout(spanned, before, after, chunk_rows))
     window = Window.partitionBy("series_id", "chunk").orderBy("ts")
     chunk_start = F.coalesce(F.first("first").over(window), F.lit(0))
+    chunk = F.expr("explode(coalesce(chunks, array(0L)))")
+    copies = spanned.join(layout, ["series_id", "span"], "left").withColumn("chunk", chunk)
     rows = (
-        spanned.join(layout, ["series_id", "span"], "left")
-        .withColumn("chunk", F.expr("explode(coalesce(chunks, array(0L)))"))
+        _dealt(copies, n_rows, "series_id", "chunk")
         .select(
             *facts.columns,
             "chunk",
