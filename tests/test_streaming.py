@@ -135,7 +135,7 @@ def test_a_batch_reads_the_feed_once_and_looks_up_only_its_own_keys(inputs, stor
         assert effort["rocksdbTotalBytesReadThroughIterator"] == 0
 
 
-@pytest.mark.parametrize("job", [volumes.stream_facts])
+@pytest.mark.parametrize("job", [volumes.stream_facts, volumes.stream_counts])
 def test_counted_keys_stay_off_the_heap_in_any_session(spark, inputs, store, follow, job):
     provider = "spark.sql.streaming.stateStore.providerClass"
     deliver = follow("operations", job, inputs.operation_context(), store)
