@@ -85,8 +85,12 @@ class OperationFilter:
         return operations.where(F.col("ts").isNotNull() & F.col("code").isin(*self.codes))
 
     def qualifying(self, candidates: DataFrame) -> DataFrame:
-        rows = join_lookups(candidates, *self.lookups, spread_by=OPERATION_KEY)
-        passing = rows.where(f"{_COUNTED_CODE} AND {_COUNTED_KIND} AND {_COUNTED_CATEGORY}")
+        """The process's rules come first, since meeting the parents may take a shuffle."""
+        sizing = (lookup.sized for lookup in self.lookups)
+        parents, processes = concurrently(candidates.sparkSession, *sizing)
+        rows = join_lookups(candidates, processes, spread_by=OPERATION_KEY)
+        rows = rows.where(f"{_COUNTED_CODE} AND {_COUNTED_KIND}")
+        passing = join_lookups(rows, parents, spread_by=OPERATION_KEY).where(_COUNTED_CATEGORY)
         return passing.select(*candidates.columns, "offset_hours")
 
 
@@ -123,21 +127,36 @@ def distinct_operations(operations: DataFrame, context: OperationContext) -> Dat
 
 
 def label_rejections(operations: DataFrame, context: OperationContext) -> DataFrame:
-    """Every row with the first rule it breaks as its `outcome`, null if it qualifies."""
-    outcome = f"""CASE
+    """Every row with the first rule it breaks as its `outcome`, null if it qualifies.
+
+    Where the parents are too many to broadcast, only the rows whose outcome depends on them are
+    shuffled.
+    """
+    by_process = f"""CASE
         WHEN codes IS NULL THEN 'not_configured'
         WHEN ts IS NULL THEN 'no_time'
         WHEN NOT ({_COUNTED_CODE}) THEN 'code'
-        WHEN NOT ({_COUNTED_KIND}) THEN 'kind'
+        WHEN NOT ({_COUNTED_KIND}) THEN 'kind' END"""
+    by_parent = f"""CASE
         WHEN categories IS NULL THEN 'no_parent'
-        WHEN NOT ({_COUNTED_CATEGORY}) THEN 'category' END AS outcome"""
-    rows = join_lookups(
-        operations,
-        Lookup(context.parent_categories(), "parent_id", "left"),
-        Lookup(context.counted_processes(), "series_id", "left"),
-        spread_by=OPERATION_KEY,
+        WHEN NOT ({_COUNTED_CATEGORY}) THEN 'category' END"""
+    parents, processes = concurrently(
+        operations.sparkSession,
+        Lookup(context.parent_categories(), "parent_id", "left").sized,
+        Lookup(context.counted_processes(), "series_id", "left").sized,
+    )
+
+    def judged_by_parent(rows: DataFrame) -> DataFrame:
+        joined = join_lookups(rows, parents, spread_by=OPERATION_KEY)
+        return joined.selectExpr(*operations.columns, f"coalesce(outcome, {by_parent}) AS outcome")
+
+    rows = join_lookups(operations, processes, spread_by=OPERATION_KEY).selectExpr(
+        *operations.columns, "category", f"{by_process} AS outcome"
     )
-    return rows.selectExpr(*operations.columns, outcome)
+    if parents.fits:
+        return judged_by_parent(rows)
+    decided = rows.where("outcome IS NOT NULL").drop("category")
+    return decided.unionByName(judged_by_parent(rows.where("outcome IS NULL")))
 
 
 def count_outcomes(rejected: DataFrame, qualifying: DataFrame) -> DataFrame:
