@@ -12,6 +12,9 @@ RESIDUAL_COUNTS = "node long, residual long, n long"
 
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
+# So many rows stay in the processor's cache on their way down a tree.
+_ROUTED_ROWS = 8192
+
 
 class Tree(NamedTuple):
     """The root is node 1. Node `n` leads to `2n + 1` if its feature's bin exceeds its threshold,
@@ -65,12 +68,15 @@ class Examples(NamedTuple):
         self, tree: Tree, level: int, features: Sequence[int], slopes: np.ndarray
     ) -> Iterator[pa.RecordBatch]:
         """`BIN_COUNTS`: the rows and the sum of their slopes in each occupied bin of each node."""
-        places = self._nodes(tree, level) - 2**level
+        places, weights = self._nodes(tree, level) - 2**level, slopes.astype(float)
+        cells = np.empty_like(places)
         for feature in features:
             least, most = int(self.bins[feature].min()), int(self.bins[feature].max())
             width = most - least + 1
-            cells = places * width + self.bins[feature] - least
-            counts, totals = np.bincount(cells), np.bincount(cells, slopes).astype(np.int64)
+            np.multiply(places, width, out=cells)
+            cells += self.bins[feature]
+            cells -= least
+            counts, totals = np.bincount(cells), np.bincount(cells, weights).astype(np.int64)
             occupied = np.flatnonzero(counts)
             place, offset = np.divmod(occupied, width)
             labels = {"node": place + 2**level, "feature": np.full_like(place, feature)}
@@ -88,8 +94,12 @@ class Examples(NamedTuple):
         return self._nodes(tree, len(tree.leaves).bit_length() - 1)
 
     def _nodes(self, tree: Tree, level: int) -> np.ndarray:
-        features, thresholds = np.array(tree.features), np.array(tree.thresholds)
-        rows, nodes = np.arange(len(self.lots)), np.ones(len(self.lots), np.int64)
-        for _ in range(level):
-            nodes = 2 * nodes + (self.bins[features[nodes], rows] > thresholds[nodes])
+        n_rows, bins = len(self.lots), self.bins.ravel()
+        lines, thresholds = n_rows * np.array(tree.features), np.array(tree.thresholds)
+        nodes = np.ones(n_rows, np.int64)
+        for start in range(0, n_rows, _ROUTED_ROWS):
+            own = nodes[start : start + _ROUTED_ROWS]
+            rows = np.arange(start, start + len(own))
+            for _ in range(level):
+                own += own + (bins.take(lines.take(own) + rows) > thresholds.take(own))
         return nodes

@@ -53,10 +53,13 @@ class BinnedTrees:
         return cls(settings, trees)
 
     def predict(self, bins: Column) -> Column:
-        def add(total: Column, tree: Column) -> Column:
-            return total + _leaf(tree, bins, self.settings.tree_depth)
+        trees, depth, zero = _constant(self.trees), self.settings.tree_depth, F.lit(0).cast("long")
 
-        return F.aggregate(_constant(self.trees), F.lit(0).cast("long"), add) / UNITS_PER_LABEL
+        def sum_of_leaves(own: Column) -> Column:
+            return F.aggregate(trees, zero, lambda total, tree: total + _leaf(tree, own, depth))
+
+        # As a lambda's argument the bins are computed once, and not at every level of every tree.
+        return F.transform(F.array(bins), sum_of_leaves)[0] / UNITS_PER_LABEL
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model and its settings as one Parquet row, to a folder that must be new."""

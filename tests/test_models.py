@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hourcast.functions.clock import instant
 from hourcast.kernels.boosting import boost
+from hourcast.kernels.histograms import Tree
 from hourcast.models import pooled
 from hourcast.models.binned_trees import BinnedTrees
 from hourcast.models.encoding import model_from_row, model_to_row
@@ -24,6 +25,7 @@ from tests.support import (
     failures,
     frame,
     hourly,
+    plan_of,
     rows,
     table_of,
     weekends,
@@ -201,6 +203,13 @@ def test_the_pooled_models_tasks_grow_in_step_with_its_rows(matrix, monkeypatch)
     assert len(sizes) == 12 and max(sizes) < 2 * 20 * 24 and boosting == pooled.POOLED_BOOSTING
 
 
+def test_the_pooled_model_bins_an_hour_once_and_not_at_every_node(matrix):
+    model = BinnedTrees(Boosting(tree_depth=1), [Tree([0, 5], [0, 0], [-9, 9])])
+    plan = plan_of(pooled.predict_pooled(matrix, model))
+    (descent,) = (step for step in plan.splitlines() if "thresholds" in step)
+    assert "ASINH" in plan and "ASINH" not in descent.partition("lambdafunction(")[2]
+
+
 def test_without_a_training_day_there_is_no_pooled_forecast(spark, calendar, store, tmp_path):
     young = frame(spark, FACTS, hourly("new", "2024-02-05", [-1, 2.5] * 12 + [7] * 24))
     forecasts = experiments.forecast_pooled(young, calendar, store, SPLIT, str(tmp_path / "model"))
