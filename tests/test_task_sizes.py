@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from hourcast.operators import ordering
 from hourcast.operators.stationarity import augmented_dickey_fuller
+from hourcast.plans.diagnostics import DIAGNOSTICS
 from hourcast.session import materialize
 from tests.support import FACTS, frame, hourly, rows
 
@@ -21,3 +22,11 @@ def test_tasks_grow_in_number_with_the_facts(spark, monkeypatch, chunk_rows):
     sizes = [size for _, size in rows(ordered.groupBy(F.spark_partition_id()).count())]
     assert sum(sizes) == 60 * 30 and max(sizes) < 3 * 150
     assert rows(augmented_dickey_fuller(facts, chunk_rows)) == expected
+
+
+@pytest.mark.parametrize("table", ["moving_average", "components", "stationarity"])
+def test_every_ordered_diagnostic_sizes_its_tasks_by_rows(spark, monkeypatch, plans, table):
+    monkeypatch.setattr(ordering, "ROWS_PER_TASK", 10)
+    operator, _ = DIAGNOSTICS[table]
+    materialize(operator(frame(spark, FACTS, hourly("a", "2024-01-01", range(70)))))
+    assert ", 7), REPARTITION_BY_NUM" in plans[0]
