@@ -7,7 +7,9 @@ import pytest
 from hourcast.kernels import boosting
 from hourcast.models import teams
 from hourcast.models.encoding import as_lists
-from hourcast.settings import Boosting
+from hourcast.models.per_series import fit_models
+from hourcast.settings import Boosting, ForecastShape
+from tests.support import plan_of, rows
 
 
 def origins(name, n_rows, depth=2, level=1.0):
@@ -68,3 +70,17 @@ def test_a_series_is_whole_wherever_batches_end(batch_rows):
     batches = pa.concat_tables(series).combine_chunks().to_batches(batch_rows)
     found = teams.each_series([batches[0][:0], *batches], ["series_id", "tree_depth"])
     assert list(found) == series
+
+
+def test_published_models_are_fitted_in_teams_and_keep_their_own_attachments(spark):
+    tables = [origins(str(number), 5 + number, depth=1 + number % 3) for number in range(40)]
+    matrix = spark.createDataFrame(pa.concat_tables([*tables, origins("too deep", 5, depth=99)]))
+    matrix, shape = matrix.withColumnRenamed("features", "lags"), ForecastShape(3, 3, calendar=())
+    attached = spark.range(1, 60).selectExpr("string(id) AS series_id", "array(id) AS note")
+    models = fit_models(matrix, shape, Boosting(), attached=attached).drop("fit_seconds")
+    (fitting,) = (step for step in plan_of(models).splitlines() if "CoGroups" in step)
+    assert "team#" in fitting.partition("]")[0]
+
+    plain = rows(fit_models(matrix, shape, Boosting()).drop("fit_seconds"))
+    assert len(plain) == 40
+    assert rows(models) == [(*row, None if row[0] == "0" else [int(row[0])]) for row in plain]
