@@ -43,7 +43,7 @@ def in_time_order(
     lengths = facts.groupBy("series_id").count()
     longest, n_rows = lengths.agg(F.max("count"), F.sum("count")).fillna(0).first()
     if longest <= chunk_rows:
-        return _as_whole_series(_dealt(facts, n_rows, "series_id"))
+        return _as_whole_series(dealt(facts, n_rows, "series_id"))
     return _in_chunks(facts, n_rows, before, after, chunk_rows)
 
 
@@ -67,8 +67,8 @@ def trailing_sum(ordered: Ordered, length: int) -> DataFrame:
     )
 
 
-def _dealt(rows: DataFrame, n_rows: int, *keys: str) -> DataFrame:
-    """Shuffle for a window over `keys`, into as many tasks as the number of rows calls for."""
+def dealt(rows: DataFrame, n_rows: int, *keys: Column | str) -> DataFrame:
+    """Shuffle by `keys`, into as many tasks as the number of rows calls for."""
     if n_rows <= ROWS_PER_TASK:
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
@@ -96,7 +96,7 @@ def _in_chunks(facts: DataFrame, n_rows: int, before: int, after: int, chunk_row
     chunk = F.expr("explode(coalesce(chunks, array(0L)))")
     copies = spanned.join(layout, ["series_id", "span"], "left").withColumn("chunk", chunk)
     rows = (
-        _dealt(copies, n_rows, "series_id", "chunk")
+        dealt(copies, n_rows, "series_id", "chunk")
         .select(
             *facts.columns,
             "chunk",

@@ -2,26 +2,30 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hourcast.functions.clock import hour_start
+from hourcast.functions.clock import ALL_TIME, hour_start
 from hourcast.operators.blocks import HourBlocks
 from hourcast.operators.calendar import with_calendar
 from hourcast.operators.features import horizon_values, with_split
 from hourcast.operators.lookup import measured
-from hourcast.operators.outliers import clean_outliers
+from hourcast.operators.ordering import dealt
+from hourcast.operators.outliers import are_narrow, clean_outliers
 from hourcast.operators.series import flatten_horizons, recorded_facts
-from hourcast.plans.preparation import fit_transform
+from hourcast.plans.preparation import fit_transform, training_history
 from hourcast.plans.training import holdout_forecasts
 from hourcast.settings import Recipe
 
 _VERSION_KEY = ("series_id", "version")
 _MONTH = "trunc(to_date(ts), 'month')"
 
+# This many successive blocks of a process, about four years, stay in one task.
+_STRETCH_BLOCKS = 48
+
 # A block's hours up to the end of a version's month, as cleaned by the months before the version.
 _AS_OF_VERSION = """transform(
-    filter(points, point -> point.hour < 24 * unix_date(add_months(version, 1))),
+    IF(element_at(points, -1).hour < month_end, points, filter(points, p -> p.hour < month_end)),
     point -> (
         point.hour,
         coalesce(try_element_at(filter(point.cleanings, c -> c.cutoff < version), -1).fact_clean,
@@ -69,9 +73,13 @@ def _for_every_version(facts: DataFrame, calendar: DataFrame, recipe: Recipe) ->
     """Repeat each block of hours for every version from its own month to its process's last.
 
     The copies are made from the packed blocks as they are read, and are never shuffled or stored.
+    A process's blocks lie together, so its copies are summed up in the task that makes them.
     """
     history = _with_cleanings(facts, calendar, recipe)
-    blocks = HourBlocks.pack(history, recipe.shape, ["fact", "cleanings"]).materialized()
+    blocks = HourBlocks.pack(history, recipe.shape, ["fact", "cleanings"])
+    stretch = F.floor(F.col("block") / _STRETCH_BLOCKS)
+    together = dealt(blocks.packed, facts.count(), "series_id", stretch)
+    blocks = replace(blocks, packed=together.sortWithinPartitions("series_id")).materialized()
     bounds = F.expr(f"add_months(min({_MONTH}), 1) AS first"), F.expr(f"max({_MONTH}) AS last")
     spans = measured(facts.groupBy("series_id").agg(*bounds).where("first <= last"))
     versions = f"explode(sequence(greatest({_MONTH}, first), last, INTERVAL 1 MONTH))"
@@ -79,6 +87,7 @@ def _for_every_version(facts: DataFrame, calendar: DataFrame, recipe: Recipe) ->
         blocks.packed.join(spans, "series_id")
         .withColumn("ts", hour_start(F.expr("points[0].hour")))
         .withColumn("version", F.expr(versions))
+        .withColumn("month_end", F.expr("24 * unix_date(add_months(version, 1))"))
         .selectExpr("series_id", "version", "block", f"explode(array({_AS_OF_VERSION})) AS points")
     )
     return replace(blocks, packed=copies, values=["fact_clean", "fact"], keys=_VERSION_KEY)
@@ -87,18 +96,25 @@ def _for_every_version(facts: DataFrame, calendar: DataFrame, recipe: Recipe) ->
 def _with_cleanings(facts: DataFrame, calendar: DataFrame, recipe: Recipe) -> DataFrame:
     """Add `cleanings`: what the fact becomes by its group's facts up to each `cutoff` month.
 
-    A group's statistics change only in the months that add to it, by default one a year.
+    A group's statistics change only in the months that add to it, by default one a year. Most facts
+    are never replaced, and their `cleanings` are null.
     """
     if not recipe.clean:
         unchanged = f"array(({_MONTH} AS cutoff, fact AS fact_clean))"
         return facts.withColumn("cleanings", F.expr(unchanged))
-    rule = recipe.outliers
-    labelled, group = with_calendar(facts, calendar, rule.group_by), ["series_id", *rule.group_by]
-    cutoffs = labelled.selectExpr(*group, f"{_MONTH} AS cutoff").distinct()
-    copies = labelled.join(cutoffs.hint("merge"), group).select(*facts.columns, "cutoff")
-    known = F.expr(f"{_MONTH} <= cutoff")
+    rule, history = recipe.outliers, training_history(facts, ALL_TIME, recipe)
+    labelled, group = with_calendar(history, calendar, rule.group_by), ["series_id", *rule.group_by]
+    if are_narrow(group):
+        months = F.collect_set(F.expr(_MONTH)).over(Window.partitionBy(*group))
+        copies = labelled.withColumn("months", months).withColumn("cutoff", F.explode("months"))
+    else:
+        cutoffs = labelled.selectExpr(*group, f"{_MONTH} AS cutoff").distinct()
+        copies = labelled.join(cutoffs.hint("merge"), group)
+    copies, known = copies.select(*facts.columns, "cutoff"), F.expr(f"{_MONTH} <= cutoff")
+    cleanings = "IF(any(fact_clean != fact), sort_array(collect_list((cutoff, fact_clean))), NULL)"
+    # Naming the month shows Spark that the history's arrangement serves this step too.
     return (
         clean_outliers(copies, calendar, rule, ["series_id", "cutoff"], fit_on=known)
-        .groupBy(*facts.columns)
-        .agg(F.expr("sort_array(collect_list((cutoff, fact_clean))) AS cleanings"))
+        .groupBy(*facts.columns, *{"month"}.intersection(rule.group_by))
+        .agg(F.expr(cleanings).alias("cleanings"))
     )
