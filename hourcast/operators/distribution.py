@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from hourcast.operators.boxcox import fit_boxcox
 from hourcast.operators.lookup import measured
+from hourcast.operators.ordering import CHUNK_ROWS, dealt
 from hourcast.operators.quantiles import exact_quantiles
 from hourcast.operators.series import value_frequencies
 from hourcast.session import materialize
@@ -73,7 +74,11 @@ def transformed_density(facts: DataFrame, points: int = DENSITY_POINTS) -> DataF
 
 
 def _weighted_density(values: DataFrame, points: int) -> DataFrame:
-    """Spread each value over the grid points that its kernel reaches, and add up per point."""
+    """Spread each value over the grid points that its kernel reaches, and add up per point.
+
+    A task holds the whole grid of every process that it meets, so a process's values are brought
+    together first, those of a long one in several parts.
+    """
     last = points - 1
     grids = measured(_density_grids(values))
     # The least value visits every point, so that one far from all values still gets its row.
@@ -82,8 +87,10 @@ def _weighted_density(values: DataFrame, points: int) -> DataFrame:
         CAST(greatest(floor((fact - lo - {reach}) * {last} / extent), 0) AS INT),
         CAST(least(ceil((fact - lo + {reach}) * {last} / extent), {last}) AS INT))) AS point_no"""
     x = f"lo + point_no * extent / {last}"
+    part = F.expr(f"pmod(xxhash64(fact), ceil(n / {CHUNK_ROWS}))")
+    n_rows = values.count() + points * grids.count()
     return (
-        values.join(grids, "series_id")
+        dealt(values.join(grids, "series_id"), n_rows, "series_id", part)
         .selectExpr("*", reached)
         .selectExpr("series_id", "point_no", "weight", f"({x} - fact) / bandwidth AS z")
         .groupBy("series_id", "point_no")

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from hourcast.functions.clock import hour_number, hour_start
 from hourcast.functions.numeric import array_mean, array_squared_deviations
-from hourcast.operators.ordering import CHUNK_ROWS, in_time_order, trailing_sum
+from hourcast.operators.lookup import measured
+from hourcast.operators.ordering import CHUNK_ROWS, dealt, in_time_order, trailing_sum
 from hourcast.operators.series import recorded_facts
 
 WEEK = 7 * 24
@@ -20,10 +21,26 @@ def number_facts(facts: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
 def latest_facts(facts: DataFrame, count: int = WEEK) -> DataFrame:
     """Each process's `count` latest facts, with `recency` 1 for the last.
 
-    Spark applies the limit on both sides of the shuffle, so a long series is never gathered.
+    Counting facts per span of `count` hours shows how far back the latest ones reach. Only those
+    spans are sorted, so a long history is neither gathered nor held by the task that reads it.
     """
-    newest_first = Window.partitionBy("series_id").orderBy(F.desc("ts"))
-    ranked = facts.withColumn("recency", F.row_number().over(newest_first))
+    series, span = Window.partitionBy("series_id"), F.floor(hour_number() / max(count, 1))
+    reach = measured(
+        facts.groupBy("series_id", span.alias("span"))
+        .agg(F.count("*").alias("n"))
+        .withColumn("since", F.sum("n").over(series.orderBy(F.desc("span"))))
+        .where(F.col("since") - F.col("n") < count)
+        .groupBy("series_id")
+        .agg(F.expr(f"min(IF(since >= {count}, span, NULL)) AS first_span"), F.sum("n").alias("n"))
+    )
+    (n_rows,) = reach.agg(F.sum("n")).fillna(0).first()
+    recent = (
+        facts.join(reach.drop("n"), "series_id", "left")
+        .where(F.col("first_span").isNull() | (span >= F.col("first_span")))
+        .select(*facts.columns)
+    )
+    recency = F.row_number().over(series.orderBy(F.desc("ts")))
+    ranked = dealt(recent, n_rows, "series_id").withColumn("recency", recency)
     return ranked.where(F.col("recency") <= count)
 
 

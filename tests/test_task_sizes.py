@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hourcast.operators import ordering
+from hourcast.operators import ordering, windows
+from hourcast.operators.distribution import density
 from hourcast.operators.stationarity import augmented_dickey_fuller
 from hourcast.plans.diagnostics import DIAGNOSTICS
 from hourcast.session import materialize
@@ -30,3 +31,32 @@ def test_every_ordered_diagnostic_sizes_its_tasks_by_rows(spark, monkeypatch, pl
     operator, _ = DIAGNOSTICS[table]
     materialize(operator(frame(spark, FACTS, hourly("a", "2024-01-01", range(70)))))
     assert ", 7), REPARTITION_BY_NUM" in plans[0]
+
+
+def test_only_recent_facts_are_sorted_to_find_the_latest(spark, monkeypatch, plans):
+    def noting(recent, n_rows, *keys):
+        sorted_rows.append(recent.count())
+        return ordering.dealt(recent, n_rows, *keys)
+
+    long, short = hourly("long", "2024-01-01", range(999)), hourly("short", "2024-01-01", [1, 2])
+    sparse, sorted_rows = hourly("sparse", "1969-12-01", range(999))[::50], []
+    monkeypatch.setattr(ordering, "ROWS_PER_TASK", 5)
+    monkeypatch.setattr(windows, "dealt", noting)
+    facts = frame(spark, FACTS, [*long, *sparse, *short, ("short", None, 3.0)])
+    latest = materialize(windows.latest_facts(facts, 10))
+    assert set(rows(latest.drop("recency"))) == {
+        *long[-10:],
+        *sparse[-10:],
+        *short,
+        ("short", None, 3.0),
+    }
+    assert sorted_rows[0] < 20 + 10 + 3 and "REPARTITION_BY_NUM" in plans[-1]
+
+
+def test_a_task_holds_the_density_grids_of_only_its_own_processes(spark, monkeypatch, plans):
+    facts = frame(spark, FACTS, [r for n in "abcdef" for r in hourly(n, "2024-01-01", range(30))])
+    expected = [value for *_, value in rows(density(facts, points=20))]
+    monkeypatch.setattr(ordering, "ROWS_PER_TASK", 50)
+    actual = [value for *_, value in rows(materialize(density(facts, points=20)))]
+    assert ", 6), REPARTITION_BY_NUM" in plans[-1].partition("Generate")[2]
+    assert actual == pytest.approx(expected, rel=1e-12)
