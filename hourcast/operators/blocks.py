@@ -35,16 +35,20 @@ class HourBlocks:
         shape: ForecastShape,
         values: Sequence[str] = ("fact",),
         keys: Sequence[str] = BY_SERIES,
+        notes: Sequence[str] = (),
     ) -> "HourBlocks":
+        """`notes` are columns that few rows fill. A block lists its own rows' distinct ones."""
         block_hours = max(_MIN_BLOCK_HOURS, 4 * (shape.history_hours + shape.horizons))
         blocks = f"""explode(sequence(
             floor((hour - {max(shape.horizons - 1, 0)}) / {block_hours}),
             floor((hour + {shape.history_hours}) / {block_hours}))) AS block"""
+        points = F.sort_array(F.collect_list(F.struct("hour", *values))).alias("points")
+        is_own = F.expr(f"floor(hour / {block_hours}) = block")
         packed = (
-            rows.select(*keys, hour_number().alias("hour"), *values)
+            rows.select(*keys, hour_number().alias("hour"), *values, *notes)
             .selectExpr("*", blocks)
             .groupBy(*keys, "block")
-            .agg(F.sort_array(F.collect_list(F.struct("hour", *values))).alias("points"))
+            .agg(points, *(F.collect_set(F.when(is_own, F.col(n))).alias(n) for n in notes))
         )
         return cls(packed, shape, values, keys, block_hours)
 

@@ -36,7 +36,7 @@ def seasonal_profile(
     """Count, mean and quantiles of each group of comparable hours."""
     group = [*keys, *group_by]
     labelled = with_calendar(facts, calendar, group_by)
-    if _NARROW_FIELDS.isdisjoint(group):
+    if not are_narrow(group):
         return _coarse_profile(labelled, group)
     # Exact quantiles need every value, so aggregating before the shuffle would save nothing.
     return (
@@ -72,6 +72,25 @@ def clean_outliers(
     return _judge(rows, rule, spare_year, labelled.columns)
 
 
+def clean_and_profile(
+    facts: DataFrame, calendar: DataFrame | None, rule: OutlierRule = OutlierRule()
+) -> DataFrame:
+    """`clean_outliers` and `seasonal_profile` from one shuffle, for groups that `are_narrow`.
+
+    The earliest hour of each group carries that group's fields and statistics as `profile`.
+    """
+    labelled, group = with_calendar(facts, calendar, rule.group_by), ["series_id", *rule.group_by]
+    is_earliest = F.col("ts") == F.min("ts").over(Window.partitionBy(*group))
+    profile = F.when(F.col("is_earliest"), F.struct(*rule.group_by, *PROFILE_COLUMNS))
+    rows = _with_group_statistics(labelled, group, set(PROFILE_QUANTILES), is_earliest=is_earliest)
+    return _judge(rows.withColumn("profile", profile), rule, None, [*labelled.columns, "profile"])
+
+
+def are_narrow(group_by: Sequence[str]) -> bool:
+    """Whether these fields keep every group small enough to gather in one task."""
+    return not _NARROW_FIELDS.isdisjoint(group_by)
+
+
 def clean_with_profile(
     facts: DataFrame,
     calendar: DataFrame | None,
@@ -130,16 +149,22 @@ def _coarse_profile(rows: DataFrame, group: Sequence[str]) -> DataFrame:
 
 
 def _with_group_statistics(
-    rows: DataFrame, group: Sequence[str], statistics: set[str], fit_on: Column | None = None
+    rows: DataFrame,
+    group: Sequence[str],
+    statistics: set[str],
+    fit_on: Column | None = None,
+    **alongside: Column,
 ) -> DataFrame:
-    if _NARROW_FIELDS.isdisjoint(group):
+    """Columns `alongside` that are windows over the same groups need no pass of their own."""
+    if not are_narrow(group):
         profile = _coarse_profile(rows if fit_on is None else rows.where(fit_on), group)
-        return rows.join(measured(profile), list(group), "left")
+        return rows.join(measured(profile), list(group), "left").withColumns(alongside)
     window = Window.partitionBy(*group)
     value = F.col("fact") if fit_on is None else F.when(fit_on, F.col("fact"))
     quantiles = {name: p for name, p in PROFILE_QUANTILES.items() if name in statistics}
     return rows.withColumns(
         {
+            **alongside,
             "fact_count": F.count(value).over(window),
             "fact_mean": F.avg(value).over(window),
             "quantiles": F.percentile(value, list(quantiles.values())).over(window),

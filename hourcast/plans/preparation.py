@@ -16,7 +16,14 @@ from hourcast.operators.blocks import HourBlocks
 from hourcast.operators.boxcox import BOXCOX_PARAMETERS, fit_boxcox
 from hourcast.operators.features import horizon_values, with_features
 from hourcast.operators.lookup import measured
-from hourcast.operators.outliers import clean_outliers, clean_with_profile, seasonal_profile
+from hourcast.operators.ordering import ROWS_PER_TASK, dealt
+from hourcast.operators.outliers import (
+    are_narrow,
+    clean_and_profile,
+    clean_outliers,
+    clean_with_profile,
+    seasonal_profile,
+)
 from hourcast.operators.series import recorded_facts
 from hourcast.settings import BY_SERIES, ForecastShape, Recipe
 
@@ -47,34 +54,43 @@ def prepare_with_profile(
     series: DataFrame, period: Period, calendar: DataFrame, recipe: Recipe
 ) -> tuple[DataFrame, DataFrame]:
     """What `prepare` makes of the facts of `period`, and the very profile that cleaned them."""
+    rule = recipe.outliers
+    if recipe.clean and are_narrow(rule.group_by):
+        # Such a profile has a row for every few facts, and joining it would shuffle them again.
+        cleaned = clean_and_profile(training_history(series, period, recipe), calendar, rule)
+        blocks = pack_cleaned(cleaned, recipe.shape, notes=["profile"]).materialized()
+        profile = blocks.packed.select("series_id", F.inline("profile"))
+        return fit_transform(blocks, calendar), profile
     facts = recorded_facts(series, period)
-    profile = measured(seasonal_profile(facts, calendar, recipe.outliers.group_by), _PROFILE_ROWS)
+    profile = measured(seasonal_profile(facts, calendar, rule.group_by), _PROFILE_ROWS)
     if recipe.clean:
-        # Joining a profile too large to broadcast would undo any arrangement of the facts.
-        is_broadcast = profile.count() <= _PROFILE_ROWS
-        history = training_history(series, period, recipe) if is_broadcast else facts
-        facts = clean_with_profile(history, calendar, profile, recipe.outliers)
+        facts = clean_with_profile(facts, calendar, profile, rule)
     return fit_transform(pack_cleaned(facts, recipe.shape).materialized(), calendar), profile
 
 
 def training_history(series: DataFrame, period: Period, recipe: Recipe) -> DataFrame:
     """The facts of `period`, arranged so that the cleaning in `prepare` needs no other shuffle.
 
-    Keeping a process's months whole also lets the steps after it combine rows before theirs.
+    Keeping a process's months whole also lets the steps after it combine rows before theirs. A
+    large history gets its tasks by its number of rows, so that their sorts need not spill.
     """
     facts = recorded_facts(series, period)
     if recipe.clean and "month" in recipe.outliers.group_by:
-        return facts.repartition("series_id", F.month("ts"))
+        n_rows, keys = facts.count(), ("series_id", F.month("ts"))
+        return dealt(facts, n_rows, *keys) if n_rows > ROWS_PER_TASK else facts.repartition(*keys)
     return facts
 
 
 def pack_cleaned(
-    facts: DataFrame, shape: ForecastShape, keys: Sequence[str] = BY_SERIES
+    facts: DataFrame,
+    shape: ForecastShape,
+    keys: Sequence[str] = BY_SERIES,
+    notes: Sequence[str] = (),
 ) -> HourBlocks:
     """Pack facts with their `fact_clean`, which is the fact itself if they were not cleaned."""
     if "fact_clean" not in facts.columns:
         facts = facts.withColumn("fact_clean", F.col("fact"))
-    return HourBlocks.pack(facts, shape, ["fact_clean", "fact"], keys)
+    return HourBlocks.pack(facts, shape, ["fact_clean", "fact"], keys, notes)
 
 
 def fit_transform(

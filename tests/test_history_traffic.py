@@ -2,9 +2,13 @@
 
 import pytest
 
+from hourcast.functions.clock import ALL_TIME
 from hourcast.operators import ordering
+from hourcast.operators.outliers import seasonal_profile
+from hourcast.operators.series import recorded_facts
 from hourcast.plans.backtest import monthly_backtest
-from hourcast.settings import Boosting, Recipe
+from hourcast.plans.preparation import prepare, prepare_with_profile
+from hourcast.settings import Boosting, OutlierRule, Recipe
 from tests.support import business_volumes, hourly, rows, weekends, write_inputs
 
 START, DAYS = "2024-01-24", 40
@@ -31,3 +35,15 @@ def test_a_backtest_cleans_in_one_shuffle_and_sizes_its_tasks_by_rows(inputs, pl
     monkeypatch.setattr(ordering, "ROWS_PER_TASK", 2 * DAYS * 24 // 5)
     assert rows(monthly_backtest(inputs.series(), inputs.calendar(), RECIPE)) == expected
     assert ", 5), REPARTITION_BY_NUM" in plans[0] and len(expected) == 4
+
+
+@pytest.mark.parametrize("group_by", [OutlierRule.group_by, ("weekday", "hour")])
+def test_one_pass_over_the_history_both_profiles_and_cleans_it(inputs, plans, group_by):
+    series = inputs.series().unionByName(inputs.series().where("day(ts) = 1"))
+    calendar, recipe = inputs.calendar(), Recipe(outliers=OutlierRule(group_by))
+    matrix, profile = prepare_with_profile(series, ALL_TIME, calendar, recipe)
+    assert sum("ts:timestamp_ntz,fact:double" in plan for plan in plans) == 1
+
+    expected = seasonal_profile(recorded_facts(series), calendar, group_by)
+    assert profile.columns == expected.columns and rows(profile) == rows(expected)
+    assert rows(matrix) == rows(prepare(recorded_facts(series), calendar, recipe))
