@@ -87,12 +87,21 @@ class OperationFilter:
     def qualifying(self, candidates: DataFrame) -> DataFrame:
         """The process's rules come first, since meeting the parents may take a shuffle."""
         sizing = (lookup.sized for lookup in self.lookups)
-        parents, processes = concurrently(candidates.sparkSession, *sizing)
-        rows = join_lookups(candidates, processes, spread_by=OPERATION_KEY)
-        rows = rows.where(f"{_COUNTED_CODE} AND {_COUNTED_KIND}")
-        passing = join_lookups(rows, parents, spread_by=OPERATION_KEY).where(_COUNTED_CATEGORY)
+        rules = replace(self, lookups=concurrently(candidates.sparkSession, *sizing))
+        passing = rules.by_parent(rules.by_process(candidates))
         return passing.select(*candidates.columns, "offset_hours")
 
+    def by_process(self, candidates: DataFrame) -> DataFrame:
+        """The rows whose code and kind their process counts, with its rule and `offset_hours`."""
+        _, processes = self.lookups
+        rows = join_lookups(candidates, processes, spread_by=OPERATION_KEY)
+        return rows.where(f"{_COUNTED_CODE} AND {_COUNTED_KIND}")
+
+    def by_parent(self, rows: DataFrame) -> DataFrame:
+        """The rows whose parent is in their `category`."""
+        parents, _ = self.lookups
+        return join_lookups(rows, parents, spread_by=OPERATION_KEY).where(_COUNTED_CATEGORY)
+
 
 def processes_in_mode(config: DataFrame, mode: str, *columns: str) -> DataFrame:
     """The processes whose facts are made by `mode`, with a missing clock offset read as 0."""

@@ -9,7 +9,7 @@ recounted from the archive.
 
 Arrivals must meet the lookups before the state. If one of those is too large to broadcast, each
 batch is joined on its own, with its own hot keys salted, and its keys enter the next batch through
-an inbox.
+an inbox. If only the parents are too many, a batch holds just the keys that hinge on their parent.
 """
 
 from datetime import date
@@ -50,7 +50,10 @@ class CountingStream:
         retired: Table,
     ) -> None:
         self._rules, self._lookback_hours = rules.frozen(), lookback_hours
-        self._arrivals = rules.candidates(operations)
+        _, processes = self._rules.lookups
+        self._arrivals, self._is_screened = rules.candidates(operations), processes.fits
+        if self._is_screened:
+            self._arrivals = self._screened(self._arrivals)
         self._store, self._name, self._target = store, name, target
         self._archive, self._inbox = KeyArchive(retired), f"{store.root}/inboxes/{name}"
 
@@ -94,7 +97,9 @@ class CountingStream:
         if not self._rules.is_broadcast:
             unjudged = batch.where("unjudged IS NOT NULL").select("unjudged.*")
             if not unjudged.isEmpty():
-                self._post(self._keys_in_time(unjudged), f"keys/{batch_id}")
+                # The join scatters the hours, and the state finds keys faster hour by hour.
+                keys = self._keys_in_time(unjudged).orderBy("hour", *OPERATION_KEY)
+                self._post(keys, f"keys/{batch_id}")
         counts = batch.where("count IS NOT NULL AND retired IS NULL").select(
             "series_id", hour_start("hour").alias("ts"), F.col("count").alias("fact")
         )
@@ -104,9 +109,14 @@ class CountingStream:
         if days := self._target.partitions_of(counts):
             self._target.merge(counts, partitions=days)
 
+    def _screened(self, candidates: DataFrame) -> DataFrame:
+        """The keys that came in time and count if their parent is in the given `category`."""
+        rows = self._rules.by_process(candidates).where(~arrived_too_late(self._lookback_hours))
+        return rows.select(*OPERATION_KEY, local_hour().alias("hour"), "parent_id", "category")
+
     def _keys_in_time(self, arrivals: DataFrame) -> DataFrame:
-        rows = self._rules.qualifying(arrivals).where(~arrived_too_late(self._lookback_hours))
-        return rows.select(*OPERATION_KEY, local_hour().alias("hour"))
+        keys = arrivals if self._is_screened else self._screened(arrivals)
+        return self._rules.by_parent(keys).select(*OPERATION_KEY, "hour")
 
     def _archive_state(self, before: date) -> bool:
         """Archive the state's keys of the days `before` a date. Says whether there were any."""

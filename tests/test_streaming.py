@@ -10,13 +10,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from hourcast.operators import metrics
+from hourcast.operators import lookup, metrics
 from hourcast.plans.artifacts import publish_models, publish_profile
 from hourcast.plans.forecasting import backcast
 from hourcast.settings import Boosting, OutlierRule, Recipe
 from hourcast.sources.inputs import read_stream
 from hourcast.sources.table import Table
 from hourcast.streaming import archive, monitoring, volumes
+from hourcast.streaming.counting import CountingStream
 from hourcast.streaming.incidents import stream_incidents
 from hourcast.streaming.rolling import run_with_daily_retirement
 from tests.support import (
@@ -197,6 +198,26 @@ def test_lookups_may_outgrow_a_broadcast_between_runs(
     assert rows(store.streamed_counts.read(), "fact") == [(4,)]
 
 
+def test_a_batch_holds_only_the_keys_that_hinge_on_their_parent(inputs, store, follow, monkeypatch):
+    def noting(stream, batch, batch_id):
+        held.extend(batch.where("unjudged IS NOT NULL").select("unjudged.*").collect())
+        apply(stream, batch, batch_id)
+
+    held, apply = [], CountingStream._apply
+    monkeypatch.setattr(CountingStream, "_apply", noting)
+    monkeypatch.setattr(lookup, "fits_broadcast", lambda table, _: "parent_id" not in table.columns)
+    ts, soon, late = at("2024-03-01 07:10"), at("2024-03-01 10:11"), at("2024-03-05")
+    follow("operations", volumes.stream_counts, inputs.operation_context(), store)(
+        (1, "a", ts, 1, 2, "K", soon),
+        (2, "a", ts, 404, 2, "K", soon),
+        (3, "a", ts, 1, 2, "K", late),
+        (4, "a", ts, 1, 2, None, soon),
+        (5, "b", ts, 1, 2, "K", soon),
+    )
+    assert sorted(row.event_id for row in held) == [1, 2] and "kind_id" not in held[0]
+    assert rows(store.streamed_counts.read()) == [("a", at("2024-03-01 10:00"), 1)]
+
+
 def test_a_continuous_stream_retires_once_and_then_scans_no_state(
     spark, inputs, store, follow, tmp_path
 ):
