@@ -46,7 +46,7 @@ def fit_boxcox(facts: DataFrame, keys: Sequence[str] = BY_SERIES, weight: str =
         facts.join(bounds, list(keys))
         .selectExpr("*", "coalesce(try_divide(log1p((fact - least) / unit), width), 0) AS place")
         .selectExpr("*", "floor(place) AS bin", "place - floor(place) AS inset")
-        .groupBy(*bounds.columns, "bin")
+        .groupBy(*keys, "width", "bin")
         .agg(
             F.expr("sum(weight) AS weight"),
             F.expr("sum(weight * inset) / sum(weight) AS mean"),
@@ -59,8 +59,9 @@ def fit_boxcox(facts: DataFrame, keys: Sequence[str] = BY_SERIES, weight: str =
         weight)))"""
     search = F.arrow_udf(_search_exponents, "double")
     return (
-        bins.groupBy(*bounds.columns)
+        bins.groupBy(*keys)
         .agg(F.expr(summary).alias("summary"))
+        .join(bounds, list(keys))
         .withColumn("best_lambda", F.when(F.col("is_constant"), 1.0).otherwise(search("summary")))
         .select(*keys, "n", "const", "is_constant", "best_lambda", "unit", "least", "greatest")
     )

@@ -4,12 +4,13 @@ import pytest
 
 from hourcast.functions.clock import ALL_TIME
 from hourcast.operators import ordering
+from hourcast.operators.boxcox import fit_boxcox
 from hourcast.operators.outliers import seasonal_profile
 from hourcast.operators.series import recorded_facts
 from hourcast.plans.backtest import monthly_backtest
 from hourcast.plans.preparation import prepare, prepare_with_profile
 from hourcast.settings import Boosting, OutlierRule, Recipe
-from tests.support import business_volumes, hourly, rows, weekends, write_inputs
+from tests.support import business_volumes, hourly, plan_of, rows, weekends, write_inputs
 
 START, DAYS = "2024-01-24", 40
 RECIPE = Recipe(boosting=Boosting(tree_depth=2, iterations=5))
@@ -47,3 +48,9 @@ def test_one_pass_over_the_history_both_profiles_and_cleans_it(inputs, plans, gr
     expected = seasonal_profile(recorded_facts(series), calendar, group_by)
     assert profile.columns == expected.columns and rows(profile) == rows(expected)
     assert rows(matrix) == rows(prepare(recorded_facts(series), calendar, recipe))
+
+
+def test_the_bins_of_a_transform_travel_without_their_series_bounds(inputs):
+    plan = plan_of(fit_boxcox(recorded_facts(inputs.series())))
+    shuffles = [step for step in plan.splitlines() if "Exchange hashpartitioning" in step]
+    assert shuffles and not any("least" in step for step in shuffles)
