@@ -9,6 +9,7 @@ from hourcast.operators.outliers import seasonal_profile
 from hourcast.operators.series import recorded_facts
 from hourcast.plans.backtest import monthly_backtest
 from hourcast.plans.preparation import prepare, prepare_with_profile
+from hourcast.queries import modelling
 from hourcast.settings import Boosting, OutlierRule, Recipe
 from tests.support import business_volumes, hourly, plan_of, rows, weekends, write_inputs
 
@@ -54,3 +55,14 @@ def test_the_bins_of_a_transform_travel_without_their_series_bounds(inputs):
     plan = plan_of(fit_boxcox(recorded_facts(inputs.series())))
     shuffles = [step for step in plan.splitlines() if "Exchange hashpartitioning" in step]
     assert shuffles and not any("least" in step for step in shuffles)
+
+
+@pytest.mark.parametrize(
+    "query, n_rows",
+    [
+        (modelling.backcast_scores, 2),
+    ],
+)
+def test_a_backcast_reads_the_history_once_and_its_month_once(spark, inputs, plans, query, n_rows):
+    assert query(spark, inputs.folder).count() == n_rows
+    assert sum("ts:timestamp_ntz,fact:double" in plan for plan in plans) == 2
