@@ -61,6 +61,7 @@ def test_the_bins_of_a_transform_travel_without_their_series_bounds(inputs):
     "query, n_rows",
     [
         (modelling.backcast_scores, 2),
+        (modelling.backcast_month, 2 * 3 * 24),
     ],
 )
 def test_a_backcast_reads_the_history_once_and_its_month_once(spark, inputs, plans, query, n_rows):
