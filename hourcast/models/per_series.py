@@ -36,6 +36,9 @@ _TRAINING_COLUMNS = ("origin", *OWN_SETTINGS, "features", "targets")
 # Fits differ in length, so each core gets several tasks to even that out.
 _FITTING_TASKS_PER_CORE = 3
 
+# A task sorts its models to store them. With the default boosting, so many take about 70 MB.
+MODELS_PER_TASK = 256
+
 
 def fit_models(
     matrix: DataFrame,
@@ -52,10 +55,12 @@ def fit_models(
     `boosting` per series. A series that cannot be fitted is logged and has no row.
 
     Series of one bucket are fitted together, so their models can be stored without a shuffle.
+    Tasks multiply with the rows of `attached`, so that no task's models outgrow its memory.
     """
-    labels = [*keys, *keep]
+    labels, n_series = [*keys, *keep], 0 if attached is None else attached.count()
+    lanes = _lane_count(matrix, _FITTING_TASKS_PER_CORE, math.ceil(n_series / MODELS_PER_TASK))
     rows = _only(_with_settings(matrix, shape, boosting), *labels, *_TRAINING_COLUMNS)
-    rows, order = _in_lanes(rows, keys, _FITTING_TASKS_PER_CORE), [*OWN_SETTINGS, *keys]
+    rows, order = _in_lanes(rows, keys, lanes), [*OWN_SETTINGS, *keys]
     schema = _extended(rows.select(*labels), _FITTED)
     arrow_schema = to_arrow_schema(schema)
 
@@ -81,9 +86,8 @@ def fit_models(
 
     # Joining afterwards would shuffle the trees, which are far larger. Fresh column identities
     # let both sides stem from the same table.
-    extras = _in_lanes(attached.toDF(*attached.columns), keys, _FITTING_TASKS_PER_CORE)
-    lanes = _lane_count(rows, _FITTING_TASKS_PER_CORE)
-    team = _hashed(keys, lanes * max(math.ceil(attached.count() / lanes / TEAM_SERIES), 1))
+    extras = _in_lanes(attached.toDF(*attached.columns), keys, lanes)
+    team = _hashed(keys, lanes * max(math.ceil(n_series / lanes / TEAM_SERIES), 1))
     left, right = (side.withColumn("team", team).groupBy("lane", "team") for side in (rows, extras))
     return left.cogroup(right).applyInArrow(fit_and_attach, StructType([*schema, *extra]))
 
@@ -113,7 +117,10 @@ def predict(
 
     rows = matrix.withColumn("features", feature_vector(shape))
     if isinstance(models, ModelFiles):
-        rows = _in_lanes(rows, BY_SERIES).withColumn("bucket", _hashed(BY_SERIES, models.n_buckets))
+        # Where buckets were fitted in parts, a task for each part needs only that part's file.
+        n_files, bucket = sum(map(len, models.uris.values())), _hashed(BY_SERIES, models.n_buckets)
+        lanes = _lane_count(rows, at_least=n_files if n_files > models.n_buckets else 1)
+        rows = _in_lanes(rows, BY_SERIES, lanes).withColumn("bucket", bucket)
         return rows.groupBy("lane", "bucket", *keys).applyInArrow(look_up_and_apply, schema)
     trees = _grouped(_only(models, *keys, *MODEL_COLUMNS.names), keys)
     return _grouped(rows, keys).cogroup(trees).applyInArrow(apply, schema)
@@ -180,16 +187,15 @@ def _grouped(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
     return rows.repartition(task_count(rows.sparkSession), *keys).groupBy(*keys)
 
 
-def _in_lanes(rows: DataFrame, keys: Sequence[str], tasks_per_core: int = 1) -> DataFrame:
+def _in_lanes(rows: DataFrame, keys: Sequence[str], lanes: int) -> DataFrame:
     """Deal rows to tasks by a `lane`. Lanes and buckets both number a power of two, so a lane
     holds whole buckets or a part of just one.
     """
-    lanes = _lane_count(rows, tasks_per_core)
     return rows.withColumn("lane", _hashed(keys, lanes)).repartitionById(lanes, F.col("lane"))
 
 
-def _lane_count(rows: DataFrame, tasks_per_core: int) -> int:
-    return 1 << (task_count(rows.sparkSession, tasks_per_core) - 1).bit_length()
+def _lane_count(rows: DataFrame, tasks_per_core: int = 1, at_least: int = 1) -> int:
+    return 1 << (max(task_count(rows.sparkSession, tasks_per_core), at_least) - 1).bit_length()
 
 
 def _values(rows: pa.Table, names: Sequence[str]) -> Iterator[tuple]:

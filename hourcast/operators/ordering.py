@@ -40,8 +40,7 @@ def in_time_order(
     facts: DataFrame, before: int = 0, after: int = 0, chunk_rows: int = CHUNK_ROWS
 ) -> Ordered:
     """Prepare frames that reach up to `before` facts back and `after` facts ahead."""
-    lengths = facts.groupBy("series_id").count()
-    longest, n_rows = lengths.agg(F.max("count"), F.sum("count")).fillna(0).first()
+    longest, n_rows = longest_and_total(facts)
     if longest <= chunk_rows:
         return _as_whole_series(dealt(facts, n_rows, "series_id"))
     return _in_chunks(facts, n_rows, before, after, chunk_rows)
@@ -67,6 +66,12 @@ def trailing_sum(ordered: Ordered, length: int) -> DataFrame:
     )
 
 
+def longest_and_total(facts: DataFrame) -> tuple[int, int]:
+    """How many facts the longest series has, and how many all have together."""
+    lengths = facts.groupBy("series_id").count()
+    return tuple(lengths.agg(F.max("count"), F.sum("count")).fillna(0).first())
+
+
 def dealt(rows: DataFrame, n_rows: int, *keys: Column | str) -> DataFrame:
     """Shuffle by `keys`, into as many tasks as the number of rows calls for."""
     if n_rows <= ROWS_PER_TASK:

@@ -102,7 +102,7 @@ def _with_cleanings(facts: DataFrame, calendar: DataFrame, recipe: Recipe) -> Da
     if not recipe.clean:
         unchanged = f"array(({_MONTH} AS cutoff, fact AS fact_clean))"
         return facts.withColumn("cleanings", F.expr(unchanged))
-    rule, history = recipe.outliers, training_history(facts, ALL_TIME, recipe)
+    rule, history = recipe.outliers, training_history(facts, ALL_TIME, recipe, by_month=True)
     labelled, group = with_calendar(history, calendar, rule.group_by), ["series_id", *rule.group_by]
     if are_narrow(group):
         months = F.collect_set(F.expr(_MONTH)).over(Window.partitionBy(*group))

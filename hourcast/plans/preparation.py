@@ -16,7 +16,7 @@ from hourcast.operators.blocks import HourBlocks
 from hourcast.operators.boxcox import BOXCOX_PARAMETERS, fit_boxcox
 from hourcast.operators.features import horizon_values, with_features
 from hourcast.operators.lookup import measured
-from hourcast.operators.ordering import ROWS_PER_TASK, dealt
+from hourcast.operators.ordering import CHUNK_ROWS, ROWS_PER_TASK, dealt, longest_and_total
 from hourcast.operators.outliers import (
     are_narrow,
     clean_and_profile,
@@ -68,15 +68,19 @@ def prepare_with_profile(
     return fit_transform(pack_cleaned(facts, recipe.shape).materialized(), calendar), profile
 
 
-def training_history(series: DataFrame, period: Period, recipe: Recipe) -> DataFrame:
+def training_history(
+    series: DataFrame, period: Period, recipe: Recipe, by_month: bool = False
+) -> DataFrame:
     """The facts of `period`, arranged so that the cleaning in `prepare` needs no other shuffle.
 
-    Keeping a process's months whole also lets the steps after it combine rows before theirs. A
-    large history gets its tasks by its number of rows, so that their sorts need not spill.
+    Series of up to a few years stay whole, so packing them into blocks needs none either. Longer
+    ones are spread by month, as all are with `by_month`. A large history gets its tasks by its
+    number of rows, so that their sorts need not spill.
     """
     facts = recorded_facts(series, period)
     if recipe.clean and "month" in recipe.outliers.group_by:
-        n_rows, keys = facts.count(), ("series_id", F.month("ts"))
+        longest, n_rows = longest_and_total(facts)
+        keys = (*BY_SERIES, F.month("ts")) if by_month or longest > CHUNK_ROWS else BY_SERIES
         return dealt(facts, n_rows, *keys) if n_rows > ROWS_PER_TASK else facts.repartition(*keys)
     return facts
 

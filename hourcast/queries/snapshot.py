@@ -6,6 +6,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 
 from hourcast.functions.clock import ALL_TIME, Period, midnight, month_start
+from hourcast.operators.lookup import measured
 from hourcast.operators.series import of_processes, recorded_facts
 from hourcast.plans.artifacts import publish_models
 from hourcast.session import scratch_folder
@@ -51,5 +52,5 @@ class Snapshot(Inputs):
 
     def publish(self, store: Store, version: date | None = None) -> None:
         """Publish models with the default recipe for every configured process."""
-        series = of_processes(self.series(), self.config())
+        series = of_processes(self.series(), measured(self.config().select("series_id")))
         publish_models(series, self.calendar(), store, version or self.this_month)

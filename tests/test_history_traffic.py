@@ -7,11 +7,21 @@ from hourcast.operators import ordering
 from hourcast.operators.boxcox import fit_boxcox
 from hourcast.operators.outliers import seasonal_profile
 from hourcast.operators.series import recorded_facts
+from hourcast.plans import preparation
 from hourcast.plans.backtest import monthly_backtest
 from hourcast.plans.preparation import prepare, prepare_with_profile
 from hourcast.queries import modelling
+from hourcast.queries.snapshot import Snapshot
 from hourcast.settings import Boosting, OutlierRule, Recipe
-from tests.support import business_volumes, hourly, plan_of, rows, weekends, write_inputs
+from tests.support import (
+    business_volumes,
+    configured,
+    hourly,
+    plan_of,
+    rows,
+    weekends,
+    write_inputs,
+)
 
 START, DAYS = "2024-01-24", 40
 RECIPE = Recipe(boosting=Boosting(tree_depth=2, iterations=5))
@@ -67,3 +77,24 @@ def test_the_bins_of_a_transform_travel_without_their_series_bounds(inputs):
 def test_a_backcast_reads_the_history_once_and_its_month_once(spark, inputs, plans, query, n_rows):
     assert query(spark, inputs.folder).count() == n_rows
     assert sum("ts:timestamp_ntz,fact:double" in plan for plan in plans) == 2
+
+
+def test_publishing_chooses_cleans_and_packs_the_hours_in_one_shuffle(spark, inputs, store, plans):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        Snapshot(spark, inputs.folder).publish(store)
+    (plan,) = (plan for plan in plans if "ts:timestamp_ntz,fact:double" in plan)
+    assert plan.count("Exchange hashpartitioning(series_id") == 1
+    assert rows(store.models.read(), "series_id") == [("a",), ("b",)]
+
+
+def test_long_series_are_spread_by_month_and_prepared_alike(inputs, plans, monkeypatch):
+    def prepared():
+        plans.clear()
+        tables = prepare_with_profile(inputs.series(), ALL_TIME, inputs.calendar(), RECIPE)
+        return [rows(table) for table in tables]
+
+    expected = prepared()
+    assert plans[0].count("Exchange hashpartitioning(series_id") == 1
+    monkeypatch.setattr(preparation, "CHUNK_ROWS", DAYS * 24 - 1)
+    assert prepared() == expected and all(expected)
+    assert plans[0].count("Exchange hashpartitioning(series_id") == 2
